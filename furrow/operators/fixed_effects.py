@@ -20,7 +20,7 @@ from furrow.runtime import iterate, materialize, materialize_counting
 
 DIRECT_ITEMS = 1024
 
-_SHARD_ROWS = 500_000
+SHARD_ROWS = 500_000
 _BLOCK_UNITS = 4096
 _TOLERANCE = 1e-11
 _MAX_PASSES = 2000
@@ -63,7 +63,7 @@ def _direct_item_effects(known: DataFrame, by: list[str], row_count: int) -> Dat
     def layout(*columns: str):
         return known.selectExpr(*by, *columns).schema
 
-    shard = F.pmod(F.xxhash64("unit"), F.lit(max(math.ceil(row_count / _SHARD_ROWS), 1)))
+    shard = F.pmod(F.xxhash64("unit"), F.lit(max(math.ceil(row_count / SHARD_ROWS), 1)))
     return (
         known.groupBy(*by, shard.alias("shard"))
         .applyInPandas(equations, layout("item AS a", "item AS b", "0D AS entry", "0D AS side"))

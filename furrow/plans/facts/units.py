@@ -12,7 +12,7 @@ from furrow.operators.reshape import stack_named, union_by_name
 from furrow.plans.facts.integration import COMBINED_COLUMNS, load_combined, load_facts
 from furrow.scope import Scope
 from furrow.sources.inputs import Inputs
-from furrow.sources.store import open_store, split_by_value
+from furrow.sources.store import open_store
 
 
 def distinct_code_lists(
@@ -43,7 +43,7 @@ def unit_tables_split(
     Saves ``census_by_unit`` with a folder for each unit, and sums up each as read back.
     """
     combined = project(load_combined(Inputs(spark, input_dir, scope)), COMBINED_COLUMNS)
-    stored = split_by_value(combined, "unit", open_store(spark, output_dir), "census_by_unit")
+    stored = open_store(spark, output_dir).split_by_value(combined, "unit", "census_by_unit")
     units = stored.groupBy("unit").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("fips").alias("county_count"),

@@ -18,7 +18,7 @@ from furrow.plans.maps.schemes import COLOURS, SCHEMES
 from furrow.runtime import concurrently, materialize
 from furrow.scope import Scope
 from furrow.sources.inputs import Inputs
-from furrow.sources.store import TableStore, open_store, split_by_value
+from furrow.sources.store import TableStore, open_store
 
 # A county's factors are the same for all its commodities, so they are mapped from a common one.
 MAPPED_COMMODITY = "FEED"
@@ -37,7 +37,7 @@ def save_base_map(inputs: Inputs, store: TableStore) -> None:
 
 def save_value_maps(changes: DataFrame, vertices: DataFrame, store: TableStore) -> DataFrame:
     """Save the :func:`value_layers`, with a folder for each commodity."""
-    return split_by_value(value_layers(changes, vertices), "commodity", store, "commodity_value_maps")
+    return store.split_by_value(value_layers(changes, vertices), "commodity", "commodity_value_maps")
 
 
 def save_factor_maps(changes: DataFrame, vertices: DataFrame, store: TableStore) -> DataFrame:

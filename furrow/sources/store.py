@@ -23,6 +23,16 @@ from furrow.runtime import concurrently, scratch_path
 from furrow.sources.csv_files import read_csv, write_csv
 
 _MARKER = "_table.json"
+_SPLIT = "split_value"
+
+
+def _folder_name(value: Column) -> Column:
+    """A short ASCII text stands for itself. Any other is made safe and told apart by a digest."""
+    text = value.cast("string")
+    stem = F.left(F.regexp_replace(text, "[^A-Za-z0-9]+", "_"), F.lit(32))
+    return F.when(text.rlike(r"^[A-Za-z0-9][ -}]{0,63}\z"), text).otherwise(
+        F.concat(stem, F.lit("~"), F.sha2(text, 224))
+    )
 
 
 @dataclass(frozen=True)
@@ -38,6 +48,15 @@ class TableStore:
         writer = df.write.partitionBy(*partition_by) if partition_by else df.write
         return self._publish(name, df.schema, "parquet", writer.parquet)
 
+    def split_by_value(self, df: DataFrame, col: str, name: str) -> DataFrame:
+        """Save a table with one sub-folder per value of a column, whatever text the values hold.
+
+        The files keep the column, so each sub-folder is a complete table. Nothing is shuffled, so
+        a value that holds most of the rows is still written by all tasks.
+        """
+        writer = df.withColumn(_SPLIT, _folder_name(F.col(col))).write.partitionBy(_SPLIT)
+        return self._publish(name, df.schema, "parquet", writer.parquet)
+
     def save_csv(self, df: DataFrame, name: str) -> DataFrame:
         """Create or replace a table of CSV files, and return it as read back with its schema."""
         return self._publish(name, df.schema, "csv", partial(write_csv, df))
@@ -53,6 +72,13 @@ class TableStore:
         marker = self._marker(path)
         return self._read(path, StructType.fromJson(marker["schema"]), marker["format"])
 
+    def load_split(self, name: str, value: str | int | None) -> DataFrame:
+        """One value's rows of a table saved by :meth:`split_by_value`; no other file is opened."""
+        path = self.path(name)
+        schema = StructType.fromJson(self._marker(path)["schema"]).add(_SPLIT, "string")
+        wanted = F.equal_null(_SPLIT, _folder_name(F.lit(value)))
+        return self._read(path, schema, "parquet").filter(wanted).drop(_SPLIT)
+
     def path(self, name: str) -> str:
         """The folder that holds the current version of a table."""
         current = self.paths(name)
@@ -95,28 +121,3 @@ class TableStore:
 def open_store(spark: SparkSession, output_dir: str | None, tag: str = "") -> TableStore:
     """The store in a job's output folder, or a temporary one on shared storage if it has none."""
     return TableStore(spark, str(output_dir or scratch_path(spark)).rstrip("/"), tag)
-
-
-def _folder_name(value: Column) -> Column:
-    """A short ASCII text stands for itself. Any other is made safe and told apart by a digest."""
-    text = value.cast("string")
-    stem = F.left(F.regexp_replace(text, "[^A-Za-z0-9]+", "_"), F.lit(32))
-    return F.when(text.rlike(r"^[A-Za-z0-9][ -}]{0,63}\z"), text).otherwise(
-        F.concat(stem, F.lit("~"), F.sha2(text, 224))
-    )
-
-
-def split_by_value(df: DataFrame, col: str, store: TableStore, name: str) -> DataFrame:
-    """Save one sub-folder per value of a column in a single pass, and return all as read back.
-
-    The files keep the column, so each sub-folder is a complete table. Nothing is shuffled, so a
-    value that holds most of the rows is still written by all tasks.
-    """
-    folder = f"{col}_folder"
-    return store.save(df.withColumn(folder, _folder_name(F.col(col))), name, [folder]).drop(folder)
-
-
-def load_split(store: TableStore, name: str, col: str, value: str | int | None) -> DataFrame:
-    """One value's rows of a table saved by :func:`split_by_value`; no other files are opened."""
-    folder = f"{col}_folder"
-    return store.load(name).filter(F.equal_null(folder, _folder_name(F.lit(value)))).drop(folder)

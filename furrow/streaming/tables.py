@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from furrow.operators.joins import keep_entities_in
 from furrow.operators.ordering import first_rows
-from furrow.sources.store import TableStore, split_by_value
+from furrow.sources.store import TableStore
 
 # A keyed table is folded into a snapshot after this many batches, which bounds the work of reading.
 SNAPSHOT_EVERY = 16
@@ -48,7 +48,7 @@ class AppendTable:
         stamped = rows.select(*self.columns, F.lit(batch_id).cast("long").alias("_batch"))
         part = f"{self.name}/{kind}-{batch_id:010d}"
         if self.split_by:
-            split_by_value(stamped, self.split_by, self.store, part)
+            self.store.split_by_value(stamped, self.split_by, part)
         else:
             self.store.save(stamped, part)
 
@@ -72,14 +72,21 @@ class KeyedTable(AppendTable):
         """Make these rows, at most one per key, the current ones of their keys."""
         super().write(rows, batch_id)
         if (batch_id + 1) % SNAPSHOT_EVERY == 0:
-            self._save(self.read(before=batch_id + 1), "snapshot", batch_id)
+            versions = self._load([*self._live_parts(batch_id), self._parts("batch")[batch_id]])
+            self._save(self._current(versions), "snapshot", batch_id)
 
     def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows, or those current ``before`` a batch, optionally for some keys only."""
-        snapshots, batches = self._parts("snapshot", before), self._parts("batch", before)
-        start = max(snapshots, default=-1)
-        paths = [snapshots[start]] if snapshots else []
-        rows = self._load(paths + [path for number, path in batches.items() if number > start])
+        versions = self._load(self._live_parts(before))
         if keys_of is not None:
-            rows = keep_entities_in(rows, self.keys, keys_of)
-        return first_rows(rows, self.keys, ["-_batch"]).select(*self.columns)
+            versions = keep_entities_in(versions, self.keys, keys_of)
+        return self._current(versions)
+
+    def _live_parts(self, before: int | None) -> list[str]:
+        """The last snapshot, if there is one, and the batches after it."""
+        snapshots, batches = self._parts("snapshot", before), self._parts("batch", before)
+        start = max(snapshots, default=0)
+        return [path for number, path in (batches | snapshots).items() if number >= start]
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        return first_rows(versions, self.keys, ["-_batch"]).select(*self.columns)
