@@ -45,14 +45,13 @@ def period_change(
     order_by: str | None = None,
     unit: float = CHANGE_UNIT,
 ) -> DataFrame:
-    """The rounded change of each measure, for the non-null keys that have rows in both periods.
+    """The rounded change of each measure, for the keys that have rows in both periods.
 
     ``measures`` maps each measure to the name of its change, and the ``carry`` columns are taken
     from the base period. If a key has several rows in a period, the lowest ``order_by`` counts. All
     of this is a single aggregation.
     """
-    rows = df.dropna(subset=list(keys))
-    pairs = pivot_first(rows, keys, period_col, [base, current], [*carry, *measures], order_by)
+    pairs = pivot_first(df, keys, period_col, [base, current], [*carry, *measures], order_by)
     changes = [
         rounded_change(f"{measure}_{base}", f"{measure}_{current}", unit).alias(name)
         for measure, name in measures.items()

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.classes import ClassScheme, bin_ranges, label_codes
+from furrow.runtime import shuffle_width
 
 NO_DATA = "No data"
 OUT_OF_RANGE = "Out of range"
@@ -20,8 +21,9 @@ def map_layers(regions: DataFrame, values: DataFrame, key: str, layer: str) -> D
     must show every outline, so the outlines are hashed into blocks and each layer is sent to each
     block. That spreads the result evenly, however many there are of either.
     """
-    blocks = int(regions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    outlines = regions.select(key).distinct().selectExpr(key, f"pmod(hash({key}), {blocks}) AS block")
+    blocks = shuffle_width(regions.sparkSession)
+    block = F.pmod(F.hash(key), F.lit(blocks)).alias("block")
+    outlines = regions.select(key).distinct().select(key, block).repartition(blocks, "block")
     layers = values.select(layer).distinct()
     requests = layers.selectExpr(layer, f"explode(sequence(0, {blocks - 1})) AS block")
     drawn = outlines.join(requests, "block").selectExpr(layer, key, "true AS has_outline")

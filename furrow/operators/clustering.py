@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.errors import ConvergenceError
+from furrow.functions.matrices import vector_sql
 from furrow.operators.ordering import number_rows
 
 # Every task gets all centres, so their size is limited.
@@ -23,7 +23,8 @@ Centres = list[list[float]]
 
 def _distances(vector: str, centres: Sequence[Sequence[float]]) -> str:
     squares = f"zip_with({vector}, centre, (x, c) -> (x - c) * (x - c))"
-    return f"""transform(from_json('{json.dumps(centres)}', 'array<array<double>>'),
+    listed = vector_sql(vector_sql(f"{x!r}D" for x in centre) for centre in centres)
+    return f"""transform({listed},
         centre -> sqrt(aggregate({squares}, 0D, (total, square) -> total + square)))"""
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.distributions import t_probability
+from furrow.functions.matrices import vector_sql
 from furrow.operators.filters import complete_cases, filter_members
 from furrow.operators.ordering import top_rows
 
@@ -51,22 +52,26 @@ def pair_correlations(
     ``r`` is null if either column is constant there. That is judged by its range, because a merged
     variance of equal values need not be exactly zero.
     """
-    cells = ", ".join(f"{no}, double({x}), double({y})" for no, (x, y) in enumerate(pairs))
-    points = df.selectExpr(*by, f"stack({len(pairs)}, {cells}) AS (pair, x, y)").selectExpr(
-        *by, "pair", "nvl2(y, x, NULL) AS x", "nvl2(x, y, NULL) AS y"
+    cols = list(dict.fromkeys(name for pair in pairs for name in pair))
+    places = vector_sql(f"struct({cols.index(x)} AS i, {cols.index(y)} AS j)" for x, y in pairs)
+    points = (
+        df.selectExpr(*by, f"{vector_sql(f'double({name})' for name in cols)} AS values")
+        .selectExpr("*", f"inline({places})")
+        .selectExpr(
+            "*", "nvl2(values[j], values[i], NULL) AS x", "nvl2(values[i], values[j], NULL) AS y"
+        )
     )
     r = "try_divide(regr_sxy(y, x), sqrt(var_pop(x) * var_pop(y)) * count(x))"
-    names_x, names_y = (F.lit(list(names)) for names in zip(*pairs))
     return (
-        points.groupBy(*by, "pair")
+        points.groupBy(*by, "i", "j")
         .agg(
             F.expr("count(x) AS n"),
             F.expr(f"IF(min(x) < max(x) AND min(y) < max(y), {r}, NULL) AS r"),
         )
         .select(
             *by,
-            F.get(names_x, "pair").alias("var_x"),
-            F.get(names_y, "pair").alias("var_y"),
+            F.get(F.lit(cols), "i").alias("var_x"),
+            F.get(F.lit(cols), "j").alias("var_y"),
             "n",
             F.expr("IF(abs(r) > 1, signum(r), r) AS r"),
         )

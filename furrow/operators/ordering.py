@@ -23,6 +23,10 @@ def _sort_key(key: Column | str) -> Column:
     return key
 
 
+def _names(order_by: Sequence[str]) -> list[str]:
+    return [key.removeprefix("-") for key in order_by]
+
+
 def sort_rows(df: DataFrame, keys: Order) -> DataFrame:
     """Sort on several keys with mixed directions."""
     return df.orderBy(*map(_sort_key, keys))
@@ -59,20 +63,13 @@ def first_values(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame
     return df.groupBy(*keys).agg(*(F.expr(f"min_by({c}, {order_by}) AS {c}") for c in others))
 
 
-def _leading_identities(
-    df: DataFrame, n: int, order_by: Sequence[str], by: Sequence[str]
-) -> DataFrame:
-    """The group and order columns, which identify a row, of each group's first ``n`` rows."""
-    identity = dict.fromkeys([*by, *(key.removeprefix("-") for key in order_by)])
-    return top_rows(df.select(*identity), n, order_by, by, "_rank").drop("_rank")
-
-
 def skip_leading(
     df: DataFrame, n: int, order_by: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """All but the first ``n`` rows of each group."""
-    leading = _leading_identities(df, n, order_by, by)
-    return join_on_keys(df, leading, leading.columns, "left_anti", null_safe=True)
+    identity = list(dict.fromkeys([*by, *_names(order_by)]))
+    leading = top_rows(df.select(*identity), n, order_by, by, "_rank")
+    return join_on_keys(df, leading, identity, "left_anti", null_safe=True)
 
 
 def dedup_first(
@@ -80,14 +77,13 @@ def dedup_first(
 ) -> tuple[DataFrame, DataFrame]:
     """Split rows into ``(kept, duplicates)``: the first of each key, and the rest.
 
-    Rows are matched to the winners by their own identity, so a hot key's rows stay spread out.
+    The order columns must identify a row and never be null. Rows are matched to the winners on
+    them, not on the key, so the rows of a hot key stay spread out.
     """
-    first = materialize(_leading_identities(df, 1, order_by, keys))
-    kept, duplicates = (
-        join_on_keys(df, first, first.columns, how, null_safe=True)
-        for how in ("left_semi", "left_anti")
-    )
-    return kept, duplicates
+    identity = _names(order_by)
+    winners = materialize(first_rows(df, keys, order_by).select(*identity))
+    kept, duplicates = (df.join(winners, identity, how) for how in ("left_semi", "left_anti"))
+    return kept.select(*df.columns), duplicates.select(*df.columns)
 
 
 def _sorted_parts(df: DataFrame, order_by: Order, by: Sequence[str]) -> DataFrame:

@@ -7,30 +7,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from furrow.runtime import materialize, shuffle_width
+
 # Names up to this length are looked up by deletions, and longer ones by pieces.
 SHORT_NAME = 24
 
 
-def _deletion_keys(name: str, edits: int) -> str:
-    """Hashes of all that is left after up to ``edits`` deletions. Close names have one in common."""
-    variants = f"array({name})"
+def _by_deletions(names: DataFrame, col: str, edits: int) -> DataFrame:
+    """A ``lookup`` for all that is left after up to ``edits`` deletions; close names share one."""
+    rows = names.selectExpr("*", f"{col} AS rest", "0 AS start")
     for _ in range(edits):
-        variants = f"""array_distinct(flatten(transform({variants}, v ->
-            transform(sequence(0, length(v)), i -> concat(left(v, i), substr(v, i + 2))))))"""
-    return f"transform({variants}, v -> xxhash64(v))"
+        rows = rows.selectExpr("*", "explode(sequence(start, length(rest))) AS cut").selectExpr(
+            *names.columns, "concat(left(rest, cut), substr(rest, cut + 2)) AS rest", "cut AS start"
+        )
+    return rows.selectExpr(*names.columns, "xxhash64(rest) AS lookup")
 
 
-def _piece_keys(name: str, edits: int, slack: int) -> str:
-    """Hashes of the name's ``edits + 1`` equal pieces, of which so many edits must spare one.
+def _by_pieces(names: DataFrame, col: str, edits: int, slack: int) -> DataFrame:
+    """A ``lookup`` for each of ``edits + 1`` equal pieces, of which so many edits must spare one.
 
     With ``slack``, they are cut for every length and at every offset that a close name could have.
     """
-    width = f"int(n DIV {edits + 1})"
-    return f"""flatten(flatten(
-        transform(sequence(length({name}) - {slack}, length({name}) + {slack}), n ->
-            transform(sequence(0, {edits}), piece ->
-                transform(sequence(-{slack}, {slack}), shift ->
-                    xxhash64(n, piece, substr({name}, piece * {width} + shift + 1, {width})))))))"""
+    width = f"int(size DIV {edits + 1})"
+    piece = f"substr({col}, piece_no * {width} + shift + 1, {width})"
+    return (
+        names.selectExpr("*", f"explode(sequence(-{slack}, {slack})) AS stretch")
+        .selectExpr("*", f"explode(sequence(-{slack}, {slack})) AS shift")
+        .selectExpr("*", f"explode(sequence(0, {edits})) AS piece_no")
+        .selectExpr("*", f"length({col}) + stretch AS size")
+        .selectExpr(*names.columns, f"xxhash64(size, piece_no, {piece}) AS lookup")
+    )
 
 
 def close_spellings(
@@ -43,14 +49,15 @@ def close_spellings(
     """
 
     def keyed(df: DataFrame, slack: int) -> DataFrame:
-        keys = f"""array_union(
-            IF(length({col}) <= {SHORT_NAME + slack}, {_deletion_keys(col, max_edits)}, array()),
-            IF(length({col}) > {SHORT_NAME - slack}, {_piece_keys(col, max_edits, slack)}, array()))"""
-        return df.select(*by, col).distinct().selectExpr("*", f"explode({keys}) AS lookup")
+        # A fixed number of partitions keeps Spark from merging them just before rows multiply.
+        distinct = df.select(*by, col).distinct().repartition(shuffle_width(df.sparkSession))
+        short = distinct.filter(F.length(col) <= SHORT_NAME + slack)
+        long = distinct.filter(F.length(col) > SHORT_NAME - slack)
+        return _by_deletions(short, col, max_edits).union(_by_pieces(long, col, max_edits, slack))
 
     edits = F.levenshtein(col, "known_name", max_edits)
     return (
-        keyed(names, max_edits)
+        materialize(keyed(names, max_edits))
         .join(keyed(known, 0).withColumnRenamed(col, "known_name"), [*by, "lookup"])
         .select(*by, col, "known_name", edits.alias("edits"))
         .filter("edits >= 0")

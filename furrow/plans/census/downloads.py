@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.text import legal_names
 from furrow.operators.columns import tidy_texts
+from furrow.operators.joins import join_on_keys
+from furrow.operators.ordering import first_rows
 from furrow.operators.reshape import union_by_name
 from furrow.plans.census.cleaning import NAME_KEY, name_keys
-from furrow.runtime import materialize
+from furrow.runtime import concurrently, materialize
 from furrow.sources.csv_text import record_lines, unquote, with_headers
 from furrow.sources.inputs import Inputs
 from furrow.sources.schemas import CENSUS_HEADERS
@@ -120,45 +124,48 @@ def csv_header_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def _cell_versions(rows: DataFrame, downloaded: bool, time: str, source: str, line: str):
-    """Rows as versions of their cells. ``version`` orders them, and a download beats the extract."""
-    tidied = tidy_texts(rows, ["zip_code", "data_item", "domain_category", "value_text"])
+def _cell_versions(rows: DataFrame, downloaded: bool, order: Sequence[str]) -> DataFrame:
+    """Rows as versions of their cells. A download beats the extract, and then ``order`` decides."""
+    time, source, line = order
     version = f"{downloaded} AS downloaded, {time} AS time, {source} AS source, {line} AS line"
     return (
-        tidied.withColumns(name_keys())
+        tidy_texts(rows, ["zip_code", "data_item", "domain_category", "value_text"])
+        .withColumns(name_keys())
         .dropna(subset=["census_year", *NAME_KEY, "data_item"])
-        .selectExpr(
-            *CELL_KEY,
-            "value_text",
-            f"struct({version}) AS version",
-            f"{not downloaded} AS in_extract",
-        )
-    )
-
-
-def _current_cells(versions: DataFrame) -> DataFrame:
-    return versions.groupBy(*CELL_KEY).agg(
-        F.max_by("value_text", "version").alias("value_text"),
-        F.max("version").alias("version"),
-        F.bool_or("in_extract").alias("in_extract"),
+        .selectExpr(*CELL_KEY, "value_text", f"struct({version}) AS version")
+        .withColumn("in_extract", F.lit(not downloaded))
     )
 
 
 def load_extract_cells(census: DataFrame, store: TableStore) -> DataFrame:
     """Start the table of current cells from the extract, taking each cell's latest row."""
-    versions = _cell_versions(census, False, "loaded_at", "0L", "line_no")
-    return store.save(_current_cells(versions), CELLS_TABLE)
+    versions = _cell_versions(census, False, ["loaded_at", "0L", "line_no"])
+    return store.save(first_rows(versions, CELL_KEY, ["-version"]), CELLS_TABLE)
 
 
-def merge_downloads(files: DataFrame, store: TableStore) -> DataFrame:
-    """Update and insert the cells of downloaded files in the table of current cells.
+def downloaded_cells(files: DataFrame) -> DataFrame:
+    """The latest version of each cell among the ok lines of some files, as a stored table."""
+    imported, _ = split_checked(materialize(checked_lines(files)))
+    versions = _cell_versions(imported, True, ["received_at", "file_id", "bigint(file_line)"])
+    return materialize(first_rows(versions, CELL_KEY, ["-version"]))
+
+
+def merge_cells(updates: DataFrame, store: TableStore) -> DataFrame:
+    """Update and insert :func:`downloaded_cells` in the table of current cells.
 
-    Each cell remembers its version, so files may be merged twice or in any order.
+    Each cell remembers its version, so files may be merged twice or in any order. While the
+    updates are small, the table is rewritten without being shuffled.
     """
-    imported, _ = split_checked(materialize(checked_lines(files)))
-    updates = _cell_versions(imported, True, "received_at", "file_id", "bigint(file_line)")
     cells = store.load(CELLS_TABLE)
-    return store.save(_current_cells(union_by_name([cells, updates])), CELLS_TABLE)
+    touched = join_on_keys(cells, updates, CELL_KEY, "left_semi", null_safe=True)
+    untouched = join_on_keys(cells, updates, CELL_KEY, "left_anti", null_safe=True)
+    rivals = union_by_name([touched, updates]).groupBy(*CELL_KEY)
+    settled = rivals.agg(
+        F.max_by("value_text", "version").alias("value_text"),
+        F.max("version").alias("version"),
+        F.bool_or("in_extract").alias("in_extract"),
+    )
+    return store.save(union_by_name([untouched, settled]), CELLS_TABLE)
 
 
 def census_revision_upsert(
@@ -169,8 +176,12 @@ def census_revision_upsert(
     Returns each cell's value and whether it was ``kept``, ``inserted`` or ``updated``.
     """
     inputs, store = Inputs(spark, input_dir), open_store(spark, output_dir)
-    load_extract_cells(inputs.table("census_raw"), store)
-    return merge_downloads(inputs.table("census_files"), store).selectExpr(
+    updates, _ = concurrently(
+        spark,
+        lambda: downloaded_cells(inputs.table("census_files")),
+        lambda: load_extract_cells(inputs.table("census_raw"), store),
+    )
+    return merge_cells(updates, store).selectExpr(
         *CELL_KEY,
         "value_text",
         "CASE WHEN NOT version.downloaded THEN 'kept' WHEN in_extract THEN 'updated'"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.descriptors import DOLLAR
@@ -13,6 +13,7 @@ from furrow.operators.ordering import first_rows
 from furrow.operators.reshape import pivot_first
 from furrow.plans.census.cleaning import MARKERS, NAME_KEY, county_places, parsed_lines
 from furrow.plans.facts.changes import COUNTY_COMMODITY, TARGET
+from furrow.plans.facts.direct import load_facts
 from furrow.plans.facts.integration import (
     COUNTY_YEAR,
     FACT_KEY,
@@ -21,13 +22,22 @@ from furrow.plans.facts.integration import (
     dollar_rows,
     load_combined,
     load_demographics,
-    load_facts,
-    load_weather,
 )
+from furrow.plans.weather.panel import load_weather
 from furrow.runtime import materialize
 from furrow.scope import Scope
 from furrow.sources.inputs import Inputs
 
+# How many rows a census line has become at each stage before the facts.
+_COPIES_PER_LINE = {
+    "raw": "1",
+    "unsuppressed": "int(kept)",
+    "with_county": "int(kept) * counties",
+    "with_indicators": "int(kept) * indicators",
+    "with_weather": "int(kept) * weather",
+    "dollar": "int(kept AND dollar) * weather",
+}
+
 
 def dollar_duplicates_audit(
     spark: SparkSession, input_dir: str, *, scope: Scope = Scope()
@@ -59,9 +69,12 @@ def dollar_duplicates_audit(
     )
 
 
-def item_mismatch_audit(spark: SparkSession, input_dir: str, *, scope: Scope = Scope()) -> DataFrame:
-    """Find the county changes that compare one item in the first census with another in the next."""
-    facts = load_facts(Inputs(spark, input_dir, scope)).dropna(subset=["commodity"])
+def item_mismatch_audit(
+    spark: SparkSession, input_dir: str, *, scope: Scope = Scope()
+) -> DataFrame:
+    """Find the county changes that compare different items, and so mislead maps and models."""
+    columns = [*COUNTY_COMMODITY, "census_year", "data_item", "amount"]
+    facts = load_facts(Inputs(spark, input_dir, scope), columns).dropna(subset=["commodity"])
     items, amounts = ([f"{name}_{year}" for year in scope.years] for name in ("item", "amount"))
     named = facts.withColumnRenamed("data_item", "item")
     return (
@@ -71,6 +84,29 @@ def item_mismatch_audit(spark: SparkSession, input_dir: str, *, scope: Scope = S
     )
 
 
+def _load_line_groups(inputs: Inputs) -> DataFrame:
+    """The census in groups of ``lines`` that every stage treats alike, with each group's first."""
+    lines = parsed_lines(inputs.table("census_raw")).withColumns(
+        {"kept": ~is_marker("value_text", MARKERS), "dollar": F.col("unit") == DOLLAR}
+    )
+    commodity = F.expr("IF(kept AND dollar, commodity, NULL) AS commodity")
+    groups = lines.groupBy(*NAME_YEAR, "kept", "dollar", commodity)
+    return materialize(groups.agg(F.count("*").alias("lines"), F.min("line_no").alias("line_no")))
+
+
+def _load_partners(inputs: Inputs) -> DataFrame:
+    """Each county's rows after the indicator joins, with the ``weather`` rows that they find."""
+    demographics, weather = inputs.load_all(load_demographics, load_weather)
+    matches = weather.groupBy(*COUNTY_YEAR).agg(F.count("*").alias("weather"))
+    partners = demographics.join(matches, COUNTY_YEAR, "left")
+    return materialize(partners.select(*NAME_YEAR, "state_fips", "weather"))
+
+
+def _stage(name: str, row_count: str, line_count: str) -> Column:
+    counts = f"nvl({row_count}, 0) AS row_count, nvl({line_count}, 0) AS line_count"
+    return F.expr(f"struct('{name}' AS stage, {counts})")
+
+
 def census_loss_audit(spark: SparkSession, input_dir: str, *, scope: Scope = Scope()) -> DataFrame:
     """Account for the census lines lost or multiplied at each stage from extract to facts.
 
@@ -78,43 +114,27 @@ def census_loss_audit(spark: SparkSession, input_dir: str, *, scope: Scope = Sco
     weighted by the number of partners that each join has for them.
     """
     inputs = Inputs(spark, input_dir, scope)
-
-    def load_batches(inputs: Inputs) -> DataFrame:
-        fate = [(~is_marker("value_text", MARKERS)).alias("kept"), F.expr(f"unit = '{DOLLAR}' AS dollar")]
-        lines = parsed_lines(inputs.table("census_raw")).groupBy(*NAME_YEAR, "commodity", *fate)
-        return materialize(lines.agg(F.count("*").alias("lines"), F.min("line_no").alias("line_no")))
-
-    def partners(rows: DataFrame, key: list[str], name: str) -> DataFrame:
-        return rows.groupBy(*key).agg(F.count("*").alias(name))
-
-    batches, demographics, weather = inputs.load_all(load_batches, load_demographics, load_weather)
-    demographics = materialize(demographics.select(*NAME_YEAR, "fips", "state_fips"))
-    conditions = demographics.join(weather, COUNTY_YEAR)
-    copies = {
-        "raw": "1",
-        "unsuppressed": "int(kept)",
-        "with_county": "int(kept) * counties",
-        "with_indicators": "int(kept) * demographics",
-        "with_weather": "int(kept) * conditions",
-        "dollar": "int(kept AND dollar) * conditions",
-    }
-    stages = ", ".join(
-        f"struct('{stage}' AS stage, nvl(sum(lines * {factor}), 0) AS row_count,"
-        f" nvl(sum(IF({factor} > 0, lines, 0)), 0) AS line_count)"
-        for stage, factor in copies.items()
+    groups, partners = inputs.load_all(_load_line_groups, _load_partners)
+    places = county_places(inputs.table("counties"))
+    per_name = places.groupBy(*NAME_KEY).agg(F.count("*").alias("counties"))
+    per_year = partners.groupBy(*NAME_YEAR).agg(
+        F.count("*").alias("indicators"), F.sum("weather").alias("weather")
     )
+    stages = [
+        _stage(name, f"sum(lines * {copies})", f"sum(IF({copies} > 0, lines, 0))")
+        for name, copies in _COPIES_PER_LINE.items()
+    ]
     facts = (
-        batches.filter("kept AND dollar")
-        .join(conditions.select(*NAME_YEAR, "state_fips").distinct(), NAME_YEAR)
+        groups.filter("kept AND dollar")
+        .join(partners.filter("weather > 0"), NAME_YEAR)
         .groupBy(*FACT_KEY)
         .agg(F.min("line_no").alias("line_no"))
-        .selectExpr("struct('facts' AS stage, count(*) AS row_count, count(DISTINCT line_no) AS line_count)")
+        .agg(_stage("facts", "count(*)", "count(DISTINCT line_no)"))
     )
     return (
-        batches.join(partners(county_places(inputs.table("counties")), NAME_KEY, "counties"), NAME_KEY, "left")
-        .join(partners(demographics, NAME_YEAR, "demographics"), NAME_YEAR, "left")
-        .join(partners(conditions, NAME_YEAR, "conditions"), NAME_YEAR, "left")
-        .selectExpr(f"array({stages}) AS stages")
+        groups.join(per_name, NAME_KEY, "left")
+        .join(per_year, NAME_YEAR, "left")
+        .agg(F.array(*stages).alias("stages"))
         .withColumn("stages", F.array_append("stages", facts.scalar()))
         .selectExpr("stages", "posexplode(stages) AS (index, counts)")
         .selectExpr(

@@ -10,9 +10,9 @@ from furrow.operators.columns import project
 from furrow.operators.ordering import top_rows
 from furrow.operators.reshape import suffix_measures
 from furrow.plans.census.cleaning import NAME_KEY
-from furrow.plans.facts.integration import load_fact_sides, load_facts, load_weather
+from furrow.plans.facts.direct import join_reduced_sides, load_combined_facts, load_facts
 from furrow.plans.weather.measures import WEATHER
-from furrow.runtime import materialize
+from furrow.plans.weather.panel import load_weather
 from furrow.scope import Scope
 from furrow.sources.inputs import Inputs, Loader
 from furrow.sources.store import open_store
@@ -28,39 +28,46 @@ _VALUE_CHANGE = {"amount": TARGET}
 _FACTOR_CHANGES = dict(zip(FACTOR_MEASURES, FACTORS))
 _CARRIED = ["state_fips", "ag_district", "county_name", "latitude", "longitude", "subject"]
 
+CHANGE_COLUMNS = [*COUNTY_COMMODITY, *_CARRIED, *CHANGES]
+# What the statistics and models read.
+ANALYSIS_COLUMNS = ["commodity", "fips", "state_fips", *CHANGES]
+
 
 def change_table(facts: DataFrame, scope: Scope) -> DataFrame:
     """The nine percentage changes of each county and commodity that is in both censuses."""
-    measures = _VALUE_CHANGE | _FACTOR_CHANGES
-    return period_change(facts, COUNTY_COMMODITY, "census_year", *scope.years, measures, _CARRIED)
+    named, measures = facts.dropna(subset=["commodity"]), _VALUE_CHANGE | _FACTOR_CHANGES
+    return period_change(named, COUNTY_COMMODITY, "census_year", *scope.years, measures, _CARRIED)
 
 
-def load_changes(inputs: Inputs, weather: Loader = load_weather) -> DataFrame:
-    """The :func:`change_table`, straight from the source tables.
+def load_changes(
+    inputs: Inputs,
+    columns: Sequence[str] = ANALYSIS_COLUMNS,
+    commodity: str | None = None,
+    weather: Loader = load_weather,
+) -> DataFrame:
+    """Some columns of the :func:`change_table`, for all commodities or one, from the sources.
 
-    The census is shuffled once, and the factors are compared per county, not per commodity.
+    The factors are compared once per county, not once per commodity. The result joins two stored
+    tables, so it may be read several times.
     """
-    sides = load_fact_sides(inputs, weather)
-    if not sides:
-        return change_table(load_facts(inputs), inputs.scope)
-    lines, conditions = sides
     periods = ("census_year", *inputs.scope.years)
-    values = period_change(
-        lines,
-        [*NAME_KEY, "commodity"],
-        *periods,
-        _VALUE_CHANGE,
-        carry=["ag_district", "subject"],
-        order_by="line_no",
-    )
-    factors = period_change(
-        conditions,
-        [*NAME_KEY, "fips", "state_fips", "county_name"],
-        *periods,
-        _FACTOR_CHANGES,
-        carry=["latitude", "longitude"],
+    wanted = F.isnotnull("commodity") if commodity is None else F.col("commodity") == commodity
+
+    def value_changes(lines: DataFrame) -> DataFrame:
+        key, carry = [*NAME_KEY, "commodity"], ["ag_district", "subject"]
+        return period_change(lines.filter(wanted), key, *periods, _VALUE_CHANGE, carry, "line_no")
+
+    def factor_changes(conditions: DataFrame) -> DataFrame:
+        county = [*NAME_KEY, "fips", "state_fips", "county_name", "latitude", "longitude"]
+        return period_change(conditions, county, *periods, _FACTOR_CHANGES)
+
+    needs_weather = any(_FACTOR_CHANGES[measure] in columns for measure in WEATHER)
+    changes = join_reduced_sides(
+        inputs, columns, NAME_KEY, value_changes, factor_changes, weather if needs_weather else None
     )
-    return project(values.join(factors, NAME_KEY), [*COUNTY_COMMODITY, *_CARRIED, *CHANGES])
+    if changes is None:
+        changes = change_table(load_combined_facts(inputs).filter(wanted), inputs.scope)
+    return project(changes, columns)
 
 
 def county_changes(
@@ -70,7 +77,7 @@ def county_changes(
 
     Changes are percentages in steps of 0.2. Saves ``county_changes`` for the maps and models.
     """
-    changes = load_changes(Inputs(spark, input_dir, scope))
+    changes = load_changes(Inputs(spark, input_dir, scope), CHANGE_COLUMNS)
     return open_store(spark, output_dir).save(changes, "county_changes")
 
 
@@ -82,8 +89,9 @@ def facts_year_columns(
     Saves each year's half as ``facts_<year>``.
     """
     measures = ["amount", "unemployment", "pop_density", *WEATHER]
-    facts = load_facts(Inputs(spark, input_dir, scope)).dropna(subset=["commodity"])
-    facts = materialize(facts.select(*COUNTY_COMMODITY, "census_year", *measures))
+    inputs = Inputs(spark, input_dir, scope)
+    facts = load_facts(inputs, [*COUNTY_COMMODITY, "census_year", *measures])
+    facts = facts.dropna(subset=["commodity"])
     saved = open_store(spark, output_dir).save_all(
         {f"facts_{y}": suffix_measures(facts, measures, "census_year", y) for y in scope.years}
     )
@@ -99,12 +107,11 @@ def top_county_movers(
     spark: SparkSession, input_dir: str, *, scope: Scope = Scope(), count: int = 10
 ) -> DataFrame:
     """Name the counties with the greatest rise and the greatest fall of each commodity."""
+    shown = ["fips", "state_fips", "county_name", TARGET]
     moves = (
-        load_changes(Inputs(spark, input_dir, scope))
+        load_changes(Inputs(spark, input_dir, scope), ["commodity", *shown])
         .filter(f"{TARGET} != 0")
         .selectExpr("*", f"IF({TARGET} > 0, 'rise', 'fall') AS direction")
     )
     movers = top_rows(moves, count, [F.abs(TARGET).desc(), "fips"], ["commodity", "direction"])
-    return movers.select(
-        "commodity", "direction", "rank_no", "fips", "state_fips", "county_name", TARGET
-    )
+    return movers.select("commodity", "direction", "rank_no", *shown)

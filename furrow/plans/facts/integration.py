@@ -15,12 +15,12 @@ from furrow.functions.text import fold_key
 from furrow.operators.columns import project
 from furrow.operators.filters import filter_members, slice_rows
 from furrow.operators.joins import join_indicators, join_on_keys
-from furrow.operators.ordering import dedup_first, first_rows, first_values
-from furrow.operators.reshape import for_each_period, pivot_first, stack_named
+from furrow.operators.ordering import dedup_first
+from furrow.operators.reshape import for_each_period, stack_named
 from furrow.plans.census.cleaning import NAME_KEY, county_places, parsed_lines, unsuppressed
 from furrow.plans.lookups.indicators import load_indicators
 from furrow.plans.weather.measures import WEATHER
-from furrow.plans.weather.panel import filled_panel, load_observed_weather, save_weather_panel
+from furrow.plans.weather.panel import load_weather, save_weather_panel
 from furrow.runtime import concurrently, materialize
 from furrow.scope import Scope
 from furrow.sources.inputs import Inputs, Loader
@@ -35,10 +35,6 @@ ROW_ORDER = ["line_no", "fips", "population_line", "unemployment_line"]
 # The item is not in this key: a commodity's first dollar item stands for all of them.
 FACT_KEY = ["census_year", "state_fips", "county_key", "commodity"]
 
-_LINE_COLUMNS = [
-    *NAME_YEAR,
-    *("line_no", "ag_district", "commodity", "data_item", "subject", "unit", "amount", "cv_text"),
-]
 COMBINED_COLUMNS = [
     *ROW_ORDER,
     *("census_year", "state_fips", "county_name", "ag_district", "commodity", "subject", "unit"),
@@ -52,7 +48,8 @@ FACT_COLUMNS = [
 ]
 
 
-def _located(places: DataFrame, state_codes: DataFrame) -> DataFrame:
+def with_state_code(places: DataFrame, state_codes: DataFrame) -> DataFrame:
+    """Add the two letters by which the indicator files name a county's state."""
     return places.join(state_codes.select("state_fips", "state_code"), "state_fips")
 
 
@@ -71,15 +68,19 @@ def county_demographics(
         )
         for name in INDICATORS
     ]
-    places = for_each_period(_located(county_places(counties), state_codes), "census_year", years)
-    return join_indicators(places, indicators, AREA_KEY, "census_year")
+    places = with_state_code(county_places(counties), state_codes)
+    county_years = for_each_period(places, "census_year", years)
+    return join_indicators(county_years, indicators, AREA_KEY, "census_year")
 
 
 def combine(
     lines: DataFrame, demographics: DataFrame, weather: DataFrame, keys: Sequence[str] = NAME_YEAR
 ) -> DataFrame:
-    """Give census lines their county's demographics and weather of that year."""
-    return join_on_keys(lines, join_on_keys(demographics, weather, COUNTY_YEAR), keys)
+    """Give census lines their county's demographics and weather of that year.
+
+    The county side is stored first, so the census is shuffled only if that side is really large.
+    """
+    return join_on_keys(lines, materialize(join_on_keys(demographics, weather, COUNTY_YEAR)), keys)
 
 
 def dollar_rows(combined: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def dollar_rows(combined: DataFrame) -> DataFrame:
 def load_lines(inputs: Inputs) -> DataFrame:
     """The parsed, unsuppressed census lines of the two census years."""
     census = filter_members(inputs.table("census_raw"), {"census_year": inputs.scope.years})
-    return project(parsed_lines(unsuppressed(census)), _LINE_COLUMNS)
+    return parsed_lines(unsuppressed(census))
 
 
 def load_demographics(inputs: Inputs) -> DataFrame:
@@ -102,64 +103,11 @@ def load_demographics(inputs: Inputs) -> DataFrame:
     return county_demographics(counties, state_codes, panel, inputs.scope.years)
 
 
-def load_weather(inputs: Inputs) -> DataFrame:
-    """The filled weather panel of the source tables."""
-    observed, county_count = concurrently(
-        inputs.spark, partial(load_observed_weather, inputs), inputs.table("counties").count
-    )
-    return filled_panel(observed, county_count * len(inputs.scope.years))
-
-
 def load_combined(inputs: Inputs, weather: Loader = load_weather) -> DataFrame:
     """Every unsuppressed census line of the two years, with its county's conditions."""
     return combine(*inputs.load_all(load_lines, load_demographics, weather))
 
 
-def _load_first_demographics(inputs: Inputs) -> DataFrame:
-    """Per county name and year, only the first of its :func:`county_demographics`."""
-    panel = stack_named(load_indicators(inputs), "indicator")
-    lines = panel.withColumn("county_key", fold_key("county_name"))
-    key = [*AREA_KEY, "census_year"]
-    estimates = pivot_first(lines, key, "indicator", list(INDICATORS), ["estimate"], "line_no")
-    places = first_values(county_places(inputs.table("counties")), [*NAME_KEY, "state_fips"], "fips")
-    located = _located(places, inputs.table("state_codes"))
-    return located.join(estimates.toDF(*key, *INDICATORS), AREA_KEY).withColumn(
-        "pop_density", safe_ratio("population", "sqmi")
-    )
-
-
-def _states_have_one_name(inputs: Inputs) -> bool:
-    states = county_places(inputs.table("counties")).groupBy("state_fips")
-    return states.agg(F.expr("min(state_key) < max(state_key) AS varies")).filter("varies").isEmpty()
-
-
-def load_fact_sides(
-    inputs: Inputs, weather: Loader = load_weather
-) -> tuple[DataFrame, DataFrame] | None:
-    """The dollar lines, and the one set of conditions per county name and year that a fact gets.
-
-    The first combined row of a fact's key joins its first line to those conditions, so the lines
-    can be reduced before any join, which also defuses hot counties. That fails, and ``None`` is
-    returned, if the county list spells a state in two ways, whose lines then compete.
-    """
-    lines, demographics, panel, separable = inputs.load_all(
-        load_lines, _load_first_demographics, weather, _states_have_one_name
-    )
-    if not separable:
-        return None
-    return slice_rows(lines, "unit", DOLLAR), demographics.join(panel, COUNTY_YEAR)
-
-
-def load_facts(inputs: Inputs) -> DataFrame:
-    """The fact table, with each fact's ``data_item``, straight from the source tables."""
-    if sides := load_fact_sides(inputs):
-        lines, conditions = sides
-        facts = first_values(lines, [*NAME_YEAR, "commodity"], "line_no").join(conditions, NAME_YEAR)
-    else:
-        facts = first_rows(dollar_rows(load_combined(inputs)), FACT_KEY, ROW_ORDER)
-    return project(facts, [*FACT_COLUMNS, "data_item"])
-
-
 def save_facts(combined: DataFrame, store: TableStore) -> DataFrame:
     """Save the displaced dollar rows of a stored combined table and, if none is lost, the facts."""
     dollars = dollar_rows(combined)

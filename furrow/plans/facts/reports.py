@@ -14,13 +14,15 @@ from furrow.operators.filters import slice_rows
 from furrow.operators.ordering import rank_rows, sort_rows
 from furrow.operators.reshape import stack_named, suffix_measures
 from furrow.operators.summaries import bar_series, category_totals, class_summary, rank_categories
-from furrow.plans.facts.integration import load_facts
+from furrow.plans.facts.direct import load_facts
 from furrow.runtime import concurrently, materialize
 from furrow.scope import Scope
 from furrow.sources.inputs import Inputs
 from furrow.sources.store import TableStore, open_store
 from furrow.sources.views import projection_view
 
+_AMOUNTS = ["census_year", "commodity", "amount"]
+
 
 def _yearly_totals(facts: DataFrame) -> DataFrame:
     return materialize(category_totals(facts, "commodity", "amount", ["census_year"]))
@@ -58,7 +60,7 @@ def commodity_change_report(
 
     Saves ``commodity_change_report`` and ``commodity_totals_<year>``.
     """
-    facts = load_facts(Inputs(spark, input_dir, scope))
+    facts = load_facts(Inputs(spark, input_dir, scope), _AMOUNTS)
     return save_change_report(facts, scope, open_store(spark, output_dir))
 
 
@@ -66,7 +68,7 @@ def commodity_class_summary(
     spark: SparkSession, input_dir: str, *, scope: Scope = Scope()
 ) -> DataFrame:
     """Count, average and sum the dollar figures per year and commodity, with a total per year."""
-    facts = load_facts(Inputs(spark, input_dir, scope))
+    facts = load_facts(Inputs(spark, input_dir, scope), _AMOUNTS)
     return class_summary(facts, "commodity", "amount", ["census_year"], total=True).select(
         *("census_year", "is_total", "commodity"),
         *("row_count", "amount_count", "amount_mean", "amount_sum"),
@@ -77,7 +79,7 @@ def state_commodity_ranking(
     spark: SparkSession, input_dir: str, *, scope: Scope = Scope()
 ) -> DataFrame:
     """Rank each state's commodities by dollar total in each census year."""
-    facts = load_facts(Inputs(spark, input_dir, scope))
+    facts = load_facts(Inputs(spark, input_dir, scope), ["state_fips", *_AMOUNTS])
     return rank_categories(facts, "commodity", "amount", ["state_fips", "census_year"])
 
 
@@ -97,7 +99,7 @@ def chart_bar_series(spark: SparkSession, input_dir: str, *, scope: Scope = Scop
 
     While the job runs, each chart is the temporary view ``chart_<name>``.
     """
-    charts = chart_tables(load_facts(Inputs(spark, input_dir, scope)), scope)
+    charts = chart_tables(load_facts(Inputs(spark, input_dir, scope), _AMOUNTS), scope)
     with ExitStack() as views:
         queried = {}
         for name, chart in charts.items():
@@ -110,7 +112,8 @@ def district_change_rollup(
     spark: SparkSession, input_dir: str, *, scope: Scope = Scope()
 ) -> DataFrame:
     """Compare each commodity's totals by agricultural district, by state and overall."""
-    facts = load_facts(Inputs(spark, input_dir, scope)).dropna(subset=["commodity"])
+    columns = ["fips", "state_fips", "ag_district", *_AMOUNTS]
+    facts = load_facts(Inputs(spark, input_dir, scope), columns).dropna(subset=["commodity"])
     area = ["commodity", "state_fips", "ag_district"]
     totals = {year: f"total_{year}" for year in scope.years}
     level = F.get(F.lit(["district", "state", "all"]), F.bit_count(F.grouping_id()))

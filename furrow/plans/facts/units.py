@@ -7,14 +7,28 @@ from pyspark.sql import functions as F
 
 from furrow.operators.columns import project
 from furrow.operators.filters import slice_rows
+from furrow.operators.joins import keep_entities_in
 from furrow.operators.ordering import enumerate_values, rank_rows
 from furrow.operators.reshape import stack_named, union_by_name
-from furrow.plans.facts.integration import COMBINED_COLUMNS, load_combined, load_facts
+from furrow.plans.facts.direct import load_facts, load_first_demographics
+from furrow.plans.facts.integration import COMBINED_COLUMNS, NAME_YEAR, load_combined, load_lines
+from furrow.runtime import materialize
 from furrow.scope import Scope
 from furrow.sources.inputs import Inputs
 from furrow.sources.store import open_store
 
 
+def _load_units(inputs: Inputs) -> DataFrame:
+    """The units of the combined census, found without attaching any conditions to its lines."""
+    used = load_lines(inputs).select(*NAME_YEAR, "unit").distinct()
+    matched = keep_entities_in(used, NAME_YEAR, load_first_demographics(inputs))
+    return materialize(matched.selectExpr("'unit' AS list_name", "unit AS entry").distinct())
+
+
+def _load_fact_codes(inputs: Inputs) -> DataFrame:
+    return load_facts(inputs, ["commodity", "subject"]).unpivot([], None, "list_name", "entry")
+
+
 def distinct_code_lists(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, scope: Scope = Scope()
 ) -> DataFrame:
@@ -22,17 +36,13 @@ def distinct_code_lists(
 
     Saves ``unit_list``, ``commodity_list`` and ``subject_list``.
     """
-    combined, facts = Inputs(spark, input_dir, scope).load_all(load_combined, load_facts)
-    listed = [(combined, ["unit"]), (facts, ["commodity", "subject"])]
-    entries = union_by_name(rows.unpivot([], names, "list_name", "entry") for rows, names in listed)
-    lists = enumerate_values(entries, "entry", ["list_name"])
-    tables = {
-        f"{name}_list": slice_rows(lists, "list_name", name).drop("list_name")
-        for _, names in listed
-        for name in names
-    }
-    saved = open_store(spark, output_dir).save_all(tables)
-    return stack_named({name.removesuffix("_list"): saved[name] for name in saved}, "list_name")
+    entries = Inputs(spark, input_dir, scope).load_all(_load_units, _load_fact_codes)
+    lists = enumerate_values(union_by_name(entries), "entry", ["list_name"])
+    names = ["unit", "commodity", "subject"]
+    saved = open_store(spark, output_dir).save_all(
+        {f"{name}_list": slice_rows(lists, "list_name", name).drop("list_name") for name in names}
+    )
+    return stack_named(dict(zip(names, saved.values())), "list_name")
 
 
 def unit_tables_split(

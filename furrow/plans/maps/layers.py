@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from furrow.functions.text import cast_key
 from furrow.operators.choropleth import choropleth_table, legend_entries, map_layers, shading
 from furrow.operators.columns import fill_numeric, null_count
-from furrow.operators.filters import slice_rows
 from furrow.operators.joins import match_merge
 from furrow.operators.ordering import sequence_key
 from furrow.operators.sketches import sketch_quantiles
@@ -60,8 +59,8 @@ def save_factor_maps(changes: DataFrame, vertices: DataFrame, store: TableStore)
 
 
 def load_value_changes(inputs: Inputs) -> DataFrame:
-    """The value changes alone, stored for jobs that read them more than once."""
-    return materialize(load_changes(inputs).select("commodity", "fips", TARGET))
+    """The value changes alone, which need no weather."""
+    return load_changes(inputs, ["commodity", "fips", TARGET])
 
 
 def commodity_value_maps(
@@ -91,9 +90,8 @@ def factor_maps(
     Saves ``factor_maps`` by factor, and ``factor_legends``.
     """
     inputs = Inputs(spark, input_dir, scope)
-    changes = slice_rows(load_changes(inputs), "commodity", commodity)
-    stored = materialize(changes.select("commodity", "fips", *FACTORS))
-    return save_factor_maps(stored, inputs.table("county_vertices"), open_store(spark, output_dir))
+    changes = load_changes(inputs, ["commodity", "fips", *FACTORS], commodity)
+    return save_factor_maps(changes, inputs.table("county_vertices"), open_store(spark, output_dir))
 
 
 def map_legend_counts(spark: SparkSession, input_dir: str, *, scope: Scope = Scope()) -> DataFrame:
@@ -115,10 +113,11 @@ def map_legend_counts(spark: SparkSession, input_dir: str, *, scope: Scope = Sco
 
 def quantile_map_breaks(spark: SparkSession, input_dir: str, *, scope: Scope = Scope()) -> DataFrame:
     """Propose class edges that spread each state's counties evenly over the map colours."""
-    changes = load_changes(Inputs(spark, input_dir, scope)).dropna(subset=[TARGET])
+    group = ["state_fips", "commodity"]
+    changes = load_changes(Inputs(spark, input_dir, scope), [*group, TARGET]).dropna()
     fractions = [edge_no / len(COLOURS) for edge_no in range(1, len(COLOURS))]
-    edges = sketch_quantiles(changes, TARGET, fractions, ["state_fips", "commodity"], 1e-3)
-    return edges.toDF("state_fips", "commodity", "edge_no", "n", "edge")
+    edges = sketch_quantiles(changes, TARGET, fractions, group, rank_error=1e-3)
+    return edges.toDF(*group, "edge_no", "n", "edge")
 
 
 def map_vertex_merge(
@@ -134,13 +133,10 @@ def map_vertex_merge(
     This suits plotting tools that cannot draw nulls; ``filled_cells`` tells how many were replaced.
     """
     inputs = Inputs(spark, input_dir, scope)
-
-    def load_mapped() -> DataFrame:
-        changes = slice_rows(load_changes(inputs), "commodity", commodity)
-        return materialize(changes.select("fips", "county_name", *CHANGES))
-
     changes, outlines = concurrently(
-        spark, load_mapped, lambda: projected_outlines(inputs.table("county_vertices"))
+        spark,
+        lambda: load_changes(inputs, ["fips", "county_name", *CHANGES], commodity),
+        lambda: projected_outlines(inputs.table("county_vertices")),
     )
     merged = match_merge(outlines.drop("state_fips"), changes, ["fips"])
     return fill_numeric(merged.withColumn("filled_cells", null_count(CHANGES)), fill, CHANGES)
@@ -154,7 +150,7 @@ def positional_key_audit(
     County codes are odd numbers, so that shortcut works only until one county is absent.
     """
     inputs = Inputs(spark, input_dir, scope)
-    changes = load_changes(inputs).select("commodity", "fips", "state_fips")
+    changes = load_changes(inputs, ["commodity", "fips", "state_fips"])
     codes = inputs.table("counties").select("fips", "state_fips", cast_key("cnty_fips").alias("code"))
     owners = codes.groupBy("state_fips", "code").agg(F.min("fips").alias("drawn_on_fips"))
     return (

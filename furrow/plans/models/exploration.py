@@ -17,7 +17,7 @@ from furrow.operators.sampling import bootstrap_correlations, sample_per_group
 from furrow.plans.facts.changes import CHANGES, FACTORS, TARGET, load_changes
 from furrow.plans.weather.measures import WEATHER
 from furrow.plans.weather.panel import filled_panel, load_observed_weather
-from furrow.runtime import materialize, materialize_counting
+from furrow.runtime import materialize_counting
 from furrow.scope import Scope
 from furrow.sources.inputs import Inputs
 
@@ -45,8 +45,7 @@ def scatter_point_sample(
 ) -> DataFrame:
     """Draw a repeatable random sample of counties per commodity, small enough to plot."""
     changes = load_changes(Inputs(spark, input_dir, scope)).dropna(subset=[TARGET])
-    stored = materialize(changes.select("commodity", "fips", *CHANGES))
-    sample = sample_per_group(stored, size, ["fips"], COMMODITY, seed)
+    sample = sample_per_group(changes, size, ["fips"], COMMODITY, seed)
     return sample.select("commodity", "fips", "n", "weight", *CHANGES)
 
 
@@ -77,9 +76,8 @@ def correlation_bootstrap(
     resampled instead. ``excludes_zero`` tells whether the interval settles the correlation's sign.
     """
     changes = load_changes(Inputs(spark, input_dir, scope))
-    stored = materialize(changes.select("commodity", "fips", *CHANGES))
     intervals = bootstrap_correlations(
-        stored, TARGET, FACTORS, ["fips"], COMMODITY, replicates, seed=seed
+        changes, TARGET, FACTORS, ["fips"], COMMODITY, replicates, seed=seed
     )
     return intervals.selectExpr("*", "ci_low > 0 OR ci_high < 0 AS excludes_zero")
 

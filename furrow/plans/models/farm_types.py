@@ -9,7 +9,7 @@ from furrow.operators.clustering import MAX_DIMENSIONS, k_means
 from furrow.operators.filters import slice_rows
 from furrow.operators.ordering import distinct_values
 from furrow.operators.summaries import group_mean
-from furrow.plans.facts.integration import load_facts
+from furrow.plans.facts.direct import load_facts
 from furrow.runtime import materialize
 from furrow.scope import Scope
 from furrow.sources.inputs import Inputs
@@ -19,7 +19,6 @@ from furrow.sources.store import open_store
 def county_profiles(facts: DataFrame) -> tuple[DataFrame, list[str]]:
     """Each county's ``profile`` of commodity shares, and the commodity at each of its positions."""
     figures = facts.filter("commodity IS NOT NULL AND amount > 0")
-    figures = materialize(figures.select("fips", "commodity", "amount"))
     names = distinct_values(figures, ["commodity"]).take(MAX_DIMENSIONS + 1)
     if len(names) > MAX_DIMENSIONS:
         raise ValueError(f"profiles cannot hold more than {MAX_DIMENSIONS} commodities")
@@ -51,7 +50,8 @@ def county_profile_clusters(
 
     Saves each cluster's mean share of every commodity as ``cluster_profiles``.
     """
-    facts = load_facts(Inputs(spark, input_dir, scope))
+    inputs = Inputs(spark, input_dir, scope)
+    facts = load_facts(inputs, ["census_year", "fips", "commodity", "amount"])
     profiles, commodities = county_profiles(slice_rows(facts, "census_year", scope.current_year))
     clusters = k_means(profiles, "fips", "profile", kinds)
     named = F.arrays_zip(F.lit(commodities).cast("array<string>"), "profile")

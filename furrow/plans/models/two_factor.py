@@ -73,13 +73,8 @@ def save_model_report(changes: DataFrame, store: TableStore) -> DataFrame:
     return store.save(report, "commodity_driver_report")
 
 
-def _stored_changes(spark: SparkSession, input_dir: str, scope: Scope) -> DataFrame:
-    changes = load_changes(Inputs(spark, input_dir, scope))
-    return materialize(changes.select("commodity", "fips", "state_fips", *CHANGES))
-
-
 def _load_models(spark: SparkSession, input_dir: str, scope: Scope) -> DataFrame:
-    return fit_models(model_rows(_stored_changes(spark, input_dir, scope)))
+    return fit_models(model_rows(load_changes(Inputs(spark, input_dir, scope))))
 
 
 def commodity_driver_report(
@@ -90,7 +85,8 @@ def commodity_driver_report(
     A commodity that cannot be fitted is reported as ``too_few`` or ``degenerate``. Saves the
     report, ``change_correlations`` and ``commodity_models``.
     """
-    return save_model_report(_stored_changes(spark, input_dir, scope), open_store(spark, output_dir))
+    changes = load_changes(Inputs(spark, input_dir, scope))
+    return save_model_report(changes, open_store(spark, output_dir))
 
 
 def regression_coefficients(
@@ -127,7 +123,7 @@ def model_store_scoring(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, scope: Scope = Scope()
 ) -> DataFrame:
     """Save the models as ``commodity_models``, and score all counties from that table."""
-    changes, store = _stored_changes(spark, input_dir, scope), open_store(spark, output_dir)
+    changes, store = load_changes(Inputs(spark, input_dir, scope)), open_store(spark, output_dir)
     store_model(fit_models(model_rows(changes)), store)
     return score_changes(changes, store)
 
@@ -139,7 +135,7 @@ def state_holdout_validation(
 
     A model carries over if its ``rmse`` is below ``baseline_rmse``, the error of the plain mean.
     """
-    rows = model_rows(_stored_changes(spark, input_dir, scope))
+    rows = model_rows(load_changes(Inputs(spark, input_dir, scope)))
     errors = regression.holdout_errors(rows, TARGET, PREDICTOR_VALUES, "state_fips", COMMODITY)
     return keep_entities_in(errors, COMMODITY, fitted(fit_models(rows)))
 
@@ -151,7 +147,7 @@ def robust_change_regression(
 
     The loss turns linear at twice the median absolute deviation of the value changes, or at 0.2.
     """
-    rows = model_rows(_stored_changes(spark, input_dir, scope))
+    rows = model_rows(load_changes(Inputs(spark, input_dir, scope)))
     models, largest = materialize_measuring(
         fitted(fit_models(rows)).select(*COMMODITY, *PREDICTORS, "rows_used", "intercept", "slopes"),
         F.expr("nvl(max(rows_used), 0)"),

@@ -45,6 +45,14 @@ def load_observed_weather(inputs: Inputs) -> DataFrame:
     return observed_panel(answers, inputs.table("counties"), inputs.scope.years)
 
 
+def load_weather(inputs: Inputs) -> DataFrame:
+    """The :func:`filled_panel` of the source tables."""
+    observed, county_count = concurrently(
+        inputs.spark, lambda: load_observed_weather(inputs), inputs.table("counties").count
+    )
+    return filled_panel(observed, county_count * len(inputs.scope.years))
+
+
 def save_weather_panel(inputs: Inputs, store: TableStore) -> DataFrame:
     """Build and check the panel, then save it as CSV beside the list of unanswered counties."""
     spark, years, counties = inputs.spark, inputs.scope.years, inputs.table("counties")

@@ -17,7 +17,10 @@ from furrow.scope import Scope
 from furrow.sources.inputs import Inputs
 from furrow.sources.payloads import flatten_json, ingest_by_key, parse_payloads
 
-RECORD_SCHEMA = "date string, datatype string, station string, value double"
+# Fields that a schema leaves out are skipped unparsed, so each job declares only what it reads.
+VALUE_SCHEMA = "value double"
+READING_SCHEMA = f"date string, datatype string, {VALUE_SCHEMA}"
+RECORD_SCHEMA = f"station string, {READING_SCHEMA}"
 # The most records that one request returns.
 PAGE_SIZE = 1000
 
@@ -42,7 +45,7 @@ def census_year_records(responses: DataFrame, years: Sequence[int]) -> DataFrame
             record.value.alias("reading"),
         )
 
-    parsed = parse_payloads(responses, "payload", RECORD_SCHEMA)
+    parsed = parse_payloads(responses, "payload", READING_SCHEMA)
     return parsed.withColumn("results", F.transform(F.filter("results", wanted), reading))
 
 
@@ -72,7 +75,7 @@ def weather_fetch_failures(
 ) -> DataFrame:
     """List the counties without any usable response, with the reason and the request to repeat."""
     inputs = Inputs(spark, input_dir, scope)
-    parsed = parse_payloads(spread(inputs.table("weather_responses")), "payload", RECORD_SCHEMA)
+    parsed = parse_payloads(spread(inputs.table("weather_responses")), "payload", VALUE_SCHEMA)
     _, failed = ingest_by_key(inputs.table("counties"), parsed, "fips", "response_id")
     dates = f"startdate={scope.base_year}-01-01&enddate={scope.current_year}-12-31"
     request = compose_text(f"locationid=FIPS:%d&limit={PAGE_SIZE}&{dates}", "fips")

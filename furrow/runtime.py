@@ -86,6 +86,11 @@ def materialize_counting(df: DataFrame) -> tuple[DataFrame, int]:
     return materialize_measuring(df, F.count("*"))
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session is set to shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Share a scan among all cores before costly per-row work; a wide scan is left as it is."""
     cores = df.sparkSession.sparkContext.defaultParallelism

@@ -13,20 +13,22 @@ from pyspark.sql import functions as F
 
 from furrow.runtime import spread
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # One field and its comma, starting where the last match ended. Possessive quantifiers keep the
 # match linear, and off the stack, on very long lines.
 _FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
-# A file may be cut off between the two characters of its last line end.
-_LINE_END = r"\r?\n|\r\z"
 
 
 def _with_fields(df: DataFrame, line: str, name: str) -> DataFrame:
-    """Add the line's fields, still quoted; null if a quote is unclosed or misplaced."""
-    matches = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    whole = F.array_join(name, ",") == F.col(line)
+    """Strip a line's final CR and add its fields, still quoted; null if its quotes are bad."""
+    text = F.col(line)
+    stripped = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    matches = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1)
     # Filters are not pushed through a generator, so each line is matched once.
-    return df.withColumn(name, F.explode(F.array(matches))).withColumn(
-        name, F.when(whole, F.col(name))
+    return (
+        df.withColumn(line, stripped)
+        .withColumn(name, F.explode(F.array(matches)))
+        .withColumn(name, F.when(F.array_join(name, ",") == text, F.col(name)))
     )
 
 
@@ -38,8 +40,9 @@ def unquote(field: Column) -> Column:
 
 def with_headers(files: DataFrame, text: str) -> DataFrame:
     """Add ``headers``, the names on each file's first line; null if it has no readable one."""
-    content = F.regexp_extract(text, r"^\x{FEFF}?+([^\n]*+\n?)", 1)
-    first_line = F.regexp_replace(F.nullif(content, F.lit("")), _LINE_END, "")
+    has_lines = ~F.col(text).isin("", _BYTE_ORDER_MARK)
+    opening = F.when(has_lines, F.substring_index(text, "\n", 1))
+    first_line = F.regexp_replace(opening, f"^{_BYTE_ORDER_MARK}", "")
     quoted = _with_fields(files.withColumn("_line", first_line), "_line", "headers")
     return quoted.withColumn("headers", F.transform("headers", unquote)).drop("_line")
 
@@ -50,8 +53,8 @@ def record_lines(files: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
     Lines are counted from 1. Fields are still quoted, and null for a line with bad quotes.
     """
     lines = (
-        files.select(*keep, F.posexplode(F.split(text, _LINE_END)).alias("index", "line_text"))
-        .filter("index > 0 AND line_text != ''")
+        files.select(*keep, F.posexplode(F.split(text, "\n")).alias("index", "line_text"))
+        .filter((F.col("index") > 0) & ~F.col("line_text").isin("", "\r"))
         .selectExpr(*keep, "index + 1 AS file_line", "line_text")
     )
     return _with_fields(spread(lines), "line_text", "fields")

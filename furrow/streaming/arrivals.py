@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import zlib
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -16,22 +17,25 @@ BATCHES = 3
 MAX_FILES_PER_BATCH = 2000
 
 
-def read_arrivals(inputs: Inputs, name: str, store: TableStore) -> DataFrame:
-    """Stream a source table with its declared schema.
+def read_arrivals(
+    inputs: Inputs, name: str, store: TableStore, columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """Stream a source table, or some of its columns, with its declared schema.
 
     A table that is a folder is read in place, and files added later are picked up by the next run.
     A table that is a single file is first cut into pieces, once, since a batch takes whole files.
     """
     spark, path = inputs.spark, inputs.path(name)
     if not folders.is_folder(spark, path):
-        pieces = f"{name}_arrivals"
+        pieces = f"arrivals/{name}-{zlib.crc32(repr(list(columns)).encode()):08x}"
         if not store.has(pieces):
-            files = BATCHES * max(spark.sparkContext.defaultParallelism // 2, 1)
-            store.save(inputs.table(name).repartition(files), pieces)
+            files = BATCHES * spark.sparkContext.defaultParallelism
+            rows = inputs.table(name).select(*columns)
+            store.save(rows.repartition(files, *rows.columns), pieces)
         path = store.path(pieces)
     per_batch = min(max(folders.count(spark, f"{path}/[^_.]*") // BATCHES, 1), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch)
-    return without_nan(reader.parquet(path))
+    return without_nan(reader.parquet(path).select(*columns))
 
 
 def catch_up(

@@ -31,6 +31,10 @@ from furrow.sources.store import TableStore, open_store
 from furrow.streaming.arrivals import catch_up, read_arrivals
 from furrow.streaming.tables import AppendTable, KeyedTable
 
+_READ_COLUMNS = [
+    *("line_no", "census_year", "geo_level", "state_name", "county_name", "ag_district"),
+    *("commodity", "data_item", "domain_name", "value_text", "cv_text", "loaded_at"),
+]
 _YEAR_COMMODITY = ["census_year", "commodity"]
 _ROUTED = (
     "line_no bigint, census_year int, state_key string, county_key string, ag_district string, "
@@ -53,6 +57,10 @@ _LANDED = f"file_id bigint, received_at timestamp, file_line int, {CENSUS_FIELDS
 _QUARANTINED = "file_id bigint, file_line int, line_text string, reason string"
 
 
+def _arriving_lines(inputs: Inputs, store: TableStore) -> DataFrame:
+    return parsed_lines(read_arrivals(inputs, "census_raw", store, _READ_COLUMNS))
+
+
 def stream_census_routing(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -74,7 +82,7 @@ def stream_census_routing(
     def append(batch: DataFrame, batch_id: int) -> None:
         routed.write(batch.join(names, NAME_KEY, "left").withColumn("route", route), batch_id)
 
-    catch_up(parsed_lines(read_arrivals(inputs, "census_raw", store)), store, routed.name, append)
+    catch_up(_arriving_lines(inputs, store), store, routed.name, append)
     routes = routed.read().groupBy("route", "unit")
     return routes.agg(F.count("*").alias("row_count"), F.sum("amount").alias("amount_sum"))
 
@@ -184,7 +192,7 @@ def stream_commodity_totals(
             spark, lambda: counted.write(winners, batch_id), lambda: totals.write(summed, batch_id)
         )
 
-    lines = parsed_lines(unsuppressed(read_arrivals(inputs, "census_raw", store)))
+    lines = unsuppressed(_arriving_lines(inputs, store))
     dollars = complete_cases(slice_rows(lines, "unit", DOLLAR), _YEAR_COMMODITY)
     narrow = dollars.select(*NAME_KEY, *_YEAR_COMMODITY, "line_no", "amount")
     catch_up(narrow, store, totals.name, update)
@@ -205,7 +213,7 @@ def stream_value_changes(
     pairs = KeyedTable(
         store, "item_value_changes", f"fips bigint, data_item string, {layout}", keys=["fips", "data_item"]
     )
-    lines = parsed_lines(county_totals(read_arrivals(inputs, "census_raw", store)))
+    lines = county_totals(_arriving_lines(inputs, store))
     wanted = filter_members(lines, {"census_year": scope.years, "unit": [DOLLAR]})
     latest = (
         F.expr(f"max_by(amount, IF(census_year = {year}, (loaded_at, line_no), NULL)) AS {name}")

@@ -13,7 +13,7 @@ from furrow.operators.summaries import group_mean
 from furrow.plans.weather.measures import WEATHER
 from furrow.plans.weather.responses import (
     PAGE_SIZE,
-    RECORD_SCHEMA,
+    VALUE_SCHEMA,
     census_year_records,
     station_means,
 )
@@ -105,7 +105,7 @@ def stream_fetch_health(
     health = KeyedTable(store, "fetch_health", _HOURS, keys=["hour_start"])
     responses = read_arrivals(inputs, "weather_responses", store)
     hours = (
-        parse_payloads(responses, "payload", RECORD_SCHEMA)
+        parse_payloads(responses, "payload", VALUE_SCHEMA)
         .selectExpr("response_id", "fetched_at", "nvl(array_size(results), 0) AS records")
         .dropDuplicates(["response_id"])
         .groupBy(F.window("fetched_at", "1 hour"))

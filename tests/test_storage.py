@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from furrow import jobs
 from furrow.errors import ConvergenceError
-from furrow.plans.census.downloads import CELLS_TABLE, load_extract_cells, merge_downloads
+from furrow.plans.census.downloads import (
+    CELLS_TABLE,
+    downloaded_cells,
+    load_extract_cells,
+    merge_cells,
+)
 from furrow.runtime import iterate, materialize, shared_folder
 from furrow.sources.csv_files import read_csv
 from furrow.sources.inputs import Inputs
@@ -118,7 +123,8 @@ def test_downloads_may_be_merged_twice_and_in_any_order(spark, awkward_dir, stor
     inputs = Inputs(spark, awkward_dir)
     load_extract_cells(inputs.table("census_raw"), store)
     for part in (1, 0, 1):
-        merged = merge_downloads(inputs.table("census_files").filter(f"file_id % 2 = {part}"), store)
+        files = inputs.table("census_files").filter(f"file_id % 2 = {part}")
+        merged = merge_cells(downloaded_cells(files), store)
     assert rows(merged) == at_once
 
 
