@@ -29,14 +29,16 @@ from furrow.plans.facts.changes import county_changes, facts_year_columns, top_c
 from furrow.plans.facts.integration import census_combined, dollar_facts
 from furrow.plans.facts.reports import (
     chart_bar_series,
+    commodity_change_breakdown,
     commodity_change_report,
     commodity_class_summary,
     district_change_rollup,
     state_commodity_ranking,
 )
 from furrow.plans.facts.units import distinct_code_lists, unit_tables_split
-from furrow.plans.lookups.catalog import column_catalog, lookup_csv_import
+from furrow.plans.lookups.catalog import column_catalog, import_lookups
 from furrow.plans.lookups.indicators import (
+    first_word_match_audit,
     indicator_panel,
     indicator_year_series,
     state_total_row_check,
@@ -49,7 +51,11 @@ from furrow.plans.maps.layers import (
     positional_key_audit,
     quantile_map_breaks,
 )
-from furrow.plans.maps.neighbourhoods import neighbour_weather_fill, same_class_regions
+from furrow.plans.maps.neighbourhoods import (
+    neighbour_weather_fill,
+    same_class_regions,
+    spatial_autocorrelation,
+)
 from furrow.plans.maps.outlines import boundary_projection, county_label_points, county_neighbours
 from furrow.plans.models.all_factors import (
     all_factor_regression,
@@ -88,6 +94,7 @@ from furrow.plans.weather.stations import (
     weather_base_cohort,
     weather_coverage_gaps,
     weather_fallback_years,
+    weather_feed_agreement,
     weather_feeds_union,
     weather_state_median_fill,
 )
@@ -123,6 +130,7 @@ __all__ = [
     "change_summary_stats",
     "chart_bar_series",
     "column_catalog",
+    "commodity_change_breakdown",
     "commodity_change_report",
     "commodity_class_summary",
     "commodity_driver_report",
@@ -143,15 +151,16 @@ __all__ = [
     "factor_maps",
     "factor_principal_components",
     "facts_year_columns",
+    "first_word_match_audit",
     "forward_factor_selection",
     "full_study_run",
     "growth_classifier",
+    "import_lookups",
     "imputation_sensitivity",
     "indicator_panel",
     "indicator_year_series",
     "item_interval_changes",
     "item_mismatch_audit",
-    "lookup_csv_import",
     "map_legend_counts",
     "map_vertex_merge",
     "missing_change_patterns",
@@ -166,6 +175,7 @@ __all__ = [
     "robust_change_regression",
     "same_class_regions",
     "scatter_point_sample",
+    "spatial_autocorrelation",
     "state_commodity_ranking",
     "state_demographic_models",
     "state_holdout_validation",
@@ -185,6 +195,7 @@ __all__ = [
     "weather_base_cohort",
     "weather_coverage_gaps",
     "weather_fallback_years",
+    "weather_feed_agreement",
     "weather_feeds_union",
     "weather_fetch_failures",
     "weather_panel",

@@ -59,7 +59,7 @@ def choropleth_table(
 
 
 def legend_entries(scheme: ClassScheme, colours: Sequence[str], unclassed: bool = False) -> Column:
-    """An array of a scheme's codes, labels and colours, optionally with the two unclassed labels."""
+    """An array of a scheme's labels, codes and colours, optionally with the unclassed labels."""
     labels = [*scheme.labels, *([NO_DATA, OUT_OF_RANGE] if unclassed else [])]
     return F.arrays_zip(
         F.lit(labels).alias("class_label"),

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.errors import ConvergenceError
-from furrow.functions.matrices import vector_sql
 from furrow.operators.ordering import number_rows
 
 # Every task gets all centres, so their size is limited.
@@ -21,24 +21,29 @@ _MAX_PASSES = 300
 Centres = list[list[float]]
 
 
-def _distances(vector: str, centres: Sequence[Sequence[float]]) -> str:
-    squares = f"zip_with({vector}, centre, (x, c) -> (x - c) * (x - c))"
-    listed = vector_sql(vector_sql(f"{x!r}D" for x in centre) for centre in centres)
-    return f"""transform({listed},
-        centre -> sqrt(aggregate({squares}, 0D, (total, square) -> total + square)))"""
+def _distances(vector: str, centres: Centres) -> Column:
+    """The array of a point's Euclidean distances from the centres."""
 
+    def measure(points: pa.Array) -> pa.Array:
+        coordinates = points.flatten().to_numpy().reshape(len(points), len(centres[0]))
+        gaps = np.column_stack([np.linalg.norm(coordinates - c, axis=1) for c in centres])
+        return pa.ListArray.from_arrays(np.arange(len(points) + 1) * len(centres), gaps.ravel())
 
-def _nearest(vector: str, centres: Centres) -> str:
-    return f"array_min(transform({_distances(vector, centres)}, (d, i) -> array(d, i)))[1]"
+    return F.arrow_udf(measure, "array<double>")(vector)
 
 
-def _means(points: DataFrame, vector: str, cluster: str, before: str) -> tuple[Centres, float]:
+def _nearest(vector: str, centres: Centres) -> Column:
+    gaps = _distances(vector, centres)
+    return F.array_position(gaps, F.array_min(gaps)).cast("int") - 1
+
+
+def _means(points: DataFrame, vector: str, cluster: Column, was: Column) -> tuple[Centres, float]:
     """The means of the non-empty clusters in order, and the share of points that have moved."""
     summary = (
-        points.selectExpr(f"{cluster} AS cluster", f"{before} AS before", vector)
-        .selectExpr("cluster", "before", f"posexplode({vector}) AS (axis, x)")
+        points.select(cluster.alias("cluster"), (cluster != was).alias("moved"), vector)
+        .selectExpr("cluster", "moved", f"posexplode_outer({vector}) AS (axis, x)")
         .groupBy("cluster", "axis")
-        .agg(*map(F.expr, ["avg(x) AS mean", "count(*) AS n", "count_if(cluster != before) AS moved"]))
+        .agg(*map(F.expr, ["avg(x) AS mean", "count(*) AS n", "count_if(moved) AS moved"]))
         .collect()
     )
     means = defaultdict(list)
@@ -56,31 +61,34 @@ def _seed_centres(points: DataFrame, key: str, vector: str, k: int) -> Centres:
     if not dimensions:
         return []
     ranked = number_rows(points, [F.col(vector)[widest], key], name="place", size_name="n")
-    run = f"greatest((place - 1) DIV (n DIV {k} + 1), (place - 1 - n % {k}) DIV nullif(n DIV {k}, 0))"
+    # The first n % k runs are one point longer than the rest.
+    in_long_runs = f"(place - 1) DIV (n DIV {k} + 1)"
+    in_short_runs = f"(place - 1 - n % {k}) DIV nullif(n DIV {k}, 0)"
+    run = F.expr(f"greatest({in_long_runs}, {in_short_runs})")
     return _means(ranked, vector, run, run)[0]
 
 
-def k_means(
-    points: DataFrame, key: str, vector: str, k: int, unsettled: float = 0.01
-) -> DataFrame:
+def _with_restart(points: DataFrame, vector: str, means: Centres) -> Centres:
+    """Add a centre at the point farthest from the others, unless every point lies on one."""
+    gap = F.array_min(_distances(vector, means))
+    distance, farthest = points.select(F.max(F.struct(gap, vector))).first()[0]
+    return [*means, farthest] if distance > _COINCIDENT else means
+
+
+def k_means(points: DataFrame, key: str, vector: str, k: int, unsettled: float = 0.01) -> DataFrame:
     """Add ``cluster_no``, counted from 1 by lowest key, and the ``distance`` to the cluster's mean.
 
     Lloyd's passes go on until less than the ``unsettled`` share of points would still move. A pass
     reads the points, which should be a stored table, and shuffles nothing but partial sums. A
-    cluster that runs empty restarts at the farthest point, so there are ``k`` clusters unless there
-    are fewer distinct points.
+    cluster that runs empty is restarted, so there are ``k`` unless there are fewer distinct points.
     """
     centres = _seed_centres(points, key, vector, k)
     if not centres:
         return points.selectExpr("*", "0 AS cluster_no", "0D AS distance")
     cluster = _nearest(vector, centres)
-    means, _ = _means(points, vector, cluster, "0")
+    means, _ = _means(points, vector, cluster, cluster)
     for _ in range(_MAX_PASSES):
-        targets = list(means)
-        if len(means) < k:
-            gap = f"array_min({_distances(vector, means)})"
-            distance, farthest = points.selectExpr(f"max(struct({gap}, {vector}))").first()[0]
-            targets += [farthest] if distance > _COINCIDENT else []
+        targets = means if len(means) == k else _with_restart(points, vector, means)
         proposal = _nearest(vector, targets)
         next_means, moved = _means(points, vector, proposal, cluster)
         if moved < unsettled and len(centres) == len(means) == len(targets):
@@ -89,11 +97,11 @@ def k_means(
     else:
         raise ConvergenceError(f"the clusters still change after {_MAX_PASSES} passes")
 
-    assigned = points.selectExpr("*", f"int({cluster}) AS _cluster")
+    assigned = points.withColumn("_cluster", cluster)
     lowest = dict(assigned.groupBy("_cluster").agg(F.min(key)).collect())
     numbers = [sorted(lowest.values()).index(lowest[index]) + 1 for index in range(len(means))]
     return assigned.select(
         *points.columns,
         F.get(F.lit(numbers), "_cluster").alias("cluster_no"),
-        F.expr(f"{_distances(vector, means)}[_cluster] AS distance"),
+        F.get(_distances(vector, means), "_cluster").alias("distance"),
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
@@ -44,6 +44,23 @@ def scatter_pairs(
     return complete_cases(points, ["x", "y"]).select(*by, "factor", "x", "y")
 
 
+def column_pairs(
+    df: DataFrame, cols: Sequence[str], places: Iterable[tuple[int, int]], by: Sequence[str]
+) -> DataFrame:
+    """Each row's ``x`` and ``y`` for some positions ``i`` and ``j`` in ``cols``; null unless both.
+
+    Aggregating this long form takes one short loop however many columns there are. An aggregate per
+    pair soon outgrows what Spark and the JVM will compile.
+    """
+    listed = vector_sql(f"struct({i} AS i, {j} AS j)" for i, j in places)
+    point = ["nvl2(cells[j], cells[i], NULL) AS x", "nvl2(cells[i], cells[j], NULL) AS y"]
+    return (
+        df.selectExpr(*by, f"{vector_sql(f'double({name})' for name in cols)} AS cells")
+        .selectExpr("*", f"inline({listed})")
+        .selectExpr(*by, "i", "j", *point)
+    )
+
+
 def pair_correlations(
     df: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -53,14 +70,7 @@ def pair_correlations(
     variance of equal values need not be exactly zero.
     """
     cols = list(dict.fromkeys(name for pair in pairs for name in pair))
-    places = vector_sql(f"struct({cols.index(x)} AS i, {cols.index(y)} AS j)" for x, y in pairs)
-    points = (
-        df.selectExpr(*by, f"{vector_sql(f'double({name})' for name in cols)} AS values")
-        .selectExpr("*", f"inline({places})")
-        .selectExpr(
-            "*", "nvl2(values[j], values[i], NULL) AS x", "nvl2(values[i], values[j], NULL) AS y"
-        )
-    )
+    points = column_pairs(df, cols, [(cols.index(x), cols.index(y)) for x, y in pairs], by)
     r = "try_divide(regr_sxy(y, x), sqrt(var_pop(x) * var_pop(y)) * count(x))"
     return (
         points.groupBy(*by, "i", "j")

@@ -43,7 +43,8 @@ def _direct_item_effects(known: DataFrame, by: list[str], row_count: int) -> Dat
             matrix -= members.T @ members
         centred = np.bincount(item, values - (np.bincount(unit, values) / sizes)[unit])
         a, b = np.nonzero((matrix != 0) | np.eye(len(items), dtype=bool))
-        entries = {"a": items[a], "b": items[b], "entry": matrix[a, b], "side": centred[a] * (a == b)}
+        side = np.where(a == b, centred[a], 0)
+        entries = {"a": items[a], "b": items[b], "entry": matrix[a, b], "side": side}
         return pd.DataFrame(dict(zip(by, key)) | entries)
 
     def solve(key: tuple, entries: pd.DataFrame) -> pd.DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that follow chains of links: connected components, and filling gaps from neighbours."""
+"""Operators on linked rows: connected components, filling from neighbours, autocorrelation."""
 
 from __future__ import annotations
 
@@ -51,7 +51,8 @@ def connected_components(edges: DataFrame, a: str, b: str, by: Sequence[str] = (
     edges = edges.dropna(subset=[*by, a, b]).select(
         *by, F.greatest(a, b).alias("a"), F.least(a, b).alias("b")
     )
-    link, linked_schema = _slice_linker(list(by), BATCHES_PER_SLICE), edges.toDF(*key, "root").schema
+    link = _slice_linker(list(by), BATCHES_PER_SLICE)
+    linked_schema = edges.toDF(*key, "root").schema
     levels = []
     while True:
         linked = edges.orderBy(*by, "a", "b").mapInPandas(link, linked_schema)
@@ -107,3 +108,40 @@ def fill_from_neighbours(
         if not filled:
             break
     return gaps.join(union_by_name(steps), key, "left").fillna(0, ["donors"])
+
+
+def morans_i(
+    df: DataFrame, borders: DataFrame, node: str, neighbour: str, value: str, by: Sequence[str]
+) -> DataFrame:
+    """Per group, Moran's I over the ``n`` values and the ``links`` between them, each counted once.
+
+    ``borders`` lists each pair both ways. The ``z_score`` compares I with what unrelated normal
+    values would give; see Cliff and Ord, "Spatial Processes" (1981). Both are null for a group
+    without links or variation.
+    """
+    values = df.select(*by, node, F.col(value).alias("x")).dropna()
+    sizes = ["count(*) AS n", "avg(x) AS mean", "IF(min(x) < max(x), var_pop(x), NULL) AS variance"]
+    groups = materialize(values.groupBy(*by).agg(*map(F.expr, sizes)))
+    centred = values.join(groups, list(by)).selectExpr(*by, node, "x - mean AS z")
+    sums = (
+        centred.join(borders, node)
+        .join(centred.toDF(*by, neighbour, "beside"), [*by, neighbour])
+        .groupBy(*by, node)
+        .agg(*map(F.expr, ["double(count(*)) AS degree", "sum(z * beside) AS product"]))
+        .groupBy(*by)
+        .agg(*map(F.expr, ["sum(degree) AS w", "sum(degree * degree) AS d", "sum(product) AS p"]))
+    )
+    second_moment = "try_divide(2 * w * n * n - 4 * d * n + 3 * w * w, w * w * (n - 1) * (n + 1))"
+    return (
+        groups.join(sums, list(by), "left")
+        .selectExpr(
+            "*",
+            "try_divide(p / w, variance) AS morans_i",
+            "try_divide(-1, n - 1) AS expected",
+            f"{second_moment} - expected * expected AS spread",
+        )
+        .selectExpr(
+            *(*by, "n", "bigint(nvl(w, 0) / 2) AS links", "morans_i"),
+            "IF(spread > 1e-15, (morans_i - expected) / sqrt(spread), NULL) AS z_score",
+        )
+    )

@@ -54,6 +54,7 @@ def fit_logistic(
         F.expr(f"{information} AS information"),
     ]
     ridge = f"IF(i > 0, {2 * penalty}D * n, 0D)"
+    newton = solve_sql("curvature", "descent")
     squares = "aggregate(slice(weights, 2, size(weights)), 0D, (total, w) -> total + w * w)"
 
     def advance(state: DataFrame) -> DataFrame:
@@ -77,10 +78,7 @@ def fit_logistic(
                 "transform(information, (line, i) -> transform(line, (entry, j) ->"
                 f" entry + IF(i = j, {ridge}, 0D))) AS curvature",
             )
-            .withColumn(
-                "step",
-                F.expr(f"IF(overshot, transform(step, s -> s / 2), {solve_sql('curvature', 'descent')})"),
-            )
+            .withColumn("step", F.expr(f"IF(overshot, transform(step, s -> s / 2), {newton})"))
             .selectExpr(
                 *by,
                 *("means", "std_devs", "step", "least(loss, new_loss) AS loss"),

@@ -78,10 +78,10 @@ def exact_medians(
 def impute_median(
     df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), group_bound: int | None = None
 ) -> DataFrame:
-    """Fill the nulls of each column with its exact median, per group or pooled over all rows."""
-    group_bound = df.count() if group_bound is None else group_bound
-    if group_bound > IN_TASK_VALUES:
-        df = materialize(df)
+    """Fill the nulls of each column with its exact median, per group or pooled over all rows.
+
+    The frame is read more than once, so it should be a stored table.
+    """
     medians = exact_medians(df, cols, by, group_bound).select(*by, F.struct(*cols).alias("_median"))
     if by:
         rows = join_on_keys(df, medians, by, "left", null_safe=True)

@@ -1,7 +1,7 @@
 """Sorting, ranking and numbering, without ever sending a whole group to one task.
 
 An order is a list of columns or column names. A leading ``-`` makes a name descend, and null is
-the lowest value either way. Orders should break all ties, since row position means nothing in Spark.
+the lowest value either way. Orders should break all ties, since Spark's rows have no position.
 """
 
 from __future__ import annotations

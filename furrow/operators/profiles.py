@@ -14,11 +14,14 @@ from furrow.operators.columns import columns_of_type
 from furrow.operators.ordering import running_total
 
 
-def require_unique(df: DataFrame, keys: Sequence[str]) -> None:
-    """Raise :class:`DataCheckError` if a key comes more than once."""
-    repeated = df.groupBy(*keys).count().filter("count > 1").first()
+def require_unique(df: DataFrame, keys: Sequence[str], expected: int | None = None) -> None:
+    """Raise :class:`DataCheckError` if a key is repeated or their number is not as expected."""
+    counts = df.groupBy(*keys).count()
+    found, repeated = counts.selectExpr("count(*)", "count_if(count > 1)").first()
     if repeated:
-        raise DataCheckError(f"repeated key: {repeated.asDict()}")
+        raise DataCheckError(f"{repeated} values of {', '.join(keys)} are repeated")
+    if expected not in (None, found):
+        raise DataCheckError(f"expected {expected} values of {', '.join(keys)}, found {found}")
 
 
 def column_catalog(df: DataFrame, first: int | None = None, last: int | None = None) -> DataFrame:
@@ -99,9 +102,8 @@ def frequency_tables(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     The cumulative figures run through the entries in ascending order of their text.
     """
     cols = columns_of_type(df, StringType) if cols is None else cols
-    counts = (
-        column_entries(df, cols).groupBy("column_name", "entry").agg(F.expr("count(*) AS frequency"))
-    )
+    entries = column_entries(df, cols).groupBy("column_name", "entry")
+    counts = entries.agg(F.count("*").alias("frequency"))
     return running_total(counts, "frequency", ["entry"], ["column_name"]).selectExpr(
         "column_name",
         "entry",

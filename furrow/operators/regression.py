@@ -7,13 +7,14 @@ is shared among all tasks. Everything after that is arithmetic on one row per gr
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.distributions import f_probability, t_probability
-from furrow.functions.matrices import dot_sql, sweep_sql, symmetric_sql, vector_sql
-from furrow.operators.correlation import PERFECT_FIT
+from furrow.functions.matrices import dot_sql, sweep_sql, symmetric_sql
+from furrow.operators.correlation import PERFECT_FIT, column_pairs
 
 # Predictors whose variance inflation exceeds this count as collinear.
 MAX_INFLATION = 1e9
@@ -26,21 +27,24 @@ def moments(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataF
     centred sums of squares and cross products.
     """
     complete = " AND ".join(f"{name} IS NOT NULL" for name in cols)
-    values = [f"IF({complete}, double({name}), NULL) AS _v{i}" for i, name in enumerate(cols)]
-
-    def per_column(function: str) -> Column:
-        return F.expr(vector_sql(f"{function}(_v{i})" for i in range(len(cols))))
-
+    values = [f"IF({complete}, {name}, NULL)" for name in cols]
+    places = list(combinations_with_replacement(range(len(cols)), 2))
+    figures = "avg(x) AS means, min(x) AS lows, max(x) AS highs, regr_sxy(x, y) AS product"
+    products = symmetric_sql(len(cols), lambda i, j: f"pairs[{places.index((i, j))}].product")
     return (
-        df.selectExpr(*by, *values)
+        column_pairs(df, values, places, by)
+        .groupBy(*by, "i", "j")
+        .agg(*map(F.expr, ["count(*) AS read", "count(x) AS used", f"({figures}) AS figures"]))
         .groupBy(*by)
         .agg(
-            F.expr("count(*) AS rows_read"),
-            F.expr("count(_v0) AS rows_used"),
-            per_column("avg").alias("means"),
-            per_column("min").alias("lows"),
-            per_column("max").alias("highs"),
-            F.expr(symmetric_sql(len(cols), "regr_sxy(_v{}, _v{})".format)).alias("products"),
+            F.expr("nvl(max(read), 0) AS rows_read"),
+            F.expr("nvl(max(used), 0) AS rows_used"),
+            F.expr("IF(count(*) > 0, sort_array(collect_list((i, j, figures))), NULL) AS listed"),
+        )
+        .selectExpr("*", "listed.figures AS pairs", "filter(listed, p -> p.i = p.j).figures AS own")
+        .selectExpr(
+            *(*by, "rows_read", "rows_used", "own.means", "own.lows", "own.highs"),
+            f"{products} AS products",
         )
     )
 

@@ -23,7 +23,8 @@ def median_deviation(
 ) -> DataFrame:
     """Each group's exact ``median``, and its exact ``median_deviation`` from that."""
     medians = materialize(exact_medians(df, [col], by, group_bound).toDF(*by, "median"))
-    deviations = df.join(medians, list(by)).selectExpr("*", f"abs({col} - median) AS median_deviation")
+    deviation = F.abs(F.col(col) - F.col("median"))
+    deviations = df.join(medians, list(by)).withColumn("median_deviation", deviation)
     return exact_medians(deviations, ["median_deviation"], [*by, "median"], group_bound)
 
 
@@ -40,6 +41,7 @@ def fit_huber(
     """
     terms = ["1D", *predictors]
     coefficients = [f"b_{index}" for index in range(len(terms))]
+    unpacked = [f"b[{index}] AS {name}" for index, name in enumerate(coefficients)]
     residual = f"{target} - ({' + '.join(map('{} * {}'.format, coefficients, terms))})"
 
     def curvature(weight: str) -> str:
@@ -54,7 +56,8 @@ def fit_huber(
             {curvature("double(abs(e) <= delta)")} AS inliers,
             {curvature("IF(abs(e) <= delta, 0D, delta / abs(e))")} AS outliers) AS trial"""
     )
-    blend = "zip_with(best.inliers, best.outliers, (i, o) -> zip_with(i, o, (a, b) -> a + share * b))"
+    blend = """zip_with(best.inliers, best.outliers,
+        (near, far) -> zip_with(near, far, (a, b) -> a + share * b))"""
     shares = vector_sql(f"{share}D" for share in _OUTLIER_SHARES)
     steps = f"transform({shares}, share -> {solve_sql(blend, 'best.descent')})"
     usable_steps = "filter(steps, step -> forall(step, move -> move IS NOT NULL))"
@@ -62,7 +65,7 @@ def fit_huber(
 
     def advance(state: DataFrame) -> DataFrame:
         trials = state.selectExpr(*by, "delta", "loss", "explode(trials) AS b").selectExpr(
-            *by, "delta", "loss AS last_loss", *(f"b[{i}] AS {b}" for i, b in enumerate(coefficients))
+            *by, "delta", "loss AS last_loss", *unpacked
         )
         return (
             df.join(trials, list(by))

@@ -32,7 +32,8 @@ def sample_per_group(
     """
     drawn = top_rows(df, size, [F.xxhash64(F.lit(seed), *by, *ids), *ids], by, "_draw")
     sizes = df.groupBy(*by).agg(F.count("*").alias("n"))
-    return drawn.drop("_draw").join(sizes, list(by)).selectExpr("*", f"n / least(n, {size}) AS weight")
+    weights = sizes.selectExpr("*", f"n / least(n, {size}) AS weight")
+    return drawn.drop("_draw").join(weights, list(by))
 
 
 def _replicate_summer(
@@ -99,7 +100,8 @@ def bootstrap_correlations(
         .selectExpr(*by, f"stack({len(factors)}, {cells}) AS (factor, {', '.join(_SUMS)})")
         .selectExpr("*", "w * xx - x * x AS spread_x", "w * yy - y * y AS spread_y")
         .filter("spread_x > 1e-12 * w * xx AND spread_y > 1e-12 * w * yy")
-        .selectExpr("*", "greatest(-1, least(1, (w * xy - x * y) / sqrt(spread_x * spread_y))) AS r")
+        .selectExpr("*", "(w * xy - x * y) / sqrt(spread_x * spread_y) AS unclipped")
+        .selectExpr("*", "greatest(-1, least(1, unclipped)) AS r")
         .groupBy(*by, "factor")
         .agg(
             F.count("*").alias("replicates"),

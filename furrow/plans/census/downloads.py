@@ -29,6 +29,17 @@ _REPORTED_FIELDS = [
 ]
 
 
+def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``*.csv`` files of a folder as rows of ``census_files``; an id is a hash of the path."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv")
+    return files.selectExpr(
+        "xxhash64(_metadata.file_path) AS file_id",
+        "_metadata.file_name AS file_name",
+        "_metadata.file_modification_time AS received_at",
+        "value AS csv_text",
+    )
+
+
 def checked_lines(files: DataFrame) -> DataFrame:
     """One row per record line of each file, with its ``status`` and the 21 census fields.
 

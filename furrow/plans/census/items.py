@@ -76,8 +76,11 @@ def withheld_amount_estimates(
     inputs = Inputs(spark, input_dir, scope)
     census, _ = route_markers(county_totals(inputs.table("census_raw")), "value_text", [NEAR_ZERO])
     figures = _first_per_item(slice_rows(parsed_lines(census), "unit", DOLLAR))
-    cells = attach_counties(figures.filter("amount IS NULL OR amount > 0"), inputs.table("counties"))
+    usable = figures.filter("amount IS NULL OR amount > 0")
+    cells = attach_counties(usable, inputs.table("counties"))
     logs = cells.selectExpr("census_year", "fips", "data_item", "ln(amount) AS log_amount")
     return two_way_estimates(logs, "fips", "data_item", "log_amount", ["census_year"]).selectExpr(
-        "census_year", "fips", "data_item", "known_cells AS county_rows", "exp(estimate) AS estimate"
+        *("census_year", "fips", "data_item"),
+        "known_cells AS county_rows",
+        "exp(estimate) AS estimate",
     )

@@ -30,7 +30,8 @@ PERCENTILES = [5, 25, 50, 75, 95]
 
 def census_frequency_tables(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tabulate the year and every text column but the value, over the unsuppressed rows."""
-    census = project(unsuppressed(Inputs(spark, input_dir).table("census_raw")), drop=["value_text"])
+    census = unsuppressed(Inputs(spark, input_dir).table("census_raw"))
+    census = project(census, drop=["value_text"])
     return frequency_tables(census, ["census_year", *columns_of_type(census, StringType)])
 
 
@@ -71,7 +72,11 @@ def county_name_repair(spark: SparkSession, input_dir: str, *, max_edits: int =
         .agg(F.min("fips").alias("suggested_fips"), F.sum("namesakes").alias("ties"))
     )
     return unknown.join(first_rows(candidates, NAME_KEY, ["edits"]), NAME_KEY, "left").selectExpr(
-        *NAME_KEY, "count AS row_count", "suggested_fips", "edits", "nvl(ties, 0) AS tied_candidates"
+        *NAME_KEY,
+        "count AS row_count",
+        "suggested_fips",
+        "edits",
+        "nvl(ties, 0) AS tied_candidates",
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +54,7 @@ def load_changes(
     """
     periods = ("census_year", *inputs.scope.years)
     wanted = F.isnotnull("commodity") if commodity is None else F.col("commodity") == commodity
+    factors = {measure: name for measure, name in _FACTOR_CHANGES.items() if name in columns}
 
     def value_changes(lines: DataFrame) -> DataFrame:
         key, carry = [*NAME_KEY, "commodity"], ["ag_district", "subject"]
@@ -59,12 +62,10 @@ def load_changes(
 
     def factor_changes(conditions: DataFrame) -> DataFrame:
         county = [*NAME_KEY, "fips", "state_fips", "county_name", "latitude", "longitude"]
-        return period_change(conditions, county, *periods, _FACTOR_CHANGES)
+        return period_change(conditions, county, *periods, factors)
 
-    needs_weather = any(_FACTOR_CHANGES[measure] in columns for measure in WEATHER)
-    changes = join_reduced_sides(
-        inputs, columns, NAME_KEY, value_changes, factor_changes, weather if needs_weather else None
-    )
+    panel = weather if factors.keys() & set(WEATHER) else None
+    changes = join_reduced_sides(inputs, columns, NAME_KEY, value_changes, factor_changes, panel)
     if changes is None:
         changes = change_table(load_combined_facts(inputs).filter(wanted), inputs.scope)
     return project(changes, columns)

@@ -57,6 +57,10 @@ def load_first_demographics(inputs: Inputs) -> DataFrame:
     )
 
 
+def _stored_demographics(inputs: Inputs) -> DataFrame:
+    return materialize(load_first_demographics(inputs))
+
+
 def _states_have_one_name(inputs: Inputs) -> bool:
     states = county_places(inputs.table("counties")).groupBy("state_fips")
     spellings = states.agg(F.expr("min(state_key) < max(state_key) AS several"))
@@ -87,7 +91,7 @@ def join_reduced_sides(
     def county_side(inputs: Inputs) -> DataFrame:
         if weather is None:
             return stored(reduce_conditions(load_first_demographics(inputs)))
-        demographics, panel = inputs.load_all(load_first_demographics, weather)
+        demographics, panel = inputs.load_all(_stored_demographics, weather)
         return stored(reduce_conditions(demographics.join(panel, COUNTY_YEAR)))
 
     lines, conditions, separable = inputs.load_all(census_side, county_side, _states_have_one_name)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from furrow.functions.numbers import percent_change
+from furrow.functions.numbers import percent_change, safe_ratio
 from furrow.functions.text import recode
 from furrow.operators.changes import compare_totals
 from furrow.operators.filters import slice_rows
@@ -28,6 +28,10 @@ def _yearly_totals(facts: DataFrame) -> DataFrame:
     return materialize(category_totals(facts, "commodity", "amount", ["census_year"]))
 
 
+def _totals_by_year(scope: Scope) -> list[Column]:
+    return [F.expr(f"sum(IF(census_year = {y}, amount, NULL)) AS total_{y}") for y in scope.years]
+
+
 def _comparison(totals: DataFrame, scope: Scope) -> DataFrame:
     labelled = totals.withColumnRenamed("total_label", "label")
     halves = (suffix_measures(labelled, ["total", "label"], "census_year", y) for y in scope.years)
@@ -64,6 +68,39 @@ def commodity_change_report(
     return save_change_report(facts, scope, open_store(spark, output_dir))
 
 
+def commodity_change_breakdown(
+    spark: SparkSession, input_dir: str, *, scope: Scope = Scope()
+) -> DataFrame:
+    """Split each commodity's change in dollars into real change and change in what was counted.
+
+    A county is ``same_item`` or ``other_item`` if it has a figure in both censuses, and otherwise
+    has ``entered`` or ``left``. The ``contribution`` of these four adds up to the commodity's
+    percentage change, of which only the ``same_item`` part compares like with like.
+    """
+    facts = load_facts(Inputs(spark, input_dir, scope), ["fips", "data_item", *_AMOUNTS])
+    old, new = totals = [f"total_{year}" for year in scope.years]
+    movement = f"""CASE
+        WHEN {old} IS NULL THEN 'entered'
+        WHEN {new} IS NULL THEN 'left'
+        WHEN min(data_item) = max(data_item) THEN 'same_item'
+        ELSE 'other_item'
+    END AS movement"""
+    whole = F.sum(old).over(Window.partitionBy("commodity"))
+    return (
+        facts.dropna(subset=["commodity", "amount"])
+        .groupBy("commodity", "fips")
+        .agg(*_totals_by_year(scope), F.expr(movement))
+        .groupBy("commodity", "movement")
+        .agg(F.count("*").alias("county_count"), *(F.sum(name).alias(name) for name in totals))
+        .withColumns(
+            {
+                "percent_change": percent_change(old, new),
+                "contribution": 100 * safe_ratio(F.zeroifnull(new) - F.zeroifnull(old), whole),
+            }
+        )
+    )
+
+
 def commodity_class_summary(
     spark: SparkSession, input_dir: str, *, scope: Scope = Scope()
 ) -> DataFrame:
@@ -86,10 +123,8 @@ def state_commodity_ranking(
 def chart_tables(facts: DataFrame, scope: Scope) -> dict[str, DataFrame]:
     """The ``commodity`` and ``height`` behind each of the three bar charts, by chart name."""
     totals = _yearly_totals(facts)
-    charts = {
-        f"total_{year}": slice_rows(totals, "census_year", year).withColumnRenamed("total", "height")
-        for year in scope.years
-    }
+    heights = totals.withColumnRenamed("total", "height")
+    charts = {f"total_{year}": slice_rows(heights, "census_year", year) for year in scope.years}
     changes = _comparison(totals, scope).withColumnRenamed("percent_change", "height")
     return charts | {"percent_change": changes}
 
@@ -115,7 +150,7 @@ def district_change_rollup(
     columns = ["fips", "state_fips", "ag_district", *_AMOUNTS]
     facts = load_facts(Inputs(spark, input_dir, scope), columns).dropna(subset=["commodity"])
     area = ["commodity", "state_fips", "ag_district"]
-    totals = {year: f"total_{year}" for year in scope.years}
+    totals = [f"total_{year}" for year in scope.years]
     level = F.get(F.lit(["district", "state", "all"]), F.bit_count(F.grouping_id()))
     return (
         facts.withColumn("ag_district", recode(F.col("ag_district"), {}, missing="Missing"))
@@ -123,11 +158,11 @@ def district_change_rollup(
         .agg(
             level.alias("area_level"),
             F.count_distinct("fips").alias("county_count"),
-            *(F.expr(f"sum(IF(census_year = {y}, amount, NULL)) AS {c}") for y, c in totals.items()),
+            *_totals_by_year(scope),
         )
         .select(
             *("area_level", "state_fips", "ag_district", "commodity", "county_count"),
-            *totals.values(),
-            percent_change(*totals.values()).alias("percent_change"),
+            *totals,
+            percent_change(*totals).alias("percent_change"),
         )
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,38 +13,38 @@ from furrow.operators.columns import tidy_texts
 from furrow.operators.reshape import stack_named
 from furrow.runtime import concurrently
 from furrow.sources.csv_files import read_csv
-from furrow.sources.inputs import Inputs
-from furrow.sources.store import TableStore, open_store
-
-LOOKUP_TABLES = ["counties", "population_wide", "unemployment_wide"]
-
-
-def import_lookup(store: TableStore, name: str, path: str, schema: StructType | str) -> DataFrame:
-    """Import a CSV download as the named table, checking its header and tidying its texts.
-
-    The declared schema keeps codes such as ``001`` and ``NA`` as text.
-    """
-    return store.save(tidy_texts(read_csv(store.spark, path, schema)), name)
-
-
-def lookup_csv_import(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+from furrow.sources.inputs import Inputs, without_nan
+from furrow.sources.schemas import INDICATORS, SCHEMAS
+from furrow.sources.store import open_store
+
+PUBLISHED_YEARS = range(2010, 2019)
+LOOKUP_SCHEMAS = {"counties": SCHEMAS["counties"]} | {
+    indicator.table: indicator.schema(PUBLISHED_YEARS) for indicator in INDICATORS.values()
+}
+LOOKUP_TABLES = list(LOOKUP_SCHEMAS)
+
+
+def import_lookups(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    schemas: Mapping[str, StructType | str] = LOOKUP_SCHEMAS,
 ) -> DataFrame:
-    """Load the county, population and unemployment tables by way of CSV, and verify the load.
+    """Import the county, population and unemployment CSV files, and verify what was loaded.
 
-    Each table is exported as ``<name>_csv`` and imported from there as ``<name>``. Returns counts
-    and sums per column of the imported tables, as read back.
+    Each ``<name>.csv`` is read with its declared schema, which its header must match and which
+    keeps codes such as ``001`` and ``NA`` as text. It is tidied and saved as ``<name>``. Returns
+    counts and sums per column of the saved tables, as read back.
     """
-    inputs, store = Inputs(spark, input_dir), open_store(spark, output_dir)
+    store = open_store(spark, output_dir)
 
     def load(name: str) -> DataFrame:
-        source = inputs.table(name, as_stored=True)
-        store.save_csv(source, f"{name}_csv")
-        imported = import_lookup(store, name, store.path(f"{name}_csv"), source.schema)
-        return profiles.value_checksums(imported)
+        download = read_csv(spark, f"{input_dir}/{name}.csv", schemas[name])
+        return profiles.value_checksums(store.save(without_nan(tidy_texts(download)), name))
 
-    checksums = concurrently(spark, *(partial(load, name) for name in LOOKUP_TABLES))
-    return stack_named(dict(zip(LOOKUP_TABLES, checksums)), "table_name")
+    checksums = concurrently(spark, *(partial(load, name) for name in schemas))
+    return stack_named(dict(zip(schemas, checksums)), "table_name")
 
 
 def column_catalog(

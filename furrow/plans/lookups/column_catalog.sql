@@ -4,8 +4,8 @@ SELECT
     column_name,
     column_no,
     if(data_type = 'VARCHAR', 'char', 'num') AS kind,
-    count(*) AS row_count,
-    count(*) FILTER (coalesce(trim(cell, ' '), '') = '') AS missing_count,
+    count(in_row) AS row_count,
+    count(in_row) FILTER (coalesce(trim(cell, ' '), '') = '') AS missing_count,
     max(length(cell)::INT) FILTER (data_type = 'VARCHAR') AS max_length
 FROM table_cells
 GROUP BY ALL

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.numbers import parse_number, percent_change, safe_ratio
+from furrow.functions.text import fold_key, nth_token
 from furrow.operators.columns import require_columns
+from furrow.operators.filters import slice_rows
 from furrow.operators.joins import join_ignore_case
 from furrow.operators.ordering import first_rows, skip_leading, sort_rows
 from furrow.operators.reshape import for_each_period, stack_named, unpivot_periods
@@ -35,7 +37,7 @@ def _yearly_estimates(
 
 
 def county_estimates(wide: DataFrame, indicator: WideIndicator, years: Sequence[int]) -> DataFrame:
-    """An indicator's county rows for the given years. A state's first line is its total, and goes."""
+    """An indicator's county rows for the given years, without each state's leading total."""
     require_columns(wide, ["line_no", "fips", "state_code", "area_name"])
     counties = skip_leading(wide.dropna(subset=["state_code"]), 1, ["line_no"], ["state_code"])
     name = F.nullif(F.regexp_replace(F.trim("area_name"), _AREA_SUFFIX, ""), F.lit(""))
@@ -98,7 +100,7 @@ def indicator_year_series(
 
 
 def state_total_row_check(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Check that each state's first line, which the study drops, is the one named like the state."""
+    """Check that each state's first line, which the study drops, really is its total."""
     inputs = Inputs(spark, input_dir)
     areas = {
         name: inputs.table(indicator.table).select("line_no", "state_code", "area_name")
@@ -122,3 +124,31 @@ def state_total_row_check(spark: SparkSession, input_dir: str) -> DataFrame:
         "first_line_no <=> total_line_no AS first_is_total",
         "other_rows",
     )
+
+
+def first_word_match_audit(
+    spark: SparkSession, input_dir: str, *, scope: Scope = Scope()
+) -> DataFrame:
+    """List the indicator lines that go astray if a county is named by its first word alone.
+
+    That shortcut turns ``Long Creek County`` into ``Long``. The line is then ``lost``, or
+    ``misplaced`` on the county ``matched_fips`` if the state has one of that name.
+    """
+    inputs = Inputs(spark, input_dir, scope)
+    panel = stack_named(load_indicators(inputs), "indicator")
+    shortened = (
+        slice_rows(panel, "census_year", scope.base_year)
+        .withColumn("first_word", nth_token("county_name", 1, " "))
+        .filter("first_word != trim(county_name)")
+        .withColumn("county_key", fold_key("first_word"))
+    )
+    namesakes = (
+        inputs.table("counties")
+        .join(inputs.table("state_codes"), "state_fips")
+        .groupBy("state_code", fold_key("county_name").alias("county_key"))
+        .agg(F.min("fips").alias("matched_fips"))
+    )
+    return shortened.join(namesakes, ["state_code", "county_key"], "left").selectExpr(
+        *("indicator", "line_no", "state_code", "county_name", "first_word", "matched_fips"),
+        "nvl2(matched_fips, 'misplaced', 'lost') AS outcome",
+    )

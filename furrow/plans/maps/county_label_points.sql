@@ -19,7 +19,10 @@ WITH sides AS (
     GROUP BY fips, segment_no, x0, y0
     HAVING size >= 1e-15
 ), plain AS (
-    SELECT fips, avg(x) AS mx, avg(y) AS my FROM boundary_projection WHERE x IS NOT NULL GROUP BY ALL
+    SELECT fips, avg(x) AS mx, avg(y) AS my
+    FROM boundary_projection
+    WHERE x IS NOT NULL
+    GROUP BY ALL
 )
 SELECT
     fips,

@@ -14,7 +14,7 @@ from furrow.operators.sketches import sketch_quantiles
 from furrow.plans.facts.changes import CHANGES, FACTORS, TARGET, load_changes
 from furrow.plans.maps.outlines import county_labels, projected_outlines
 from furrow.plans.maps.schemes import COLOURS, SCHEMES
-from furrow.runtime import concurrently, materialize
+from furrow.runtime import concurrently
 from furrow.scope import Scope
 from furrow.sources.inputs import Inputs
 from furrow.sources.store import TableStore, open_store
@@ -25,7 +25,9 @@ MAPPED_COMMODITY = "FEED"
 
 def value_layers(changes: DataFrame, vertices: DataFrame) -> DataFrame:
     """Every commodity's map of value changes, from a stored change table."""
-    return choropleth_table(vertices, changes, "fips", "commodity", TARGET, SCHEMES[TARGET], COLOURS)
+    return choropleth_table(
+        vertices, changes, "fips", "commodity", TARGET, SCHEMES[TARGET], COLOURS
+    )
 
 
 def save_base_map(inputs: Inputs, store: TableStore) -> None:
@@ -36,7 +38,8 @@ def save_base_map(inputs: Inputs, store: TableStore) -> None:
 
 def save_value_maps(changes: DataFrame, vertices: DataFrame, store: TableStore) -> DataFrame:
     """Save the :func:`value_layers`, with a folder for each commodity."""
-    return store.split_by_value(value_layers(changes, vertices), "commodity", "commodity_value_maps")
+    layers = value_layers(changes, vertices)
+    return store.split_by_value(layers, "commodity", "commodity_value_maps")
 
 
 def save_factor_maps(changes: DataFrame, vertices: DataFrame, store: TableStore) -> DataFrame:
@@ -45,16 +48,14 @@ def save_factor_maps(changes: DataFrame, vertices: DataFrame, store: TableStore)
     for name in FACTORS:
         factor, change = F.lit(name).alias("factor"), F.col(name)
         legends.append(F.struct(factor, legend_entries(SCHEMES[name], COLOURS).alias("entries")))
+        shade = shading(change, SCHEMES[name], COLOURS)
         shades.append(
-            F.struct(factor, change.alias("factor_change"), *shading(change, SCHEMES[name], COLOURS))
+            F.struct(factor, "fips", "has_outline", change.alias("factor_change"), *shade)
         )
     entries = store.spark.tvf.inline(F.array(*legends)).select("factor", F.inline("entries"))
     store.save(entries, "factor_legends")
-    layers = (
-        map_layers(vertices, changes.select("commodity", "fips", *FACTORS), "fips", "commodity")
-        .select("fips", "has_outline", F.inline(F.array(*shades)))
-        .select("factor", "fips", "has_outline", "factor_change", "class_code", "class_label", "colour")
-    )
+    drawn = map_layers(vertices, changes.select("commodity", "fips", *FACTORS), "fips", "commodity")
+    layers = drawn.select(F.inline(F.array(*shades)))
     return store.save(layers, "factor_maps", partition_by=["factor"])
 
 
@@ -111,7 +112,9 @@ def map_legend_counts(spark: SparkSession, input_dir: str, *, scope: Scope = Sco
     return counted.fillna(0, ["county_count", "sqmi_sum"])
 
 
-def quantile_map_breaks(spark: SparkSession, input_dir: str, *, scope: Scope = Scope()) -> DataFrame:
+def quantile_map_breaks(
+    spark: SparkSession, input_dir: str, *, scope: Scope = Scope()
+) -> DataFrame:
     """Propose class edges that spread each state's counties evenly over the map colours."""
     group = ["state_fips", "commodity"]
     changes = load_changes(Inputs(spark, input_dir, scope), [*group, TARGET]).dropna()
@@ -151,7 +154,7 @@ def positional_key_audit(
     """
     inputs = Inputs(spark, input_dir, scope)
     changes = load_changes(inputs, ["commodity", "fips", "state_fips"])
-    codes = inputs.table("counties").select("fips", "state_fips", cast_key("cnty_fips").alias("code"))
+    codes = inputs.table("counties").withColumn("code", cast_key("cnty_fips"))
     owners = codes.groupBy("state_fips", "code").agg(F.min("fips").alias("drawn_on_fips"))
     return (
         sequence_key(changes, ["fips"], ["state_fips", "commodity"], name="code")

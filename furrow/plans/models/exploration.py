@@ -17,7 +17,7 @@ from furrow.operators.sampling import bootstrap_correlations, sample_per_group
 from furrow.plans.facts.changes import CHANGES, FACTORS, TARGET, load_changes
 from furrow.plans.weather.measures import WEATHER
 from furrow.plans.weather.panel import filled_panel, load_observed_weather
-from furrow.runtime import materialize_counting
+from furrow.runtime import materialize
 from furrow.scope import Scope
 from furrow.sources.inputs import Inputs
 
@@ -49,7 +49,9 @@ def scatter_point_sample(
     return sample.select("commodity", "fips", "n", "weight", *CHANGES)
 
 
-def change_correlations(spark: SparkSession, input_dir: str, *, scope: Scope = Scope()) -> DataFrame:
+def change_correlations(
+    spark: SparkSession, input_dir: str, *, scope: Scope = Scope()
+) -> DataFrame:
     """Correlate all nine changes with each other per commodity, with pair counts and p-values."""
     return correlation_matrix(load_changes(Inputs(spark, input_dir, scope)), CHANGES, COMMODITY)
 
@@ -108,18 +110,17 @@ def missing_change_patterns(
 def imputation_sensitivity(
     spark: SparkSession, input_dir: str, *, scope: Scope = Scope()
 ) -> DataFrame:
-    """Compare each weather correlation over all counties with that over counties really measured."""
+    """Show how far median-filled weather shifts each commodity's weather correlations."""
     inputs = Inputs(spark, input_dir, scope)
-    observed, row_count = materialize_counting(load_observed_weather(inputs))
+    observed = materialize(load_observed_weather(inputs))
     measured = observed.groupBy("fips").agg(
         *(F.expr(f"bool_and({name} IS NOT NULL) AS {name}") for name in WEATHER)
     )
-    changes = load_changes(inputs, weather=lambda _: filled_panel(observed, row_count))
+    changes = load_changes(inputs, weather=lambda _: filled_panel(observed))
     rows = changes.join(measured, "fips").selectExpr(
         "*", *(f"IF({name}, {TARGET}, NULL) AS with_{name}" for name in WEATHER)
     )
     pairs = [(target, f"{name}_change") for name in WEATHER for target in (TARGET, f"with_{name}")]
-    correlations = pair_correlations(rows, pairs, COMMODITY).selectExpr(
-        "commodity", "var_y AS factor", f"IF(var_x = '{TARGET}', 'all', 'measured') AS basis", "n", "r"
-    )
-    return pivot_first(correlations, ["commodity", "factor"], "basis", ["all", "measured"], ["n", "r"])
+    basis = f"IF(var_x = '{TARGET}', 'all', 'measured') AS basis"
+    both = pair_correlations(rows, pairs, COMMODITY).selectExpr("*", "var_y AS factor", basis)
+    return pivot_first(both, ["commodity", "factor"], "basis", ["all", "measured"], ["n", "r"])

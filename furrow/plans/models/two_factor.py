@@ -48,9 +48,13 @@ def fit_models(rows: DataFrame) -> DataFrame:
     return models.withColumn("terms", F.array(*PREDICTORS))
 
 
+def _coefficients(models: DataFrame) -> DataFrame:
+    return fitted(models).select(*COMMODITY, *PREDICTORS, "rows_used", "intercept", "slopes")
+
+
 def store_model(models: DataFrame, store: TableStore) -> DataFrame:
     """Save the predictor names and coefficients of all fitted models as one table."""
-    return store.save(fitted(models).select(*COMMODITY, *PREDICTORS, "intercept", "slopes"), MODEL_TABLE)
+    return store.save(_coefficients(models), MODEL_TABLE)
 
 
 def score_changes(changes: DataFrame, store: TableStore) -> DataFrame:
@@ -149,8 +153,7 @@ def robust_change_regression(
     """
     rows = model_rows(load_changes(Inputs(spark, input_dir, scope)))
     models, largest = materialize_measuring(
-        fitted(fit_models(rows)).select(*COMMODITY, *PREDICTORS, "rows_used", "intercept", "slopes"),
-        F.expr("nvl(max(rows_used), 0)"),
+        _coefficients(fit_models(rows)), F.expr("nvl(max(rows_used), 0)")
     )
     variables = [TARGET, *PREDICTOR_VALUES]
     used = keep_entities_in(complete_cases(rows, variables), COMMODITY, models)
@@ -167,7 +170,9 @@ def robust_change_regression(
     return (
         fit_huber(used, TARGET, PREDICTOR_VALUES, starts, COMMODITY)
         .join(models.drop("intercept", "slopes"), COMMODITY)
-        .selectExpr("commodity", *PREDICTORS, "rows_used", "delta", "mean_loss", "intercept", *_SLOPES)
+        .selectExpr(
+            "commodity", *PREDICTORS, "rows_used", "delta", "mean_loss", "intercept", *_SLOPES
+        )
     )
 
 

@@ -4,7 +4,8 @@
 WITH samples AS (
     SELECT 'chosen' AS kind, commodity, NULL AS state_fips, y, x1, x2 FROM model_rows
     UNION ALL
-    SELECT 'holdout', commodity, held.state_fips, if(r.state_fips != held.state_fips, y, NULL), x1, x2
+    SELECT
+        'holdout', commodity, held.state_fips, if(r.state_fips != held.state_fips, y, NULL), x1, x2
     FROM model_rows AS r
     JOIN (SELECT DISTINCT commodity, state_fips FROM model_rows) AS held USING (commodity)
     UNION ALL

@@ -1,6 +1,17 @@
 """The weather measures of the study."""
 
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 # Datatype codes and their columns: cooling and heating degree days, precipitation, and the mean,
 # highest and lowest temperature.
 DATATYPES = {code: code.lower() for code in ("CLDD", "HTDD", "PRCP", "TAVG", "TMAX", "TMIN")}
 WEATHER = list(DATATYPES.values())
+
+
+def measure_cells(panel: DataFrame, value_name: str) -> DataFrame:
+    """A weather panel as one row per county, census year and ``datatype``, null cells included."""
+    measures = [F.col(name).alias(code) for code, name in DATATYPES.items()]
+    return panel.unpivot(["fips", "census_year"], measures, "datatype", value_name)

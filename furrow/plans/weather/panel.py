@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.errors import DataCheckError
 from furrow.functions.numbers import round_measure
 from furrow.operators.columns import null_count
 from furrow.operators.medians import impute_median
@@ -24,13 +23,14 @@ from furrow.sources.store import TableStore, open_store
 
 def observed_panel(answers: DataFrame, counties: DataFrame, years: Sequence[int]) -> DataFrame:
     """The unrounded means of every listed county and year; null where nothing was measured."""
-    return pad_panel(station_means(answers), counties.select("fips"), ["fips"], "census_year", years)
+    listed = counties.select("fips")
+    return pad_panel(station_means(answers), listed, ["fips"], "census_year", years)
 
 
-def filled_panel(observed: DataFrame, row_count: int) -> DataFrame:
+def filled_panel(observed: DataFrame) -> DataFrame:
     """Fill the gaps with each measure's median over all counties and both years, then round."""
-    counted = observed.withColumn("filled_cells", null_count(WEATHER))
-    filled = impute_median(counted, WEATHER, group_bound=row_count)
+    stored, rows = materialize_counting(observed.withColumn("filled_cells", null_count(WEATHER)))
+    filled = impute_median(stored, WEATHER, group_bound=rows)
     return filled.withColumns({name: round_measure(name) for name in WEATHER})
 
 
@@ -47,31 +47,22 @@ def load_observed_weather(inputs: Inputs) -> DataFrame:
 
 def load_weather(inputs: Inputs) -> DataFrame:
     """The :func:`filled_panel` of the source tables."""
-    observed, county_count = concurrently(
-        inputs.spark, lambda: load_observed_weather(inputs), inputs.table("counties").count
-    )
-    return filled_panel(observed, county_count * len(inputs.scope.years))
+    return filled_panel(load_observed_weather(inputs))
 
 
 def save_weather_panel(inputs: Inputs, store: TableStore) -> DataFrame:
-    """Build and check the panel, then save it as CSV beside the list of unanswered counties."""
-    spark, years, counties = inputs.spark, inputs.scope.years, inputs.table("counties")
-    parsed, county_count = concurrently(
-        spark, lambda: materialize(_load_parsed(inputs)), counties.count
-    )
+    """Save the unanswered counties and then, if it has each county and year once, the panel."""
+    years, counties = inputs.scope.years, inputs.table("counties")
+    parsed = materialize(_load_parsed(inputs))
     answers, failed = ingest_by_key(counties, parsed, "fips", "response_id")
-    expected = county_count * len(years)
-
-    def save_panel() -> DataFrame:
-        panel = filled_panel(observed_panel(answers, counties, years), expected)
-        panel, row_count = materialize_counting(panel)
-        require_unique(panel, ["fips", "census_year"])
-        if row_count != expected:
-            raise DataCheckError(f"the weather panel has {row_count} rows, not {expected}")
-        return store.save_csv(sort_rows(panel, ["census_year", "fips"]), "weather_panel")
-
-    panel, _ = concurrently(spark, save_panel, lambda: store.save(failed, "weather_failures"))
-    return panel
+    panel, county_count, _ = concurrently(
+        inputs.spark,
+        lambda: filled_panel(observed_panel(answers, counties, years)),
+        counties.count,
+        lambda: store.save(failed, "weather_failures"),
+    )
+    require_unique(panel, ["fips", "census_year"], expected=county_count * len(years))
+    return store.save_csv(sort_rows(panel, ["census_year", "fips"]), "weather_panel")
 
 
 def weather_panel(

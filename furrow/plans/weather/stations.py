@@ -12,7 +12,8 @@ from furrow.operators.joins import keep_entities_in, missing_entities
 from furrow.operators.medians import impute_median
 from furrow.operators.ordering import window_by
 from furrow.operators.reshape import pad_panel, pivot_mean, stack_named
-from furrow.plans.weather.measures import DATATYPES, WEATHER
+from furrow.plans.weather.measures import DATATYPES, WEATHER, measure_cells
+from furrow.plans.weather.panel import load_observed_weather
 from furrow.plans.weather.responses import weather_records
 from furrow.runtime import materialize, materialize_counting
 from furrow.scope import Scope
@@ -26,7 +27,9 @@ def county_year_means(readings: DataFrame) -> DataFrame:
     wanted = complete_cases(
         filter_members(dated, {"datatype": DATATYPES}), ["fips", "obs_year", "reading"]
     )
-    counts = [F.count("*").alias("reading_count"), F.count_distinct("station").alias("station_count")]
+    counts = [
+        F.count("*").alias("reading_count"), F.count_distinct("station").alias("station_count")
+    ]
     return pivot_mean(wanted, ["fips", "obs_year"], "datatype", "reading", DATATYPES, counts)
 
 
@@ -60,7 +63,9 @@ def weather_fallback_years(
     return kept.select("fips", census_year, "obs_year", "is_fallback", *WEATHER)
 
 
-def weather_base_cohort(spark: SparkSession, input_dir: str, *, scope: Scope = Scope()) -> DataFrame:
+def weather_base_cohort(
+    spark: SparkSession, input_dir: str, *, scope: Scope = Scope()
+) -> DataFrame:
     """Restrict the census-year weather to the counties that were observed in the base year."""
     means = filter_members(_load_means(Inputs(spark, input_dir, scope)), {"obs_year": scope.years})
     means = materialize(means)
@@ -133,3 +138,28 @@ def weather_feeds_union(
         "feed", "fips", "obs_year", "datatype", "station", "reading", "response_id", "sent_at"
     )
     return open_store(spark, output_dir).save(archive, "weather_archive", ["obs_year"])
+
+
+def weather_feed_agreement(
+    spark: SparkSession, input_dir: str, *, scope: Scope = Scope()
+) -> DataFrame:
+    """Tell whether the station feed could fill the panel's gaps better than the median does.
+
+    Per census year and measure, ``bias`` and ``rmse`` are the feed's errors against the responses
+    in the ``shared`` counties, and ``spread`` is the error that the best constant makes there. Of
+    the panel's ``gaps``, the feed has a mean for the ``fillable`` ones.
+    """
+    inputs = Inputs(spark, input_dir, scope)
+    feed = _load_means(inputs).withColumnRenamed("obs_year", "census_year")
+    cells = measure_cells(load_observed_weather(inputs), "response").join(
+        measure_cells(feed, "station"), ["fips", "census_year", "datatype"], "left"
+    )
+    figures = [
+        "count(station - response) AS shared",
+        "avg(station - response) AS bias",
+        "sqrt(avg(pow(station - response, 2))) AS rmse",
+        "stddev_pop(nvl2(station, response, NULL)) AS spread",
+        "count_if(response IS NULL) AS gaps",
+        "count_if(response IS NULL AND station IS NOT NULL) AS fillable",
+    ]
+    return cells.groupBy("census_year", "datatype").agg(*map(F.expr, figures))

@@ -1,6 +1,7 @@
 -- uses: yearly_station_cells
 WITH filled AS (
-    SELECT *, coalesce(mean, median(mean) OVER (PARTITION BY state_fips, obs_year, measure)) AS value
+    SELECT
+        *, coalesce(mean, median(mean) OVER (PARTITION BY state_fips, obs_year, measure)) AS value
     FROM yearly_station_cells
 )
 SELECT

@@ -100,9 +100,9 @@ class Inputs:
     def _problems(self, name: str) -> list[str]:
         if not folders.matching(self.spark, self.path(name)):
             return [f"{name} is missing"]
-        expected = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(SCHEMAS[name])}
-        if wide := _WIDE_TABLES.get(name):
-            expected |= {wide.column(year): wide.dtype for year in self.scope.years}
+        wide = _WIDE_TABLES.get(name)
+        declared = StructType.fromDDL(wide.schema(self.scope.years) if wide else SCHEMAS[name])
+        expected = {field.name: field.dataType.simpleString() for field in declared}
         stored = {c.lower(): dtype for c, dtype in self.spark.read.parquet(self.path(name)).dtypes}
         return [
             f"{name}.{column} should be {dtype} but is {stored.get(column, 'missing')}"

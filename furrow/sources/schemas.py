@@ -71,6 +71,10 @@ class WideIndicator:
         """The name of that year's column."""
         return f"{self.prefix}_{year}"
 
+    def schema(self, years: Iterable[int]) -> str:
+        """The table's columns when these years are published."""
+        return ", ".join([_AREA_FIELDS, *(f"{self.column(year)} {self.dtype}" for year in years)])
+
     def years_in(self, columns: Iterable[str]) -> list[int]:
         """The years that these columns cover."""
         found = (re.fullmatch(rf"{self.prefix}_([0-9]{{4}})", name.lower()) for name in columns)

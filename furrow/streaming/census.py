@@ -168,7 +168,9 @@ def stream_commodity_totals(
     totals = KeyedTable(store, "commodity_totals", _TOTALS, keys=_YEAR_COMMODITY)
     places = county_places(inputs.table("counties")).select(*NAME_KEY, "state_fips")
     places = materialize(places.distinct())
-    sums = [F.sum(name).alias(name) for name in ("county_count", "amount_count", "exact", "remainder")]
+    sums = [
+        F.sum(name).alias(name) for name in ("county_count", "amount_count", "exact", "remainder")
+    ]
 
     def update(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.join(places, NAME_KEY).select(*FACT_KEY, "line_no", "amount")
@@ -209,21 +211,22 @@ def stream_value_changes(
     """
     inputs, store = Inputs(spark, input_dir, scope), open_store(spark, output_dir)
     amounts = [f"amount_{year}" for year in scope.years]
-    layout = ", ".join(f"{name} double" for name in [*amounts, "value_change"])
-    pairs = KeyedTable(
-        store, "item_value_changes", f"fips bigint, data_item string, {layout}", keys=["fips", "data_item"]
-    )
+    numbers = ", ".join(f"{name} double" for name in [*amounts, "value_change"])
+    layout = f"fips bigint, data_item string, {numbers}"
+    pairs = KeyedTable(store, "item_value_changes", layout, keys=["fips", "data_item"])
     lines = county_totals(_arriving_lines(inputs, store))
     wanted = filter_members(lines, {"census_year": scope.years, "unit": [DOLLAR]})
     latest = (
         F.expr(f"max_by(amount, IF(census_year = {year}, (loaded_at, line_no), NULL)) AS {name}")
         for year, name in zip(scope.years, amounts)
     )
-    figures = complete_cases(wanted, [*NAME_KEY, "amount"]).groupBy(*NAME_KEY, "data_item").agg(*latest)
+    readable = complete_cases(wanted, [*NAME_KEY, "amount"])
+    figures = readable.groupBy(*NAME_KEY, "data_item").agg(*latest)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         # Storing the batch first makes Spark read all of it, which commits the state.
-        paired = attach_counties(materialize(complete_cases(batch, amounts)), inputs.table("counties"))
+        complete = materialize(complete_cases(batch, amounts))
+        paired = attach_counties(complete, inputs.table("counties"))
         pairs.write(paired.withColumn("value_change", rounded_change(*amounts)), batch_id)
 
     catch_up(figures, store, pairs.name, update)

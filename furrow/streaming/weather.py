@@ -25,14 +25,15 @@ from furrow.sources.store import open_store
 from furrow.streaming.arrivals import catch_up, read_arrivals
 from furrow.streaming.tables import AppendTable, KeyedTable
 
-_MEANS = ", ".join(f"{name}: double" for name in WEATHER)
-_COUNTY_WEATHER = f"fips bigint, response_id bigint, years array<struct<census_year: int, {_MEANS}>>"
+_YEAR = ", ".join(["census_year: int", *(f"{name}: double" for name in WEATHER)])
+_COUNTY_WEATHER = f"fips bigint, response_id bigint, years array<struct<{_YEAR}>>"
 _UNUSABLE = "response_id bigint, fips bigint, fetched_at timestamp, failure string, payload string"
 _READINGS = (
     "station string, obs_year int, datatype string, sent_at timestamp, reading double, fips bigint"
 )
 _HOURS = (
-    "hour_start timestamp, responses bigint, failures bigint, record_count bigint, full_pages bigint"
+    "hour_start timestamp, responses bigint, failures bigint, "
+    "record_count bigint, full_pages bigint"
 )
 
 

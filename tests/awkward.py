@@ -15,6 +15,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from furrow.plans.lookups.catalog import LOOKUP_SCHEMAS
 from furrow.sources.schemas import INDICATORS, SCHEMAS
 
 Tables = dict[str, list[dict]]
@@ -129,15 +130,20 @@ def _census(rng: random.Random, counties: list[dict]) -> list[dict]:
     lines = [line(*cell) for cell in cells + rng.choices(cells, k=400) + [cells[6]] * 500]
     lines += [line(*rng.choice(cells), value_text=value) for value in ODD_VALUES * 4]
     lines += [line(counties[3], 2017, "MILK", data_item=item) for item in ODD_ITEMS]
-    lines += [line(counties[4], y, name) for y in (2012, 2017, None) for name in (None, " ", "MILK ")]
-    for name in ("ALALA", "alalalxx", "ALALALXXX", "A", "ÁLBÁBA", counties[27]["county_name"][1:-1]):
+    lines += [
+        line(counties[4], y, name) for y in (2012, 2017, None) for name in (None, " ", "MILK ")
+    ]
+    for name in (
+        "ALALA", "alalalxx", "ALALALXXX", "A", "ÁLBÁBA", counties[27]["county_name"][1:-1]
+    ):
         lines.append(line(counties[0], 2012, "FEED", county_name=name))
     for year in (2012, 2017):
         lines += [line(c, year, "STEADY", value_text=str(year - 2000)) for c in counties]
         lines += [line(county, year, "RARE") for county in counties[:3]]
-        lines += [line(counties[0], year, "UNREAD", value_text="(NA)"), line(counties[1], year, year)]
+        lines.append(line(counties[0], year, "UNREAD", value_text="(NA)"))
+        lines.append(line(counties[1], year, f"ONLY {year}"))
     rng.shuffle(lines)
-    return _numbered([r | {"commodity": r["commodity"] and str(r["commodity"])} for r in lines], "line_no")
+    return _numbered(lines, "line_no")
 
 
 def _census_files(rng: random.Random, census: list[dict]) -> list[dict]:
@@ -145,8 +151,12 @@ def _census_files(rng: random.Random, census: list[dict]) -> list[dict]:
     texts = list(ODD_FILES)
     for _ in range(8):
         records = [[row[name] or "" for name in fields] for row in rng.sample(census[:40], 15)]
-        lines = ['"' + '","'.join(map(str, [*r, rng.choice(["", "(D)", 5, 6])])) + '"' for r in records]
-        texts.append("\n".join(["Year,State,County,Zip Code,Data Item,Value", *lines, "2022,A,B,,C,1"]))
+        lines = [
+            '"' + '","'.join(map(str, [*r, rng.choice(["", "(D)", 5, 6])])) + '"' for r in records
+        ]
+        texts.append(
+            "\n".join(["Year,State,County,Zip Code,Data Item,Value", *lines, "2022,A,B,,C,1"])
+        )
     files = [
         {"file_name": f"part{rng.randrange(12)}.csv", "received_at": _time(rng), "csv_text": text}
         for text in texts
@@ -195,7 +205,9 @@ def _weather_responses(rng: random.Random, counties: list[dict]) -> list[dict]:
 
 
 def _station_readings(rng: random.Random, counties: list[dict]) -> list[dict]:
-    dates = [f"{year}-01-01" for year in YEARS] + ["2012", "01/01/2012", "20120-1", " 2012", "", None]
+    dates = [f"{year}-01-01" for year in YEARS] + [
+        "2012", "01/01/2012", "20120-1", " 2012", "", None
+    ]
     readings = [
         {
             "station": f"S{county['fips']}{rng.choice('AB')}",
@@ -223,11 +235,14 @@ def _county_vertices(counties: list[dict]) -> list[dict]:
     rings[counties[1]["fips"], "01", 3] = [(-102.0, 41.0), (-102.5, 41.0), (-102.0, 41.5)]
     rings[98, "02", 1] = [(math.nan, 1.0), (None, None)]
     turns = [2 * math.pi * step / 700 for step in range(700)]
-    rings[99, "02", 1] = [(-70 + math.cos(t) * (2 + math.sin(3 * t)), -31 + math.sin(t)) for t in turns]
+    rings[99, "02", 1] = [
+        (-70 + math.cos(t) * (2 + math.sin(3 * t)), -31 + math.sin(t)) for t in turns
+    ]
+    columns = ["fips", "state_fips", "segment_no", "vertex_no", "lon", "lat"]
     return [
-        {"fips": fips, "state_fips": state, "segment_no": no, "vertex_no": 37 * at - 50, "lon": x, "lat": y}
-        for (fips, state, no), ring in rings.items()
-        for at, (x, y) in enumerate(ring)
+        dict(zip(columns, [*segment, 37 * at - 50, *point]))
+        for segment, ring in rings.items()
+        for at, point in enumerate(ring)
     ]
 
 
@@ -251,10 +266,7 @@ def awkward_tables(seed: int = 1) -> Tables:
 
 def write_table(name: str, rows: list[dict], path: Path) -> None:
     """Write rows as one Parquet file with the columns of the named source table."""
-    columns = dict(column.split() for column in SCHEMAS[name].split(","))
-    for indicator in INDICATORS.values():
-        if indicator.table == name:
-            columns |= {indicator.column(year): indicator.dtype for year in YEARS}
+    columns = dict(column.split() for column in (SCHEMAS | LOOKUP_SCHEMAS)[name].split(","))
     schema = pa.schema({column: _TYPES[dtype] for column, dtype in columns.items()})
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(rows, schema), path)

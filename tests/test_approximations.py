@@ -81,7 +81,7 @@ def test_sketches_keep_their_bounds_when_they_overflow_and_merge(spark):
         "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 300 = 1 THEN -2 WHEN id % 1200 = 2 THEN -3"
         " ELSE id END AS entry",
     )
-    leaders = {r.entry: r.frequency_estimate for r in frequent_values(numbers, "entry", [], 0.002).collect()}
+    leaders = dict(rows(frequent_values(numbers, "entry", [], 0.002).drop("n")))
     assert leaders == pytest.approx({-1: n / 3, -2: n / 300}, abs=0.0005 * n)
     quantiles = rows(sketch_quantiles(numbers, "shuffled", [0.05, 0.5], [], 2e-4))
     assert [row[-1] for row in quantiles] == pytest.approx([0.05 * n, 0.5 * n], abs=4e-4 * n)
@@ -108,8 +108,12 @@ def test_sample_is_uniform_and_ignores_row_order(spark):
 def test_bootstrap_agrees_with_drawing_rows(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=400)
-    data = pd.DataFrame({"g": "a", "id": range(400), "x": x, "y": x + rng.normal(size=400), "flat": 0.2})
-    df = spark.createDataFrame(data).selectExpr("g", "id", "y", "flat", "IF(id < 300, x, NULL) AS x")
+    data = pd.DataFrame(
+        {"g": "a", "id": range(400), "x": x, "y": x + rng.normal(size=400), "flat": 0.2}
+    )
+    df = spark.createDataFrame(data).selectExpr(
+        "g", "id", "y", "flat", "IF(id < 300, x, NULL) AS x"
+    )
     draws = rng.integers(300, size=(4000, 300))
     drawn = [np.corrcoef(x[draw], data.y.to_numpy()[draw])[0, 1] for draw in draws]
 
@@ -119,7 +123,9 @@ def test_bootstrap_agrees_with_drawing_rows(spark):
     flat, sloped = intervals(df)
     assert (flat.n, flat.r, flat.ci_low, flat.replicates) == (400, None, None, 0)
     assert (sloped.n, sloped.replicates) == (300, 1000)
-    assert [sloped.ci_low, sloped.ci_high] == pytest.approx(np.percentile(drawn, [2.5, 97.5]), abs=0.01)
+    assert [sloped.ci_low, sloped.ci_high] == pytest.approx(
+        np.percentile(drawn, [2.5, 97.5]), abs=0.01
+    )
     assert sloped.std_error == pytest.approx(np.std(drawn), rel=0.1)
     assert intervals(df.repartition(3))[1].ci_low == pytest.approx(sloped.ci_low, rel=1e-9)
 
@@ -128,7 +134,9 @@ def test_bootstrap_job_brackets_the_plain_correlations(spark, input_dir):
     result = jobs.correlation_bootstrap(spark, input_dir, replicates=300).toPandas()
     matrix = stated("change_correlations", input_dir).to_pandas()
     plain = matrix[(matrix.var_x == TARGET) & matrix.var_y.isin(FACTORS)]
-    both = result.merge(plain, left_on=["commodity", "factor", "n"], right_on=["commodity", "var_y", "n"])
+    both = result.merge(
+        plain, left_on=["commodity", "factor", "n"], right_on=["commodity", "var_y", "n"]
+    )
     assert len(both) == len(result) == len(plain)
     np.testing.assert_allclose(both.r_x, both.r_y, atol=1e-9)
     large = result.dropna(subset="r").query("n >= 30")

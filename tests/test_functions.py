@@ -54,7 +54,9 @@ def test_finite(check):
 
 
 def test_percent_change_has_a_signed_divisor(check):
-    check(lambda old: percent_change(old, F.lit(-5.0)), "double", {-10.0: -50, 5.0: -200, 0.0: None})
+    check(
+        lambda old: percent_change(old, F.lit(-5.0)), "double", {-10.0: -50, 5.0: -200, 0.0: None}
+    )
 
 
 def test_round_to_unit(check):
@@ -63,7 +65,9 @@ def test_round_to_unit(check):
 
 
 def test_round_measure(check):
-    examples = {0.125: 0.12, 1.015: 1.02, 0.545: 0.54, -0.135: -0.14, 0.125 + 2e-9: 0.13, None: None}
+    examples = {
+        0.125: 0.12, 1.015: 1.02, 0.545: 0.54, -0.135: -0.14, 0.125 + 2e-9: 0.13, None: None
+    }
     check(round_measure, "double", examples)
 
 
@@ -113,7 +117,9 @@ def test_parse_descriptor(check):
 
     examples = {
         "FEED - COST, MEASURED IN $": ("FEED", "COST, MEASURED IN $", "MEASURED IN $", "Dollar"),
-        "A - B - MEASURED IN $ / FARM": ("A", "MEASURED IN $ / FARM", "MEASURED IN $ / FARM", "FARM"),
+        "A - B - MEASURED IN $ / FARM": (
+            "A", "MEASURED IN $ / FARM", "MEASURED IN $ / FARM", "FARM"
+        ),
         " HOGS ": ("HOGS", "HOGS", "HOGS", "Missing"),
         None: (None, None, None, "Missing"),
     }
@@ -145,7 +151,9 @@ def test_inconsistent_schemes_are_refused():
 
 
 def test_tail_probabilities(check):
-    cauchy = {t: pytest.approx(1 - 2 * math.atan(abs(t)) / math.pi, abs=1e-13) for t in (0.0, 1e-9, -3.0)}
+    cauchy = {
+        t: pytest.approx(1 - 2 * math.atan(abs(t)) / math.pi, abs=1e-13) for t in (0.0, 1e-9, -3.0)
+    }
     check(lambda t: t_probability(t, F.lit(1)), "double", cauchy | {None: None})
     normal = {1.959964: pytest.approx(0.05, abs=1e-6), 40.0: 0.0}
     check(lambda t: t_probability(t, F.lit(10**8)), "double", normal)

@@ -23,7 +23,9 @@ def neighbours_in(input_dir: str) -> dict[int, set[int]]:
 
 def test_projection_matches_the_published_example(frame):
     points = frame("g int, lon double, lat double", [(1, -75.0, 35.0), (1, None, 2.0)])
-    projected = project_vertices(points, "lon", "lat", ["g"], parallels=(29.5, 45.5), origin=(-96, 23))
+    projected = project_vertices(
+        points, "lon", "lat", ["g"], parallels=(29.5, 45.5), origin=(-96, 23)
+    )
     assert rows(projected.select("x", "y")) == [pytest.approx((0.2952720, 0.2416774), abs=1e-7)]
 
 

@@ -39,7 +39,9 @@ def unexplained(rows: pd.DataFrame, target: str, predictors: list[str]) -> float
 
 def test_all_factor_regression(spark, input_dir, large_groups):
     result = jobs.all_factor_regression(spark, input_dir).toPandas()
-    varied = {name: rows for name, rows in large_groups.items() if rows[CHANGES].nunique().min() > 1}
+    varied = {
+        name: rows for name, rows in large_groups.items() if rows[CHANGES].nunique().min() > 1
+    }
     assert set(result.commodity) == set(varied) and len(result) == 9 * len(varied) > 0
     for name, rows in varied.items():
         terms = result[result.commodity == name].set_index("term").loc[["intercept", *FACTORS]]
@@ -100,7 +102,9 @@ def test_growth_classifier(spark, input_dir, large_groups, tmp_path):
         grew, weights = (rows[TARGET] > 0).to_numpy(), np.zeros(9)
         for _ in range(8000):
             chances = 1 / (1 + np.exp(-design @ weights))
-            weights -= 0.9 * (design.T @ (chances - grew) / len(rows) + 0.01 * np.r_[0, weights[1:]])
+            weights -= 0.9 * (
+                design.T @ (chances - grew) / len(rows) + 0.01 * np.r_[0, weights[1:]]
+            )
         scored = result[result.commodity == name].set_index("fips").loc[rows.fips]
         assert list(scored.grew) == list(grew)
         assert_allclose(scored.probability, chances, atol=1e-6)
@@ -134,10 +138,14 @@ def test_county_profile_clusters(spark, input_dir, tmp_path):
 
     assert list(result.commodity_count) == list(amounts.count(axis=1))
     assert list(result.cluster_no.unique()) == [1, 2, 3, 4, 5]
-    assert_allclose(result.distance, distances[range(len(result)), result.cluster_no - 1], atol=1e-12)
+    assert_allclose(
+        result.distance, distances[range(len(result)), result.cluster_no - 1], atol=1e-12
+    )
     assert (result.distance > distances.min(axis=1) + 1e-9).mean() <= 0.01
     assert (result.distance**2).sum() <= baseline
-    assert_allclose(stored.pivot(index="cluster_no", columns="commodity", values="mean_share"), means)
+    assert_allclose(
+        stored.pivot(index="cluster_no", columns="commodity", values="mean_share"), means
+    )
 
 
 def expected_estimates(input_dir: str) -> pd.DataFrame:
@@ -149,7 +157,9 @@ def expected_estimates(input_dir: str) -> pd.DataFrame:
     cells = cells.sort_values("line_no").drop_duplicates(["census_year", "fips", "data_item"])
     years = []
     for _, year in cells.groupby("census_year"):
-        design = np.hstack([pd.get_dummies(year[name], dtype=float) for name in ("fips", "data_item")])
+        design = np.hstack(
+            [pd.get_dummies(year[name], dtype=float) for name in ("fips", "data_item")]
+        )
         known, gaps = (year.amount > 0).to_numpy(), year.amount.isna().to_numpy()
         gram = design[known].T @ design[known]
         inverse = np.linalg.pinv(gram, rcond=1e-10, hermitian=True)

@@ -49,7 +49,9 @@ def test_join_on_keys_keeps_the_left_of_shared_columns(frame):
     right = frame("k int, v string, w int", [(1, "right", 7), (1, "right", 8), (None, "x", 9)])
     matched = [(1, "left", 7), (1, "left", 8)]
     assert rows(joins.join_on_keys(left, right, ["k"])) == matched
-    assert rows(joins.join_on_keys(left, right, ["k"], null_safe=True)) == [(None, "blank", 9), *matched]
+    assert rows(
+        joins.join_on_keys(left, right, ["k"], null_safe=True)
+    ) == [(None, "blank", 9), *matched]
 
 
 def test_join_ignore_case(frame):
@@ -87,7 +89,9 @@ def test_numbering_runs_on_across_partitions(frame, many_partitions):
     df = frame("g string, v long", data)
     groups = {g: sorted((v for key, v in data if key == g), reverse=True) for g, _ in data}
     numbers = {(g, v, no, len(vs)) for g, vs in groups.items() for no, v in enumerate(vs, 1)}
-    totals = {(g, v, run, sum(vs)) for g, vs in groups.items() for v, run in zip(vs, accumulate(vs))}
+    totals = {
+        (g, v, run, sum(vs)) for g, vs in groups.items() for v, run in zip(vs, accumulate(vs))
+    }
     assert set(rows(ordering.number_rows(df, ["-v"], ["g"], size_name="n"))) == numbers
     assert set(rows(ordering.running_total(df, "v", ["-v"], ["g"]))) == totals
     codes = rows(ordering.sequence_key(df, ["v"]).drop("g"))
@@ -116,7 +120,9 @@ def test_pad_panel(frame):
 
 def test_period_change_takes_the_first_row_even_if_null(frame):
     data = [("a", 1, 1, 100.0, "x"), ("a", 1, 2, 1.0, "y"), ("a", 2, 3, 112.34, "z")]
-    data += [("b", 1, 4, None, "x"), ("b", 1, 5, 1.0, "y"), ("b", 2, 6, 2.0, "z"), ("c", 2, 7, 1.0, "")]
+    data += [
+        ("b", 1, 4, None, "x"), ("b", 1, 5, 1.0, "y"), ("b", 2, 6, 2.0, "z"), ("c", 2, 7, 1.0, "")
+    ]
     df = frame("k string, y int, line int, v double, note string", data)
     result = changes.period_change(df, ["k"], "y", 1, 2, {"v": "change"}, ["note"], order_by="line")
     assert rows(result) == [("a", "x", 12.4), ("b", "x", None)]
@@ -124,16 +130,22 @@ def test_period_change_takes_the_first_row_even_if_null(frame):
 
 def test_summaries(frame):
     df = frame("c string, v double", [("a", 1.0), ("a", 3.0), ("b", None), ("c", 4.0), (None, 9.0)])
-    classes = [("a", False, 2, 2, 2.0, 4.0), ("b", False, 1, 0, None, None), ("c", False, 1, 1, 4.0, 4.0)]
+    classes = [
+        ("a", False, 2, 2, 2.0, 4.0), ("b", False, 1, 0, None, None), ("c", False, 1, 1, 4.0, 4.0)
+    ]
     assert rows(class_summary(df, "c", "v")) == classes
-    assert rows(class_summary(df, "c", "v", total=True)) == [(None, True, 4, 3, 8 / 3, 8.0), *classes]
+    assert rows(class_summary(df, "c", "v", total=True)) == [
+        (None, True, 4, 3, 8 / 3, 8.0), *classes
+    ]
     assert rows(bar_series(df, "c", "v")) == [("a", 4.0, 1), ("c", 4.0, 2)]
     assert rows(list_distinct(df, "c", "|")) == [("a|b|c", 3)]
 
 
 def test_column_catalog_of_a_position_range(frame):
     df = frame("a int, b string, c string", [(1, " x ", None), (None, "  ", None)])
-    assert rows(profiles.column_catalog(df, 2)) == [("b", 2, "char", 2, 1, 3), ("c", 3, "char", 2, 2, None)]
+    assert rows(profiles.column_catalog(df, 2)) == [
+        ("b", 2, "char", 2, 1, 3), ("c", 3, "char", 2, 2, None)
+    ]
     assert rows(profiles.column_catalog(df, last=1)) == [("a", 1, "num", 2, 1, None)]
     assert rows(profiles.column_catalog(df, 4, 9)) == []
 
@@ -143,6 +155,8 @@ def test_require_unique(frame):
     profiles.require_unique(df, ["k", "v"])
     with pytest.raises(DataCheckError, match="repeated"):
         profiles.require_unique(df, ["k"])
+    with pytest.raises(DataCheckError, match="expected 3"):
+        profiles.require_unique(df, ["v"], expected=3)
 
 
 @pytest.mark.parametrize("in_task_values", [0, 10**6])
@@ -166,8 +180,11 @@ def test_medians_are_exact_in_one_task_or_many(frame, monkeypatch, in_task_value
 @pytest.mark.parametrize("in_task_values", [0, 10**6])
 def test_impute_median(frame, monkeypatch, in_task_values):
     monkeypatch.setattr(medians, "IN_TASK_VALUES", in_task_values)
-    data = [(1, "a", 1.0), (2, "a", 2.0), (3, None, 3.0), (4, None, 10.0), (5, None, None), (6, "c", None)]
+    data = [(1, "a", 1.0), (2, "a", 2.0), (3, None, 3.0), (4, None, 10.0)]
+    data += [(5, None, None), (6, "c", None)]
     df = frame("id int, g string, v double", data).selectExpr("*", "double(NULL) AS w")
-    pooled, grouped = (medians.impute_median(df, ["v", "w"], by).filter("id > 4") for by in ([], ["g"]))
+    pooled, grouped = (
+        medians.impute_median(df, ["v", "w"], by).filter("id > 4") for by in ([], ["g"])
+    )
     assert rows(pooled) == [(5, None, 2.5, None), (6, "c", 2.5, None)]
     assert rows(grouped) == [(5, None, 6.5, None), (6, "c", None, None)]

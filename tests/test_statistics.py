@@ -26,14 +26,18 @@ def close(expected):
 def test_correlations_use_the_rows_that_have_both(frame):
     df = frame("x int, y int", [(1, 1), (2, 5), (4, 3), (None, 9), (7, None)])
     pair = (3, 0.327327, 0.787704)
-    expected = [("x", "x", 4, 1, None), ("x", "y", *pair), ("y", "x", *pair), ("y", "y", 4, 1, None)]
+    expected = [
+        ("x", "x", 4, 1, None), ("x", "y", *pair), ("y", "x", *pair), ("y", "y", 4, 1, None)
+    ]
     assert rows(correlation_matrix(df, ["x", "y"])) == close(expected)
 
 
 def test_a_constant_is_recognised_across_partitions(spark):
     df = spark.range(0, 1000, numPartitions=7).selectExpr("double(id) AS x", "12.6D AS flat")
     assert describe_columns(df, ["flat"]).first().std_dev == 0
-    assert rows(correlation_matrix(df, ["x", "flat"]).dropna(subset="r").select("var_x")) == [("x",)]
+    assert rows(
+        correlation_matrix(df, ["x", "flat"]).dropna(subset="r").select("var_x")
+    ) == [("x",)]
     assert principal_components(df, ["x", "flat"], min_rows=2).isEmpty()
 
 
@@ -41,7 +45,9 @@ def test_select_predictors(frame):
     matrix = [("y", "y", 1.0), ("y", "a", None), ("y", "b", 0.5), ("y", "c", -0.5 - 1e-12)]
     corr = frame("var_x string, var_y string, r double", matrix)
     assert select_predictors(corr, "y", ["a", "b", "c"], k=3).first()[:3] == ("b", "c", None)
-    assert select_predictors(corr, "y", ["a", "b", "c"], method="position").first()[:2] == ("a", "b")
+    assert select_predictors(
+        corr, "y", ["a", "b", "c"], method="position"
+    ).first()[:2] == ("a", "b")
 
 
 def test_regression_tables(frame):
@@ -82,21 +88,27 @@ def test_one_unfit_group_does_not_stop_the_others(frame):
     df = frame("g string, a int, b int, y int", [(g, *row) for g in groups for row in groups[g]])
     models = fit_linear(df, "y", ["a", "b"], ["g"])
     statuses = {"few": "too_few", "flat": "degenerate", "collinear": "degenerate", "perfect": "ok"}
-    tests = regression.coefficient_table(models, ["g"]).select("g", "std_error", "t_value", "p_value")
+    tests = regression.coefficient_table(models, ["g"]).select(
+        "g", "std_error", "t_value", "p_value"
+    )
     assert dict(rows(models.select("g", "status"))) == statuses
     assert rows(tests) == [("perfect", 0, None, None)] * 3
     assert rows(regression.fit_summary(models).select("ss_error", "p_value")) == [(0, None)]
 
 
 def test_forward_selection_skips_copies_and_stops_at_a_perfect_fit(spark):
-    df = spark.range(50).selectExpr("1 AS g", "id AS a", "2 * id AS copy", "7 AS flat", "id % 3 AS b")
+    df = spark.range(50).selectExpr(
+        "1 AS g", "id AS a", "2 * id AS copy", "7 AS flat", "id % 3 AS b"
+    )
     df = df.selectExpr("*", "hash(a) AS noise", "a + b AS y")
     steps = forward_selection(df, "y", ["flat", "a", "copy", "noise", "b"], ["g"], min_rows=20)
     assert rows(steps.select("step_no", "factor")) == [(0, None), (1, "a"), (2, "b")]
 
 
 def test_logistic_regression_of_separable_and_constant_features(spark):
-    df = spark.range(300).selectExpr("1 AS g", "id = 0 AS hit", "IF(id = 0, 1e6, id) AS x", "0.2D AS flat")
+    df = spark.range(300).selectExpr(
+        "1 AS g", "id = 0 AS hit", "IF(id = 0, 1e6, id) AS x", "0.2D AS flat"
+    )
     model = fit_logistic(df, "hit", ["x", "flat"], ["g"], penalty=0.005)
     scored = df.join(model, "g").withColumn("p", probability(["x", "flat"])).toPandas()
     errors, weights = scored.hit - scored.p, scored.weights[0]
@@ -127,7 +139,11 @@ def edit_distance(a: str, b: str) -> int:
 def test_close_spellings_misses_nothing(frame, monkeypatch, short_name):
     monkeypatch.setattr(spelling, "SHORT_NAME", short_name)
     rng = random.Random(6)
-    names, known = ({"".join(rng.choices("aé🥛", k=rng.randint(1, 9))) for _ in range(120)} for _ in "ab")
+    names, known = (
+        {"".join(rng.choices("aé🥛", k=rng.randint(1, 9))) for _ in range(120)} for _ in "ab"
+    )
     pairs = sorted((a, b, edit_distance(a, b)) for a in names for b in known)
-    found = spelling.close_spellings(frame("s string", zip(names)), frame("s string", zip(known)), "s")
+    found = spelling.close_spellings(
+        frame("s string", zip(names)), frame("s string", zip(known)), "s"
+    )
     assert rows(found) == [pair for pair in pairs if pair[2] <= 2]

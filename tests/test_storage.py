@@ -13,10 +13,13 @@ from furrow import jobs
 from furrow.errors import ConvergenceError
 from furrow.plans.census.downloads import (
     CELLS_TABLE,
+    checked_lines,
     downloaded_cells,
     load_extract_cells,
     merge_cells,
+    read_downloads,
 )
+from furrow.plans.lookups.catalog import LOOKUP_SCHEMAS
 from furrow.runtime import iterate, materialize, shared_folder
 from furrow.sources.csv_files import read_csv
 from furrow.sources.inputs import Inputs
@@ -117,6 +120,26 @@ def test_import_accounts_for_every_line_also_on_a_rerun(spark, awkward_dir, stor
     assert ("2O17,1", "bad_year") in rows(quarantine.select("line_text", "reason"))
 
 
+def test_a_folder_of_downloads_can_be_checked(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('Value,Year\r\n"1,200",2012\r\n5\r\n', encoding="utf-8-sig")
+    (tmp_path / "notes.txt").write_text("Year\n2017\n")
+    lines = checked_lines(read_downloads(spark, str(tmp_path)))
+    found = rows(lines.select("file_line", "status", "census_year", "value_text"))
+    assert found == [(2, "ok", 2012, "1,200"), (3, "field_count", None, None)]
+
+
+def test_lookup_import_keeps_codes_and_ids_as_they_are(spark, tmp_path, store):
+    records = {"counties": '9007199254740993, NA ,"A, B",01,001,NaN,1.5,\n'}
+    for name, schema in LOOKUP_SCHEMAS.items():
+        header = ",".join(column.split()[0] for column in schema.split(","))
+        (tmp_path / f"{name}.csv").write_text(f"{header}\n{records.get(name, '')}")
+    checksums = rows(jobs.import_lookups(spark, str(tmp_path), store.root))
+    county = (9007199254740993, "NA", "A, B", "01", "001", None, 1.5, None)
+    assert rows(store.load("counties")) == [county] and len(checksums) == 34
+    assert ("counties", "state_name", 1, 0, 1, 4, None) in checksums
+    assert ("population_wide", "fips", 0, 0, 0, None, None) in checksums
+
+
 def test_downloads_may_be_merged_twice_and_in_any_order(spark, awkward_dir, store):
     jobs.census_revision_upsert(spark, awkward_dir, store.root)
     at_once = rows(store.load(CELLS_TABLE))
@@ -133,7 +156,9 @@ def test_export_files_hold_the_rows_in_order(spark, awkward_dir, store, many_par
     exported = csv_records(store.path("census_export"))
     assert len(store.load("census_export").inputFiles()) > 1
     assert [int(record["line_no"]) for record in exported] == [row.line_no for row in numbered]
-    items = dict(rows(Inputs(spark, awkward_dir).table("census_raw").select("line_no", "data_item")))
+    items = dict(
+        rows(Inputs(spark, awkward_dir).table("census_raw").select("line_no", "data_item"))
+    )
     assert all(record["data_item"] == (items[int(record["line_no"])] or "") for record in exported)
 
 

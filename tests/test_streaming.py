@@ -35,7 +35,9 @@ def crash_after_second_batch(stream, store, name, on_batch):
 
 
 @pytest.mark.parametrize(("name", "table"), STREAMED_TABLES.items())
-def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, monkeypatch, name, table):
+def test_a_stream_resumes_without_losing_or_doubling_rows(
+    spark, tmp_path, monkeypatch, name, table
+):
     static = awkward_tables()
     streamed = static.pop(table)
     random.Random(3).shuffle(streamed)
@@ -57,7 +59,9 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, monke
 
 
 def test_the_imported_table_holds_the_current_deliveries_only(spark, awkward_dir, tmp_path):
-    current = {row.file_id for row in jobs.stream_csv_landing(spark, awkward_dir, tmp_path).collect()}
+    current = {
+        row.file_id for row in jobs.stream_csv_landing(spark, awkward_dir, tmp_path).collect()
+    }
     lines = stated("census_csv_import", awkward_dir).to_pylist()
     ok = [(line["file_id"], line["file_line"]) for line in lines if line["status"] == "ok"]
     imported = rows(imported_census(open_store(spark, tmp_path)).select("file_id", "file_line"))

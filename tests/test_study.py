@@ -39,7 +39,9 @@ def test_a_stopped_study_resumes_and_follows_its_sources(spark, tmp_path, monkey
     statuses = stated("census_value_parse", sources)["status"].to_pylist()
     assert rows(store.load("study_stages")) == sizes
     assert store.load("census_suppressed").count() == statuses.count("suppressed")
-    assert store.load("dollar_duplicates").count() == len(stated("dollar_duplicates_audit", sources))
+    assert store.load("dollar_duplicates").count() == len(
+        stated("dollar_duplicates_audit", sources)
+    )
 
     write_table("census_raw", tables["census_raw"][::2], Path(sources, "census_raw.parquet"))
     jobs.full_study_run(spark, sources, store.root)
@@ -49,7 +51,9 @@ def test_a_stopped_study_resumes_and_follows_its_sources(spark, tmp_path, monkey
 def test_one_state_is_studied_as_if_it_were_alone(spark, awkward_dir, tmp_path):
     own = {"state_fips": "02", "state_code": "EO", "state_name": "ÉASTWOLD"}
     alone = {
-        name: [row for row in table if all((row.get(c, v) or "").upper() == v for c, v in own.items())]
+        name: [
+            row for row in table if all((row.get(c, v) or "").upper() == v for c, v in own.items())
+        ]
         for name, table in awkward_tables().items()
     }
     jobs.full_study_run(spark, awkward_dir, tmp_path / "out", scope=Scope(state="éastwold"))
@@ -60,7 +64,9 @@ def test_other_years_can_be_compared(spark, awkward_dir, tmp_path):
     tables = awkward_tables()
     for line in tables["census_raw"]:
         line["census_year"] = {2012: 2011, 2017: 2018}.get(line["census_year"])
-    report = jobs.commodity_change_report(spark, write_tables(tables, tmp_path), scope=Scope(2011, 2018))
+    report = jobs.commodity_change_report(
+        spark, write_tables(tables, tmp_path), scope=Scope(2011, 2018)
+    )
     expected = stated("commodity_change_report", awkward_dir)
     assert report.columns[1:3] == ["total_2011", "total_2018"]
     assert_same_rows(report.toDF(*expected.column_names).toArrow(), expected)
