@@ -1,4 +1,5 @@
 """DataFrame operators for panels of entity, category and period.
 
-Keys, periods and measures are parameters, so nothing here knows the study's tables.
+Keys, periods and measures are parameters, so nothing here knows the study's tables. Columns are
+given by plain names, such as ``normalize_headers`` makes.
 """

@@ -1,4 +1,7 @@
-"""K-means that gives the same clusters however the rows are ordered or partitioned."""
+"""K-means that gives the same clusters however the rows are ordered or partitioned.
+
+A point is a map from axis name to coordinate, and is 0 on the axes that it leaves out.
+"""
 
 from __future__ import annotations
 
@@ -12,85 +15,100 @@ from pyspark.sql import functions as F
 from furrow.errors import ConvergenceError
 from furrow.operators.ordering import number_rows
 
-# Every task gets all centres, so their size is limited.
-MAX_DIMENSIONS = 100_000
+# Every task gets all centres, so together they may have only this many coordinates.
+MAX_COORDINATES = 1_000_000
 # A point closer than this to its centre coincides with it.
 _COINCIDENT = 1e-12
 _MAX_PASSES = 300
 
-Centres = list[list[float]]
+Centres = list[dict[str, float]]
 
 
-def _distances(vector: str, centres: Centres) -> Column:
+def _distances(point: str, centres: Centres) -> Column:
     """The array of a point's Euclidean distances from the centres."""
 
-    def measure(points: pa.Array) -> pa.Array:
-        coordinates = points.flatten().to_numpy().reshape(len(points), len(centres[0]))
-        gaps = np.column_stack([np.linalg.norm(coordinates - c, axis=1) for c in centres])
-        return pa.ListArray.from_arrays(np.arange(len(points) + 1) * len(centres), gaps.ravel())
-
-    return F.arrow_udf(measure, "array<double>")(vector)
-
-
-def _nearest(vector: str, centres: Centres) -> Column:
-    gaps = _distances(vector, centres)
+    def measure(axes: pa.Array, coordinates: pa.Array) -> pa.Array:
+        owner = axes.value_parent_indices().to_numpy()
+        names, x = axes.flatten().dictionary_encode(), coordinates.flatten().to_numpy()
+        squares = []
+        for centre in centres:
+            known = np.array([centre.get(name, 0.0) for name in names.dictionary.to_pylist()])
+            c, whole = known[names.indices.to_numpy()], np.array(list(centre.values()))
+            terms = ((x - c) ** 2, c**2, c != 0)
+            gap, met, shared = (np.bincount(owner, term, len(axes)) for term in terms)
+            # What the centre has on the point's absent axes; exactly 0 if there are none.
+            elsewhere = np.maximum(whole @ whole - met, 0) * (shared < np.count_nonzero(whole))
+            squares.append(gap + elsewhere)
+        offsets = np.arange(len(axes) + 1) * len(centres)
+        return pa.ListArray.from_arrays(offsets, np.sqrt(np.column_stack(squares)).ravel())
+
+    return F.arrow_udf(measure, "array<double>")(F.map_keys(point), F.map_values(point))
+
+
+def _nearest(point: str, centres: Centres) -> Column:
+    gaps = _distances(point, centres)
     return F.array_position(gaps, F.array_min(gaps)).cast("int") - 1
 
 
-def _means(points: DataFrame, vector: str, cluster: Column, was: Column) -> tuple[Centres, float]:
+def _means(points: DataFrame, point: str, cluster: Column, was: Column) -> tuple[Centres, float]:
     """The means of the non-empty clusters in order, and the share of points that have moved."""
+    sums = ["sum(x) AS total", "count_if(pos = 0) AS n", "count_if(pos = 0 AND moved) AS moved"]
     summary = (
-        points.select(cluster.alias("cluster"), (cluster != was).alias("moved"), vector)
-        .selectExpr("cluster", "moved", f"posexplode_outer({vector}) AS (axis, x)")
+        points.select(cluster.alias("cluster"), (cluster != was).alias("moved"), point)
+        .selectExpr("cluster", "moved", f"posexplode({point}) AS (pos, axis, x)")
         .groupBy("cluster", "axis")
-        .agg(*map(F.expr, ["avg(x) AS mean", "count(*) AS n", "count_if(moved) AS moved"]))
-        .collect()
+        .agg(*map(F.expr, sums))
+        .take(MAX_COORDINATES + 1)
     )
-    means = defaultdict(list)
+    if len(summary) > MAX_COORDINATES:
+        raise ValueError(f"the centres have more than {MAX_COORDINATES} coordinates")
+    totals, sizes = defaultdict(dict), defaultdict(int)
     for row in sorted(summary):
-        means[row.cluster].append(row.mean)
-    return list(means.values()), sum(row.moved for row in summary) / sum(row.n for row in summary)
+        totals[row.cluster][row.axis] = row.total
+        sizes[row.cluster] += row.n
+    means = [{axis: total / n for axis, total in totals[c].items()} for c, n in sizes.items()]
+    return means, sum(row.moved for row in summary) / sum(sizes.values())
 
 
-def _seed_centres(points: DataFrame, key: str, vector: str, k: int) -> Centres:
+def _seed_centres(points: DataFrame, key: str, point: str, k: int) -> Centres:
     """The means of ``k`` near-equal runs of the points along the axis of greatest variance."""
-    axes = points.select(F.posexplode(vector)).groupBy("pos").agg(F.var_pop("col").alias("spread"))
-    widest, dimensions = axes.selectExpr("max_by(pos, (spread, -pos))", "count(*)").first()
-    if dimensions > MAX_DIMENSIONS:
-        raise ValueError(f"{dimensions} dimensions are more than {MAX_DIMENSIONS}")
-    if not dimensions:
+    n = points.count()
+    if not n:
         return []
-    ranked = number_rows(points, [F.col(vector)[widest], key], name="place", size_name="n")
-    # The first n % k runs are one point longer than the rest.
-    in_long_runs = f"(place - 1) DIV (n DIV {k} + 1)"
-    in_short_runs = f"(place - 1 - n % {k}) DIV nullif(n DIV {k}, 0)"
-    run = F.expr(f"greatest({in_long_runs}, {in_short_runs})")
-    return _means(ranked, vector, run, run)[0]
+    variance = F.expr(f"sum(value * value) / {n} - pow(sum(value) / {n}, 2) AS variance")
+    axes = points.select(F.explode(point)).groupBy("key").agg(variance)
+    widest = axes.orderBy(F.round("variance", 12).desc(), "key").first().key
+    ranked = number_rows(points, [F.zeroifnull(F.col(point)[widest]), key], name="place")
+    length, longer_runs = divmod(n, k)
+    run = F.expr(
+        f"greatest((place - 1) DIV {length + 1}, (place - 1 - {longer_runs}) DIV {max(length, 1)})"
+    )
+    return _means(ranked, point, run, run)[0]
 
 
-def _with_restart(points: DataFrame, vector: str, means: Centres) -> Centres:
+def _with_restart(points: DataFrame, point: str, means: Centres) -> Centres:
     """Add a centre at the point farthest from the others, unless every point lies on one."""
-    gap = F.array_min(_distances(vector, means))
-    distance, farthest = points.select(F.max(F.struct(gap, vector))).first()[0]
-    return [*means, farthest] if distance > _COINCIDENT else means
+    gap, entries = F.array_min(_distances(point, means)), F.sort_array(F.map_entries(point))
+    distance, farthest = points.select(F.max(F.struct(gap, entries))).first()[0]
+    return [*means, dict(farthest)] if distance > _COINCIDENT else means
 
 
-def k_means(points: DataFrame, key: str, vector: str, k: int, unsettled: float = 0.01) -> DataFrame:
+def k_means(points: DataFrame, key: str, point: str, k: int, unsettled: float = 0.01) -> DataFrame:
     """Add ``cluster_no``, counted from 1 by lowest key, and the ``distance`` to the cluster's mean.
 
     Lloyd's passes go on until less than the ``unsettled`` share of points would still move. A pass
     reads the points, which should be a stored table, and shuffles nothing but partial sums. A
     cluster that runs empty is restarted, so there are ``k`` unless there are fewer distinct points.
     """
-    centres = _seed_centres(points, key, vector, k)
+    centres = _seed_centres(points, key, point, k)
     if not centres:
         return points.selectExpr("*", "0 AS cluster_no", "0D AS distance")
-    cluster = _nearest(vector, centres)
-    means, _ = _means(points, vector, cluster, cluster)
+    cluster = _nearest(point, centres)
+    means, _ = _means(points, point, cluster, cluster)
     for _ in range(_MAX_PASSES):
-        targets = means if len(means) == k else _with_restart(points, vector, means)
-        proposal = _nearest(vector, targets)
-        next_means, moved = _means(points, vector, proposal, cluster)
+        targets = means if len(means) == k else _with_restart(points, point, means)
+        proposal = _nearest(point, targets)
+        next_means, moved = _means(points, point, proposal, cluster)
         if moved < unsettled and len(centres) == len(means) == len(targets):
             break
         centres, cluster, means = targets, proposal, next_means
@@ -103,5 +121,5 @@ def k_means(points: DataFrame, key: str, vector: str, k: int, unsettled: float =
     return assigned.select(
         *points.columns,
         F.get(F.lit(numbers), "_cluster").alias("cluster_no"),
-        F.get(_distances(vector, means), "_cluster").alias("distance"),
+        F.get(_distances(point, means), "_cluster").alias("distance"),
     )

@@ -71,6 +71,15 @@ def fill_numeric(df: DataFrame, value: float, cols: Sequence[str] | None = None)
     return df.withColumns({name: F.coalesce(quoted(name), F.lit(float(value))) for name in cols})
 
 
+def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, for a costly value that must be computed only once per row.
+
+    Spark copies an ordinary column's expression into every filter on it, the ones that it infers
+    from joins included. It does not do that with the output of a generator.
+    """
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
 def null_count(cols: Sequence[str]) -> Column:
     """How many of the columns are null in a row."""
     return F.expr(" + ".join(f"int({quoted(name)} IS NULL)" for name in cols))

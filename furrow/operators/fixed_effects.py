@@ -38,7 +38,7 @@ def _direct_item_effects(known: DataFrame, by: list[str], row_count: int) -> Dat
         matrix = np.diag(np.bincount(item).astype(float))
         for block in range(0, len(sizes), _BLOCK_UNITS):
             inside = (unit >= block) & (unit < block + _BLOCK_UNITS)
-            members = np.zeros((_BLOCK_UNITS, len(items)))
+            members = np.zeros((min(_BLOCK_UNITS, len(sizes)), len(items)))
             members[unit[inside] - block, item[inside]] = sizes[unit[inside]] ** -0.5
             matrix -= members.T @ members
         centred = np.bincount(item, values - (np.bincount(unit, values) / sizes)[unit])
@@ -64,7 +64,8 @@ def _direct_item_effects(known: DataFrame, by: list[str], row_count: int) -> Dat
     def layout(*columns: str):
         return known.selectExpr(*by, *columns).schema
 
-    shard = F.pmod(F.xxhash64("unit"), F.lit(max(math.ceil(row_count / SHARD_ROWS), 1)))
+    cores = known.sparkSession.sparkContext.defaultParallelism
+    shard = F.pmod(F.xxhash64("unit"), F.lit(max(math.ceil(row_count / SHARD_ROWS), cores)))
     return (
         known.groupBy(*by, shard.alias("shard"))
         .applyInPandas(equations, layout("item AS a", "item AS b", "0D AS entry", "0D AS side"))

@@ -26,14 +26,15 @@ def _slice_linker(by: list[str], batches_per_slice: int) -> Callable:
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for slice_ in batched(batches, batches_per_slice):
             ends = pd.concat(slice_).melt(by, ["a", "b"], value_name="node")[[*by, "node"]]
-            numbering = ends.groupby([*by, "node"], sort=True)
-            a, b = numbering.ngroup().to_numpy().reshape(2, -1)
-            root = np.arange(numbering.ngroups)
+            numbers = ends.groupby([*by, "node"], sort=True).ngroup().to_numpy()
+            root, first_seen = np.unique(numbers, return_index=True)
+            a, b = numbers.reshape(2, -1)
+            # Hang each edge's higher root under its lower one, flatten the trees, and repeat.
             while (root[a] != root[b]).any():
                 np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
                 while (root[root] != root).any():
                     root = root[root]
-            nodes = numbering.size().index.to_frame(index=False)
+            nodes = ends.iloc[first_seen]
             yield nodes.assign(root=nodes["node"].to_numpy()[root])
 
     return link

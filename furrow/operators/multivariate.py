@@ -29,6 +29,35 @@ _COMPONENT_SCHEMA = pa.schema(
 )
 
 
+def _selection_path(k: int) -> str:
+    """SQL for the accepted steps, as ``chosen`` position and ``sse``, in a row of moments.
+
+    The fold's state ``s`` holds the steps so far and the cross products ``m`` swept on them.
+    """
+    sse, total = f"s.m[{k}][{k}]", f"products[{k}][{k}]"
+    start = f"named_struct('m', products, 'chosen', array(-1), 'sse', array({total}))"
+
+    # What each candidate would leave of the error; null if it has nothing to add.
+    spent = f"""array_contains(s.chosen, j) OR lows[j] = highs[j]
+        OR s.m[j][j] <= {_EXPLAINED} * products[j][j]"""
+    left = f"greatest({sse} - pow(s.m[j][{k}], 2) / s.m[j][j], 0)"
+    trials = f"transform(sequence(0, {k - 1}), j -> IF({spent}, NULL, {left}))"
+
+    # Given those trials as t: the first of the best, and whether it is worth a parameter.
+    best = f"int(array_position(transform(t, e -> e <= array_min(t) * (1 + {_TIE})), true)) - 1"
+    worthwhile = f"{sse} >= {_TIE} * {total} AND array_min(t) < {sse} * exp(-2 / rows_used)"
+    extended = f"""named_struct(
+        'm', {sweep_sql("s.m", f"array({best})")},
+        'chosen', array_append(s.chosen, {best}),
+        'sse', array_append(s.sse, array_min(t)))"""
+
+    return f"""aggregate(
+        sequence(1, {k}),
+        {start},
+        (s, step) -> transform(array({trials}), t -> IF({worthwhile}, {extended}, s))[0],
+        s -> zip_with(s.chosen, s.sse, (j, e) -> named_struct('chosen', j, 'sse', e)))"""
+
+
 def forward_selection(
     df: DataFrame, target: str, candidates: Sequence[str], by: Sequence[str], min_rows: int
 ) -> DataFrame:
@@ -39,37 +68,17 @@ def forward_selection(
     group's cross products. Groups with a constant target or too few complete rows are left out.
     """
     k = len(candidates)
-    sse, total = f"s.m[{k}][{k}]", f"products[{k}][{k}]"
-    trials = f"""
-        transform(sequence(0, {k - 1}), j -> IF(
-            array_contains(s.chosen, j) OR lows[j] = highs[j]
-                OR s.m[j][j] <= {_EXPLAINED} * products[j][j],
-            NULL,
-            greatest({sse} - pow(s.m[j][{k}], 2) / s.m[j][j], 0)))"""
-    best = f"int(array_position(transform(t, e -> e <= array_min(t) * (1 + {_TIE})), true)) - 1"
-    path = f"""
-        aggregate(
-            sequence(1, {k}),
-            named_struct('m', products, 'chosen', array(-1), 'sse', array({total})),
-            (s, step) -> transform(array({trials}), t -> IF(
-                {sse} >= {_TIE} * {total} AND array_min(t) < {sse} * exp(-2 / rows_used),
-                named_struct(
-                    'm', {sweep_sql("s.m", f"array({best})")},
-                    'chosen', array_append(s.chosen, {best}),
-                    'sse', array_append(s.sse, array_min(t))),
-                s))[0],
-            s -> zip_with(s.chosen, s.sse, (j, e) -> named_struct('chosen', j, 'sse', e)))"""
     return (
         moments(df, [*candidates, target], by)
         .filter(f"rows_used >= {min_rows} AND lows[{k}] < highs[{k}]")
-        .selectExpr("*", f"posexplode({path}) AS (step_no, step)")
+        .selectExpr("*", f"posexplode({_selection_path(k)}) AS (step_no, step)")
         .select(
             *by,
             "step_no",
             F.get(F.lit(list(candidates)), "step.chosen").alias("factor"),
             F.col("rows_used").alias("n"),
             "step.sse",
-            F.expr(f"1 - step.sse / {total} AS r_squared"),
+            F.expr(f"1 - step.sse / products[{k}][{k}] AS r_squared"),
         )
     )
 

@@ -99,11 +99,13 @@ def _sorted_parts(df: DataFrame, order_by: Order, by: Sequence[str]) -> DataFram
     return materialize(sort_rows(df, [*by, *order_by]).withColumns(marks))
 
 
-def _with_carry(parts: DataFrame, weight: Column) -> DataFrame:
-    """Add the group's weight in earlier parts and in all, and its first slot in this part.
+def _with_carry(df: DataFrame, order_by: Order, by: Sequence[str], weight: Column) -> DataFrame:
+    """The sorted parts, with each group's weight in earlier parts and in all, and its first slot.
 
-    These windows see one summary row per part, whatever the size of the group.
+    These windows see one summary row per part, whatever the size of the group. Without groups
+    there are no more summaries than partitions, so they are safe to broadcast.
     """
+    parts = _sorted_parts(df, order_by, by)
     group = Window.partitionBy("_group").orderBy("_part")
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     summaries = parts.groupBy("_group", "_part").agg(
@@ -115,7 +117,7 @@ def _with_carry(parts: DataFrame, weight: Column) -> DataFrame:
             "_whole": F.sum("_weight").over(whole),
         }
     )
-    return parts.join(carries, ["_group", "_part"])
+    return parts.join(carries if by else F.broadcast(carries), ["_group", "_part"])
 
 
 def number_rows(
@@ -128,17 +130,13 @@ def number_rows(
     """Number the rows of each group from 1, and optionally give the group's size."""
     sizes = [F.col("_whole").alias(size_name)] if size_name else []
     number = F.expr("_carry + (_slot - _first_slot) + 1").alias(name)
-    return _with_carry(_sorted_parts(df, order_by, by), F.lit(1)).select(
-        *df.columns, number, *sizes
-    )
+    return _with_carry(df, order_by, by, F.lit(1)).select(*df.columns, number, *sizes)
 
 
-def running_total(
-    df: DataFrame, count: str, order_by: Order, by: Sequence[str] = ()
-) -> DataFrame:
+def running_total(df: DataFrame, count: str, order_by: Order, by: Sequence[str] = ()) -> DataFrame:
     """Add ``running_total`` and ``group_total`` of a column of counts."""
     part = Window.partitionBy("_group", "_part").orderBy("_slot")
-    return _with_carry(_sorted_parts(df, order_by, by), F.col(count)).select(
+    return _with_carry(df, order_by, by, F.col(count)).select(
         *df.columns,
         (F.col("_carry") + F.sum(count).over(part)).alias("running_total"),
         F.col("_whole").alias("group_total"),

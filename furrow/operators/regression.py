@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.distributions import f_probability, t_probability
 from furrow.functions.matrices import dot_sql, sweep_sql, symmetric_sql
+from furrow.operators.columns import computed_once
 from furrow.operators.correlation import PERFECT_FIT, column_pairs
 
 # Predictors whose variance inflation exceeds this count as collinear.
@@ -64,7 +65,7 @@ def _solve(summary: DataFrame, k: int, max_inflation: float) -> DataFrame:
         .otherwise("degenerate")
     )
     return (
-        summary.selectExpr("*", f"explode(array({sweep_sql('products', each)})) AS swept")
+        computed_once(summary, "swept", F.expr(sweep_sql("products", each)))
         .selectExpr("*", f"transform({each}, j -> swept[j][j] * products[j][j]) AS inflations")
         .withColumn("status", status)
         .selectExpr(

@@ -19,7 +19,7 @@ from furrow.operators.ordering import top_rows
 
 _SUMS = ("w", "x", "y", "xx", "yy", "xy")
 # A task weights this many rows at a time, and hands on its sums after this many Arrow batches.
-_BLOCK_ROWS = 2048
+_BLOCK_ROWS = 256
 _BATCHES_PER_FLUSH = 50
 
 
@@ -44,22 +44,25 @@ def _replicate_summer(
     It is a closure so that it travels with the task, and executors need not import this package.
     """
     poisson_cdf = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
-    poisson = np.searchsorted(poisson_cdf, (np.arange(2**16) + 0.5) / 2**16).astype(float)
-    offsets = pd.util.hash_array(np.arange(1, replicates + 1, dtype=np.uint64))
-
-    def weighted_sums(rows: pd.DataFrame) -> np.ndarray:
-        streams = offsets[:, None] + rows["_identity"].to_numpy().view(np.uint64)
-        draws = pd.util.hash_array(streams.ravel()) >> np.uint64(48)
-        present = rows[factors].notna().to_numpy()
-        x, y = rows[factors].fillna(0).to_numpy(float), present * rows[[target]].to_numpy(float)
-        terms = np.stack([present, x, y, x * x, y * y, x * y], axis=2).reshape(len(rows), -1)
-        return poisson[draws].reshape(streams.shape) @ terms
+    poisson = np.searchsorted(poisson_cdf, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
+    # Each 64-bit hash of a row yields four 16-bit draws.
+    offsets = pd.util.hash_array(np.arange(math.ceil(replicates / 4), dtype=np.uint64))
+
+    def weighted_sums(identities: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        draws = pd.util.hash_array((identities[:, None] + offsets).ravel()).view(np.uint16)
+        weights = poisson.take(draws).reshape(len(identities), -1)[:, :replicates]
+        present = ~np.isnan(x)
+        x, y = np.where(present, x, 0), present * y
+        terms = np.stack([present, x, y, x * x, y * y, x * y], axis=2)
+        return weights.T.astype(float) @ terms.reshape(len(identities), -1)
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for several in batched(batches, _BATCHES_PER_FLUSH):
             for key, rows in pd.concat(several).groupby(by):
-                starts = range(0, len(rows), _BLOCK_ROWS)
-                sums = sum(weighted_sums(rows.iloc[at : at + _BLOCK_ROWS]) for at in starts)
+                identities = rows["_identity"].to_numpy().view(np.uint64)
+                columns = identities, rows[factors].to_numpy(float), rows[[target]].to_numpy(float)
+                blocks = (np.array_split(c, math.ceil(len(rows) / _BLOCK_ROWS)) for c in columns)
+                sums = sum(map(weighted_sums, *blocks))
                 labels = dict(zip(by, key), replicate=np.arange(replicates, dtype=np.int32))
                 yield pd.DataFrame(labels | dict(zip(sum_names, sums.T)))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.numbers import parse_number, percent_change, safe_ratio
 from furrow.functions.text import fold_key, nth_token
-from furrow.operators.columns import require_columns
+from furrow.operators.columns import computed_once, require_columns
 from furrow.operators.filters import slice_rows
 from furrow.operators.joins import join_ignore_case
 from furrow.operators.ordering import first_rows, skip_leading, sort_rows
@@ -42,7 +42,7 @@ def county_estimates(wide: DataFrame, indicator: WideIndicator, years: Sequence[
     counties = skip_leading(wide.dropna(subset=["state_code"]), 1, ["line_no"], ["state_code"])
     name = F.nullif(F.regexp_replace(F.trim("area_name"), _AREA_SUFFIX, ""), F.lit(""))
     ids = ["line_no", "fips", "state_code", "county_name"]
-    rows = _yearly_estimates(counties.withColumn("county_name", name), indicator, ids, years)
+    rows = _yearly_estimates(computed_once(counties, "county_name", name), indicator, ids, years)
     return rows.select("line_no", "census_year", "fips", "state_code", "county_name", "estimate")
 
 

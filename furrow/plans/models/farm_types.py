@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.operators.clustering import MAX_DIMENSIONS, k_means
+from furrow.operators.clustering import k_means
 from furrow.operators.filters import slice_rows
-from furrow.operators.ordering import distinct_values
-from furrow.operators.summaries import group_mean
 from furrow.plans.facts.direct import load_facts
 from furrow.runtime import materialize
 from furrow.scope import Scope
@@ -16,26 +14,30 @@ from furrow.sources.inputs import Inputs
 from furrow.sources.store import open_store
 
 
-def county_profiles(facts: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Each county's ``profile`` of commodity shares, and the commodity at each of its positions."""
-    figures = facts.filter("commodity IS NOT NULL AND amount > 0")
-    names = distinct_values(figures, ["commodity"]).take(MAX_DIMENSIONS + 1)
-    if len(names) > MAX_DIMENSIONS:
-        raise ValueError(f"profiles cannot hold more than {MAX_DIMENSIONS} commodities")
-    commodities = [row.commodity for row in names]
-    amounts = F.map_from_entries(F.collect_list(F.struct("commodity", "amount")))
-    profiles = (
-        figures.groupBy("fips")
-        .agg(amounts.alias("amounts"), F.lit(commodities).cast("array<string>").alias("names"))
-        .selectExpr("*", "transform(names, name -> coalesce(amounts[name], 0D)) AS dense")
-        .selectExpr("*", "aggregate(dense, 0D, (total, amount) -> total + amount) AS total")
-        .selectExpr(
-            "fips",
-            "size(amounts) AS commodity_count",
-            "zip_with(dense, array_repeat(total, size(dense)), (a, t) -> a / t) AS profile",
-        )
+def county_profiles(facts: DataFrame) -> DataFrame:
+    """Each county's ``profile``, which maps a commodity to its share of one year's amounts."""
+    amounts = F.map_from_entries(F.sort_array(F.collect_list(F.struct("commodity", "amount"))))
+    return (
+        facts.filter("commodity IS NOT NULL AND amount > 0")
+        .groupBy("fips")
+        .agg(amounts.alias("amounts"), F.sum("amount").alias("total"))
+        .selectExpr("fips", "transform_values(amounts, (_, amount) -> amount / total) AS profile")
+    )
+
+
+def mean_profiles(clusters: DataFrame, kinds: int) -> DataFrame:
+    """Each cluster's number of counties, and its mean share of every commodity."""
+    sums = [F.expr(f"sum(IF(cluster_no = {no}, share, 0D))") for no in range(1, kinds + 1)]
+    totals = (
+        clusters.select("cluster_no", F.explode("profile").alias("commodity", "share"))
+        .groupBy("commodity")
+        .agg(F.array(*sums).alias("sums"))
+        .selectExpr("commodity", "posexplode(sums) AS (index, total)")
+        .withColumn("cluster_no", F.col("index") + 1)
+    )
+    return totals.join(clusters.groupBy("cluster_no").count(), "cluster_no").selectExpr(
+        "cluster_no", "count AS county_count", "commodity", "total / count AS mean_share"
     )
-    return materialize(profiles), commodities
 
 
 def county_profile_clusters(
@@ -52,10 +54,7 @@ def county_profile_clusters(
     """
     inputs = Inputs(spark, input_dir, scope)
     facts = load_facts(inputs, ["census_year", "fips", "commodity", "amount"])
-    profiles, commodities = county_profiles(slice_rows(facts, "census_year", scope.current_year))
-    clusters = k_means(profiles, "fips", "profile", kinds)
-    named = F.arrays_zip(F.lit(commodities).cast("array<string>"), "profile")
-    shares = clusters.select("cluster_no", F.inline(named).alias("commodity", "share"))
-    means = group_mean(shares, ["cluster_no", "commodity"], "share", "mean_share", "county_count")
-    open_store(spark, output_dir).save(means, "cluster_profiles")
-    return clusters.select("fips", "commodity_count", "cluster_no", "distance")
+    profiles = county_profiles(slice_rows(facts, "census_year", scope.current_year))
+    clusters = k_means(materialize(profiles), "fips", "profile", kinds)
+    open_store(spark, output_dir).save(mean_profiles(clusters, kinds), "cluster_profiles")
+    return clusters.selectExpr("fips", "size(profile) AS commodity_count", "cluster_no", "distance")

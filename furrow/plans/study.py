@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +49,22 @@ RESULTS = [
     *("commodity_value_maps", "factor_maps"),
 ]
 
-Stage = Callable[[Inputs, TableStore], object]
+
+@dataclass
+class Stage:
+    """A step of the study and the tables that it saves; ``{0}`` and ``{1}`` stand for the years."""
+
+    save: Callable[[Inputs, TableStore], object]
+    tables: list[str]
+
+    def run(self, inputs: Inputs, store: TableStore) -> None:
+        """Save the tables, unless all of them are finished and up to date."""
+        names = [name.format(*inputs.scope.years) for name in self.tables]
+        if all(map(store.has, names)):
+            log.info("up to date: %s", ", ".join(names))
+        else:
+            self.save(inputs, store)
+            log.info("saved: %s", ", ".join(names))
 
 
 def _indicators(inputs: Inputs, store: TableStore) -> None:
@@ -56,8 +72,8 @@ def _indicators(inputs: Inputs, store: TableStore) -> None:
     store.save(sort_rows(panel, ["indicator", "-census_year", "line_no"]), "indicator_panel")
 
 
-def _cleaning(name: str, inputs: Inputs, store: TableStore) -> None:
-    store.save(cleaning_tables(inputs.table("census_raw"), inputs.table("counties"))[name], name)
+def _cleaning(inputs: Inputs, store: TableStore) -> None:
+    store.save_all(cleaning_tables(inputs.table("census_raw"), inputs.table("counties")))
 
 
 def _combined(inputs: Inputs, store: TableStore) -> None:
@@ -76,7 +92,7 @@ def _facts(inputs: Inputs, store: TableStore) -> None:
     save_facts(store.load("census_combined"), store)
 
 
-def _change_report(inputs: Inputs, store: TableStore) -> None:
+def _report(inputs: Inputs, store: TableStore) -> None:
     save_change_report(store.load("dollar_facts"), inputs.scope, store)
 
 
@@ -97,24 +113,23 @@ def _factor_maps(inputs: Inputs, store: TableStore) -> None:
     save_factor_maps(changes, inputs.table("county_vertices"), store)
 
 
-# Each stage under the name of the table that it saves last. The stages of one phase run side by
-# side, and read only the sources and the tables of earlier phases.
-PHASES: list[dict[str, Stage]] = [
-    {
-        "weather_panel": save_weather_panel,
-        "indicator_panel": _indicators,
-        "census_clean": partial(_cleaning, "census_clean"),
-        "census_suppressed": partial(_cleaning, "census_suppressed"),
-        "county_labels": save_base_map,
-    },
-    {"census_combined": _combined},
-    {"dollar_facts": _facts},
-    {"commodity_change_report": _change_report, "county_changes": _changes},
-    {
-        "commodity_driver_report": _models,
-        "commodity_value_maps": _value_maps,
-        "factor_maps": _factor_maps,
-    },
+# The stages of one phase run side by side, and read only the sources and earlier phases' tables.
+PHASES = [
+    [
+        Stage(save_weather_panel, ["weather_failures", "weather_panel"]),
+        Stage(_indicators, ["indicator_panel"]),
+        Stage(_cleaning, ["census_suppressed", "census_clean"]),
+        Stage(save_base_map, ["county_outlines", "county_labels"]),
+    ],
+    [Stage(_combined, ["census_combined"])],
+    [Stage(_facts, ["dollar_duplicates", "dollar_facts"])],
+    [Stage(_changes, ["county_changes"])],
+    [
+        Stage(_report, ["commodity_totals_{0}", "commodity_totals_{1}", "commodity_change_report"]),
+        Stage(_models, ["change_correlations", "commodity_models", "commodity_driver_report"]),
+        Stage(_value_maps, ["commodity_value_maps"]),
+        Stage(_factor_maps, ["factor_legends", "factor_maps"]),
+    ],
 ]
 
 
@@ -129,16 +144,8 @@ def full_study_run(
     inputs = Inputs(spark, input_dir, scope)
     inputs.validate(SOURCES)
     store = open_store(spark, output_dir, tag=inputs.fingerprint(SOURCES))
-
-    def run(name: str, stage: Stage) -> None:
-        if store.has(name):
-            log.info("%s is up to date", name)
-        else:
-            stage(inputs, store)
-            log.info("%s is saved", name)
-
     for phase in PHASES:
-        concurrently(spark, *(partial(run, name, stage) for name, stage in phase.items()))
+        concurrently(spark, *(partial(stage.run, inputs, store) for stage in phase))
 
     def size(table: DataFrame) -> DataFrame:
         return table.selectExpr("count(*) AS row_count", f"{len(table.columns)} AS column_count")

@@ -14,7 +14,7 @@ from furrow.operators.profiles import require_unique
 from furrow.operators.reshape import pad_panel
 from furrow.plans.weather.measures import WEATHER
 from furrow.plans.weather.responses import census_year_records, station_means
-from furrow.runtime import concurrently, materialize, materialize_counting, spread
+from furrow.runtime import concurrently, materialize, materialize_counting
 from furrow.scope import Scope
 from furrow.sources.inputs import Inputs
 from furrow.sources.payloads import ingest_by_key, latest_usable
@@ -35,7 +35,8 @@ def filled_panel(observed: DataFrame) -> DataFrame:
 
 
 def _load_parsed(inputs: Inputs) -> DataFrame:
-    parsed = census_year_records(spread(inputs.table("weather_responses")), inputs.scope.years)
+    responses = inputs.table("weather_responses", spread_out=True)
+    parsed = census_year_records(responses, inputs.scope.years)
     return parsed.select("fips", "response_id", "results", "failure")
 
 

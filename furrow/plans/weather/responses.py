@@ -12,7 +12,6 @@ from furrow.functions.text import compose_text, year_of
 from furrow.operators.ordering import first_rows
 from furrow.operators.reshape import pivot_mean
 from furrow.plans.weather.measures import DATATYPES
-from furrow.runtime import spread
 from furrow.scope import Scope
 from furrow.sources.inputs import Inputs
 from furrow.sources.payloads import flatten_json, ingest_by_key, parse_payloads
@@ -75,7 +74,8 @@ def weather_fetch_failures(
 ) -> DataFrame:
     """List the counties without any usable response, with the reason and the request to repeat."""
     inputs = Inputs(spark, input_dir, scope)
-    parsed = parse_payloads(spread(inputs.table("weather_responses")), "payload", VALUE_SCHEMA)
+    responses = inputs.table("weather_responses", spread_out=True)
+    parsed = parse_payloads(responses, "payload", VALUE_SCHEMA)
     _, failed = ingest_by_key(inputs.table("counties"), parsed, "fips", "response_id")
     dates = f"startdate={scope.base_year}-01-01&enddate={scope.current_year}-12-31"
     request = compose_text(f"locationid=FIPS:%d&limit={PAGE_SIZE}&{dates}", "fips")

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from furrow.operators.columns import computed_once
 from furrow.runtime import spread
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -24,12 +25,8 @@ def _with_fields(df: DataFrame, line: str, name: str) -> DataFrame:
     text = F.col(line)
     stripped = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     matches = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1)
-    # Filters are not pushed through a generator, so each line is matched once.
-    return (
-        df.withColumn(line, stripped)
-        .withColumn(name, F.explode(F.array(matches)))
-        .withColumn(name, F.when(F.array_join(name, ",") == text, F.col(name)))
-    )
+    matched = computed_once(df.withColumn(line, stripped), name, matches)
+    return matched.withColumn(name, F.when(F.array_join(name, ",") == text, F.col(name)))
 
 
 def unquote(field: Column) -> Column:

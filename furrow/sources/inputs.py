@@ -17,19 +17,23 @@ from furrow.errors import SchemaError
 from furrow.functions.numbers import finite
 from furrow.functions.text import fold_key
 from furrow.operators.columns import columns_of_type
-from furrow.runtime import concurrently
+from furrow.operators.filters import slice_rows
+from furrow.operators.joins import keep_entities_in
+from furrow.runtime import concurrently, spread
 from furrow.scope import Scope
 from furrow.sources.schemas import INDICATORS, SCHEMAS
 
 _WIDE_TABLES = {indicator.table: indicator for indicator in INDICATORS.values()}
 
-# The column by which each table is narrowed to one state. Weather follows the county list.
+# The column by which each table is narrowed to one state.
 _STATE_COLUMNS = {
     "census_raw": "state_name",
     "counties": "state_fips",
     "county_vertices": "state_fips",
     "population_wide": "state_code",
     "unemployment_wide": "state_code",
+    "weather_responses": "fips",
+    "station_readings": "fips",
 }
 
 
@@ -51,21 +55,29 @@ class Inputs:
         """Where a table lies; it may be one file or a folder of files."""
         return f"{self.folder}/{name}.parquet"
 
-    def table(self, name: str, as_stored: bool = False) -> DataFrame:
+    def table(self, name: str, as_stored: bool = False, spread_out: bool = False) -> DataFrame:
         """A source table, with stored NaN and infinity as null.
 
         The declared schema is used, which saves a look at the files, unless the columns are wanted
-        ``as_stored`` or depend on the years published.
+        ``as_stored`` or depend on the years published. Ask for it ``spread_out`` before costly
+        per-row work.
         """
         reader = self.spark.read
         if not as_stored and name not in _WIDE_TABLES:
             reader = reader.schema(SCHEMAS[name])
-        df = reader.parquet(self.path(name))
-        if self.scope.state is not None and name in _STATE_COLUMNS:
-            column = _STATE_COLUMNS[name]
-            compared = fold_key if column == "state_name" else lambda code: code
-            df = df.filter(compared(F.col(column)) == compared(F.lit(self._state[column])))
-        return without_nan(df)
+        df = without_nan(reader.parquet(self.path(name)))
+        return self.in_scope(spread(df) if spread_out else df, name)
+
+    def in_scope(self, df: DataFrame, name: str) -> DataFrame:
+        """Those rows of the named table, stored or streamed, that belong to the scope's state."""
+        column = _STATE_COLUMNS.get(name)
+        if self.scope.state is None or column is None:
+            return df
+        if column == "fips":
+            return keep_entities_in(df, [column], self.table("counties")).select(*df.columns)
+        if column == "state_name":
+            return df.filter(fold_key(column) == fold_key(F.lit(self._state[column])))
+        return slice_rows(df, column, self._state[column])
 
     def load_all(self, *loaders: Callable[[Inputs], Any]) -> list[Any]:
         """Call several loaders side by side, so that none waits for another's file listings."""

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from furrow.operators.columns import computed_once
 from furrow.operators.joins import keep_entities_in
 from furrow.operators.ordering import first_rows
 
@@ -26,19 +27,18 @@ def parse_payloads(df: DataFrame, payload: str, record_schema: str) -> DataFrame
     # One element that is no object voids the typed array, so such arrays are read piece by piece.
     pieces = F.from_json(payload, "results array<string>", _STRICT_JSON)["results"]
     salvaged = F.transform(pieces, lambda piece: F.from_json(piece, record_schema, _STRICT_JSON))
-    is_object = F.expr("_whole <=> true AND _body IS NOT NULL")
+    is_object = F.expr("_json._whole <=> true AND _json._body IS NOT NULL")
     failure = (
         F.when(F.array_size("results") > 0, None)
         .when(is_object, "no_results")
         .when(F.trim(payload) != "", "malformed")
         .otherwise("no_payload")
     )
-    # Filters are not pushed through a generator, so each payload is parsed once.
     return (
-        df.select("*", F.inline(F.array(F.from_json(envelope, layout, _STRICT_JSON))))
-        .withColumn("results", F.when(is_object, F.coalesce("_body.results", salvaged)))
+        computed_once(df, "_json", F.from_json(envelope, layout, _STRICT_JSON))
+        .withColumn("results", F.when(is_object, F.coalesce("_json._body.results", salvaged)))
         .withColumn("failure", failure)
-        .drop("_body", "_whole")
+        .drop("_json")
     )
 
 

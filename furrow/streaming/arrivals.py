@@ -30,12 +30,12 @@ def read_arrivals(
         pieces = f"arrivals/{name}-{zlib.crc32(repr(list(columns)).encode()):08x}"
         if not store.has(pieces):
             files = BATCHES * spark.sparkContext.defaultParallelism
-            rows = inputs.table(name).select(*columns)
-            store.save(rows.repartition(files, *rows.columns), pieces)
+            rows = Inputs(spark, inputs.folder).table(name).select(*columns)
+            store.save(rows.repartition(files), pieces)
         path = store.path(pieces)
     per_batch = min(max(folders.count(spark, f"{path}/[^_.]*") // BATCHES, 1), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch)
-    return without_nan(reader.parquet(path).select(*columns))
+    return inputs.in_scope(without_nan(reader.parquet(path).select(*columns)), name)
 
 
 def catch_up(

@@ -36,7 +36,7 @@ def test_a_payload_is_parsed_once_even_under_a_filter(spark, sample_dir):
 
 
 def test_groups_are_cut_before_the_shuffle(spark):
-    df = spark.range(0, 100, numPartitions=4).selectExpr("id", "id % 2 AS a", "id % 3 AS b")
+    df = spark.range(0, 10_000, numPartitions=4).selectExpr("id", "id % 2 AS a", "id % 3 AS b")
     assert re.search(r"Exchange.*\n.*Partial", plan_of(top_rows(df, 500, ["id"], ["a", "b"])))
 
 

@@ -1,5 +1,7 @@
 """Every job that SQL can state returns what its statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from furrow import jobs
@@ -8,9 +10,22 @@ from tests.awkward import awkward_tables, write_tables
 from tests.comparison import assert_same_rows, stated
 
 
+@pytest.fixture(scope="module")
+def results(spark, input_dir, request):
+    """The selected jobs' results. On small tables a job mostly waits, so several run at once."""
+    cases = (item for item in request.session.items if "results" in item.fixturenames)
+    names = dict.fromkeys(case.callspec.params["name"] for case in cases)
+
+    def run(name: str):
+        return getattr(jobs, name)(spark, input_dir).toArrow()
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 @pytest.mark.parametrize("name", [name for name in jobs.__all__ if has_statement(name)])
-def test_job_matches_its_statement(spark, input_dir, name):
-    assert_same_rows(getattr(jobs, name)(spark, input_dir).toArrow(), stated(name, input_dir))
+def test_job_matches_its_statement(results, input_dir, name):
+    assert_same_rows(results[name].result(), stated(name, input_dir))
 
 
 @pytest.mark.parametrize(

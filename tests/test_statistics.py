@@ -121,7 +121,9 @@ def test_logistic_regression_of_separable_and_constant_features(spark):
     "values", [[0.1] * 9, [0.3, 0.1] * 7, [0.1, 0.5, 0.9], [0.1] * 400 + [0.5, 0.6, 0.8, 0.9]]
 )
 def test_few_distinct_points_get_a_cluster_each(frame, values):
-    points = frame("id int, v array<double>", [(i, [v, 1 - v]) for i, v in enumerate(values)])
+    points = frame(
+        "id int, v map<string, double>", enumerate({"a": v, str(v): 0.1} for v in values)
+    )
     order = list(dict.fromkeys(values))
     expected = [(i, order.index(v) + 1, 0) for i, v in enumerate(values)]
     assert rows(k_means(points, "id", "v", 5).drop("v")) == close(expected)

@@ -72,7 +72,9 @@ def test_split_values_are_read_alone_and_vanish_on_a_rerun(frame, store):
 
 
 def test_csv_keeps_awkward_text(frame, store):
-    texts = [" outer ", 'a,"b"\\', "two\nlines", "NA", "001", "é🥛", "#x", "\tx", None]
+    texts = [
+        " outer ", 'a,"b"\\', "two\nlines", "c\rr", "cr\r\nlf", "NA", "001", "é🥛", "#x", "\tx", None
+    ]
     moment = datetime(2020, 1, 2, 3, 4, 5, 678901)
     df = frame("text string, id long, at timestamp", [(t, 2**62 + 1, moment) for t in texts])
     assert rows(store.save_csv(df, "t")) == rows(store.load("t")) == rows(df)

@@ -27,7 +27,7 @@ def test_a_stopped_study_resumes_and_follows_its_sources(spark, tmp_path, monkey
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setitem(study.PHASES[3], "county_changes", stop_in_mid_write)
+        patch.setattr(study.PHASES[3][0], "save", stop_in_mid_write)
         jobs.full_study_run(spark, sources, store.root)
     finished = store.paths()
     assert "dollar_facts" in finished and "county_changes" not in finished
@@ -60,6 +60,15 @@ def test_one_state_is_studied_as_if_it_were_alone(spark, awkward_dir, tmp_path):
     assert_results(open_store(spark, tmp_path / "out"), write_tables(alone, tmp_path / "alone"))
 
 
+@pytest.mark.parametrize("name", ["weather_base_cohort", "stream_weather_panel"])
+def test_weather_follows_the_state_of_its_county(spark, awkward_dir, name):
+    listed = {c["fips"] for c in awkward_tables()["counties"] if c["state_fips"] == "02"}
+    everywhere = stated(name, awkward_dir)
+    expected = everywhere.filter([fips in listed for fips in everywhere["fips"].to_pylist()])
+    result = getattr(jobs, name)(spark, awkward_dir, scope=Scope(state="02"))
+    assert_same_rows(result.toArrow(), expected)
+
+
 def test_other_years_can_be_compared(spark, awkward_dir, tmp_path):
     tables = awkward_tables()
     for line in tables["census_raw"]:
