@@ -30,18 +30,9 @@ def map_layers(regions: DataFrame, values: DataFrame, key: str, layer: str) -> D
     return drawn.join(values, [layer, key], "full").fillna(False, ["has_outline"])
 
 
-def shading(value: Column, scheme: ClassScheme, colours: Sequence[str]) -> list[Column]:
-    """A value's ``class_code``, ``class_label`` and ``colour``.
-
-    A missing value and one that fits no class have a label of their own, but no code or colour.
-    """
-    code = bin_ranges(value, scheme)
-    unclassed = F.when(value.isNull(), NO_DATA).otherwise(OUT_OF_RANGE)
-    return [
-        code.alias("class_code"),
-        F.coalesce(label_codes(code, scheme.labels), unclassed).alias("class_label"),
-        label_codes(code, colours).alias("colour"),
-    ]
+def label_or_reason(label: Column, value: Column) -> Column:
+    """A class label or, for a value without class, whether it is missing or out of range."""
+    return F.coalesce(label, F.when(value.isNull(), NO_DATA).otherwise(OUT_OF_RANGE))
 
 
 def choropleth_table(
@@ -53,9 +44,15 @@ def choropleth_table(
     scheme: ClassScheme,
     colours: Sequence[str],
 ) -> DataFrame:
-    """The :func:`map_layers` of one measure, with its :func:`shading`."""
+    """The :func:`map_layers` of a measure, with ``class_code``, ``class_label`` and ``colour``."""
     layers = map_layers(regions, values.select(layer, key, measure), key, layer)
-    return layers.select("*", *shading(F.col(measure), scheme, colours))
+    value, code = F.col(measure), F.col("class_code")
+    return layers.withColumn("class_code", bin_ranges(value, scheme)).withColumns(
+        {
+            "class_label": label_or_reason(label_codes(code, scheme.labels), value),
+            "colour": label_codes(code, colours),
+        }
+    )
 
 
 def legend_entries(scheme: ClassScheme, colours: Sequence[str], unclassed: bool = False) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.runtime import materialize, shuffle_width
+from furrow.runtime import shuffle_width
 
 # Names up to this length are looked up by deletions, and longer ones by pieces.
 SHORT_NAME = 24
@@ -56,8 +56,10 @@ def close_spellings(
         return _by_deletions(short, col, max_edits).union(_by_pieces(long, col, max_edits, slack))
 
     edits = F.levenshtein(col, "known_name", max_edits)
+    # Spark's size estimates overlook how the keys multiply rows, so neither side may be broadcast.
     return (
-        materialize(keyed(names, max_edits))
+        keyed(names, max_edits)
+        .hint("merge")
         .join(keyed(known, 0).withColumnRenamed(col, "known_name"), [*by, "lookup"])
         .select(*by, col, "known_name", edits.alias("edits"))
         .filter("edits >= 0")

@@ -14,7 +14,7 @@ from furrow.operators.ordering import first_rows
 from furrow.operators.reshape import union_by_name
 from furrow.plans.census.cleaning import NAME_KEY, name_keys
 from furrow.runtime import concurrently, materialize
-from furrow.sources.csv_text import record_lines, unquote, with_headers
+from furrow.sources.csv_text import field_text, record_lines, with_headers
 from furrow.sources.inputs import Inputs
 from furrow.sources.schemas import CENSUS_HEADERS
 from furrow.sources.store import TableStore, open_store
@@ -40,37 +40,39 @@ def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _with_layout(files: DataFrame) -> DataFrame:
+    """Add each file's ``layout``: its ``width``, and the census fields' ``positions`` or -1."""
+    folded = F.transform("headers", F.lower)
+    wanted = F.lit([header.lower() for header in CENSUS_HEADERS.values()])
+    positions = F.transform(wanted, lambda name: F.array_position("folded", name).cast("int") - 1)
+    layout = F.struct(positions.alias("positions"), F.array_size("folded").alias("width"))
+    return with_headers(files, "csv_text").withColumn("folded", folded).withColumn("layout", layout)
+
+
 def checked_lines(files: DataFrame) -> DataFrame:
     """One row per record line of each file, with its ``status`` and the 21 census fields.
 
     Fields are found by header, whatever its case and position. A line is ``bad_quotes``,
     ``field_count``, ``bad_year`` or ``ok``. Only ok lines have fields; the others keep their text.
     """
-    folded = F.transform("headers", lambda header: F.lower(header))
-    wanted = F.lit([header.lower() for header in CENSUS_HEADERS.values()])
-    positions = F.transform(wanted, lambda name: F.array_position("folded", name).cast("int") - 1)
-    laid_out = (
-        with_headers(files, "csv_text")
-        .withColumn("folded", folded)
-        .withColumns({"positions": positions, "width": F.array_size("folded")})
-    )
-    lines = record_lines(laid_out, "csv_text", ["file_id", "received_at", "positions", "width"])
-    texts = {
-        name: unquote(F.expr(f"get(fields, positions[{index}])"))
-        for index, name in enumerate(CENSUS_HEADERS)
-    }
+    lines = record_lines(_with_layout(files), "file_id", "csv_text", ["received_at", "layout"])
+    in_order = F.transform("layout.positions", lambda at: field_text(F.get("fields", at)))
+    year = F.col("texts")[list(CENSUS_HEADERS).index("census_year")]
     status = (
         F.when(F.isnull("fields"), "bad_quotes")
-        .when(F.expr("NOT size(fields) <=> width"), "field_count")
-        .when(~texts["census_year"].rlike(r"^(?:[0-9]{4})?\z"), "bad_year")
+        .when(F.expr("NOT size(fields) <=> layout.width"), "field_count")
+        .when(~year.rlike(r"^(?:[0-9]{4})?\z"), "bad_year")
         .otherwise("ok")
     )
+    accepted = F.expr("transform(texts, text -> IF(status = 'ok' AND text != '', text, NULL))")
     return (
-        lines.withColumns(texts | {"status": status})
+        lines.withColumn("texts", in_order)
+        .withColumn("status", status)
+        .withColumn("texts", accepted)
         .selectExpr(
             *("file_id", "received_at", "file_line", "status"),
             "IF(status = 'ok', NULL, line_text) AS line_text",
-            *(f"IF(status = 'ok' AND {name} != '', {name}, NULL) AS {name}" for name in texts),
+            *(f"texts[{index}] AS {name}" for index, name in enumerate(CENSUS_HEADERS)),
         )
         .withColumn("census_year", F.col("census_year").cast("int"))
     )
@@ -114,10 +116,10 @@ def csv_header_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     text = F.col("text")
     contents = (
-        record_lines(named, "csv_text", ["names"])
+        record_lines(named, "file_id", "csv_text", ["names"])
         .filter("array_size(fields) = array_size(names)")
         .select(F.inline(F.arrays_zip("names", "fields")).alias("column_name", "field"))
-        .select("column_name", F.nullif(unquote(F.col("field")), F.lit("")).alias("text"))
+        .select("column_name", F.nullif(field_text(F.col("field")), F.lit("")).alias("text"))
         .groupBy("column_name")
         .agg(
             F.count(text).alias("filled_fields"),

@@ -55,7 +55,7 @@ def column_catalog(
     names = ["census_raw", *LOOKUP_TABLES]
 
     def describe(name: str) -> DataFrame:
-        return profiles.column_catalog(inputs.table(name, as_stored=True), first, last)
+        return profiles.column_catalog(inputs.table(name), first, last)
 
     catalogs = concurrently(spark, *(partial(describe, name) for name in names))
     return stack_named(dict(zip(names, catalogs)), "table_name")

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.numbers import parse_number, percent_change, safe_ratio
 from furrow.functions.text import fold_key, nth_token
-from furrow.operators.columns import computed_once, require_columns
+from furrow.operators.columns import computed_once
 from furrow.operators.filters import slice_rows
 from furrow.operators.joins import join_ignore_case
 from furrow.operators.ordering import first_rows, skip_leading, sort_rows
@@ -25,25 +25,20 @@ from furrow.sources.store import open_store
 _AREA_SUFFIX = r"(?: County(?:, [A-Z]{2})?|, [A-Z]{2})\z"
 
 
-def _yearly_estimates(
-    wide: DataFrame, indicator: WideIndicator, ids: Sequence[str], years: Sequence[int]
-) -> DataFrame:
-    """One row per line and ``census_year``, with that year's cell as a numeric ``estimate``."""
-    cols = [indicator.column(year) for year in years]
-    rows = unpivot_periods(wide, ids, cols, "estimate", "census_year")
-    if indicator.dtype == "string":
-        return rows.withColumn("estimate", parse_number("estimate"))
-    return rows
+def _as_number(cell: str, indicator: WideIndicator) -> Column:
+    return parse_number(cell) if indicator.dtype == "string" else F.col(cell)
 
 
 def county_estimates(wide: DataFrame, indicator: WideIndicator, years: Sequence[int]) -> DataFrame:
     """An indicator's county rows for the given years, without each state's leading total."""
-    require_columns(wide, ["line_no", "fips", "state_code", "area_name"])
     counties = skip_leading(wide.dropna(subset=["state_code"]), 1, ["line_no"], ["state_code"])
     name = F.nullif(F.regexp_replace(F.trim("area_name"), _AREA_SUFFIX, ""), F.lit(""))
-    ids = ["line_no", "fips", "state_code", "county_name"]
-    rows = _yearly_estimates(computed_once(counties, "county_name", name), indicator, ids, years)
-    return rows.select("line_no", "census_year", "fips", "state_code", "county_name", "estimate")
+    named = computed_once(counties, "county_name", name)
+    place = ["fips", "state_code", "county_name"]
+    cols = [indicator.column(year) for year in years]
+    rows = unpivot_periods(named, ["line_no", *place], cols, "cell", "census_year")
+    estimate = _as_number("cell", indicator).alias("estimate")
+    return rows.select("line_no", "census_year", *place, estimate)
 
 
 def load_indicators(inputs: Inputs) -> dict[str, DataFrame]:
@@ -78,21 +73,21 @@ def indicator_year_series(
     The years are those that the files have columns for. A county listed twice has its first line.
     """
     inputs = Inputs(spark, input_dir, scope)
-    series, all_years = [], set()
+    counties, years = inputs.table("counties").select("fips", "sqmi"), set()
     for name, indicator in INDICATORS.items():
         wide = first_rows(inputs.table(indicator.table), ["fips"], ["line_no"])
-        years = indicator.years_in(wide.columns)
-        estimates = _yearly_estimates(wide, indicator, ["fips"], years)
-        series.append(estimates.toDF("fips", "obs_year", name))
-        all_years.update(years)
-
-    panel = for_each_period(
-        inputs.table("counties"), "obs_year", range(min(all_years), max(all_years) + 1)
+        published = indicator.years_in(wide.columns)
+        by_year = ", ".join(f"{year}, {indicator.column(year)}" for year in published)
+        series = wide.selectExpr("fips", f"map({by_year}) AS {name}")
+        counties = counties.join(series, "fips", "left")
+        years.update(published)
+
+    cells = for_each_period(counties, "obs_year", sorted(years)).withColumns(
+        {name: F.expr(f"{name}[obs_year]") for name in INDICATORS}
+        | {"previous": F.expr("population[obs_year - 1]")}
     )
-    for estimates in series:
-        panel = panel.join(estimates, ["fips", "obs_year"], "left")
-    previous = F.lag("population").over(Window.partitionBy("fips").orderBy("obs_year"))
-    return panel.withColumn("previous", previous).select(
+    numbers = cells.withColumns({name: parse_number(name) for name in ("population", "previous")})
+    return numbers.select(
         *("fips", "obs_year", *INDICATORS),
         safe_ratio("population", "sqmi").alias("pop_density"),
         percent_change("previous", "population").alias("population_growth"),

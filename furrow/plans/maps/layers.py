@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.functions.classes import bin_ranges
 from furrow.functions.text import cast_key
-from furrow.operators.choropleth import choropleth_table, legend_entries, map_layers, shading
+from furrow.operators.choropleth import (
+    choropleth_table,
+    label_or_reason,
+    legend_entries,
+    map_layers,
+)
 from furrow.operators.columns import fill_numeric, null_count
 from furrow.operators.joins import match_merge
 from furrow.operators.ordering import sequence_key
@@ -42,20 +48,33 @@ def save_value_maps(changes: DataFrame, vertices: DataFrame, store: TableStore)
     return store.split_by_value(layers, "commodity", "commodity_value_maps")
 
 
+def factor_legends(spark: SparkSession) -> DataFrame:
+    """The six classes of each factor's map."""
+    legends = (
+        F.struct(
+            F.lit(name).alias("factor"), legend_entries(SCHEMES[name], COLOURS).alias("legend")
+        )
+        for name in FACTORS
+    )
+    return spark.tvf.inline(F.array(*legends)).select("factor", F.inline("legend"))
+
+
 def save_factor_maps(changes: DataFrame, vertices: DataFrame, store: TableStore) -> DataFrame:
     """Save the factors' legends and then their layers, from one commodity's stored changes."""
-    legends, shades = [], []
-    for name in FACTORS:
-        factor, change = F.lit(name).alias("factor"), F.col(name)
-        legends.append(F.struct(factor, legend_entries(SCHEMES[name], COLOURS).alias("entries")))
-        shade = shading(change, SCHEMES[name], COLOURS)
-        shades.append(
-            F.struct(factor, "fips", "has_outline", change.alias("factor_change"), *shade)
-        )
-    entries = store.spark.tvf.inline(F.array(*legends)).select("factor", F.inline("entries"))
-    store.save(entries, "factor_legends")
-    drawn = map_layers(vertices, changes.select("commodity", "fips", *FACTORS), "fips", "commodity")
-    layers = drawn.select(F.inline(F.array(*shades)))
+    legends = store.save(factor_legends(store.spark), "factor_legends")
+
+    def classed(name: str) -> Column:
+        change = F.col(name)
+        code = bin_ranges(change, SCHEMES[name]).alias("class_code")
+        return F.struct(F.lit(name).alias("factor"), change.alias("factor_change"), code)
+
+    label = label_or_reason(F.col("class_label"), F.col("factor_change")).alias("class_label")
+    layers = (
+        map_layers(vertices, changes.select("commodity", "fips", *FACTORS), "fips", "commodity")
+        .select("fips", "has_outline", F.inline(F.array(*map(classed, FACTORS))))
+        .join(legends, ["factor", "class_code"], "left")
+        .select("factor", "fips", "has_outline", "factor_change", "class_code", label, "colour")
+    )
     return store.save(layers, "factor_maps", partition_by=["factor"])
 
 

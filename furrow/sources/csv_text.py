@@ -12,27 +12,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.operators.columns import computed_once
-from furrow.runtime import spread
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-# One field and its comma, starting where the last match ended. Possessive quantifiers keep the
-# match linear, and off the stack, on very long lines.
-_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
+# One field and its comma, starting where the last match ended; the group omits enclosing quotes.
+# Possessive quantifiers keep the match linear, and off the stack, on very long lines.
+_QUOTED = r'(?<=")(?:[^"]++|"")*+(?=",)'
+_BARE = r'(?<!")[^",]*+(?=,)'
+_FIELD = rf'\G"?+({_QUOTED}|{_BARE})"?,'
 
 
 def _with_fields(df: DataFrame, line: str, name: str) -> DataFrame:
-    """Strip a line's final CR and add its fields, still quoted; null if its quotes are bad."""
+    """Strip a line's final CR and add its raw fields; null if a quote is unclosed or misplaced."""
     text = F.col(line)
     stripped = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    matches = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1)
-    matched = computed_once(df.withColumn(line, stripped), name, matches)
-    return matched.withColumn(name, F.when(F.array_join(name, ",") == text, F.col(name)))
+    # Matching stops at a bad quote, and then never reaches this extra field, which no line has.
+    matches = F.regexp_extract_all(F.concat(text, F.lit(",\n,")), F.lit(_FIELD), 1)
+    fields = F.when(F.try_element_at(name, F.lit(-1)) == "\n", F.array_remove(name, "\n"))
+    return computed_once(df.withColumn(line, stripped), name, matches).withColumn(name, fields)
 
 
-def unquote(field: Column) -> Column:
-    """A field's text without its quoting and then without outer spaces."""
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.trim(F.when(field.startswith('"'), inner).otherwise(field))
+def field_text(field: Column) -> Column:
+    """A raw field's text, with its doubled quotes made single and without outer spaces."""
+    return F.trim(F.replace(field, F.lit('""'), F.lit('"')))
 
 
 def with_headers(files: DataFrame, text: str) -> DataFrame:
@@ -41,17 +42,20 @@ def with_headers(files: DataFrame, text: str) -> DataFrame:
     opening = F.when(has_lines, F.substring_index(text, "\n", 1))
     first_line = F.regexp_replace(opening, f"^{_BYTE_ORDER_MARK}", "")
     quoted = _with_fields(files.withColumn("_line", first_line), "_line", "headers")
-    return quoted.withColumn("headers", F.transform("headers", unquote)).drop("_line")
+    return quoted.withColumn("headers", F.transform("headers", field_text)).drop("_line")
 
 
-def record_lines(files: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
+def record_lines(files: DataFrame, file_id: str, text: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per non-empty line after the header: ``file_line``, ``line_text`` and ``fields``.
 
-    Lines are counted from 1. Fields are still quoted, and null for a line with bad quotes.
+    Lines are counted from 1, and their raw fields are null if the quotes are bad. The lines are
+    dealt out before they are parsed, so that one huge file does not keep a single task busy.
     """
+    numbered = F.posexplode(F.split(text, "\n")).alias("index", "line_text")
     lines = (
-        files.select(*keep, F.posexplode(F.split(text, "\n")).alias("index", "line_text"))
+        files.select(file_id, *keep, numbered)
         .filter((F.col("index") > 0) & ~F.col("line_text").isin("", "\r"))
-        .selectExpr(*keep, "index + 1 AS file_line", "line_text")
+        .selectExpr(file_id, *keep, "index + 1 AS file_line", "line_text")
+        .repartition(file_id, "file_line")
     )
-    return _with_fields(spread(lines), "line_text", "fields")
+    return _with_fields(lines, "line_text", "fields")

@@ -4,26 +4,24 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import DoubleType
 
 from furrow import folders
 from furrow.errors import SchemaError
 from furrow.functions.numbers import finite
 from furrow.functions.text import fold_key
-from furrow.operators.columns import columns_of_type
+from furrow.operators.columns import columns_of_type, require_columns
 from furrow.operators.filters import slice_rows
 from furrow.operators.joins import keep_entities_in
 from furrow.runtime import concurrently, spread
 from furrow.scope import Scope
-from furrow.sources.schemas import INDICATORS, SCHEMAS
-
-_WIDE_TABLES = {indicator.table: indicator for indicator in INDICATORS.values()}
+from furrow.sources.schemas import declared_columns
 
 # The column by which each table is narrowed to one state.
 _STATE_COLUMNS = {
@@ -50,22 +48,23 @@ class Inputs:
     spark: SparkSession
     folder: str
     scope: Scope = Scope()
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def path(self, name: str) -> str:
         """Where a table lies; it may be one file or a folder of files."""
         return f"{self.folder}/{name}.parquet"
 
-    def table(self, name: str, as_stored: bool = False, spread_out: bool = False) -> DataFrame:
-        """A source table, with stored NaN and infinity as null.
-
-        The declared schema is used, which saves a look at the files, unless the columns are wanted
-        ``as_stored`` or depend on the years published. Ask for it ``spread_out`` before costly
-        per-row work.
-        """
-        reader = self.spark.read
-        if not as_stored and name not in _WIDE_TABLES:
-            reader = reader.schema(SCHEMAS[name])
-        df = without_nan(reader.parquet(self.path(name)))
+    def stored(self, name: str) -> DataFrame:
+        """A whole source table, with NaN and infinity as null. A missing column is an error."""
+        if name not in self._opened:
+            df = self.spark.read.parquet(self.path(name))
+            require_columns(df, list(declared_columns(name)))
+            self._opened[name] = without_nan(df)
+        return self._opened[name]
+
+    def table(self, name: str, spread_out: bool = False) -> DataFrame:
+        """A source table's rows in scope; ask for them ``spread_out`` before costly parsing."""
+        df = self.stored(name)
         return self.in_scope(spread(df) if spread_out else df, name)
 
     def in_scope(self, df: DataFrame, name: str) -> DataFrame:
@@ -80,7 +79,7 @@ class Inputs:
         return slice_rows(df, column, self._state[column])
 
     def load_all(self, *loaders: Callable[[Inputs], Any]) -> list[Any]:
-        """Call several loaders side by side, so that none waits for another's file listings."""
+        """Call several loaders side by side, and return their results in order."""
         return concurrently(self.spark, *(partial(load, self) for load in loaders))
 
     def validate(self, names: Sequence[str]) -> None:
@@ -102,9 +101,9 @@ class Inputs:
 
     @cached_property
     def _state(self) -> Row:
-        states = self.table("state_codes")
-        wanted = fold_key(F.lit(self.scope.state))
-        state = states.filter(wanted.isin(*map(fold_key, states.columns))).first()
+        states = self.stored("state_codes")
+        spellings = map(fold_key, declared_columns("state_codes"))
+        state = states.filter(fold_key(F.lit(self.scope.state)).isin(*spellings)).first()
         if state is None:
             raise ValueError(f"unknown state {self.scope.state!r}")
         return state
@@ -112,13 +111,10 @@ class Inputs:
     def _problems(self, name: str) -> list[str]:
         if not folders.matching(self.spark, self.path(name)):
             return [f"{name} is missing"]
-        wide = _WIDE_TABLES.get(name)
-        declared = StructType.fromDDL(wide.schema(self.scope.years) if wide else SCHEMAS[name])
-        expected = {field.name: field.dataType.simpleString() for field in declared}
         stored = {c.lower(): dtype for c, dtype in self.spark.read.parquet(self.path(name)).dtypes}
         return [
             f"{name}.{column} should be {dtype} but is {stored.get(column, 'missing')}"
-            for column, dtype in expected.items()
+            for column, dtype in declared_columns(name, self.scope.years).items()
             if stored.get(column) != dtype
         ]
 

@@ -85,3 +85,9 @@ INDICATORS = {
     "population": WideIndicator("population_wide", "pop_estimate", "string"),
     "unemployment": WideIndicator("unemployment_wide", "unemployment_rate", "double"),
 }
+
+
+def declared_columns(table: str, years: Iterable[int] = ()) -> dict[str, str]:
+    """The type of each column that a table must have, with a wide table's for the given years."""
+    wide = {indicator.table: indicator.schema(years) for indicator in INDICATORS.values()}
+    return dict(column.split() for column in (SCHEMAS | wide)[table].split(","))

@@ -30,7 +30,7 @@ def read_arrivals(
         pieces = f"arrivals/{name}-{zlib.crc32(repr(list(columns)).encode()):08x}"
         if not store.has(pieces):
             files = BATCHES * spark.sparkContext.defaultParallelism
-            rows = Inputs(spark, inputs.folder).table(name).select(*columns)
+            rows = inputs.stored(name).select(*columns)
             store.save(rows.repartition(files), pieces)
         path = store.path(pieces)
     per_batch = min(max(folders.count(spark, f"{path}/[^_.]*") // BATCHES, 1), MAX_FILES_PER_BATCH)

@@ -15,8 +15,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from furrow.plans.lookups.catalog import LOOKUP_SCHEMAS
-from furrow.sources.schemas import INDICATORS, SCHEMAS
+from furrow.sources.schemas import INDICATORS, declared_columns
 
 Tables = dict[str, list[dict]]
 
@@ -266,7 +265,7 @@ def awkward_tables(seed: int = 1) -> Tables:
 
 def write_table(name: str, rows: list[dict], path: Path) -> None:
     """Write rows as one Parquet file with the columns of the named source table."""
-    columns = dict(column.split() for column in (SCHEMAS | LOOKUP_SCHEMAS)[name].split(","))
+    columns = declared_columns(name, YEARS)
     schema = pa.schema({column: _TYPES[dtype] for column, dtype in columns.items()})
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(rows, schema), path)

@@ -1,7 +1,9 @@
 """Files, saved tables, views and scratch space, and what the jobs leave in their output folders."""
 
 import csv
+import re
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -22,6 +24,7 @@ from furrow.plans.census.downloads import (
 from furrow.plans.lookups.catalog import LOOKUP_SCHEMAS
 from furrow.runtime import iterate, materialize, shared_folder
 from furrow.sources.csv_files import read_csv
+from furrow.sources.csv_text import field_text, record_lines
 from furrow.sources.inputs import Inputs
 from furrow.sources.schemas import CENSUS_HEADERS
 from furrow.sources.store import open_store
@@ -122,6 +125,17 @@ def test_import_accounts_for_every_line_also_on_a_rerun(spark, awkward_dir, stor
     assert ("2O17,1", "bad_year") in rows(quarantine.select("line_text", "reason"))
 
 
+def test_lines_are_split_like_strict_csv(frame):
+    lines = ["".join(letters) for size in range(1, 8) for letters in product('a,"', repeat=size)]
+    files = frame("id int, text string", [(1, "\n".join(["header", *lines]))])
+    split = record_lines(files, "id", "text").select("line_text", F.transform("fields", field_text))
+    well_formed = re.compile(r'(("([^"]|"")*"|[^",]*),)+')
+    assert dict(split.collect()) == {
+        line: next(csv.reader([line])) if well_formed.fullmatch(f"{line},") else None
+        for line in lines
+    }
+
+
 def test_a_folder_of_downloads_can_be_checked(spark, tmp_path):
     (tmp_path / "a.csv").write_text('Value,Year\r\n"1,200",2012\r\n5\r\n', encoding="utf-8-sig")
     (tmp_path / "notes.txt").write_text("Year\n2017\n")

@@ -90,6 +90,8 @@ def test_all_bad_sources_are_reported_before_anything_is_written(spark, tmp_path
     for problem in ("fips should be bigint", "sqmi", "state_codes is missing", "pop_estimate_2022"):
         assert problem in str(error.value)
     assert not (tmp_path / "out").exists()
+    with pytest.raises(SchemaError, match="county_name"):
+        jobs.census_clean(spark, sources)
 
 
 def test_impossible_scopes_are_refused(spark, awkward_dir):
