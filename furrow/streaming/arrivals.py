@@ -34,7 +34,9 @@ def read_arrivals(
             store.save(rows.repartition(files), pieces)
         path = store.path(pieces)
     per_batch = min(max(folders.count(spark, f"{path}/[^_.]*") // BATCHES, 1), MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark would skip a new file whose time lies a week before the newest one's.
+    reader = reader.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
     return inputs.in_scope(without_nan(reader.parquet(path).select(*columns)), name)
 
 

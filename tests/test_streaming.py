@@ -1,5 +1,6 @@
 """Streams end with the right result after a crash, and when more files arrive later."""
 
+import os
 import random
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from furrow.streaming.tables import KeyedTable
 from tests.awkward import awkward_tables, write_table, write_tables
 from tests.comparison import assert_same_rows, rows, stated
 
+LONG_AGO = 10**9
 STREAMED_TABLES = {
     "stream_census_routing": "census_raw",
     "stream_commodity_totals": "census_raw",
@@ -54,6 +56,7 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(
             patch.setattr(module, "catch_up", crash_after_second_batch)
         job(spark, sources, tmp_path / "out")
     deliver(3)
+    os.utime(Path(sources, f"{table}.parquet/3.parquet"), (LONG_AGO, LONG_AGO))
     for _ in range(2):
         assert_same_rows(job(spark, sources, tmp_path / "out").toArrow(), stated(name, sources))
 
