@@ -42,15 +42,16 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.toDF(*(renamed.get(name.lower(), name) for name in df.columns))
 
 
-def normalize_headers(df: DataFrame) -> DataFrame:
-    """Give every column a legal lower-case name: ``CV (%)`` becomes ``cv____``.
+def legal_name(header: str) -> str:
+    """A header as a plain lower-case column name: ``CV (%)`` becomes ``cv____``."""
+    name = re.sub("[^A-Za-z0-9]", "_", header.strip(" ")).lower()
+    return f"_{name}" if not name or name[0].isdigit() else name
 
-    A name that is already taken gets 2, 3 and so on appended.
-    """
+
+def normalize_headers(df: DataFrame) -> DataFrame:
+    """Give every column its legal name; one that is already taken gets 2, 3 and so on appended."""
     names: list[str] = []
-    for header in df.columns:
-        stem = re.sub("[^A-Za-z0-9]", "_", header.strip(" ")).lower()
-        stem = f"_{stem}" if not stem or stem[0].isdigit() else stem
+    for stem in map(legal_name, df.columns):
         name, use = stem, 1
         while name in names:
             use += 1

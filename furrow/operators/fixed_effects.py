@@ -95,7 +95,7 @@ def _iterated_item_effects(known: DataFrame, by: list[str]) -> DataFrame:
             "sum(residual * residual / cells) AS norm",
             "IF(sum(direction * image) > 0, norm / sum(direction * image), 0) AS length",
         ).selectExpr(
-            *(*item, "cells", "direction", "norm"),
+            *item, "cells", "direction", "norm",
             "effect + length * direction AS effect",
             "residual - length * image AS residual",
         )
@@ -104,7 +104,7 @@ def _iterated_item_effects(known: DataFrame, by: list[str]) -> DataFrame:
             "try_divide(sum(residual * residual / cells), max(norm)) AS keep",
             f"max(abs(residual / cells)) < {_TOLERANCE} AS done",
         ).selectExpr(
-            *(*item, "cells", "effect", "residual", "done"),
+            *item, "cells", "effect", "residual", "done",
             "residual / cells + keep * direction AS direction",
         )
 
@@ -151,7 +151,7 @@ def two_way_estimates(
         gaps.join(units, [*by, "unit"], "left")
         .join(items, [*by, "item"], "left")
         .selectExpr(
-            *(*by, f"unit AS {unit}", f"item AS {item}", "nvl(known_cells, 0) AS known_cells"),
+            *by, f"unit AS {unit}", f"item AS {item}", "nvl(known_cells, 0) AS known_cells",
             "IF(component = unit_component, unit_effect + effect, NULL) AS estimate",
         )
     )

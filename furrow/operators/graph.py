@@ -142,7 +142,7 @@ def morans_i(
             f"{second_moment} - expected * expected AS spread",
         )
         .selectExpr(
-            *(*by, "n", "bigint(nvl(w, 0) / 2) AS links", "morans_i"),
+            *by, "n", "bigint(nvl(w, 0) / 2) AS links", "morans_i",
             "IF(spread > 1e-15, (morans_i - expected) / sqrt(spread), NULL) AS z_score",
         )
     )

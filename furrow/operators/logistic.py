@@ -81,7 +81,7 @@ def fit_logistic(
             .withColumn("step", F.expr(f"IF(overshot, transform(step, s -> s / 2), {newton})"))
             .selectExpr(
                 *by,
-                *("means", "std_devs", "step", "least(loss, new_loss) AS loss"),
+                "means", "std_devs", "step", "least(loss, new_loss) AS loss",
                 "zip_with(weights, step, (w, s) -> IF(overshot, w - s, w + s)) AS weights",
                 f"NOT overshot AND forall(step, s -> abs(s) < {_LAST_STEP}) AS done",
             )
@@ -99,7 +99,7 @@ def fit_logistic(
         .filter(f"n >= {min_rows} AND hits > 0 AND hits < n")
         .selectExpr(
             *by,
-            *("means", "std_devs", "double('inf') AS loss"),
+            "means", "std_devs", "double('inf') AS loss",
             f"array_prepend(array_repeat(0D, {len(features)}), ln(hits) - ln(n - hits)) AS weights",
             f"array_repeat(0D, {len(terms)}) AS step",
         )

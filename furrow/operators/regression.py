@@ -44,7 +44,7 @@ def moments(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataF
         )
         .selectExpr("*", "listed.figures AS pairs", "filter(listed, p -> p.i = p.j).figures AS own")
         .selectExpr(
-            *(*by, "rows_read", "rows_used", "own.means", "own.lows", "own.highs"),
+            *by, "rows_read", "rows_used", "own.means", "own.lows", "own.highs",
             f"{products} AS products",
         )
     )
@@ -149,9 +149,9 @@ def fit_summary(models: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     p_value = f_probability(F.col("f_value"), F.size("terms"), F.col("df_error"))
     return figures.select(
         *by,
-        *("rows_read", "rows_used", "df_error", "ss_model", "ss_error", "ss_total", "f_value"),
+        "rows_read", "rows_used", "df_error", "ss_model", "ss_error", "ss_total", "f_value",
         p_value.alias("p_value"),
-        *("r_squared", "root_mse", "coeff_var", "target_mean"),
+        "r_squared", "root_mse", "coeff_var", "target_mean",
     )
 
 

@@ -118,7 +118,7 @@ def bootstrap_correlations(
         .join(intervals, [*by, "factor"], "left")
         .selectExpr(
             *by,
-            *("factor", "n", "r", "std_error", "bounds[0] AS ci_low", "bounds[1] AS ci_high"),
+            "factor", "n", "r", "std_error", "bounds[0] AS ci_low", "bounds[1] AS ci_high",
             "nvl(replicates, 0) AS replicates",
         )
     )

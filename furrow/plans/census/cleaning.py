@@ -24,8 +24,8 @@ MARKERS = (WITHHELD, NEAR_ZERO)
 NAME_KEY = ["state_key", "county_key"]
 
 CLEAN_COLUMNS = [
-    *("line_no", "fips", "census_year", "state_fips", "county_name", "ag_district", "commodity"),
-    *("data_item", "subject", "unit", "amount", "cv_text", "sqmi", "latitude", "longitude"),
+    "line_no", "fips", "census_year", "state_fips", "county_name", "ag_district", "commodity",
+    "data_item", "subject", "unit", "amount", "cv_text", "sqmi", "latitude", "longitude",
 ]
 
 

@@ -24,22 +24,11 @@ CELL_KEY = ["census_year", *NAME_KEY, "zip_code", "data_item", "domain_category"
 CELLS_TABLE = "census_cells"
 
 _REPORTED_FIELDS = [
-    *("census_year", "state_name", "county_name", "zip_code", "commodity", "data_item"),
-    *("domain_category", "value_text", "cv_text"),
+    "census_year", "state_name", "county_name", "zip_code", "commodity", "data_item",
+    "domain_category", "value_text", "cv_text",
 ]
 
 
-def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.csv`` files of a folder as rows of ``census_files``; an id is a hash of the path."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv")
-    return files.selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id",
-        "_metadata.file_name AS file_name",
-        "_metadata.file_modification_time AS received_at",
-        "value AS csv_text",
-    )
-
-
 def _with_layout(files: DataFrame) -> DataFrame:
     """Add each file's ``layout``: its ``width``, and the census fields' ``positions`` or -1."""
     folded = F.transform("headers", F.lower)
@@ -70,7 +59,7 @@ def checked_lines(files: DataFrame) -> DataFrame:
         .withColumn("status", status)
         .withColumn("texts", accepted)
         .selectExpr(
-            *("file_id", "received_at", "file_line", "status"),
+            "file_id", "received_at", "file_line", "status",
             "IF(status = 'ok', NULL, line_text) AS line_text",
             *(f"texts[{index}] AS {name}" for index, name in enumerate(CENSUS_HEADERS)),
         )

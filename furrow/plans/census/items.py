@@ -80,7 +80,7 @@ def withheld_amount_estimates(
     cells = attach_counties(usable, inputs.table("counties"))
     logs = cells.selectExpr("census_year", "fips", "data_item", "ln(amount) AS log_amount")
     return two_way_estimates(logs, "fips", "data_item", "log_amount", ["census_year"]).selectExpr(
-        *("census_year", "fips", "data_item"),
+        "census_year", "fips", "data_item",
         "known_cells AS county_rows",
         "exp(estimate) AS estimate",
     )

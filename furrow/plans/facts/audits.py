@@ -56,7 +56,7 @@ def dollar_duplicates_audit(
         join_on_keys(dollars, kept, FACT_KEY, null_safe=True)
         .filter(" OR ".join(f"{name} != kept.{name}" for name in ROW_ORDER))
         .selectExpr(
-            *(*ROW_ORDER, "census_year", "commodity", "subject", "amount"),
+            *ROW_ORDER, "census_year", "commodity", "subject", "amount",
             "kept.line_no AS kept_line_no",
             "kept.amount AS kept_amount",
             """CASE

@@ -37,13 +37,13 @@ FACT_KEY = ["census_year", "state_fips", "county_key", "commodity"]
 
 COMBINED_COLUMNS = [
     *ROW_ORDER,
-    *("census_year", "state_fips", "county_name", "ag_district", "commodity", "subject", "unit"),
-    *("amount", "cv_text", "sqmi", "latitude", "longitude", "population", "unemployment"),
+    "census_year", "state_fips", "county_name", "ag_district", "commodity", "subject", "unit",
+    "amount", "cv_text", "sqmi", "latitude", "longitude", "population", "unemployment",
     *WEATHER,
 ]
 FACT_COLUMNS = [
-    *("census_year", "fips", "commodity", "line_no", "state_fips", "county_name", "ag_district"),
-    *("subject", "cv_text", "amount", "latitude", "longitude", "unemployment", "pop_density"),
+    "census_year", "fips", "commodity", "line_no", "state_fips", "county_name", "ag_district",
+    "subject", "cv_text", "amount", "latitude", "longitude", "unemployment", "pop_density",
     *WEATHER,
 ]
 

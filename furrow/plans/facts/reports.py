@@ -107,8 +107,8 @@ def commodity_class_summary(
     """Count, average and sum the dollar figures per year and commodity, with a total per year."""
     facts = load_facts(Inputs(spark, input_dir, scope), _AMOUNTS)
     return class_summary(facts, "commodity", "amount", ["census_year"], total=True).select(
-        *("census_year", "is_total", "commodity"),
-        *("row_count", "amount_count", "amount_mean", "amount_sum"),
+        "census_year", "is_total", "commodity",
+        "row_count", "amount_count", "amount_mean", "amount_sum",
     )
 
 
@@ -161,7 +161,7 @@ def district_change_rollup(
             *_totals_by_year(scope),
         )
         .select(
-            *("area_level", "state_fips", "ag_district", "commodity", "county_count"),
+            "area_level", "state_fips", "ag_district", "commodity", "county_count",
             *totals,
             percent_change(*totals).alias("percent_change"),
         )

@@ -88,7 +88,7 @@ def indicator_year_series(
     )
     numbers = cells.withColumns({name: parse_number(name) for name in ("population", "previous")})
     return numbers.select(
-        *("fips", "obs_year", *INDICATORS),
+        "fips", "obs_year", *INDICATORS,
         safe_ratio("population", "sqmi").alias("pop_density"),
         percent_change("previous", "population").alias("population_growth"),
     )
@@ -115,7 +115,7 @@ def state_total_row_check(spark: SparkSession, input_dir: str) -> DataFrame:
         F.expr("count(*) - 1 AS other_rows"),
     )
     return firsts.join(totals, ["indicator", "state_code"], "left").selectExpr(
-        *("indicator", "state_code", "first_line_no", "first_area_name", "total_line_no"),
+        "indicator", "state_code", "first_line_no", "first_area_name", "total_line_no",
         "first_line_no <=> total_line_no AS first_is_total",
         "other_rows",
     )
@@ -144,6 +144,6 @@ def first_word_match_audit(
         .agg(F.min("fips").alias("matched_fips"))
     )
     return shortened.join(namesakes, ["state_code", "county_key"], "left").selectExpr(
-        *("indicator", "line_no", "state_code", "county_name", "first_word", "matched_fips"),
+        "indicator", "line_no", "state_code", "county_name", "first_word", "matched_fips",
         "nvl2(matched_fips, 'misplaced', 'lost') AS outcome",
     )

@@ -180,7 +180,7 @@ def positional_key_audit(
         .join(codes.selectExpr("fips", "code AS own_code"), "fips")
         .join(owners, ["state_fips", "code"], "left")
         .selectExpr(
-            *("commodity", "fips", "state_fips", "code AS position_code", "own_code"),
-            *("drawn_on_fips", "NOT drawn_on_fips <=> fips AS misplaced"),
+            "commodity", "fips", "state_fips", "code AS position_code", "own_code",
+            "drawn_on_fips", "NOT drawn_on_fips <=> fips AS misplaced",
         )
     )

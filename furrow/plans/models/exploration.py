@@ -98,7 +98,7 @@ def missing_change_patterns(
         .groupBy("commodity", pattern.alias("missing_pattern"))
         .agg(F.count("*").alias("county_count"), F.avg(TARGET).alias("mean_value_change"))
         .select(
-            *("commodity", "missing_pattern"),
+            "commodity", "missing_pattern",
             (F.col("missing_pattern") == "X" * len(CHANGES)).alias("is_complete"),
             "county_count",
             (100 * F.col("county_count") / commodity_rows).alias("pct"),

@@ -71,8 +71,8 @@ def save_model_report(changes: DataFrame, store: TableStore) -> DataFrame:
     models = materialize(fit_models(model_rows(changes, matrices)))
     store_model(models, store)
     report = models.selectExpr(
-        *("commodity", "status", *PREDICTORS, "r_1", "r_2", "rows_read", "rows_used"),
-        *("intercept", *_SLOPES, "r_squared"),
+        "commodity", "status", *PREDICTORS, "r_1", "r_2", "rows_read", "rows_used",
+        "intercept", *_SLOPES, "r_squared",
     )
     return store.save(report, "commodity_driver_report")
 
@@ -183,6 +183,6 @@ def state_demographic_models(
     changes = load_changes(Inputs(spark, input_dir, scope))
     demographics = ["unemployment_change", "pop_density_change"]
     return fit_linear(changes, TARGET, demographics, ["state_fips", "commodity"]).selectExpr(
-        *("state_fips", "commodity", "status", "rows_read", "rows_used", "intercept"),
-        *("slopes[0] AS unemployment_slope", "slopes[1] AS pop_density_slope", "r_squared"),
+        "state_fips", "commodity", "status", "rows_read", "rows_used", "intercept",
+        "slopes[0] AS unemployment_slope", "slopes[1] AS pop_density_slope", "r_squared",
     )

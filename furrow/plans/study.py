@@ -40,13 +40,13 @@ from furrow.sources.store import TableStore, open_store
 log = logging.getLogger(__name__)
 
 SOURCES = [
-    *("census_raw", "counties", "state_codes", "population_wide", "unemployment_wide"),
-    *("weather_responses", "county_vertices"),
+    "census_raw", "counties", "state_codes", "population_wide", "unemployment_wide",
+    "weather_responses", "county_vertices",
 ]
 RESULTS = [
-    *("weather_panel", "indicator_panel", "census_clean", "census_combined", "dollar_facts"),
-    *("commodity_change_report", "county_changes", "commodity_driver_report"),
-    *("commodity_value_maps", "factor_maps"),
+    "weather_panel", "indicator_panel", "census_clean", "census_combined", "dollar_facts",
+    "commodity_change_report", "county_changes", "commodity_driver_report",
+    "commodity_value_maps", "factor_maps",
 ]
 
 

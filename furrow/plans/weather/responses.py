@@ -62,9 +62,9 @@ def weather_records(spark: SparkSession, input_dir: str) -> DataFrame:
     responses = Inputs(spark, input_dir).table("weather_responses")
     distinct = first_rows(responses, ["response_id"], ["fips"])
     return flatten_json(distinct, ["response_id", "fips"], "payload", RECORD_SCHEMA).select(
-        *("response_id", "record_no", "fips"),
+        "response_id", "record_no", "fips",
         year_of("date").alias("obs_year"),
-        *("datatype", "station"),
+        "datatype", "station",
         finite("value").alias("reading"),
     )
 

@@ -87,7 +87,7 @@ def weather_coverage_gaps(
         .filter(null_count(WEATHER) > 0)
         .join(unobserved.selectExpr("fips", "true AS unobserved"), "fips", "left")
         .select(
-            *("fips", "obs_year", "state_fips"),
+            "fips", "obs_year", "state_fips",
             null_count(WEATHER).alias("missing_count"),
             F.concat_ws(" ", *absent).alias("missing_measures"),
             F.isnotnull("unobserved").alias("never_observed"),

@@ -27,14 +27,15 @@ def read_csv(
     path: str,
     schema: StructType | str | None = None,
     multi_line: bool = True,
+    infer_types: bool = True,
 ) -> DataFrame:
     """Read CSV files; a malformed record is an error.
 
-    With a schema, every file's header must match it. Without one, types are inferred from all
-    rows, at the cost of a second scan, and headers become legal names. Turn ``multi_line`` off
-    for large files without line breaks in their fields, so that Spark can split them.
+    With a schema, every file's header must match it. Without one, headers become legal names, and
+    a second scan infers the types from all rows unless ``infer_types`` is off. Turn ``multi_line``
+    off for large files without line breaks in their fields, so that Spark can split them.
     """
     reader = spark.read.options(**_DIALECT, multiLine=multi_line, mode="FAILFAST")
     if schema is None:
-        return normalize_headers(reader.csv(path, inferSchema=True))
+        return normalize_headers(reader.csv(path, inferSchema=infer_types))
     return reader.csv(path, schema=schema, enforceSchema=False)

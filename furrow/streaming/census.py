@@ -32,8 +32,8 @@ from furrow.streaming.arrivals import catch_up, read_arrivals
 from furrow.streaming.tables import AppendTable, KeyedTable
 
 _READ_COLUMNS = [
-    *("line_no", "census_year", "geo_level", "state_name", "county_name", "ag_district"),
-    *("commodity", "data_item", "domain_name", "value_text", "cv_text", "loaded_at"),
+    "line_no", "census_year", "geo_level", "state_name", "county_name", "ag_district",
+    "commodity", "data_item", "domain_name", "value_text", "cv_text", "loaded_at",
 ]
 _YEAR_COMMODITY = ["census_year", "commodity"]
 _ROUTED = (

@@ -31,28 +31,28 @@ DATATYPES = ["CLDD", "HTDD", "PRCP", "TAVG", "TMAX", "TMIN"]
 YEARS = range(2010, 2019)
 
 ODD_VALUES = [
-    *("(D)", "  (Z) ", "(d)", "(NA)", "7D", "1e3", "NaN", "", "  ", None, "0", "(0)", "-0", "5."),
-    *(".5", ".", "$ 1,2 3%", "(1,500)", "(-5)", "+7", "--7", "1.2.3", "12\n", "\t12", "١٢"),
+    "(D)", "  (Z) ", "(d)", "(NA)", "7D", "1e3", "NaN", "", "  ", None, "0", "(0)", "-0", "5.",
+    ".5", ".", "$ 1,2 3%", "(1,500)", "(-5)", "+7", "--7", "1.2.3", "12\n", "\t12", "١٢",
     "9,000,000,000,000",
 ]
 ODD_ITEMS = [
-    *(None, "", " ", "-", " - - ", "MEASURED IN", "X - MEASURED INCHES", "X -- A, MEASURED IN $-"),
-    *("X - A, MEASURED IN $, ,", "X - A, MEASURED IN $ ,, -- ", "X - MEASURED IN $ / FARM"),
-    *("X - MEASURED IN 500-LB BALES", "x - measured in $", "X - MEASURED IN Dollar"),
-    *("X - MEASURED IN m²", "X - MEASURED IN 007", "X - MEASURED IN bu", "X - MEASURED IN BU"),
-    *('X "Y"\\ - MEASURED IN a=b:c', "X - MEASURED IN " + "W" * 400, "X\nY - MEASURED IN $\n"),
+    None, "", " ", "-", " - - ", "MEASURED IN", "X - MEASURED INCHES", "X -- A, MEASURED IN $-",
+    "X - A, MEASURED IN $, ,", "X - A, MEASURED IN $ ,, -- ", "X - MEASURED IN $ / FARM",
+    "X - MEASURED IN 500-LB BALES", "x - measured in $", "X - MEASURED IN Dollar",
+    "X - MEASURED IN m²", "X - MEASURED IN 007", "X - MEASURED IN bu", "X - MEASURED IN BU",
+    'X "Y"\\ - MEASURED IN a=b:c', "X - MEASURED IN " + "W" * 400, "X\nY - MEASURED IN $\n",
 ]
 ODD_PAYLOADS = [
-    *(None, "", "  ", "\n", "{}", "[]", "null", "7", '"text"', "<html></html>", '{"results":[]}'),
-    *('{"results":null}', '{"results":{"a":1}}', '{"results":"x"}', '{"Results":[{}]}'),
-    *('{"results":[{}]', '{"results":[{}]} x', '{"results":[{}]}}', "{'results':[{}]}"),
-    *('[{"results":[{}]}]', ' {"results":[{}]}\n', '{"results":[null,1,"a",[2],{"value":3}]}'),
+    None, "", "  ", "\n", "{}", "[]", "null", "7", '"text"', "<html></html>", '{"results":[]}',
+    '{"results":null}', '{"results":{"a":1}}', '{"results":"x"}', '{"Results":[{}]}',
+    '{"results":[{}]', '{"results":[{}]} x', '{"results":[{}]}}', "{'results':[{}]}",
+    '[{"results":[{}]}]', ' {"results":[{}]}\n', '{"results":[null,1,"a",[2],{"value":3}]}',
     '{"results":[{"date":"2012","datatype":"PRCP","value":"12"},{"date":"12-1","value":true}]}',
 ]
 ODD_FILES = [
-    *(None, "", "﻿", "\n", "Year,State", 'Year,"Sta', '"Year,State\n2012,A', "\n2012\n"),
+    None, "", "\ufeff", "\n", "Year,State", 'Year,"Sta', '"Year,State\n2012,A', "\n2012\n",
     "State,County\nNorthmark,Alba\n",
-    '﻿ YEAR ,year,2nd,,Révision 🥛,a,a,a2,"CV (%)"\r\n2012,x,1,-2,1.5,,"",7," 3 "\r\n',
+    '\ufeff YEAR ,year,2nd,,Révision 🥛,a,a,a2,"CV (%)"\r\n2012,x,1,-2,1.5,,"",7," 3 "\r\n',
     'Year,Value\n\n \n2012\n2012,1,2\n2O17,1\n20120,1\n,"1,5"\n" 2017 ","a""b"\r',
     'Year,Value\n2012,a"b\n2012, "1"\n2012,"1" \n2012,"1\n2012,"' + 'x"",' * 5000 + '"',
 ]

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from furrow.runtime import build_session
+from furrow.sources.store import open_store
 from tests.awkward import awkward_tables, write_tables
 
 
@@ -46,6 +47,12 @@ def frame(spark):
     return lambda schema, rows: spark.createDataFrame(list(rows), schema)
 
 
+@pytest.fixture
+def store(spark, tmp_path):
+    """An empty folder of saved tables."""
+    return open_store(spark, tmp_path)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings until the end of the test."""

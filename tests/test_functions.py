@@ -1,6 +1,8 @@
 """Worked examples of the column expressions."""
 
 import math
+from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 
 import numpy as np
 import pytest
@@ -19,6 +21,7 @@ from furrow.functions.numbers import (
     round_to_unit,
 )
 from furrow.functions.text import cast_key, fold_key, legal_names, nth_token, recode, year_of
+from furrow.operators.changes import rounded_change
 from furrow.plans.maps.schemes import SCHEMES
 
 
@@ -64,6 +67,13 @@ def test_round_to_unit(check):
     check(lambda v: round_to_unit(v, 0.2), "double", examples | {1e30: 1e30, None: None})
 
 
+def test_changes_round_as_in_exact_arithmetic(frame):
+    pairs = list(product([-80, 16, 40, 200, 1000, 2000], range(-300, 2500, 7)))
+    changes = frame("old long, new long", pairs).select(rounded_change("old", "new")).collect()
+    fifths = (Decimal(500 * (new - old)) / old for old, new in pairs)
+    assert [row[0] for row in changes] == [int(f.quantize(1, ROUND_HALF_UP)) / 5 for f in fifths]
+
+
 def test_round_measure(check):
     examples = {
         0.125: 0.12, 1.015: 1.02, 0.545: 0.54, -0.135: -0.14, 0.125 + 2e-9: 0.13, None: None

@@ -74,8 +74,8 @@ def test_gaps_fill_from_both_ends(frame):
     cells = frame("id int, v double", enumerate([0.0, None, None, None, None, None, 6.0, None]))
     borders = frame("id int, other int", [p for i in range(6) for p in ((i, i + 1), (i + 1, i))])
     assert rows(fill_from_neighbours(cells, borders, "id", "other", "v", [])) == [
-        *[(1, 0.0, 1, 1), (2, 0.0, 2, 1), (3, 3.0, 3, 2)],
-        *[(4, 6.0, 2, 1), (5, 6.0, 1, 1), (7, None, None, 0)],
+        (1, 0.0, 1, 1), (2, 0.0, 2, 1), (3, 3.0, 3, 2),
+        (4, 6.0, 2, 1), (5, 6.0, 1, 1), (7, None, None, 0),
     ]
 
 

@@ -75,9 +75,9 @@ def test_jobs_need_neither_broadcasts_nor_cross_joins(
 @pytest.mark.parametrize(
     "name",
     [
-        *("full_study_run", "census_loss_audit", "column_catalog", "stream_commodity_totals"),
-        *("same_class_regions", "robust_change_regression", "growth_classifier"),
-        *("factor_principal_components", "county_profile_clusters", "withheld_amount_estimates"),
+        "full_study_run", "census_loss_audit", "column_catalog", "stream_commodity_totals",
+        "same_class_regions", "robust_change_regression", "growth_classifier",
+        "factor_principal_components", "county_profile_clusters", "withheld_amount_estimates",
     ],
 )
 def test_jobs_cope_with_empty_tables(spark, tmp_path, name):

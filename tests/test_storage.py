@@ -5,6 +5,7 @@ import re
 from datetime import datetime
 from itertools import product
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -12,33 +13,27 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from furrow import jobs
-from furrow.errors import ConvergenceError
+from furrow.errors import ConvergenceError, SchemaError
 from furrow.plans.census.downloads import (
     CELLS_TABLE,
     checked_lines,
     downloaded_cells,
     load_extract_cells,
     merge_cells,
-    read_downloads,
 )
 from furrow.plans.lookups.catalog import LOOKUP_SCHEMAS
 from furrow.runtime import iterate, materialize, shared_folder
 from furrow.sources.csv_files import read_csv
 from furrow.sources.csv_text import field_text, record_lines
 from furrow.sources.inputs import Inputs
-from furrow.sources.schemas import CENSUS_HEADERS
-from furrow.sources.store import open_store
+from furrow.sources.published import read_downloads, read_published
+from furrow.sources.schemas import CENSUS_HEADERS, declared_columns
 from furrow.sources.views import projection_view
 from tests.comparison import rows, stated
 
 SPARK_FAILURES = (PySparkException, Py4JJavaError)
 
 
-@pytest.fixture
-def store(spark, tmp_path):
-    return open_store(spark, tmp_path)
-
-
 def csv_records(folder: str) -> list[dict]:
     records = []
     for path in sorted(Path(folder.removeprefix("file:")).glob("*.csv")):
@@ -104,6 +99,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///a/"})
+    assert shared_folder(configured) == "hdfs:///a"
+
+
 def test_iterate_finishes_rows_one_by_one(spark):
     def count_down(state):
         return state.selectExpr("id", "steps + 1 AS steps", "steps >= id AS done")
@@ -136,6 +139,29 @@ def test_lines_are_split_like_strict_csv(frame):
     }
 
 
+def test_a_published_extract_is_numbered_in_file_order(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 4000})
+    with (tmp_path / "extract.csv").open("w", newline="") as file:
+        writer = csv.DictWriter(file, list(reversed(CENSUS_HEADERS.values())))
+        writer.writeheader()
+        writer.writerows({"Year": 2012, "Zip Code": "007", "Value": no} for no in range(1, 900))
+    census = read_published(spark, "census_raw", str(tmp_path), multi_line=False)
+    assert dict(census.dtypes) == declared_columns("census_raw")
+    found = rows(census.select("line_no", "value_text", "census_year", "zip_code"))
+    assert found == [(no, str(no), 2012, "007") for no in range(1, 900)]
+
+
+def test_a_published_indicator_keeps_its_years_and_nothing_else(spark, tmp_path):
+    path = tmp_path / "people.csv"
+    path.write_text(
+        'FIPS,State,Area_Name,Births_2012,POP_ESTIMATE_2012\nx,NA,Northmark,5,"1,200"\n'
+    )
+    people = read_published(spark, "population_wide", str(path))
+    assert rows(people) == [(1, None, "NA", "Northmark", "1,200")]
+    with pytest.raises(SchemaError, match="sqmi"):
+        read_published(spark, "counties", str(path))
+
+
 def test_a_folder_of_downloads_can_be_checked(spark, tmp_path):
     (tmp_path / "a.csv").write_text('Value,Year\r\n"1,200",2012\r\n5\r\n', encoding="utf-8-sig")
     (tmp_path / "notes.txt").write_text("Year\n2017\n")
