@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -51,10 +55,25 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
-def make_temporary(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when the Spark application ends."""
+def _create(spark: SparkSession, parent: str):
+    path = f"{parent}/furrow-{uuid.uuid4().hex}"
     system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
     system.mkdirs(location)
+    return path, system, location
+
+
+def for_application(spark: SparkSession, parent: str) -> str:
+    """Make a new folder under ``parent`` that is removed again when the Spark application ends."""
+    path, system, location = _create(spark, parent)
     system.deleteOnExit(location)
+    return path
+
+
+@contextmanager
+def for_block(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder under ``parent`` that is removed again when the block ends."""
+    path, system, location = _create(spark, parent)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)

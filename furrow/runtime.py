@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import reduce
 from typing import Any
 
@@ -29,7 +31,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-_scratch_roots: dict[str, str] = {}
+_application_scratch: dict[str, str] = {}
+_block_scratch: ContextVar[str] = ContextVar("block_scratch")
 
 
 def build_session(
@@ -53,13 +56,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path on shared storage that lasts as long as the Spark application."""
+    """An unused path on shared storage that lasts as long as the application or scratch block."""
     shared = shared_folder(spark)
-    if shared not in _scratch_roots:
-        root = f"{shared}/furrow-{uuid.uuid4().hex}"
-        folders.make_temporary(spark, root)
-        _scratch_roots[shared] = root
-    return f"{_scratch_roots[shared]}/{uuid.uuid4().hex}"
+    if shared not in _application_scratch:
+        _application_scratch[shared] = folders.for_application(spark, shared)
+    return f"{_block_scratch.get(_application_scratch[shared])}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_block(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends, so they do not pile up."""
+    with folders.for_block(spark, shared_folder(spark)) as folder:
+        token = _block_scratch.set(folder)
+        try:
+            yield
+        finally:
+            _block_scratch.reset(token)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -99,8 +111,9 @@ def spread(df: DataFrame) -> DataFrame:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
         return [action.result() for action in running]
 
 
@@ -111,11 +124,11 @@ def iterate(
 
     The state stays a table between passes, and finished rows take no part in later ones.
     """
-    finished = []
+    finished, pending = [], F.expr("done IS NOT true")
     for _ in range(max_passes):
-        state, unfinished = materialize_measuring(advance(state), F.expr("count_if(NOT done)"))
+        state, unfinished = materialize_measuring(advance(state), F.count_if(pending))
         finished.append(state.filter("done"))
         if not unfinished:
             return reduce(DataFrame.unionByName, finished).drop("done")
-        state = state.filter("NOT done").drop("done")
+        state = state.filter(pending).drop("done")
     raise ConvergenceError(f"{unfinished} groups are unfinished after {max_passes} passes")

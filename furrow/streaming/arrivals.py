@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from furrow import folders
+from furrow.runtime import scratch_block
 from furrow.sources.inputs import Inputs, without_nan
 from furrow.sources.schemas import SCHEMAS
 from furrow.sources.store import TableStore
@@ -47,11 +48,16 @@ def catch_up(
 
     After a failure the last batch is handed over again under the same number.
     """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        with scratch_block(store.spark):
+            on_batch(batch, batch_id)
+
     (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
         .trigger(availableNow=True)
-        .foreachBatch(on_batch)
+        .foreachBatch(process)
         .start()
         .awaitTermination()
     )

@@ -14,6 +14,8 @@ from furrow.operators.correlation import correlation_matrix, describe_columns, s
 from furrow.operators.logistic import fit_logistic, probability
 from furrow.operators.multivariate import forward_selection, principal_components
 from furrow.operators.regression import fit_linear
+from furrow.operators.robust import fit_huber
+from furrow.runtime import materialize
 from tests.comparison import rows
 
 EXAMPLE = [(1, 2, 3), (2, 1, 5), (3, 4, 4), (4, 3, 9), (5, 6, 8), (6, 5, 13), (7, None, 1)]
@@ -105,6 +107,23 @@ def test_forward_selection_skips_copies_and_stops_at_a_perfect_fit(spark):
     assert rows(steps.select("step_no", "factor")) == [(0, None), (1, "a"), (2, "b")]
 
 
+def test_huber_fit_is_optimal_when_nearly_all_rows_are_outliers(frame):
+    rng = np.random.default_rng(8)
+    groups = [rng.standard_cauchy((rng.integers(4, 40), 3)) * [10, 10, 300] for _ in range(40)]
+    data = [(no, *row) for no, values in enumerate(groups) for row in values.tolist()]
+    df = materialize(frame("g int, a double, b double, y double", data))
+    starts = df.selectExpr("g", "0.2D AS delta", "array(array(0D, 0D, 0D)) AS trials").distinct()
+    models = fit_huber(df, "y", ["a", "b"], starts, ["g"]).collect()
+    assert len(models) == len(groups)
+    for model in models:
+        design, y = np.insert(groups[model.g][:, :2], 0, 1, axis=1), groups[model.g][:, 2]
+        pull = np.clip(y - design @ [model.intercept, *model.slopes], -0.2, 0.2)
+        # A bounded pull that is orthogonal to the design gives a lower bound on every fit's loss.
+        pull -= design @ np.linalg.lstsq(design, pull)[0]
+        pull *= min(1, 0.2 / np.abs(pull).max())
+        assert model.mean_loss == pytest.approx(np.mean(pull * y - pull**2 / 2), rel=1e-4)
+
+
 def test_logistic_regression_of_separable_and_constant_features(spark):
     df = spark.range(300).selectExpr(
         "1 AS g", "id = 0 AS hit", "IF(id = 0, 1e6, id) AS x", "0.2D AS flat"

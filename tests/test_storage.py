@@ -22,7 +22,7 @@ from furrow.plans.census.downloads import (
     merge_cells,
 )
 from furrow.plans.lookups.catalog import LOOKUP_SCHEMAS
-from furrow.runtime import iterate, materialize, shared_folder
+from furrow.runtime import concurrently, iterate, materialize, scratch_block, shared_folder
 from furrow.sources.csv_files import read_csv
 from furrow.sources.csv_text import field_text, record_lines
 from furrow.sources.inputs import Inputs
@@ -99,6 +99,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scratch_block_removes_its_own_tables_only(spark):
+    earlier = materialize(spark.range(1))
+    with scratch_block(spark):
+        (files,) = concurrently(spark, lambda: materialize(earlier).inputFiles())
+        assert all(Path(file.removeprefix("file:")).exists() for file in files)
+    assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)
+    assert rows(materialize(earlier)) == [(0,)]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
