@@ -5,20 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from furrow.functions.text import (
-    WORD_DELIMITERS,
-    character_set,
-    find_text,
-    nth_token,
-    recode,
-    tidy,
-)
+from furrow.functions.text import WORD_DELIMITERS, character_set, find_text, nth_token, tidy
 
 DOLLAR = "Dollar"
 NO_UNIT = "Missing"
 
 _WORD = f"[^{character_set(WORD_DELIMITERS)}]++"
-_GAP = f"[{character_set(WORD_DELIMITERS)}&&[^,-]]*+"
+_GAP = f"[{character_set(c for c in WORD_DELIMITERS if c not in ',-')}]*+"
 # The words from "IN" to the end, capturing the last. Commas and hyphens may only trail, since
 # any text after one would put the phrase outside the qualifier.
 _LAST_UNIT_WORD = rf"MEASURED (?=IN)(?:({_WORD}){_GAP})++,*+ *+-*+ *+\z"
@@ -37,10 +30,12 @@ def unit_of(item: Column | str) -> Column:
     without the pattern, because this runs on every census row.
     """
     word = F.regexp_extract(item, _LAST_UNIT_WORD, 1)
+    # Replacing, unlike comparing, mentions the word once, so the pattern is matched once.
+    named = F.regexp_replace(F.regexp_replace(word, r"^IN\z", DOLLAR), r"^\z", NO_UNIT)
     return (
         F.when(F.endswith(item, F.lit("MEASURED IN $")), DOLLAR)
-        .when(find_text(item, "MEASURED IN") == 0, NO_UNIT)
-        .otherwise(recode(word, {"IN": DOLLAR}, missing=NO_UNIT))
+        .when(find_text(item, "MEASURED IN") > 0, named)
+        .otherwise(NO_UNIT)
     )
 
 

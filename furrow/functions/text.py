@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,7 +23,9 @@ def tidy(text: Column | str) -> Column:
 
 def fold_key(text: Column | str) -> Column:
     """A name in the form used for matching: tidied and in lower case."""
-    return F.lower(tidy(text))
+    trimmed = F.trim(text)
+    # With the coalesce, the null test that Spark puts before a join need not lower the case too.
+    return F.when(trimmed != "", F.coalesce(F.lower(trimmed), F.lit("")))
 
 
 def find_text(text: Column | str, needle: str) -> Column:
@@ -36,7 +38,7 @@ def compose_text(template: str, *parts: Column | str) -> Column:
     return F.format_string(template, *parts)
 
 
-def character_set(characters: str) -> str:
+def character_set(characters: Iterable[str]) -> str:
     """The characters as the inside of a regular expression's ``[...]``."""
     return "".join(c if c.isalnum() else f"\\{c}" for c in characters)
 

@@ -12,7 +12,12 @@ from furrow.operators.columns import project
 from furrow.operators.ordering import top_rows
 from furrow.operators.reshape import suffix_measures
 from furrow.plans.census.cleaning import NAME_KEY
-from furrow.plans.facts.direct import join_reduced_sides, load_combined_facts, load_facts
+from furrow.plans.facts.direct import (
+    NAME_COMMODITY,
+    join_reduced_sides,
+    load_combined_facts,
+    load_facts,
+)
 from furrow.plans.weather.measures import WEATHER
 from furrow.plans.weather.panel import load_weather
 from furrow.scope import Scope
@@ -57,8 +62,8 @@ def load_changes(
     factors = {measure: name for measure, name in _FACTOR_CHANGES.items() if name in columns}
 
     def value_changes(lines: DataFrame) -> DataFrame:
-        key, carry = [*NAME_KEY, "commodity"], ["ag_district", "subject"]
-        return period_change(lines.filter(wanted), key, *periods, _VALUE_CHANGE, carry, "line_no")
+        named, carry = lines.filter(wanted), ["ag_district", "subject"]
+        return period_change(named, NAME_COMMODITY, *periods, _VALUE_CHANGE, carry, "line_no")
 
     def factor_changes(conditions: DataFrame) -> DataFrame:
         county = [*NAME_KEY, "fips", "state_fips", "county_name", "latitude", "longitude"]

@@ -39,6 +39,9 @@ from furrow.runtime import materialize
 from furrow.sources.inputs import Inputs, Loader
 from furrow.sources.schemas import INDICATORS
 
+# The county comes first because Spark sorts fastest when its first key tells most rows apart.
+NAME_COMMODITY = ["county_key", "state_key", "commodity"]
+
 Reduction = Callable[[DataFrame], DataFrame]
 
 
@@ -109,7 +112,7 @@ def load_facts(inputs: Inputs, columns: Sequence[str]) -> DataFrame:
         inputs,
         columns,
         NAME_YEAR,
-        reduce_lines=lambda lines: first_values(lines, [*NAME_YEAR, "commodity"], "line_no"),
+        reduce_lines=lambda lines: first_values(lines, [*NAME_COMMODITY, "census_year"], "line_no"),
         reduce_conditions=lambda conditions: conditions,
         weather=load_weather if set(columns) & set(WEATHER) else None,
     )

@@ -12,7 +12,7 @@ from functools import reduce
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow import folders
@@ -87,10 +87,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_measuring(df: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """Like :func:`materialize`, with one aggregate of all rows taken during the same pass."""
-    observation = Observation()
-    stored = materialize(df.observe(observation, aggregate.alias("value")))
-    return stored, observation.get["value"]
+    """Like :func:`materialize`, with one aggregate of the stored rows."""
+    stored = materialize(df)
+    return stored, stored.agg(aggregate).first()[0]
 
 
 def materialize_counting(df: DataFrame) -> tuple[DataFrame, int]:
