@@ -17,24 +17,26 @@ from furrow.runtime import materialize, materialize_counting, materialize_measur
 BATCHES_PER_SLICE = 100
 
 
-def _slice_linker(by: list[str], batches_per_slice: int) -> Callable:
-    """A task function that maps each node of a slice of edges to the lowest node that it reaches.
+def lowest_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the lowest node that each reaches over the edges ``a``-``b``."""
+    root = np.arange(nodes)
+    # Hang each edge's higher root under its lower one, flatten the trees, and repeat.
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
 
-    It is a closure so that it travels with the task, and executors need not import this package.
-    """
+
+def _slice_linker(by: list[str], batches_per_slice: int) -> Callable:
+    """A task function that maps each node of a slice of edges to the lowest node it reaches."""
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for slice_ in batched(batches, batches_per_slice):
             ends = pd.concat(slice_).melt(by, ["a", "b"], value_name="node")[[*by, "node"]]
             numbers = ends.groupby([*by, "node"], sort=True).ngroup().to_numpy()
-            root, first_seen = np.unique(numbers, return_index=True)
-            a, b = numbers.reshape(2, -1)
-            # Hang each edge's higher root under its lower one, flatten the trees, and repeat.
-            while (root[a] != root[b]).any():
-                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-                while (root[root] != root).any():
-                    root = root[root]
-            nodes = ends.iloc[first_seen]
+            nodes = ends.iloc[np.unique(numbers, return_index=True)[1]]
+            root = lowest_reachable(*numbers.reshape(2, -1), len(nodes))
             yield nodes.assign(root=nodes["node"].to_numpy()[root])
 
     return link

@@ -1,7 +1,7 @@
 """Equi-joins for panel data.
 
-None forces a broadcast. Spark broadcasts a side whose size it has found to be small, and otherwise
-shuffles both and splits the partitions of hot keys.
+None broadcasts a side that can grow. Spark broadcasts a side whose size it has found to be small,
+and otherwise shuffles both and splits the partitions of hot keys.
 """
 
 from __future__ import annotations
@@ -10,10 +10,11 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.text import fold_key
+from furrow.runtime import shuffle_width
 
 
 def join_on_keys(
@@ -35,6 +36,33 @@ def join_on_keys(
     return left.join(right.withColumnsRenamed(partners), condition, how).drop(*partners.values())
 
 
+def join_salted(
+    rows: DataFrame, groups: DataFrame, key: str, size: str, salt: Column | str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join of rows to their group, which deals a large group over many tasks.
+
+    ``groups`` is a stored table with one row per key, and ``size`` says how many rows have that
+    key. A group gets a slice for each fair share of rows that it holds, and its rows choose among
+    the slices by a hash of ``salt``. Only the groups with several slices are broadcast, and there
+    cannot be more of those than shares.
+    """
+    shares = 4 * shuffle_width(rows.sparkSession)
+    share = (groups.agg(F.sum(size)).first()[0] or 0) // shares + 1
+    sliced = groups.withColumn("_slices", F.greatest(F.ceil(F.col(size) / share), F.lit(1)))
+    large = (
+        sliced.filter("_slices > 1")
+        .groupBy(F.xxhash64(key).alias("_large"))
+        .agg(F.min("_slices").alias("_slices"))
+    )
+    salted = (
+        rows.join(F.broadcast(large), F.xxhash64(key) == F.col("_large"), "left")
+        .withColumn("_slice", F.pmod(F.xxhash64(salt), F.coalesce("_slices", F.lit(1))))
+        .drop("_large", "_slices")
+    )
+    copies = sliced.withColumn("_slice", F.expr("explode(sequence(0L, _slices - 1))"))
+    return salted.join(copies.drop("_slices"), [key, "_slice"], how).drop("_slice")
+
+
 def join_ignore_case(
     left: DataFrame, right: DataFrame, key_pairs: Sequence[tuple[str, str]], how: str = "inner"
 ) -> DataFrame:

@@ -11,10 +11,11 @@ from contextvars import ContextVar, copy_context
 from functools import reduce
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import furrow
 from furrow import folders
 from furrow.errors import ConvergenceError
 
@@ -31,6 +32,9 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Task code travels with its tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(furrow)
+
 _application_scratch: dict[str, str] = {}
 _block_scratch: ContextVar[str] = ContextVar("block_scratch")
 
