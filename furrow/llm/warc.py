@@ -132,7 +132,7 @@ def _normalize_task(batches: Iterator[pa.RecordBatch], folder: str, level: int)
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of every WARC file under a folder, dealt to tasks by size. None is opened."""
+    """The ``path`` of every WARC file under a folder that has any bytes, dealt to tasks by size."""
     options = {"recursiveFileLookup": True, "pathGlobFilter": "*.{warc,warc.gz}"}
     return spark.read.format("binaryFile").options(**options).load(folder).select("path")
 
