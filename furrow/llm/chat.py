@@ -118,7 +118,7 @@ def _units(amount: Column) -> Column:
 def _running(amounts: Column) -> Column:
     """The sum before each element of an array, and then the sum of all."""
     start = F.array(F.lit(0)).cast("array<long>")
-    return F.aggregate(amounts, start, lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n))
+    return F.aggregate(amounts, start, lambda s, n: F.array_append(s, F.element_at(s, -1) + n))
 
 
 def _turn_pieces(visitor: PartVisitor, loss_roles: Sequence[str]) -> Column:

@@ -121,7 +121,8 @@ def _build_pages(prints: DataFrame, size: int, search: _Search) -> list[DataFram
         "fingerprint AS ones",
         "~fingerprint AS zeros",
     )
-    members = F.sort_array(F.collect_list(F.struct("page", F.struct("ones", "zeros").alias("bits"))))
+    pattern = F.struct("ones", "zeros").alias("bits")
+    members = F.sort_array(F.collect_list(F.struct("page", pattern)))
     levels: list[DataFrame] = []
     while size > 1 or not levels:
         parents = nodes.groupBy("turn", F.expr(f"page div {search.page_size} AS parent")).agg(

@@ -51,14 +51,15 @@ class MinTrees:
 
     def update(self, rows: np.ndarray, places: np.ndarray, values: np.ndarray | int) -> None:
         """Set one leaf in each of these trees, and the minima on its path to the root."""
-        path = (rows * 2 * self._width)[:, None] + ((places + self._width)[:, None] >> self._heights)
+        ancestors = (places + self._width)[:, None] >> self._heights
+        path = (rows * 2 * self._width)[:, None] + ancestors
         minima = np.empty_like(path)
         minima[:, 0], minima[:, 1:] = values, self._nodes[path[:, :-1] ^ 1]
         self._nodes[path] = np.minimum.accumulate(minima, axis=1)
 
 
 def _merge_rows(symbols: np.ndarray, table: MergeTable) -> None:
-    """Merge in place. Each row is a word padded with at least one gap, which closes it to a ring."""
+    """Merge in place. A row is a word padded with at least one gap, which closes it to a ring."""
     count, width = symbols.shape
     places = np.arange(width)
     after, before = (np.tile((places + step) % width, (count, 1)) for step in (1, -1))

@@ -106,7 +106,8 @@ def _schedule(
 
     # The mix ends at the first slot whose source has no block left for it.
     slot_of = {turn: slot for slot, turn in enumerate(order)}
-    lacking = {s: divmod(-(-sizes[s] // block_docs), share) for s, share in enumerate(shares) if share}
+    n_blocks = [-(-size // block_docs) for size in sizes]
+    lacking = {s: divmod(n_blocks[s], share) for s, share in enumerate(shares) if share}
     end = min(cycle * period + slot_of[s, turn] for s, (cycle, turn) in lacking.items())
 
     facts = lookup(stream=range(len(shares)), share=shares, before=[0, *accumulate(sizes[:-1])])

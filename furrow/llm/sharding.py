@@ -79,7 +79,7 @@ def _regions(tree: Sequence[Place]) -> Column:
 
 
 def place_of(key: Column | str, tree: Sequence[Place]) -> Column:
-    """The ``region``, ``rack`` and ``shard`` of a key, as a struct. Null is a key like any other."""
+    """A key's ``region``, ``rack`` and ``shard``, as a struct. Null is a key like any other."""
 
     def draw(node: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64(key, node["name"]), 12) + 0.5) / 2.0**52

@@ -91,12 +91,13 @@ def mark_cue_spans(labelled: DataFrame, max_cues: int = MAX_CUES) -> DataFrame:
     """
     labelled = materialize(spread(labelled.select("text", "toxic").dropna(subset=["toxic"])))
     likely = _likely_cues(labelled, max_cues)
-    found = map_texts(labelled.filter("toxic"), partial(_words, among=likely), "cues array<int>", [])
+    toxic_texts = labelled.filter("toxic")
+    found = map_texts(toxic_texts, partial(_words, among=likely), "cues array<int>", [])
     confirmed = (
         found.select(F.array_distinct("cues").alias("cues"), F.array_min("cues").alias("strongest"))
         .select(F.explode("cues").alias("cue"), "strongest")
         .groupBy("cue")
-        .agg(F.expr("count_if(cue = strongest) AS wins"), F.expr("count(DISTINCT strongest) AS met"))
+        .agg(*map(F.expr, ["count_if(cue = strongest) wins", "count(DISTINCT strongest) met"]))
         .filter((F.col("wins") > 1) | (F.col("met") >= _CUE_COMPANIONS))
     )
     cues = likely[[row.cue for row in confirmed.collect()]]
@@ -134,7 +135,8 @@ def _sequences(texts: pa.Array, spans: pa.ListArray) -> list[pa.ListArray]:
     lengths = np.diff(heads, append=len(place))
     features = lists(tokens.features.T.ravel(), lengths * len(FEATURES))
     tags = lists(tokens.touched_by(spans), lengths)
-    return [tokens.per_text(pa.StructArray.from_arrays([features, tags], ["features", "tags"]), heads)]
+    sequences = pa.StructArray.from_arrays([features, tags], ["features", "tags"])
+    return [tokens.per_text(sequences, heads)]
 
 
 def fit_tagger(

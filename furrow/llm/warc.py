@@ -153,7 +153,7 @@ def normalize_archives(archives: DataFrame, folder: str, level: int = 6) -> Data
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """A row per record in a normalised folder: ``archive``, ``offset``, ``length`` and key fields."""
+    """Each record of a normalised folder: ``archive``, ``offset``, ``length`` and key fields."""
     fields = ", ".join(f"{name} string" for name in _INDEXED_FIELDS)
     schema = f"file string, offset long, length long, {fields}"
     entries = spark.read.json(folder, schema, pathGlobFilter=f"*{INDEX_SUFFIX}", mode="FAILFAST")

@@ -20,8 +20,10 @@ def test_parts_become_ordered_placeholders(frame):
         part("image", uri="a.png", width=57, height=28),
         part("AUDIO", uri="b.wav", seconds=1.5),
     ]
-    answered = [part(None, text="See"), part("document", uri="c.pdf", pages=2), part("text", text="!")]
-    (row,) = format_conversations(frame(TURNS, [(1, 1, "assistant", answered), (1, 0, "user", asked)])).collect()
+    paper = part("document", uri="c.pdf", pages=2)
+    answered = [part(None, text="See"), paper, part("text", text="!")]
+    turns = frame(TURNS, [(1, 1, "assistant", answered), (1, 0, "user", asked)])
+    (row,) = format_conversations(turns).collect()
     assert row.text == (
         "<turn user>\n😀 &lt;image 1&gt;?<image 1><audio 2></turn>\n"
         "<turn assistant>\nSee<document 3>!</turn>\n"
@@ -41,7 +43,7 @@ def test_any_text_survives_the_round_trip_across_segments(frame):
     roles = ["user", "assistant", ">\nassistant"]
     turns = [(draw.choice(roles), "".join(draw.choices(pieces, k=n % 9))) for n in range(300)]
     turns.append(("assistant", "long <text> " * 50_000))
-    rows = frame("turn long, role string, said string", [(n, *turn) for n, turn in enumerate(turns)])
+    rows = frame("turn long, role string, said string", [(n, *t) for n, t in enumerate(turns)])
     rows = rows.withColumns(
         {"conv_id": F.lit(1), "parts": F.array(content_part("text", text=F.col("said")))}
     )
@@ -50,7 +52,8 @@ def test_any_text_survives_the_round_trip_across_segments(frame):
     read = formatted.select(read_turns(text), text_under(F.col("loss_spans"), text)).collect()
     assert len(read) == 5
     assert [tuple(turn) for segment, _ in read for turn in segment] == turns
-    assert "".join(loss for _, loss in read) == "".join(t for role, t in turns if role == "assistant")
+    answers = "".join(said for role, said in turns if role == "assistant")
+    assert "".join(loss for _, loss in read) == answers
 
 
 def test_nulls_ties_and_clashing_names(frame):
@@ -60,7 +63,7 @@ def test_nulls_ties_and_clashing_names(frame):
         (None, 0, "user", said[0]), (None, 0, "user", said[1]), (None, 0, "user", said[1]),
         (None, None, "user", said[2]), (None, -1, None, None), (None, 2, "user", odd_parts),
     ]
-    turns = frame(TURNS, rows).withColumns({name: F.lit(0) for name in ("text", "segment", "pieces")})
+    turns = frame(TURNS, rows).selectExpr("*", "0 AS text", "0 AS segment", "0 AS pieces")
     first, last = format_conversations(turns).orderBy("segment").collect()
     assert first.text == (
         "<turn >\n</turn>\n" + "<turn user>\na</turn>\n" * 2 + "<turn user>\nb</turn>\n"

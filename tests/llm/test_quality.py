@@ -39,7 +39,8 @@ def test_counts_match_brute_force(frame, width):
 
 def test_merged_sketches_give_quantiles_within_their_error(frame):
     values = np.random.default_rng(1).lognormal(0, 2, 2000)
-    df = frame("part int, whole int, x double", [(i % 7, 0, float(x)) for i, x in enumerate(values)])
+    parts = [(i % 7, 0, x) for i, x in enumerate(values.tolist())]
+    df = frame("part int, whole int, x double", parts)
     merged = merge_sketches(build_sketches(df, "x", ["whole", "part"]), ["whole"])
     ranks = {"low": 0.1, "middle": 0.5, "high": 0.99}
     found = read_quantiles(merged, ["whole"], ranks).first()
@@ -79,7 +80,8 @@ def test_filtering_keeps_rows_and_columns_as_they_are(odd_docs, no_docs):
 
 def test_labelled_documents_are_told_apart_without_python(spark, sample_dir):
     verdicts = quality_verdicts(spark, sample_dir)
-    passing = verdicts.join(read_table(spark, sample_dir, "labels"), "doc_id").filter("!base_failed")
+    labels = read_table(spark, sample_dir, "labels")
+    passing = verdicts.join(labels, "doc_id").filter("NOT base_failed")
     kept = passing.toPandas().groupby("quality")["kept"].mean()
     assert kept[1] > 0.99 and kept[0] < 0.1
     assert not re.search("Python|Arrow|Pandas", verdicts._jdf.queryExecution().toString())

@@ -24,7 +24,8 @@ ORDERLY = [
 
 
 def brute_spans(text: str) -> list[tuple]:
-    found = [("assign", *m.span(2)) for m in re.finditer(ASSIGN, text, re.I | re.A) if len(m[2]) > 7]
+    assignments = re.finditer(ASSIGN, text, re.IGNORECASE | re.ASCII)
+    found = [("assign", *m.span(2)) for m in assignments if len(m[2]) > 7]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) > 15]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) > 31]
     return sorted(found, key=lambda span: span[1])
@@ -46,7 +47,8 @@ def test_known_kinds_match_brute_force(spark, frame, tmp_path):
     for row, text in zip(found, [*(doc[1] for doc in docs), ""], strict=True):
         spans = brute_spans(text)
         kinds, listed = Counter(span[0] for span in spans), [":".join(map(str, s)) for s in spans]
-        assert row[1:5] == (kinds["assign"], kinds["access"], kinds["hex"], sha256(",".join(listed)))
+        assert row[1:4] == (kinds["assign"], kinds["access"], kinds["hex"])
+        assert row.base_sha256 == sha256(",".join(listed))
         assert set(listed) <= set(row.spans.split(","))
     assert all(sum(row[column] for row in found) > 10 for column in (1, 2, 3))
 
@@ -74,7 +76,8 @@ def test_random_tokens_are_found_and_orderly_ones_left_alone(frame):
     found = find_secrets(frame("doc_id long, text string", enumerate(texts))).orderBy("doc_id")
     spans = [row.secrets for row in found.collect()]
     assert not any(spans[: len(ORDERLY)])
-    hits = [[s[1:] for s in row] == [(6, 6 + len(k))] for row, k in zip(spans[len(ORDERLY) :], keys)]
+    offsets = [[span[1:] for span in row] for row in spans[len(ORDERLY) :]]
+    hits = [found == [(6, 6 + len(key))] for found, key in zip(offsets, keys)]
     assert np.mean(hits) > 0.95
 
 

@@ -58,7 +58,7 @@ def test_sample_documents_match_brute_force(spark, sample_dir):
     docs = read_table(spark, sample_dir).orderBy("doc_id").collect()
     prints = [brute_fingerprint(doc.text) for doc in docs]
     firsts = [docs[place].doc_id for place in brute_components(prints, 2)]
-    expected = [(doc.doc_id, f"{bits:016x}", first) for doc, bits, first in zip(docs, prints, firsts)]
+    expected = [(d.doc_id, f"{bits:016x}", first) for d, bits, first in zip(docs, prints, firsts)]
     assert sorted(map(tuple, simhash_groups(spark, sample_dir).collect())) == expected
 
 

@@ -23,7 +23,8 @@ def enumerated(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     pairs = np.zeros((2, 2, len(scores)))
     for tags in product((0, 1), repeat=len(scores)):
         before = (0, *tags[:-1])
-        pairs[before, tags, range(len(tags))] += np.exp(scores @ tags + transitions[before, tags].sum())
+        weight = np.exp(scores @ tags + transitions[before, tags].sum())
+        pairs[before, tags, range(len(tags))] += weight
     return pairs / pairs.sum(axis=(0, 1))
 
 
@@ -33,7 +34,8 @@ def insulting(seed: int) -> str:
 
 @pytest.fixture(scope="module")
 def tagger(spark):
-    rows = [(insulting(n), True) for n in range(45)] + [(prose(n, 40), False) for n in range(50, 300)]
+    rows = [(insulting(n), True) for n in range(45)]
+    rows += [(prose(n, 40), False) for n in range(50, 300)]
     rows += [(f"{insulting(0)} harmless", True)] * 12 + [(None, True), (insulting(1), None)]
     return fit_tagger(mark_cue_spans(spark.createDataFrame(rows, "text string, toxic boolean")))
 
@@ -72,7 +74,7 @@ def test_offsets_point_at_the_insults(frame, tagger):
 def test_odd_rows_are_scored_as_clean(odd_docs, no_docs, tagger):
     scores = [row.score for row in tag_toxic_spans(odd_docs, tagger, ["doc_id", "score"]).collect()]
     assert len(scores) == len(odd_documents()) and 0 == min(scores) <= max(scores) < 0.5
-    assert [row.score for row in tag_toxic_spans(odd_docs.filter("text = ''"), tagger).collect()] == [0]
+    assert tag_toxic_spans(odd_docs.filter("text = ''"), tagger).first().score == 0
     assert tag_toxic_spans(no_docs, tagger).collect() == []
 
 

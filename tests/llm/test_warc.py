@@ -13,7 +13,8 @@ from tests.llm.corpus import sha256
 
 def record(number: int, block: bytes) -> bytes:
     fields = f"WARC-Type: resource\r\nWARC-Record-ID:\r\n <urn:test:{number}>\r\n"
-    return f"WARC/1.0\r\n{fields}content-length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    header = f"WARC/1.0\r\n{fields}content-length: {len(block)}\r\n\r\n"
+    return header.encode() + block + b"\r\n\r\n"
 
 
 def normalized(spark, tmp_path: Path, archives: dict[str, bytes]) -> tuple[dict, str]:
@@ -26,7 +27,7 @@ def normalized(spark, tmp_path: Path, archives: dict[str, bytes]) -> tuple[dict,
 
 
 def test_every_record_becomes_a_member_that_its_index_finds(spark, tmp_path):
-    blocks = [b"", record(9, b"a record inside a block"), random.Random(0).randbytes(3 << 20), b"\n"]
+    blocks = [b"", record(9, b"inside a block"), random.Random(0).randbytes(3 << 20), b"\n"]
     records = [record(number, block) for number, block in enumerate(blocks)]
     whole = b"".join(records)
     archives = {
@@ -72,7 +73,8 @@ def test_pages_come_back_with_copies_as_revisits(spark, frame, tmp_path):
         (7, "http://a.test/\r\nWARC-Type: x", page), (-3, None, page), (-3, None, page),
         (None, "", page), (1, "u", small), (2, "u", small), (4, "u", None), (5, "u", long),
     ]
-    df = frame("page_id long, url string, html string", pages).selectExpr("*", "1 AS digest", "2 AS size")
+    df = frame("page_id long, url string, html string", pages)
+    df = df.selectExpr("*", "1 AS digest", "2 AS size")
     whole = b"".join(row.record for row in page_records(df).collect())
     _, folder = normalized(spark, tmp_path, {"pages.warc.gz": gzip.compress(whole)})
 
