@@ -1,4 +1,4 @@
-"""From raw documents to token ids in training order.
+"""From raw documents to the token ids of a clean, mixed training corpus.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of source
 tables. All but the last return the columns that they were given, whatever those are called. An
@@ -44,7 +44,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ``ids`` and ``n_tokens``; a null text has none."""
+    """Replace each text by its token ``ids`` and ``n_tokens``; a null text has none.
+
+    Nothing is shuffled, so each file of the result holds unbroken runs of the mixed order.
+    """
     encoded = encode_texts(docs, installed_tokenizer(), carry=["doc_id", "lang", "source"])
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
