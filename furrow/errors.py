@@ -9,5 +9,5 @@ class DataCheckError(RuntimeError):
     """A result breaks a rule that later stages rely on."""
 
 
-class ConvergenceError(RuntimeError):
-    """An iterative job used up its passes before it was finished."""
+class SourceChangedError(RuntimeError):
+    """A source was replaced after a stream had begun to read it."""

@@ -1,125 +1,104 @@
 """K-means that gives the same clusters however the rows are ordered or partitioned.
 
-A point is a map from axis name to coordinate, and is 0 on the axes that it leaves out.
+A point is a map from axis name to coordinate, and is 0 on the axes that it leaves out. Points are
+worked on as a table of cells, one per point and axis, and the centres are a table with a row per
+axis. So there may be any number of axes.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
+from collections.abc import Mapping
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.errors import ConvergenceError
 from furrow.operators.ordering import number_rows
+from furrow.runtime import materialize
 
-# Every task gets all centres, so together they may have only this many coordinates.
-MAX_COORDINATES = 1_000_000
 # A point closer than this to its centre coincides with it.
 _COINCIDENT = 1e-12
-_MAX_PASSES = 300
+# ``shape`` is a hash that equal points share, and ``pos`` is 0 in one cell of each point.
+_CELL = ["id", "shape", "pos", "axis", "x"]
 
-Centres = list[dict[str, float]]
 
-
-def _distances(point: str, centres: Centres) -> Column:
-    """The array of a point's Euclidean distances from the centres."""
-
-    def measure(axes: pa.Array, coordinates: pa.Array) -> pa.Array:
-        owner = axes.value_parent_indices().to_numpy()
-        names, x = axes.flatten().dictionary_encode(), coordinates.flatten().to_numpy()
-        squares = []
-        for centre in centres:
-            known = np.array([centre.get(name, 0.0) for name in names.dictionary.to_pylist()])
-            c, whole = known[names.indices.to_numpy()], np.array(list(centre.values()))
-            terms = ((x - c) ** 2, c**2, c != 0)
-            gap, met, shared = (np.bincount(owner, term, len(axes)) for term in terms)
-            # What the centre has on the point's absent axes; exactly 0 if there are none.
-            elsewhere = np.maximum(whole @ whole - met, 0) * (shared < np.count_nonzero(whole))
-            squares.append(gap + elsewhere)
-        offsets = np.arange(len(axes) + 1) * len(centres)
-        return pa.ListArray.from_arrays(offsets, np.sqrt(np.column_stack(squares)).ravel())
-
-    return F.arrow_udf(measure, "array<double>")(F.map_keys(point), F.map_values(point))
-
-
-def _nearest(point: str, centres: Centres) -> Column:
-    gaps = _distances(point, centres)
-    return F.array_position(gaps, F.array_min(gaps)).cast("int") - 1
-
-
-def _means(points: DataFrame, point: str, cluster: Column, was: Column) -> tuple[Centres, float]:
-    """The means of the non-empty clusters in order, and the share of points that have moved."""
-    sums = ["sum(x) AS total", "count_if(pos = 0) AS n", "count_if(pos = 0 AND moved) AS moved"]
-    summary = (
-        points.select(cluster.alias("cluster"), (cluster != was).alias("moved"), point)
-        .selectExpr("cluster", "moved", f"posexplode({point}) AS (pos, axis, x)")
-        .groupBy("cluster", "axis")
-        .agg(*map(F.expr, sums))
-        .take(MAX_COORDINATES + 1)
-    )
-    if len(summary) > MAX_COORDINATES:
-        raise ValueError(f"the centres have more than {MAX_COORDINATES} coordinates")
-    totals, sizes = defaultdict(dict), defaultdict(int)
-    for row in sorted(summary):
-        totals[row.cluster][row.axis] = row.total
-        sizes[row.cluster] += row.n
-    means = [{axis: total / n for axis, total in totals[c].items()} for c, n in sizes.items()]
-    return means, sum(row.moved for row in summary) / sum(sizes.values())
-
-
-def _seed_centres(points: DataFrame, key: str, point: str, k: int) -> Centres:
-    """The means of ``k`` near-equal runs of the points along the axis of greatest variance."""
-    n = points.count()
-    if not n:
-        return []
+def _seed_cells(points: DataFrame, n: int, k: int) -> DataFrame:
+    """The cells, clustered as ``k`` near-equal runs of points along the axis of most variance."""
     variance = F.expr(f"sum(value * value) / {n} - pow(sum(value) / {n}, 2) AS variance")
-    axes = points.select(F.explode(point)).groupBy("key").agg(variance)
+    axes = points.select(F.explode("point")).groupBy("key").agg(variance)
     widest = axes.orderBy(F.round("variance", 12).desc(), "key").first().key
-    ranked = number_rows(points, [F.zeroifnull(F.col(point)[widest]), key], name="place")
-    length, longer_runs = divmod(n, k)
-    run = F.expr(
-        f"greatest((place - 1) DIV {length + 1}, (place - 1 - {longer_runs}) DIV {max(length, 1)})"
+    ranked = number_rows(points, [F.zeroifnull(F.col("point")[widest]), "id"], name="place")
+    length, longer = divmod(n, k)
+    run = f"greatest((place - 1) DIV {length + 1}, (place - 1 - {longer}) DIV {max(length, 1)})"
+    return ranked.selectExpr(
+        "id",
+        "xxhash64(sort_array(map_entries(point))) AS shape",
+        "posexplode(point) AS (pos, axis, x)",
+        f"int({run}) AS cluster",
     )
-    return _means(ranked, point, run, run)[0]
 
 
-def _with_restart(points: DataFrame, point: str, means: Centres) -> Centres:
-    """Add a centre at the point farthest from the others, unless every point lies on one."""
-    gap, entries = F.array_min(_distances(point, means)), F.sort_array(F.map_entries(point))
-    distance, farthest = points.select(F.max(F.struct(gap, entries))).first()[0]
-    return [*means, dict(farthest)] if distance > _COINCIDENT else means
+def _measure(cells: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
+    """Add the ``distance`` from the own cluster's mean, and the ``nearest`` one and its ``gap``."""
+    means = (f"sum(IF(cluster = {c}, x, 0D)) / {size} AS mean_{c}" for c, size in sizes.items())
+    centres = materialize(cells.groupBy("axis").agg(*map(F.expr, means)))
+    extents = ", ".join(
+        f"sum(pow(mean_{c}, 2)) AS square_{c}, count_if(mean_{c} != 0) AS axes_{c}" for c in sizes
+    )
+    whole = centres.selectExpr(f"struct({extents})").first()[0]
+    point, gaps = Window.partitionBy("id"), []
+    for c in sizes:
+        mean = F.col(f"mean_{c}")
+        # What the centre has on the point's absent axes; exactly 0 if there are none.
+        elsewhere = F.when(
+            F.count_if(mean != 0).over(point) < whole[f"axes_{c}"],
+            whole[f"square_{c}"] - F.sum(mean * mean).over(point),
+        )
+        square = F.sum((F.col("x") - mean) ** 2).over(point) + F.greatest(elsewhere, F.lit(0.0))
+        gaps.append(F.struct(F.sqrt(square).alias("gap"), F.lit(c).alias("cluster")))
+    measured = cells.join(centres, "axis").withColumn("gaps", F.array(*gaps))
+    return materialize(
+        measured.selectExpr(
+            *_CELL,
+            "cluster",
+            "filter(gaps, g -> g.cluster = cluster)[0].gap AS distance",
+            "array_min(gaps).cluster AS nearest",
+            "array_min(gaps).gap AS gap",
+        )
+    )
 
 
 def k_means(points: DataFrame, key: str, point: str, k: int, unsettled: float = 0.01) -> DataFrame:
     """Add ``cluster_no``, counted from 1 by lowest key, and the ``distance`` to the cluster's mean.
 
-    Lloyd's passes go on until less than the ``unsettled`` share of points would still move. A pass
-    reads the points, which should be a stored table, and shuffles nothing but partial sums. A
-    cluster that runs empty is restarted, so there are ``k`` unless there are fewer distinct points.
+    Lloyd's passes go on until less than the ``unsettled`` share of points would still move, or the
+    squared distances no longer fall. A cluster that runs empty is restarted at the farthest point,
+    so there are ``k`` unless there are fewer distinct points. The points should be a stored table.
     """
-    centres = _seed_centres(points, key, point, k)
-    if not centres:
+    n = points.count()
+    if not n:
         return points.selectExpr("*", "0 AS cluster_no", "0D AS distance")
-    cluster = _nearest(point, centres)
-    means, _ = _means(points, point, cluster, cluster)
-    for _ in range(_MAX_PASSES):
-        targets = means if len(means) == k else _with_restart(points, point, means)
-        proposal = _nearest(point, targets)
-        next_means, moved = _means(points, point, proposal, cluster)
-        if moved < unsettled and len(centres) == len(means) == len(targets):
+    cells, last_cost = _seed_cells(points.select(key, point).toDF("id", "point"), n, k), math.inf
+    while True:
+        sizes = dict(cells.filter("pos = 0").groupBy("cluster").count().collect())
+        measured = _measure(cells, sizes)
+        members = measured.filter("pos = 0")
+        moved, cost, (gap, farthest), filled = members.selectExpr(
+            "avg(double(nearest != cluster))",
+            "sum(distance * distance)",
+            "max((round(gap, 14), shape))",
+            "collect_set(nearest)",
+        ).first()
+        complete = len(sizes) == k or gap <= _COINCIDENT
+        # The seed may split equal points, so it is never the result.
+        if cost >= last_cost or (last_cost < math.inf and moved < unsettled and complete):
             break
-        centres, cluster, means = targets, proposal, next_means
-    else:
-        raise ConvergenceError(f"the clusters still change after {_MAX_PASSES} passes")
-
-    assigned = points.withColumn("_cluster", cluster)
-    lowest = dict(assigned.groupBy("_cluster").agg(F.min(key)).collect())
-    numbers = [sorted(lowest.values()).index(lowest[index]) + 1 for index in range(len(means))]
-    return assigned.select(
-        *points.columns,
-        F.get(F.lit(numbers), "_cluster").alias("cluster_no"),
-        F.get(_distances(point, means), "_cluster").alias("distance"),
-    )
+        cluster, empty = F.col("nearest"), set(range(k)) - set(filled)
+        if empty and gap > _COINCIDENT:
+            cluster = F.when(F.col("shape") == farthest, min(empty)).otherwise(cluster)
+        cells, last_cost = measured.select(*_CELL, cluster.alias("cluster")), cost
+
+    lowest = dict(members.groupBy("cluster").agg(F.min("id")).collect())
+    number = F.array_position(F.lit(sorted(lowest, key=lowest.get)), F.col("cluster")).cast("int")
+    numbered = members.select(F.col("id").alias(key), number.alias("cluster_no"), "distance")
+    return points.join(numbered, key)

@@ -1,8 +1,8 @@
 """Completing a sparse two-way table by least squares: value = unit effect + item effect.
 
-The units, which may be very many, are eliminated by centring each unit's values. That leaves one
-equation per item. Up to ``DIRECT_ITEMS`` of them are summed up in one pass and solved directly;
-more are solved by conjugate gradients, with the item vectors kept as tables.
+The normal equations are those of a graph of units and items, which :mod:`.laplacian` solves at any
+size. Most groups have very many units but few items. Up to ``DIRECT_ITEMS`` items, a group's units
+are therefore eliminated in a single pass, which leaves one equation per item.
 """
 
 from __future__ import annotations
@@ -15,25 +15,20 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.operators.graph import connected_components
-from furrow.runtime import iterate, materialize, materialize_counting
+from furrow.operators.laplacian import DIRECT_NODES, solve_laplacian, sum_entries
+from furrow.runtime import materialize_counting
 
-DIRECT_ITEMS = 1024
+DIRECT_ITEMS = DIRECT_NODES
 
 SHARD_ROWS = 500_000
 _BLOCK_UNITS = 4096
-_TOLERANCE = 1e-11
-_MAX_PASSES = 2000
 
 
-def _direct_item_effects(known: DataFrame, by: list[str], row_count: int) -> DataFrame:
-    """Sum the item equations over shards of whole units, then solve each group's.
-
-    The task functions are closures, so executors need not import this package.
-    """
+def _item_terms(known: DataFrame, by: list[str], row_count: int) -> DataFrame:
+    """What each shard of whole units adds to the item equations, once its units are centred."""
 
     def equations(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
-        unit, (item, items) = pd.factorize(cells["unit"])[0], pd.factorize(cells["item"])
+        unit, (item, items) = pd.factorize(cells["unit"])[0], pd.factorize(cells["node"])
         sizes, values = np.bincount(unit), cells["value"].to_numpy()
         matrix = np.diag(np.bincount(item).astype(float))
         for block in range(0, len(sizes), _BLOCK_UNITS):
@@ -47,77 +42,18 @@ def _direct_item_effects(known: DataFrame, by: list[str], row_count: int) -> Dat
         entries = {"a": items[a], "b": items[b], "entry": matrix[a, b], "side": side}
         return pd.DataFrame(dict(zip(by, key)) | entries)
 
-    def solve(key: tuple, entries: pd.DataFrame) -> pd.DataFrame:
-        a, items = pd.factorize(entries["a"], sort=True)
-        b, own = items.get_indexer(entries["b"]), np.arange(len(items))
-        component = own.copy()
-        while (component[a] != component[b]).any():
-            np.minimum.at(component, a, component[b])
-            component = component[component]
-        # Effects are fixed only up to a constant per component, so its first item is pinned at 0.
-        matrix = np.diag((component == own).astype(float))
-        matrix[a, b] += entries["entry"].to_numpy()
-        effect = np.linalg.solve(matrix, np.bincount(a, entries["side"]))
-        effects = {"item": items, "component": items[component], "effect": effect}
-        return pd.DataFrame(dict(zip(by, key)) | effects)
-
-    def layout(*columns: str):
-        return known.selectExpr(*by, *columns).schema
-
+    layout = known.selectExpr(*by, "node AS a", "node AS b", "0D AS entry", "0D AS side").schema
     cores = known.sparkSession.sparkContext.defaultParallelism
     shard = F.pmod(F.xxhash64("unit"), F.lit(max(math.ceil(row_count / SHARD_ROWS), cores)))
-    return (
-        known.groupBy(*by, shard.alias("shard"))
-        .applyInPandas(equations, layout("item AS a", "item AS b", "0D AS entry", "0D AS side"))
-        .groupBy(*by, "a", "b")
-        .agg(F.sum("entry").alias("entry"), F.sum("side").alias("side"))
-        .groupBy(*by)
-        .applyInPandas(solve, layout("item", "item AS component", "0D AS effect"))
-    )
+    return known.groupBy(*by, shard.alias("shard")).applyInPandas(equations, layout)
 
 
-def _iterated_item_effects(known: DataFrame, by: list[str]) -> DataFrame:
-    """Solve the item equations by conjugate gradients, scaled by each item's number of cells."""
-    unit, item = [*by, "unit"], [*by, "item"]
-
-    def centred_sums(cells: DataFrame, col: str, name: str) -> DataFrame:
-        means = cells.groupBy(*unit).agg(F.avg(col).alias("mean"))
-        return cells.join(means, unit).groupBy(*item).agg(F.expr(f"sum({col} - mean) AS {name}"))
-
-    def with_group(state: DataFrame, *aggregates: str) -> DataFrame:
-        state = materialize(state)
-        return state.join(state.groupBy(*by).agg(*map(F.expr, aggregates)), by)
-
-    def advance(state: DataFrame) -> DataFrame:
-        images = centred_sums(known.join(state, item), "direction", "image")
-        moved = with_group(
-            state.join(images, item),
-            "sum(residual * residual / cells) AS norm",
-            "IF(sum(direction * image) > 0, norm / sum(direction * image), 0) AS length",
-        ).selectExpr(
-            *item, "cells", "direction", "norm",
-            "effect + length * direction AS effect",
-            "residual - length * image AS residual",
-        )
-        return with_group(
-            moved,
-            "try_divide(sum(residual * residual / cells), max(norm)) AS keep",
-            f"max(abs(residual / cells)) < {_TOLERANCE} AS done",
-        ).selectExpr(
-            *item, "cells", "effect", "residual", "done",
-            "residual / cells + keep * direction AS direction",
-        )
-
-    start = (
-        centred_sums(known, "value", "residual")
-        .join(known.groupBy(*item).agg(F.count("*").alias("cells")), item)
-        .selectExpr("*", "0D AS effect", "residual / cells AS direction")
-    )
-    anchors = known.groupBy(*unit).agg(F.min("item").alias("anchor"))
-    links = known.join(anchors, unit).select(*item, "anchor").distinct()
-    components = connected_components(links, "item", "anchor", by).toDF(*item, "component")
-    effects = iterate(materialize(start), advance, _MAX_PASSES)
-    return components.join(effects.select(*item, "effect"), item)
+def _graph_terms(known: DataFrame, by: list[str]) -> DataFrame:
+    """What each cell adds to the equations of its item and its unit, whose effect is negated."""
+    terms = """stack(4,
+        node, node, 1D, value, other, other, 1D, -value, node, other, -1D, 0D, other, node, -1D, 0D
+    ) AS (a, b, entry, side)"""
+    return known.selectExpr("*", "concat('unit ', unit) AS other").selectExpr(*by, terms)
 
 
 def two_way_estimates(
@@ -132,14 +68,16 @@ def two_way_estimates(
     cells, row_count = materialize_counting(
         cells.select(*by, unit, item, value).toDF(*by, "unit", "item", "value")
     )
-    known, gaps = cells.filter("value IS NOT NULL"), cells.filter("value IS NULL")
-    items_per_group = known.select(*by, "item").distinct().groupBy(*by).count()
-    if items_per_group.filter(F.col("count") > DIRECT_ITEMS).isEmpty():
-        items = materialize(_direct_item_effects(known, by, row_count))
-    else:
-        items = materialize(_iterated_item_effects(known, by))
+    cells = cells.selectExpr("*", "concat('item ', item) AS node")
+    known, gaps = cells.filter("value IS NOT NULL").drop("item"), cells.filter("value IS NULL")
+    items_per_group = known.select(*by, "node").distinct().groupBy(*by).count()
+    wide, wide_count = materialize_counting(items_per_group.filter(F.col("count") > DIRECT_ITEMS))
+    terms = _item_terms(known.join(wide, by, "left_anti"), by, row_count)
+    if wide_count:
+        terms = terms.unionByName(_graph_terms(known.join(wide, by, "left_semi"), by))
+    items = solve_laplacian(sum_entries(terms, by), by).withColumnRenamed("value", "effect")
     units = (
-        known.join(items, [*by, "item"])
+        known.join(items, [*by, "node"])
         .groupBy(*by, "unit")
         .agg(
             F.expr("count(*) AS known_cells"),
@@ -149,7 +87,7 @@ def two_way_estimates(
     )
     return (
         gaps.join(units, [*by, "unit"], "left")
-        .join(items, [*by, "item"], "left")
+        .join(items, [*by, "node"], "left")
         .selectExpr(
             *by, f"unit AS {unit}", f"item AS {item}", "nvl(known_cells, 0) AS known_cells",
             "IF(component = unit_component, unit_effect + effect, NULL) AS estimate",

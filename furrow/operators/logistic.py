@@ -12,7 +12,6 @@ from furrow.runtime import iterate, materialize
 
 # Newton's method squares its error in each step, so after one this small about 1e-8 is left.
 _LAST_STEP = 1e-4
-_MAX_PASSES = 100
 
 
 def _standardised(features: Sequence[str]) -> list[str]:
@@ -43,6 +42,7 @@ def fit_logistic(
     The weights minimise the mean log loss plus ``penalty`` times their sum of squares, the
     intercept excepted. The rows must be complete. Groups with too few of them or with one outcome
     only get no model. Each Newton step is one aggregation; one that raised the loss is halved.
+    A group ends when its steps have become too small to matter, however many that takes.
     """
     terms = [f"z_{index}" for index in range(len(features) + 1)]
     inputs = [f"{value} AS {term}" for value, term in zip(_standardised(features), terms)]
@@ -56,6 +56,8 @@ def fit_logistic(
     ridge = f"IF(i > 0, {2 * penalty}D * n, 0D)"
     newton = solve_sql("curvature", "descent")
     squares = "aggregate(slice(weights, 2, size(weights)), 0D, (total, w) -> total + w * w)"
+    least_step = f"IF(overshot, {_LAST_STEP**2}, {_LAST_STEP})"
+    still_moving = f"exists(step, s -> nanvl(abs(s), 0) >= {least_step})"
 
     def advance(state: DataFrame) -> DataFrame:
         return (
@@ -83,7 +85,7 @@ def fit_logistic(
                 *by,
                 "means", "std_devs", "step", "least(loss, new_loss) AS loss",
                 "zip_with(weights, step, (w, s) -> IF(overshot, w - s, w + s)) AS weights",
-                f"NOT overshot AND forall(step, s -> abs(s) < {_LAST_STEP}) AS done",
+                f"{still_moving} IS NOT true AS done",
             )
         )
 
@@ -104,5 +106,5 @@ def fit_logistic(
             f"array_repeat(0D, {len(terms)}) AS step",
         )
     )
-    models = iterate(materialize(start), advance, _MAX_PASSES)
+    models = iterate(materialize(start), advance)
     return models.select(*by, "means", "std_devs", "weights")

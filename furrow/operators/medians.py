@@ -15,9 +15,8 @@ from furrow.runtime import iterate, materialize
 # The built-in median keeps a group's values in one task. It is used up to this many of them.
 IN_TASK_VALUES = 250_000
 
+# Every pass narrows the range by this factor, so the search ends whatever the number of values.
 _BUCKETS = 4096
-# Every pass narrows the range by a factor of _BUCKETS, and doubles span 2,098 binary digits.
-_MAX_PASSES = 180
 
 
 def _narrow(values: DataFrame, brackets: DataFrame) -> DataFrame:
@@ -54,7 +53,7 @@ def _medians_by_histogram(df: DataFrame, cols: Sequence[str], by: Sequence[str])
     brackets = values.groupBy("key").agg(
         *map(F.expr, ["count(*) AS n", "0L AS below", "min(value) AS low", "max(value) AS high"])
     )
-    found = iterate(materialize(brackets), lambda open_: _narrow(values, open_), _MAX_PASSES)
+    found = iterate(materialize(brackets), lambda open_: _narrow(values, open_))
     medians = found.selectExpr("key.*", "low / 2 + high / 2 AS _median")
     return pivot_mean(medians, by, "_column", "_median", {name: name for name in cols})
 

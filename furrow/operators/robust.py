@@ -15,7 +15,8 @@ from furrow.runtime import iterate, materialize
 # 1 always lowers the loss, and nearly 0 is Newton's step, which is exact near the minimum.
 _OUTLIER_SHARES = (1.0, 0.3, 0.1, 0.03, 0.01, 1e-3, 1e-4, 1e-6)
 _TOLERANCE = 1e-10
-_MAX_PASSES = 200
+# A pass that leaves more than this share of the loss has made no progress.
+_STALLED = 1 - 1e-13
 
 
 def median_deviation(
@@ -82,13 +83,13 @@ def fit_huber(
                 "best.loss / best.n AS loss",
                 f"transform({usable_steps}, step -> zip_with(best.point, step, (b, s) -> b + s))"
                 " AS trials",
-                f"(abs({promised_gain}) <= {_TOLERANCE} * best.loss OR loss >= last_loss"
-                " OR size(trials) = 0) IS true AS done",
+                f"(abs({promised_gain}) <= {_TOLERANCE} * best.loss"
+                f" OR loss >= {_STALLED}D * last_loss OR size(trials) = 0) IS true AS done",
             )
         )
 
     first = materialize(starts.selectExpr(*by, "delta", "trials", "double(NULL) AS loss"))
-    return iterate(first, advance, _MAX_PASSES).selectExpr(
+    return iterate(first, advance).selectExpr(
         *by,
         "delta",
         "loss AS mean_loss",

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 import furrow
 from furrow import folders
-from furrow.errors import ConvergenceError
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -78,15 +77,16 @@ def scratch_block(spark: SparkSession) -> Iterator[None]:
             _block_scratch.reset(token)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a frame once, into a scratch table on shared storage, and read it from there.
 
     This cuts the lineage in a way that survives lost executors. It also gives the planner the
-    frame's true size, so a later join broadcasts it only if it really is small.
+    frame's true size, so a later join broadcasts it only if it really is small. A filter on the
+    ``partition_by`` column, which must be the last, reads only the rows that it keeps.
     """
     spark = df.sparkSession
     path = scratch_path(spark)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -120,18 +120,18 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
-def iterate(
-    state: DataFrame, advance: Callable[[DataFrame], DataFrame], max_passes: int
-) -> DataFrame:
+def iterate(state: DataFrame, advance: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``advance`` until it has marked every row ``done``, and return the finished rows.
 
+    There is no limit on the passes, so ``advance`` must also mark a row that no longer progresses.
     The state stays a table between passes, and finished rows take no part in later ones.
     """
     finished, pending = [], F.expr("done IS NOT true")
-    for _ in range(max_passes):
-        state, unfinished = materialize_measuring(advance(state), F.count_if(pending))
-        finished.append(state.filter("done"))
+    counts = F.array(F.count_if("done"), F.count_if(pending))
+    while True:
+        state, (done, unfinished) = materialize_measuring(advance(state), counts)
+        if done or not unfinished:
+            finished.append(state.filter("done"))
         if not unfinished:
             return reduce(DataFrame.unionByName, finished).drop("done")
         state = state.filter(pending).drop("done")
-    raise ConvergenceError(f"{unfinished} groups are unfinished after {max_passes} passes")

@@ -6,7 +6,8 @@ import pytest
 from numpy.testing import assert_allclose
 
 from furrow import jobs
-from furrow.operators import fixed_effects
+from furrow.operators import fixed_effects, laplacian
+from furrow.operators.clustering import k_means
 from furrow.plans.facts.changes import CHANGES, FACTORS, TARGET
 from furrow.sources.store import open_store
 from tests.comparison import stated
@@ -194,3 +195,36 @@ def test_withheld_amount_estimates_with_too_many_items_to_solve_directly(
 ):
     monkeypatch.setattr(fixed_effects, "DIRECT_ITEMS", 2)
     assert_estimates(spark, awkward_dir)
+
+
+def test_a_chain_of_thousands_of_items_is_solved_beside_a_small_year(frame):
+    items = 3000
+    level, size = np.random.default_rng(0).normal(size=(2, items)).tolist()
+    chain = [(1, u, f"item {i}", size[u] + level[i]) for u in range(items - 1) for i in (u, u + 1)]
+    gaps = [(1, 0, f"item {items - 1}", None), (1, 0, "apart", None), (1, -1, "apart", 1.0)]
+    small = [(2, 0, "a", 1.0), (2, 0, "b", 3.0), (2, 1, "a", 5.0), (2, 1, "b", None)]
+    cells = frame("year int, county int, item string, y double", chain + gaps + small)
+    found = fixed_effects.two_way_estimates(cells, "county", "item", "y", ["year"])
+    estimates = [row.estimate for row in found.orderBy("year", "item").collect()]
+    assert estimates == [None, pytest.approx(size[0] + level[-1], abs=1e-8), pytest.approx(7)]
+
+
+def test_a_graph_too_dense_to_eliminate_is_solved_by_gradients(frame, monkeypatch):
+    monkeypatch.setattr(laplacian, "DIRECT_NODES", 2)
+    weights = np.ones((13, 13))
+    weights[:4, :4], weights[12, 1:], weights[1:, 12] = 3, 0, 0
+    matrix, values = np.diag(weights.sum(axis=1)) - weights, np.arange(13.0) ** 2
+    side = np.diag(matrix @ values)
+    cells = [(0, a, b, matrix.item(a, b), side.item(a, b)) for a, b in np.argwhere(matrix).tolist()]
+    entries = frame("g int, a int, b int, entry double, side double", cells)
+    solved = laplacian.solve_laplacian(entries, ["g"]).toPandas().sort_values("node")
+    assert_allclose(solved.value - solved.value.iloc[0], values, atol=1e-8)
+    assert solved.component.nunique() == 1
+
+
+def test_equal_points_share_a_cluster_and_empty_clusters_restart(frame):
+    shapes = [{"a": 1.0}] * 20 + [{"a": 0.5, "b": 0.5}, {"c": 1.0}]
+    points = frame("id int, p map<string, double>", enumerate(shapes))
+    found = k_means(points, "id", "p", 5).orderBy("id").collect()
+    assert [row.cluster_no for row in found] == [1] * 20 + [2, 3]
+    assert max(row.distance for row in found) < 1e-12

@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from furrow import jobs
-from furrow.errors import ConvergenceError, SchemaError
+from furrow.errors import SchemaError
 from furrow.plans.census.downloads import (
     CELLS_TABLE,
     checked_lines,
@@ -28,6 +28,7 @@ from furrow.sources.csv_text import field_text, record_lines
 from furrow.sources.inputs import Inputs
 from furrow.sources.published import read_downloads, read_published
 from furrow.sources.schemas import CENSUS_HEADERS, declared_columns
+from furrow.sources.store import open_store
 from furrow.sources.views import projection_view
 from tests.comparison import rows, stated
 
@@ -71,7 +72,8 @@ def test_split_values_are_read_alone_and_vanish_on_a_rerun(frame, store):
 
 def test_csv_keeps_awkward_text(frame, store):
     texts = [
-        " outer ", 'a,"b"\\', "two\nlines", "c\rr", "cr\r\nlf", "NA", "001", "é🥛", "#x", "\tx", None
+        " outer ", 'a,"b"\\', "two\nlines", "c\rr", "cr\r\nlf", "NA", "001", "é🥛", "#x", "\tx",
+        "", None,
     ]
     moment = datetime(2020, 1, 2, 3, 4, 5, 678901)
     df = frame("text string, id long, at timestamp", [(t, 2**62 + 1, moment) for t in texts])
@@ -121,9 +123,9 @@ def test_iterate_finishes_rows_one_by_one(spark):
         return state.selectExpr("id", "steps + 1 AS steps", "steps >= id AS done")
 
     start = spark.range(3).withColumn("steps", F.lit(0))
-    assert rows(iterate(start, count_down, 3)) == [(0, 1), (1, 2), (2, 3)]
-    with pytest.raises(ConvergenceError):
-        iterate(start, count_down, 2)
+    assert rows(iterate(start, count_down)) == [(0, 1), (1, 2), (2, 3)]
+    assert rows(iterate(start.filter("id != 1"), count_down)) == [(0, 1), (2, 3)]
+    assert rows(iterate(start.limit(0), count_down)) == []
 
 
 def test_import_accounts_for_every_line_also_on_a_rerun(spark, awkward_dir, store):
@@ -195,6 +197,7 @@ def test_downloads_may_be_merged_twice_and_in_any_order(spark, awkward_dir, stor
     jobs.census_revision_upsert(spark, awkward_dir, store.root)
     at_once = rows(store.load(CELLS_TABLE))
     inputs = Inputs(spark, awkward_dir)
+    store = open_store(spark, f"{store.root}/in_parts")
     load_extract_cells(inputs.table("census_raw"), store)
     for part in (1, 0, 1):
         files = inputs.table("census_files").filter(f"file_id % 2 = {part}")
