@@ -12,3 +12,4 @@ FROM shortened AS s
 LEFT JOIN (FROM keyed_counties JOIN state_codes USING (state_fips)) AS c
     ON c.state_code = s.state_code AND c.county_key = lower(first_word)
 GROUP BY ALL
+HAVING (min(c.fips) = min(s.fips)) IS NOT true

@@ -127,7 +127,8 @@ def first_word_match_audit(
     """List the indicator lines that go astray if a county is named by its first word alone.
 
     That shortcut turns ``Long Creek County`` into ``Long``. The line is then ``lost``, or
-    ``misplaced`` on the county ``matched_fips`` if the state has one of that name.
+    ``misplaced`` on the county ``matched_fips`` if the state has another of that name. A line that
+    lands on its own county, as ``Darwin Parish`` does on ``Darwin``, is not listed.
     """
     inputs = Inputs(spark, input_dir, scope)
     panel = stack_named(load_indicators(inputs), "indicator")
@@ -143,7 +144,8 @@ def first_word_match_audit(
         .groupBy("state_code", fold_key("county_name").alias("county_key"))
         .agg(F.min("fips").alias("matched_fips"))
     )
-    return shortened.join(namesakes, ["state_code", "county_key"], "left").selectExpr(
+    matched = shortened.join(namesakes, ["state_code", "county_key"], "left")
+    return matched.filter("(matched_fips = fips) IS NOT true").selectExpr(
         "indicator", "line_no", "state_code", "county_name", "first_word", "matched_fips",
         "nvl2(matched_fips, 'misplaced', 'lost') AS outcome",
     )

@@ -20,25 +20,29 @@ def parse_payloads(df: DataFrame, payload: str, record_schema: str) -> DataFrame
     A payload fails as ``no_payload`` if blank, as ``malformed`` if it is not one whole JSON object,
     and as ``no_results`` without a non-empty array. A field of the wrong type is null by itself.
     """
-    # Spark stops reading at the end of the first JSON value. Inside an envelope whose last field
-    # must arrive, text left over after the payload is noticed too.
-    envelope = F.concat(F.lit('{"_body":'), payload, F.lit(',"_whole":true}'))
-    layout = f"_body struct<results: array<struct<{record_schema}>>>, _whole boolean"
+    # Spark stops reading at the end of the first JSON value, so the payload is read as the middle
+    # of exactly three array elements. The others hold its digest, which no payload can forge.
+    seal = F.concat(F.lit('{"_seal":"'), "_seal", F.lit('"}'))
+    envelope = F.concat(F.lit('{"_body":['), F.concat_ws(",", seal, payload, seal), F.lit("]}"))
+    layout = f"_body array<struct<results: array<struct<{record_schema}>>, _seal: string>>"
     # One element that is no object voids the typed array, so such arrays are read piece by piece.
     pieces = F.from_json(payload, "results array<string>", _STRICT_JSON)["results"]
     salvaged = F.transform(pieces, lambda piece: F.from_json(piece, record_schema, _STRICT_JSON))
-    is_object = F.expr("_json._whole <=> true AND _json._body IS NOT NULL")
+    body = F.get("_json._body", 1)
+    sealed = "get(_json._body, 0)._seal = _seal AND get(_json._body, 2)._seal = _seal"
+    is_object = (F.array_size("_json._body") == 3) & F.expr(sealed) & body.isNotNull()
     failure = (
         F.when(F.array_size("results") > 0, None)
         .when(is_object, "no_results")
         .when(F.trim(payload) != "", "malformed")
         .otherwise("no_payload")
     )
+    digested = df.withColumn("_seal", F.sha2(payload, 256))
     return (
-        computed_once(df, "_json", F.from_json(envelope, layout, _STRICT_JSON))
-        .withColumn("results", F.when(is_object, F.coalesce("_json._body.results", salvaged)))
+        computed_once(digested, "_json", F.from_json(envelope, layout, _STRICT_JSON))
+        .withColumn("results", F.when(is_object, F.coalesce(body["results"], salvaged)))
         .withColumn("failure", failure)
-        .drop("_json")
+        .drop("_json", "_seal")
     )
 
 
