@@ -78,12 +78,15 @@ def bootstrap_correlations(
     replicates: int = 1000,
     confidence: float = 0.95,
     seed: int = 0,
+    min_rows: int = 10,
 ) -> DataFrame:
     """Each factor's correlation with the target, with a percentile bootstrap interval.
 
     This is the Poisson bootstrap: a replicate counts each row a Poisson(1) number of times, so one
     scan serves all replicates and only their sums are shuffled. The result's ``replicates`` are
-    those in which the correlation was defined.
+    those in which the correlation was defined. Resampling says little about a handful of rows, so
+    the interval and standard error are null under ``min_rows``, and also if more replicates were
+    undefined than the interval leaves out.
     """
     sum_names = [f"{name}_{index}" for index in range(len(factors)) for name in _SUMS]
     rows = df.dropna(subset=[*by, target]).select(
@@ -112,13 +115,16 @@ def bootstrap_correlations(
             F.percentile("r", [tail, 1 - tail]).alias("bounds"),
         )
     )
+    trusted = f"n >= {min_rows} AND replicates >= {confidence * replicates}"
+    figures = {"std_error": "std_error", "ci_low": "bounds[0]", "ci_high": "bounds[1]"}
     return (
         pair_correlations(df, [(target, factor) for factor in factors], by)
         .withColumnRenamed("var_y", "factor")
         .join(intervals, [*by, "factor"], "left")
         .selectExpr(
             *by,
-            "factor", "n", "r", "std_error", "bounds[0] AS ci_low", "bounds[1] AS ci_high",
+            "factor", "n", "r",
+            *(f"IF({trusted}, {value}, NULL) AS {name}" for name, value in figures.items()),
             "nvl(replicates, 0) AS replicates",
         )
     )

@@ -130,6 +130,17 @@ def test_bootstrap_agrees_with_drawing_rows(spark):
     assert intervals(df.repartition(3))[1].ci_low == pytest.approx(sloped.ci_low, rel=1e-9)
 
 
+def test_bootstrap_gives_no_interval_for_a_handful_of_rows(frame):
+    points = [(size, n, float(n), float(n * n % 7)) for size in (2, 3, 12) for n in range(size)]
+    # Only one row varies, and a third of the replicates leave it out.
+    points += [(40, n, float(n == 0), float(n)) for n in range(40)]
+    df = frame("g int, id int, x double, y double", points)
+    found = bootstrap_correlations(df, "y", ["x"], ["id"], ["g"]).orderBy("g").collect()
+    assert all(row.r is not None for row in found)
+    missing = [(row.std_error, row.ci_low, row.ci_high) == (None, None, None) for row in found]
+    assert missing == [True, True, False, True]
+
+
 def test_bootstrap_job_brackets_the_plain_correlations(spark, input_dir):
     result = jobs.correlation_bootstrap(spark, input_dir, replicates=300).toPandas()
     matrix = stated("change_correlations", input_dir).to_pandas()
