@@ -21,6 +21,18 @@ def require_columns(df: DataFrame, names: Sequence[str]) -> None:
         raise SchemaError(f"missing columns: {', '.join(absent)}")
 
 
+def require_types(df: DataFrame, types: Mapping[str, str]) -> None:
+    """Raise :class:`SchemaError` unless the frame has all the columns, each with its type."""
+    found = dict(df.dtypes)
+    wrong = [
+        f"{name} should be {dtype} but is {found.get(name, 'missing')}"
+        for name, dtype in types.items()
+        if found.get(name) != dtype
+    ]
+    if wrong:
+        raise SchemaError("; ".join(wrong))
+
+
 def columns_of_type(df: DataFrame, kind: type) -> list[str]:
     """The names of the columns whose Spark type is an instance of ``kind``."""
     return [field.name for field in df.schema if isinstance(field.dataType, kind)]

@@ -78,12 +78,14 @@ def dedup_first(
     """Split rows into ``(kept, duplicates)``: the first of each key, and the rest.
 
     The order columns must identify a row and never be null. Rows are matched to the winners on
-    them, not on the key, so the rows of a hot key stay spread out.
+    them, not on the key, so the rows of a hot key stay spread out. One join flags all rows, and
+    they are stored apart by that flag.
     """
     identity = _names(order_by)
     winners = materialize(first_rows(df, keys, order_by).select(*identity))
-    kept, duplicates = (df.join(winners, identity, how) for how in ("left_semi", "left_anti"))
-    return kept.select(*df.columns), duplicates.select(*df.columns)
+    matched = df.join(winners.withColumn("_won", F.lit(1)), identity, "left")
+    flagged = materialize(matched.select(*df.columns, F.zeroifnull("_won").alias("_won")), "_won")
+    return flagged.filter("_won = 1").drop("_won"), flagged.filter("_won = 0").drop("_won")
 
 
 def _sorted_parts(df: DataFrame, order_by: Order, by: Sequence[str]) -> DataFrame:
@@ -133,6 +135,20 @@ def number_rows(
     return _with_carry(df, order_by, by, F.lit(1)).select(*df.columns, number, *sizes)
 
 
+def number_in_file_order(scan: DataFrame, name: str = "row_no") -> DataFrame:
+    """Number the rows of a file scan from 1, by file name and place in the file, without a sort.
+
+    A split of a file is read in order by one task, so only one summary per split is ordered.
+    """
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    marks = {"_split": split, "_slot": F.monotonically_increasing_id()}
+    rows = materialize(scan.withColumns(marks))
+    sizes = rows.groupBy("_split").agg(F.count("*").alias("size"), F.max("_slot").alias("last"))
+    shift = F.sum("size").over(Window.orderBy("_split")) - F.col("last")
+    shifts = materialize(sizes.select("_split", shift.alias("_shift")))
+    return rows.join(shifts, "_split").select(*scan.columns, F.expr("_slot + _shift").alias(name))
+
+
 def running_total(df: DataFrame, count: str, order_by: Order, by: Sequence[str] = ()) -> DataFrame:
     """Add ``running_total`` and ``group_total`` of a column of counts."""
     part = Window.partitionBy("_group", "_part").orderBy("_slot")

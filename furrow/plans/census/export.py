@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.operators.ordering import number_rows, sort_rows
-from furrow.runtime import concurrently
+from furrow.operators.ordering import number_in_file_order, sort_rows
 from furrow.sources.inputs import Inputs
 from furrow.sources.store import open_store
 
@@ -18,13 +17,10 @@ def census_sorted_export(
     """Export the whole census as ``census_export``: latest year first, then place and commodity.
 
     The CSV files, taken in name order, hold the rows in that order. Returns each line's ``row_no``
-    in the export.
+    as it is read back from them, so the census is sorted only once.
     """
     census, store = Inputs(spark, input_dir).table("census_raw"), open_store(spark, output_dir)
     sort_columns = ["census_year", "state_name", "county_name", "commodity"]
-    _, numbered = concurrently(
-        spark,
-        lambda: store.save_csv(sort_rows(census, STUDY_ORDER), "census_export"),
-        lambda: number_rows(census.select("line_no", *sort_columns), STUDY_ORDER),
-    )
+    exported = store.save_csv(sort_rows(census, STUDY_ORDER), "census_export")
+    numbered = number_in_file_order(exported.select("line_no", *sort_columns))
     return numbered.select("line_no", "row_no", *sort_columns)

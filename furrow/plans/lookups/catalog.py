@@ -30,17 +30,19 @@ def import_lookups(
     output_dir: str | None = None,
     *,
     schemas: Mapping[str, StructType | str] = LOOKUP_SCHEMAS,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Import the county, population and unemployment CSV files, and verify what was loaded.
 
     Each ``<name>.csv`` is read with its declared schema, which its header must match and which
     keeps codes such as ``001`` and ``NA`` as text. It is tidied and saved as ``<name>``. Returns
-    counts and sums per column of the saved tables, as read back.
+    counts and sums per column of the saved tables, as read back. For ``multi_line``, see
+    :func:`furrow.sources.csv_files.read_csv`.
     """
     store = open_store(spark, output_dir)
 
     def load(name: str) -> DataFrame:
-        download = read_csv(spark, f"{input_dir}/{name}.csv", schemas[name])
+        download = read_csv(spark, f"{input_dir}/{name}.csv", schemas[name], multi_line)
         return profiles.value_checksums(store.save(without_nan(tidy_texts(download)), name))
 
     checksums = concurrently(spark, *(partial(load, name) for name in schemas))

@@ -12,6 +12,7 @@ from furrow.functions.text import compose_text, year_of
 from furrow.operators.ordering import first_rows
 from furrow.operators.reshape import pivot_mean
 from furrow.plans.weather.measures import DATATYPES
+from furrow.runtime import materialize, spread
 from furrow.scope import Scope
 from furrow.sources.inputs import Inputs
 from furrow.sources.payloads import flatten_json, ingest_by_key, parse_payloads
@@ -58,9 +59,13 @@ def weather_records(spark: SparkSession, input_dir: str) -> DataFrame:
     """Flatten every usable response into one typed row per station record.
 
     A response that was saved twice counts once, and a malformed one gives no rows.
+    Only the payloads of such repeated responses are shuffled.
     """
     responses = Inputs(spark, input_dir).table("weather_responses")
-    distinct = first_rows(responses, ["response_id"], ["fips"])
+    repeated = materialize(responses.groupBy("response_id").count().filter("count > 1"))
+    single = spread(responses).join(repeated, "response_id", "left_anti")
+    copies = responses.join(repeated, "response_id", "left_semi")
+    distinct = single.unionByName(first_rows(copies, ["response_id"], ["fips"]))
     return flatten_json(distinct, ["response_id", "fips"], "payload", RECORD_SCHEMA).select(
         "response_id", "record_no", "fips",
         year_of("date").alias("obs_year"),

@@ -22,20 +22,36 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**_DIALECT).csv(path)
 
 
+def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what :func:`write_csv` wrote, a file per task. Empty text stays apart from null."""
+    # Spark reads a quoted empty field as null too, unless null is given a spelling of its own.
+    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", nullValue="\uffff")
+    return reader.csv(path, schema=schema, enforceSchema=False)
+
+
+def _has_line_breaks_in_fields(spark: SparkSession, path: str) -> bool:
+    """Whether any line ends inside quotes, which a scan split among all tasks can tell."""
+    quotes = "octet_length(value) - octet_length(replace(value, '\"'))"
+    return not spark.read.text(path).filter(f"({quotes}) % 2 = 1").isEmpty()
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | str | None = None,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
     infer_types: bool = True,
 ) -> DataFrame:
-    """Read CSV files; a malformed record is an error.
+    """Read CSV files; a malformed record, or a header unlike the others, is an error.
 
     With a schema, every file's header must match it. Without one, headers become legal names, and
-    a second scan infers the types from all rows unless ``infer_types`` is off. Turn ``multi_line``
-    off for large files without line breaks in their fields, so that Spark can split them.
+    a second scan infers the types from all rows unless ``infer_types`` is off. Large files are
+    split among tasks unless a field holds a line break; ``multi_line`` saves the scan for one.
     """
+    if multi_line is None:
+        multi_line = _has_line_breaks_in_fields(spark, path)
     reader = spark.read.options(**_DIALECT, multiLine=multi_line, mode="FAILFAST")
     if schema is None:
-        return normalize_headers(reader.csv(path, inferSchema=infer_types))
+        alone = len(spark.read.text(path).inputFiles()) == 1
+        return normalize_headers(reader.csv(path, inferSchema=infer_types, enforceSchema=alone))
     return reader.csv(path, schema=schema, enforceSchema=False)

@@ -4,6 +4,8 @@ Each save writes a new folder, ``<root>/<name>/v<number>-<id>``, and then marks
 table is its newest finished version. A stopped or failed save therefore leaves the earlier table
 in place, and a table can be rewritten from itself. Nothing is ever deleted here; superseded
 versions are left to the retention rules of the storage.
+
+A version may also be a view: a marker that names folders written earlier, and a query over them.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from string import Formatter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from furrow import folders
 from furrow.runtime import concurrently, scratch_path
-from furrow.sources.csv_files import read_csv, write_csv
+from furrow.sources.csv_files import read_written_csv, write_csv
 
 _MARKER = "_table.json"
 _SPLIT = "split_value"
@@ -43,39 +46,71 @@ class TableStore:
     root: str
     tag: str = ""
 
-    def save(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    def save(self, df: DataFrame, name: str) -> DataFrame:
         """Create or replace a Parquet table, and return it as read back."""
-        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
-        return self._publish(name, df.schema, "parquet", writer.parquet)
+        return self._publish(name, df.schema, "parquet", df.write.parquet)
 
-    def split_by_value(self, df: DataFrame, col: str, name: str) -> DataFrame:
+    def split_by_value(
+        self, df: DataFrame, col: str, name: str, few_values: bool = False
+    ) -> DataFrame:
         """Save a table with one sub-folder per value of a column, whatever text the values hold.
 
-        The files keep the column, so each sub-folder is a complete table. Nothing is shuffled, so
-        a value that holds most of the rows is still written by all tasks.
+        The files keep the column, so each sub-folder is a complete table. A value's rows are
+        brought together, and only a large value is shared among tasks, so the number of files
+        follows the values and their size. With ``few_values`` that shuffle is left out.
         """
-        writer = df.withColumn(_SPLIT, _folder_name(F.col(col))).write.partitionBy(_SPLIT)
-        return self._publish(name, df.schema, "parquet", writer.parquet)
+        named = df.withColumn(_SPLIT, _folder_name(F.col(col)))
+        writer = (named if few_values else named.hint("rebalance", _SPLIT)).write
+        return self._publish(name, df.schema, "parquet", writer.partitionBy(_SPLIT).parquet)
 
     def save_csv(self, df: DataFrame, name: str) -> DataFrame:
         """Create or replace a table of CSV files, and return it as read back with its schema."""
         return self._publish(name, df.schema, "csv", partial(write_csv, df))
 
     def save_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Save several Parquet tables side by side."""
-        saves = [partial(self.save, df, name) for name, df in tables.items()]
-        return dict(zip(tables, concurrently(self.spark, *saves)))
+        """Save several Parquet tables side by side. None is replaced unless all were written."""
+        paths = {name: self._new_version(name) for name in tables}
+        concurrently(self.spark, *(partial(tables[n].write.parquet, paths[n]) for n in tables))
+        for name, df in tables.items():
+            self._mark(paths[name], df.schema, "parquet")
+        return {name: self._read(paths[name], df.schema, "parquet") for name, df in tables.items()}
+
+    def save_view(
+        self,
+        name: str,
+        parts: Sequence[str],
+        schema: StructType,
+        query: str = "SELECT * FROM {rows}",
+        split_by: str | None = None,
+    ) -> None:
+        """Create or replace a table that is a query over Parquet folders, without copying them.
+
+        In the query, ``{rows}`` stands for the rows of those folders, which have the ``schema``,
+        and any other name in braces for that table of this store.
+        """
+        view = {"parts": list(parts), "query": query, "split_by": split_by}
+        self._mark(self._new_version(name), schema, "view", **view)
 
     def load(self, name: str) -> DataFrame:
         """The current version of a table."""
         path = self.path(name)
         marker = self._marker(path)
-        return self._read(path, StructType.fromJson(marker["schema"]), marker["format"])
+        schema = StructType.fromJson(marker["schema"])
+        if marker["format"] != "view":
+            return self._read(path, schema, marker["format"])
+        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        named = {table for _, table, _, _ in Formatter().parse(marker["query"])} - {None, "rows"}
+        tables = {table: self.load(table) for table in named}
+        rows = reader.schema(schema).parquet(*marker["parts"])
+        return self.spark.sql(marker["query"], rows=rows, **tables)
 
     def load_split(self, name: str, value: str | int | None) -> DataFrame:
-        """One value's rows of a table saved by :meth:`split_by_value`; no other file is opened."""
+        """One value's rows of a table that is split by a column; no other rows are read."""
         path = self.path(name)
-        schema = StructType.fromJson(self._marker(path)["schema"]).add(_SPLIT, "string")
+        marker = self._marker(path)
+        if marker["format"] == "view":
+            return self.load(name).filter(F.equal_null(marker["split_by"], F.lit(value)))
+        schema = StructType.fromJson(marker["schema"]).add(_SPLIT, "string")
         wanted = F.equal_null(_SPLIT, _folder_name(F.lit(value)))
         return self._read(path, schema, "parquet").filter(wanted).drop(_SPLIT)
 
@@ -97,15 +132,26 @@ class TableStore:
         """Whether the table is finished and was saved with this store's tag."""
         return any(self._marker(path)["tag"] == self.tag for path in self.paths(name).values())
 
+    def in_use(self) -> list[str]:
+        """Every folder that a current table needs, and that a retention rule must spare."""
+        current = self.paths().values()
+        return [*current, *(part for p in current for part in self._marker(p).get("parts", ()))]
+
+    def _new_version(self, name: str) -> str:
+        earlier = folders.matching(self.spark, f"{self.root}/{name}/v[0-9]*-*")
+        number = int(earlier[-1].rpartition("/v")[2].partition("-")[0]) + 1 if earlier else 1
+        return f"{self.root}/{name}/v{number:06d}-{uuid.uuid4().hex[:8]}"
+
+    def _mark(self, path: str, schema: StructType, file_format: str, **details: object) -> None:
+        marker = {"format": file_format, "tag": self.tag, "schema": schema.jsonValue(), **details}
+        folders.write_text(self.spark, f"{path}/{_MARKER}", json.dumps(marker))
+
     def _publish(
         self, name: str, schema: StructType, file_format: str, write: Callable[[str], None]
     ) -> DataFrame:
-        earlier = folders.matching(self.spark, f"{self.root}/{name}/v[0-9]*-*")
-        number = int(earlier[-1].rpartition("/v")[2].partition("-")[0]) + 1 if earlier else 1
-        path = f"{self.root}/{name}/v{number:06d}-{uuid.uuid4().hex[:8]}"
+        path = self._new_version(name)
         write(path)
-        marker = {"format": file_format, "tag": self.tag, "schema": schema.jsonValue()}
-        folders.write_text(self.spark, f"{path}/{_MARKER}", json.dumps(marker))
+        self._mark(path, schema, file_format)
         return self._read(path, schema, file_format)
 
     def _marker(self, path: str) -> dict:
@@ -113,7 +159,7 @@ class TableStore:
 
     def _read(self, path: str, schema: StructType, file_format: str) -> DataFrame:
         if file_format == "csv":
-            return read_csv(self.spark, path, schema)
+            return read_written_csv(self.spark, path, schema)
         stored = self.spark.read.schema(schema).parquet(path)
         return stored if stored.columns == schema.names else stored.select(*schema.names)
 
