@@ -2,5 +2,6 @@
 
 A job works through all files of its source table that it has not seen, and then stops. Started
 again with the same ``output_dir``, it goes on from its checkpoint without losing or doubling rows.
-There are no watermarks, because a revision counts however late it comes.
+There are no watermarks, because a revision counts however late it comes. State is therefore kept
+in RocksDB, off the heap, unless the session names another store.
 """

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import threading
 import zlib
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from furrow import folders
+from furrow.errors import SourceChangedError
 from furrow.runtime import scratch_block
 from furrow.sources.inputs import Inputs, without_nan
 from furrow.sources.schemas import SCHEMAS
@@ -17,6 +21,32 @@ from furrow.sources.store import TableStore
 BATCHES = 3
 MAX_FILES_PER_BATCH = 2000
 
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = threading.Lock()
+
+
+def _folder_to_stream(inputs: Inputs, name: str, store: TableStore, columns: Sequence[str]) -> str:
+    spark, path = inputs.spark, inputs.path(name)
+    pieces = f"arrivals/{name}-{zlib.crc32(repr(list(columns)).encode()):08x}"
+    was_cut = bool(store.paths(pieces))
+    if path.endswith(".parquet") and folders.is_folder(spark, path) and not was_cut:
+        return path
+    stamped = replace(store, tag=Inputs(spark, inputs.folder).fingerprint([name]))
+    if not was_cut:
+        files = BATCHES * spark.sparkContext.defaultParallelism
+        stamped.save(inputs.stored(name).select(*columns).repartition(files), pieces)
+    elif not stamped.has(pieces):
+        raise SourceChangedError(
+            f"{path} has changed since it was streamed into {store.root}; use a new output folder,"
+            " and deliver later rows as further files of a source folder"
+        )
+    return store.path(pieces)
+
 
 def read_arrivals(
     inputs: Inputs, name: str, store: TableStore, columns: Sequence[str] = ("*",)
@@ -25,15 +55,10 @@ def read_arrivals(
 
     A table that is a folder is read in place, and files added later are picked up by the next run.
     A table that is a single file is first cut into pieces, once, since a batch takes whole files.
+    If that file is replaced, nothing tells which of its rows are new, so the next run raises
+    :class:`SourceChangedError`. The same holds for an imported table.
     """
-    spark, path = inputs.spark, inputs.path(name)
-    if not folders.is_folder(spark, path):
-        pieces = f"arrivals/{name}-{zlib.crc32(repr(list(columns)).encode()):08x}"
-        if not store.has(pieces):
-            files = BATCHES * spark.sparkContext.defaultParallelism
-            rows = inputs.stored(name).select(*columns)
-            store.save(rows.repartition(files), pieces)
-        path = store.path(pieces)
+    spark, path = inputs.spark, _folder_to_stream(inputs, name, store, columns)
     per_batch = min(max(folders.count(spark, f"{path}/[^_.]*") // BATCHES, 1), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(SCHEMAS[name])
     # By default Spark would skip a new file whose time lies a week before the newest one's.
@@ -41,6 +66,19 @@ def read_arrivals(
     return inputs.in_scope(without_nan(reader.parquet(path).select(*columns)), name)
 
 
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query, which copies the session's settings, with ours for those that are not set."""
+    with _starting:
+        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, STATE_SETTINGS[key])
+            return writer.start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
 def catch_up(
     stream: DataFrame, store: TableStore, name: str, on_batch: Callable[[DataFrame, int], object]
 ) -> None:
@@ -53,11 +91,10 @@ def catch_up(
         with scratch_block(store.spark):
             on_batch(batch, batch_id)
 
-    (
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
         .trigger(availableNow=True)
         .foreachBatch(process)
-        .start()
-        .awaitTermination()
     )
+    _start(stream.sparkSession, writer).awaitTermination()

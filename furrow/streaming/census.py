@@ -9,9 +9,6 @@ from furrow.functions.descriptors import DOLLAR
 from furrow.functions.numbers import compact_money
 from furrow.operators.changes import rounded_change
 from furrow.operators.filters import complete_cases, filter_members, is_marker, slice_rows
-from furrow.operators.joins import keep_entities_in
-from furrow.operators.ordering import first_values
-from furrow.operators.reshape import union_by_name
 from furrow.plans.census.cleaning import (
     MARKERS,
     NAME_KEY,
@@ -27,9 +24,10 @@ from furrow.runtime import concurrently, materialize
 from furrow.scope import Scope
 from furrow.sources.inputs import Inputs
 from furrow.sources.schemas import CENSUS_FIELDS
-from furrow.sources.store import TableStore, open_store
+from furrow.sources.store import open_store
 from furrow.streaming.arrivals import catch_up, read_arrivals
-from furrow.streaming.tables import AppendTable, KeyedTable
+from furrow.streaming.firsts import first_row_changes, thin_out
+from furrow.streaming.tables import StreamTable, latest_per
 
 _READ_COLUMNS = [
     "line_no", "census_year", "geo_level", "state_name", "county_name", "ag_district",
@@ -47,12 +45,25 @@ _COUNTED = (
 )
 _TOTALS = (
     "census_year int, commodity string, county_count bigint, amount_count bigint, "
-    "exact decimal(38, 6), remainder double, total double, total_label string"
+    "exact decimal(38, 6), remainder double, total double"
 )
+_SUMMED_TOTALS = """
+    SELECT *, IF(amount_count > 0, double(exact) + remainder, NULL) AS total FROM (
+        SELECT
+            census_year, commodity, sum(county_count) AS county_count,
+            sum(amount_count) AS amount_count, sum(exact) AS exact, sum(remainder) AS remainder
+        FROM {rows} GROUP BY census_year, commodity)"""
 _LEDGER = (
     "file_name string, file_id bigint, received_at timestamp, deliveries bigint, "
     "ok_lines bigint, bad_lines bigint"
 )
+_CURRENT_LEDGER = """
+    SELECT file_name, deliveries, latest.* FROM (
+        SELECT
+            file_name, sum(deliveries) AS deliveries,
+            max(struct(received_at, file_id, ok_lines, bad_lines)) AS latest
+        FROM {rows} GROUP BY file_name)"""
+_CURRENT_LINES = "SELECT * FROM {rows} LEFT SEMI JOIN {delivery_ledger} USING (file_id)"
 _LANDED = f"file_id bigint, received_at timestamp, file_line int, {CENSUS_FIELDS}"
 _QUARANTINED = "file_id bigint, file_line int, line_text string, reason string"
 
@@ -70,7 +81,7 @@ def stream_census_routing(
     Returns the rows and amounts per route and unit.
     """
     inputs, store = Inputs(spark, input_dir), open_store(spark, output_dir)
-    routed = AppendTable(store, "census_routed", _ROUTED, split_by="route")
+    routed = StreamTable(store, "census_routed", _ROUTED, split_by="route")
     names = county_places(inputs.table("counties")).selectExpr(*NAME_KEY, "true AS listed")
     names = materialize(names.distinct())
     route = (
@@ -83,33 +94,23 @@ def stream_census_routing(
         routed.write(batch.join(names, NAME_KEY, "left").withColumn("route", route), batch_id)
 
     catch_up(_arriving_lines(inputs, store), store, routed.name, append)
-    routes = routed.read().groupBy("route", "unit")
+    routes = routed.finish().groupBy("route", "unit")
     return routes.agg(F.count("*").alias("row_count"), F.sum("amount").alias("amount_sum"))
 
 
-def _delivery_tables(store: TableStore) -> tuple[KeyedTable, AppendTable]:
-    ledger = KeyedTable(store, "delivery_ledger", _LEDGER, keys=["file_name"])
-    return ledger, AppendTable(store, "delivered_lines", _LANDED)
-
-
-def imported_census(store: TableStore) -> DataFrame:
-    """The table that :func:`stream_csv_landing` keeps: the ok lines of the current deliveries."""
-    ledger, lines = _delivery_tables(store)
-    return keep_entities_in(lines.read(), ["file_id"], ledger.read())
-
-
 def stream_csv_landing(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Import CSV files as they land; a newer delivery of a name replaces the earlier one's rows.
 
     The ledger, which is returned, is written after the lines and decides which of them make up
-    :func:`imported_census`, so a file's rows are replaced in one step. Bad lines are kept in
+    ``delivered_lines``, so a file's rows are replaced in one step. Bad lines are kept in
     ``delivery_quarantine``.
     """
     inputs, store = Inputs(spark, input_dir), open_store(spark, output_dir)
-    ledger, landed = _delivery_tables(store)
-    quarantine = AppendTable(store, "delivery_quarantine", _QUARANTINED)
+    ledger = StreamTable(store, "delivery_ledger", _LEDGER, _CURRENT_LEDGER)
+    landed = StreamTable(store, "delivered_lines", _LANDED, _CURRENT_LINES)
+    quarantine = StreamTable(store, "delivery_quarantine", _QUARANTINED)
 
     def land(files: DataFrame, batch_id: int) -> None:
         lines = materialize(checked_lines(files))
@@ -125,18 +126,13 @@ def stream_csv_landing(
         )
         arrived = files.selectExpr("file_name", "file_id", "received_at", "1L AS deliveries")
         entries = arrived.join(counts, "file_id", "left").fillna(0, ["ok_lines", "bad_lines"])
-        merged = (
-            union_by_name([entries, ledger.read(before=batch_id, keys_of=arrived)])
-            .groupBy("file_name")
-            .agg(
-                F.expr("sum(deliveries) AS deliveries"),
-                F.expr("max(struct(received_at, file_id, ok_lines, bad_lines)) AS latest"),
-            )
-        )
-        ledger.write(merged.select("file_name", "deliveries", "latest.*"), batch_id)
+        ledger.write(entries, batch_id)
 
+    ledger.publish()
     catch_up(read_arrivals(inputs, "census_files", store), store, ledger.name, land)
-    return ledger.read().drop("received_at")
+    landed.finish()
+    quarantine.finish()
+    return ledger.finish().drop("received_at")
 
 
 def _contributions(counted: DataFrame, amount: str, sign: int) -> DataFrame:
@@ -160,45 +156,35 @@ def stream_commodity_totals(
 ) -> DataFrame:
     """Keep running dollar totals per year and commodity, counting each county's first line once.
 
-    ``counted_figures`` holds the lines that count. When an earlier line arrives late, the one that
-    it displaces is taken back out of ``commodity_totals``, so totals are never summed afresh.
+    Spark's state knows each county's lines that count, and ``counted_figures`` lists them. When an
+    earlier line arrives late, the one that it displaces is taken back out of ``commodity_totals``,
+    so a batch costs only what it holds.
     """
     inputs, store = Inputs(spark, input_dir), open_store(spark, output_dir)
-    counted = KeyedTable(store, "counted_figures", _COUNTED, keys=FACT_KEY)
-    totals = KeyedTable(store, "commodity_totals", _TOTALS, keys=_YEAR_COMMODITY)
+    counted = StreamTable(store, "counted_figures", _COUNTED, latest_per(FACT_KEY))
+    totals = StreamTable(store, "commodity_totals", _TOTALS, _SUMMED_TOTALS)
     places = county_places(inputs.table("counties")).select(*NAME_KEY, "state_fips")
     places = materialize(places.distinct())
-    sums = [
-        F.sum(name).alias(name) for name in ("county_count", "amount_count", "exact", "remainder")
-    ]
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.join(places, NAME_KEY).select(*FACT_KEY, "line_no", "amount")
-        firsts = materialize(first_values(arrived, FACT_KEY, "line_no"))
-        held = counted.read(before=batch_id, keys_of=firsts).toDF(*FACT_KEY, "held_line", "held")
-        winners = firsts.join(held, FACT_KEY, "left").filter("nvl(line_no < held_line, true)")
-        winners = materialize(winners)
-        changes = [
-            totals.read(before=batch_id),
-            _contributions(winners, "amount", 1),
-            _contributions(winners.filter("held_line IS NOT NULL"), "held", -1),
-        ]
-        summed = (
-            union_by_name(changes)
-            .groupBy(*_YEAR_COMMODITY)
-            .agg(*sums)
-            .selectExpr("*", "IF(amount_count > 0, double(exact) + remainder, NULL) AS total")
-            .withColumn("total_label", compact_money("total"))
-        )
+        winners = materialize(batch)
+        taken_back = _contributions(winners.filter("displaces"), "held", -1)
+        changes = _contributions(winners, "amount", 1).unionByName(taken_back)
+        net = batch.sparkSession.sql(_SUMMED_TOTALS, rows=changes)
         concurrently(
-            spark, lambda: counted.write(winners, batch_id), lambda: totals.write(summed, batch_id)
+            spark, lambda: counted.write(winners, batch_id), lambda: totals.write(net, batch_id)
         )
 
     lines = unsuppressed(_arriving_lines(inputs, store))
-    dollars = complete_cases(slice_rows(lines, "unit", DOLLAR), _YEAR_COMMODITY)
-    narrow = dollars.select(*NAME_KEY, *_YEAR_COMMODITY, "line_no", "amount")
-    catch_up(narrow, store, totals.name, update)
-    return totals.read().select(*_YEAR_COMMODITY, "county_count", "total", "total_label")
+    key = [*NAME_KEY, *_YEAR_COMMODITY]
+    dollars = complete_cases(slice_rows(lines, "unit", DOLLAR), key)
+    thinned = thin_out(dollars.select(*key, "line_no", "amount"), key, "line_no")
+    placed, county = thinned.join(places, NAME_KEY), ["state_fips", "county_key"]
+    firsts = first_row_changes(placed, county, _YEAR_COMMODITY, "line_no", "amount")
+    catch_up(firsts, store, totals.name, update)
+    counted.finish()
+    label = compact_money("total").alias("total_label")
+    return totals.finish().select(*_YEAR_COMMODITY, "county_count", "total", label)
 
 
 def stream_value_changes(
@@ -213,7 +199,7 @@ def stream_value_changes(
     amounts = [f"amount_{year}" for year in scope.years]
     numbers = ", ".join(f"{name} double" for name in [*amounts, "value_change"])
     layout = f"fips bigint, data_item string, {numbers}"
-    pairs = KeyedTable(store, "item_value_changes", layout, keys=["fips", "data_item"])
+    pairs = StreamTable(store, "item_value_changes", layout, latest_per(["fips", "data_item"]))
     lines = county_totals(_arriving_lines(inputs, store))
     wanted = filter_members(lines, {"census_year": scope.years, "unit": [DOLLAR]})
     latest = (
@@ -230,4 +216,4 @@ def stream_value_changes(
         pairs.write(paired.withColumn("value_change", rounded_change(*amounts)), batch_id)
 
     catch_up(figures, store, pairs.name, update)
-    return pairs.read()
+    return pairs.finish()

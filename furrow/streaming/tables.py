@@ -1,12 +1,13 @@
 """Tables that a stream writes batch by batch, exactly once.
 
 A batch is saved under its number, so a batch that is run again replaces its own earlier attempt.
-Writing costs only the rows of the batch, however large the table has grown.
+It never reads what is stored. Instead the table is published as a view that works out the current
+rows from all batches, and is loaded by its name like any other table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -14,21 +15,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from furrow.operators.joins import keep_entities_in
-from furrow.operators.ordering import first_rows
+from furrow import folders
 from furrow.sources.store import TableStore
 
-# A keyed table is folded into a snapshot after this many batches, which bounds the work of reading.
+# Fewer batches than this are not worth folding into a snapshot.
 SNAPSHOT_EVERY = 16
 
 
+def latest_per(keys: Sequence[str], order_by: str = "_batch") -> str:
+    """The query of a table in which a key's current row has the greatest ``order_by``."""
+    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order_by} DESC)"
+    return f"SELECT * FROM (SELECT *, {rank} AS _rank FROM {{rows}}) WHERE _rank = 1"
+
+
 @dataclass(frozen=True)
-class AppendTable:
-    """A table to which each batch adds rows, optionally in a sub-folder per value of a column."""
+class StreamTable:
+    """A table to which each batch adds rows, optionally in a sub-folder per value of a column.
+
+    ``current`` is the query that gives the table from ``{rows}``: all added rows, with their
+    ``_batch``. It must give the same if earlier rows are replaced by its own result for them.
+    """
 
     store: TableStore
     name: str
     layout: str
+    current: str = "SELECT * FROM {rows}"
     split_by: str | None = field(default=None, kw_only=True)
 
     @cached_property
@@ -37,56 +48,48 @@ class AppendTable:
         return StructType.fromDDL(self.layout).names
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of a batch."""
+        """Add the rows of a batch, and show them to readers."""
         self._save(rows, "batch", batch_id)
-
-    def read(self) -> DataFrame:
-        """The rows of all finished batches."""
-        return self._load(list(self._parts("batch").values())).drop("_batch")
+        self.publish()
+
+    def publish(self) -> None:
+        """Make the table's name stand for the finished batches, of which there may be none."""
+        query = f"SELECT {', '.join(self.columns)} FROM ({self.current})"
+        snapshot, batches = self._live_parts()
+        schema = StructType.fromDDL(f"{self.layout}, _batch bigint")
+        parts = [*snapshot, *batches.values()]
+        self.store.save_view(self.name, parts, schema, query, self.split_by)
+
+    def finish(self) -> DataFrame:
+        """The current rows, once the stream has stopped.
+
+        Batches that have outgrown the last snapshot are first folded into a new one. Rewriting
+        thus costs a bounded multiple of what the batches wrote, however large the table is.
+        """
+        snapshot, batches = self._live_parts()
+        if len(batches) >= SNAPSHOT_EVERY and self._size(batches.values()) >= self._size(snapshot):
+            self._save(self.store.load(self.name), "snapshot", max(batches))
+        self.publish()
+        return self.store.load(self.name)
 
     def _save(self, rows: DataFrame, kind: str, batch_id: int) -> None:
         stamped = rows.select(*self.columns, F.lit(batch_id).cast("long").alias("_batch"))
         part = f"{self.name}/{kind}-{batch_id:010d}"
         if self.split_by:
-            self.store.split_by_value(stamped, self.split_by, part)
+            self.store.split_by_value(stamped, self.split_by, part, few_values=True)
         else:
             self.store.save(stamped, part)
 
-    def _parts(self, kind: str, before: int | None = None) -> dict[int, str]:
+    def _parts(self, kind: str) -> dict[int, str]:
         found = self.store.paths(f"{self.name}/{kind}-*")
-        parts = {int(name.rpartition("-")[2]): path for name, path in found.items()}
-        return {no: path for no, path in parts.items() if before is None or no < before}
-
-    def _load(self, paths: Sequence[str]) -> DataFrame:
-        reader = self.store.spark.read.schema(f"{self.layout}, _batch bigint")
-        return reader.parquet(*paths, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        return {int(name.rpartition("-")[2]): path for name, path in found.items()}
 
-
-@dataclass(frozen=True)
-class KeyedTable(AppendTable):
-    """A table with one row per non-null key, which each batch updates and inserts into."""
-
-    keys: Sequence[str]
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Make these rows, at most one per key, the current ones of their keys."""
-        super().write(rows, batch_id)
-        if (batch_id + 1) % SNAPSHOT_EVERY == 0:
-            versions = self._load([*self._live_parts(batch_id), self._parts("batch")[batch_id]])
-            self._save(self._current(versions), "snapshot", batch_id)
-
-    def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those current ``before`` a batch, optionally for some keys only."""
-        versions = self._load(self._live_parts(before))
-        if keys_of is not None:
-            versions = keep_entities_in(versions, self.keys, keys_of)
-        return self._current(versions)
-
-    def _live_parts(self, before: int | None) -> list[str]:
+    def _live_parts(self) -> tuple[list[str], dict[int, str]]:
         """The last snapshot, if there is one, and the batches after it."""
-        snapshots, batches = self._parts("snapshot", before), self._parts("batch", before)
-        start = max(snapshots, default=0)
-        return [path for number, path in (batches | snapshots).items() if number >= start]
+        snapshots = self._parts("snapshot")
+        last = max(snapshots, default=-1)
+        batches = {number: path for number, path in self._parts("batch").items() if number > last}
+        return [snapshots[last]] if snapshots else [], batches
 
-    def _current(self, versions: DataFrame) -> DataFrame:
-        return first_rows(versions, self.keys, ["-_batch"]).select(*self.columns)
+    def _size(self, paths: Iterable[str]) -> int:
+        return sum(folders.size(self.store.spark, path) for path in paths)

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from furrow.functions.text import year_of
 from furrow.operators.filters import complete_cases
-from furrow.operators.ordering import first_rows
-from furrow.operators.reshape import union_by_name
 from furrow.operators.summaries import group_mean
 from furrow.plans.weather.measures import WEATHER
 from furrow.plans.weather.responses import (
@@ -23,7 +21,7 @@ from furrow.sources.inputs import Inputs
 from furrow.sources.payloads import latest_usable, parse_payloads
 from furrow.sources.store import open_store
 from furrow.streaming.arrivals import catch_up, read_arrivals
-from furrow.streaming.tables import AppendTable, KeyedTable
+from furrow.streaming.tables import StreamTable, latest_per
 
 _YEAR = ", ".join(["census_year: int", *(f"{name}: double" for name in WEATHER)])
 _COUNTY_WEATHER = f"fips bigint, response_id bigint, years array<struct<{_YEAR}>>"
@@ -46,8 +44,9 @@ def stream_weather_panel(
     the years that it lacks. Unusable responses go to ``response_quarantine`` and displace nothing.
     """
     inputs, store = Inputs(spark, input_dir, scope), open_store(spark, output_dir)
-    weather = KeyedTable(store, "county_weather", _COUNTY_WEATHER, keys=["fips"])
-    quarantine = AppendTable(store, "response_quarantine", _UNUSABLE)
+    newest = latest_per(["fips"], "response_id")
+    weather = StreamTable(store, "county_weather", _COUNTY_WEATHER, newest)
+    quarantine = StreamTable(store, "response_quarantine", _UNUSABLE)
     answer = ["fips", "response_id"]
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -56,17 +55,17 @@ def stream_weather_panel(
         years = F.collect_list(F.struct("census_year", *WEATHER)).alias("years")
         means = station_means(answers).groupBy("fips").agg(years)
         arrived = answers.select(*answer).join(means, "fips", "left")
-        rivals = union_by_name([arrived, weather.read(before=batch_id, keys_of=parsed)])
         concurrently(
             spark,
-            lambda: weather.write(first_rows(rivals, ["fips"], ["-response_id"]), batch_id),
+            lambda: weather.write(arrived, batch_id),
             lambda: quarantine.write(parsed.filter("failure IS NOT NULL"), batch_id),
         )
 
     responses = census_year_records(read_arrivals(inputs, "weather_responses", store), scope.years)
     trimmed = responses.withColumn("payload", F.expr("nvl2(failure, payload, NULL)"))
     catch_up(trimmed, store, weather.name, update)
-    rows = weather.read().select(*answer, F.inline("years"))
+    quarantine.finish()
+    rows = weather.finish().select(*answer, F.inline("years"))
     return rows.select("fips", "census_year", "response_id", *WEATHER)
 
 
@@ -80,7 +79,7 @@ def stream_station_corrections(
     """
     inputs, store = Inputs(spark, input_dir), open_store(spark, output_dir)
     figure = ["station", "obs_year", "datatype"]
-    current = KeyedTable(store, "current_readings", _READINGS, keys=figure)
+    current = StreamTable(store, "current_readings", _READINGS, latest_per(figure))
     readings = read_arrivals(inputs, "station_readings", store)
     latest = (
         complete_cases(readings.withColumn("obs_year", year_of("obs_date")), figure)
@@ -89,7 +88,7 @@ def stream_station_corrections(
         .select(*figure, "latest.*")
     )
     catch_up(latest, store, current.name, current.write)
-    standing = complete_cases(current.read(), ["fips", "reading"])
+    standing = complete_cases(current.finish(), ["fips", "reading"])
     county = ["fips", "obs_year", "datatype"]
     return group_mean(standing, county, "reading", "mean_reading", "station_count")
 
@@ -103,7 +102,7 @@ def stream_fetch_health(
     ``full_pages`` counts those that hit the request limit and so may be cut short.
     """
     inputs, store = Inputs(spark, input_dir), open_store(spark, output_dir)
-    health = KeyedTable(store, "fetch_health", _HOURS, keys=["hour_start"])
+    health = StreamTable(store, "fetch_health", _HOURS, latest_per(["hour_start"]))
     responses = read_arrivals(inputs, "weather_responses", store)
     hours = (
         parse_payloads(responses, "payload", VALUE_SCHEMA)
@@ -119,4 +118,4 @@ def stream_fetch_health(
         .withColumn("hour_start", F.col("window.start"))
     )
     catch_up(hours, store, health.name, health.write)
-    return health.read()
+    return health.finish()

@@ -8,10 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from furrow import jobs
+from furrow.errors import SourceChangedError
 from furrow.sources.store import open_store
 from furrow.streaming import arrivals, census, tables, weather
-from furrow.streaming.census import imported_census
-from furrow.streaming.tables import KeyedTable
+from furrow.streaming.tables import StreamTable, latest_per
 from tests.awkward import awkward_tables, write_table, write_tables
 from tests.comparison import assert_same_rows, rows, stated
 
@@ -67,17 +67,50 @@ def test_the_imported_table_holds_the_current_deliveries_only(spark, awkward_dir
     }
     lines = stated("census_csv_import", awkward_dir).to_pylist()
     ok = [(line["file_id"], line["file_line"]) for line in lines if line["status"] == "ok"]
-    imported = rows(imported_census(open_store(spark, tmp_path)).select("file_id", "file_line"))
+    store = open_store(spark, tmp_path)
+    imported = rows(store.load("delivered_lines").select("file_id", "file_line"))
     assert imported == sorted(line for line in ok if line[0] in current) and len(imported) < len(ok)
+    bad = [(x["file_id"], x["file_line"], x["status"]) for x in lines if x["status"] != "ok"]
+    assert rows(store.load("delivery_quarantine").drop("line_text")) == sorted(bad) != []
 
 
-def test_a_keyed_table_reads_the_same_across_snapshots(spark, frame, tmp_path, monkeypatch):
+def test_one_route_is_read_by_name(spark, awkward_dir, store):
+    counts = jobs.stream_census_routing(spark, awkward_dir, store.root)
+    for route, count in counts.groupBy("route").sum("row_count").collect():
+        alone = store.load_split("census_routed", route)
+        assert rows(alone.groupBy("route").count()) == [(route, count)]
+
+
+def test_unusable_responses_are_quarantined_with_their_payload(spark, awkward_dir, store):
+    jobs.stream_weather_panel(spark, awkward_dir, store.root)
+    usable = set(stated("weather_records", awkward_dir)["response_id"].to_pylist())
+    responses = awkward_tables()["weather_responses"]
+    unusable = [response for response in responses if response["response_id"] not in usable]
+    expected = {(response["response_id"], response["payload"]) for response in unusable}
+    assert set(rows(store.load("response_quarantine")["response_id", "payload"])) == expected
+
+
+def test_a_replaced_file_is_refused_and_state_is_kept_in_rocksdb(spark, tmp_path):
+    responses, path = awkward_tables()["weather_responses"], tmp_path / "weather_responses.parquet"
+    write_table("weather_responses", responses[::2], path)
+    first = rows(jobs.stream_fetch_health(spark, str(tmp_path), tmp_path / "out"))
+    assert rows(jobs.stream_fetch_health(spark, str(tmp_path), tmp_path / "out")) == first
+    assert any((tmp_path / "out").rglob("*.changelog"))
+    assert all(spark.conf.get(key, None) is None for key in arrivals.STATE_SETTINGS)
+
+    write_table("weather_responses", responses, path)
+    with pytest.raises(SourceChangedError):
+        jobs.stream_fetch_health(spark, str(tmp_path), tmp_path / "out")
+
+
+def test_a_keyed_table_reads_the_same_across_snapshots(frame, store, monkeypatch):
     monkeypatch.setattr(tables, "SNAPSHOT_EVERY", 2)
-    table = KeyedTable(open_store(spark, tmp_path), "t", "k int, v string", keys=["k"])
-    assert rows(table.read()) == []
-    batches = [(0, [(1, "a"), (2, "a")]), (1, [(9, "lost")]), (1, [(2, "b")]), (2, [(1, "c")])]
-    for batch_id, batch in batches:
+    table = StreamTable(store, "t", "k int, v string", latest_per(["k"]))
+    assert rows(table.finish()) == []
+    for batch_id, batch in [(0, [(1, "a"), (2, "a")]), (1, [(9, "lost")]), (1, [(2, "b")])]:
         table.write(frame(table.layout, batch), batch_id)
-    assert rows(table.read()) == [(1, "c"), (2, "b")]
-    assert rows(table.read(before=1)) == [(1, "a"), (2, "a")]
-    assert rows(table.read(before=2, keys_of=frame("k int", [(2,), (2,)]))) == [(2, "b")]
+    assert rows(store.load("t")) == rows(table.finish()) == [(1, "a"), (2, "b")]
+    assert all("snapshot" in path for path in store.load("t").inputFiles())
+    table.write(frame(table.layout, [(1, "c")]), 2)
+    assert rows(store.load("t")) == [(1, "c"), (2, "b")]
+    assert len(store.in_use()) == 3
