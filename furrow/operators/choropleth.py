@@ -8,26 +8,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.classes import ClassScheme, bin_ranges, label_codes
-from furrow.runtime import shuffle_width
+from furrow.runtime import materialize_counting, shuffle_width
 
 NO_DATA = "No data"
 OUT_OF_RANGE = "Out of range"
+# Outlines are hashed into blocks of about this many.
+BLOCK_REGIONS = 1024
 
 
 def map_layers(regions: DataFrame, values: DataFrame, key: str, layer: str) -> DataFrame:
     """One row per layer and region that has an outline, a row of values in that layer, or both.
 
     Regions are matched by key, and ``has_outline`` tells whether they can be drawn. Every layer
-    must show every outline, so the outlines are hashed into blocks and each layer is sent to each
-    block. That spreads the result evenly, however many there are of either.
+    must show every outline, so each layer meets each block of outlines and adds those for which it
+    has no values. These blank rows, which may be most of the result, are never shuffled or joined.
     """
-    blocks = shuffle_width(regions.sparkSession)
+    outlines, count = materialize_counting(regions.select(key).distinct())
+    valued = values.join(outlines.withColumn("has_outline", F.lit(True)), key, "left")
+
+    blocks = count // BLOCK_REGIONS + 1
     block = F.pmod(F.hash(key), F.lit(blocks)).alias("block")
-    outlines = regions.select(key).distinct().select(key, block).repartition(blocks, "block")
-    layers = values.select(layer).distinct()
-    requests = layers.selectExpr(layer, f"explode(sequence(0, {blocks - 1})) AS block")
-    drawn = outlines.join(requests, "block").selectExpr(layer, key, "true AS has_outline")
-    return drawn.join(values, [layer, key], "full").fillna(False, ["has_outline"])
+    drawn = outlines.groupBy(block).agg(F.collect_list(key).alias("drawn"))
+    filled = values.groupBy(layer, block).agg(F.collect_list(key).alias("filled"))
+    blanks = (
+        values.select(layer)
+        .distinct()
+        .selectExpr(layer, f"explode(sequence(0, {blocks - 1})) AS block")
+        .repartition(shuffle_width(regions.sparkSession), layer, "block")
+        .join(filled, [layer, "block"], "left")
+        .join(drawn, "block")
+        .selectExpr(layer, f"explode(array_except(drawn, nvl(filled, array()))) AS {key}")
+        .withColumn("has_outline", F.lit(True))
+    )
+    return blanks.unionByName(valued.fillna(False, ["has_outline"]), allowMissingColumns=True)
 
 
 def label_or_reason(label: Column, value: Column) -> Column:

@@ -25,7 +25,8 @@ WITH schemes (factor, a, b, c, d) AS (
             '< 35% Decrease', '35 to 40% Decrease', '40 to 45% Decrease',
             '45 to 50% Decrease', '50 to 59% Decrease', '> 60% Decrease'
         ], [
-            format('> {}% Decrease', a), format('0 to {}% Decrease', a),
+            if(factor = 'pop_density_change', '5 to 10% Decrease', format('> {}% Decrease', a)),
+            format('0 to {}% Decrease', a),
             format('0 to {}% Increase', b), format('{} to {}% Increase', b, c),
             format('{} to {}% Increase', c, d), format('> {}% Increase', d)
         ]) AS labels

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from furrow.functions.classes import bin_ranges
+from furrow.functions.classes import bin_ranges, label_codes
 from furrow.functions.text import cast_key
 from furrow.operators.choropleth import (
+    NO_DATA,
     choropleth_table,
     label_or_reason,
     legend_entries,
@@ -20,7 +21,7 @@ from furrow.operators.sketches import sketch_quantiles
 from furrow.plans.facts.changes import CHANGES, FACTORS, TARGET, load_changes
 from furrow.plans.maps.outlines import county_labels, projected_outlines
 from furrow.plans.maps.schemes import COLOURS, SCHEMES
-from furrow.runtime import concurrently
+from furrow.runtime import concurrently, materialize
 from furrow.scope import Scope
 from furrow.sources.inputs import Inputs
 from furrow.sources.store import TableStore, open_store
@@ -59,9 +60,8 @@ def factor_legends(spark: SparkSession) -> DataFrame:
     return spark.tvf.inline(F.array(*legends)).select("factor", F.inline("legend"))
 
 
-def save_factor_maps(changes: DataFrame, vertices: DataFrame, store: TableStore) -> DataFrame:
-    """Save the factors' legends and then their layers, from one commodity's stored changes."""
-    legends = store.save(factor_legends(store.spark), "factor_legends")
+def factor_layers(changes: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Every factor's map, from one commodity's stored changes."""
 
     def classed(name: str) -> Column:
         change = F.col(name)
@@ -69,13 +69,22 @@ def save_factor_maps(changes: DataFrame, vertices: DataFrame, store: TableStore)
         return F.struct(F.lit(name).alias("factor"), change.alias("factor_change"), code)
 
     label = label_or_reason(F.col("class_label"), F.col("factor_change")).alias("class_label")
-    layers = (
+    return (
         map_layers(vertices, changes.select("commodity", "fips", *FACTORS), "fips", "commodity")
         .select("fips", "has_outline", F.inline(F.array(*map(classed, FACTORS))))
-        .join(legends, ["factor", "class_code"], "left")
+        .join(F.broadcast(factor_legends(changes.sparkSession)), ["factor", "class_code"], "left")
         .select("factor", "fips", "has_outline", "factor_change", "class_code", label, "colour")
     )
-    return store.save(layers, "factor_maps", partition_by=["factor"])
+
+
+def save_factor_maps(changes: DataFrame, vertices: DataFrame, store: TableStore) -> DataFrame:
+    """Save the factors' legends, and their layers with a folder for each."""
+    _, layers = concurrently(
+        store.spark,
+        lambda: store.save(factor_legends(store.spark), "factor_legends"),
+        lambda: factor_layers(changes, vertices),
+    )
+    return store.split_by_value(layers, "factor", "factor_maps", few_values=True)
 
 
 def load_value_changes(inputs: Inputs) -> DataFrame:
@@ -115,20 +124,40 @@ def factor_maps(
 
 
 def map_legend_counts(spark: SparkSession, input_dir: str, *, scope: Scope = Scope()) -> DataFrame:
-    """Give each commodity map's legend, with the drawn counties and their land area per class."""
-    inputs = Inputs(spark, input_dir, scope)
-    changes = load_value_changes(inputs)
+    """Give each commodity map's legend, with the drawn counties and their land area per class.
+
+    The maps are not built: the counties without data are what the others leave of all outlines.
+    """
+    inputs, scheme = Inputs(spark, input_dir, scope), SCHEMES[TARGET]
+    outlines = inputs.table("county_vertices").select("fips").distinct()
+    # Areas are summed as decimals, so that subtracting them leaves no rounding noise.
+    drawn = outlines.join(inputs.table("counties"), "fips", "left").selectExpr(
+        "fips", "nvl(try_cast(sqmi AS decimal(26, 12)), 0) AS sqmi"
+    )
+    changes, drawn = inputs.load_all(load_value_changes, lambda _: materialize(drawn))
+    all_counties, all_sqmi = drawn.selectExpr("count(*)", "nvl(sum(sqmi), 0)").first()
+
+    value = F.col(TARGET)
+    label = label_or_reason(label_codes(bin_ranges(value, scheme), scheme.labels), value)
     sizes = (
-        value_layers(changes, inputs.table("county_vertices"))
-        .filter("has_outline")
-        .join(inputs.table("counties"), "fips", "left")
-        .groupBy("commodity", "class_label")
+        changes.dropna(subset=[TARGET])
+        .join(drawn, "fips")
+        .groupBy("commodity", label.alias("class_label"))
         .agg(F.count("*").alias("county_count"), F.sum("sqmi").alias("sqmi_sum"))
     )
-    entries = F.inline(legend_entries(SCHEMES[TARGET], COLOURS, unclassed=True))
+
+    def with_rest(name: str, whole: object) -> Column:
+        rest = F.lit(whole) - F.sum(F.zeroifnull(name)).over(Window.partitionBy("commodity"))
+        return F.when(F.col("class_label") == NO_DATA, rest).otherwise(F.zeroifnull(name))
+
+    entries = F.inline(legend_entries(scheme, COLOURS, unclassed=True))
     legends = changes.select("commodity").distinct().select("commodity", entries)
-    counted = legends.join(sizes, ["commodity", "class_label"], "left")
-    return counted.fillna(0, ["county_count", "sqmi_sum"])
+    return legends.join(sizes, ["commodity", "class_label"], "left").withColumns(
+        {
+            "county_count": with_rest("county_count", all_counties),
+            "sqmi_sum": with_rest("sqmi_sum", all_sqmi).cast("double"),
+        }
+    )
 
 
 def quantile_map_breaks(

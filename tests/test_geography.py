@@ -58,6 +58,15 @@ def test_a_point_in_every_outline_is_not_paired_off(spark):
     assert rows(borders.groupBy("shared_points").count()) == [(3, 200_000)]
 
 
+def test_outlines_at_two_hubs_are_paired_by_many_tasks(spark):
+    outlines = spark.range(1000).selectExpr("id AS outline", "stack(2, 0D, 0D, 1D, 1D) AS (x, y)")
+    borders = shared_borders(outlines, "outline", "x", "y")
+    assert rows(borders.groupBy("shared_points").count()) == [(2, 1000 * 999)]
+    meetings = geometry.meet_in_squares(outlines.filter("x = 0"))
+    tasks = meetings.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert max(task["count"] for task in tasks) < 0.3 * 1000**2
+
+
 def test_components_join_up_across_many_slices(frame, configure, many_partitions, monkeypatch):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 200})
     monkeypatch.setattr(graph, "BATCHES_PER_SLICE", 1)
