@@ -30,6 +30,13 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--base-year", type=int, default=Scope.base_year)
     parser.add_argument("--current-year", type=int, default=Scope.current_year)
     parser.add_argument("--state", help="study one state, given by name, letters or number")
+    parser.add_argument("--study", help="start from the tables that full_study_run saved there")
+    parser.add_argument(
+        "--weather-fallback", action="store_true", help="let nearby years stand in for missing ones"
+    )
+    parser.add_argument(
+        "--weather-cohort", action="store_true", help="keep only counties with base-year weather"
+    )
     parser.add_argument("--show", type=int, default=20, help="how many rows to print")
     return parser
 
@@ -39,7 +46,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     job = getattr(jobs, args.job)
-    scope = Scope(args.base_year, args.current_year, args.state)
+    weather = args.weather_fallback, args.weather_cohort
+    scope = Scope(args.base_year, args.current_year, args.state, *weather, args.study)
     accepted = inspect.signature(job).parameters
     if scope != Scope() and "scope" not in accepted:
         parser.error(f"{args.job} always covers all years and states")

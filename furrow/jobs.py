@@ -7,6 +7,7 @@ from furrow.plans.census.downloads import (
     csv_header_catalog,
 )
 from furrow.plans.census.export import census_sorted_export
+from furrow.plans.census.extract import import_census_extract
 from furrow.plans.census.items import (
     county_commodity_lists,
     item_interval_changes,
@@ -74,6 +75,7 @@ from furrow.plans.models.exploration import (
     top_correlates,
 )
 from furrow.plans.models.farm_types import county_profile_clusters
+from furrow.plans.models.states import demographic_model_tables, per_state_study
 from furrow.plans.models.two_factor import (
     commodity_driver_report,
     model_store_scoring,
@@ -85,6 +87,8 @@ from furrow.plans.models.two_factor import (
     state_demographic_models,
     state_holdout_validation,
 )
+from furrow.plans.report import saved_study_report
+from furrow.plans.revisions import study_revision_refresh
 from furrow.plans.study import full_study_run
 from furrow.plans.weather.panel import weather_panel
 from furrow.plans.weather.responses import weather_fetch_failures, weather_records
@@ -144,6 +148,7 @@ __all__ = [
     "county_profile_clusters",
     "csv_header_catalog",
     "data_item_parse",
+    "demographic_model_tables",
     "distinct_code_lists",
     "district_change_rollup",
     "dollar_duplicates_audit",
@@ -155,6 +160,7 @@ __all__ = [
     "forward_factor_selection",
     "full_study_run",
     "growth_classifier",
+    "import_census_extract",
     "import_lookups",
     "imputation_sensitivity",
     "indicator_panel",
@@ -166,6 +172,7 @@ __all__ = [
     "missing_change_patterns",
     "model_store_scoring",
     "neighbour_weather_fill",
+    "per_state_study",
     "positional_key_audit",
     "quantile_map_breaks",
     "regression_anova",
@@ -174,6 +181,7 @@ __all__ = [
     "response_surface",
     "robust_change_regression",
     "same_class_regions",
+    "saved_study_report",
     "scatter_point_sample",
     "spatial_autocorrelation",
     "state_commodity_ranking",
@@ -188,6 +196,7 @@ __all__ = [
     "stream_station_corrections",
     "stream_value_changes",
     "stream_weather_panel",
+    "study_revision_refresh",
     "suppression_rates",
     "top_correlates",
     "top_county_movers",

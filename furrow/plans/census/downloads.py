@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.functions.text import legal_names
+from furrow.functions.text import legal_names, tidy
 from furrow.operators.columns import tidy_texts
 from furrow.operators.joins import join_on_keys
-from furrow.operators.ordering import first_rows
+from furrow.operators.ordering import first_rows, number_rows
 from furrow.operators.reshape import union_by_name
 from furrow.plans.census.cleaning import NAME_KEY, name_keys
 from furrow.runtime import concurrently, materialize
@@ -23,6 +23,7 @@ from furrow.sources.store import TableStore, open_store
 CELL_KEY = ["census_year", *NAME_KEY, "zip_code", "data_item", "domain_category"]
 CELLS_TABLE = "census_cells"
 
+_NEVER_MISSING = ["census_year", *NAME_KEY, "data_item"]
 _REPORTED_FIELDS = [
     "census_year", "state_name", "county_name", "zip_code", "commodity", "data_item",
     "domain_category", "value_text", "cv_text",
@@ -126,23 +127,35 @@ def csv_header_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def _cell_columns() -> dict[str, Column]:
+    texts = {name: tidy(name) for name in ("zip_code", "data_item", "domain_category")}
+    return {"census_year": F.col("census_year"), **name_keys(), **texts}
+
+
 def _cell_versions(rows: DataFrame, downloaded: bool, order: Sequence[str]) -> DataFrame:
     """Rows as versions of their cells. A download beats the extract, and then ``order`` decides."""
     time, source, line = order
     version = f"{downloaded} AS downloaded, {time} AS time, {source} AS source, {line} AS line"
     return (
-        tidy_texts(rows, ["zip_code", "data_item", "domain_category", "value_text"])
-        .withColumns(name_keys())
-        .dropna(subset=["census_year", *NAME_KEY, "data_item"])
+        tidy_texts(rows, ["value_text"])
+        .withColumns(_cell_columns())
+        .dropna(subset=_NEVER_MISSING)
         .selectExpr(*CELL_KEY, "value_text", f"struct({version}) AS version")
         .withColumn("in_extract", F.lit(not downloaded))
     )
 
 
 def load_extract_cells(census: DataFrame, store: TableStore) -> DataFrame:
-    """Start the table of current cells from the extract, taking each cell's latest row."""
+    """The cells to merge downloads into, where the store's tag says which extract this is.
+
+    They are the current table if that was made from this extract, and otherwise each cell's latest
+    row. Those start the table if there is none, but never replace one before they are merged.
+    """
+    if store.has(CELLS_TABLE):
+        return store.load(CELLS_TABLE)
     versions = _cell_versions(census, False, ["loaded_at", "0L", "line_no"])
-    return store.save(first_rows(versions, CELL_KEY, ["-version"]), CELLS_TABLE)
+    cells = first_rows(versions, CELL_KEY, ["-version"])
+    return materialize(cells) if store.paths(CELLS_TABLE) else store.save(cells, CELLS_TABLE)
 
 
 def downloaded_cells(files: DataFrame) -> DataFrame:
@@ -152,13 +165,39 @@ def downloaded_cells(files: DataFrame) -> DataFrame:
     return materialize(first_rows(versions, CELL_KEY, ["-version"]))
 
 
-def merge_cells(updates: DataFrame, store: TableStore) -> DataFrame:
-    """Update and insert :func:`downloaded_cells` in the table of current cells.
+def revised_extract(census: DataFrame, files: DataFrame) -> DataFrame:
+    """The extract as the downloads leave it.
+
+    Every row of a downloaded cell takes the cell's latest value. The latest lines of cells that the
+    extract lacks follow its last line, in the order of their files.
+    """
+    cell = F.struct(*(column.alias(name) for name, column in _cell_columns().items()))
+    imported, _ = split_checked(materialize(checked_lines(files)))
+    complete = " AND ".join(f"cell.{name} IS NOT NULL" for name in _NEVER_MISSING)
+    lines = imported.withColumn("cell", cell).filter(complete)
+    latest = materialize(first_rows(lines, ["cell"], ["-received_at", "-file_id", "-file_line"]))
+
+    keyed = census.withColumn("cell", cell)
+    revisions = latest.select("cell", F.struct("value_text").alias("revision"))
+    value = F.expr("IF(revision IS NULL, value_text, revision.value_text)")
+    updated = keyed.join(revisions, "cell", "left").withColumn("value_text", value)
+
+    known = keyed.join(latest, "cell", "left_semi").select("cell").distinct()
+    last_line = census.agg(F.max("line_no")).first()[0] or 0
+    inserted = number_rows(latest.join(known, "cell", "left_anti"), ["file_id", "file_line"])
+    inserted = inserted.withColumns(
+        {"line_no": F.col("row_no") + last_line, "loaded_at": F.col("received_at")}
+    )
+    return updated.select(*census.columns).unionByName(inserted.select(*census.columns))
+
+
+def merge_cells(updates: DataFrame, store: TableStore, cells: DataFrame | None = None) -> DataFrame:
+    """Update and insert :func:`downloaded_cells` in the current cells, or in others given instead.
 
     Each cell remembers its version, so files may be merged twice or in any order. While the
     updates are small, the table is rewritten without being shuffled.
     """
-    cells = store.load(CELLS_TABLE)
+    cells = store.load(CELLS_TABLE) if cells is None else cells
     touched = join_on_keys(cells, updates, CELL_KEY, "left_semi", null_safe=True)
     untouched = join_on_keys(cells, updates, CELL_KEY, "left_anti", null_safe=True)
     rivals = union_by_name([touched, updates]).groupBy(*CELL_KEY)
@@ -175,15 +214,17 @@ def census_revision_upsert(
 ) -> DataFrame:
     """Store the extract's current cells as ``census_cells``, and merge later downloads into it.
 
-    Returns each cell's value and whether it was ``kept``, ``inserted`` or ``updated``.
+    A later run merges into the table as it stands, so readers never lose a merged cell. Returns
+    each cell's value and whether it was ``kept``, ``inserted`` or ``updated``.
     """
-    inputs, store = Inputs(spark, input_dir), open_store(spark, output_dir)
-    updates, _ = concurrently(
+    inputs = Inputs(spark, input_dir)
+    store = open_store(spark, output_dir, tag=inputs.fingerprint(["census_raw"]))
+    updates, cells = concurrently(
         spark,
         lambda: downloaded_cells(inputs.table("census_files")),
         lambda: load_extract_cells(inputs.table("census_raw"), store),
     )
-    return merge_cells(updates, store).selectExpr(
+    return merge_cells(updates, store, cells).selectExpr(
         *CELL_KEY,
         "value_text",
         "CASE WHEN NOT version.downloaded THEN 'kept' WHEN in_extract THEN 'updated'"

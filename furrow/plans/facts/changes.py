@@ -18,6 +18,7 @@ from furrow.plans.facts.direct import (
     load_combined_facts,
     load_facts,
 )
+from furrow.plans.facts.integration import FACT_TYPES
 from furrow.plans.weather.measures import WEATHER
 from furrow.plans.weather.panel import load_weather
 from furrow.scope import Scope
@@ -36,6 +37,7 @@ _FACTOR_CHANGES = dict(zip(FACTOR_MEASURES, FACTORS))
 _CARRIED = ["state_fips", "ag_district", "county_name", "latitude", "longitude", "subject"]
 
 CHANGE_COLUMNS = [*COUNTY_COMMODITY, *_CARRIED, *CHANGES]
+CHANGE_TYPES = {name: FACT_TYPES.get(name, "double") for name in CHANGE_COLUMNS}
 # What the statistics and models read.
 ANALYSIS_COLUMNS = ["commodity", "fips", "state_fips", *CHANGES]
 
@@ -52,13 +54,17 @@ def load_changes(
     commodity: str | None = None,
     weather: Loader = load_weather,
 ) -> DataFrame:
-    """Some columns of the :func:`change_table`, for all commodities or one, from the sources.
+    """Some columns of the :func:`change_table`, for all commodities or one.
 
-    The factors are compared once per county, not once per commodity. The result joins two stored
-    tables, so it may be read several times.
+    They come from the scope's saved study, or else from the sources. There, the factors are
+    compared once per county, not once per commodity, and the result joins two stored tables. So it
+    may be read several times either way.
     """
     periods = ("census_year", *inputs.scope.years)
     wanted = F.isnotnull("commodity") if commodity is None else F.col("commodity") == commodity
+    saved = inputs.saved("county_changes") if weather is load_weather else None
+    if saved is not None:
+        return project(saved.filter(wanted), columns)
     factors = {measure: name for measure, name in _FACTOR_CHANGES.items() if name in columns}
 
     def value_changes(lines: DataFrame) -> DataFrame:

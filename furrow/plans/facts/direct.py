@@ -80,10 +80,13 @@ def join_reduced_sides(
 ) -> DataFrame | None:
     """Reduce the dollar lines and the counties' yearly conditions, store both and join them.
 
-    Only the wanted ``columns`` are computed. The weather panel neither drops nor repeats a county,
-    so it may be left out. The result is ``None`` if the county list spells a state in two ways,
-    because lines under different names then compete for one fact.
+    Only the wanted ``columns`` are computed. A full weather panel neither drops nor repeats a
+    county, so it may be left out. The result is ``None`` if the panel is cut down to a cohort, or
+    if the county list spells a state in two ways, because lines under different names then compete
+    for one fact.
     """
+    if inputs.scope.weather_cohort or not _states_have_one_name(inputs):
+        return None
 
     def stored(side: DataFrame) -> DataFrame:
         return materialize(project(side, [c for c in side.columns if c in {*keys, *columns}]))
@@ -97,8 +100,8 @@ def join_reduced_sides(
         demographics, panel = inputs.load_all(_stored_demographics, weather)
         return stored(reduce_conditions(demographics.join(panel, COUNTY_YEAR)))
 
-    lines, conditions, separable = inputs.load_all(census_side, county_side, _states_have_one_name)
-    return project(lines.join(conditions, list(keys)), columns) if separable else None
+    lines, conditions = inputs.load_all(census_side, county_side)
+    return project(lines.join(conditions, list(keys)), columns)
 
 
 def load_combined_facts(inputs: Inputs) -> DataFrame:
@@ -108,6 +111,9 @@ def load_combined_facts(inputs: Inputs) -> DataFrame:
 
 def load_facts(inputs: Inputs, columns: Sequence[str]) -> DataFrame:
     """Some columns of the fact table, which may include each fact's ``data_item``."""
+    saved = inputs.saved("dollar_facts")
+    if saved is not None and set(columns) <= set(saved.columns):
+        return project(saved, columns)
     facts = join_reduced_sides(
         inputs,
         columns,

@@ -41,11 +41,13 @@ COMBINED_COLUMNS = [
     "amount", "cv_text", "sqmi", "latitude", "longitude", "population", "unemployment",
     *WEATHER,
 ]
-FACT_COLUMNS = [
-    "census_year", "fips", "commodity", "line_no", "state_fips", "county_name", "ag_district",
-    "subject", "cv_text", "amount", "latitude", "longitude", "unemployment", "pop_density",
-    *WEATHER,
-]
+FACT_TYPES = {
+    "census_year": "int", "fips": "bigint", "commodity": "string", "line_no": "bigint",
+    **dict.fromkeys(["state_fips", "county_name", "ag_district", "subject", "cv_text"], "string"),
+    **dict.fromkeys(["amount", "latitude", "longitude", "unemployment", "pop_density"], "double"),
+    **dict.fromkeys(WEATHER, "double"),
+}
+FACT_COLUMNS = list(FACT_TYPES)
 
 
 def with_state_code(places: DataFrame, state_codes: DataFrame) -> DataFrame:
@@ -109,20 +111,21 @@ def load_combined(inputs: Inputs, weather: Loader = load_weather) -> DataFrame:
 
 
 def save_facts(combined: DataFrame, store: TableStore) -> DataFrame:
-    """Save the displaced dollar rows of a stored combined table and, if none is lost, the facts."""
-    dollars = dollar_rows(combined)
-    kept, displaced = dedup_first(dollars, FACT_KEY, ROW_ORDER)
-    dollar_count, kept_count, displaced_count = concurrently(
-        store.spark,
-        dollars.count,
-        kept.count,
-        lambda: store.save(project(displaced, COMBINED_COLUMNS), "dollar_duplicates").count(),
+    """Save the facts and the dollar rows that they displace, unless a row has gone missing."""
+    dollars = dollar_rows(project(combined, COMBINED_COLUMNS))
+    dollar_count, (kept, displaced) = concurrently(
+        store.spark, dollars.count, lambda: dedup_first(dollars, FACT_KEY, ROW_ORDER)
     )
+    kept_count, displaced_count = concurrently(store.spark, kept.count, displaced.count)
     if kept_count + displaced_count != dollar_count:
         raise DataCheckError(
             f"{kept_count} kept and {displaced_count} displaced rows are not all {dollar_count}"
         )
-    return store.save(project(kept, FACT_COLUMNS), "dollar_facts")
+    tables = {
+        "dollar_duplicates": project(displaced, COMBINED_COLUMNS),
+        "dollar_facts": project(kept, FACT_COLUMNS),
+    }
+    return store.save_all(tables)["dollar_facts"]
 
 
 def census_combined(
@@ -144,6 +147,4 @@ def dollar_facts(
 
     Saves ``dollar_facts``, and the other dollar rows as ``dollar_duplicates``.
     """
-    dollars = slice_rows(load_combined(Inputs(spark, input_dir, scope)), "unit", DOLLAR)
-    stored = materialize(project(dollars, COMBINED_COLUMNS))
-    return save_facts(stored, open_store(spark, output_dir))
+    return save_facts(load_combined(Inputs(spark, input_dir, scope)), open_store(spark, output_dir))

@@ -31,13 +31,17 @@ def change_summary_stats(
     return describe_columns(load_changes(Inputs(spark, input_dir, scope)), CHANGES, COMMODITY)
 
 
+def scatter_points(changes: DataFrame) -> DataFrame:
+    """Each county's point in every plot of value change against a factor."""
+    points = scatter_pairs(changes, TARGET, FACTORS, ["commodity", "fips"])
+    return points.select("commodity", "factor", "fips", "x", "y")
+
+
 def change_scatter_points(
     spark: SparkSession, input_dir: str, *, scope: Scope = Scope()
 ) -> DataFrame:
     """Give the points of every scatter plot of value change against a factor."""
-    changes = load_changes(Inputs(spark, input_dir, scope))
-    points = scatter_pairs(changes, TARGET, FACTORS, ["commodity", "fips"])
-    return points.select("commodity", "factor", "fips", "x", "y")
+    return scatter_points(load_changes(Inputs(spark, input_dir, scope)))
 
 
 def scatter_point_sample(
@@ -76,6 +80,7 @@ def correlation_bootstrap(
 
     Value changes of thousands of percent make the classical p-values doubtful, so counties are
     resampled instead. ``excludes_zero`` tells whether the interval settles the correlation's sign.
+    With fewer than ten counties there is no interval.
     """
     changes = load_changes(Inputs(spark, input_dir, scope))
     intervals = bootstrap_correlations(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,37 +26,56 @@ PREDICTORS = ["predictor_1", "predictor_2"]
 PREDICTOR_VALUES = ["x_1", "x_2"]
 MODEL_TABLE = "commodity_models"
 
-_CHOICE = [*COMMODITY, *PREDICTORS, "r_1", "r_2"]
+_CHOICE = [*PREDICTORS, "r_1", "r_2"]
 _SLOPES = ["slopes[0] AS slope_1", "slopes[1] AS slope_2"]
 
 
-def with_predictors(changes: DataFrame, choices: DataFrame) -> DataFrame:
-    """Join each change row to its commodity's choice of predictors, and look their values up."""
+def with_predictors(
+    changes: DataFrame, choices: DataFrame, by: Sequence[str] = COMMODITY
+) -> DataFrame:
+    """Join each change row to its group's choice of predictors, and look their values up."""
     values = {x: named_value(name, FACTORS) for x, name in zip(PREDICTOR_VALUES, PREDICTORS)}
-    return changes.join(choices, COMMODITY).withColumns(values)
+    return changes.join(choices, list(by)).withColumns(values)
 
 
-def model_rows(changes: DataFrame, correlations: DataFrame | None = None) -> DataFrame:
-    """The change rows with the two factors most correlated with their commodity's value change."""
+def model_rows(
+    changes: DataFrame, correlations: DataFrame | None = None, by: Sequence[str] = COMMODITY
+) -> DataFrame:
+    """The change rows with the two factors most correlated with their group's value change."""
     if correlations is None:
-        correlations = pair_correlations(changes, [(TARGET, name) for name in FACTORS], COMMODITY)
-    choices = select_predictors(correlations, TARGET, FACTORS, len(PREDICTORS), COMMODITY)
-    return with_predictors(changes, materialize(choices))
+        correlations = pair_correlations(changes, [(TARGET, name) for name in FACTORS], by)
+    choices = select_predictors(correlations, TARGET, FACTORS, len(PREDICTORS), by)
+    return with_predictors(changes, materialize(choices), by)
 
 
-def fit_models(rows: DataFrame) -> DataFrame:
-    """One model per commodity, from its :func:`model_rows`."""
-    models = fit_linear(rows, TARGET, PREDICTOR_VALUES, _CHOICE)
+def fit_models(rows: DataFrame, by: Sequence[str] = COMMODITY) -> DataFrame:
+    """One model per group, from its :func:`model_rows`."""
+    models = fit_linear(rows, TARGET, PREDICTOR_VALUES, [*by, *_CHOICE])
     return models.withColumn("terms", F.array(*PREDICTORS))
 
 
-def _coefficients(models: DataFrame) -> DataFrame:
-    return fitted(models).select(*COMMODITY, *PREDICTORS, "rows_used", "intercept", "slopes")
+def coefficients(models: DataFrame, by: Sequence[str] = COMMODITY) -> DataFrame:
+    """The predictor names and coefficients of the models that could be fitted."""
+    return fitted(models).select(*by, *PREDICTORS, "rows_used", "intercept", "slopes")
+
+
+def model_report(models: DataFrame, by: Sequence[str] = COMMODITY) -> DataFrame:
+    """A line per model, fitted or not, with its predictors, coefficients and fit."""
+    return models.selectExpr(
+        *by, "status", *_CHOICE, "rows_read", "rows_used", "intercept", *_SLOPES, "r_squared"
+    )
+
+
+def surface_grid(models: DataFrame, steps: int = 20) -> DataFrame:
+    """What each commodity's model predicts on a grid over its two factors."""
+    return regression.response_surface(models, steps, [*COMMODITY, *PREDICTORS]).select(
+        "commodity", "step_1", "step_2", *PREDICTORS, *PREDICTOR_VALUES, "predicted"
+    )
 
 
 def store_model(models: DataFrame, store: TableStore) -> DataFrame:
     """Save the predictor names and coefficients of all fitted models as one table."""
-    return store.save(_coefficients(models), MODEL_TABLE)
+    return store.save(coefficients(models), MODEL_TABLE)
 
 
 def score_changes(changes: DataFrame, store: TableStore) -> DataFrame:
@@ -70,11 +91,7 @@ def save_model_report(changes: DataFrame, store: TableStore) -> DataFrame:
     matrices = store.save(correlation_matrix(changes, CHANGES, COMMODITY), "change_correlations")
     models = materialize(fit_models(model_rows(changes, matrices)))
     store_model(models, store)
-    report = models.selectExpr(
-        "commodity", "status", *PREDICTORS, "r_1", "r_2", "rows_read", "rows_used",
-        "intercept", *_SLOPES, "r_squared",
-    )
-    return store.save(report, "commodity_driver_report")
+    return store.save(model_report(models), "commodity_driver_report")
 
 
 def _load_models(spark: SparkSession, input_dir: str, scope: Scope) -> DataFrame:
@@ -117,10 +134,7 @@ def response_surface(
     spark: SparkSession, input_dir: str, *, scope: Scope = Scope(), steps: int = 20
 ) -> DataFrame:
     """Predict value change on a grid over each commodity's two factors, for contour plots."""
-    models = _load_models(spark, input_dir, scope)
-    return regression.response_surface(models, steps, [*COMMODITY, *PREDICTORS]).select(
-        "commodity", "step_1", "step_2", *PREDICTORS, *PREDICTOR_VALUES, "predicted"
-    )
+    return surface_grid(_load_models(spark, input_dir, scope), steps)
 
 
 def model_store_scoring(
@@ -153,7 +167,7 @@ def robust_change_regression(
     """
     rows = model_rows(load_changes(Inputs(spark, input_dir, scope)))
     models, largest = materialize_measuring(
-        _coefficients(fit_models(rows)), F.expr("nvl(max(rows_used), 0)")
+        coefficients(fit_models(rows)), F.expr("nvl(max(rows_used), 0)")
     )
     variables = [TARGET, *PREDICTOR_VALUES]
     used = keep_entities_in(complete_cases(rows, variables), COMMODITY, models)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Sequence
+from concurrent.futures import Future
+from dataclasses import dataclass, replace
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,15 +35,12 @@ from furrow.plans.models.two_factor import save_model_report
 from furrow.plans.weather.panel import save_weather_panel
 from furrow.runtime import concurrently
 from furrow.scope import Scope
-from furrow.sources.inputs import Inputs
+from furrow.sources.inputs import FACT_SOURCES, Inputs
 from furrow.sources.store import TableStore, open_store
 
 log = logging.getLogger(__name__)
 
-SOURCES = [
-    "census_raw", "counties", "state_codes", "population_wide", "unemployment_wide",
-    "weather_responses", "county_vertices",
-]
+SOURCES = [*FACT_SOURCES, "county_vertices"]
 RESULTS = [
     "weather_panel", "indicator_panel", "census_clean", "census_combined", "dollar_facts",
     "commodity_change_report", "county_changes", "commodity_driver_report",
@@ -52,19 +50,19 @@ RESULTS = [
 
 @dataclass
 class Stage:
-    """A step of the study and the tables that it saves; ``{0}`` and ``{1}`` stand for the years."""
+    """A step of the study, the tables that it saves and the saved tables that it reads.
+
+    In a table's name, ``{0}`` and ``{1}`` stand for the years.
+    """
 
     save: Callable[[Inputs, TableStore], object]
-    tables: list[str]
+    tables: Sequence[str]
+    reads: Sequence[str] = ()
+    uses_outlines: bool = False
 
-    def run(self, inputs: Inputs, store: TableStore) -> None:
-        """Save the tables, unless all of them are finished and up to date."""
-        names = [name.format(*inputs.scope.years) for name in self.tables]
-        if all(map(store.has, names)):
-            log.info("up to date: %s", ", ".join(names))
-        else:
-            self.save(inputs, store)
-            log.info("saved: %s", ", ".join(names))
+    def names(self, scope: Scope) -> list[str]:
+        """The names of the tables that the stage saves."""
+        return [name.format(*scope.years) for name in self.tables]
 
 
 def _indicators(inputs: Inputs, store: TableStore) -> None:
@@ -113,26 +111,62 @@ def _factor_maps(inputs: Inputs, store: TableStore) -> None:
     save_factor_maps(changes, inputs.table("county_vertices"), store)
 
 
-# The stages of one phase run side by side, and read only the sources and earlier phases' tables.
-PHASES = [
-    [
-        Stage(save_weather_panel, ["weather_failures", "weather_panel"]),
-        Stage(_indicators, ["indicator_panel"]),
-        Stage(_cleaning, ["census_suppressed", "census_clean"]),
-        Stage(save_base_map, ["county_outlines", "county_labels"]),
-    ],
-    [Stage(_combined, ["census_combined"])],
-    [Stage(_facts, ["dollar_duplicates", "dollar_facts"])],
-    [Stage(_changes, ["county_changes"])],
-    [
-        Stage(_report, ["commodity_totals_{0}", "commodity_totals_{1}", "commodity_change_report"]),
-        Stage(_models, ["change_correlations", "commodity_models", "commodity_driver_report"]),
-        Stage(_value_maps, ["commodity_value_maps"]),
-        Stage(_factor_maps, ["factor_legends", "factor_maps"]),
-    ],
+# A stage stands after those whose tables it reads.
+STAGES = [
+    Stage(save_weather_panel, ["weather_failures", "weather_panel"]),
+    Stage(_indicators, ["indicator_panel"]),
+    Stage(_cleaning, ["census_suppressed", "census_clean"]),
+    Stage(save_base_map, ["county_outlines", "county_labels"], uses_outlines=True),
+    Stage(_combined, ["census_combined"], ["weather_panel", "indicator_panel", "census_clean"]),
+    Stage(_facts, ["dollar_duplicates", "dollar_facts"], ["census_combined"]),
+    Stage(_changes, ["county_changes"], ["dollar_facts"]),
+    Stage(
+        _report,
+        ["commodity_totals_{0}", "commodity_totals_{1}", "commodity_change_report"],
+        ["dollar_facts"],
+    ),
+    Stage(
+        _models,
+        ["change_correlations", "commodity_models", "commodity_driver_report"],
+        ["county_changes"],
+    ),
+    Stage(_value_maps, ["commodity_value_maps"], ["county_changes"], uses_outlines=True),
+    Stage(_factor_maps, ["factor_legends", "factor_maps"], ["county_changes"], uses_outlines=True),
 ]
 
 
+def run_stages(inputs: Inputs, store: TableStore, wanted: Sequence[str]) -> None:
+    """Bring some of the study's tables up to date, with whatever they have to be made from.
+
+    A table is up to date if it was finished for the same scope and the same source files. Each
+    stage starts as soon as the tables that it reads are ready.
+    """
+
+    @cache
+    def stamped(uses_outlines: bool) -> TableStore:
+        return replace(store, tag=inputs.fingerprint(SOURCES if uses_outlines else FACT_SOURCES))
+
+    needed, due = set(wanted), []
+    for stage in reversed(STAGES):
+        own = needed.intersection(stage.names(inputs.scope))
+        if not all(stamped(stage.uses_outlines).has(name) for name in own):
+            needed.update(stage.reads)
+            due.insert(0, (stage, Future()))
+    ready = {name: outcome for stage, outcome in due for name in stage.tables}
+
+    def run(stage: Stage, outcome: Future) -> None:
+        try:
+            for name in ready.keys() & stage.reads:
+                ready[name].result()
+            outcome.set_result(stage.save(inputs, stamped(stage.uses_outlines)))
+        except BaseException as failure:
+            outcome.set_exception(failure)
+            raise
+        log.info("saved: %s", ", ".join(stage.names(inputs.scope)))
+
+    concurrently(inputs.spark, *(partial(run, *entry) for entry in due))
+
+
 def full_study_run(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, scope: Scope = Scope()
 ) -> DataFrame:
@@ -143,9 +177,8 @@ def full_study_run(
     """
     inputs = Inputs(spark, input_dir, scope)
     inputs.validate(SOURCES)
-    store = open_store(spark, output_dir, tag=inputs.fingerprint(SOURCES))
-    for phase in PHASES:
-        concurrently(spark, *(partial(stage.run, inputs, store) for stage in phase))
+    store = open_store(spark, output_dir)
+    run_stages(inputs, store, [name for stage in STAGES for name in stage.names(scope)])
 
     def size(table: DataFrame) -> DataFrame:
         return table.selectExpr("count(*) AS row_count", f"{len(table.columns)} AS column_count")

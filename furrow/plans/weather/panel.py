@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from furrow.functions.numbers import round_measure
 from furrow.operators.columns import null_count
+from furrow.operators.filters import prefer_periods, slice_rows
+from furrow.operators.joins import keep_entities_in
 from furrow.operators.medians import impute_median
 from furrow.operators.ordering import sort_rows
 from furrow.operators.profiles import require_unique
@@ -21,29 +24,45 @@ from furrow.sources.payloads import ingest_by_key, latest_usable
 from furrow.sources.store import TableStore, open_store
 
 
-def observed_panel(answers: DataFrame, counties: DataFrame, years: Sequence[int]) -> DataFrame:
-    """The unrounded means of every listed county and year; null where nothing was measured."""
-    listed = counties.select("fips")
-    return pad_panel(station_means(answers), listed, ["fips"], "census_year", years)
+def _census_year_means(answers: DataFrame, scope: Scope) -> DataFrame:
+    means = station_means(answers)
+    if not scope.weather_fallback:
+        return means
+    chosen = prefer_periods(means, ["fips"], "census_year", scope.years, scope.fallback_years)
+    early = F.col("census_year") == scope.fallback_years[0]
+    stands_for = F.when(early, scope.base_year).otherwise(scope.current_year)
+    year = F.when(F.col("is_fallback"), stands_for).otherwise(F.col("census_year"))
+    return chosen.withColumn("census_year", year).drop("is_fallback")
 
 
-def filled_panel(observed: DataFrame) -> DataFrame:
-    """Fill the gaps with each measure's median over all counties and both years, then round."""
+def _studied(counties: DataFrame, means: DataFrame, scope: Scope) -> DataFrame:
+    listed, cohort = counties.select("fips"), slice_rows(means, "census_year", scope.base_year)
+    return keep_entities_in(listed, ["fips"], cohort) if scope.weather_cohort else listed
+
+
+def observed_panel(answers: DataFrame, counties: DataFrame, scope: Scope) -> DataFrame:
+    """The unrounded means of every studied county and year; null where nothing was measured."""
+    means = _census_year_means(answers, scope)
+    return pad_panel(means, _studied(counties, means, scope), ["fips"], "census_year", scope.years)
+
+
+def filled_panel(observed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Fill gaps with each measure's median over both years, overall or per group, then round."""
     stored, rows = materialize_counting(observed.withColumn("filled_cells", null_count(WEATHER)))
-    filled = impute_median(stored, WEATHER, group_bound=rows)
+    filled = impute_median(stored, WEATHER, by, group_bound=rows)
     return filled.withColumns({name: round_measure(name) for name in WEATHER})
 
 
 def _load_parsed(inputs: Inputs) -> DataFrame:
-    responses = inputs.table("weather_responses", spread_out=True)
-    parsed = census_year_records(responses, inputs.scope.years)
-    return parsed.select("fips", "response_id", "results", "failure")
+    scope, responses = inputs.scope, inputs.table("weather_responses", spread_out=True)
+    years = scope.years + (scope.fallback_years if scope.weather_fallback else [])
+    return census_year_records(responses, years).select("fips", "response_id", "results", "failure")
 
 
 def load_observed_weather(inputs: Inputs) -> DataFrame:
     """The :func:`observed_panel` of each county's latest usable response."""
     answers = latest_usable(_load_parsed(inputs), "fips", "response_id")
-    return observed_panel(answers, inputs.table("counties"), inputs.scope.years)
+    return observed_panel(answers, inputs.table("counties"), inputs.scope)
 
 
 def load_weather(inputs: Inputs) -> DataFrame:
@@ -53,16 +72,16 @@ def load_weather(inputs: Inputs) -> DataFrame:
 
 def save_weather_panel(inputs: Inputs, store: TableStore) -> DataFrame:
     """Save the unanswered counties and then, if it has each county and year once, the panel."""
-    years, counties = inputs.scope.years, inputs.table("counties")
+    scope, counties = inputs.scope, inputs.table("counties")
     parsed = materialize(_load_parsed(inputs))
     answers, failed = ingest_by_key(counties, parsed, "fips", "response_id")
     panel, county_count, _ = concurrently(
         inputs.spark,
-        lambda: filled_panel(observed_panel(answers, counties, years)),
-        counties.count,
+        lambda: filled_panel(observed_panel(answers, counties, scope)),
+        _studied(counties, _census_year_means(answers, scope), scope).count,
         lambda: store.save(failed, "weather_failures"),
     )
-    require_unique(panel, ["fips", "census_year"], expected=county_count * len(years))
+    require_unique(panel, ["fips", "census_year"], expected=county_count * len(scope.years))
     return store.save_csv(sort_rows(panel, ["census_year", "fips"]), "weather_panel")
 
 

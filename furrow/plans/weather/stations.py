@@ -54,7 +54,7 @@ def weather_fallback_years(
 
     The year after the first census stands in for it, as does the year before the second.
     """
-    stand_ins = [scope.base_year + 1, scope.current_year - 1]
+    stand_ins = scope.fallback_years
     means = _load_means(Inputs(spark, input_dir, scope))
     kept = prefer_periods(means, ["fips"], "obs_year", scope.years, stand_ins)
     first_year = F.when(F.col("is_fallback"), stand_ins[0]).otherwise(scope.base_year)
@@ -137,7 +137,8 @@ def weather_feeds_union(
     archive = stack_named(feeds, "feed").select(
         "feed", "fips", "obs_year", "datatype", "station", "reading", "response_id", "sent_at"
     )
-    return open_store(spark, output_dir).save(archive, "weather_archive", ["obs_year"])
+    store = open_store(spark, output_dir)
+    return store.split_by_value(archive, "obs_year", "weather_archive", few_values=True)
 
 
 def weather_feed_agreement(

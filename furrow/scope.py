@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 
 @dataclass(frozen=True)
 class Scope:
-    """The two census years to compare and, optionally, one state by name, letters or number."""
+    """The two census years to compare and, optionally, one state by name, letters or number.
+
+    With ``weather_fallback``, a county that has weather in neither census year takes the years next
+    to them. With ``weather_cohort``, only counties that have weather for the base year are studied.
+    ``saved_in`` names the folder of an earlier run of the whole study. Jobs then start from its
+    fact and change tables, provided that those were made from the same sources and scope.
+    """
 
     base_year: int = 2012
     current_year: int = 2017
     state: str | None = None
+    weather_fallback: bool = False
+    weather_cohort: bool = False
+    saved_in: str | None = field(default=None, repr=False)
 
     def __post_init__(self) -> None:
         if self.base_year >= self.current_year:
@@ -22,6 +31,11 @@ class Scope:
         """The two census years."""
         return [self.base_year, self.current_year]
 
+    @property
+    def fallback_years(self) -> list[int]:
+        """The years that may stand in for the two census years."""
+        return [self.base_year + 1, self.current_year - 1]
+
     @property
     def span(self) -> list[int]:
         """Every year from the first census to the second."""

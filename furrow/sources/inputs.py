@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 from typing import Any
 
@@ -22,6 +22,13 @@ from furrow.operators.joins import keep_entities_in
 from furrow.runtime import concurrently, spread
 from furrow.scope import Scope
 from furrow.sources.schemas import declared_columns
+from furrow.sources.store import open_store
+
+# The tables that the facts and their changes are made from.
+FACT_SOURCES = [
+    "census_raw", "counties", "state_codes", "population_wide", "unemployment_wide",
+    "weather_responses",
+]
 
 # The column by which each table is narrowed to one state.
 _STATE_COLUMNS = {
@@ -51,8 +58,22 @@ class Inputs:
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def path(self, name: str) -> str:
-        """Where a table lies; it may be one file or a folder of files."""
-        return f"{self.folder}/{name}.parquet"
+        """Where a table lies: as imported into the folder, or else as a file or folder of files."""
+        imported = open_store(self.spark, self.folder).paths(name)
+        return imported.get(name, f"{self.folder}/{name}.parquet")
+
+    def with_table(self, name: str, df: DataFrame) -> Inputs:
+        """The same sources with one table replaced, to which no saved study applies."""
+        changed = Inputs(self.spark, self.folder, replace(self.scope, saved_in=None))
+        changed._opened.update(self._opened | {name: df})
+        return changed
+
+    def saved(self, name: str) -> DataFrame | None:
+        """The fact or change table of the scope's saved study, if it has one that is up to date."""
+        if self.scope.saved_in is None:
+            return None
+        store = open_store(self.spark, self.scope.saved_in, self.fingerprint(FACT_SOURCES))
+        return store.load(name) if store.has(name) else None
 
     def stored(self, name: str) -> DataFrame:
         """A whole source table, with NaN and infinity as null. A missing column is an error."""

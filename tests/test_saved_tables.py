@@ -4,10 +4,12 @@ import pytest
 
 from furrow import jobs
 from furrow.errors import DataCheckError
+from furrow.plans.census import downloads
 from furrow.plans.facts import integration
 from furrow.plans.facts.changes import FACTORS
 from furrow.plans.maps.schemes import COLOURS, SCHEMES
 from furrow.plans.models.two_factor import MODEL_TABLE, score_changes
+from tests.awkward import awkward_tables, write_tables
 from tests.comparison import assert_same_rows, rows, stated
 
 
@@ -58,6 +60,47 @@ def test_factor_legends_are_saved_even_without_a_map(spark, awkward_dir, store):
     }
 
 
+def test_one_factor_and_one_year_are_read_alone(spark, awkward_dir, store):
+    layers = jobs.factor_maps(spark, awkward_dir, store.root)
+    alone = store.load_split("factor_maps", "pop_density_change")
+    assert rows(alone) == rows(layers.filter("factor = 'pop_density_change'")) != []
+    assert SCHEMES["pop_density_change"].labels[0] == "5 to 10% Decrease"
+
+    archive = jobs.weather_feeds_union(spark, awkward_dir, store.root)
+    alone = store.load_split("weather_archive", 2012)
+    assert rows(alone) == rows(archive.filter("obs_year = 2012")) != []
+
+
+def test_the_correlations_behind_the_models_are_saved(spark, awkward_dir, store):
+    jobs.commodity_driver_report(spark, awkward_dir, store.root)
+    saved = store.load("change_correlations").toArrow()
+    assert_same_rows(saved, stated("change_correlations", awkward_dir))
+
+
+def test_a_split_table_has_a_file_per_value_however_many_tasks_made_it(spark, store):
+    df = spark.range(0, 3000, numPartitions=32).selectExpr("id", "string(id % 30) AS kind")
+    assert len(store.split_by_value(df, "kind", "t").inputFiles()) == 30
+
+
+@pytest.mark.parametrize("new_extract", [False, True])
+def test_a_stopped_rerun_loses_no_merged_cell(spark, store, monkeypatch, tmp_path, new_extract):
+    def stop(*_):
+        raise InterruptedError
+
+    tables = awkward_tables()
+    sources = write_tables(tables, tmp_path / "in")
+    jobs.census_revision_upsert(spark, sources, store.root)
+    merged = rows(store.load(downloads.CELLS_TABLE))
+    if new_extract:
+        write_tables({"census_raw": tables["census_raw"][::2]}, tmp_path / "in")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(downloads, "merge_cells", stop)
+        jobs.census_revision_upsert(spark, sources, store.root)
+    assert rows(store.load(downloads.CELLS_TABLE)) == merged
+    result = jobs.census_revision_upsert(spark, sources, store.root)
+    assert_same_rows(result.toArrow(), stated("census_revision_upsert", sources))
+
+
 def test_scores_come_from_the_stored_models(spark, awkward_dir, store):
     scored = jobs.model_store_scoring(spark, awkward_dir, store.root).dropna(subset="predicted")
     models = store.load(MODEL_TABLE).drop("intercept", "slopes")

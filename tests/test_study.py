@@ -27,7 +27,8 @@ def test_a_stopped_study_resumes_and_follows_its_sources(spark, tmp_path, monkey
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(study.PHASES[3][0], "save", stop_in_mid_write)
+        (changes,) = (stage for stage in study.STAGES if "county_changes" in stage.tables)
+        patch.setattr(changes, "save", stop_in_mid_write)
         jobs.full_study_run(spark, sources, store.root)
     finished = store.paths()
     assert "dollar_facts" in finished and "county_changes" not in finished
