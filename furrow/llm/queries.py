@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow import folders
 from furrow.llm.bpe import encode_texts
 from furrow.llm.columns import whole_text
 from furrow.llm.mixing import schedule_sources
@@ -16,9 +17,10 @@ from furrow.llm.secret_scan import KNOWN_KINDS, find_secrets
 from furrow.llm.sharding import assign_shards, place_of, regular_tree
 from furrow.llm.simhash import near_duplicate_groups
 from furrow.llm.toxicity import fit_tagger, mark_cue_spans, sample_labelled, tag_toxic_spans
-from furrow.runtime import spread
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+# Parquet writers fill row groups of this size, and a row group is read by a single task.
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str = "documents") -> DataFrame:
@@ -26,6 +28,14 @@ def read_table(spark: SparkSession, input_dir: str, name: str = "documents") ->
     return spark.read.parquet(f"{input_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The documents, ready for costly work per row: one small file is shared among all cores."""
+    docs, path = read_table(spark, input_dir), f"{input_dir}/documents.parquet"
+    if folders.is_folder(spark, path) or folders.size(spark, path) > _ROW_GROUP_BYTES:
+        return docs
+    return docs.repartition(spark.sparkContext.defaultParallelism)
+
+
 def installed_tokenizer(name: str = WORD_TOKENIZER) -> str:
     """The path of a tokenizer file in the local folder that ``TOKENIZER_DIR`` names."""
     return f"file:{Path(os.environ['TOKENIZER_DIR'], name).absolute()}"
@@ -34,9 +44,9 @@ def installed_tokenizer(name: str = WORD_TOKENIZER) -> str:
 def toxicity_scores(spark: SparkSession, input_dir: str, folds: int = 5) -> DataFrame:
     """Score every document for toxicity, having learnt from the labels of all folds but one."""
     held_out = F.crc32(whole_text("doc_id")) % folds == 0
-    docs, labels = read_table(spark, input_dir), read_table(spark, input_dir, "labels")
+    docs, labels = read_documents(spark, input_dir), read_table(spark, input_dir, "labels")
     tagger = fit_tagger(mark_cue_spans(sample_labelled(docs, labels.filter(~held_out))))
-    return tag_toxic_spans(spread(docs), tagger).select(
+    return tag_toxic_spans(docs, tagger).select(
         "doc_id",
         held_out.alias("held_out"),
         "score",
@@ -57,7 +67,7 @@ def secret_findings(spark: SparkSession, input_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
-    return find_secrets(spread(read_table(spark, input_dir))).select(
+    return find_secrets(read_documents(spark, input_dir)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KNOWN_KINDS),
         F.sha2(_listed(of_kinds(*KNOWN_KINDS), "kind", "start", "end"), 256).alias("base_sha256"),
@@ -69,7 +79,7 @@ def token_digests(
     spark: SparkSession, input_dir: str, tokenizer_path: str | None = None
 ) -> DataFrame:
     """Encode and decode every document, and give its token count and digests of both results."""
-    docs = spread(read_table(spark, input_dir))
+    docs = read_documents(spark, input_dir)
     return encode_texts(docs, tokenizer_path or installed_tokenizer(), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -85,7 +95,7 @@ def source_schedule(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Judge every document against the base rules and the fences of its language and source."""
-    return judge_quality(read_table(spark, input_dir)).select(
+    return judge_quality(read_documents(spark, input_dir)).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", F.concat_ws(",", "broken_rules").alias("broken_rules")),
     )
@@ -93,7 +103,7 @@ def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every document its SimHash in hexadecimal and the smallest id of its near duplicates."""
-    groups = near_duplicate_groups(spread(read_table(spark, input_dir)))
+    groups = near_duplicate_groups(read_documents(spark, input_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 

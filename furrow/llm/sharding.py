@@ -114,11 +114,12 @@ def assign_shards(rows: DataFrame, tree: Sequence[Place], key: str = "doc_id") -
     """All rows and columns, with ``region``, ``rack``, ``shard`` and a ``slot`` from 0 in it.
 
     The key and the tree alone decide the shard, so rows with equal or null keys share one. Slots
-    have no gaps and follow the key, null first; rows of one key take consecutive slots in any
-    order. Columns named like the four new ones are replaced. A shard is numbered in sorted ranges,
-    so it need not fit in one task.
+    have no gaps and follow the key, null first; rows of one key follow a hash of their content.
+    Columns named like the four new ones are replaced. A shard is numbered in sorted ranges, so
+    neither it nor a hot key has to fit in one task.
     """
     placed = packed(rows, F.col(key).alias("key"), place_of(key, tree).alias("place"))
-    numbered = number_rows(placed.select("row", "key", "place.*"), ["key"], ["shard"])
+    order = ["key", F.xxhash64(F.col("row").cast("string"))]
+    numbered = number_rows(placed.select("row", "key", "place.*"), order, ["shard"])
     kept = (F.col("row")[name].alias(name) for name in unshadowed(rows.columns, [*_LEVELS, "slot"]))
     return numbered.select(*kept, *_LEVELS, (F.col("row_no") - 1).alias("slot"))

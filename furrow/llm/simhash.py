@@ -81,7 +81,8 @@ def group_fingerprints(
     groups = distinct.groupBy("component").agg(
         F.min("first").alias("component_id"), F.sum("copies").alias("members")
     )
-    grouped = distinct.join(materialize(groups.filter("members > 1")), "component")
+    groups = materialize(groups.filter("members > 1"))
+    grouped = join_salted(distinct, groups, "component", "members", "fingerprint")
     named = materialize(grouped.select("fingerprint", "copies", "component_id"))
     return join_salted(prints, named, "fingerprint", "copies", "doc_id", "left").select(
         "doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id")

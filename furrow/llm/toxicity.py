@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from furrow.llm.batches import SLICE_SIZE, lists, map_texts
 from furrow.llm.columns import ID, whole_text
 from furrow.llm.crf import fit_chain, pair_marginals
+from furrow.llm.syncmers import Syncmers
 from furrow.llm.tokens import FEATURES, IDENTITY, Tokens
 from furrow.runtime import materialize, materialize_counting, spread
 
@@ -49,6 +50,25 @@ def sample_labelled(
     return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic")
 
 
+def _least_anchors(texts: pa.Array) -> list[list[np.ndarray]]:
+    anchors = map(Syncmers(k=32, s=8).anchors, texts.to_pylist())
+    return [[np.sort(found.hashes.view(np.int64))[:4] for found in anchors]]
+
+
+def _without_copies(labelled: DataFrame) -> DataFrame:
+    """Thin out texts of one label that share their least hashes, so that copies count as one."""
+    named = materialize(labelled.withColumn("name", F.xxhash64("text", "toxic")))
+    marked = map_texts(named, _least_anchors, "marks array<long>", ["name", "toxic"])
+    firsts = (
+        marked.withColumn("marks", F.array_distinct("marks"))
+        .selectExpr("toxic", "(name, size(marks) AS marks) AS owner", "explode(marks) AS mark")
+        .groupBy("toxic", "mark")
+        .agg(F.min("owner").alias("owner"))
+    )
+    first_at_all = firsts.groupBy("owner.name", "owner.marks").count().filter("count = marks")
+    return named.join(first_at_all, "name", "left_semi").dropDuplicates(["name"]).drop("name")
+
+
 def _words(texts: pa.Array, among: pd.Index | None = None) -> list[pa.ListArray]:
     """Per text, the hashes of its words and stems, or their places in a list of such hashes."""
     tokens = Tokens.of(texts)
@@ -85,11 +105,13 @@ def _likely_cues(labelled: DataFrame, max_cues: int) -> pd.Index:
 def mark_cue_spans(labelled: DataFrame, max_cues: int = MAX_CUES) -> DataFrame:
     """Turn ``text`` and boolean ``toxic`` into ``text`` and the ``spans`` that explain the label.
 
-    Cue words are marked in toxic texts. The ordinary words of a much-copied toxic text also occur
-    mostly in toxic texts, but always beside the same stronger cue. So a word is a cue only if it is
-    the strongest in several texts, or occurs beside several different strongest ones.
+    Cue words are marked in toxic texts. The ordinary words of a much-copied toxic text would also
+    occur mostly in toxic texts, so copies and rows without a label are left out. Words of a copied
+    passage still occur always beside the same stronger cue, so a word is a cue only if it is the
+    strongest in several texts, or occurs beside several different strongest ones.
     """
-    labelled = materialize(spread(labelled.select("text", "toxic").dropna(subset=["toxic"])))
+    labelled = spread(labelled.select(whole_text().alias("text"), "toxic").dropna())
+    labelled = materialize(_without_copies(labelled))
     likely = _likely_cues(labelled, max_cues)
     toxic_texts = labelled.filter("toxic")
     found = map_texts(toxic_texts, partial(_words, among=likely), "cues array<int>", [])
@@ -155,11 +177,14 @@ def fit_tagger(
     sequences = cut.select(F.inline("sequences")).select(
         "*", F.array_contains("tags", True).alias("toxic"), F.xxhash64("*").alias("draw")
     )
-    sample = pa.concat_tables(
-        sequences.filter(F.col("toxic") == kind).orderBy("draw").limit(max_sequences).toArrow()
-        for kind in (True, False)
-    )
-    sample = sample.take(np.unique(sample["draw"], return_index=True)[1])
+    draws = materialize(sequences.select("toxic", "draw").distinct())
+
+    def is_drawn(kind: Column) -> Column:
+        last = draws.filter(kind).orderBy("draw").limit(max_sequences).agg(F.max("draw")).first()[0]
+        return kind & (F.col("draw") <= last)
+
+    drawn = sequences.filter(is_drawn(F.col("toxic")) | is_drawn(~F.col("toxic")))
+    sample = drawn.dropDuplicates(["draw"]).toArrow().sort_by("draw")
     tag_lists = sample["tags"].combine_chunks()
     tags = tag_lists.flatten().to_numpy(zero_copy_only=False)
     if not tags.any():

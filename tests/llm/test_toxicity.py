@@ -36,7 +36,10 @@ def insulting(seed: int) -> str:
 def tagger(spark):
     rows = [(insulting(n), True) for n in range(45)]
     rows += [(prose(n, 40), False) for n in range(50, 300)]
-    rows += [(f"{insulting(0)} harmless", True)] * 12 + [(None, True), (insulting(1), None)]
+    # A third of the rows are near copies of one toxic text, with a word that other texts use too.
+    rows += [(f"{insulting(0)} harmless {n % 100}", True) for n in range(160)]
+    rows += [(f"harmless {insulting(n)}", True) for n in (400, 401, 403)]
+    rows += [(None, True), (insulting(1), None)]
     return fit_tagger(mark_cue_spans(spark.createDataFrame(rows, "text string, toxic boolean")))
 
 
