@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from furrow.llm.bpe import encode_texts
 from furrow.llm.mixing import mix_sources
 from furrow.llm.quality import filter_quality
-from furrow.llm.queries import installed_tokenizer, read_table
+from furrow.llm.queries import installed_tokenizer, read_documents
 from furrow.llm.secret_scan import redact_secrets
 from furrow.llm.simhash import drop_near_duplicates
 from furrow.runtime import scratch_block, spread
@@ -63,7 +63,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, saving each result as the table that the next reads."""
-    store, docs = open_store(spark, output_dir), read_table(spark, sf_dir)
+    store, docs = open_store(spark, output_dir), read_documents(spark, sf_dir)
     for name, stage in STAGES:
         with scratch_block(spark):
             docs = store.save(stage(spark, docs, sf_dir), name)
