@@ -6,6 +6,7 @@ pair of the lowest rank. A merge changes three leaves, each in logarithmic time,
 symbols takes ``O(n log n)`` however often a pair repeats.
 
 Words of similar length are the rows of one array, and every step merges once in each of them.
+When too few are left to pay for array operations, as with a very long word, each finishes alone.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import pandas as pd
 _NO_PAIR = np.iinfo(np.int64).max
 _GONE = -1
 _LOW_BITS = (1 << 32) - 1
+_MIN_ROWS = 16
 
 
 class MergeTable:
@@ -26,9 +28,15 @@ class MergeTable:
         pairs = pd.Index(left << 32 | right)
         last = ~pairs.duplicated(keep="last")
         self._pairs, self.merged = pairs[last], merged[last]
+        self._ranks = {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
+
+    def leaf(self, left: int, right: int, place: int) -> int:
+        """The leaf value of a pair of symbols that starts at ``place``."""
+        rank = self._ranks.get(left << 32 | right)
+        return _NO_PAIR if rank is None else rank << 32 | place
 
     def leaves(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """The leaf values of pairs of symbols that start at ``place``."""
+        """The :meth:`leaf` of many pairs at once."""
         ranks = self._pairs.get_indexer((left << 32 | right).ravel()).reshape(left.shape)
         return np.where(ranks < 0, _NO_PAIR, ranks << 32 | place)
 
@@ -57,6 +65,32 @@ class MinTrees:
         minima[:, 0], minima[:, 1:] = values, self._nodes[path[:, :-1] ^ 1]
         self._nodes[path] = np.minimum.accumulate(minima, axis=1)
 
+    def nodes_of(self, row: int) -> memoryview:
+        """One tree, for :func:`_update_one`."""
+        return self._nodes[row * 2 * self._width : (row + 1) * 2 * self._width].data
+
+
+def _update_one(nodes: memoryview, place: int, value: int) -> None:
+    """Set a leaf of one tree, and the minima above it for as long as they change."""
+    node = len(nodes) // 2 + place
+    while node and nodes[node] != value:
+        nodes[node] = value
+        value, node = min(value, nodes[node ^ 1]), node >> 1
+
+
+def _merge_row(
+    nodes: memoryview, symbols: memoryview, after: memoryview, before: memoryview, table: MergeTable
+) -> None:
+    while (best := nodes[1]) != _NO_PAIR:
+        here, merged = best & _LOW_BITS, table.merged.item(best >> 32)
+        absorbed, previous = after[here], before[here]
+        following = after[absorbed]
+        symbols[here], symbols[absorbed] = merged, _GONE
+        after[here], before[following] = following, here
+        _update_one(nodes, absorbed, _NO_PAIR)
+        _update_one(nodes, previous, table.leaf(symbols[previous], merged, previous))
+        _update_one(nodes, here, table.leaf(merged, symbols[following], here))
+
 
 def _merge_rows(symbols: np.ndarray, table: MergeTable) -> None:
     """Merge in place. A row is a word padded with at least one gap, which closes it to a ring."""
@@ -68,8 +102,8 @@ def _merge_rows(symbols: np.ndarray, table: MergeTable) -> None:
     while True:
         best = trees.roots(rows)
         rows, best = rows[best != _NO_PAIR], best[best != _NO_PAIR]
-        if not len(rows):
-            return
+        if len(rows) < _MIN_ROWS:
+            break
         here, merged = best & _LOW_BITS, table.merged[best >> 32]
         absorbed, previous = after[rows, here], before[rows, here]
         following = after[rows, absorbed]
@@ -78,6 +112,8 @@ def _merge_rows(symbols: np.ndarray, table: MergeTable) -> None:
         trees.update(rows, absorbed, _NO_PAIR)
         trees.update(rows, previous, table.leaves(symbols[rows, previous], merged, previous))
         trees.update(rows, here, table.leaves(merged, symbols[rows, following], here))
+    for row in rows:
+        _merge_row(trees.nodes_of(row), symbols[row].data, after[row].data, before[row].data, table)
 
 
 def merge_words(symbols: np.ndarray, lengths: np.ndarray, table: MergeTable) -> np.ndarray:

@@ -19,6 +19,7 @@ from tests.llm.corpus import odd_documents, prose, sha256
 TRICKY = [
     "<|endoftext|>", "a<|startoftext|>b <|endoftext|> <|ENDOFTEXT|>", "it's I'LL 'd 'x", "12 3.5",
     "a  b \n\n c\t\td ", " lead", "á ́a", " x　y᠎z​", "ǅ ẞ ſ K", "?",
+    "a" * 100_000,
 ]
 
 
@@ -39,7 +40,7 @@ def test_the_leftmost_lowest_pair_is_merged_first(seed):
     draw = random.Random(seed)
     pairs = draw.sample([(a, b) for a in range(7) for b in range(7)], 25)
     merges = [(a, b, draw.randrange(7)) for a, b in pairs]
-    words = [draw.choices(range(3), k=n) for n in [*range(40), 63, 64, 65, 300]] + [[0] * 33]
+    words = [draw.choices(range(3), k=n) for n in [*range(40), 63, 64, 65, 300] * 9] + [[0] * 33]
     lengths = np.array([len(word) for word in words])
     tokens = merge_words(np.array(sum(words, [])), lengths, MergeTable(np.array(merges)))
     merged = [word[word >= 0].tolist() for word in np.split(tokens, lengths.cumsum()[:-1])]
