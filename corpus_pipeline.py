@@ -7,6 +7,8 @@ empty table passes through every stage.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from furrow.llm.quality import filter_quality
 from furrow.llm.queries import installed_tokenizer, read_documents
 from furrow.llm.secret_scan import redact_secrets
 from furrow.llm.simhash import drop_near_duplicates
-from furrow.runtime import scratch_block, spread
+from furrow.runtime import build_session, scratch_block, spread
 from furrow.sources.store import open_store
 
 
@@ -68,3 +70,19 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         with scratch_block(spark):
             docs = store.save(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print where each stage's table lies."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="where to keep the table of each stage")
+    args = parser.parse_args()
+    spark = build_session("furrow corpus pipeline")
+    run(spark, args.input, args.output)
+    for name, path in open_store(spark, args.output).paths().items():
+        print(f"{name}: {path}")
+
+
+if __name__ == "__main__":
+    main()
