@@ -12,7 +12,7 @@ from furrow.runtime import materialize_counting, shuffle_width
 
 NO_DATA = "No data"
 OUT_OF_RANGE = "Out of range"
-# Outlines are hashed into blocks of about this many.
+# Outlines are hashed into blocks of up to about this many.
 BLOCK_REGIONS = 1024
 
 
@@ -26,7 +26,8 @@ def map_layers(regions: DataFrame, values: DataFrame, key: str, layer: str) -> D
     outlines, count = materialize_counting(regions.select(key).distinct())
     valued = values.join(outlines.withColumn("has_outline", F.lit(True)), key, "left")
 
-    blocks = count // BLOCK_REGIONS + 1
+    tasks = shuffle_width(regions.sparkSession)
+    blocks = max(count // BLOCK_REGIONS, tasks)
     block = F.pmod(F.hash(key), F.lit(blocks)).alias("block")
     drawn = outlines.groupBy(block).agg(F.collect_list(key).alias("drawn"))
     filled = values.groupBy(layer, block).agg(F.collect_list(key).alias("filled"))
@@ -34,8 +35,8 @@ def map_layers(regions: DataFrame, values: DataFrame, key: str, layer: str) -> D
         values.select(layer)
         .distinct()
         .selectExpr(layer, f"explode(sequence(0, {blocks - 1})) AS block")
-        .repartition(shuffle_width(regions.sparkSession), layer, "block")
         .join(filled, [layer, "block"], "left")
+        .repartition(tasks, "block")
         .join(drawn, "block")
         .selectExpr(layer, f"explode(array_except(drawn, nvl(filled, array()))) AS {key}")
         .withColumn("has_outline", F.lit(True))

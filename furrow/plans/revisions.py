@@ -30,10 +30,13 @@ def _keep_unrevised(inputs: Inputs, store: TableStore) -> None:
     """Give the tables of the bare extract names of their own, saving them first if need be."""
     if all(store.has(f"unrevised_{name}") for name in TABLES):
         return
+    if not any(map(store.paths, TABLES)):
+        store.save_all(_study_tables(inputs))
     if all(map(store.has, TABLES)):
         for name in TABLES:
             store.save_view(f"unrevised_{name}", [store.path(name)], store.load(name).schema)
     else:
+        # Tables from other input stay current until the revised ones are ready.
         store.save_all({f"unrevised_{name}": df for name, df in _study_tables(inputs).items()})
 
 
