@@ -35,6 +35,8 @@ SEQUENCE_TOKENS = 24
 _CUE_DOCUMENTS = 4
 _CUE_PURITY = 0.8
 _CUE_COMPANIONS = 4
+# A harmless token has misled a model that gives it more than this chance of being toxic.
+_SUSPICION = 0.05
 
 
 def sample_labelled(
@@ -149,42 +151,32 @@ class SpanTagger:
         return pair_marginals(scores, tokens.first, self.transitions)[:, 1].sum(axis=0).clip(0, 1)
 
 
-def _sequences(texts: pa.Array, spans: pa.ListArray) -> list[pa.ListArray]:
-    """Per text, its tokens' ``features`` and ``tags`` in sequences of bounded length."""
-    tokens = Tokens.of(texts)
-    place = np.arange(len(tokens.starts)) - np.searchsorted(tokens.text_no, tokens.text_no)
-    heads = np.flatnonzero(place % SEQUENCE_TOKENS == 0)
-    lengths = np.diff(heads, append=len(place))
-    features = lists(tokens.features.T.ravel(), lengths * len(FEATURES))
-    tags = lists(tokens.touched_by(spans), lengths)
-    sequences = pa.StructArray.from_arrays([features, tags], ["features", "tags"])
-    return [tokens.per_text(sequences, heads)]
+def _sequences(marked: DataFrame, misleading: SpanTagger | None = None) -> DataFrame:
+    """The texts' token ``features`` and ``tags`` in short sequences, each with a random ``draw``.
 
+    Given a tagger, only the sequences in which it suspects a harmless token are returned.
+    """
 
-def fit_tagger(
-    marked: DataFrame, max_sequences: int = MAX_SEQUENCES, penalty: float = 0.05
-) -> SpanTagger:
-    """Fit the model on ``text`` and its toxic ``spans``, each a ``start`` and exclusive ``end``.
+    def cut(texts: pa.Array, spans: pa.ListArray) -> list[pa.ListArray]:
+        tokens = Tokens.of(texts)
+        tags = tokens.touched_by(spans)
+        place = np.arange(len(tags)) - np.searchsorted(tokens.text_no, tokens.text_no)
+        heads = np.flatnonzero(place % SEQUENCE_TOKENS == 0)
+        lengths = np.diff(heads, append=len(tags))
+        fields = [lists(tokens.features.T.ravel(), lengths * len(FEATURES)), lists(tags, lengths)]
+        sequences = pa.StructArray.from_arrays(fields, ["features", "tags"])
+        if misleading:
+            wanted = np.maximum.reduceat(misleading.marginals(tokens) * ~tags, heads) > _SUSPICION
+            sequences, heads = sequences.filter(wanted), heads[wanted]
+        return [tokens.per_text(sequences, heads)]
 
-    Texts are cut into sequences of :data:`SEQUENCE_TOKENS` tokens. Of the distinct ones, at most
-    ``max_sequences`` with a toxic token and as many without are drawn by hash and fitted in one
-    process. Features that no toxic token has get no weight. Without any toxic token, the model
-    finds nothing toxic.
-    """
     added = "sequences array<struct<features array<long>, tags array<boolean>>>"
     spans = F.filter("spans", lambda span: span["start"] < span["end"])
-    cut = map_texts(marked, _sequences, added, [], [whole_text(), spans])
-    sequences = cut.select(F.inline("sequences")).select(
-        "*", F.array_contains("tags", True).alias("toxic"), F.xxhash64("*").alias("draw")
-    )
-    draws = materialize(sequences.select("toxic", "draw").distinct())
+    found = map_texts(marked, cut, added, [], [whole_text(), spans]).select(F.inline("sequences"))
+    return found.withColumn("draw", F.xxhash64("features", "tags"))
 
-    def is_drawn(kind: Column) -> Column:
-        last = draws.filter(kind).orderBy("draw").limit(max_sequences).agg(F.max("draw")).first()[0]
-        return kind & (F.col("draw") <= last)
 
-    drawn = sequences.filter(is_drawn(F.col("toxic")) | is_drawn(~F.col("toxic")))
-    sample = drawn.dropDuplicates(["draw"]).toArrow().sort_by("draw")
+def _fit(sample: pa.Table, penalty: float) -> SpanTagger:
     tag_lists = sample["tags"].combine_chunks()
     tags = tag_lists.flatten().to_numpy(zero_copy_only=False)
     if not tags.any():
@@ -197,6 +189,31 @@ def fit_tagger(
     return SpanTagger(features, *fit_chain(numbers, tags, first, len(features), penalty))
 
 
+def fit_tagger(
+    marked: DataFrame, max_sequences: int = MAX_SEQUENCES, penalty: float = 0.05
+) -> SpanTagger:
+    """Fit the model on ``text`` and its toxic ``spans``, each a ``start`` and exclusive ``end``.
+
+    Texts are cut into sequences of :data:`SEQUENCE_TOKENS` tokens. Of the distinct ones, at most
+    ``max_sequences`` with a toxic token and as many without are drawn by hash and fitted in one
+    process. Harmless words that resemble toxic ones are too rare for that draw, so the model is
+    fitted again with at most as many sequences that misled it. Features that no toxic token has
+    get no weight. Without any toxic token, the model finds nothing toxic.
+    """
+    sequences = _sequences(marked).withColumn("toxic", F.array_contains("tags", True))
+    draws = materialize(sequences.select("toxic", "draw").distinct())
+
+    def is_drawn(kind: Column) -> Column:
+        last = draws.filter(kind).orderBy("draw").limit(max_sequences).agg(F.max("draw")).first()[0]
+        return kind & (F.col("draw") <= last)
+
+    drawn = sequences.filter(is_drawn(F.col("toxic")) | is_drawn(~F.col("toxic"))).drop("toxic")
+    sample = drawn.dropDuplicates(["draw"]).toArrow().sort_by("draw")
+    misleading = _sequences(marked, _fit(sample, penalty)).dropDuplicates(["draw"])
+    lessons = misleading.orderBy("draw").limit(max_sequences).toArrow()
+    return _fit(pa.concat_tables([sample, lessons]), penalty)
+
+
 def tag_toxic_spans(docs: DataFrame, tagger: SpanTagger, carry: Sequence[str] = ID) -> DataFrame:
     """Per row, the ``score`` from 0 to 1 of its whole ``text``, and the offending ``spans``.
 
