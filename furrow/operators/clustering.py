@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from furrow.functions.matrices import vector_sql
 from furrow.operators.ordering import number_rows
 from furrow.runtime import materialize
 
@@ -38,6 +39,10 @@ def _seed_cells(points: DataFrame, n: int, k: int) -> DataFrame:
     )
 
 
+def _sizes(cells: DataFrame) -> dict[int, int]:
+    return dict(cells.filter("pos = 0").groupBy("cluster").count().collect())
+
+
 def _measure(cells: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
     """Add the ``distance`` from the own cluster's mean, and the ``nearest`` one and its ``gap``."""
     means = (f"sum(IF(cluster = {c}, x, 0D)) / {size} AS mean_{c}" for c, size in sizes.items())
@@ -79,24 +84,26 @@ def k_means(points: DataFrame, key: str, point: str, k: int, unsettled: float =
     if not n:
         return points.selectExpr("*", "0 AS cluster_no", "0D AS distance")
     cells, last_cost = _seed_cells(points.select(key, point).toDF("id", "point"), n, k), math.inf
+    sizes = _sizes(cells)
     while True:
-        sizes = dict(cells.filter("pos = 0").groupBy("cluster").count().collect())
         measured = _measure(cells, sizes)
         members = measured.filter("pos = 0")
-        moved, cost, (gap, farthest), filled = members.selectExpr(
+        moved, cost, (gap, farthest), wanted = members.selectExpr(
             "avg(double(nearest != cluster))",
             "sum(distance * distance)",
             "max((round(gap, 14), shape))",
-            "collect_set(nearest)",
+            vector_sql(f"count_if(nearest = {c})" for c in range(k)),
         ).first()
         complete = len(sizes) == k or gap <= _COINCIDENT
         # The seed may split equal points, so it is never the result.
         if cost >= last_cost or (last_cost < math.inf and moved < unsettled and complete):
             break
-        cluster, empty = F.col("nearest"), set(range(k)) - set(filled)
-        if empty and gap > _COINCIDENT:
-            cluster = F.when(F.col("shape") == farthest, min(empty)).otherwise(cluster)
-        cells, last_cost = measured.select(*_CELL, cluster.alias("cluster")), cost
+        cells, last_cost = measured.selectExpr(*_CELL, "nearest AS cluster"), cost
+        sizes = {c: size for c, size in enumerate(wanted) if size}
+        if len(sizes) < k and gap > _COINCIDENT:
+            restarted = F.when(F.col("shape") == farthest, wanted.index(0))
+            cells = cells.withColumn("cluster", F.coalesce(restarted, "cluster"))
+            sizes = _sizes(cells)
 
     lowest = dict(members.groupBy("cluster").agg(F.min("id")).collect())
     number = F.array_position(F.lit(sorted(lowest, key=lowest.get)), F.col("cluster")).cast("int")
