@@ -78,14 +78,11 @@ def dedup_first(
     """Split rows into ``(kept, duplicates)``: the first of each key, and the rest.
 
     The order columns must identify a row and never be null. Rows are matched to the winners on
-    them, not on the key, so the rows of a hot key stay spread out. One join flags all rows, and
-    they are stored apart by that flag.
+    them, not on the key, so the rows of a hot key stay spread out. The kept rows are stored, and
+    only the duplicates need a join.
     """
-    identity = _names(order_by)
-    winners = materialize(first_rows(df, keys, order_by).select(*identity))
-    matched = df.join(winners.withColumn("_won", F.lit(1)), identity, "left")
-    flagged = materialize(matched.select(*df.columns, F.zeroifnull("_won").alias("_won")), "_won")
-    return flagged.filter("_won = 1").drop("_won"), flagged.filter("_won = 0").drop("_won")
+    kept = materialize(first_rows(df, keys, order_by))
+    return kept, df.join(kept, _names(order_by), "left_anti").select(*df.columns)
 
 
 def _sorted_parts(df: DataFrame, order_by: Order, by: Sequence[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from functools import partial
 
@@ -21,7 +22,7 @@ from furrow.plans.census.cleaning import NAME_KEY, county_places, parsed_lines,
 from furrow.plans.lookups.indicators import load_indicators
 from furrow.plans.weather.measures import WEATHER
 from furrow.plans.weather.panel import load_weather, save_weather_panel
-from furrow.runtime import concurrently, materialize
+from furrow.runtime import materialize
 from furrow.scope import Scope
 from furrow.sources.inputs import Inputs, Loader
 from furrow.sources.schemas import INDICATORS
@@ -111,21 +112,15 @@ def load_combined(inputs: Inputs, weather: Loader = load_weather) -> DataFrame:
 
 
 def save_facts(combined: DataFrame, store: TableStore) -> DataFrame:
-    """Save the facts and the dollar rows that they displace, unless a row has gone missing."""
-    dollars = dollar_rows(project(combined, COMBINED_COLUMNS))
-    dollar_count, (kept, displaced) = concurrently(
-        store.spark, dollars.count, lambda: dedup_first(dollars, FACT_KEY, ROW_ORDER)
-    )
-    kept_count, displaced_count = concurrently(store.spark, kept.count, displaced.count)
-    if kept_count + displaced_count != dollar_count:
-        raise DataCheckError(
-            f"{kept_count} kept and {displaced_count} displaced rows are not all {dollar_count}"
-        )
-    tables = {
-        "dollar_duplicates": project(displaced, COMBINED_COLUMNS),
-        "dollar_facts": project(kept, FACT_COLUMNS),
-    }
-    return store.save_all(tables)["dollar_facts"]
+    """Save the displaced dollar rows of a stored combined table and, if none is lost, the facts."""
+    dollars = dollar_rows(combined)
+    kept, displaced = dedup_first(dollars, FACT_KEY, ROW_ORDER)
+    displaced = store.save(project(displaced, COMBINED_COLUMNS), "dollar_duplicates")
+    parts = stack_named({"all": dollars, "kept": kept, "displaced": displaced}, "part")
+    counts = Counter(dict(parts.groupBy("part").count().collect()))
+    if counts["kept"] + counts["displaced"] != counts["all"]:
+        raise DataCheckError(f"the kept and displaced dollar rows do not add up: {dict(counts)}")
+    return store.save(project(kept, FACT_COLUMNS), "dollar_facts")
 
 
 def census_combined(
@@ -147,4 +142,6 @@ def dollar_facts(
 
     Saves ``dollar_facts``, and the other dollar rows as ``dollar_duplicates``.
     """
-    return save_facts(load_combined(Inputs(spark, input_dir, scope)), open_store(spark, output_dir))
+    dollars = slice_rows(load_combined(Inputs(spark, input_dir, scope)), "unit", DOLLAR)
+    stored = materialize(project(dollars, COMBINED_COLUMNS))
+    return save_facts(stored, open_store(spark, output_dir))

@@ -14,8 +14,9 @@ from furrow.errors import SchemaError
 from furrow.sources.inputs import Inputs
 from furrow.sources.schemas import CENSUS_HEADERS
 from furrow.sources.store import open_store
+from furrow.statements import statement
 from tests.awkward import awkward_tables, write_tables
-from tests.comparison import assert_same_rows, rows, stated
+from tests.comparison import assert_same_rows, open_tables, rows, stated
 
 FIGURES = {
     "chart_bar_series": ("chart", "height"),
@@ -163,6 +164,10 @@ def test_a_refresh_keeps_the_saved_study_readable(spark, awkward_dir, study_dir,
     assert earlier != store.path("county_changes") and earlier in store.in_use()
     unrevised = store.load("unrevised_county_changes").toArrow()
     assert_same_rows(unrevised, stated("county_changes", awkward_dir))
+    revised = open_tables(awkward_dir)
+    revised.register("census_raw", stated("revised_extract", awkward_dir))
+    expected = revised.sql(statement("county_changes")).to_arrow_table().drop("ag_district")
+    assert_same_rows(store.load("county_changes").drop("ag_district").toArrow(), expected)
 
 
 def test_jobs_run_on_an_imported_extract(spark, tmp_path):
