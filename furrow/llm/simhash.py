@@ -111,7 +111,9 @@ def drop_near_duplicates(
     keyed = docs.select(key.alias("key"), "text")
     prints = simhash_fingerprints(keyed, shingle_words, carry=["key"])
     distinct = _distinct_prints(prints, "key", max_distance, PAGE_SIZE)
-    survivors = materialize(distinct.groupBy("component").agg(F.min("first").alias("key")))
+    # Rows meet on the key as text. A struct would be cast for the join, and so shuffled again.
+    first = F.to_json(F.min("first")).alias("key")
+    survivors = materialize(distinct.groupBy("component").agg(first).select("key"))
     tie_break = F.xxhash64(F.col("row").dropFields("text").cast("string"))
-    unique = first_rows(packed(docs, key.alias("key")), ["key"], [tie_break])
+    unique = first_rows(packed(docs, F.to_json(key).alias("key")), ["key"], [tie_break])
     return unique.join(survivors, "key", "left_semi").select("row.*")
