@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from furrow.functions.numbers import finite
 from furrow.llm.columns import let, total, whole_text
+from furrow.operators.joins import join_salted
+from furrow.operators.ordering import number_rows
+from furrow.runtime import materialize_counting
 
 # A content part. Its type is text, image, audio or document; fields that do not apply are null.
 PART_FIELDS = {
@@ -152,6 +155,22 @@ def _with_offsets(pieces: Column) -> Column:
     return let(_running(F.transform(pieces["text"], lambda text: F.length(text))), placed)
 
 
+def _with_pages(rows: DataFrame, size: int) -> DataFrame:
+    """Give each ``turn`` the ``page`` of its ``key`` that it is on, at ``size`` turns a page.
+
+    Counting reads only the keys. Just the turns of crowded keys are then sorted, in ranges.
+    """
+    counts = rows.groupBy("key").count()
+    crowded, any_crowded = materialize_counting(counts.filter(F.col("count") > size))
+    first_page = F.lit(0).cast("long").alias("page")
+    if not any_crowded:
+        return rows.select("key", "turn", first_page)
+    sized = join_salted(rows, crowded, "key", "count", "turn", "left")
+    numbered = number_rows(sized.filter("count IS NOT NULL"), ["turn"], ["key"])
+    paged = numbered.selectExpr("key", "turn", f"(row_no - 1) div {size} AS page")
+    return sized.filter("count IS NULL").select("key", "turn", first_page).unionByName(paged)
+
+
 def format_conversations(
     turns: DataFrame,
     visitor: PartVisitor = PartVisitor(),
@@ -160,12 +179,13 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts`` as training texts.
 
-    There is a row for each ``conv_id`` and ``segment`` of ``segment_turns`` turn numbers, so that
-    an endless conversation is spread over rows and tasks. Its segments in ascending order are the
-    whole conversation. A row has the ``text``, ``n_turns``, ``n_tokens`` once attachments are
-    expanded, ``loss_spans`` over the text parts of ``loss_roles``, and the ``attachments`` in
-    order, each with ``kind``, ``uri`` and ``tokens``. Spans and attachments have a ``start`` and an
-    exclusive ``end`` in code points.
+    There is a row for each ``conv_id`` and ``segment`` of ``segment_turns`` turn numbers. Where
+    numbers repeat or are missing, a segment goes on to a new ``page`` after that many turns. So an
+    endless conversation is spread over rows and tasks, which in ascending order are all of it. A
+    row has the ``text``, ``n_turns``, ``n_tokens`` once attachments are expanded, ``loss_spans``
+    over the text parts of ``loss_roles``, and the ``attachments`` in order, each with ``kind``,
+    ``uri`` and ``tokens``. Spans and attachments have a ``start`` and an exclusive ``end`` in code
+    points.
 
     A null role or text is empty, and null parts make an empty turn. Turns without a number come
     last, in a segment of their own. Turns that tie are ordered by role and content, repeated rows
@@ -179,9 +199,10 @@ def format_conversations(
         whole_text("role").alias("role"),
         _turn_pieces(visitor, loss_roles).alias("pieces"),
     )
+    key = F.struct("conv_id", segment.alias("segment"))
     gathered = (
-        turns.select("conv_id", segment.alias("segment"), turn.alias("turn"))
-        .groupBy("conv_id", "segment")
+        _with_pages(turns.select(key.alias("key"), turn.alias("turn")), segment_turns)
+        .groupBy("key.conv_id", "key.segment", "page")
         .agg(F.count("*").alias("n_turns"), F.sort_array(F.collect_list("turn")).alias("turns"))
     )
     pieces = let(let(F.flatten("turns.pieces"), _with_placeholders), _with_offsets)
@@ -194,6 +215,7 @@ def format_conversations(
     return gathered.withColumn("pieces", pieces).select(
         "conv_id",
         "segment",
+        "page",
         F.concat_ws("", "pieces.text").alias("text"),
         "n_turns",
         total(F.col("pieces.tokens")).alias("n_tokens"),

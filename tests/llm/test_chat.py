@@ -72,3 +72,16 @@ def test_nulls_ties_and_clashing_names(frame):
     assert [attachment.tokens for attachment in first.attachments] == [1024, 1, 1]
     assert last.text == "<turn user>\n</turn>\n"
     assert format_conversations(turns.limit(0)).collect() == []
+
+
+def test_turns_that_repeat_or_lack_a_number_fill_bounded_pages(frame, many_partitions):
+    crowds = [(1, 0), (1, None), (None, 3)]
+    said = [(*crowd, f"{n // 2:03}") for crowd in crowds for n in range(100)] + [(2, 0, "alone")]
+    turns = frame(TURNS, [(c, t, "user", [part("text", text=text)]) for c, t, text in said])
+    formatted = format_conversations(turns.repartition(5), segment_turns=16)
+    pages = formatted.withColumn("turns", read_turns(F.col("text"))).orderBy("segment", "page")
+    rows = pages.collect()
+    assert len(rows) == 3 * 7 + 1 and max(row.n_turns for row in rows) == 16
+    for conv_id in (1, 2, None):
+        read = [turn.text for row in rows if row.conv_id == conv_id for turn in row.turns]
+        assert read == [text for owner, _, text in said if owner == conv_id]
