@@ -36,13 +36,18 @@ Weights = Mapping[str | None, float]
 
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
-    """Whole numbers in the weights' proportion, rounded down if the period would be too long."""
+    """Whole numbers in the weights' proportion, rounded down if the period would be too long.
+
+    A weight that would be rounded to nothing is refused, since its source would be left out.
+    """
     exact = [Fraction(str(weight)) for weight in weights]
     if not any(exact) or min(exact) < 0:
         raise ValueError("weights must not be negative, and one must be positive")
     whole = sum(exact)
     parts = [weight / whole for weight in exact]
     period = min(math.lcm(*(part.denominator for part in parts)), max(MAX_PERIOD, len(parts)))
+    if any(0 < part * period < 1 for part in parts):
+        raise ValueError(f"a weight must be zero or at least one part in {period} of their sum")
     return [int(part * period) for part in parts]
 
 
@@ -73,6 +78,9 @@ def _tempered_weights(keys: DataFrame, exponent: float, block_docs: int) -> Weig
     n_docs = keys.count()
     sizes = keys.groupBy("key.source").count()
     named = dict(sizes.filter(F.col("count") * MAX_SOURCES >= n_docs).dropna().collect())
+    # A pool that is itself too small for a weight takes in the smallest of the other sources.
+    if 0 < (n_docs - sum(named.values())) * MAX_SOURCES < n_docs:
+        del named[min(sorted(named), key=named.get)]
     pooled = named | {None: n_docs - sum(named.values())}
     blocks = {source: -(-size // block_docs) for source, size in pooled.items() if size}
     mean = sum(blocks.values()) / max(len(blocks), 1)

@@ -38,7 +38,7 @@ def test_no_source_is_ever_a_block_ahead_or_behind(seed):
 def test_weights_become_whole_shares():
     assert whole_shares([0.5, 0.3, 0.2, 0]) == [5, 3, 2, 0]
     assert whole_shares([10**9 + 7, 10**9]) == [MAX_PERIOD // 2, MAX_PERIOD // 2 - 1]
-    for weights in ([], [0], [2, -1]):
+    for weights in ([], [0], [2, -1], [1, 10**6]):
         with pytest.raises(ValueError):
             whole_shares(weights)
 
@@ -72,3 +72,11 @@ def test_odd_rows_are_mixed_unchanged(odd_docs, no_docs):
     assert Counter(mix_sources(odd_docs, exponent=1).collect()) == Counter(odd_docs.collect())
     assert schedule_sources(odd_docs).count() == len(set(odd_documents()))
     assert mix_sources(no_docs).collect() == []
+
+
+def test_a_lone_document_gets_a_slot_in_a_corpus_of_several_periods(spark):
+    source = "CASE WHEN id > 0 THEN concat('site', id % 3) END AS source"
+    docs = spark.range(3 * MAX_PERIOD + 2).selectExpr("id AS doc_id", "'text' AS text", source)
+    placed = schedule_sources(docs, block_docs=1).toPandas()
+    assert len(placed) == docs.count() and placed.position.notna().all()
+    assert placed.position.is_unique and placed.in_mix.mean() > 0.999
