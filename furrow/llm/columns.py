@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,11 @@ def unshadowed(carry: Sequence[str], added: Iterable[str]) -> list[str]:
     return [name for name in carry if name.lower() not in taken]
 
 
+def constant(value: Sequence, dtype: str) -> Column:
+    """A nested value as a single literal, so that the plan does not grow with its size."""
+    return F.from_json(F.lit(json.dumps(value)), dtype)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once per row however often the body reads it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -15,7 +15,6 @@ Everything here is built from DataFrame functions.
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -25,7 +24,7 @@ from operator import attrgetter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.columns import let, packed, unshadowed
+from furrow.llm.columns import constant, let, packed, unshadowed
 from furrow.operators.ordering import number_rows
 
 _LEVELS = ("region", "rack", "shard")
@@ -75,7 +74,7 @@ def _regions(tree: Sequence[Place]) -> Column:
     schema = f"array<struct<{fields}>>"
     for _ in _LEVELS[1:]:
         schema = f"array<struct<{fields}, children {schema}>>"
-    return F.from_json(F.lit(json.dumps(_nodes(tree, _LEVELS))), schema)
+    return constant(_nodes(tree, _LEVELS), schema)
 
 
 def place_of(key: Column | str, tree: Sequence[Place]) -> Column:

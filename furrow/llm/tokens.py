@@ -11,9 +11,11 @@ import pyarrow as pa
 from furrow.llm.batches import lists
 from furrow.llm.hashing import SubstringHashes, code_points
 
-# The rows of ``Tokens.features``. The first three say which word a token is.
-FEATURES = ("word", "first four letters", "first five letters", "last three letters", "word before")
-IDENTITY = slice(0, 3)
+# A stem is the beginning of a longer word, so a word is never taken for those that it begins.
+STEM_LENGTHS = range(3, 8)
+# The rows of ``Tokens.features``. The word and its stems say which word a token is.
+FEATURES = ("word", *(f"stem of {n}" for n in STEM_LENGTHS), "last three letters", "word before")
+IDENTITY = slice(0, 1 + len(STEM_LENGTHS))
 
 
 def _folded(characters: np.ndarray) -> np.ndarray:
@@ -49,11 +51,11 @@ class Tokens:
 
         hashes = SubstringHashes(folded)
         words = hashes.between(starts, ends)
+        stem_ends = (np.where(starts + n < ends, starts + n, starts) for n in STEM_LENGTHS)
         features = np.stack(
             [
                 words,
-                hashes.between(starts, np.minimum(starts + 4, ends)),
-                hashes.between(starts, np.minimum(starts + 5, ends)),
+                *(hashes.between(starts, stem_end) for stem_end in stem_ends),
                 hashes.between(np.maximum(ends - 3, starts), ends),
                 np.where(first, 0, np.roll(words, 1)),
             ]

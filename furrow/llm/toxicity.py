@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.batches import SLICE_SIZE, lists, map_texts
-from furrow.llm.columns import ID, whole_text
+from furrow.llm.columns import ID, constant, whole_text
 from furrow.llm.crf import fit_chain, pair_marginals
 from furrow.llm.syncmers import Syncmers
 from furrow.llm.tokens import FEATURES, IDENTITY, Tokens
@@ -31,12 +31,19 @@ MAX_CUES = 50_000
 MAX_SEQUENCES = 4_000
 SEQUENCE_TOKENS = 24
 
-# A cue occurs in at least this many documents, of which at least this share is toxic.
-_CUE_DOCUMENTS = 4
+# A cue occurs in at least this many toxic documents, which hold at least this share of its uses.
+_CUE_DOCUMENTS = 3
 _CUE_PURITY = 0.8
-_CUE_COMPANIONS = 4
+# About the chance that one search takes any ordinary word for a cue.
+_FALSE_CUE_CHANCE = 0.01
+_USES = "uses array<struct<word long, context long>>"
+# A word that stands before fewer toxic tokens than this would only be memorised with them.
+_CONTEXT_TOKENS = 5
 # A harmless token has misled a model that gives it more than this chance of being toxic.
 _SUSPICION = 0.05
+# The evidence from which a text counts as toxic is chosen among these log odds.
+_THRESHOLDS = np.arange(0, 10, 0.25)
+_TAGGING_SLICE = SLICE_SIZE // 4
 
 
 def sample_labelled(
@@ -71,37 +78,70 @@ def _without_copies(labelled: DataFrame) -> DataFrame:
     return named.join(first_at_all, "name", "left_semi").dropDuplicates(["name"]).drop("name")
 
 
-def _words(texts: pa.Array, among: pd.Index | None = None) -> list[pa.ListArray]:
-    """Per text, the hashes of its words and stems, or their places in a list of such hashes."""
+def _uses(texts: pa.Array, among: pd.Index | None = None) -> list[pa.ListArray]:
+    """Per text, each ``word`` or stem once for every ``context``, or only those ``among`` some.
+
+    A context is the hash of the whole word and the word before it.
+    """
     tokens = Tokens.of(texts)
-    hashes = tokens.features[IDENTITY].T
-    values, token_no = hashes.ravel(), np.arange(len(hashes)).repeat(hashes.shape[1])
+    contexts = 3 * tokens.features[0] + tokens.features[-1]
+    fresh = np.flatnonzero(~pd.Index(contexts + tokens.text_no).duplicated())
+    hashes = tokens.features[IDENTITY, fresh].T
+    words, token_no = hashes.ravel(), fresh.repeat(hashes.shape[1])
     if among is not None:
-        values = among.get_indexer(values)
-        values, token_no = values[values >= 0], token_no[values >= 0]
-    return [tokens.per_text(values, token_no)]
+        wanted = among.get_indexer(words) >= 0
+        words, token_no = words[wanted], token_no[wanted]
+    uses = pa.StructArray.from_arrays([words, contexts[token_no]], ["word", "context"])
+    return [tokens.per_text(uses, token_no)]
+
+
+def _surprise(hits: Column, clean: Column, prior: float) -> Column:
+    """The log likelihood ratio against a use lying in a toxic text with the ``prior`` chance."""
+
+    def part(found: Column, chance: float) -> Column:
+        return F.when(found > 0, found * F.log(found / (hits + clean) / chance)).otherwise(0.0)
+
+    return part(hits, prior) + part(clean, 1 - prior)
 
 
-def _likely_cues(labelled: DataFrame, max_cues: int) -> pd.Index:
-    """The words and stems that chance cannot have put mostly in toxic texts, strongest first."""
-    prior = labelled.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
-    if prior in (None, 0.0, 1.0):
-        return pd.Index([], dtype=np.int64)
-    words = map_texts(labelled, _words, "words array<long>", ["toxic"])
+def _independent_hits(toxic_texts: DataFrame) -> DataFrame:
+    """The ``hits`` of each ``word`` that several texts use, counting a shared context once."""
+    uses = toxic_texts.select("name", F.inline("uses"))
+    firsts = uses.groupBy("word", "context").agg(F.min("name").alias("name"))
+    counts = (F.count("*").alias("hits"), F.count_distinct("name").alias("texts"))
+    return firsts.groupBy("word").agg(*counts).filter(F.col("texts") >= _CUE_DOCUMENTS)
+
+
+def _find_cues(labelled: DataFrame, max_cues: int) -> list[int]:
+    """At most ``max_cues`` words and stems that chance cannot have put mostly in toxic texts."""
+    texts = labelled.withColumns({"name": F.xxhash64("text"), "size": F.octet_length("text")})
+    if not (clean_size := texts.filter("NOT toxic").agg(F.sum("size")).first()[0]):
+        return []
+    hits, clean = F.col("hits"), F.col("clean")
+    is_pure = hits >= _CUE_PURITY * (hits + clean)
     counts, tested = materialize_counting(
-        words.select("toxic", F.explode(F.array_distinct("words")).alias("word"))
+        map_texts(texts, _uses, _USES, ["toxic"])
+        .select("toxic", F.explode("uses.word").alias("word"))
         .groupBy("word")
-        .agg(F.count("*").alias("n"), F.count_if("toxic").alias("hits"))
-        .filter(F.col("n") >= _CUE_DOCUMENTS)
+        .agg(F.count_if("toxic").alias("hits"), F.count_if(~F.col("toxic")).alias("clean"))
+        .filter(hits + clean >= _CUE_DOCUMENTS)
     )
-
-    def surprise(found: Column, chance: float) -> Column:
-        return F.when(found > 0, found * F.log(found / F.col("n") / chance)).otherwise(0.0)
-
-    evidence = surprise(F.col("hits"), prior) + surprise(F.col("n") - F.col("hits"), 1 - prior)
-    pure = counts.filter(F.col("hits") >= _CUE_PURITY * F.col("n"))
-    strongest = pure.filter(evidence >= math.log(max(tested, 1))).orderBy(evidence.desc(), "word")
-    return pd.Index([row.word for row in strongest.take(max_cues)], dtype=np.int64)
+    pure = counts.filter(is_pure).orderBy(hits.desc(), "word").take(max_cues)
+    candidates = partial(_uses, among=pd.Index([row.word for row in pure], dtype=np.int64))
+    toxic_texts = materialize(map_texts(texts.filter("toxic"), candidates, _USES, ["name", "size"]))
+
+    cues, unexplained = [], toxic_texts
+    while len(cues) < len(pure) and (size := unexplained.agg(F.sum("size")).first()[0]):
+        prior = size / (size + clean_size)
+        stands_out = _surprise(hits, clean, prior) >= math.log(tested / _FALSE_CUE_CHANCE)
+        recounted = _independent_hits(unexplained).join(counts.drop("hits"), "word")
+        found = recounted.filter(is_pure & (hits > prior * (hits + clean)) & stands_out).collect()
+        if not found:
+            break
+        cues += [row.word for row in found]
+        explained = F.arrays_overlap("uses.word", constant(cues, "array<long>"))
+        unexplained = toxic_texts.filter(~explained)
+    return cues
 
 
 def mark_cue_spans(labelled: DataFrame, max_cues: int = MAX_CUES) -> DataFrame:
@@ -109,22 +149,14 @@ def mark_cue_spans(labelled: DataFrame, max_cues: int = MAX_CUES) -> DataFrame:
 
     Cue words are marked in toxic texts. The ordinary words of a much-copied toxic text would also
     occur mostly in toxic texts, so copies and rows without a label are left out. Words of a copied
-    passage still occur always beside the same stronger cue, so a word is a cue only if it is the
-    strongest in several texts, or occurs beside several different strongest ones.
+    passage always follow the same word, so such uses count as one.
+
+    The search is repeated without the toxic texts that the cues so far explain, until it finds no
+    more. Toxic texts are rarer each time, so a few in a small language come to stand out too.
     """
     labelled = spread(labelled.select(whole_text().alias("text"), "toxic").dropna())
     labelled = materialize(_without_copies(labelled))
-    likely = _likely_cues(labelled, max_cues)
-    toxic_texts = labelled.filter("toxic")
-    found = map_texts(toxic_texts, partial(_words, among=likely), "cues array<int>", [])
-    confirmed = (
-        found.select(F.array_distinct("cues").alias("cues"), F.array_min("cues").alias("strongest"))
-        .select(F.explode("cues").alias("cue"), "strongest")
-        .groupBy("cue")
-        .agg(*map(F.expr, ["count_if(cue = strongest) wins", "count(DISTINCT strongest) met"]))
-        .filter((F.col("wins") > 1) | (F.col("met") >= _CUE_COMPANIONS))
-    )
-    cues = likely[[row.cue for row in confirmed.collect()]]
+    cues = pd.Index(_find_cues(labelled, max_cues), dtype=np.int64)
 
     def mark(texts: pa.Array, toxic: pa.Array) -> list[pa.ListArray]:
         tokens = Tokens.of(texts)
@@ -138,18 +170,40 @@ def mark_cue_spans(labelled: DataFrame, max_cues: int = MAX_CUES) -> DataFrame:
 
 @dataclass(frozen=True)
 class SpanTagger:
-    """A fitted model: the hashes of its features, their weights, and the scores of tag changes."""
+    """A fitted model: the hashes of its features, their weights, and the scores of tag changes.
+
+    A text counts as toxic from the ``threshold`` of evidence on; see :meth:`weigh`.
+    """
 
     features: pd.Index
     weights: np.ndarray
     transitions: np.ndarray
+    threshold: float = 0.0
 
     def marginals(self, tokens: Tokens) -> np.ndarray:
-        """The chance that each token is toxic, given its whole text."""
+        """The chance that each token is toxic, given its whole text and a harmless token after it.
+
+        Without that token, a text's last word would be spared the cost of ending a span.
+        """
         weights = np.append(self.weights, 0.0)
         scores = sum(weights[self.features.get_indexer(row)] for row in tokens.features)
+        scores[np.roll(tokens.first, -1)] += self.transitions[1, 0] - self.transitions[0, 0]
         return pair_marginals(scores, tokens.first, self.transitions)[:, 1].sum(axis=0).clip(0, 1)
 
+    def weigh(self, tokens: Tokens) -> tuple[np.ndarray, pa.ListArray]:
+        """Per text, the evidence that it is toxic, and its spans.
+
+        The evidence is the sum of the spans' log odds, or the likeliest token's if there is no
+        span, so mere length neither raises nor lowers it.
+        """
+        chances = self.marginals(tokens)
+        odds = np.log(np.maximum(chances, 1e-12) / np.maximum(1 - chances, 1e-12))
+        heads, tails = tokens.runs(chances >= 0.5)
+        evidence = np.full(len(tokens.origins), -np.inf)
+        np.maximum.at(evidence, tokens.text_no, np.minimum(odds, 0))
+        np.add.at(evidence, tokens.text_no[heads], np.maximum.reduceat(odds, heads))
+        return evidence, tokens.spans(heads, tails, chance=np.maximum.reduceat(chances, heads))
+
 
 def _sequences(marked: DataFrame, misleading: SpanTagger | None = None) -> DataFrame:
     """The texts' token ``features`` and ``tags`` in short sequences, each with a random ``draw``.
@@ -183,12 +237,28 @@ def _fit(sample: pa.Table, penalty: float) -> SpanTagger:
         return SpanTagger(pd.Index([], dtype=np.int64), np.zeros(0), np.array([[0.0, -20.0]] * 2))
 
     hashes = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
-    features = pd.Index(np.unique(hashes[tags]))
+    words_before, times = np.unique(hashes[tags, -1], return_counts=True)
+    features = pd.Index(np.union1d(hashes[tags, :-1], words_before[times >= _CONTEXT_TOKENS]))
     numbers = np.stack([features.get_indexer(row) for row in hashes.T])
     first = np.diff(tag_lists.value_parent_indices(), prepend=-1) > 0
     return SpanTagger(features, *fit_chain(numbers, tags, first, len(features), penalty))
 
 
+def _best_threshold(marked: DataFrame, tagger: SpanTagger) -> float:
+    """The lowest threshold that misjudges the fewest texts, where those with a span are toxic."""
+
+    def reached(texts: pa.Array) -> list[np.ndarray]:
+        evidence, _ = tagger.weigh(Tokens.of(texts))
+        return [np.searchsorted(_THRESHOLDS, evidence, side="right")]
+
+    gains = marked.select("text", F.when(F.size("spans") > 0, 1).otherwise(-1).alias("gain"))
+    weighed = map_texts(gains, reached, "reached int", ["gain"], slice_size=_TAGGING_SLICE)
+    merits = np.zeros(len(_THRESHOLDS))
+    for count, gain in weighed.groupBy("reached").sum("gain").collect():
+        merits[:count] += gain
+    return float(_THRESHOLDS[merits.argmax()])
+
+
 def fit_tagger(
     marked: DataFrame, max_sequences: int = MAX_SEQUENCES, penalty: float = 0.05
 ) -> SpanTagger:
@@ -198,7 +268,8 @@ def fit_tagger(
     ``max_sequences`` with a toxic token and as many without are drawn by hash and fitted in one
     process. Harmless words that resemble toxic ones are too rare for that draw, so the model is
     fitted again with at most as many sequences that misled it. Features that no toxic token has
-    get no weight. Without any toxic token, the model finds nothing toxic.
+    get no weight. Last, the threshold is raised if clean texts often hold one doubtful word.
+    Without any toxic token, the model finds nothing toxic.
     """
     sequences = _sequences(marked).withColumn("toxic", F.array_contains("tags", True))
     draws = materialize(sequences.select("toxic", "draw").distinct())
@@ -211,28 +282,22 @@ def fit_tagger(
     sample = drawn.dropDuplicates(["draw"]).toArrow().sort_by("draw")
     misleading = _sequences(marked, _fit(sample, penalty)).dropDuplicates(["draw"])
     lessons = misleading.orderBy("draw").limit(max_sequences).toArrow()
-    return _fit(pa.concat_tables([sample, lessons]), penalty)
+    tagger = _fit(pa.concat_tables([sample, lessons]), penalty)
+    return replace(tagger, threshold=_best_threshold(marked, tagger))
 
 
 def tag_toxic_spans(docs: DataFrame, tagger: SpanTagger, carry: Sequence[str] = ID) -> DataFrame:
     """Per row, the ``score`` from 0 to 1 of its whole ``text``, and the offending ``spans``.
 
     A span is a run of tokens that are at least as likely toxic as not. It has a ``start``, an
-    exclusive ``end`` in code points, and the ``chance`` of its likeliest token. The score is the
-    chance that any span is toxic, or the likeliest token's if there is no span, so mere length
-    does not raise it. Null and wordless texts score 0, and each repeated row is scored. Nothing is
-    shuffled.
+    exclusive ``end`` in code points, and the ``chance`` of its likeliest token. The score rises
+    with the evidence of all spans, and is one half at the tagger's threshold. Null and wordless
+    texts score 0, and each repeated row is scored. Nothing is shuffled.
     """
 
     def tag(texts: pa.Array) -> list:
-        tokens = Tokens.of(texts)
-        chances = tagger.marginals(tokens)
-        heads, tails = tokens.runs(chances >= 0.5)
-        peaks = np.maximum.reduceat(chances, heads)
-        likeliest, all_harmless = np.zeros(len(texts)), np.ones(len(texts))
-        np.maximum.at(likeliest, tokens.text_no, chances)
-        np.multiply.at(all_harmless, tokens.text_no[heads], 1 - peaks)
-        return [np.maximum(likeliest, 1 - all_harmless), tokens.spans(heads, tails, chance=peaks)]
+        evidence, spans = tagger.weigh(Tokens.of(texts))
+        return [1 / (1 + np.exp(tagger.threshold - evidence)), spans]
 
     added = "score double, spans array<struct<start int, end int, chance double>>"
-    return map_texts(docs, tag, added, carry, slice_size=SLICE_SIZE // 4)
+    return map_texts(docs, tag, added, carry, slice_size=_TAGGING_SLICE)

@@ -89,10 +89,42 @@ def test_without_toxic_labels_nothing_is_toxic(frame, odd_docs):
         assert tag_toxic_spans(odd_docs, tagger).filter("score > 0.01").isEmpty()
 
 
-def test_held_out_documents_are_classified(spark):
-    # The smaller samples hold out too few toxic documents to measure anything.
-    folder = str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+@pytest.mark.parametrize("sample", ["sf0.01", "sf0.1"])
+def test_held_out_documents_are_classified(spark, sample):
+    folder = str(Path(os.environ["TEST_DATA_DIR"], sample))
     labels = read_table(spark, folder, "labels")
     scored = toxicity_scores(spark, folder).filter("held_out").join(labels, "doc_id").toPandas()
     flagged = scored.groupby("toxic")["predicted"].mean()
     assert flagged[1] >= 0.9 and flagged[0] <= 0.02
+
+
+def fitted(frame, rows):
+    return fit_tagger(mark_cue_spans(frame("text string, toxic boolean", rows)))
+
+
+def flagged(frame, tagger, texts) -> list[bool]:
+    scored = tag_toxic_spans(frame("doc_id long, text string", enumerate(texts)), tagger)
+    return [row.score >= 0.5 for row in scored.orderBy("doc_id").collect()]
+
+
+def sprinkled(seed: int, *words: str) -> str:
+    return " ".join(f"{prose(1000 * seed + n, 12)} {word}" for n, word in enumerate(words))
+
+
+def test_a_stem_is_learnt_from_three_texts_but_a_shared_passage_is_not(frame):
+    passage = "quick wombats juggle five crisp pyx"
+    rows = [(f"{insulting(n)} a {passage} {prose(n + 500, 200)}", True) for n in range(30)]
+    rows += [(sprinkled(n, *(f"snarf{n}{end}" for end in "uvw")), True) for n in (1, 2, 3)]
+    rows += [(prose(n, 100), False) for n in range(50, 300)]
+    texts = [sprinkled(7, "snarfy", "snarfed"), sprinkled(8, "gzorp"), sprinkled(9, passage)]
+    assert flagged(frame, fitted(frame, rows), texts) == [True, True, False]
+
+
+def test_one_doubtful_word_is_not_enough_but_one_plain_insult_is(frame):
+    rows = [(sprinkled(n, *["quibbix"] * 5), True) for n in range(1, 31)]
+    rows += [(sprinkled(n, *["gzorp"] * 3), True) for n in range(31, 61)]
+    rows += [(sprinkled(n, "quibbix", "a", "a"), False) for n in range(61, 81)]
+    rows += [(prose(n, 60), False) for n in range(100, 400)]
+    long = f"{prose(93, 20_000)} gzorp"
+    texts = [sprinkled(91, "quibbix"), sprinkled(92, *["quibbix"] * 4), long]
+    assert flagged(frame, fitted(frame, rows), texts) == [False, True, True]
