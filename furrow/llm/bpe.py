@@ -10,7 +10,8 @@ import json
 import re
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import pairwise
+from itertools import pairwise, product
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,16 @@ _ENTRY_OVERHEAD = 140
 # The byte-level alphabet: a visible Latin-1 byte stands for itself, the others for U+0100 onwards.
 _HIDDEN = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
 _BYTE_OF = {chr(256 + _HIDDEN.index(b) if b in _HIDDEN else b): b for b in range(256)}
+_CHAR_OF = "".join(_BYTE_OF)
+
+# Most chunks are plain: a space and small Latin-1 letters, which tokenizers leave as one word.
+_PLAIN_LETTERS = ascii_lowercase + "".join(filter(str.isalpha, map(chr, range(0xDF, 0x100))))
+_PLAIN = re.compile(f" [{_PLAIN_LETTERS}]{{1,64}}")
+_MARKS = ".,"
+
+
+def _spelled(text: str) -> str:
+    return text.encode().decode("latin-1").translate(_CHAR_OF)
 
 
 def _steps(section: dict | None, key: str) -> list[dict]:
@@ -65,9 +76,10 @@ def _check_supported(spec: dict) -> None:
         raise ValueError(f"the tokenizer uses {'; '.join(found)}")
 
 
-def _cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _cut_into_chunks(texts: pa.Array, marks: bytes) -> tuple[pa.Array, np.ndarray]:
     """Cut texts before each space that follows a visible ASCII character, which no word spans.
 
+    They are also cut between a small letter and any of the ``marks``, so that more chunks recur.
     Returns the chunks of all texts, and the number of chunks before each text and after the last.
     """
     _, offsets, data = pa.concat_arrays([texts.cast(pa.string())]).buffers()
@@ -75,6 +87,9 @@ def _cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     content = np.frombuffer(data, np.uint8, offsets[-1])
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[1:-1] = (content[1:] == 0x20) & (content[:-1] > 0x20) & (content[:-1] < 0x7F)
+    for mark in marks:
+        before = np.flatnonzero(content[1:] == mark)
+        is_cut[before + 1] = (content[before] >= ord("a")) & (content[before] <= ord("z"))
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
@@ -102,9 +117,30 @@ class _Encoder:
         self._split = steps.pre_tokenizer.pre_tokenize_str
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
+        self._marks = "".join(filter(self._ends_words, _MARKS)).encode()
+        self._plain_start = self._find_plain_start(spec)
+
+    def _words(self, text: str) -> list[str]:
+        return [word for word, _ in self._split(self._normalize(text))]
+
+    def _ends_words(self, mark: str) -> bool:
+        """Whether the tokenizer ends a word between a small letter and this mark."""
+        halves = product((f" {letter}" for letter in ascii_lowercase), (mark, f"{mark}a"))
+        return not any(mark in token for token in self._added) and all(
+            self._words(left + right) == self._words(left) + self._words(right)
+            for left, right in halves
+        )
+
+    def _find_plain_start(self, spec: dict) -> int | None:
+        """Where the word of a plain chunk starts, unless the tokenizer does more to such chunks."""
+        white_space, steps = {"Regex": r"\s+"}, _steps(spec["normalizer"], "normalizers")
+        if any(step.get("pattern", white_space) != white_space for step in steps):
+            return None
+        probe = " " + "".join(map("".join, product(_PLAIN_LETTERS, repeat=2)))
+        return next((n for n in (0, 1) if self._words(probe) == [_spelled(probe[n:])]), None)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        chunks, chunks_before = _cut_into_chunks(texts)
+        chunks, chunks_before = _cut_into_chunks(texts, self._marks)
         coded = chunks.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if self._known_bytes > _CACHE_BYTES:
@@ -120,13 +156,16 @@ class _Encoder:
         added: dict[int, int] = {}
         words_before = [0]
         for chunk in chunks:
-            for part in self._around_added.split(chunk):
-                if part in self._added:
-                    # Any word of one symbol can hold the place of an added token.
-                    added[len(words)] = self._added[part]
-                    words.append("?")
-                else:
-                    words += [word for word, _ in self._split(self._normalize(part))]
+            if self._plain_start is not None and _PLAIN.fullmatch(chunk):
+                words.append(_spelled(chunk[self._plain_start :]))
+            else:
+                for part in self._around_added.split(chunk):
+                    if part in self._added:
+                        # Any word of one symbol can hold the place of an added token.
+                        added[len(words)] = self._added[part]
+                        words.append("?")
+                    else:
+                        words += self._words(part)
             words_before.append(len(words))
 
         lengths = np.fromiter(map(len, words), np.int64, len(words))

@@ -19,7 +19,7 @@ from tests.llm.corpus import odd_documents, prose, sha256
 TRICKY = [
     "<|endoftext|>", "a<|startoftext|>b <|endoftext|> <|ENDOFTEXT|>", "it's I'LL 'd 'x", "12 3.5",
     "a  b \n\n c\t\td ", " lead", "á ́a", " x　y᠎z​", "ǅ ẞ ſ K", "?",
-    "a" * 100_000,
+    "a" * 100_000, "a.b, c.'s d,. e.\u0301 été, straße.\nx ÿ.", " " + "z" * 65,
 ]
 
 
@@ -93,3 +93,15 @@ def test_a_tokenizer_that_would_be_misread_is_refused(frame, tmp_path):
     (path := tmp_path / "tokenizer.json").write_text(json.dumps(spec))
     with pytest.raises(ValueError, match="dropout"):
         encode_texts(frame("doc_id long, text string", [(1, prose(1))]), str(path))
+
+
+@pytest.mark.parametrize(
+    "normalizer",
+    [{"type": "NFD"}, {"type": "Replace", "pattern": {"String": "colour"}, "content": "hue"}],
+)
+def test_a_tokenizer_that_rewrites_plain_words_is_obeyed(frame, tmp_path, normalizer):
+    spec = json.loads(Path(tokenizer_path("word_bpe_49k.json")).read_text())
+    (path := tmp_path / "tokenizer.json").write_text(json.dumps(spec | {"normalizer": normalizer}))
+    text = "the colour of a café, in été."
+    (row,) = encode_texts(frame("doc_id long, text string", [(1, text)]), str(path)).collect()
+    assert row.ids == Tokenizer.from_file(str(path)).encode(text, add_special_tokens=False).ids
