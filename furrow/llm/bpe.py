@@ -1,7 +1,8 @@
 """Encoding and decoding with a byte-level BPE tokenizer in the ``tokenizer.json`` format.
 
 Pairs are merged by the segment trees of :mod:`furrow.llm.merge_tree`. The ``tokenizers`` package
-only normalises and splits text, because those steps must follow its own Unicode tables.
+only normalises and splits text, because those steps must follow its own Unicode tables. Words of
+small Latin letters skip it, if a probe shows that it would leave them as they are.
 """
 
 from __future__ import annotations
