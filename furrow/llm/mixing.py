@@ -5,29 +5,27 @@ released at slot ``floor(j / w)`` and is due before slot ``ceil((j + 1) / w)``.
 the released block with the earliest deadline. No block is ever late, so after any number of slots
 each source is less than one block from its share (Baruah, Cohen, Plaxton and Varvel, 1996).
 
-Weights are whole shares of a period, after which the order repeats. So one period is worked out,
-whatever the size of the corpus, and every block finds its slot from that by a join.
+Weights are never rounded. Tasks work out the order in ranges of slots, as described in
+:mod:`furrow.llm.timeline`, and every document finds the slot of its block by a join.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.columns import document_key, packed
+from furrow.llm.timeline import Cohort, Timeline
+from furrow.operators.joins import join_salted
 from furrow.operators.ordering import number_rows
-from furrow.runtime import materialize
+from furrow.runtime import materialize, materialize_measuring
 
 BLOCK_DOCS = 8
-# Weights are resolved to one part in this many, which bounds the table that is broadcast.
-MAX_PERIOD = 1 << 16
 # When weights are derived, a source with under one part in this many of the documents is pooled.
 MAX_SOURCES = 1024
 
@@ -36,38 +34,16 @@ Weights = Mapping[str | None, float]
 
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
-    """Whole numbers in the weights' proportion, rounded down if the period would be too long.
-
-    A weight that would be rounded to nothing is refused, since its source would be left out.
-    """
+    """The smallest whole numbers in exactly the weights' proportion."""
     exact = [Fraction(str(weight)) for weight in weights]
     if not any(exact) or min(exact) < 0:
         raise ValueError("weights must not be negative, and one must be positive")
     whole = sum(exact)
     parts = [weight / whole for weight in exact]
-    period = min(math.lcm(*(part.denominator for part in parts)), max(MAX_PERIOD, len(parts)))
-    if any(0 < part * period < 1 for part in parts):
-        raise ValueError(f"a weight must be zero or at least one part in {period} of their sum")
+    period = math.lcm(*(part.denominator for part in parts))
     return [int(part * period) for part in parts]
 
 
-def earliest_deadline_first(shares: Sequence[int]) -> list[tuple[int, int]]:
-    """The source and block that take each slot of a period. The first source wins a tie."""
-    period = sum(shares)
-    waiting = [(0, source, 0) for source, share in enumerate(shares) if share]
-    released: list[tuple[int, int, int]] = []
-    order = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source, block = heapq.heappop(waiting)
-            deadline = -(-(block + 1) * period // shares[source])
-            heapq.heappush(released, (deadline, source, block))
-        _, source, block = heapq.heappop(released)
-        order.append((source, block))
-        heapq.heappush(waiting, ((block + 1) * period // shares[source], source, block + 1))
-    return order
-
-
 def _key() -> Column:
     source = F.col("source").cast("string").alias("source")
     return F.struct(source, document_key().alias("document")).alias("key")
@@ -88,6 +64,33 @@ def _tempered_weights(keys: DataFrame, exponent: float, block_docs: int) -> Weig
     return tempered or {None: 1}
 
 
+def _lookup(docs: DataFrame, **columns: Sequence) -> DataFrame:
+    return F.broadcast(docs.sparkSession.createDataFrame(pa.table(columns)))
+
+
+def _given_cohorts(sources: DataFrame, weights: Weights) -> tuple[DataFrame, dict[int, Cohort]]:
+    """A cohort of one for each weight, in the order of their names."""
+    names = [*sorted(name for name in weights if name is not None), None]
+    shares = whole_shares([weights.get(name, 0) for name in names])
+    blocks = dict(sources.select("stream.name", "n_blocks").collect())
+    cohorts = {n: Cohort(shares[n], blocks.get(name, 0)) for n, name in enumerate(names)}
+    numbers = _lookup(sources, name=pa.array(names, pa.string()), cohort=range(len(names)))
+    members = sources.join(numbers, F.expr("stream.name <=> name")).drop("name")
+    return members.withColumn("member", F.lit(1).cast("long")), cohorts
+
+
+def _shuffled(keys: DataFrame, weights: Weights | None, seed: int) -> DataFrame:
+    """The keys numbered by ``stream``, the documents under one weight, and at random within it."""
+    if weights is None:
+        named = keys.withColumn("name", F.col("key.source"))
+    else:
+        names = _lookup(keys, name=pa.array(list(weights), pa.string()))
+        named = keys.join(names, F.col("key.source") == F.col("name"), "left")
+    drawn = named.withColumn("draw", F.xxhash64("key.document", F.lit(seed)))
+    numbered = number_rows(drawn, ["name", "draw", "key"])
+    return numbered.select("key", F.struct("name").alias("stream"), "row_no")
+
+
 def _schedule(
     docs: DataFrame, weights: Weights | None, exponent: float, block_docs: int, seed: int
 ) -> DataFrame:
@@ -96,49 +99,37 @@ def _schedule(
     keys = materialize(docs.select(_key()).distinct())
     if weights is None:
         weights = _tempered_weights(keys, exponent, block_docs)
-    names = sorted(name for name in weights if name is not None)
-    shares = whole_shares([weights.get(name, 0) for name in [*names, None]])
-    period, order = sum(shares), earliest_deadline_first(shares)
-
-    def lookup(**columns: Sequence) -> DataFrame:
-        return F.broadcast(docs.sparkSession.createDataFrame(pa.table(columns)))
-
-    named = lookup(name=pa.array([*names, None], pa.string()), stream=range(len(shares)))
-    streams = keys.join(named, F.col("key.source") == F.col("name"), "left").select(
-        "key",
-        F.coalesce("stream", F.lit(len(names))).alias("stream"),
-        F.xxhash64("key.document", F.lit(seed)).alias("draw"),
+    shuffled = _shuffled(keys, weights, seed)
+    sources = materialize(
+        shuffled.groupBy("stream")
+        .agg(F.count("*").alias("size"), F.min("row_no").alias("first_row"))
+        .withColumn("n_blocks", F.expr(f"(size - 1) div {block_docs} + 1"))
+    )
+    members, cohorts = _given_cohorts(sources, weights)
+
+    # Each source is scheduled one block more than it has. The first of those ends the mix.
+    timeline = Timeline({n: c._replace(blocks=c.blocks + 1) for n, c in cohorts.items()})
+    if timeline.horizon * block_docs >= 1 << 63:
+        raise ValueError("a weight is so small that its positions would not fit in 64 bits")
+    facts = _lookup(
+        docs,
+        cohort=pa.array(list(cohorts), pa.int64()),
+        lacking=pa.array([c.blocks for c in cohorts.values()], pa.int64()),
+        weight=pa.array([c.share / timeline.period for c in cohorts.values()], pa.float64()),
+    )
+    slots, end = materialize_measuring(
+        timeline.slots(docs.sparkSession).join(facts, "cohort").drop("weight"),
+        F.expr("min(slot) FILTER (WHERE block = lacking)"),
     )
-    counted = dict(streams.groupBy("stream").count().collect())
-    sizes = [counted.get(stream, 0) for stream in range(len(shares))]
-
-    # The mix ends at the first slot whose source has no block left for it.
-    slot_of = {turn: slot for slot, turn in enumerate(order)}
-    n_blocks = [-(-size // block_docs) for size in sizes]
-    lacking = {s: divmod(n_blocks[s], share) for s, share in enumerate(shares) if share}
-    end = min(cycle * period + slot_of[s, turn] for s, (cycle, turn) in lacking.items())
-
-    facts = lookup(stream=range(len(shares)), share=shares, before=[0, *accumulate(sizes[:-1])])
-    turn_streams, turns = zip(*order)
-    slots = lookup(stream=list(turn_streams), turn=list(turns), offset=range(period))
     blocks = (
-        number_rows(streams, ["stream", "draw", "key"])
-        .join(facts, "stream")
-        .withColumn("block", F.expr(f"(row_no - before - 1) div {block_docs}"))
-        .withColumn("seat", (F.col("row_no") - F.col("before") - 1) % block_docs)
-        .withColumn("turn", F.try_mod("block", "share"))
-        .join(slots, ["stream", "turn"], "left")
-        .withColumn("slot", F.expr(f"block div nullif(share, 0) * {period} + offset"))
+        join_salted(shuffled, materialize(members.join(facts, "cohort")), "stream", "size", "key")
+        .withColumn("block", F.expr(f"(row_no - first_row) div {block_docs}"))
+        .join(slots, ["cohort", "member", "block"], "left")
     )
-    return blocks.selectExpr(
-        "key",
-        f"share / {period} AS weight",
-        "block",
-        f"block * {period} div nullif(share, 0) AS release",
-        f"((block + 1) * {period} + share - 1) div nullif(share, 0) AS deadline",
-        "slot",
-        f"slot * {block_docs} + seat AS position",
-        f"(slot < {end}) IS true AS in_mix",
+    return blocks.select(
+        *("key", "weight", "block", "release", "deadline", "slot"),
+        F.expr(f"slot * {block_docs} + (row_no - first_row) % {block_docs}").alias("position"),
+        F.coalesce(F.col("slot") < F.lit(end), F.lit(False)).alias("in_mix"),
     )
 
 

@@ -6,13 +6,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from furrow.llm.mixing import (
-    MAX_PERIOD,
-    earliest_deadline_first,
-    mix_sources,
-    schedule_sources,
-    whole_shares,
-)
+from furrow.llm.mixing import mix_sources, schedule_sources, whole_shares
+from furrow.llm.timeline import Cohort, Timeline
 from tests.llm.corpus import DOCUMENTS, document, odd_documents
 
 
@@ -27,18 +22,78 @@ def greatest_lag(order: list, weights: dict) -> float:
     return max(np.abs(lag).max() for lag in lags)
 
 
+def slot_by_slot(cohorts: dict) -> list[tuple]:
+    period = sum(cohort.share * cohort.members for cohort in cohorts.values())
+    blocks = sorted(
+        (-(-(block + 1) * period // share), number, member + 1, block, block * period // share)
+        for number, (share, n_blocks, members) in cohorts.items()
+        for member in range(members)
+        for block in range(n_blocks)
+    )
+    placed, slot = [], 0
+    while blocks:
+        if urgent := next((block for block in blocks if block[-1] <= slot), None):
+            blocks.remove(urgent)
+            placed.append((*urgent[1:], urgent[0], slot))
+        slot += 1
+    return sorted(placed)
+
+
+def assert_whole_and_fair(frame, sizes: dict):
+    mean = sum(sizes.values()) / len(sizes)
+    shares = {name: min(n, round(mean * (n / mean) ** 0.5)) for name, n in sizes.items()}
+    period = sum(shares.values())
+    weights = {name: share / period for name, share in shares.items()}
+    placed = schedule_sources(corpus(frame, sizes), block_docs=1).toPandas()
+    mix = placed[placed.in_mix].sort_values("slot")
+    kept = Counter(mix.source)
+    assert all(kept[name] >= share for name, share in shares.items())
+    assert dict(zip(placed.source, placed.weight)) == weights
+    assert len(placed) == sum(sizes.values()) and mix.slot.tolist() == list(range(len(mix)))
+    share, earlier = mix.source.map(shares.get), mix.groupby("source", dropna=False).cumcount()
+    assert (mix.slot * share < (earlier + 1) * period).all()
+    assert ((mix.slot + 1) * share > earlier * period).all()
+
+
 @pytest.mark.parametrize("seed", range(20))
-def test_no_source_is_ever_a_block_ahead_or_behind(seed):
+def test_no_source_is_ever_a_block_ahead_or_behind(spark, seed):
     draw = random.Random(seed)
     shares = [draw.choice([0, 1, 1, 2, 7, 90]) for _ in range(draw.randint(0, 30))] + [3]
-    order = [source for source, _ in earliest_deadline_first(shares)] * 2
+    timeline = Timeline({n: Cohort(share, 2 * share) for n, share in enumerate(shares)}, 1)
+    slots, order = zip(*sorted(timeline.slots(spark).select("slot", "cohort").collect()))
+    assert slots == tuple(range(2 * sum(shares)))
     assert greatest_lag(order, {s: share / sum(shares) for s, share in enumerate(shares)}) < 1
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_ranges_give_the_same_order_as_going_slot_by_slot(spark, seed):
+    draw = random.Random(seed)
+    cohorts = {
+        n: Cohort(draw.choice([1, 2, 7, 90]), draw.randint(1, 80), draw.choice([1, 1, 9]))
+        for n in range(6)
+    }
+    timeline = Timeline(cohorts, range_waves=1)
+    assert timeline.n_ranges > 3
+    assert sorted(map(tuple, timeline.slots(spark).collect())) == slot_by_slot(cohorts)
+
+
+def test_a_long_period_keeps_exact_weights_and_every_small_source(frame):
+    assert_whole_and_fair(frame, {"hot": 40_000} | {f"site{n}": 150 + n for n in range(300)})
+
+
+def test_a_tiny_weight_is_scheduled_exactly(frame):
+    docs = corpus(frame, {"common": 3, "rare": 3})
+    placed = schedule_sources(docs, {"common": 10**12 - 1, "rare": 1}, block_docs=1)
+    rare = placed.filter("source = 'rare'").orderBy("block").collect()
+    assert [row.release for row in rare] == [0, 10**12, 2 * 10**12]
+    assert all(row.release <= row.slot < row.deadline for row in rare)
+
+
 def test_weights_become_whole_shares():
     assert whole_shares([0.5, 0.3, 0.2, 0]) == [5, 3, 2, 0]
-    assert whole_shares([10**9 + 7, 10**9]) == [MAX_PERIOD // 2, MAX_PERIOD // 2 - 1]
-    for weights in ([], [0], [2, -1], [1, 10**6]):
+    assert whole_shares([10**9 + 7, 10**9]) == [10**9 + 7, 10**9]
+    assert whole_shares([1, 10**6]) == [1, 10**6]
+    for weights in ([], [0], [2, -1]):
         with pytest.raises(ValueError):
             whole_shares(weights)
 
@@ -76,7 +131,7 @@ def test_odd_rows_are_mixed_unchanged(odd_docs, no_docs):
 
 def test_a_lone_document_gets_a_slot_in_a_corpus_of_several_periods(spark):
     source = "CASE WHEN id > 0 THEN concat('site', id % 3) END AS source"
-    docs = spark.range(3 * MAX_PERIOD + 2).selectExpr("id AS doc_id", "'text' AS text", source)
+    docs = spark.range(3 * 2**16 + 2).selectExpr("id AS doc_id", "'text' AS text", source)
     placed = schedule_sources(docs, block_docs=1).toPandas()
     assert len(placed) == docs.count() and placed.position.notna().all()
     assert placed.position.is_unique and placed.in_mix.mean() > 0.999
