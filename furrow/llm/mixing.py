@@ -26,8 +26,6 @@ from furrow.operators.ordering import number_rows
 from furrow.runtime import materialize, materialize_measuring
 
 BLOCK_DOCS = 8
-# When weights are derived, a source with under one part in this many of the documents is pooled.
-MAX_SOURCES = 1024
 
 # The weight of each source by name. The key None stands for all other sources, null included.
 Weights = Mapping[str | None, float]
@@ -49,19 +47,16 @@ def _key() -> Column:
     return F.struct(source, document_key().alias("document")).alias("key")
 
 
-def _tempered_weights(keys: DataFrame, exponent: float, block_docs: int) -> Weights:
-    """Weights that use up the sources of at most average size, and damp the larger ones."""
-    n_docs = keys.count()
-    sizes = keys.groupBy("key.source").count()
-    named = dict(sizes.filter(F.col("count") * MAX_SOURCES >= n_docs).dropna().collect())
-    # A pool that is itself too small for a weight takes in the smallest of the other sources.
-    if 0 < (n_docs - sum(named.values())) * MAX_SOURCES < n_docs:
-        del named[min(sorted(named), key=named.get)]
-    pooled = named | {None: n_docs - sum(named.values())}
-    blocks = {source: -(-size // block_docs) for source, size in pooled.items() if size}
-    mean = sum(blocks.values()) / max(len(blocks), 1)
-    tempered = {name: min(n, round(mean * (n / mean) ** exponent)) for name, n in blocks.items()}
-    return tempered or {None: 1}
+def _tempered_cohorts(sources: DataFrame, exponent: float) -> tuple[DataFrame, dict[int, Cohort]]:
+    """A cohort per size. Sources of at most average size are used up, and larger ones damped."""
+    sizes = dict(sources.groupBy("n_blocks").count().collect())
+    mean = sum(n * members for n, members in sizes.items()) / max(sum(sizes.values()), 1)
+    cohorts = {
+        n: Cohort(max(1, min(n, round(mean * (n / mean) ** exponent))), n, members)
+        for n, members in sizes.items()
+    }
+    sized = sources.withColumn("cohort", F.col("n_blocks"))
+    return number_rows(sized, ["stream"], ["cohort"], "member"), cohorts
 
 
 def _lookup(docs: DataFrame, **columns: Sequence) -> DataFrame:
@@ -97,15 +92,16 @@ def _schedule(
     if block_docs < 1:
         raise ValueError("a block must hold at least one document")
     keys = materialize(docs.select(_key()).distinct())
-    if weights is None:
-        weights = _tempered_weights(keys, exponent, block_docs)
     shuffled = _shuffled(keys, weights, seed)
     sources = materialize(
         shuffled.groupBy("stream")
         .agg(F.count("*").alias("size"), F.min("row_no").alias("first_row"))
         .withColumn("n_blocks", F.expr(f"(size - 1) div {block_docs} + 1"))
     )
-    members, cohorts = _given_cohorts(sources, weights)
+    if weights is None:
+        members, cohorts = _tempered_cohorts(sources, exponent)
+    else:
+        members, cohorts = _given_cohorts(sources, weights)
 
     # Each source is scheduled one block more than it has. The first of those ends the mix.
     timeline = Timeline({n: c._replace(blocks=c.blocks + 1) for n, c in cohorts.items()})
@@ -149,7 +145,7 @@ def schedule_sources(
     documents ends the mix at its first turn.
 
     Without ``weights``, a source of ``x`` times the average size counts as ``x ** exponent`` times
-    the average if that is less, and null and very small sources share one weight.
+    the average if that is less. Every source has its own weight, however small, and so has null.
 
     Null is an id like any other. Rows equal in id, source and text are one document with one row.
     Only keys are sorted, in ranges, so a dominant source is spread over all tasks.

@@ -81,6 +81,11 @@ def test_a_long_period_keeps_exact_weights_and_every_small_source(frame):
     assert_whole_and_fair(frame, {"hot": 40_000} | {f"site{n}": 150 + n for n in range(300)})
 
 
+def test_every_source_of_a_long_tail_has_its_own_weight_and_stays_whole(frame, many_partitions):
+    tail = {f"site{n}": 2 if n % 4 else 5 for n in range(2000)}
+    assert_whole_and_fair(frame, {"hot": 6000, "middling": 300} | tail)
+
+
 def test_a_tiny_weight_is_scheduled_exactly(frame):
     docs = corpus(frame, {"common": 3, "rare": 3})
     placed = schedule_sources(docs, {"common": 10**12 - 1, "rare": 1}, block_docs=1)
@@ -116,10 +121,10 @@ def test_blocks_fill_the_slots_within_their_windows(frame, many_partitions):
 
 
 def test_derived_weights_damp_only_the_large_source(frame):
-    # The last two share a weight, so the average is 400, and 1225 counts as 400 * 1.75.
+    # The average of the five is 320, so 1225 counts as sqrt(320 * 1225), which rounds to 626.
     docs = corpus(frame, {"hot": 1225, "b": 200, "c": 150, "tiny": 1, None: 24})
     kept = Counter(row.source for row in mix_sources(docs, block_docs=1).collect())
-    assert 700 <= kept.pop("hot") <= 700 + 700 / 200
+    assert 626 <= kept.pop("hot") <= 626 + 626 / 200
     assert kept == {"b": 200, "c": 150, "tiny": 1, None: 24}
 
 
