@@ -7,7 +7,10 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
@@ -26,10 +29,14 @@ class Encoding:
         return "".join(self.classes)
 
 
+_VOWELS, _CONSONANTS = "aeiouy", "bcdfghjklmnpqrstvwxz"
+
 # From the smallest alphabet to the largest.
 ENCODINGS = (
     Encoding("hex", (digits, "abcdef")),
     Encoding("hex", (digits, "ABCDEF")),
+    Encoding("base26", (_VOWELS, _CONSONANTS)),
+    Encoding("base26", (_VOWELS.upper(), _CONSONANTS.upper())),
     Encoding("base32", (ascii_uppercase, "234567")),
     Encoding("base32", (ascii_lowercase, "234567")),
     Encoding("base36", (digits, ascii_uppercase)),
@@ -42,10 +49,47 @@ ENCODINGS = (
 # A number, or a word in one case or with a capital, between separators.
 _WRITTEN = re.compile(r"(?:(?>[0-9]+|[A-Z]?[a-z]+|[A-Z]+)?(?:[-_+/]|\Z))++")
 
+# Roughly how often a to z occur among a thousand letters of languages in the Latin script.
+_PER_MILLE = (
+    *(85, 16, 32, 42, 125, 15, 20, 32, 75, 8, 16, 46, 28),
+    *(72, 68, 23, 4, 64, 65, 72, 36, 14, 15, 2, 14, 11),
+)
+_LETTER_ODDS = {letter: 26 * n / 1000 for letter, n in zip(ascii_lowercase, _PER_MILLE)}
+# Writing goes from vowel to consonant and back more often than its letters would by chance.
+_CHANGE_ODDS, _STAY_ODDS = 1.3, 0.7
+# Those odds weigh as much as seeing a letter this many times in the text around a token.
+_PRIOR_LETTERS = 10
+
+
+def letter_pairs(text: str, longest: int) -> Counter:
+    """How often each pair of letters, and its first letter, occurs in a text's shorter words."""
+    words = re.findall(rf"\b[^\W\d_]{{2,{longest}}}\b", text.lower())
+    return Counter(seen for word in words for a, b in pairwise(word) for seen in (a, a + b))
+
+
+def _spelled_like(letters: str, pairs: Counter) -> bool:
+    """Whether lower-case letters are likelier as writing with these pairs than as random draws."""
+    evidence = math.log(_LETTER_ODDS[letters[0]])
+    for a, b in pairwise(letters):
+        usual = _LETTER_ODDS[b] * (_STAY_ODDS if (a in _VOWELS) == (b in _VOWELS) else _CHANGE_ODDS)
+        odds = (26 * pairs[a + b] + _PRIOR_LETTERS * usual) / (pairs[a] + _PRIOR_LETTERS)
+        evidence += math.log(odds)
+    return evidence > 0
 
-def infer_encoding(token: str) -> Encoding | None:
-    """The smallest alphabet that holds the token, unless the token is only words and numbers."""
-    if _WRITTEN.fullmatch(token):
+
+def _is_written(token: str, context: Callable[[], Counter]) -> bool:
+    """Letters in one case may be a word or a key, so their spelling has to tell."""
+    if token.isascii() and token.isalpha() and (token.islower() or token.isupper()):
+        return _spelled_like(token.lower(), Counter()) or _spelled_like(token.lower(), context())
+    return bool(_WRITTEN.fullmatch(token))
+
+
+def infer_encoding(token: str, context: Callable[[], Counter] = Counter) -> Encoding | None:
+    """The smallest alphabet that holds the token, unless the token is only words and numbers.
+
+    ``context`` gives the :func:`letter_pairs` of the text around it, and is called only in doubt.
+    """
+    if _is_written(token, context):
         return None
     used = set(token)
     return next((encoding for encoding in ENCODINGS if used.issubset(encoding.alphabet)), None)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,10 +23,10 @@ from xxhash import xxh64_digest
 
 from furrow.llm.batches import map_texts
 from furrow.llm.columns import ID, packed
-from furrow.llm.randomness import infer_encoding, randomness_p_value
+from furrow.llm.randomness import infer_encoding, letter_pairs, randomness_p_value
 
 FALSE_DISCOVERY_RATE = 0.01
-MIN_TOKEN_CHARS = 20
+MIN_TOKEN_CHARS = 16
 
 # Each known kind's pattern, whose one group is the secret, and the secret's least length.
 _KNOWN = {
@@ -41,7 +41,8 @@ _KNOWN = {
 KNOWN_KINDS = tuple(_KNOWN)
 
 _TOKEN = rf"([A-Za-z0-9+/_-]{{{MIN_TOKEN_CHARS},}})={{0,2}}"
-_TOKEN_PART = re.compile(rf"[A-Za-z0-9]{{{MIN_TOKEN_CHARS},}}")
+# The segments of a path, and runs without any separator.
+_TOKEN_PARTS = [re.compile(rf"[A-Za-z0-9{own}]{{{MIN_TOKEN_CHARS},}}") for own in ("_-", "")]
 _ANY_SIGN = "|".join([_TOKEN, *(pattern for pattern, _ in _KNOWN.values())])
 
 # P-values are rounded up to a grid with this many levels per halving, which ends at 2 ** -64.
@@ -64,8 +65,8 @@ class _Candidate(NamedTuple):
     end: int
 
 
-def _tested(token: str, start: int, end: int) -> Iterator[_Candidate]:
-    if encoding := infer_encoding(token):
+def _tested(token: str, start: int, end: int, context: Callable) -> Iterator[_Candidate]:
+    if encoding := infer_encoding(token, context):
         bits = -math.log2(max(randomness_p_value(token, encoding), 2**-64))
         level = int(_LEVELS_PER_BIT * bits)
         yield _Candidate(encoding.name, len(token).bit_length(), level, start, end)
@@ -73,11 +74,14 @@ def _tested(token: str, start: int, end: int) -> Iterator[_Candidate]:
 
 def _candidates(text: str) -> Iterator[_Candidate]:
     """Each long token, and then its long parts, since a key may follow a prefix or a path."""
+    context = cache(partial(letter_pairs, text, MIN_TOKEN_CHARS - 1))
     for token in re.finditer(_TOKEN, text):
-        yield from _tested(token[1], *token.span())
+        yield from _tested(token[1], *token.span(), context)
         if not token[1].isalnum():
-            for part in _TOKEN_PART.finditer(text, *token.span()):
-                yield from _tested(part[0], *part.span())
+            parts = (m.span() for part in _TOKEN_PARTS for m in part.finditer(text, *token.span()))
+            for start, end in dict.fromkeys(parts):
+                if (start, end) != token.span(1):
+                    yield from _tested(text[start:end], start, end, context)
 
 
 def _spans(text: str, cutoffs: Cutoffs) -> list[_Span]:

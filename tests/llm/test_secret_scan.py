@@ -6,6 +6,7 @@ All keys and passwords here are made up for the tests.
 import random
 import re
 from collections import Counter
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pytest
@@ -81,6 +82,24 @@ def test_random_tokens_are_found_and_orderly_ones_left_alone(frame):
     assert np.mean(hits) > 0.95
 
 
+def test_short_keys_keys_of_letters_and_keys_in_paths_are_masked(frame):
+    draw = random.Random(3)
+
+    def keys(alphabet: str, length: int) -> list[str]:
+        return [random_token(draw, alphabet, length) for _ in range(100)]
+
+    url_safe = [f"{k[:10]}-{k[10:20]}_{k[20:]}" for k in keys(ascii_letters + digits, 30)]
+    cases = [("seed #", key) for key in keys(ascii_uppercase + "234567", 16)]
+    cases += [("upper #", key) for key in keys(ascii_uppercase, 20)]
+    cases += [("lower #", key) for key in keys(ascii_lowercase, 32)]
+    cases += [("https://example.org/reset/#/confirm", key) for key in url_safe]
+    words = "internationalization RESPONSIBILITIES geschichtsschreibung najprawdopodobniej"
+    rows = [(masked, masked.replace("#", key)) for masked, key in cases] + [(words, words)]
+    result = redact_secrets(frame("masked string, text string", rows), mask="#").collect()
+    right = Counter(row.masked for row in result if row.text == row.masked)
+    assert right[words] == 1 and all(right[masked] >= 90 for masked, _ in cases)
+
+
 def test_copies_of_a_token_do_not_move_the_cutoffs(frame):
     once = frame("text string", [(token,) for token in ORDERLY])
     flooded = once.union(frame("text string", [(ORDERLY[1],)] * 500))
