@@ -36,15 +36,14 @@ _COUNTED_CHARACTERS = {
 class Signal:
     """The ratio of two counts. High values are suspect, and low ones too if it is two-sided.
 
-    ``least_spread`` stands in for the interquartile range where that is narrower. Without it, a
-    group in which most documents have no symbol at all would lose every document that has one.
+    ``sample`` is the count that says how many observations the ratio rests on.
     """
 
     name: str
     count: str
     per: str
-    least_spread: float
     two_sided: bool = False
+    sample: str = "n_words"
 
     def value(self) -> Column:
         """The signal, from the struct column ``counts``."""
@@ -52,12 +51,12 @@ class Signal:
 
 
 SIGNALS = (
-    Signal("word_length", "word_chars", "n_words", 0.8, two_sided=True),
-    Signal("symbols", "n_symbols", "n_words", 0.05),
-    Signal("non_letters", "n_non_letters", "word_chars", 0.1),
-    Signal("capitals", "n_capitals", "word_chars", 0.1),
-    Signal("echoes", "n_echoes", "n_words", 0.1),
-    Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.17),
+    Signal("word_length", "word_chars", "n_words", two_sided=True),
+    Signal("symbols", "n_symbols", "n_words"),
+    Signal("non_letters", "n_non_letters", "word_chars"),
+    Signal("capitals", "n_capitals", "word_chars"),
+    Signal("echoes", "n_echoes", "n_words"),
+    Signal("duplicate_lines", "n_dup_lines", "n_lines", sample="n_lines"),
 )
 
 
@@ -151,8 +150,11 @@ def _base_failed(rules: QualityRules) -> Column:
 
 
 def _learn_fences(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per ``peers`` group, its number of ``members`` and a map of each signal's ``fences``."""
-    values = (F.struct(F.lit(s.name).alias("signal"), s.value().alias("x")) for s in rules.signals)
+    """Per ``peers`` group, its ``members`` and, as ``fences``, a map of each signal's quartiles."""
+    # By Laplace's rule, what a text does not show at all may still occur at this rate.
+    unseen = {f"unseen_in_{s.sample}": 1 / (F.col("counts")[s.sample] + 2) for s in rules.signals}
+    sketched = {s.name: s.value() for s in rules.signals} | unseen
+    values = (F.struct(F.lit(name).alias("signal"), x.alias("x")) for name, x in sketched.items())
     usable = measured.filter(~_base_failed(rules)).select("peers", F.inline(F.array(*values)))
     # A group belongs to a pool for each prefix of its key, up to the empty one of the whole corpus.
     pools = F.expr("explode(transform(sequence(0, size(peers)), n -> slice(peers, 1, n)))")
@@ -161,11 +163,7 @@ def _learn_fences(measured: DataFrame, rules: QualityRules) -> DataFrame:
     key = ["pool", "signal"]
     quartiles = read_quantiles(merge_sketches(sketches, key), key, ranks)
 
-    floors = F.create_map(*(F.lit(x) for s in rules.signals for x in (s.name, s.least_spread)))
-    margin = rules.reach * F.greatest(F.col("upper") - F.col("lower"), floors[F.col("signal")])
-    fence = F.struct(
-        (F.col("lower") - margin).alias("low"), "median", (F.col("upper") + margin).alias("high")
-    )
+    fence = F.struct(*ranks)
     trusted = (
         quartiles.filter((F.col("n") >= rules.min_group) | (F.size("pool") == 0))
         .groupBy("pool")
@@ -180,11 +178,26 @@ def _learn_fences(measured: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
+def _spread(signal: Signal, fence: Column, rules: QualityRules) -> Column:
+    """The group's interquartile range, or the sampling error at its upper quartile if that is more.
+
+    The error is that of a Poisson rate in the shortest text that the base rules admit. The rate
+    is at least what the group's shorter texts could hide, and once in the text at hand. Without
+    that, a group in which most documents have no symbol at all would lose every document that has
+    one. Ranks beyond the quartiles are not used, because a little junk would already move them.
+    """
+    unseen = F.col("fences")[f"unseen_in_{signal.sample}"]["upper"]
+    rate = F.greatest(fence["upper"], unseen, F.try_divide(F.lit(1), f"counts.{signal.sample}"))
+    return F.greatest(fence["upper"] - fence["lower"], F.sqrt(rate / max(rules.min_words, 1)))
+
+
 def _broken_rule(signal: Signal, rules: QualityRules) -> Column:
     fence, words = F.col("fences")[signal.name], F.col("counts.n_words")
     trust = F.try_divide(words, words + rules.prior_words)
     value = fence["median"] + trust * (signal.value() - fence["median"])
-    outside = (value > fence["high"]) | (F.lit(signal.two_sided) & (value < fence["low"]))
+    margin = rules.reach * _spread(signal, fence, rules)
+    low, high = fence["lower"] - margin, fence["upper"] + margin
+    outside = (value > high) | (F.lit(signal.two_sided) & (value < low))
     return F.when(outside, signal.name)
 
 

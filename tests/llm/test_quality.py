@@ -64,9 +64,31 @@ def test_the_same_text_is_judged_by_its_own_source(frame):
         document(1005, " ".join(f"{word} {word} {word}" for word in prose(1).split())),
     ]
     judged = judge_quality(frame(DOCUMENTS, docs)).filter("NOT kept").collect()
+    # The bars are also a sixth of the characters, where the prose has no punctuation at all.
+    barred = ["symbols", "non_letters"]
     assert {row.doc_id: row.broken_rules for row in judged} == {
-        1001: ["symbols"], 1002: ["symbols"], 1003: ["symbols"], 1004: ["capitals"],
-        1005: ["echoes"],
+        1001: barred, 1002: barred, 1003: barred, 1004: ["capitals"], 1005: ["echoes"],
+    }
+
+
+def test_mild_junk_is_rejected_only_where_its_group_is_far_from_it(frame):
+    # These texts are corrupted on purpose, and made up for the test.
+    def marred(seed: int, percent: int, change) -> str:
+        words = prose(seed, 200).split()
+        return " ".join(change(w) if n % 100 < percent else w for n, w in enumerate(words))
+
+    def number(word: str) -> str:
+        return "".join(str(ord(letter) % 10) for letter in word)
+
+    groups = {"calm": (3, str.upper), "loud": (15, str.upper), "dated": (3, number)}
+    docs = []
+    for source, (usual, change) in groups.items():
+        docs += [document(n, marred(n, usual, change), source=source) for n in range(60)]
+        docs.append(document(100, marred(100, 30, change), source=source))
+        docs.append(document(101, f"{prose(101, 200)} & 5% #1", source=source))
+    judged = judge_quality(frame(DOCUMENTS, docs), carry=["doc_id", "source"]).filter("NOT kept")
+    assert {(row.source, row.doc_id): row.broken_rules for row in judged.collect()} == {
+        ("calm", 100): ["capitals"], ("dated", 100): ["non_letters"],
     }
 
 
