@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ID = ("doc_id",)
 
+Cutter = Callable[[Column, Column], Column]
+
 
 def whole_text(text: Column | str = "text") -> Column:
     """A text as the operators read it: empty if null, and always valid UTF-8."""
@@ -46,3 +50,30 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def total(numbers: Column) -> Column:
     """The sum of an array of whole numbers."""
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)
+
+
+def running_totals(numbers: Column) -> Column:
+    """Zero, and then the sum up to each element of an array, in a logarithmic number of passes."""
+
+    def widen(sums: Column, power: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(sums, lambda own, at: F.coalesce(own + F.get(sums, at - reach), own))
+
+    def summed(terms: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(terms))) - 1), terms, widen)
+
+    return let(F.array_prepend(numbers, 0).cast("array<long>"), summed)
+
+
+def with_cutter(text: Column, body: Callable[[Cutter], Column]) -> Column:
+    """``body(cut)``, where ``cut(start, end)`` gives those code points of the text.
+
+    ``substr`` walks UTF-8 from its start every time. These cuts cost only their own length.
+    """
+
+    def cut(wide: Column, start: Column, end: Column) -> Column:
+        first = F.greatest(start, F.lit(0))
+        piece = F.substr(wide, (4 * first + 1).cast("int"), (4 * (end - first)).cast("int"))
+        return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
+
+    return let(F.encode(text, "UTF-32"), lambda wide: body(partial(cut, wide)))

@@ -12,6 +12,7 @@ from furrow import folders
 from furrow.llm.bpe import encode_texts
 from furrow.llm.columns import whole_text
 from furrow.llm.mixing import schedule_sources
+from furrow.llm.pii import CERTAIN, find_pii
 from furrow.llm.quality import judge_quality
 from furrow.llm.secret_scan import KNOWN_KINDS, find_secrets
 from furrow.llm.sharding import assign_shards, place_of, regular_tree
@@ -75,6 +76,22 @@ def secret_findings(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def pii_findings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count each document's addresses, cards and phones, and list them with other personal data."""
+    certain = [recognizer.kind for recognizer in CERTAIN]
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("pii", lambda span: span["kind"].isin(*kinds))
+
+    return find_pii(read_documents(spark, input_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in certain),
+        F.sha2(_listed(of_kinds(*certain), "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed(F.col("pii"), "kind", "start", "end").alias("spans"),
+        _listed(F.col("pii"), "score").alias("span_scores"),
+    )
+
+
 def token_digests(
     spark: SparkSession, input_dir: str, tokenizer_path: str | None = None
 ) -> DataFrame:
