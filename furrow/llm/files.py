@@ -2,45 +2,74 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
+from pyspark.sql import SparkSession
 
+from furrow import folders
 
-def _locate(path: str) -> tuple[FileSystem, str]:
-    """The file system of a path as Spark spells it, which is a URI without percent escapes."""
-    scheme, authority, rest = re.fullmatch(r"(?:(\w+):(//[^/]*)?)?(.*)", path, re.DOTALL).groups()
-    if scheme in (None, "file"):
-        return LocalFileSystem(), rest
-    scheme = "s3" if scheme == "s3a" else scheme
-    return FileSystem.from_uri(f"{scheme}:{authority or '//'}{quote(rest)}")
 
+def _parts(path: str) -> tuple[str | None, str | None, str]:
+    """The scheme, authority and rest of a path as Spark spells it: a URI without escapes."""
+    return re.fullmatch(r"(?:(\w+):(//[^/]*)?)?(.*)", path, re.DOTALL).groups()
 
-def make_folder(path: str) -> None:
-    """Create a folder and its parents, unless they exist."""
-    system, location = _locate(path)
-    system.create_dir(location)
 
+@dataclass(frozen=True)
+class Storage:
+    """Files as a session sees them from its ``working_folder``, which names a file system."""
 
-def open_file(path: str) -> pa.NativeFile:
-    """A file opened for reading its bytes, in order or at any offset."""
-    system, location = _locate(path)
-    return system.open_input_file(location)
+    working_folder: str
 
+    @classmethod
+    def of(cls, spark: SparkSession) -> Storage:
+        """The storage on which the session's readers and writers look for a plain path."""
+        return cls(folders.qualified(spark, "."))
 
-@contextmanager
-def publish(path: str) -> Iterator[pa.NativeFile]:
-    """Write a file under a hidden name, and give it its own only when it is complete.
+    def qualified(self, path: str) -> str:
+        """The path in full, so that no task takes it for one on its own disk."""
+        if _parts(path)[0]:
+            return path
+        scheme, authority, folder = _parts(self.working_folder)
+        return f"{scheme}:{authority or ''}{posixpath.join(folder, path)}"
 
-    A lost task thus leaves nothing that readers see, and its next attempt replaces its work.
-    """
-    system, location = _locate(path)
-    draft = f"{location.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft"
-    with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
-    system.move(draft, location)
+    def _locate(self, path: str) -> tuple[FileSystem, str]:
+        scheme, authority, rest = _parts(self.qualified(path))
+        if scheme == "file":
+            return LocalFileSystem(), rest
+        scheme = "s3" if scheme == "s3a" else scheme
+        return FileSystem.from_uri(f"{scheme}:{authority or '//'}{quote(rest)}")
+
+    def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless they exist."""
+        system, location = self._locate(path)
+        system.create_dir(location)
+
+    def open(self, path: str) -> pa.NativeFile:
+        """A file opened for reading its bytes, in order or at any offset."""
+        system, location = self._locate(path)
+        return system.open_input_file(location)
+
+    @contextmanager
+    def publish(self, path: str) -> Iterator[pa.NativeFile]:
+        """Write a file under a hidden name, and give it its own only when it is complete.
+
+        A lost task thus leaves nothing that readers see, and its next attempt replaces its work.
+        """
+        system, location = self._locate(path)
+        draft = f"{location.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft"
+        stream = system.open_output_stream(draft, compression=None, buffer_size=1 << 20)
+        try:
+            with stream:
+                yield stream
+        except Exception:
+            system.delete_file(draft)
+            raise
+        system.move(draft, location)

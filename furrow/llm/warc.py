@@ -12,20 +12,22 @@ import gzip
 import hashlib
 import io
 import json
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
 from functools import partial
-from itertools import groupby
+from itertools import chain, count, groupby
 from typing import BinaryIO
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from furrow.llm import files
 from furrow.llm.batches import SLICE_SIZE
+from furrow.llm.files import Storage
 from furrow.runtime import materialize
 
 INDEX_SUFFIX = ".idx"
@@ -50,27 +52,33 @@ _RECORD = pa.schema(
 
 _GZIP_MAGIC, _GZIP_WINDOW = b"\x1f\x8b", 16 + zlib.MAX_WBITS
 _RECORD_END = b"\r\n\r\n"
-_MAX_HEADER_BYTES = 16 << 20
+_READ_FIELDS = {name.encode() for name in ("content-length", *_INDEXED_FIELDS.values())}
 
 
 class DamagedArchive(ValueError):
     """The inflated stream does not go on with a whole WARC record."""
 
 
-def _read_header(stream: BinaryIO) -> bytes:
-    """The next record's header with its empty line, or nothing at the end of the stream."""
-    line = stream.readline(_MAX_HEADER_BYTES)
-    while line.isspace():
-        line = stream.readline(_MAX_HEADER_BYTES)
-    if line and not line.startswith(b"WARC/"):
+def _header_pieces(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
+    """The next record's header in bounded pieces, each with the name of the field that it is in.
+
+    There are none at the end of the stream.
+    """
+    piece = stream.readline(SLICE_SIZE)
+    while piece.isspace():
+        piece = stream.readline(SLICE_SIZE)
+    if piece and not piece.startswith(b"WARC/"):
         raise DamagedArchive("a record does not begin with a WARC version")
-    header = bytearray(line)
-    while line not in (b"\r\n", b"\n") and header:
-        line = stream.readline(_MAX_HEADER_BYTES)
-        header += line
-        if not line or len(header) > _MAX_HEADER_BYTES:
+    field, opens_line = b"", False
+    while piece:
+        if opens_line and not piece.startswith((b" ", b"\t")):
+            field = piece.partition(b":")[0].strip().lower()
+        yield field, piece
+        if opens_line and piece in (b"\r\n", b"\n"):
+            return
+        opens_line, piece = piece.endswith(b"\n"), stream.readline(SLICE_SIZE)
+        if not piece:
             raise DamagedArchive("a record's header does not end")
-    return bytes(header)
 
 
 def _fields(header: bytes) -> dict[str, str]:
@@ -81,56 +89,86 @@ def _fields(header: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
-def _copy_record(header: bytes, stream: BinaryIO, target: pa.NativeFile, level: int) -> dict:
-    """Write one record as a gzip member, a piece at a time, and return its indexed fields."""
-    fields = _fields(header)
-    if not fields.get("content-length", "").isdecimal():
+def _copy_record(stream: BinaryIO, target: pa.NativeFile, level: int) -> dict | None:
+    """Write any next record as a gzip member, a piece at a time, and return its indexed fields."""
+    pieces = _header_pieces(stream)
+    if (version := next(pieces, None)) is None:
+        return None
+    member, wanted = zlib.compressobj(level, wbits=_GZIP_WINDOW), [b"\n"]
+    for field, piece in chain([version], pieces):
+        target.write(member.compress(piece))
+        if field in _READ_FIELDS:
+            wanted.append(piece)
+    fields = _fields(b"".join(wanted))
+    if not re.fullmatch("[0-9]{1,30}", fields.get("content-length", "")):
         raise DamagedArchive("a record has no valid Content-Length")
-    member = zlib.compressobj(level, wbits=_GZIP_WINDOW)
-    target.write(member.compress(header))
-    try:
-        missing = int(fields["content-length"])
-        while missing:
-            piece = stream.read(min(missing, SLICE_SIZE))
-            if not piece:
-                raise DamagedArchive("a record is shorter than its Content-Length")
-            target.write(member.compress(piece))
-            missing -= len(piece)
-        target.write(member.compress(_RECORD_END))
-    finally:
-        target.write(member.flush())
+    missing = int(fields["content-length"])
+    while missing:
+        piece = stream.read(min(missing, SLICE_SIZE))
+        if not piece:
+            raise DamagedArchive("a record is shorter than its Content-Length")
+        target.write(member.compress(piece))
+        missing -= len(piece)
+    target.write(member.compress(_RECORD_END) + member.flush())
     return {name: fields.get(field) for name, field in _INDEXED_FIELDS.items()}
 
 
-def _normalize_archive(source: str, folder: str, level: int) -> dict:
+def _normalize_archive(source: str, folder: str, level: int, storage: Storage) -> dict:
     stem = source.rpartition("/")[2].removesuffix(".gz").removesuffix(".warc")
     name = f"{stem}-{hashlib.sha256(source.encode()).hexdigest()[:16]}.warc.gz"
     summary = {"source": source, "archive": f"{folder}/{name}", "records": 0, "error": None}
-    with ExitStack() as opened:
-        # The index is closed last, so it never names an archive that is not there yet.
-        index = opened.enter_context(files.publish(summary["archive"] + INDEX_SUFFIX))
-        target = opened.enter_context(files.publish(summary["archive"]))
-        stream = opened.enter_context(io.BufferedReader(files.open_file(source), SLICE_SIZE))
-        if stream.peek(2).startswith(_GZIP_MAGIC):
-            stream = gzip.GzipFile(fileobj=stream, mode="rb")
-        try:
-            while header := _read_header(stream):
+
+    def rewrite(record_numbers: Iterable[int]) -> None:
+        with ExitStack() as opened:
+            # The index is closed last, so it never names an archive that is not there yet.
+            index = opened.enter_context(storage.publish(summary["archive"] + INDEX_SUFFIX))
+            target = opened.enter_context(storage.publish(summary["archive"]))
+            stream = opened.enter_context(io.BufferedReader(storage.open(source), SLICE_SIZE))
+            if stream.peek(2).startswith(_GZIP_MAGIC):
+                stream = gzip.GzipFile(fileobj=stream, mode="rb")
+            for number in record_numbers:
                 offset = target.tell()
-                fields = _copy_record(header, stream, target, level)
+                if (fields := _copy_record(stream, target, level)) is None:
+                    break
                 entry = {"file": name, "offset": offset, "length": target.tell() - offset}
                 index.write(json.dumps(entry | fields).encode() + b"\n")
-                summary["records"] += 1
-        except (DamagedArchive, EOFError, gzip.BadGzipFile, zlib.error) as damage:
-            summary["error"] = str(damage)
+                summary["records"] = number
+
+    try:
+        rewrite(count(1))
+    except (DamagedArchive, EOFError, gzip.BadGzipFile, zlib.error) as damage:
+        # Part of the damaged record may be written by now, so the whole ones are copied again.
+        summary["error"] = str(damage)
+        rewrite(range(1, summary["records"] + 1))
     return summary
 
 
-def _normalize_task(batches: Iterator[pa.RecordBatch], folder: str, level: int) -> Iterator:
+def _normalize_task(batches: Iterator[pa.RecordBatch], **settings) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        summaries = [_normalize_archive(path, folder, level) for path in batch["path"].to_pylist()]
+        summaries = [_normalize_archive(path, **settings) for path in batch["path"].to_pylist()]
         yield pa.RecordBatch.from_pylist(summaries, _SUMMARY)
 
 
+def write_archives(records: DataFrame, folder: str, level: int = 1) -> DataFrame:
+    """Write the bytes in ``record`` as archives of one gzip stream each, and list their paths.
+
+    Each partition that has any records becomes one archive. Null records are skipped.
+    """
+    storage = Storage.of(records.sparkSession)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is None:
+            return
+        path = f"{folder}/part-{TaskContext.get().partitionId():05d}.warc.gz"
+        with storage.publish(path) as target, gzip.GzipFile("", "wb", level, target, 0) as stream:
+            for batch in chain([first], batches):
+                stream.writelines(record.as_buffer() for record in batch["record"].drop_null())
+        yield pa.record_batch([[path]], ["path"])
+
+    storage.make_folder(folder)
+    return materialize(records.select("record").mapInArrow(write, "path string"))
+
+
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` of every WARC file under a folder that has any bytes, dealt to tasks by size."""
     options = {"recursiveFileLookup": True, "pathGlobFilter": "*.{warc,warc.gz}"}
@@ -140,14 +178,16 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 def normalize_archives(archives: DataFrame, folder: str, level: int = 6) -> DataFrame:
     """Rewrite the archive at each ``path`` into ``folder``, a member per record, with its index.
 
-    Sources may be one gzip stream, several, or not compressed. They are streamed, so neither an
-    archive nor a record has to fit in memory. The work is done when this returns, and the result
-    has each ``source``, its new ``archive``, its number of ``records`` and any ``error``. A damaged
-    source is indexed up to the damage, and the error says what that is. An empty source gives an
-    empty archive, a null path is skipped, and a repeated path writes the same files again.
+    Sources may be one gzip stream, several, or not compressed. They are streamed, so of an archive,
+    record or header of any size only the indexed fields are held in memory. The work is done when
+    this returns, and the result has each ``source``, its new ``archive``, its number of ``records``
+    and any ``error``. Of a damaged source, the whole records before the damage are kept, and the
+    error says what that is. An empty source gives an empty archive, a null path is skipped, and a
+    repeated path writes the same files again.
     """
-    files.make_folder(folder)
-    task = partial(_normalize_task, folder=folder, level=level)
+    storage = Storage.of(archives.sparkSession)
+    storage.make_folder(folder)
+    task = partial(_normalize_task, folder=folder, level=level, storage=storage)
     paths = archives.select("path").dropna()
     return materialize(paths.mapInArrow(task, from_arrow_schema(_SUMMARY)))
 
@@ -156,28 +196,29 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """Each record of a normalised folder: ``archive``, ``offset``, ``length`` and key fields."""
     fields = ", ".join(f"{name} string" for name in _INDEXED_FIELDS)
     schema = f"file string, offset long, length long, {fields}"
-    entries = spark.read.json(folder, schema, pathGlobFilter=f"*{INDEX_SUFFIX}", mode="FAILFAST")
+    reader = spark.read.option("maxStringLen", 2**31 - 1)
+    entries = reader.json(folder, schema, pathGlobFilter=f"*{INDEX_SUFFIX}", mode="FAILFAST")
     archive = F.concat(F.lit(f"{folder}/"), "file").alias("archive")
     return entries.select(archive, "offset", "length", *_INDEXED_FIELDS)
 
 
-def _fetch(batch: pa.RecordBatch) -> Iterator[dict]:
+def _fetch(batch: pa.RecordBatch, storage: Storage) -> Iterator[dict]:
     entries = zip(*(column.to_pylist() for column in batch.columns))
     for archive, members in groupby(entries, key=lambda entry: entry[0]):
-        with files.open_file(archive) as stored:
+        with storage.open(archive) as stored:
             for _, offset, length in members:
                 record = io.BytesIO(zlib.decompress(stored.read_at(length, offset), _GZIP_WINDOW))
-                headers = _fields(_read_header(record))
+                headers = _fields(b"".join(piece for _, piece in _header_pieces(record)))
                 block = record.read(int(headers["content-length"]))
                 yield {"archive": archive, "offset": offset, "headers": headers, "block": block}
 
 
-def _fetch_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fetch_task(batches: Iterator[pa.RecordBatch], storage: Storage) -> Iterator[pa.RecordBatch]:
     records, size = [], 0
     for batch in batches:
-        for record in _fetch(batch):
+        for record in _fetch(batch, storage):
             records.append(record)
-            size += len(record["block"]) + 1024
+            size += len(record["block"]) + sum(map(len, record["headers"].values())) + 1024
             if size >= SLICE_SIZE:
                 yield pa.RecordBatch.from_pylist(records, _RECORD)
                 records, size = [], 0
@@ -192,4 +233,5 @@ def read_records(entries: DataFrame) -> DataFrame:
     and a repeated entry gives its record again.
     """
     places = entries.select("archive", "offset", "length").dropna()
-    return places.mapInArrow(_fetch_task, from_arrow_schema(_RECORD))
+    task = partial(_fetch_task, storage=Storage.of(entries.sparkSession))
+    return places.mapInArrow(task, from_arrow_schema(_RECORD))

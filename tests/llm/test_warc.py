@@ -6,8 +6,15 @@ import zlib
 from collections import Counter
 from pathlib import Path
 
+from furrow.llm.files import Storage
 from furrow.llm.page_records import page_records, read_pages
-from furrow.llm.warc import list_archives, normalize_archives, read_index, read_records
+from furrow.llm.warc import (
+    list_archives,
+    normalize_archives,
+    read_index,
+    read_records,
+    write_archives,
+)
 from tests.llm.corpus import sha256
 
 
@@ -65,6 +72,25 @@ def test_damage_is_reported_and_earlier_records_are_kept(spark, tmp_path):
     assert summary.pop("empty.warc.gz")[2:] == (0, None)
     assert len(summary) == 4 and all(row.records == 1 and row.error for row in summary.values())
     assert [row.block for row in read_records(read_index(spark, folder)).collect()] == [b"fine"] * 4
+    assert {gzip.decompress(Path(row.archive).read_bytes()) for row in summary.values()} == {good}
+    assert not list(Path(folder).glob(".*"))
+
+
+def test_a_header_of_any_size_is_copied(spark, tmp_path):
+    pages = spark.range(3, numPartitions=1).selectExpr(
+        "id AS page_id", "repeat('u', IF(id = 1, 21 * 1024 * 1024, 1)) AS url", "'<p>' AS html"
+    )
+    archives = write_archives(page_records(pages), f"{tmp_path}/in")
+    assert normalize_archives(archives, f"{tmp_path}/out").first()[2:] == (3, None)
+    found = read_pages(read_records(read_index(spark, f"{tmp_path}/out")))
+    assert dict(found.selectExpr("page_id", "length(url)").collect()) == {0: 1, 1: 21 << 20, 2: 1}
+
+
+def test_plain_paths_lie_on_the_default_file_system():
+    storage = Storage("hdfs://name:8020/user/me")
+    assert storage.qualified("/scratch") == "hdfs://name:8020/scratch"
+    assert storage.qualified("out") == "hdfs://name:8020/user/me/out"
+    assert storage.qualified("file:/tmp/a") == "file:/tmp/a"
 
 
 def test_pages_come_back_with_copies_as_revisits(spark, frame, tmp_path):
