@@ -18,10 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.numbers import finite
-from furrow.llm.columns import let, total, whole_text
-from furrow.operators.joins import join_salted
-from furrow.operators.ordering import number_rows
-from furrow.runtime import materialize_counting
+from furrow.llm.columns import let, running_totals, total, whole_text
+from furrow.llm.paging import split_into_pages
+from furrow.operators.ordering import running_total
 
 # A content part. Its type is text, image, audio or document; fields that do not apply are null.
 PART_FIELDS = {
@@ -118,12 +117,6 @@ def _units(amount: Column) -> Column:
     return F.greatest(F.ceil(amount), F.lit(1))
 
 
-def _running(amounts: Column) -> Column:
-    """The sum before each element of an array, and then the sum of all."""
-    start = F.array(F.lit(0)).cast("array<long>")
-    return F.aggregate(amounts, start, lambda s, n: F.array_append(s, F.element_at(s, -1) + n))
-
-
 def _turn_pieces(visitor: PartVisitor, loss_roles: Sequence[str]) -> Column:
     role = whole_text("role")
     opening = F.concat(F.lit(_OPEN), escape(role), F.lit(_OPENED))
@@ -136,14 +129,18 @@ def _turn_pieces(visitor: PartVisitor, loss_roles: Sequence[str]) -> Column:
 
 
 def _with_placeholders(pieces: Column) -> Column:
+    """Number a page's attachments, going on from the ``earlier`` ones of its conversation."""
+
     def numbered(before: Column) -> Column:
         def fill(piece: Column, place: Column) -> Column:
-            placeholder = F.format_string("<%s %d>", piece["kind"], before[place + 1])
+            number = F.col("earlier") + before[place + 1]
+            placeholder = F.format_string("<%s %d>", piece["kind"], number)
             return piece.withField("text", F.coalesce(piece["text"], placeholder))
 
         return F.transform(pieces, fill)
 
-    return let(_running(F.transform(pieces["text"], lambda t: t.isNull().cast("int"))), numbered)
+    attached = F.transform(pieces["text"], lambda text: text.isNull().cast("int"))
+    return let(running_totals(attached), numbered)
 
 
 def _with_offsets(pieces: Column) -> Column:
@@ -152,23 +149,19 @@ def _with_offsets(pieces: Column) -> Column:
             pieces, lambda p, i: p.withField("start", offsets[i]).withField("end", offsets[i + 1])
         )
 
-    return let(_running(F.transform(pieces["text"], lambda text: F.length(text))), placed)
+    return let(running_totals(F.transform(pieces["text"], lambda text: F.length(text))), placed)
 
 
 def _with_pages(rows: DataFrame, size: int) -> DataFrame:
-    """Give each ``turn`` the ``page`` of its ``key`` that it is on, at ``size`` turns a page.
-
-    Counting reads only the keys. Just the turns of crowded keys are then sorted, in ranges.
-    """
-    counts = rows.groupBy("key").count()
-    crowded, any_crowded = materialize_counting(counts.filter(F.col("count") > size))
-    first_page = F.lit(0).cast("long").alias("page")
-    if not any_crowded:
-        return rows.select("key", "turn", first_page)
-    sized = join_salted(rows, crowded, "key", "count", "turn", "left")
-    numbered = number_rows(sized.filter("count IS NOT NULL"), ["turn"], ["key"])
-    paged = numbered.selectExpr("key", "turn", f"(row_no - 1) div {size} AS page")
-    return sized.filter("count IS NULL").select("key", "turn", first_page).unionByName(paged)
+    """Give each turn its ``page``, and the number of attachments on ``earlier`` pages."""
+    short, long = split_into_pages(rows, size)
+    short = short.withColumn("earlier", F.lit(0).cast("long"))
+    if long is None:
+        return short
+    attached = F.expr("sum(size(filter(turn.pieces, piece -> piece.text IS NULL))) AS attached")
+    counts = running_total(long.groupBy("key", "page").agg(attached), "attached", ["page"], ["key"])
+    earlier = counts.selectExpr("key", "page", "running_total - attached AS earlier")
+    return short.unionByName(long.join(earlier, ["key", "page"]))
 
 
 def format_conversations(
@@ -179,30 +172,27 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts`` as training texts.
 
-    There is a row for each ``conv_id`` and ``segment`` of ``segment_turns`` turn numbers. Where
-    numbers repeat or are missing, a segment goes on to a new ``page`` after that many turns. So an
-    endless conversation is spread over rows and tasks, which in ascending order are all of it. A
-    row has the ``text``, ``n_turns``, ``n_tokens`` once attachments are expanded, ``loss_spans``
-    over the text parts of ``loss_roles``, and the ``attachments`` in order, each with ``kind``,
-    ``uri`` and ``tokens``. Spans and attachments have a ``start`` and an exclusive ``end`` in code
-    points.
+    There is a row for each ``conv_id`` and ``segment`` of ``segment_turns`` turns, counted from 0.
+    So an endless conversation is spread over rows and tasks. Their texts in order are the same
+    whatever that size, since placeholders are numbered through the whole conversation. A row has
+    the ``text``, ``n_turns``, ``n_tokens`` once attachments are expanded, ``loss_spans`` over the
+    text parts of ``loss_roles``, and the ``attachments`` in order, each with ``kind``, ``uri`` and
+    ``tokens``. Spans and attachments have a ``start`` and an exclusive ``end`` in code points.
 
     A null role or text is empty, and null parts make an empty turn. Turns without a number come
-    last, in a segment of their own. Turns that tie are ordered by role and content, repeated rows
-    all stay, and null is a ``conv_id`` like any other. Long texts are kept whole.
+    last. Turns that tie are ordered by role and content, repeated rows all stay, and null is a
+    ``conv_id`` like any other. Long texts are kept whole.
     """
-    last = F.lit((1 << 63) - 1)
-    number = F.col("turn").cast("long")
-    segment = F.coalesce(F.call_function("div", number, F.lit(segment_turns)), last)
     turn = F.struct(
-        number.alias("turn"),
+        F.isnull("turn").alias("unnumbered"),
+        F.col("turn").cast("long").alias("turn"),
         whole_text("role").alias("role"),
         _turn_pieces(visitor, loss_roles).alias("pieces"),
     )
-    key = F.struct("conv_id", segment.alias("segment"))
+    rows = turns.select(F.struct("conv_id").alias("key"), turn.alias("turn"))
     gathered = (
-        _with_pages(turns.select(key.alias("key"), turn.alias("turn")), segment_turns)
-        .groupBy("key.conv_id", "key.segment", "page")
+        _with_pages(rows, segment_turns)
+        .groupBy("key.conv_id", F.col("page").alias("segment"), "earlier")
         .agg(F.count("*").alias("n_turns"), F.sort_array(F.collect_list("turn")).alias("turns"))
     )
     pieces = let(let(F.flatten("turns.pieces"), _with_placeholders), _with_offsets)
@@ -215,7 +205,6 @@ def format_conversations(
     return gathered.withColumn("pieces", pieces).select(
         "conv_id",
         "segment",
-        "page",
         F.concat_ws("", "pieces.text").alias("text"),
         "n_turns",
         total(F.col("pieces.tokens")).alias("n_tokens"),
@@ -242,3 +231,34 @@ def text_under(spans: Column, text: Column) -> Column:
         return unescape(F.substr(text, start.cast("int"), length.cast("int")))
 
     return F.concat_ws("", F.transform(spans, covered))
+
+
+def digest_conversations(formatted: DataFrame) -> DataFrame:
+    """Per ``conv_id``, sizes and SHA-256 digests of the turns and loss text read back from rows.
+
+    Segments are read back where they lie. A digest cannot be merged, so what was read from one
+    conversation then meets in one row, which Spark limits to 2 GB.
+    """
+    read_back = formatted.withColumn("turns", read_turns(F.col("text")))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    segment = F.struct(
+        "segment",
+        F.concat_ws("", lines).alias("turns"),
+        text_under(F.col("loss_spans"), F.col("text")).alias("loss"),
+    )
+    whole = read_back.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+        F.sum("n_tokens").alias("n_tokens"),
+        F.sum(F.size("attachments")).alias("n_attachments"),
+        F.sort_array(F.collect_list(segment)).alias("segments"),
+    )
+    loss = F.concat_ws("", "segments.loss")
+    return whole.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.concat_ws("", "segments.turns"), 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        *("formatted_chars", "n_tokens", "n_attachments"),
+    )

@@ -4,7 +4,15 @@ import random
 
 from pyspark.sql import functions as F
 
-from furrow.llm.chat import PART_FIELDS, content_part, format_conversations, read_turns, text_under
+from furrow.llm.chat import (
+    PART_FIELDS,
+    content_part,
+    digest_conversations,
+    format_conversations,
+    read_turns,
+    text_under,
+)
+from tests.llm.corpus import sha256
 
 PART = ", ".join(f"{name} {dtype}" for name, dtype in PART_FIELDS.items())
 TURNS = f"conv_id long, turn long, role string, parts array<struct<{PART}>>"
@@ -64,13 +72,12 @@ def test_nulls_ties_and_clashing_names(frame):
         (None, None, "user", said[2]), (None, -1, None, None), (None, 2, "user", odd_parts),
     ]
     turns = frame(TURNS, rows).selectExpr("*", "0 AS text", "0 AS segment", "0 AS pieces")
-    first, last = format_conversations(turns).orderBy("segment").collect()
+    (first,) = format_conversations(turns).collect()
     assert first.text == (
         "<turn >\n</turn>\n" + "<turn user>\na</turn>\n" * 2 + "<turn user>\nb</turn>\n"
-        "<turn user>\n<document 1><audio 2><image 3></turn>\n"
+        "<turn user>\n<document 1><audio 2><image 3></turn>\n<turn user>\n</turn>\n"
     )
     assert [attachment.tokens for attachment in first.attachments] == [1024, 1, 1]
-    assert last.text == "<turn user>\n</turn>\n"
     assert format_conversations(turns.limit(0)).collect() == []
 
 
@@ -79,9 +86,21 @@ def test_turns_that_repeat_or_lack_a_number_fill_bounded_pages(frame, many_parti
     said = [(*crowd, f"{n // 2:03}") for crowd in crowds for n in range(100)] + [(2, 0, "alone")]
     turns = frame(TURNS, [(c, t, "user", [part("text", text=text)]) for c, t, text in said])
     formatted = format_conversations(turns.repartition(5), segment_turns=16)
-    pages = formatted.withColumn("turns", read_turns(F.col("text"))).orderBy("segment", "page")
+    pages = formatted.withColumn("turns", read_turns(F.col("text"))).orderBy("segment")
     rows = pages.collect()
-    assert len(rows) == 3 * 7 + 1 and max(row.n_turns for row in rows) == 16
+    assert len(rows) == 13 + 7 + 1 and max(row.n_turns for row in rows) == 16
     for conv_id in (1, 2, None):
         read = [turn.text for row in rows if row.conv_id == conv_id for turn in row.turns]
         assert read == [text for owner, _, text in said if owner == conv_id]
+
+
+def test_placeholders_are_numbered_through_the_whole_conversation(frame):
+    said = [(1, turn) for turn in range(300)] + [(2, 0), (2, 1000)]
+    turns = frame(TURNS, [(*key, "user", [part("image", uri=f"{key[1]}")]) for key in said])
+    formatted = format_conversations(turns)
+    *long, short = formatted.orderBy("conv_id", "segment").collect()
+    shown = [(a.uri, row.text[a.start : a.end]) for row in long for a in row.attachments]
+    assert len(long) == 3 and shown == [(f"{n}", f"<image {n + 1}>") for n in range(300)]
+    assert short.text == "<turn user>\n<image 1></turn>\n<turn user>\n<image 2></turn>\n"
+    whole = "".join(f"user\n<image {n + 1}>\n" for n in range(300))
+    assert digest_conversations(formatted).orderBy("conv_id").first()[1:3] == (300, sha256(whole))
