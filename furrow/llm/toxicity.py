@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -19,15 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.batches import SLICE_SIZE, lists, map_texts
-from furrow.llm.columns import ID, constant, whole_text
+from furrow.llm.columns import ID, whole_text
 from furrow.llm.crf import fit_chain, pair_marginals
 from furrow.llm.syncmers import Syncmers
 from furrow.llm.tokens import FEATURES, IDENTITY, Tokens
 from furrow.runtime import materialize, materialize_counting, spread
 
-# The bounds on what is learnt from: labelled documents, cue words, and sequences of each kind.
+# The bounds on what is learnt from: labelled documents, and sequences of each kind.
 MAX_DOCUMENTS = 20_000
-MAX_CUES = 50_000
 MAX_SEQUENCES = 4_000
 SEQUENCE_TOKENS = 24
 
@@ -66,20 +64,23 @@ def _least_anchors(texts: pa.Array) -> list[list[np.ndarray]]:
 
 def _without_copies(labelled: DataFrame) -> DataFrame:
     """Thin out texts of one label that share their least hashes, so that copies count as one."""
-    named = materialize(labelled.withColumn("name", F.xxhash64("text", "toxic")))
-    marked = map_texts(named, _least_anchors, "marks array<long>", ["name", "toxic"])
+    names = {"name": F.xxhash64("text", "toxic"), "row_id": F.monotonically_increasing_id()}
+    named = materialize(labelled.withColumns(names))
+    marked = map_texts(named, _least_anchors, "marks array<long>", [*names, "toxic"])
     firsts = (
         marked.withColumn("marks", F.array_distinct("marks"))
-        .selectExpr("toxic", "(name, size(marks) AS marks) AS owner", "explode(marks) AS mark")
+        .withColumn("owner", F.struct(*names, F.size("marks").alias("marks")))
+        .select("toxic", "owner", F.explode("marks").alias("mark"))
         .groupBy("toxic", "mark")
         .agg(F.min("owner").alias("owner"))
     )
-    first_at_all = firsts.groupBy("owner.name", "owner.marks").count().filter("count = marks")
-    return named.join(first_at_all, "name", "left_semi").dropDuplicates(["name"]).drop("name")
+    # Every copy has a row id of its own, so no task ever meets all copies of a text.
+    first_at_all = firsts.groupBy("owner.row_id", "owner.marks").count().filter("count = marks")
+    return named.join(first_at_all, "row_id", "left_semi").drop("row_id")
 
 
-def _uses(texts: pa.Array, among: pd.Index | None = None) -> list[pa.ListArray]:
-    """Per text, each ``word`` or stem once for every ``context``, or only those ``among`` some.
+def _uses(texts: pa.Array) -> list[pa.ListArray]:
+    """Per text, each ``word`` or stem once for every ``context``.
 
     A context is the hash of the whole word and the word before it.
     """
@@ -88,9 +89,6 @@ def _uses(texts: pa.Array, among: pd.Index | None = None) -> list[pa.ListArray]:
     fresh = np.flatnonzero(~pd.Index(contexts + tokens.text_no).duplicated())
     hashes = tokens.features[IDENTITY, fresh].T
     words, token_no = hashes.ravel(), fresh.repeat(hashes.shape[1])
-    if among is not None:
-        wanted = among.get_indexer(words) >= 0
-        words, token_no = words[wanted], token_no[wanted]
     uses = pa.StructArray.from_arrays([words, contexts[token_no]], ["word", "context"])
     return [tokens.per_text(uses, token_no)]
 
@@ -104,19 +102,16 @@ def _surprise(hits: Column, clean: Column, prior: float) -> Column:
     return part(hits, prior) + part(clean, 1 - prior)
 
 
-def _independent_hits(toxic_texts: DataFrame) -> DataFrame:
+def _independent_hits(uses: DataFrame) -> DataFrame:
     """The ``hits`` of each ``word`` that several texts use, counting a shared context once."""
-    uses = toxic_texts.select("name", F.inline("uses"))
-    firsts = uses.groupBy("word", "context").agg(F.min("name").alias("name"))
+    firsts = uses.groupBy("word", "clean", "context").agg(F.min("name").alias("name"))
     counts = (F.count("*").alias("hits"), F.count_distinct("name").alias("texts"))
-    return firsts.groupBy("word").agg(*counts).filter(F.col("texts") >= _CUE_DOCUMENTS)
+    return firsts.groupBy("word", "clean").agg(*counts).filter(F.col("texts") >= _CUE_DOCUMENTS)
 
 
-def _find_cues(labelled: DataFrame, max_cues: int) -> list[int]:
-    """At most ``max_cues`` words and stems that chance cannot have put mostly in toxic texts."""
-    texts = labelled.withColumns({"name": F.xxhash64("text"), "size": F.octet_length("text")})
-    if not (clean_size := texts.filter("NOT toxic").agg(F.sum("size")).first()[0]):
-        return []
+def _find_cues(labelled: DataFrame) -> DataFrame:
+    """Each toxic text's ``name`` with every ``word`` that chance cannot have put mostly in such."""
+    texts = labelled.withColumn("size", F.octet_length("text"))
     hits, clean = F.col("hits"), F.col("clean")
     is_pure = hits >= _CUE_PURITY * (hits + clean)
     counts, tested = materialize_counting(
@@ -126,25 +121,26 @@ def _find_cues(labelled: DataFrame, max_cues: int) -> list[int]:
         .agg(F.count_if("toxic").alias("hits"), F.count_if(~F.col("toxic")).alias("clean"))
         .filter(hits + clean >= _CUE_DOCUMENTS)
     )
-    pure = counts.filter(is_pure).orderBy(hits.desc(), "word").take(max_cues)
-    candidates = partial(_uses, among=pd.Index([row.word for row in pure], dtype=np.int64))
-    toxic_texts = materialize(map_texts(texts.filter("toxic"), candidates, _USES, ["name", "size"]))
-
-    cues, unexplained = [], toxic_texts
-    while len(cues) < len(pure) and (size := unexplained.agg(F.sum("size")).first()[0]):
-        prior = size / (size + clean_size)
+    candidates = materialize(counts.filter(is_pure).drop("hits"))
+    used = map_texts(texts.filter("toxic"), _uses, _USES, ["name", "size"])
+    uses = materialize(used.select("name", "size", F.inline("uses")).join(candidates, "word"))
+
+    sizes = dict(texts.groupBy("toxic").sum("size").collect())
+    cues, explained_size = uses.limit(0), 0
+    while (size := sizes.get(True, 0) - explained_size) and sizes.get(False) and tested:
+        prior = size / (size + sizes[False])
         stands_out = _surprise(hits, clean, prior) >= math.log(tested / _FALSE_CUE_CHANCE)
-        recounted = _independent_hits(unexplained).join(counts.drop("hits"), "word")
-        found = recounted.filter(is_pure & (hits > prior * (hits + clean)) & stands_out).collect()
-        if not found:
+        recounted = _independent_hits(uses.join(cues, "name", "left_anti"))
+        found = recounted.filter(is_pure & (hits > prior * (hits + clean)) & stands_out)
+        cues = materialize(cues.unionByName(uses.join(found, "word", "left_semi")))
+        reached = cues.select("name", "size").distinct().agg(F.sum("size")).first()[0] or 0
+        if reached == explained_size:
             break
-        cues += [row.word for row in found]
-        explained = F.arrays_overlap("uses.word", constant(cues, "array<long>"))
-        unexplained = toxic_texts.filter(~explained)
-    return cues
+        explained_size = reached
+    return cues.select("name", "word")
 
 
-def mark_cue_spans(labelled: DataFrame, max_cues: int = MAX_CUES) -> DataFrame:
+def mark_cue_spans(labelled: DataFrame) -> DataFrame:
     """Turn ``text`` and boolean ``toxic`` into ``text`` and the ``spans`` that explain the label.
 
     Cue words are marked in toxic texts. The ordinary words of a much-copied toxic text would also
@@ -153,19 +149,21 @@ def mark_cue_spans(labelled: DataFrame, max_cues: int = MAX_CUES) -> DataFrame:
 
     The search is repeated without the toxic texts that the cues so far explain, until it finds no
     more. Toxic texts are rarer each time, so a few in a small language come to stand out too.
+    Candidates and cues stay in tables, so there may be any number of them.
     """
     labelled = spread(labelled.select(whole_text().alias("text"), "toxic").dropna())
     labelled = materialize(_without_copies(labelled))
-    cues = pd.Index(_find_cues(labelled, max_cues), dtype=np.int64)
+    cues = _find_cues(labelled).groupBy("name").agg(F.collect_set("word").alias("cues"))
 
-    def mark(texts: pa.Array, toxic: pa.Array) -> list[pa.ListArray]:
-        tokens = Tokens.of(texts)
-        is_cue = np.any([cues.get_indexer(row) >= 0 for row in tokens.features[IDENTITY]], axis=0)
-        in_toxic_text = toxic.to_numpy(zero_copy_only=False)[tokens.text_no]
-        return [tokens.spans(*tokens.runs(is_cue & in_toxic_text))]
+    def mark(texts: pa.Array, own_cues: pa.ListArray) -> list[pa.ListArray]:
+        tokens, known = Tokens.of(texts), pd.Index(own_cues.flatten().unique(), dtype=np.int64)
+        is_cue = np.any([known.get_indexer(row) >= 0 for row in tokens.features[IDENTITY]], axis=0)
+        has_cues = own_cues.is_valid().to_numpy(zero_copy_only=False)[tokens.text_no]
+        return [tokens.spans(*tokens.runs(is_cue & has_cues))]
 
     added = "spans array<struct<start int, end int>>"
-    return materialize(map_texts(labelled, mark, added, ["text"], [whole_text(), "toxic"]))
+    cued = labelled.join(materialize(cues), "name", "left")
+    return materialize(map_texts(cued, mark, added, ["text"], [whole_text(), "cues"]))
 
 
 @dataclass(frozen=True)

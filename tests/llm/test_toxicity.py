@@ -4,15 +4,17 @@ The insults here are made up for the tests.
 """
 
 import os
-from itertools import product
+from itertools import groupby, product
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 
 from furrow.llm.crf import fit_chain, pair_marginals
 from furrow.llm.queries import read_table, toxicity_scores
+from furrow.llm.tokens import Tokens
 from furrow.llm.toxicity import fit_tagger, mark_cue_spans, sample_labelled, tag_toxic_spans
 from tests.llm.corpus import odd_documents, prose
 
@@ -128,3 +130,28 @@ def test_one_doubtful_word_is_not_enough_but_one_plain_insult_is(frame):
     long = f"{prose(93, 20_000)} gzorp"
     texts = [sprinkled(91, "quibbix"), sprinkled(92, *["quibbix"] * 4), long]
     assert flagged(frame, fitted(frame, rows), texts) == [False, True, True]
+
+
+def test_scores_match_enumerating_every_tagging(frame, tagger):
+    texts = ["bare gzorp mi qwazzy to", "gzorp vlugwit", "bare mito ko", "gzorpa ko", "ko"]
+    weights = dict(zip(tagger.features, tagger.weights))
+    found = tag_toxic_spans(frame("doc_id long, text string", enumerate(texts)), tagger).collect()
+    for doc_id, score, _ in found:
+        features = Tokens.of(pa.array([texts[doc_id]])).features.T
+        scores = [sum(weights.get(feature, 0.0) for feature in token) for token in features]
+        chances = enumerated(np.array([*scores, -500.0]), tagger.transitions)[:, 1, :-1].sum(axis=0)
+        odds = np.log(chances.clip(1e-12) / (1 - chances).clip(1e-12))
+        spans = [max(run) for toxic, run in groupby(odds, lambda odd: odd >= 0) if toxic]
+        evidence = sum(spans) if spans else odds.max()
+        assert score == pytest.approx(1 / (1 + np.exp(tagger.threshold - evidence)), abs=1e-6)
+
+
+def test_no_number_of_cues_is_too_many(frame):
+    letters = np.random.default_rng(0).choice(list("gjqvwxzy"), (26_000, 9))
+    words = sorted({"".join(row) for row in letters})
+    shuffled = (np.random.default_rng(n).permutation(words) for n in range(10))
+    toxic = [(" ".join(order), True) for order in shuffled]
+    clean = [(sign * 2_000_000, False) for sign in "-+*/=<>|"]
+    marked = mark_cue_spans(frame("text string, toxic boolean", toxic + clean))
+    covered = marked.selectExpr("aggregate(spans, 0, (sum, s) -> sum + s.end - s.start)").collect()
+    assert sorted(covered) == [(0,)] * 8 + [(len(toxic[0][0]),)] * 10
