@@ -60,6 +60,17 @@ _CHANGE_ODDS, _STAY_ODDS = 1.3, 0.7
 # Those odds weigh as much as seeing a letter this many times in the text around a token.
 _PRIOR_LETTERS = 10
 
+# In names and identifiers, roughly how often a small letter, a capital, a digit or a separator
+# follows each of those, or follows two capitals.
+_SMALL, _CAPITAL, _DIGIT, _SEPARATOR, _CAPITALS = range(5)
+_CLASS_STEPS = (
+    (0.80, 0.12, 0.03, 0.05),
+    (0.75, 0.19, 0.03, 0.03),
+    (0.12, 0.23, 0.50, 0.15),
+    (0.45, 0.40, 0.10, 0.05),
+    (0.15, 0.75, 0.04, 0.06),
+)
+
 
 def letter_pairs(text: str, longest: int) -> Counter:
     """How often each pair of letters, and its first letter, occurs in a text's shorter words."""
@@ -67,11 +78,16 @@ def letter_pairs(text: str, longest: int) -> Counter:
     return Counter(seen for word in words for a, b in pairwise(word) for seen in (a, a + b))
 
 
+def _letter_odds(before: str, letter: str) -> float:
+    stays = (before in _VOWELS) == (letter in _VOWELS)
+    return _LETTER_ODDS[letter] * (_STAY_ODDS if stays else _CHANGE_ODDS)
+
+
 def _spelled_like(letters: str, pairs: Counter) -> bool:
     """Whether lower-case letters are likelier as writing with these pairs than as random draws."""
     evidence = math.log(_LETTER_ODDS[letters[0]])
     for a, b in pairwise(letters):
-        usual = _LETTER_ODDS[b] * (_STAY_ODDS if (a in _VOWELS) == (b in _VOWELS) else _CHANGE_ODDS)
+        usual = _letter_odds(a, b)
         odds = (26 * pairs[a + b] + _PRIOR_LETTERS * usual) / (pairs[a] + _PRIOR_LETTERS)
         evidence += math.log(odds)
     return evidence > 0
@@ -84,15 +100,34 @@ def _is_written(token: str, context: Callable[[], Counter]) -> bool:
     return bool(_WRITTEN.fullmatch(token))
 
 
+def _reads_as_name(token: str, alphabet_size: int) -> bool:
+    """Whether a token is likelier as a name in mixed case than as draws from its alphabet."""
+    evidence, state = 0.0, _SEPARATOR
+    for before, sign in pairwise(f"-{token}"):
+        if sign.isalpha():
+            kind = _CAPITAL if sign.isupper() else _SMALL
+            goes_on = before.isupper() or (before.islower() and kind == _SMALL)
+            letters = before.lower(), sign.lower()
+            chance = (_letter_odds(*letters) if goes_on else _LETTER_ODDS[letters[1]]) / 26
+        else:
+            kind, chance = (_DIGIT, 1 / 10) if sign.isdigit() else (_SEPARATOR, 1 / 2)
+        evidence += math.log(_CLASS_STEPS[state][kind] * chance * alphabet_size)
+        state = _CAPITALS if kind == _CAPITAL and before.isupper() else kind
+    return evidence > 0
+
+
 def infer_encoding(token: str, context: Callable[[], Counter] = Counter) -> Encoding | None:
-    """The smallest alphabet that holds the token, unless the token is only words and numbers.
+    """The smallest alphabet that holds the token, unless the token is words, numbers or a name.
 
     ``context`` gives the :func:`letter_pairs` of the text around it, and is called only in doubt.
     """
     if _is_written(token, context):
         return None
     used = set(token)
-    return next((encoding for encoding in ENCODINGS if used.issubset(encoding.alphabet)), None)
+    encoding = next((encoding for encoding in ENCODINGS if used.issubset(encoding.alphabet)), None)
+    if encoding and encoding.name != "base26" and _reads_as_name(token, len(encoding.alphabet)):
+        return None
+    return encoding
 
 
 def chi_squared_tail(statistic: float, freedom: float) -> float:

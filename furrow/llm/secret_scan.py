@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import cache, partial
 from typing import NamedTuple
 
@@ -26,7 +27,6 @@ from furrow.llm.columns import ID, packed
 from furrow.llm.randomness import infer_encoding, letter_pairs, randomness_p_value
 
 FALSE_DISCOVERY_RATE = 0.01
-MIN_TOKEN_CHARS = 16
 
 # Each known kind's pattern, whose one group is the secret, and the secret's least length.
 _KNOWN = {
@@ -40,10 +40,8 @@ _KNOWN = {
 }
 KNOWN_KINDS = tuple(_KNOWN)
 
-_TOKEN = rf"([A-Za-z0-9+/_-]{{{MIN_TOKEN_CHARS},}})={{0,2}}"
-# The segments of a path, and runs without any separator.
-_TOKEN_PARTS = [re.compile(rf"[A-Za-z0-9{own}]{{{MIN_TOKEN_CHARS},}}") for own in ("_-", "")]
-_ANY_SIGN = "|".join([_TOKEN, *(pattern for pattern, _ in _KNOWN.values())])
+# Two signs in a row that no word in one case has.
+_MIXED = "[A-Za-z][0-9+/_-]|[0-9+/_-][A-Za-z]|[a-z][A-Z]|[A-Z]{2}[a-z]"
 
 # P-values are rounded up to a grid with this many levels per halving, which ends at 2 ** -64.
 _LEVELS_PER_BIT = 8
@@ -51,6 +49,22 @@ _LEVELS_PER_BIT = 8
 Cutoffs = Mapping[tuple[str, int], int]
 
 
+@dataclass(frozen=True)
+class TokenLengths:
+    """From how many characters a token is tested: any, and one of letters in a single case.
+
+    The shorter a token, the less a test can tell a key from a word. Lower these to catch shorter
+    keys at the price of more false alarms.
+    """
+
+    mixed: int = 12
+    one_case: int = 16
+
+    def __post_init__(self) -> None:
+        if not 2 <= self.mixed <= self.one_case:
+            raise ValueError("a token needs two characters, and one in a single case no fewer")
+
+
 class _Span(NamedTuple):
     kind: str
     start: int
@@ -65,26 +79,33 @@ class _Candidate(NamedTuple):
     end: int
 
 
-def _tested(token: str, start: int, end: int, context: Callable) -> Iterator[_Candidate]:
-    if encoding := infer_encoding(token, context):
-        bits = -math.log2(max(randomness_p_value(token, encoding), 2**-64))
-        level = int(_LEVELS_PER_BIT * bits)
-        yield _Candidate(encoding.name, len(token).bit_length(), level, start, end)
+def _candidates(text: str, lengths: TokenLengths) -> Iterator[_Candidate]:
+    """Each long token, and then its long parts, since a key may follow a prefix or a path."""
+    context = cache(partial(letter_pairs, text, lengths.one_case - 1))
 
+    def tested(token: str, start: int, end: int) -> Iterator[_Candidate]:
+        in_one_case = token.isalpha() and (token.islower() or token.isupper())
+        if len(token) >= lengths.one_case or not in_one_case:
+            if encoding := infer_encoding(token, context):
+                bits = -math.log2(max(randomness_p_value(token, encoding), 2**-64))
+                level = int(_LEVELS_PER_BIT * bits)
+                yield _Candidate(encoding.name, len(token).bit_length(), level, start, end)
 
-def _candidates(text: str) -> Iterator[_Candidate]:
-    """Each long token, and then its long parts, since a key may follow a prefix or a path."""
-    context = cache(partial(letter_pairs, text, MIN_TOKEN_CHARS - 1))
-    for token in re.finditer(_TOKEN, text):
-        yield from _tested(token[1], *token.span(), context)
+    def run_of(signs: str) -> str:
+        return f"([A-Za-z0-9{signs}]{{{lengths.mixed},}})"
+
+    for token in re.finditer(run_of("+/_-") + "={0,2}", text):
+        yield from tested(token[1], *token.span())
         if not token[1].isalnum():
-            parts = (m.span() for part in _TOKEN_PARTS for m in part.finditer(text, *token.span()))
+            # The segments of a path, and runs without any separator.
+            patterns = (re.compile(run_of(signs)) for signs in ("_-", ""))
+            parts = (m.span() for part in patterns for m in part.finditer(text, *token.span()))
             for start, end in dict.fromkeys(parts):
                 if (start, end) != token.span(1):
-                    yield from _tested(text[start:end], start, end, context)
+                    yield from tested(text[start:end], start, end)
 
 
-def _spans(text: str, cutoffs: Cutoffs) -> list[_Span]:
+def _spans(text: str, lengths: TokenLengths, cutoffs: Cutoffs) -> list[_Span]:
     spans = [
         _Span(kind, *match.span(1))
         for kind, (pattern, least) in _KNOWN.items()
@@ -94,39 +115,50 @@ def _spans(text: str, cutoffs: Cutoffs) -> list[_Span]:
     found = bytearray(len(text))
     for _, start, end in spans:
         found[start:end] = b"\1" * (end - start)
-    for encoding, length_class, level, start, end in _candidates(text):
+    for encoding, length_class, level, start, end in _candidates(text, lengths):
         if level < cutoffs.get((encoding, length_class), math.inf) and 0 in found[start:end]:
             spans.append(_Span(f"random_{encoding}", start, end))
             found[start:end] = b"\1" * (end - start)
     return sorted(spans, key=lambda span: span.start)
 
 
-def _redacted(text: str, cutoffs: Cutoffs, mask: str) -> str | None:
+def _redacted(text: str, lengths: TokenLengths, cutoffs: Cutoffs, mask: str) -> str | None:
     pieces, done = [], 0
-    for _, start, end in _spans(text, cutoffs):
+    for _, start, end in _spans(text, lengths, cutoffs):
         if start >= done:
             pieces += [text[done:start], mask]
         done = max(done, end)
     return "".join([*pieces, text[done:]]) if pieces else None
 
 
-def _on_suspects(texts: pa.Array, examine: Callable[[str], object], otherwise: object) -> list:
+def _on_suspects(examine: Callable, lengths: TokenLengths, otherwise: object) -> Callable:
     """Examine the texts in which any pattern occurs; one pass of an automaton clears the rest."""
-    suspect = pc.match_substring_regex(texts, _ANY_SIGN).to_pylist()
-    return [[examine(text.as_py()) if hit else otherwise for text, hit in zip(texts, suspect)]]
+    known = (pattern for pattern, _ in _KNOWN.values())
+    any_sign = "|".join([f"[A-Za-z]{{{lengths.one_case}}}", _MIXED, *known])
+
+    def compute(texts: pa.Array) -> list[list]:
+        suspects = zip(texts, pc.match_substring_regex(texts, any_sign).to_pylist())
+        return [[examine(text.as_py(), lengths) if hit else otherwise for text, hit in suspects]]
 
+    return compute
 
-def learn_cutoffs(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> Cutoffs:
+
+def learn_cutoffs(
+    docs: DataFrame,
+    false_discovery_rate: float = FALSE_DISCOVERY_RATE,
+    lengths: TokenLengths = TokenLengths(),
+) -> Cutoffs:
     """Per encoding and length class, the level of evidence from which a token counts as orderly.
 
     A token counts once however often it is copied. There are at most 32 length classes.
     """
 
-    def evidence(text: str) -> list[tuple]:
-        return [(*c[:3], xxh64_digest(text[c.start : c.end].encode())) for c in _candidates(text)]
+    def evidence(text: str, lengths: TokenLengths) -> list[tuple]:
+        found = _candidates(text, lengths)
+        return [(*c[:3], xxh64_digest(text[c.start : c.end].encode())) for c in found]
 
     added = "tokens array<struct<encoding string, length_class int, level int, digest binary>>"
-    tokens = map_texts(docs, partial(_on_suspects, examine=evidence, otherwise=[]), added, [])
+    tokens = map_texts(docs, _on_suspects(evidence, lengths, []), added, [])
     stratum = ["encoding", "length_class"]
     levels = tokens.select(F.inline("tokens")).distinct().groupBy(*stratum, "level").count()
     peers = Window.partitionBy(*stratum)
@@ -138,7 +170,10 @@ def learn_cutoffs(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY
 
 
 def find_secrets(
-    docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE, carry: Sequence[str] = ID
+    docs: DataFrame,
+    false_discovery_rate: float = FALSE_DISCOVERY_RATE,
+    carry: Sequence[str] = ID,
+    lengths: TokenLengths = TokenLengths(),
 ) -> DataFrame:
     """Per row, the ``secrets`` in its whole ``text``: ``kind``, ``start`` and exclusive ``end``.
 
@@ -147,9 +182,9 @@ def find_secrets(
     unless other spans cover it. Null and empty texts have no secrets, and each repeated row is
     reported. The texts are read twice and never shuffled.
     """
-    examine = partial(_spans, cutoffs=learn_cutoffs(docs, false_discovery_rate))
+    examine = partial(_spans, cutoffs=learn_cutoffs(docs, false_discovery_rate, lengths))
     added = "secrets array<struct<kind string, start int, end int>>"
-    return map_texts(docs, partial(_on_suspects, examine=examine, otherwise=[]), added, carry)
+    return map_texts(docs, _on_suspects(examine, lengths, []), added, carry)
 
 
 def redact_secrets(
@@ -157,14 +192,15 @@ def redact_secrets(
     false_discovery_rate: float = FALSE_DISCOVERY_RATE,
     mask: str = "[SECRET]",
     length_col: str | None = None,
+    lengths: TokenLengths = TokenLengths(),
 ) -> DataFrame:
     """All rows and columns, with each secret in ``text`` replaced by the mask.
 
     Overlapping secrets share one mask. If the table has ``length_col``, it gets the length of each
     changed text. Rows without secrets stay as they are, null texts included.
     """
-    examine = partial(_redacted, cutoffs=learn_cutoffs(docs, false_discovery_rate), mask=mask)
-    redact = partial(_on_suspects, examine=examine, otherwise=None)
+    cutoffs = learn_cutoffs(docs, false_discovery_rate, lengths)
+    redact = _on_suspects(partial(_redacted, cutoffs=cutoffs, mask=mask), lengths, None)
     rows = map_texts(packed(docs, "text"), redact, "redacted string", ["row"])
     changed = F.col("row").withField("text", F.col("redacted"))
     if length_col in docs.columns:

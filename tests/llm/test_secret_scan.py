@@ -3,17 +3,27 @@
 All keys and passwords here are made up for the tests.
 """
 
+import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import product
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pytest
+from pyspark import errors, ml, sql
 
 from furrow.llm.queries import secret_findings
-from furrow.llm.randomness import ENCODINGS, infer_encoding, randomness_p_value
-from furrow.llm.secret_scan import find_secrets, learn_cutoffs, redact_secrets
+from furrow.llm.randomness import (
+    ENCODINGS,
+    infer_encoding,
+    randomness_p_value,
+    runs,
+    serial_correlation,
+    symbol_uniformity,
+)
+from furrow.llm.secret_scan import TokenLengths, find_secrets, learn_cutoffs, redact_secrets
 from tests.llm.corpus import DOCUMENTS, document, odd_documents, sha256
 
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
@@ -100,6 +110,56 @@ def test_short_keys_keys_of_letters_and_keys_in_paths_are_masked(frame):
     assert right[words] == 1 and all(right[masked] >= 90 for masked, _ in cases)
 
 
+def test_keys_are_found_from_the_chosen_length_on(frame):
+    draw = random.Random(4)
+    keys = [(n, random_token(draw, ascii_letters + digits, n)) for n in (11, 12, 15, 16) * 100]
+    for lengths in TokenLengths(), TokenLengths(mixed=11), TokenLengths(mixed=16):
+        found = find_secrets(frame("doc_id long, text string", keys), lengths=lengths).collect()
+        hits = Counter(row.doc_id for row in found if row.secrets)
+        assert min(hits) == lengths.mixed and min(hits.values()) >= 90
+
+
+def test_names_in_mixed_case_are_left_alone(frame):
+    owners = [errors, ml.feature, sql.types, sql.DataFrame, sql.Catalog, ml.feature.Word2Vec]
+    names = {name for owner in owners for name in dir(owner) if len(name) >= 12}
+    brands = ["McDonald-Douglas", "iPhone12-Pro-Max", "MacBookPro2021", "utf8EncodedString"]
+    docs = frame("doc_id string, text string", [(name, name) for name in [*names, *brands]])
+    masked = {row.doc_id for row in find_secrets(docs).collect() if row.secrets}
+    assert len(names) > 150 and len(masked) <= len(names) / 100 and not masked & set(brands)
+
+
+def test_statistics_match_all_tokens_of_a_small_alphabet():
+    tokens, shares = np.array(list(product(range(4), repeat=7))), np.array([0.25, 0.75])
+    classes = tokens.clip(max=1)
+    changes = np.count_nonzero(np.diff(classes), axis=1)
+    products = ((tokens[:, 1:] - 1.5) * (tokens[:, :-1] - 1.5)).sum(axis=1)
+    squares = sum(np.square((tokens == symbol).sum(axis=1)) for symbol in range(4))
+    for at in range(0, len(tokens), 97):
+        tested = (runs(classes[at], shares), changes), (serial_correlation(tokens[at], 4), products)
+        for p_value, values in tested:
+            z = abs(values[at] - values.mean()) / values.std()
+            assert p_value == pytest.approx(math.erfc(z / math.sqrt(2)))
+        above, from_here = (squares > squares[at]).mean(), (squares >= squares[at]).mean()
+        assert above - 0.02 < symbol_uniformity(tokens[at], 4) < from_here + 0.02
+
+
+def test_cutoffs_match_the_step_up_procedure(frame):
+    draw, strata = random.Random(5), defaultdict(list)
+    alphabets = ["0123456789abcdef", "012345abc", "0a", "zqxjkZQXJK019", ascii_letters + digits]
+    tokens = {random_token(draw, draw.choice(alphabets), draw.randint(16, 70)) for _ in range(900)}
+    for token in tokens:
+        if encoding := infer_encoding(token):
+            level = int(-8 * math.log2(max(randomness_p_value(token, encoding), 2**-64)))
+            strata[encoding.name, len(token).bit_length()].append(level)
+    expected = {
+        stratum: level
+        for stratum, levels in strata.items()
+        for rank, level in enumerate(sorted(levels, reverse=True), 1)
+        if 2 ** (-level / 8) <= 0.01 * rank / len(levels)
+    }
+    assert learn_cutoffs(frame("text string", zip(tokens))) == expected and len(expected) > 3
+
+
 def test_copies_of_a_token_do_not_move_the_cutoffs(frame):
     once = frame("text string", [(token,) for token in ORDERLY])
     flooded = once.union(frame("text string", [(ORDERLY[1],)] * 500))
