@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,7 +36,8 @@ _COUNTED_CHARACTERS = {
 class Signal:
     """The ratio of two counts. High values are suspect, and low ones too if it is two-sided.
 
-    ``sample`` is the count that says how many observations the ratio rests on.
+    ``sample`` is the count that says how many observations the ratio rests on. What is counted
+    tends to come ``burst`` observations at a time, as digits do in a number or capitals in a title.
     """
 
     name: str
@@ -44,6 +45,7 @@ class Signal:
     per: str
     two_sided: bool = False
     sample: str = "n_words"
+    burst: float = 1.0
 
     def value(self) -> Column:
         """The signal, from the struct column ``counts``."""
@@ -52,9 +54,9 @@ class Signal:
 
 SIGNALS = (
     Signal("word_length", "word_chars", "n_words", two_sided=True),
-    Signal("symbols", "n_symbols", "n_words"),
-    Signal("non_letters", "n_non_letters", "word_chars"),
-    Signal("capitals", "n_capitals", "word_chars"),
+    Signal("symbols", "n_symbols", "n_words", burst=4.0),
+    Signal("non_letters", "n_non_letters", "word_chars", burst=4.0),
+    Signal("capitals", "n_capitals", "word_chars", burst=4.0),
     Signal("echoes", "n_echoes", "n_words"),
     Signal("duplicate_lines", "n_dup_lines", "n_lines", sample="n_lines"),
 )
@@ -64,9 +66,9 @@ SIGNALS = (
 class QualityRules:
     """The base rules, and how fences are drawn.
 
-    A fence lies ``reach`` spreads beyond its quartile. A group of under ``min_group`` documents
-    borrows the merged sketch of the next wider group. Ratios of short texts are noisy, so a text is
-    judged as if ``prior_words`` words typical of its group were added to it.
+    A fence lies ``reach`` spreads beyond its quartile. A group's quartiles are blended with those
+    of the next wider group, which weigh as much as ``prior_docs`` documents of its own. Ratios of
+    short texts are noisy, so a text is judged as if ``prior_words`` typical words were added to it.
     """
 
     min_words: int = 10
@@ -74,7 +76,7 @@ class QualityRules:
     max_repeat_percent: int = 20
     signals: Sequence[Signal] = SIGNALS
     reach: float = 3.0
-    min_group: int = 50
+    prior_docs: float = 5.0
     prior_words: int = 20
 
     def __post_init__(self) -> None:
@@ -149,6 +151,16 @@ def _base_failed(rules: QualityRules) -> Column:
     return (words < rules.min_words) | (100 * repeated > rules.max_repeat_percent * words)
 
 
+def _blended(levels: Column, names: Iterable[str], prior_docs: float) -> Column:
+    """Going from the widest pool to the narrowest, move towards each by how much it has seen."""
+
+    def move(wider: Column, own: Column) -> Column:
+        trust = own["n"] / (own["n"] + prior_docs)
+        return F.struct(*((wider[q] + trust * (own[q] - wider[q])).alias(q) for q in names))
+
+    return F.aggregate(levels, F.struct(*(levels[0][name].alias(name) for name in names)), move)
+
+
 def _learn_fences(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """Per ``peers`` group, its ``members`` and, as ``fences``, a map of each signal's quartiles."""
     # By Laplace's rule, what a text does not show at all may still occur at this rate.
@@ -163,32 +175,33 @@ def _learn_fences(measured: DataFrame, rules: QualityRules) -> DataFrame:
     key = ["pool", "signal"]
     quartiles = read_quantiles(merge_sketches(sketches, key), key, ranks)
 
-    fence = F.struct(*ranks)
-    trusted = (
-        quartiles.filter((F.col("n") >= rules.min_group) | (F.size("pool") == 0))
-        .groupBy("pool")
-        .agg(F.map_from_entries(F.collect_list(F.struct("signal", fence))).alias("fences"))
-    )
+    levels = F.sort_array(F.collect_list(F.struct(F.size("pool"), "n", *ranks)))
+    fence = F.struct("signal", _blended(F.col("levels"), ranks, rules.prior_docs))
     groups = measured.groupBy("peers").agg(F.count("*").alias("members"))
     return (
         groups.withColumn("pool", pools)
-        .join(trusted, "pool")
+        .join(quartiles, "pool")
+        .groupBy("peers", "members", "signal")
+        .agg(levels.alias("levels"))
         .groupBy("peers", "members")
-        .agg(F.max_by("fences", F.size("pool")).alias("fences"))
+        .agg(F.map_from_entries(F.collect_list(fence)).alias("fences"))
     )
 
 
 def _spread(signal: Signal, fence: Column, rules: QualityRules) -> Column:
     """The group's interquartile range, or the sampling error at its upper quartile if that is more.
 
-    The error is that of a Poisson rate in the shortest text that the base rules admit. The rate
-    is at least what the group's shorter texts could hide, and once in the text at hand. Without
-    that, a group in which most documents have no symbol at all would lose every document that has
-    one. Ranks beyond the quartiles are not used, because a little junk would already move them.
+    The error is that of a Poisson rate in a text of this length, so the longer a text, the more it
+    is held to the group's own spread. Neither rate nor spread is taken to be less than what the
+    group's shorter texts could hide. Without that, a group in which most documents have no symbol
+    would lose every document that has one. Ranks beyond the quartiles are not used, because a
+    little junk would already move them.
     """
     unseen = F.col("fences")[f"unseen_in_{signal.sample}"]["upper"]
-    rate = F.greatest(fence["upper"], unseen, F.try_divide(F.lit(1), f"counts.{signal.sample}"))
-    return F.greatest(fence["upper"] - fence["lower"], F.sqrt(rate / max(rules.min_words, 1)))
+    sample = F.col("counts")[signal.sample]
+    rate = F.greatest(fence["upper"], unseen, F.try_divide(F.lit(1), sample))
+    error = F.sqrt(signal.burst * rate / F.greatest(sample, F.lit(max(rules.min_words, 1))))
+    return F.greatest(fence["upper"] - fence["lower"], unseen, error)
 
 
 def _broken_rule(signal: Signal, rules: QualityRules) -> Column:

@@ -1,14 +1,17 @@
 """Quality counts against brute force, and fences that follow each group."""
 
+import math
 import random
 import re
-from collections import Counter
+import string
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from furrow.llm.quality import QualityRules, filter_quality, judge_quality
-from furrow.llm.quantiles import GROWTH, build_sketches, merge_sketches, read_quantiles
+from furrow.llm.quantiles import GROWTH, SMALLEST, build_sketches, merge_sketches, read_quantiles
 from furrow.llm.queries import quality_verdicts, read_table
 from tests.llm.corpus import DOCUMENTS, document, odd_documents, prose
 
@@ -26,6 +29,50 @@ def brute_counts(text: str | None, width: int) -> tuple:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def plain_signals(text: str) -> dict[str, tuple]:
+    """Each signal's value, sample size and burst."""
+    n, chars, symbols, repeated_lines, *_ = brute_counts(text, 5)
+    words = re.findall(r"[^ \t-\r]+", text)
+    lines = sum(bool(line.strip(" \t\x0b\x0c\r")) for line in text.split("\n"))
+    return {
+        "word_length": (chars / n, n, 1),
+        "symbols": (symbols / n, n, 4),
+        "non_letters": (sum(c in string.digits + string.punctuation for c in text) / chars, n, 4),
+        "capitals": (sum(map(str.isupper, text)) / chars, n, 4),
+        "echoes": (sum(a == b for a, b in pairwise(words)) / n, n, 1),
+        "duplicate_lines": (repeated_lines / lines, lines, 1),
+    }
+
+
+def plain_broken_rules(docs: list[tuple]) -> dict[int, list[str]]:
+    """The fences that each document breaks, if it passes the base rules."""
+    usable = [(doc, plain_signals(doc[1])) for doc in docs if not brute_counts(doc[1], 5)[-1]]
+    pools = defaultdict(list)
+    for doc, signals in usable:
+        for name, (value, sample, _) in signals.items():
+            for depth in range(3):
+                pools[name, doc[2 : 2 + depth]].append((value, 1 / (sample + 2)))
+    quartiles = {}
+    for pool, values in pools.items():
+        exact = np.quantile(values, [0.25, 0.5, 0.75], axis=0, method="inverted_cdf")
+        quartiles[pool] = GROWTH ** np.ceil(np.log(exact.clip(SMALLEST)) / math.log(GROWTH))
+
+    def breaks(doc: tuple, words: int, name: str, value: float, sample: int, burst: int) -> bool:
+        fence = quartiles[name, ()]
+        for pool in (name, doc[2:3]), (name, doc[2:4]):
+            fence = fence + len(pools[pool]) / (len(pools[pool]) + 5) * (quartiles[pool] - fence)
+        (lower, median, upper), unseen = fence[:, 0], fence[2, 1]
+        error = math.sqrt(burst * max(upper, unseen, 1 / sample) / max(sample, 10))
+        margin = 3 * max(upper - lower, error)
+        value = median + words / (words + 20) * (value - median)
+        return value > upper + margin or (name == "word_length" and value < lower - margin)
+
+    return {
+        doc[0]: [name for name in found if breaks(doc, found["echoes"][1], name, *found[name])]
+        for doc, found in usable
+    }
+
+
 @pytest.mark.parametrize("width", [2, 5])
 def test_counts_match_brute_force(frame, width):
     draw = random.Random(width)
@@ -64,11 +111,26 @@ def test_the_same_text_is_judged_by_its_own_source(frame):
         document(1005, " ".join(f"{word} {word} {word}" for word in prose(1).split())),
     ]
     judged = judge_quality(frame(DOCUMENTS, docs)).filter("NOT kept").collect()
-    # The bars are also a sixth of the characters, where the prose has no punctuation at all.
-    barred = ["symbols", "non_letters"]
-    assert {row.doc_id: row.broken_rules for row in judged} == {
-        1001: barred, 1002: barred, 1003: barred, 1004: ["capitals"], 1005: ["echoes"],
-    }
+    broken = {row.doc_id: row.broken_rules for row in judged}
+    assert broken == {n: rules for n, rules in plain_broken_rules(docs).items() if rules}
+    assert (broken.pop(1004), broken.pop(1005)) == (["capitals"], ["echoes"])
+    assert broken.keys() == {1001, 1002, 1003} and all("symbols" in b for b in broken.values())
+
+
+def test_a_source_earns_its_own_fences_gradually(frame):
+    docs = [document(n, prose(n)) for n in range(900)]
+    for size in (1, 20, 49, 50):
+        barred = (prose(n).replace(" ", " | ") for n in range(size))
+        docs += [document(-1, text, source=f"{size}") for text in barred]
+    judged = judge_quality(frame(DOCUMENTS, docs), carry=["source"]).filter("kept").collect()
+    assert Counter(row.source for row in judged) == {"web": 900, "20": 20, "49": 49, "50": 50}
+
+
+def test_verdicts_match_plain_python(spark, sample_dir):
+    broken = plain_broken_rules(read_table(spark, sample_dir).collect())
+    verdicts = quality_verdicts(spark, sample_dir).collect()
+    assert {row.doc_id for row in verdicts if row.kept} == {n for n in broken if not broken[n]}
+    assert any(broken.values())
 
 
 def test_mild_junk_is_rejected_only_where_its_group_is_far_from_it(frame):
