@@ -1,13 +1,16 @@
 """Shards follow their weights, and a change of the tree moves only the rows that it must."""
 
+import math
+import zlib
 from collections import Counter
 from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
-from furrow.llm.queries import shard_assignments
+from furrow.llm.queries import read_table, shard_assignments
 from furrow.llm.sharding import Place, assign_shards, place_of, regular_tree
 from tests.llm.corpus import odd_documents
 
@@ -65,3 +68,39 @@ def test_odd_rows_keep_their_columns(odd_docs, no_docs):
 def test_an_unusable_tree_is_refused(spark, tree):
     with pytest.raises(ValueError):
         place_of("id", tree)
+
+
+def plain_shard(key: int, tree: list[Place]) -> int:
+    """The shard in service that is earliest, when each node passes its time to its first child."""
+    seed = xxh64_intdigest(key.to_bytes(8, "little", signed=True), 42)
+
+    def arrivals(places: list[Place], levels: list[str], name: str, time: float) -> list[tuple]:
+        if not levels:
+            return [(time, place.shard) for place in places if not place.vacant]
+        children, draws = {}, {}
+        for place in places:
+            children.setdefault(f"{name}/{getattr(place, levels[0])}", []).append(place)
+        for child, members in children.items():
+            uniform = ((xxh64_intdigest(child.encode(), seed) >> 12) + 0.5) / 2**52
+            draws[child] = -math.log(uniform) / sum(place.weight for place in members)
+        start = time - min(draws.values())
+        below = (arrivals(children[c], levels[1:], c, start + draws[c]) for c in children)
+        return sum(below, [])
+
+    return min(arrivals(tree, ["region", "rack", "shard"], "", 0.0))[1]
+
+
+def test_places_match_a_plain_descent_of_an_uneven_tree(spark):
+    tree = [Place(n % 3, n % 5, n, 1 + n % 4, vacant=n % 7 == 0) for n in range(24)]
+    (shards,) = shards_under(spark, tree)
+    assert shards[:1500].tolist() == [plain_shard(key, tree) for key in range(1500)]
+
+
+def test_the_report_matches_plain_python(spark, sample_dir):
+    filled, expected = Counter(), []
+    for doc_id, text in sorted(read_table(spark, sample_dir)["doc_id", "text"].collect()):
+        shard, grown = (plain_shard(doc_id, regular_tree(shards)) for shards in (8, 9))
+        size, crc = len(text.encode()) + 1, zlib.crc32(text.encode())
+        expected.append((doc_id, size, crc, "key", shard, filled[shard], grown))
+        filled[shard] += 1
+    assert sorted(row[:7] for row in shard_assignments(spark, sample_dir).collect()) == expected

@@ -1,5 +1,8 @@
 """Closed syncmers against their definition, and positional matching on known edits."""
 
+import random
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,3 +55,21 @@ def test_equal_texts_and_only_those_have_equal_fingerprints(odd_docs, no_docs):
     assert len(found) == len(odd_documents()) and all(row.anchors for row in found)
     assert len(pairs) == len({text for text, _ in pairs}) == len({name for _, name in pairs})
     assert fingerprint_documents(no_docs).collect() == []
+
+
+def test_likeness_matches_pairing_the_anchors_by_their_text():
+    def numbered(text: str) -> dict[tuple, int]:
+        seen, places = Counter(), {}
+        for offset in Syncmers().anchors(text).offsets.tolist():
+            seen[run := text[offset : offset + 16]] += 1
+            places[run, seen[run]] = offset
+        return places
+
+    draw, passages = random.Random(0), [prose(n, 2 + n) for n in range(9)]
+    for _ in range(100):
+        texts = [" ".join(draw.choices(passages, k=8)) for _ in range(2)]
+        ours, theirs = map(numbered, texts)
+        shifts = [None, *(theirs[run] - ours[run] for run in ours if run in theirs), None]
+        shared = sum(b in (0, a, c) for a, b, c in zip(shifts, shifts[1:], shifts[2:]))
+        likeness, _ = match_anchors(*map(Syncmers().anchors, texts))
+        assert likeness == shared / (len(ours) + len(theirs) - shared)
