@@ -13,24 +13,48 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.columns import document_key, packed
-from furrow.llm.timeline import Cohort, Timeline
+from furrow.llm.timeline import Cohort, Timeline, place_blocks
 from furrow.operators.joins import join_salted
-from furrow.operators.ordering import number_rows
+from furrow.operators.ordering import number_rows, running_total
 from furrow.runtime import materialize, materialize_measuring
 
-BLOCK_DOCS = 8
+# Weights are shares of blocks. With one document to a block, they are shares of documents too.
+BLOCK_DOCS = 1
 
 # The weight of each source by name. The key None stands for all other sources, null included.
 Weights = Mapping[str | None, float]
 
 
+@dataclass(frozen=True)
+class Levelling:
+    """Weights that follow the sources' sizes, except that dominant sources are cut to one level.
+
+    The level is never below ``dominant_share`` of the corpus, and never so low that more than
+    ``max_surplus`` of the corpus is left out, however many small sources there are.
+    """
+
+    dominant_share: float = 0.25
+    max_surplus: float = 0.05
+
+    def level(self, sizes: Mapping[int, int]) -> int:
+        """The most blocks that a source is weighted for, given how many sources have each size."""
+        whole = sum(size * sources for size, sources in sizes.items())
+        level, above, held = self.dominant_share * whole, 0, 0
+        for size in sorted(sizes, reverse=True):
+            above, held = above + sizes[size], held + size * sizes[size]
+            level = max(level, (held - self.max_surplus * whole) / above)
+        return max(math.ceil(level), 1)
+
+
 def whole_shares(weights: Sequence[float]) -> list[int]:
     """The smallest whole numbers in exactly the weights' proportion."""
     exact = [Fraction(str(weight)) for weight in weights]
@@ -42,25 +66,28 @@ def whole_shares(weights: Sequence[float]) -> list[int]:
     return [int(part * period) for part in parts]
 
 
-def _key() -> Column:
+def _distinct_keys(docs: DataFrame) -> tuple[Column, DataFrame]:
+    """What identifies a document, and a table of all. Texts are read only if ids do not suffice."""
     source = F.col("source").cast("string").alias("source")
-    return F.struct(source, document_key().alias("document")).alias("key")
+    key = F.struct(source, F.struct("doc_id").alias("document")).alias("key")
+    keys, most = materialize_measuring(docs.groupBy(key).count(), F.max("count"))
+    if most in (None, 1):
+        return key, keys.select("key")
+    key = F.struct(source, document_key().alias("document")).alias("key")
+    return key, materialize(docs.select(key).distinct())
 
 
-def _tempered_cohorts(sources: DataFrame, exponent: float) -> tuple[DataFrame, dict[int, Cohort]]:
-    """A cohort per size. Sources of at most average size are used up, and larger ones damped."""
+def _levelled_cohorts(sources: DataFrame, rule: Levelling) -> tuple[DataFrame, dict[int, Cohort]]:
+    """A cohort per size, of which ``n`` blocks cannot make more than ``sqrt(2 n)``."""
     sizes = dict(sources.groupBy("n_blocks").count().collect())
-    mean = sum(n * members for n, members in sizes.items()) / max(sum(sizes.values()), 1)
-    cohorts = {
-        n: Cohort(max(1, min(n, round(mean * (n / mean) ** exponent))), n, members)
-        for n, members in sizes.items()
-    }
+    level = rule.level(sizes)
+    cohorts = {size: Cohort(min(size, level), size, members) for size, members in sizes.items()}
     sized = sources.withColumn("cohort", F.col("n_blocks"))
     return number_rows(sized, ["stream"], ["cohort"], "member"), cohorts
 
 
 def _lookup(docs: DataFrame, **columns: Sequence) -> DataFrame:
-    return F.broadcast(docs.sparkSession.createDataFrame(pa.table(columns)))
+    return docs.sparkSession.createDataFrame(pa.table(columns))
 
 
 def _given_cohorts(sources: DataFrame, weights: Weights) -> tuple[DataFrame, dict[int, Cohort]]:
@@ -68,38 +95,40 @@ def _given_cohorts(sources: DataFrame, weights: Weights) -> tuple[DataFrame, dic
     names = [*sorted(name for name in weights if name is not None), None]
     shares = whole_shares([weights.get(name, 0) for name in names])
     blocks = dict(sources.select("stream.name", "n_blocks").collect())
+    absent = [name for name, share in zip(names, shares) if share and name not in blocks]
+    if absent and blocks:
+        raise ValueError(f"these sources have a weight but no documents: {absent}")
     cohorts = {n: Cohort(shares[n], blocks.get(name, 0)) for n, name in enumerate(names)}
     numbers = _lookup(sources, name=pa.array(names, pa.string()), cohort=range(len(names)))
     members = sources.join(numbers, F.expr("stream.name <=> name")).drop("name")
     return members.withColumn("member", F.lit(1).cast("long")), cohorts
 
 
-def _shuffled(keys: DataFrame, weights: Weights | None, seed: int) -> DataFrame:
+def _shuffled(keys: DataFrame, weights: Weights | Levelling, seed: int) -> DataFrame:
     """The keys numbered by ``stream``, the documents under one weight, and at random within it."""
-    if weights is None:
+    if isinstance(weights, Levelling):
         named = keys.withColumn("name", F.col("key.source"))
     else:
         names = _lookup(keys, name=pa.array(list(weights), pa.string()))
         named = keys.join(names, F.col("key.source") == F.col("name"), "left")
-    drawn = named.withColumn("draw", F.xxhash64("key.document", F.lit(seed)))
+    drawn = named.withColumn("draw", F.xxhash64("key.document.doc_id", F.lit(seed)))
     numbered = number_rows(drawn, ["name", "draw", "key"])
     return numbered.select("key", F.struct("name").alias("stream"), "row_no")
 
 
 def _schedule(
-    docs: DataFrame, weights: Weights | None, exponent: float, block_docs: int, seed: int
+    keys: DataFrame, weights: Weights | Levelling, block_docs: int, seed: int
 ) -> DataFrame:
     if block_docs < 1:
         raise ValueError("a block must hold at least one document")
-    keys = materialize(docs.select(_key()).distinct())
     shuffled = _shuffled(keys, weights, seed)
     sources = materialize(
         shuffled.groupBy("stream")
         .agg(F.count("*").alias("size"), F.min("row_no").alias("first_row"))
         .withColumn("n_blocks", F.expr(f"(size - 1) div {block_docs} + 1"))
     )
-    if weights is None:
-        members, cohorts = _tempered_cohorts(sources, exponent)
+    if isinstance(weights, Levelling):
+        members, cohorts = _levelled_cohorts(sources, weights)
     else:
         members, cohorts = _given_cohorts(sources, weights)
 
@@ -108,13 +137,13 @@ def _schedule(
     if timeline.horizon * block_docs >= 1 << 63:
         raise ValueError("a weight is so small that its positions would not fit in 64 bits")
     facts = _lookup(
-        docs,
+        keys,
         cohort=pa.array(list(cohorts), pa.int64()),
         lacking=pa.array([c.blocks for c in cohorts.values()], pa.int64()),
         weight=pa.array([c.share / timeline.period for c in cohorts.values()], pa.float64()),
     )
     slots, end = materialize_measuring(
-        timeline.slots(docs.sparkSession).join(facts, "cohort").drop("weight"),
+        place_blocks(keys.sparkSession, timeline).join(facts, "cohort").drop("weight"),
         F.expr("min(slot) FILTER (WHERE block = lacking)"),
     )
     blocks = (
@@ -131,40 +160,56 @@ def _schedule(
 
 def schedule_sources(
     docs: DataFrame,
-    weights: Weights | None = None,
-    exponent: float = 0.5,
+    weights: Weights | Levelling = Levelling(),
     block_docs: int = BLOCK_DOCS,
     seed: int = 0,
 ) -> DataFrame:
     """Give each document its source's ``weight``, a ``block`` and a ``position`` in the order.
 
-    Reads ``doc_id``, ``source`` and ``text``. The block's ``slot`` lies from its ``release`` up to
-    its ``deadline``. A document is ``in_mix`` if its slot comes before the first that a source
-    cannot fill; the others are the surplus, in the order in which they would follow. A source's
-    last block may be short. A source of weight zero gets no slots, and one that has weight but no
-    documents ends the mix at its first turn.
+    The block's ``slot`` lies from its ``release`` up to its ``deadline``. A document is ``in_mix``
+    if its slot comes before the first that a source cannot fill; the others are the surplus, in the
+    order in which they would follow. A source's last block may be short. A source of weight zero
+    gets no slots, and one that has a weight but no documents is an error unless the table is empty.
+    Under :class:`Levelling`, every source has its own weight, however small, and so has null.
 
-    Without ``weights``, a source of ``x`` times the average size counts as ``x ** exponent`` times
-    the average if that is less. Every source has its own weight, however small, and so has null.
-
-    Null is an id like any other. Rows equal in id, source and text are one document with one row.
-    Only keys are sorted, in ranges, so a dominant source is spread over all tasks.
+    Reads ``doc_id`` and ``source``, and ``text`` only where those repeat. Null, empty and long
+    texts each count as one document. Null is an id like any other, and rows equal in id, source and
+    text are one document with one row. Only keys are sorted, in ranges, so a dominant source is
+    spread over all tasks.
     """
-    placed = _schedule(docs, weights, exponent, block_docs, seed)
+    placed = _schedule(_distinct_keys(docs)[1], weights, block_docs, seed)
     return placed.select("key.document.doc_id", "key.source", *placed.columns[1:])
 
 
 def mix_sources(
     docs: DataFrame,
-    weights: Weights | None = None,
-    exponent: float = 0.5,
+    weights: Weights | Levelling = Levelling(),
     block_docs: int = BLOCK_DOCS,
     seed: int = 0,
 ) -> DataFrame:
     """The rows that :func:`schedule_sources` puts in the mix, in its order and otherwise unchanged.
 
-    Repeated rows all stay, side by side.
+    Repeated rows all stay, side by side. Once saved, the files hold that order by their names; see
+    :func:`with_stored_position`.
+    """
+    key, keys = _distinct_keys(docs)
+    mixed = _schedule(keys, weights, block_docs, seed).filter("in_mix")
+    positions = materialize(mixed.select("key", "position"))
+    return packed(docs, key).join(positions, "key").orderBy("position").select("row.*")
+
+
+def with_stored_position(docs: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of a Parquet table, and each row's ``position`` from 0 as it was written.
+
+    Spark reads files back by size, so the order is taken from the files' names and the rows' places
+    in them. Only a count per file is sorted. A frame that is not stored yet is stored first.
     """
-    placed = _schedule(docs, weights, exponent, block_docs, seed)
-    positions = materialize(placed.filter("in_mix").select("key", "position"))
-    return packed(docs, _key()).join(positions, "key").orderBy("position").select("row.*")
+    try:
+        place = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return with_stored_position(materialize(docs.select(*columns)), columns)
+    row = F.struct(*columns).alias("row")
+    rows = docs.select(row, place["file_path"].alias("file"), place["row_index"].alias("place"))
+    sizes = rows.groupBy("file").agg((F.max("place") + 1).alias("size"))
+    files = materialize(running_total(materialize(sizes), "size", ["file"]))
+    return rows.join(files, "file").selectExpr("row.*", "running_total - size + place AS position")

@@ -106,7 +106,7 @@ def token_digests(
 
 
 def source_schedule(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give every document its place in a training order that damps the largest sources."""
+    """Give every document its place in a training order that levels dominant sources."""
     return schedule_sources(read_table(spark, input_dir))
 
 

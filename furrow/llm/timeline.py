@@ -2,8 +2,8 @@
 
 All that a range of slots needs from its past is the backlog: the blocks released but not yet placed
 at its start. A block that is due after a range ends gets only slots that the blocks due within it
-leave spare. So tasks first count the spare slots between the releases of such blocks, one pass over
-those counts gives every backlog, and tasks then fill all ranges independently.
+leave spare. So tasks first count the spare slots between the releases of such blocks. A task streams
+those counts into a table of backlogs, and tasks then fill all ranges independently.
 
 Sources of equal weight and size move together as a cohort. Counts and backlogs have at most one
 entry per cohort, and ``n`` blocks cannot make more than ``sqrt(2 n)`` different sizes.
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.runtime import shuffle_width
+from furrow.runtime import materialize, shuffle_width
 
 # The least number of waves worth a task. Neither size has any effect on the order.
 RANGE_WAVES = 1 << 15
@@ -103,7 +103,7 @@ class Timeline:
                 waves.append(_Wave(deadline, number, block, 1, cohort.members, release))
         return sorted((wave.release, wave) for wave in waves)
 
-    def _count_spare(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_spare(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per range, its spare slots, and how many precede each wave that outlasts it."""
         for part in (part for batch in batches for part in batch["id"].to_pylist()):
             start, stop = self._edge(part), self._edge(part + 1)
@@ -115,33 +115,43 @@ class Timeline:
                     lasting.append((spare, *wave))
                 else:
                     busy_until += wave.waiting
-            counts = {"start": [start], "stop": [stop], "spare": [spare + stop - busy_until]}
-            yield pa.record_batch(counts | {"lasting": pa.array([lasting], _WAVES)})
-
-    def _fill(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts = {"spare": [spare + stop - busy_until], "lasting": pa.array([lasting], _WAVES)}
+            yield pa.record_batch({"part": [part], "start": [start], "stop": [stop]} | counts)
+
+    def carry_over(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Give each of the consecutive ranges its backlog, holding only one at a time."""
+        backlog = []
+        for counts in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
+            span = counts.drop_columns(["spare", "lasting"])
+            yield span.append_column("backlog", pa.array([backlog], _WAVES))
+            lasting = [(before, _Wave(*wave)) for before, *wave in counts["lasting"][0].as_py()]
+            _serve(backlog, lasting, 0, counts["spare"][0].as_py())
+
+    def fill(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The runs of blocks that each range holds, given its backlog."""
         for row in (row for batch in batches for row in batch.to_pylist()):
             start, stop, backlog = row["start"], row["stop"], [_Wave(*w) for w in row["backlog"]]
             if runs := _serve(backlog, self._arrivals(start, stop), start, stop):
                 columns = zip(*((*wave, slot) for wave, slot in runs))
                 yield pa.record_batch(dict(zip(_RUN_COLUMNS, columns)))
 
-    def slots(self, spark: SparkSession) -> DataFrame:
-        """A row per ``cohort``, ``member`` (from 1) and ``block``, with its window and ``slot``."""
-        parts = spark.range(self.n_ranges, numPartitions=self.n_ranges)
-        counts = "start long, stop long, spare long, lasting array<array<long>>"
-        backlog, ranges = [], []
-        for start, stop, spare, lasting in parts.mapInArrow(self._count_spare, counts).collect():
-            ranges.append({"start": start, "stop": stop, "backlog": list(backlog)})
-            _serve(backlog, [(before, _Wave(*wave)) for before, *wave in lasting], 0, spare)
-
-        schema = pa.schema({"start": pa.int64(), "stop": pa.int64(), "backlog": _WAVES})
-        runs = (
-            spark.createDataFrame(pa.Table.from_pylist(ranges, schema))
-            .repartitionByRange(self.n_ranges, "start")
-            .mapInArrow(self._fill, ", ".join(f"{name} long" for name in _RUN_COLUMNS))
-            .repartition(shuffle_width(spark), "slot")
-        )
-        return runs.withColumn("step", F.expr("explode(sequence(0L, waiting - 1))")).selectExpr(
-            *("cohort", "member + step AS member", "block"),
-            *("release", "deadline", "slot + step AS slot"),
-        )
+
+def place_blocks(spark: SparkSession, timeline: Timeline) -> DataFrame:
+    """A row per ``cohort``, ``member`` (from 1) and ``block``, with its window and ``slot``."""
+    parts = spark.range(timeline.n_ranges, numPartitions=timeline.n_ranges)
+    span, waves = "part long, start long, stop long", "array<array<long>>"
+    backlogs = materialize(
+        parts.mapInArrow(timeline.count_spare, f"{span}, spare long, lasting {waves}")
+        .repartition(1)
+        .sortWithinPartitions("part")
+        .mapInArrow(timeline.carry_over, f"{span}, backlog {waves}")
+    )
+    runs = (
+        backlogs.repartitionById(timeline.n_ranges, F.col("part").cast("int"))
+        .mapInArrow(timeline.fill, ", ".join(f"{name} long" for name in _RUN_COLUMNS))
+        .repartition(shuffle_width(spark), "slot")
+    )
+    return runs.withColumn("step", F.expr("explode(sequence(0L, waiting - 1))")).selectExpr(
+        *("cohort", "member + step AS member", "block"),
+        *("release", "deadline", "slot + step AS slot"),
+    )

@@ -6,8 +6,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from furrow.llm.mixing import mix_sources, schedule_sources, whole_shares
-from furrow.llm.timeline import Cohort, Timeline
+from furrow.llm.mixing import Levelling, mix_sources, schedule_sources, whole_shares
+from furrow.llm.queries import read_table, source_schedule
+from furrow.llm.timeline import Cohort, Timeline, place_blocks
 from tests.llm.corpus import DOCUMENTS, document, odd_documents
 
 
@@ -39,9 +40,16 @@ def slot_by_slot(cohorts: dict) -> list[tuple]:
     return sorted(placed)
 
 
+def levelled(sizes: dict) -> dict:
+    """The sizes under the lowest level, of a quarter or more, that cuts off at most a twentieth."""
+    whole, counts = sum(sizes.values()), np.array(list(sizes.values()))
+    levels = range(-(-whole // 4), whole + 1)
+    level = next(level for level in levels if 20 * (counts - level).clip(0).sum() <= whole)
+    return {name: min(size, level) for name, size in sizes.items()}
+
+
 def assert_whole_and_fair(frame, sizes: dict):
-    mean = sum(sizes.values()) / len(sizes)
-    shares = {name: min(n, round(mean * (n / mean) ** 0.5)) for name, n in sizes.items()}
+    shares = levelled(sizes)
     period = sum(shares.values())
     weights = {name: share / period for name, share in shares.items()}
     placed = schedule_sources(corpus(frame, sizes), block_docs=1).toPandas()
@@ -60,7 +68,7 @@ def test_no_source_is_ever_a_block_ahead_or_behind(spark, seed):
     draw = random.Random(seed)
     shares = [draw.choice([0, 1, 1, 2, 7, 90]) for _ in range(draw.randint(0, 30))] + [3]
     timeline = Timeline({n: Cohort(share, 2 * share) for n, share in enumerate(shares)}, 1)
-    slots, order = zip(*sorted(timeline.slots(spark).select("slot", "cohort").collect()))
+    slots, order = zip(*sorted(place_blocks(spark, timeline).select("slot", "cohort").collect()))
     assert slots == tuple(range(2 * sum(shares)))
     assert greatest_lag(order, {s: share / sum(shares) for s, share in enumerate(shares)}) < 1
 
@@ -74,7 +82,7 @@ def test_ranges_give_the_same_order_as_going_slot_by_slot(spark, seed):
     }
     timeline = Timeline(cohorts, range_waves=1)
     assert timeline.n_ranges > 3
-    assert sorted(map(tuple, timeline.slots(spark).collect())) == slot_by_slot(cohorts)
+    assert sorted(map(tuple, place_blocks(spark, timeline).collect())) == slot_by_slot(cohorts)
 
 
 def test_a_long_period_keeps_exact_weights_and_every_small_source(frame):
@@ -120,16 +128,49 @@ def test_blocks_fill_the_slots_within_their_windows(frame, many_partitions):
     assert [row.doc_id for row in mixed.collect()] == mix.doc_id.tolist()
 
 
-def test_derived_weights_damp_only_the_large_source(frame):
-    # The average of the five is 320, so 1225 counts as sqrt(320 * 1225), which rounds to 626.
+def test_derived_weights_cut_only_the_dominant_source(frame):
+    # A twentieth of the 1,600 documents is 80.
     docs = corpus(frame, {"hot": 1225, "b": 200, "c": 150, "tiny": 1, None: 24})
-    kept = Counter(row.source for row in mix_sources(docs, block_docs=1).collect())
-    assert 626 <= kept.pop("hot") <= 626 + 626 / 200
+    kept = Counter(row.source for row in mix_sources(docs).collect())
+    assert 1145 <= kept.pop("hot") <= 1145 + 1145 / 200
     assert kept == {"b": 200, "c": 150, "tiny": 1, None: 24}
 
 
+def test_tiny_sources_cost_the_large_ones_nothing_and_get_their_stated_share(frame):
+    sizes = dict.fromkeys("abcd", 10_000) | {f"site{n}": 1 for n in range(2000)}
+    placed = schedule_sources(corpus(frame, sizes)).toPandas()
+    assert placed.in_mix.all() and sorted(placed.position) == list(range(42_000))
+    assert dict(zip(placed.source, placed.weight)) == {n: s / 42_000 for n, s in sizes.items()}
+
+
+def test_the_level_bounds_the_surplus_whatever_sources_are_added():
+    draw, sizes = random.Random(0), {}
+    for name in range(60):
+        sizes[name] = draw.choice([1, 1, 1, 30, 700, 4000])
+        level = Levelling().level(Counter(sizes.values()))
+        assert {n: min(size, level) for n, size in sizes.items()} == levelled(sizes)
+
+
+def test_a_weighted_source_without_documents_is_an_error(frame):
+    with pytest.raises(ValueError, match="books"):
+        mix_sources(corpus(frame, {"web": 9}), {"books": 0.3, "unused": 0, None: 0.7})
+
+
+def test_the_report_places_every_document_as_going_slot_by_slot_does(spark, sample_dir):
+    sizes = Counter(row.source for row in read_table(spark, sample_dir).collect())
+    names = sorted(sizes, key=lambda name: (sizes[name], name))
+    cohorts = {n: Cohort(levelled(sizes)[name], sizes[name] + 1) for n, name in enumerate(names)}
+    blocks = [(names[cohort], *place) for cohort, _, *place in slot_by_slot(cohorts)]
+    end = min(block[-1] for block in blocks if block[1] == sizes[block[0]])
+    expected = [(*block, block[-1] < end) for block in blocks if block[1] < sizes[block[0]]]
+    placed = source_schedule(spark, sample_dir)
+    found = placed.select("source", "block", "release", "deadline", "position", "in_mix").collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
 def test_odd_rows_are_mixed_unchanged(odd_docs, no_docs):
-    assert Counter(mix_sources(odd_docs, exponent=1).collect()) == Counter(odd_docs.collect())
+    mixed = mix_sources(odd_docs, Levelling(max_surplus=0))
+    assert Counter(mixed.collect()) == Counter(odd_docs.collect())
     assert schedule_sources(odd_docs).count() == len(set(odd_documents()))
     assert mix_sources(no_docs).collect() == []
 
