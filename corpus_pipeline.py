@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.llm.bpe import encode_texts
-from furrow.llm.mixing import mix_sources
+from furrow.llm.mixing import mix_sources, with_stored_position
 from furrow.llm.quality import filter_quality
 from furrow.llm.queries import installed_tokenizer, read_documents
 from furrow.llm.secret_scan import redact_secrets
@@ -28,29 +28,38 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each group of near duplicates or repeated rows."""
+    """Keep the row with the smallest id of each group of near duplicates or repeated rows.
+
+    Null and empty texts are one such group, and long texts are fingerprinted whole.
+    """
     return drop_near_duplicates(spread(docs))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret, and count ``n_chars`` anew where a text changed. No row is dropped."""
+    """Mask every secret, and count ``n_chars`` anew where a text changed. No row is dropped.
+
+    Null and empty texts stay as they are, and long texts are searched whole.
+    """
     return redact_secrets(spread(docs), length_col="n_chars")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources at tempered weights, leaving out the surplus of the largest.
+    """Interleave the sources, leaving out at most a twentieth of the rows, all of dominant sources.
 
-    Rows come in training order. Documents without a source are mixed as one more source.
+    Rows come in training order, repeated ones side by side. Documents without a source are mixed
+    as one more source, and a null, empty or long text counts as one document like any other.
     """
     return mix_sources(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ``ids`` and ``n_tokens``; a null text has none.
+    """Replace each whole text by its token ``ids`` and ``n_tokens``; a null or empty one has none.
 
-    Nothing is shuffled, so each file of the result holds unbroken runs of the mixed order.
+    ``position`` counts the rows from 0 in the order in which the stage before wrote them.
     """
-    encoded = encode_texts(docs, installed_tokenizer(), carry=["doc_id", "lang", "source"])
+    carried = ["doc_id", "lang", "source"]
+    placed = with_stored_position(docs, [*carried, "text"])
+    encoded = encode_texts(placed, installed_tokenizer(), carry=[*carried, "position"])
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
@@ -64,11 +73,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, saving each result as the table that the next reads."""
+    """Apply the stages to ``documents``, saving each result as the table that the next reads.
+
+    The clean documents that the mix has no room for are listed in ``mixing_surplus``. Their texts
+    remain in ``secret_scans``.
+    """
     store, docs = open_store(spark, output_dir), read_documents(spark, sf_dir)
     for name, stage in STAGES:
         with scratch_block(spark):
             docs = store.save(stage(spark, docs, sf_dir), name)
+    clean, mixed = (store.load(n)["doc_id", "source"] for n in ("secret_scans", "source_mixing"))
+    store.save(clean.exceptAll(mixed), "mixing_surplus")
     return docs
 
 
