@@ -2,6 +2,9 @@
 
 from collections import Counter
 
+import numpy as np
+import pytest
+
 import corpus_pipeline
 from furrow.sources.store import open_store
 from tests.llm.corpus import DOCUMENTS, document, prose
@@ -32,6 +35,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, frame, tmp_path):
     assert masked[405].text.endswith("password=[SECRET]")
     assert masked[405].n_chars == len(masked[405].text)
     assert {masked[n].source for n in masked.keys() - mixed.keys()} == {"hot"}
+    surplus = store.load("mixing_surplus").collect()
+    assert {row.doc_id for row in surplus} == masked.keys() - mixed.keys()
     assert Counter(row.doc_id for row in result) == Counter(mixed.keys())
     assert all(row.n_tokens == len(row.ids) > 0 for row in result)
 
@@ -43,3 +48,27 @@ def test_odd_and_empty_tables_pass_through(spark, odd_docs, no_docs, tmp_path):
         assert result.count() == survivors
         store = open_store(spark, f"{tmp_path}/{name}/out")
         assert all(store.load(n).columns == docs.columns for n, _ in corpus_pipeline.STAGES[:-1])
+
+
+@pytest.mark.parametrize(
+    ("name", "rows"), list(zip(dict(corpus_pipeline.STAGES), [32, 35, 39, 39, 39]))
+)
+def test_every_stage_takes_the_odd_table_alone(spark, odd_docs, name, rows):
+    result = dict(corpus_pipeline.STAGES)[name](spark, odd_docs, "")
+    assert len(result.collect()) == rows
+    assert result.columns == odd_docs.columns or name == "bpe_encoding"
+
+
+def test_positions_keep_the_mixed_order_across_many_files(spark, frame, store, configure):
+    configure({"spark.sql.shuffle.partitions": 16})
+    sources = ["hot"] * 300 + ["b"] * 140 + ["c"] * 100 + ["d"] * 60
+    docs = [document(n, prose(n, 1 + n * n % 97), source=name) for n, name in enumerate(sources)]
+    mixed = store.save(corpus_pipeline.mix_to_weights(spark, frame(DOCUMENTS, docs), ""), "mixed")
+    final = store.save(corpus_pipeline.tokenize(spark, mixed, ""), "final").toPandas()
+    assert len(mixed.inputFiles()) == 16 and sorted(final.position) == list(range(len(final)))
+    order, shares = final.sort_values("position").source, {"hot": 270, "b": 140, "c": 100, "d": 60}
+    for source, share in shares.items():
+        due = share / 570 * np.arange(1, len(order) + 1)
+        assert np.abs((order == source).cumsum() - due).max() < 1
+    unsaved = corpus_pipeline.tokenize(spark, frame(DOCUMENTS, docs[:9]), "").collect()
+    assert all(row.position == row.doc_id for row in unsaved)
