@@ -18,7 +18,7 @@ from furrow.llm.gray_index import PAGE_SIZE, link_close_fingerprints
 from furrow.operators.graph import connected_components
 from furrow.operators.joins import join_salted
 from furrow.operators.ordering import first_rows
-from furrow.runtime import materialize
+from furrow.runtime import materialize, materialize_measuring
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -106,14 +106,28 @@ def drop_near_duplicates(
 
     It is the row with the smallest ``doc_id``, where null comes last. Rows that share an id are
     told apart by their text, and of rows that share both, a hash of the other columns picks one.
+    Null and blank texts form one group.
+
+    The survivors are settled on keys alone. The texts meet only the keys that go or repeat, so they
+    are not shuffled while those are few, and otherwise once.
     """
     key = F.struct(F.isnull("doc_id").alias("unnamed"), document_key().alias("document"))
     keyed = docs.select(key.alias("key"), "text")
-    prints = simhash_fingerprints(keyed, shingle_words, carry=["key"])
+    prints = materialize(simhash_fingerprints(keyed, shingle_words, carry=["key"]))
     distinct = _distinct_prints(prints, "key", max_distance, PAGE_SIZE)
-    # Rows meet on the key as text. A struct would be cast for the join, and so shuffled again.
-    first = F.to_json(F.min("first")).alias("key")
-    survivors = materialize(distinct.groupBy("component").agg(first).select("key"))
-    tie_break = F.xxhash64(F.col("row").dropFields("text").cast("string"))
-    unique = first_rows(packed(docs, F.to_json(key).alias("key")), ["key"], [tie_break])
-    return unique.join(survivors, "key", "left_semi").select("row.*")
+    survivors = distinct.groupBy("component").agg(F.min("first").alias("key"))
+    contested, any_repeated = materialize_measuring(
+        prints.groupBy("key")
+        .count()
+        .join(survivors, "key", "left")
+        .filter("component IS NULL OR count > 1")
+        .select("key", F.isnotnull("component").alias("survives")),
+        F.bool_or("survives"),
+    )
+    rows = packed(docs, key.alias("key"))
+    kept = rows.join(contested, "key", "left_anti")
+    if any_repeated:
+        repeated = rows.join(contested.filter("survives"), "key", "left_semi")
+        tie_break = F.xxhash64(F.col("row").dropFields("text").cast("string"))
+        kept = kept.unionByName(first_rows(repeated, ["key"], [tie_break]))
+    return kept.select("row.*")
