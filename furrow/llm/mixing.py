@@ -25,7 +25,7 @@ from furrow.llm.columns import document_key, packed
 from furrow.llm.timeline import Cohort, Timeline, place_blocks
 from furrow.operators.joins import join_salted
 from furrow.operators.ordering import number_rows, running_total
-from furrow.runtime import materialize, materialize_measuring
+from furrow.runtime import materialize, materialize_measuring, shuffle_width
 
 # Weights are shares of blocks. With one document to a block, they are shares of documents too.
 BLOCK_DOCS = 1
@@ -190,12 +190,15 @@ def mix_sources(
     """The rows that :func:`schedule_sources` puts in the mix, in its order and otherwise unchanged.
 
     Repeated rows all stay, side by side. Once saved, the files hold that order by their names; see
-    :func:`with_stored_position`.
+    :func:`with_stored_position`. The positions are known, so the sort needs no pass to sample them.
     """
     key, keys = _distinct_keys(docs)
     mixed = _schedule(keys, weights, block_docs, seed).filter("in_mix")
-    positions = materialize(mixed.select("key", "position"))
-    return packed(docs, key).join(positions, "key").orderBy("position").select("row.*")
+    positions, last = materialize_measuring(mixed.select("key", "position"), F.max("position"))
+    tasks = shuffle_width(docs.sparkSession)
+    task = F.expr(f"int(position div {(last or 0) // tasks + 1})")
+    placed = packed(docs, key).join(positions, "key").repartitionById(tasks, task)
+    return placed.sortWithinPartitions("position").select("row.*")
 
 
 def with_stored_position(docs: DataFrame, columns: Sequence[str]) -> DataFrame:
