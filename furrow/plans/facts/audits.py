@@ -12,9 +12,10 @@ from furrow.operators.joins import join_on_keys
 from furrow.operators.ordering import first_rows
 from furrow.operators.reshape import pivot_first
 from furrow.plans.census.cleaning import MARKERS, NAME_KEY, county_places, parsed_lines
-from furrow.plans.facts.changes import COUNTY_COMMODITY, TARGET
+from furrow.plans.facts.changes import TARGET
 from furrow.plans.facts.direct import load_facts
 from furrow.plans.facts.integration import (
+    COUNTY_COMMODITY,
     COUNTY_YEAR,
     FACT_KEY,
     NAME_YEAR,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +19,14 @@ from furrow.plans.facts.direct import (
     load_combined_facts,
     load_facts,
 )
-from furrow.plans.facts.integration import FACT_TYPES
+from furrow.plans.facts.integration import COUNTY_COMMODITY, FACT_TYPES
 from furrow.plans.weather.measures import WEATHER
 from furrow.plans.weather.panel import load_weather
+from furrow.runtime import concurrently
 from furrow.scope import Scope
 from furrow.sources.inputs import Inputs, Loader
 from furrow.sources.store import open_store
 
-COUNTY_COMMODITY = ["fips", "commodity"]
 TARGET = "value_change"
 # The measures that may explain a change in value. Their order breaks ties between them.
 FACTOR_MEASURES = ["unemployment", "pop_density", "cldd", "htdd", "prcp", "tavg", "tmin", "tmax"]
@@ -98,16 +99,19 @@ def facts_year_columns(
 ) -> DataFrame:
     """Lay the two censuses side by side, with the year as a suffix of each of the nine measures.
 
-    Saves each year's half as ``facts_<year>``.
+    Saves each year's half as ``facts_<year>``, in buckets that are joined without a shuffle.
     """
     measures = ["amount", "unemployment", "pop_density", *WEATHER]
     inputs = Inputs(spark, input_dir, scope)
     facts = load_facts(inputs, [*COUNTY_COMMODITY, "census_year", *measures])
-    facts = facts.dropna(subset=["commodity"])
-    saved = open_store(spark, output_dir).save_all(
-        {f"facts_{y}": suffix_measures(facts, measures, "census_year", y) for y in scope.years}
-    )
-    base, current = (saved[f"facts_{y}"].withColumn(f"in_{y}", F.lit(True)) for y in scope.years)
+    facts, store = facts.dropna(subset=["commodity"]), open_store(spark, output_dir)
+
+    def saved_half(year: int) -> DataFrame:
+        half = suffix_measures(facts, measures, "census_year", year)
+        saved = store.save_bucketed(half, f"facts_{year}", COUNTY_COMMODITY)
+        return saved.withColumn(f"in_{year}", F.lit(True))
+
+    base, current = concurrently(spark, *(partial(saved_half, year) for year in scope.years))
     return base.join(current, COUNTY_COMMODITY, "full").selectExpr(
         *COUNTY_COMMODITY,
         *(f"in_{year} IS NOT NULL AS in_{year}" for year in scope.years),

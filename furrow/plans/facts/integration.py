@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +22,14 @@ from furrow.plans.census.cleaning import NAME_KEY, county_places, parsed_lines,
 from furrow.plans.lookups.indicators import load_indicators
 from furrow.plans.weather.measures import WEATHER
 from furrow.plans.weather.panel import load_weather, save_weather_panel
-from furrow.runtime import materialize
+from furrow.runtime import concurrently, materialize
 from furrow.scope import Scope
 from furrow.sources.inputs import Inputs, Loader
 from furrow.sources.schemas import INDICATORS
 from furrow.sources.store import TableStore, open_store
 
 COUNTY_YEAR = ["fips", "census_year"]
+COUNTY_COMMODITY = ["fips", "commodity"]
 NAME_YEAR = [*NAME_KEY, "census_year"]
 AREA_KEY = ["state_code", "county_key"]
 # These identify a combined row, and their order decides which of several rows becomes the fact.
@@ -112,15 +113,25 @@ def load_combined(inputs: Inputs, weather: Loader = load_weather) -> DataFrame:
 
 
 def save_facts(combined: DataFrame, store: TableStore) -> DataFrame:
-    """Save the displaced dollar rows of a stored combined table and, if none is lost, the facts."""
-    dollars = dollar_rows(combined)
-    kept, displaced = dedup_first(dollars, FACT_KEY, ROW_ORDER)
-    displaced = store.save(project(displaced, COMBINED_COLUMNS), "dollar_duplicates")
-    parts = stack_named({"all": dollars, "kept": kept, "displaced": displaced}, "part")
-    counts = Counter(dict(parts.groupBy("part").count().collect()))
-    if counts["kept"] + counts["displaced"] != counts["all"]:
-        raise DataCheckError(f"the kept and displaced dollar rows do not add up: {dict(counts)}")
-    return store.save(project(kept, FACT_COLUMNS), "dollar_facts")
+    """Save the facts and the displaced dollar rows together, provided that no row is lost.
+
+    All three are counted while they are written, so the check reads nothing. The facts are
+    bucketed, so that a county's two years of a commodity can be paired without a shuffle.
+    """
+    scratch = replace(open_store(store.spark, None), counts_rows=True)
+    dollars = scratch.save(project(slice_rows(combined, "unit", DOLLAR), COMBINED_COLUMNS), "all")
+    kept, displaced = dedup_first(dollar_rows(dollars), FACT_KEY, ROW_ORDER)
+    kept, displaced = project(kept, FACT_COLUMNS), project(displaced, COMBINED_COLUMNS)
+    with replace(store, counts_rows=True).transaction() as staged:
+        facts, _ = concurrently(
+            store.spark,
+            lambda: staged.save_bucketed(kept, "dollar_facts", COUNTY_COMMODITY),
+            lambda: staged.save(displaced, "dollar_duplicates"),
+        )
+        written = [staged.notes_of(name)["rows"] for name in ("dollar_facts", "dollar_duplicates")]
+        if sum(written) != (expected := scratch.notes_of("all")["rows"]):
+            raise DataCheckError(f"the kept and displaced rows are {written}, of {expected} in all")
+    return facts
 
 
 def census_combined(
@@ -142,6 +153,4 @@ def dollar_facts(
 
     Saves ``dollar_facts``, and the other dollar rows as ``dollar_duplicates``.
     """
-    dollars = slice_rows(load_combined(Inputs(spark, input_dir, scope)), "unit", DOLLAR)
-    stored = materialize(project(dollars, COMBINED_COLUMNS))
-    return save_facts(stored, open_store(spark, output_dir))
+    return save_facts(load_combined(Inputs(spark, input_dir, scope)), open_store(spark, output_dir))

@@ -12,7 +12,7 @@ from functools import reduce
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from furrow import folders
@@ -96,6 +96,17 @@ def materialize_counting(df: DataFrame) -> tuple[DataFrame, int]:
     return materialize_measuring(df, F.count("*"))
 
 
+def counting_rows(df: DataFrame, write: Callable[[DataFrame], object]) -> int:
+    """Hand a frame to an action that writes it as it is, and count its rows on their way out.
+
+    The count is taken in the job's last stage, where Spark accepts each task's share only once
+    however often it is retried.
+    """
+    observation = Observation()
+    write(df.observe(observation, F.count("*").alias("rows")))
+    return observation.get["rows"]
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session is set to shuffle into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,32 +1,39 @@
-"""A folder of named tables that are replaced as a whole.
+"""A folder of named tables that are replaced as a whole, alone or several together.
 
 Each save writes a new folder, ``<root>/<name>/v<number>-<id>``, and then marks it as finished. The
 table is its newest finished version. A stopped or failed save therefore leaves the earlier table
-in place, and a table can be rewritten from itself. Nothing is ever deleted here; superseded
-versions are left to the retention rules of the storage.
+in place, and a table can be rewritten from itself. The markers of a transaction count only once
+its one file under ``<root>/_commits`` exists. One job at a time should write to a table. Nothing is
+ever deleted here; superseded versions are left to the retention rules of the storage.
 
-A version may also be a view: a marker that names folders written earlier, and a query over them.
+A version may also name folders that were written earlier, and a query over them.
 """
 
 from __future__ import annotations
 
 import json
+import operator
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
+from functools import partial, reduce
 from string import Formatter
+from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from furrow import folders
-from furrow.runtime import concurrently, scratch_path
+from furrow.runtime import concurrently, counting_rows, scratch_path, shuffle_width
+from furrow.sources.buckets import read_buckets, write_buckets
 from furrow.sources.csv_files import read_written_csv, write_csv
 
-_MARKER = "_table.json"
+_COMMITS = "_commits"
 _SPLIT = "split_value"
+_NULL_SPLIT = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _folder_name(value: Column) -> Column:
@@ -38,17 +45,67 @@ def _folder_name(value: Column) -> Column:
     )
 
 
+def _marker_name(commit: str | None) -> str:
+    return f"_table-{commit}.json" if commit else "_table.json"
+
+
+def _write_parquet(df: DataFrame, path: str) -> None:
+    df.write.parquet(path, partitionBy=_SPLIT if _SPLIT in df.columns else None)
+
+
 @dataclass(frozen=True)
 class TableStore:
-    """The tables under ``root``. Saves are stamped with ``tag``, which says what they came from."""
+    """The tables under ``root``.
+
+    Saves are stamped with ``tag``, which says what they came from, and with any further ``notes``.
+    With ``counts_rows``, they also note the ``rows`` that they write, counted on the way out.
+    """
 
     spark: SparkSession
     root: str
     tag: str = ""
+    notes: Mapping[str, Any] = field(default_factory=dict)
+    counts_rows: bool = False
+    commit: str | None = None
+
+    @contextmanager
+    def transaction(self) -> Iterator[TableStore]:
+        """A store whose saves all take effect in one step when the block ends, or else not at all.
+
+        Until then, only that store sees them. A transaction inside another is part of it.
+        """
+        if self.commit:
+            yield self
+            return
+        staged = replace(self, commit=uuid.uuid4().hex)
+        yield staged
+        folders.write_text(self.spark, f"{self.root}/{_COMMITS}/{staged.commit}", "")
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
         """Create or replace a Parquet table, and return it as read back."""
-        return self._publish(name, df.schema, "parquet", df.write.parquet)
+        return self._publish(name, df, _write_parquet, format="parquet")
+
+    def save_csv(self, df: DataFrame, name: str) -> DataFrame:
+        """Create or replace a table of CSV files, and return it as read back with its schema."""
+        return self._publish(name, df, write_csv, format="csv")
+
+    def save_bucketed(
+        self, df: DataFrame, name: str, keys: Sequence[str], buckets: int | None = None
+    ) -> DataFrame:
+        """Save a table as one sorted file per hash bucket of its keys, none of which may be hot.
+
+        Grouping it by those keys then needs no shuffle, nor does joining it on them to a table
+        with as many buckets. By default there is a bucket per shuffle partition.
+        """
+        layout = {"keys": list(keys), "buckets": buckets or shuffle_width(self.spark)}
+        dealt, write = df.repartition(layout["buckets"], *keys), partial(write_buckets, **layout)
+        return self._publish(name, dealt, write, format="bucketed", layout=layout)
+
+    def save_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Save several Parquet tables side by side, and replace them all in one step."""
+        with self.transaction() as staged:
+            saves = (partial(staged.save, df, name) for name, df in tables.items())
+            return dict(zip(tables, concurrently(self.spark, *saves)))
 
     def split_by_value(
         self, df: DataFrame, col: str, name: str, few_values: bool = False
@@ -60,20 +117,26 @@ class TableStore:
         follows the values and their size. With ``few_values`` that shuffle is left out.
         """
         named = df.withColumn(_SPLIT, _folder_name(F.col(col)))
-        writer = (named if few_values else named.hint("rebalance", _SPLIT)).write
-        return self._publish(name, df.schema, "parquet", writer.partitionBy(_SPLIT).parquet)
+        dealt = named if few_values else named.hint("rebalance", _SPLIT)
+        return self._publish(name, dealt, _write_parquet, format="parquet")
 
-    def save_csv(self, df: DataFrame, name: str) -> DataFrame:
-        """Create or replace a table of CSV files, and return it as read back with its schema."""
-        return self._publish(name, df.schema, "csv", partial(write_csv, df))
+    def replace_splits(
+        self, df: DataFrame, col: str, name: str, base: str, values: Sequence
+    ) -> DataFrame:
+        """Save the split table ``base`` as ``name``, with ``df`` for all rows of some values.
 
-    def save_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Save several Parquet tables side by side. None is replaced unless all were written."""
-        paths = {name: self._new_version(name) for name in tables}
-        concurrently(self.spark, *(partial(tables[n].write.parquet, paths[n]) for n in tables))
-        for name, df in tables.items():
-            self._mark(paths[name], df.schema, "parquet")
-        return {name: self._read(paths[name], df.schema, "parquet") for name, df in tables.items()}
+        ``df`` must hold no other values. Their folders are neither read nor copied, but shared.
+        """
+        replaced, splits = self._split_names(values), self._splits(self._current(base))
+        shared = [folder for split, folder in splits.items() if split not in replaced]
+        dealt = df.withColumn(_SPLIT, _folder_name(F.col(col))).hint("rebalance", _SPLIT)
+        return self._publish(name, dealt, _write_parquet, format="splits", parts=shared)
+
+    def share_splits(self, name: str, base: str) -> None:
+        """Let ``name`` stand for the split table ``base`` as it is now, without copying it."""
+        version = self._current(base)
+        shared = {"format": "splits", "parts": list(self._splits(version).values())}
+        self._mark(self._new_version(name), StructType.fromJson(version["schema"]), **shared)
 
     def save_view(
         self,
@@ -83,83 +146,133 @@ class TableStore:
         query: str = "SELECT * FROM {rows}",
         split_by: str | None = None,
     ) -> None:
-        """Create or replace a table that is a query over Parquet folders, without copying them.
+        """Create or replace a table that is a query over Parquet folders; see :meth:`query`."""
+        view = {"format": "view", "parts": list(parts), "query": query, "split_by": split_by}
+        self._mark(self._new_version(name), schema, **view)
 
-        In the query, ``{rows}`` stands for the rows of those folders, which have the ``schema``,
-        and any other name in braces for that table of this store.
-        """
-        view = {"parts": list(parts), "query": query, "split_by": split_by}
-        self._mark(self._new_version(name), schema, "view", **view)
+    def query(self, query: str, parts: Sequence[str], schema: StructType) -> DataFrame:
+        """Run a query in which ``{rows}`` stands for some folders, and other names for tables."""
+        named = {table for _, table, _, _ in Formatter().parse(query)} - {None, "rows"}
+        return self.spark.sql(query, rows=self._read_parts(parts, schema), **self.load_all(named))
 
     def load(self, name: str) -> DataFrame:
         """The current version of a table."""
-        path = self.path(name)
-        marker = self._marker(path)
-        schema = StructType.fromJson(marker["schema"])
-        if marker["format"] != "view":
-            return self._read(path, schema, marker["format"])
-        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-        named = {table for _, table, _, _ in Formatter().parse(marker["query"])} - {None, "rows"}
-        tables = {table: self.load(table) for table in named}
-        rows = reader.schema(schema).parquet(*marker["parts"])
-        return self.spark.sql(marker["query"], rows=rows, **tables)
-
-    def load_split(self, name: str, value: str | int | None) -> DataFrame:
-        """One value's rows of a table that is split by a column; no other rows are read."""
-        path = self.path(name)
-        marker = self._marker(path)
-        if marker["format"] == "view":
-            return self.load(name).filter(F.equal_null(marker["split_by"], F.lit(value)))
-        schema = StructType.fromJson(marker["schema"]).add(_SPLIT, "string")
-        wanted = F.equal_null(_SPLIT, _folder_name(F.lit(value)))
-        return self._read(path, schema, "parquet").filter(wanted).drop(_SPLIT)
+        return self._read(self._current(name))
+
+    def load_all(self, names: Sequence[str]) -> dict[str, DataFrame]:
+        """Several tables as of one moment, even if a transaction ends while they are opened."""
+        valid = self._valid_markers()
+        return {name: self._read(self._current(name, valid)) for name in names}
+
+    def load_split(self, name: str, *values: str | int | None) -> DataFrame:
+        """Some values' rows of a table that is split by a column; no other rows are read."""
+        version = self._current(name)
+        if version["format"] == "view":
+            matches = map(F.col(version["split_by"]).eqNullSafe, values)
+            return self._read(version).filter(reduce(operator.or_, matches, F.lit(False)))
+        names = self._split_names(values)
+        parts = [folder for split, folder in self._splits(version).items() if split in names]
+        return self._read_parts(parts, StructType.fromJson(version["schema"]))
 
     def path(self, name: str) -> str:
-        """The folder that holds the current version of a table."""
-        current = self.paths(name)
-        if not current:
-            raise FileNotFoundError(f"no finished table {name!r} under {self.root}")
-        return current[name]
+        """The folder of the current version of a table."""
+        return self._current(name)["path"]
 
     def paths(self, pattern: str = "*") -> dict[str, str]:
         """The current folder of every finished table whose name matches a glob pattern."""
-        depth = pattern.count("/") + 1
-        markers = folders.matching(self.spark, f"{self.root}/{pattern}/v*/{_MARKER}")
-        versions = [marker.split("/")[:-1] for marker in markers]
-        return {"/".join(parts[-depth - 1 : -1]): "/".join(parts) for parts in versions}
+        return {name: path.rpartition("/")[0] for name, path in self._markers(pattern).items()}
+
+    def parts(self, name: str) -> list[str]:
+        """The earlier folders that a table is made of, if it exists and has any."""
+        markers = self._markers(name).values()
+        return [part for marker in markers for part in self._version(marker)["parts"]]
+
+    def notes_of(self, name: str) -> dict[str, Any] | None:
+        """A table's notes, if it is finished and was saved with this store's tag."""
+        versions = map(self._version, self._markers(name).values())
+        return next((v.get("notes", {}) for v in versions if v["tag"] == self.tag), None)
 
     def has(self, name: str) -> bool:
         """Whether the table is finished and was saved with this store's tag."""
-        return any(self._marker(path)["tag"] == self.tag for path in self.paths(name).values())
+        return self.notes_of(name) is not None
 
     def in_use(self) -> list[str]:
         """Every folder that a current table needs, and that a retention rule must spare."""
-        current = self.paths().values()
-        return [*current, *(part for p in current for part in self._marker(p).get("parts", ()))]
+        commits = folders.matching(self.spark, f"{self.root}/{_COMMITS}")
+        return [*self.paths().values(), *self.parts("*"), *commits]
+
+    def _valid_markers(self) -> set[str]:
+        commits = folders.matching(self.spark, f"{self.root}/{_COMMITS}/*")
+        return set(map(_marker_name, [None, self.commit, *(c.rpartition("/")[2] for c in commits)]))
+
+    def _markers(self, pattern: str, valid: set[str] | None = None) -> dict[str, str]:
+        """The newest marker that counts, of each table whose name matches."""
+        valid, depth = valid or self._valid_markers(), pattern.count("/") + 1
+        found = folders.matching(self.spark, f"{self.root}/{pattern}/v*/_table*.json")
+        steps = (path.split("/") for path in found)
+        return {"/".join(s[-depth - 2 : -2]): "/".join(s) for s in steps if s[-1] in valid}
+
+    def _current(self, name: str, valid: set[str] | None = None) -> dict:
+        markers = self._markers(name, valid)
+        if not markers:
+            raise FileNotFoundError(f"no finished table {name!r} under {self.root}")
+        return self._version(markers[name])
+
+    def _version(self, marker: str) -> dict:
+        version = json.loads(folders.read_text(self.spark, marker))
+        root, parts = folders.qualified(self.spark, self.root), version.get("parts", ())
+        parts = [root + part[1:] if part.startswith("./") else part for part in parts]
+        return version | {"path": marker.rpartition("/")[0], "parts": parts}
 
     def _new_version(self, name: str) -> str:
-        earlier = folders.matching(self.spark, f"{self.root}/{name}/v[0-9]*-*")
+        table = folders.qualified(self.spark, f"{self.root}/{name}")
+        earlier = folders.matching(self.spark, f"{table}/v[0-9]*-*")
         number = int(earlier[-1].rpartition("/v")[2].partition("-")[0]) + 1 if earlier else 1
-        return f"{self.root}/{name}/v{number:06d}-{uuid.uuid4().hex[:8]}"
+        return f"{table}/v{number:06d}-{uuid.uuid4().hex[:8]}"
 
-    def _mark(self, path: str, schema: StructType, file_format: str, **details: object) -> None:
-        marker = {"format": file_format, "tag": self.tag, "schema": schema.jsonValue(), **details}
-        folders.write_text(self.spark, f"{path}/{_MARKER}", json.dumps(marker))
+    def _mark(self, path: str, schema: StructType, parts: Sequence[str] = (), **details) -> dict:
+        """Finish a version. Its parts are named from the root, so that a store can be moved."""
+        root = folders.qualified(self.spark, self.root)
+        version = {"tag": self.tag, "notes": self.notes, "schema": schema.jsonValue(), **details}
+        relative = ["." + p.removeprefix(root) if p.startswith(f"{root}/") else p for p in parts]
+        text = json.dumps(version | {"parts": relative})
+        folders.write_text(self.spark, f"{path}/{_marker_name(self.commit)}", text)
+        return version | {"path": path, "parts": parts}
 
     def _publish(
-        self, name: str, schema: StructType, file_format: str, write: Callable[[str], None]
+        self, name: str, df: DataFrame, write: Callable[[DataFrame, str], None], **details
     ) -> DataFrame:
         path = self._new_version(name)
-        write(path)
-        self._mark(path, schema, file_format)
-        return self._read(path, schema, file_format)
-
-    def _marker(self, path: str) -> dict:
-        return json.loads(folders.read_text(self.spark, f"{path}/{_MARKER}"))
-
-    def _read(self, path: str, schema: StructType, file_format: str) -> DataFrame:
-        if file_format == "csv":
-            return read_written_csv(self.spark, path, schema)
+        if self.counts_rows:
+            details["notes"] = {**self.notes, "rows": counting_rows(df, partial(write, path=path))}
+        else:
+            write(df, path)
+        schema = StructType([column for column in df.schema if column.name != _SPLIT])
+        return self._read(self._mark(path, schema, **details))
+
+    def _split_names(self, values: Sequence) -> set[str]:
+        names = F.transform(F.lit(list(values)), _folder_name)
+        return {name or _NULL_SPLIT for name in self.spark.sql("VALUES 1").select(names).first()[0]}
+
+    def _splits(self, version: dict) -> dict[str, str]:
+        found = [*version["parts"], *folders.matching(self.spark, f"{version['path']}/{_SPLIT}=*")]
+        return {unquote(folder.rpartition(f"/{_SPLIT}=")[2]): folder for folder in found}
+
+    def _read_parts(self, parts: Sequence[str], schema: StructType) -> DataFrame:
+        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        return reader.schema(schema).parquet(*parts)
+
+    def _read(self, version: dict) -> DataFrame:
+        path, schema = version["path"], StructType.fromJson(version["schema"])
+        match version["format"]:
+            case "csv":
+                return read_written_csv(self.spark, path, schema)
+            case "bucketed":
+                return read_buckets(self.spark, path, schema, **version["layout"])
+            case "splits":
+                return self._read_parts(list(self._splits(version).values()), schema)
+            case "view":
+                return self.query(version["query"], version["parts"], schema)
         stored = self.spark.read.schema(schema).parquet(path)
         return stored if stored.columns == schema.names else stored.select(*schema.names)
 

@@ -14,6 +14,12 @@ from furrow.statements import statement
 
 # Projected coordinates are small numbers, so they get a tighter absolute tolerance than the rest.
 _ABSOLUTE_TOLERANCES = {"x": 1e-12, "y": 1e-12, "area": 1e-16}
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
+
+
+def plan_of(df: DataFrame) -> str:
+    """A frame's physical plan, as it was carried out if it has been."""
+    return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
 def open_tables(folder: str | Path) -> duckdb.DuckDBPyConnection:
