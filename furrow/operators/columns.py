@@ -60,16 +60,21 @@ def legal_name(header: str) -> str:
     return f"_{name}" if not name or name[0].isdigit() else name
 
 
-def normalize_headers(df: DataFrame) -> DataFrame:
-    """Give every column its legal name; one that is already taken gets 2, 3 and so on appended."""
+def legal_headers(headers: Sequence[str]) -> list[str]:
+    """Each header's legal name; one that is already taken gets 2, 3 and so on appended."""
     names: list[str] = []
-    for stem in map(legal_name, df.columns):
+    for stem in map(legal_name, headers):
         name, use = stem, 1
         while name in names:
             use += 1
             name = f"{stem}{use}"
         names.append(name)
-    return df.toDF(*names)
+    return names
+
+
+def normalize_headers(df: DataFrame) -> DataFrame:
+    """Give every column its name by :func:`legal_headers`."""
+    return df.toDF(*legal_headers(df.columns))
 
 
 def tidy_texts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from furrow.functions.text import legal_names, tidy
 from furrow.operators.columns import tidy_texts
 from furrow.operators.joins import join_on_keys
-from furrow.operators.ordering import first_rows, number_rows
+from furrow.operators.ordering import first_rows
 from furrow.operators.reshape import union_by_name
 from furrow.plans.census.cleaning import NAME_KEY, name_keys
 from furrow.runtime import concurrently, materialize
@@ -24,19 +24,22 @@ CELL_KEY = ["census_year", *NAME_KEY, "zip_code", "data_item", "domain_category"
 CELLS_TABLE = "census_cells"
 
 _NEVER_MISSING = ["census_year", *NAME_KEY, "data_item"]
-_REPORTED_FIELDS = [
+REPORTED_FIELDS = [
     "census_year", "state_name", "county_name", "zip_code", "commodity", "data_item",
     "domain_category", "value_text", "cv_text",
 ]
 
 
-def _with_layout(files: DataFrame) -> DataFrame:
-    """Add each file's ``layout``: its ``width``, and the census fields' ``positions`` or -1."""
-    folded = F.transform("headers", F.lower)
+def header_layout(folded: Column) -> Column:
+    """Of a header in lower case, the ``width`` and the census fields' ``positions`` or -1."""
     wanted = F.lit([header.lower() for header in CENSUS_HEADERS.values()])
-    positions = F.transform(wanted, lambda name: F.array_position("folded", name).cast("int") - 1)
-    layout = F.struct(positions.alias("positions"), F.array_size("folded").alias("width"))
-    return with_headers(files, "csv_text").withColumn("folded", folded).withColumn("layout", layout)
+    positions = F.transform(wanted, lambda name: F.array_position(folded, name).cast("int") - 1)
+    return F.struct(positions.alias("positions"), F.array_size(folded).alias("width"))
+
+
+def _with_layout(files: DataFrame) -> DataFrame:
+    folded = with_headers(files, "csv_text").withColumn("folded", F.transform("headers", F.lower))
+    return folded.withColumn("layout", header_layout(F.col("folded")))
 
 
 def checked_lines(files: DataFrame) -> DataFrame:
@@ -89,7 +92,7 @@ def census_csv_import(
     open_store(spark, output_dir).save_all(
         {"census_imported": imported, "census_quarantine": quarantined}
     )
-    return lines.select("file_id", "file_line", "status", *_REPORTED_FIELDS)
+    return lines.select("file_id", "file_line", "status", *REPORTED_FIELDS)
 
 
 def csv_header_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -165,32 +168,6 @@ def downloaded_cells(files: DataFrame) -> DataFrame:
     return materialize(first_rows(versions, CELL_KEY, ["-version"]))
 
 
-def revised_extract(census: DataFrame, files: DataFrame) -> DataFrame:
-    """The extract as the downloads leave it.
-
-    Every row of a downloaded cell takes the cell's latest value. The latest lines of cells that the
-    extract lacks follow its last line, in the order of their files.
-    """
-    cell = F.struct(*(column.alias(name) for name, column in _cell_columns().items()))
-    imported, _ = split_checked(materialize(checked_lines(files)))
-    complete = " AND ".join(f"cell.{name} IS NOT NULL" for name in _NEVER_MISSING)
-    lines = imported.withColumn("cell", cell).filter(complete)
-    latest = materialize(first_rows(lines, ["cell"], ["-received_at", "-file_id", "-file_line"]))
-
-    keyed = census.withColumn("cell", cell)
-    revisions = latest.select("cell", F.struct("value_text").alias("revision"))
-    value = F.expr("IF(revision IS NULL, value_text, revision.value_text)")
-    updated = keyed.join(revisions, "cell", "left").withColumn("value_text", value)
-
-    known = keyed.join(latest, "cell", "left_semi").select("cell").distinct()
-    last_line = census.agg(F.max("line_no")).first()[0] or 0
-    inserted = number_rows(latest.join(known, "cell", "left_anti"), ["file_id", "file_line"])
-    inserted = inserted.withColumns(
-        {"line_no": F.col("row_no") + last_line, "loaded_at": F.col("received_at")}
-    )
-    return updated.select(*census.columns).unionByName(inserted.select(*census.columns))
-
-
 def merge_cells(updates: DataFrame, store: TableStore, cells: DataFrame | None = None) -> DataFrame:
     """Update and insert :func:`downloaded_cells` in the current cells, or in others given instead.
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from furrow.operators.columns import normalize_headers
+from furrow.errors import SchemaError
+from furrow.functions.text import quoted
+from furrow.operators.columns import computed_once, legal_headers, normalize_headers
+from furrow.sources.csv_records import CsvRecords, fields_of
 
 # Spark's defaults would escape quotes with a backslash, trim fields and drop microseconds.
 _DIALECT = {
@@ -16,6 +20,17 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]",
 }
 
+_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# The types that a column may be inferred to have, narrowest first, and how their values look.
+_SPELLINGS = {
+    "int": "[+-]?[0-9]+",
+    "bigint": "[+-]?[0-9]+",
+    "double": r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN",
+    "boolean": "(?i:true|false)",
+    "date": _DATE,
+    "timestamp": f"{_DATE}(?:[T ].+)?",
+}
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of CSV files. In name order they hold the rows of a sorted frame."""
@@ -29,29 +44,86 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
     return reader.csv(path, schema=schema, enforceSchema=False)
 
 
-def _has_line_breaks_in_fields(spark: SparkSession, path: str) -> bool:
-    """Whether any line ends inside quotes, which a scan split among all tasks can tell."""
-    quotes = "octet_length(value) - octet_length(replace(value, '\"'))"
-    return not spark.read.text(path).filter(f"({quotes}) % 2 = 1").isEmpty()
+def read_text_rows(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The header that all files share, and their other records.
+
+    A record has its ``line_no`` from 1, the time at which its file was ``modified``, and the struct
+    ``row`` with its texts under legal names, null where empty. One with another number of fields
+    than the header is an error when it is read.
+    """
+    files = CsvRecords.read(spark, path)
+    openings = files.first_records().select(fields_of(F.col("text")).alias("names"))
+    headers = openings.groupBy(F.transform("names", F.lower)).agg(F.min("names")).take(2)
+    if len(headers) != 1:
+        raise SchemaError(f"the files in {path} do not have one header")
+    header = headers[0][1]
+
+    records = files.records().filter("NOT opens_file")
+    complaint = F.format_string(f"record %d does not have {len(header)} fields", "record_no")
+    fields = F.when(F.size("fields") == len(header), F.col("fields"))
+    parsed = computed_once(records, "fields", fields_of(F.col("text")))
+    checked = computed_once(parsed, "fields", fields.otherwise(F.raise_error(complaint)))
+    names = legal_headers(header)
+    texts = (f"nullif(fields[{index}], '') AS {quoted(name)}" for index, name in enumerate(names))
+    row = f"struct({', '.join(texts)}) AS row"
+    return header, checked.selectExpr("record_no - file_no AS line_no", "modified", row)
+
+
+def _inferred(texts: DataFrame) -> StructType:
+    """For each column of text, the narrowest type that fits all its values."""
+
+    def narrowest(text: Column) -> Column:
+        choices = (
+            F.when(F.count_if(fits & text.try_cast(dtype).isNotNull()) == F.count(text), dtype)
+            for dtype, spelling in _SPELLINGS.items()
+            for fits in [text.rlike(rf"^(?:{spelling})\z")]
+        )
+        return F.coalesce(F.when(F.count(text) == 0, "string"), *choices, F.lit("string"))
+
+    dtypes = texts.select(*(narrowest(F.col(name)).alias(name) for name in texts.columns)).first()
+    return StructType.fromDDL(", ".join(f"{quoted(n)} {t}" for n, t in zip(texts.columns, dtypes)))
+
+
+def _typed(texts: DataFrame, schema: StructType) -> DataFrame:
+    columns = []
+    for text, column in zip(map(F.col, texts.columns), schema):
+        misfit = F.raise_error(F.concat(F.lit(f"{column.name} cannot hold "), text))
+        value = F.coalesce(text.try_cast(column.dataType), F.when(text.isNotNull(), misfit))
+        columns.append(value.alias(column.name))
+    return texts.select(*columns)
+
+
+def _read_lines(
+    spark: SparkSession, path: str, schema: StructType | None, infer_types: bool
+) -> DataFrame:
+    reader = spark.read.options(**_DIALECT, mode="FAILFAST")
+    if schema is None:
+        alone = len(spark.read.text(path).inputFiles()) == 1
+        return normalize_headers(reader.csv(path, inferSchema=infer_types, enforceSchema=alone))
+    return reader.csv(path, schema=schema, enforceSchema=False)
 
 
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | str | None = None,
-    multi_line: bool | None = None,
+    multi_line: bool = True,
     infer_types: bool = True,
 ) -> DataFrame:
     """Read CSV files; a malformed record, or a header unlike the others, is an error.
 
     With a schema, every file's header must match it. Without one, headers become legal names, and
-    a second scan infers the types from all rows unless ``infer_types`` is off. Large files are
-    split among tasks unless a field holds a line break; ``multi_line`` saves the scan for one.
+    the types are inferred from all rows unless ``infer_types`` is off. Large files are split among
+    tasks whatever their fields hold; see :mod:`furrow.sources.csv_records`. If no field can hold a
+    line break, turn ``multi_line`` off to read the files in place, without a scratch copy.
     """
-    if multi_line is None:
-        multi_line = _has_line_breaks_in_fields(spark, path)
-    reader = spark.read.options(**_DIALECT, multiLine=multi_line, mode="FAILFAST")
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if not multi_line:
+        return _read_lines(spark, path, schema, infer_types)
+    header, rows = read_text_rows(spark, path)
+    texts = rows.select("row.*")
     if schema is None:
-        alone = len(spark.read.text(path).inputFiles()) == 1
-        return normalize_headers(reader.csv(path, inferSchema=infer_types, enforceSchema=alone))
-    return reader.csv(path, schema=schema, enforceSchema=False)
+        return _typed(texts, _inferred(texts)) if infer_types else texts
+    if [name.lower() for name in header] != [name.lower() for name in schema.names]:
+        raise SchemaError(f"the header of {path} is {header}, not {schema.names}")
+    return _typed(texts, schema)

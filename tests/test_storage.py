@@ -80,13 +80,14 @@ def test_csv_keeps_awkward_text(frame, store):
     assert rows(store.save_csv(df, "t")) == rows(store.load("t")) == rows(df)
 
 
-def test_csv_headers_are_checked_or_made_legal(spark, tmp_path):
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_csv_headers_are_checked_or_made_legal(spark, tmp_path, multi_line):
     path = tmp_path / "download.csv"
     path.write_text('Year,CV (%),Value\n2012,1.5,"1,200"\n')
-    inferred = read_csv(spark, str(path))
+    inferred = read_csv(spark, str(path), multi_line=multi_line)
     assert inferred.dtypes == [("year", "int"), ("cv____", "double"), ("value", "string")]
-    with pytest.raises(SPARK_FAILURES):
-        read_csv(spark, str(path), "year int, other double, value string").collect()
+    with pytest.raises(SchemaError if multi_line else SPARK_FAILURES):
+        read_csv(spark, str(path), "year int, other double, value string", multi_line).collect()
 
 
 def test_a_view_replaces_a_leftover_and_is_dropped(spark):
@@ -156,7 +157,7 @@ def test_a_published_extract_is_numbered_in_file_order(spark, tmp_path, configur
         writer = csv.DictWriter(file, list(reversed(CENSUS_HEADERS.values())))
         writer.writeheader()
         writer.writerows({"Year": 2012, "Zip Code": "007", "Value": no} for no in range(1, 900))
-    census = read_published(spark, "census_raw", str(tmp_path), multi_line=False)
+    census = read_published(spark, "census_raw", str(tmp_path))
     assert dict(census.dtypes) == declared_columns("census_raw")
     found = rows(census.select("line_no", "value_text", "census_year", "zip_code"))
     assert found == [(no, str(no), 2012, "007") for no in range(1, 900)]
