@@ -28,7 +28,8 @@ def _yearly_totals(facts: DataFrame) -> DataFrame:
     return materialize(category_totals(facts, "commodity", "amount", ["census_year"]))
 
 
-def _totals_by_year(scope: Scope) -> list[Column]:
+def totals_by_year(scope: Scope) -> list[Column]:
+    """The aggregates ``total_<year>`` of the facts' amounts."""
     return [F.expr(f"sum(IF(census_year = {y}, amount, NULL)) AS total_{y}") for y in scope.years]
 
 
@@ -40,6 +41,15 @@ def _comparison(totals: DataFrame, scope: Scope) -> DataFrame:
     return compared.select("commodity", *columns, "percent_change")
 
 
+def _ranked(totals: DataFrame, scope: Scope) -> DataFrame:
+    return rank_rows(_comparison(totals, scope), ["-percent_change", "commodity"])
+
+
+def change_report(facts: DataFrame, scope: Scope) -> DataFrame:
+    """The commodities of both years, ranked by how much their total grew."""
+    return _ranked(_yearly_totals(facts), scope)
+
+
 def save_change_report(facts: DataFrame, scope: Scope, store: TableStore) -> DataFrame:
     """Save each year's commodity totals, largest first, and then the ranked comparison."""
     totals = _yearly_totals(facts)
@@ -50,9 +60,7 @@ def save_change_report(facts: DataFrame, scope: Scope, store: TableStore) -> Dat
         for year in scope.years
     }
     _, report = concurrently(
-        store.spark,
-        lambda: store.save_all(yearly),
-        lambda: rank_rows(_comparison(totals, scope), ["-percent_change", "commodity"]),
+        store.spark, lambda: store.save_all(yearly), lambda: _ranked(totals, scope)
     )
     return store.save(report, "commodity_change_report")
 
@@ -89,7 +97,7 @@ def commodity_change_breakdown(
     return (
         facts.dropna(subset=["commodity", "amount"])
         .groupBy("commodity", "fips")
-        .agg(*_totals_by_year(scope), F.expr(movement))
+        .agg(*totals_by_year(scope), F.expr(movement))
         .groupBy("commodity", "movement")
         .agg(F.count("*").alias("county_count"), *(F.sum(name).alias(name) for name in totals))
         .withColumns(
@@ -158,7 +166,7 @@ def district_change_rollup(
         .agg(
             level.alias("area_level"),
             F.count_distinct("fips").alias("county_count"),
-            *_totals_by_year(scope),
+            *totals_by_year(scope),
         )
         .select(
             "area_level", "state_fips", "ag_district", "commodity", "county_count",

@@ -38,14 +38,20 @@ def with_predictors(
     return changes.join(choices, list(by)).withColumns(values)
 
 
-def model_rows(
+def choose_predictors(
     changes: DataFrame, correlations: DataFrame | None = None, by: Sequence[str] = COMMODITY
 ) -> DataFrame:
-    """The change rows with the two factors most correlated with their group's value change."""
+    """A stored table of the two factors most correlated with each group's value change."""
     if correlations is None:
         correlations = pair_correlations(changes, [(TARGET, name) for name in FACTORS], by)
-    choices = select_predictors(correlations, TARGET, FACTORS, len(PREDICTORS), by)
-    return with_predictors(changes, materialize(choices), by)
+    return materialize(select_predictors(correlations, TARGET, FACTORS, len(PREDICTORS), by))
+
+
+def model_rows(
+    changes: DataFrame, correlations: DataFrame | None = None, by: Sequence[str] = COMMODITY
+) -> DataFrame:
+    """The change rows with the factors that :func:`choose_predictors` gives their group."""
+    return with_predictors(changes, choose_predictors(changes, correlations, by), by)
 
 
 def fit_models(rows: DataFrame, by: Sequence[str] = COMMODITY) -> DataFrame:

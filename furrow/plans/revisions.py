@@ -2,42 +2,49 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.classes import bin_ranges
-from furrow.plans.census.downloads import revised_extract
-from furrow.plans.facts.changes import COUNTY_COMMODITY, TARGET, change_table
-from furrow.plans.facts.direct import load_facts
-from furrow.plans.facts.integration import FACT_COLUMNS
+from furrow.operators.reshape import stack_named
+from furrow.plans.facts.changes import TARGET
+from furrow.plans.facts.integration import COUNTY_COMMODITY
+from furrow.plans.facts.reports import totals_by_year
 from furrow.plans.maps.schemes import SCHEMES
-from furrow.runtime import concurrently
+from furrow.plans.releases import (
+    Release,
+    apply_downloads,
+    current_downloads,
+    first_release,
+    list_downloads,
+    listing_digest,
+    refresh_study,
+)
+from furrow.runtime import materialize, scratch_block
 from furrow.scope import Scope
 from furrow.sources.inputs import FACT_SOURCES, Inputs
-from furrow.sources.store import TableStore, open_store
+from furrow.sources.store import open_store
 
-TABLES = ("dollar_facts", "county_changes")
 
+def compare_changes(old: DataFrame, new: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per county and commodity of two change tables, both changes and classes, and the effect."""
+    keys = [*by, *COUNTY_COMMODITY]
 
-def _study_tables(inputs: Inputs) -> dict[str, DataFrame]:
-    facts = load_facts(inputs, FACT_COLUMNS)
-    return dict(zip(TABLES, (facts, change_table(facts, inputs.scope))))
-
+    def version(changes: DataFrame, prefix: str) -> DataFrame:
+        return changes.select(
+            *keys,
+            F.col(TARGET).alias(f"{prefix}_change"),
+            bin_ranges(F.col(TARGET), SCHEMES[TARGET]).alias(f"{prefix}_class"),
+            F.lit(True).alias(f"in_{prefix}"),
+        )
 
-def _keep_unrevised(inputs: Inputs, store: TableStore) -> None:
-    """Give the tables of the bare extract names of their own, saving them first if need be."""
-    if all(store.has(f"unrevised_{name}") for name in TABLES):
-        return
-    if not any(map(store.paths, TABLES)):
-        store.save_all(_study_tables(inputs))
-    if all(map(store.has, TABLES)):
-        for name in TABLES:
-            store.save_view(f"unrevised_{name}", [store.path(name)], store.load(name).schema)
-    else:
-        # Tables from other input stay current until the revised ones are ready.
-        store.save_all({f"unrevised_{name}": df for name, df in _study_tables(inputs).items()})
+    return version(old, "old").join(version(new, "new"), keys, "full").selectExpr(
+        *keys, "old_change", "new_change", "old_class", "new_class",
+        """CASE WHEN in_old IS NULL THEN 'added' WHEN in_new IS NULL THEN 'removed'
+            WHEN old_change <=> new_change THEN 'same' ELSE 'changed' END AS effect""",
+    )
 
 
 def study_revision_refresh(
@@ -45,34 +52,76 @@ def study_revision_refresh(
 ) -> DataFrame:
     """Apply the census downloads to the saved study, and show which county results they move.
 
-    ``dollar_facts`` and ``county_changes`` are replaced once both are written, and their earlier
-    state stays readable as ``unrevised_<name>``. Each county and commodity gets its old and new
-    value change and map class, and the ``effect``: ``added``, ``removed``, ``changed`` or ``same``.
+    ``dollar_facts``, ``dollar_duplicates`` and ``county_changes`` are replaced in one step, and
+    only the counties that new downloads name are reworked. The unrevised tables stay readable as
+    ``release_0_<name>``. Each county and commodity gets its old and new value change and map class,
+    and the ``effect``: ``added``, ``removed``, ``changed`` or ``same``.
     """
     inputs = Inputs(spark, input_dir, scope)
     store = open_store(spark, output_dir, tag=inputs.fingerprint(FACT_SOURCES))
-    revised = replace(store, tag=inputs.fingerprint([*FACT_SOURCES, "census_files"]))
+    unrevised = refresh_study(inputs, store)
+    return compare_changes(unrevised.load("county_changes"), store.load("county_changes"))
 
-    def revise() -> dict[str, DataFrame]:
-        if all(map(revised.has, TABLES)):
-            return {}
-        extract = revised_extract(inputs.stored("census_raw"), inputs.table("census_files"))
-        return _study_tables(inputs.with_table("census_raw", extract))
 
-    tables, _ = concurrently(spark, revise, lambda: _keep_unrevised(inputs, store))
-    revised.save_all(tables)
+def _trace(releases: Sequence[Release], scope: Scope) -> DataFrame:
+    """Per release and commodity of it or the one before, its sizes, totals and moved changes."""
 
-    def version(name: str, prefix: str) -> DataFrame:
-        return store.load(name).select(
-            *COUNTY_COMMODITY,
-            F.col(TARGET).alias(f"{prefix}_change"),
-            bin_ranges(F.col(TARGET), SCHEMES[TARGET]).alias(f"{prefix}_class"),
-            F.lit(True).alias(f"in_{prefix}"),
-        )
+    def stacked(table: str) -> DataFrame:
+        return stack_named({n: each.load(table) for n, each in enumerate(releases)}, "release_no")
 
-    old, new = version("unrevised_county_changes", "old"), version("county_changes", "new")
-    return old.join(new, COUNTY_COMMODITY, "full").selectExpr(
-        *COUNTY_COMMODITY, "old_change", "new_change", "old_class", "new_class",
-        """CASE WHEN in_old IS NULL THEN 'added' WHEN in_new IS NULL THEN 'removed'
-            WHEN old_change <=> new_change THEN 'same' ELSE 'changed' END AS effect""",
+    def one_later(rows: DataFrame) -> DataFrame:
+        moved = rows.withColumn("release_no", F.col("release_no") + 1)
+        return moved.filter(F.col("release_no") < len(releases))
+
+    key, changes = ["release_no", "commodity"], stacked("county_changes")
+    facts = stacked("dollar_facts").dropna(subset=["commodity"]).groupBy(*key)
+    totals = materialize(facts.agg(F.count("*").alias("fact_rows"), *totals_by_year(scope)))
+    moves = compare_changes(one_later(changes), changes, ["release_no"]).groupBy(*key).agg(
+        F.expr("count_if(effect != 'removed') AS change_rows"),
+        F.expr("count_if(effect != 'same' AND release_no > 0) AS changes_moved"),
+    )
+    traced = totals.join(one_later(totals).select(*key), key, "full").join(moves, key, "left")
+    return traced.fillna(0, ["fact_rows", "change_rows", "changes_moved"])
+
+
+def study_release_history(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, scope: Scope = Scope()
+) -> DataFrame:
+    """Publish a release for each quarter with downloads, and trace every commodity through them.
+
+    Release 0 is the study of the extract. Each further one adds the files received in one UTC
+    calendar quarter, and is made from the one before. Its tables stay readable as
+    ``release_<number>_<name>``, and the last release becomes the current study. A rerun skips the
+    releases that still hold the right files. ``changes_moved`` counts the counties whose value
+    change came, went or differs since the release before.
+    """
+    inputs = Inputs(spark, input_dir, scope)
+    store = open_store(spark, output_dir, tag=inputs.fingerprint(FACT_SOURCES))
+    listing = list_downloads(inputs.table("census_files"))
+    day = F.expr("date_from_unix_date(int(floor(unix_seconds(received_at) / 86400)))")
+    quarter = 4 * F.year(day) + F.quarter(day) - 1
+    quarters = sorted(listing.agg(F.collect_set(quarter)).first()[0])
+
+    releases, everything = [first_release(inputs, store)], listing_digest(listing)
+    # A study that was already refreshed must not go back in time while its history is written.
+    is_behind = current_downloads(store) != everything
+    for last in quarters:
+        release, held = Release.numbered(store, len(releases)), listing.filter(quarter <= last)
+        if release.note("downloads") != listing_digest(held):
+            with scratch_block(spark):
+                apply_downloads(inputs, releases[-1], release, held, as_current=is_behind)
+        releases.append(release)
+    if store.notes_of("dollar_facts") != {"release": releases[-1].name, "downloads": everything}:
+        releases[-1].make_current()
+
+    named = F.get(F.lit(quarters).cast("array<int>"), F.col("release_no") - 1)
+    return _trace(releases, scope).select(
+        "release_no",
+        "commodity",
+        F.floor(named / 4).cast("int").alias("release_year"),
+        (F.pmod(named, 4) + 1).alias("release_quarter"),
+        "fact_rows",
+        "change_rows",
+        *(f"total_{year}" for year in scope.years),
+        "changes_moved",
     )

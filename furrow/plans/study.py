@@ -32,6 +32,8 @@ from furrow.plans.maps.layers import (
     save_value_maps,
 )
 from furrow.plans.models.two_factor import save_model_report
+from furrow.plans.releases import RESULTS as REVISED_TABLES
+from furrow.plans.releases import current_downloads
 from furrow.plans.weather.panel import save_weather_panel
 from furrow.runtime import concurrently
 from furrow.scope import Scope
@@ -138,18 +140,30 @@ STAGES = [
 def run_stages(inputs: Inputs, store: TableStore, wanted: Sequence[str]) -> None:
     """Bring some of the study's tables up to date, with whatever they have to be made from.
 
-    A table is up to date if it was finished for the same scope and the same source files. Each
-    stage starts as soon as the tables that it reads are ready.
+    A table is up to date if it was finished for the same scope and the same source files. So facts
+    that downloads have revised stay, and what is made from them follows their revision. Each stage
+    starts as soon as the tables that it reads are ready, and publishes its own together.
     """
 
     @cache
     def stamped(uses_outlines: bool) -> TableStore:
         return replace(store, tag=inputs.fingerprint(SOURCES if uses_outlines else FACT_SOURCES))
 
+    downloads = current_downloads(stamped(False)) or ""
+
+    def store_of(stage: Stage) -> TableStore:
+        follows_facts = not set(stage.reads).isdisjoint(REVISED_TABLES)
+        notes = {"downloads": downloads} if follows_facts else {}
+        return replace(stamped(stage.uses_outlines), notes=notes)
+
+    def is_up_to_date(stage: Stage, name: str) -> bool:
+        notes = store_of(stage).notes_of(name)
+        return notes is not None and store_of(stage).notes.items() <= notes.items()
+
     needed, due = set(wanted), []
     for stage in reversed(STAGES):
         own = needed.intersection(stage.names(inputs.scope))
-        if not all(stamped(stage.uses_outlines).has(name) for name in own):
+        if not all(is_up_to_date(stage, name) for name in own):
             needed.update(stage.reads)
             due.insert(0, (stage, Future()))
     ready = {name: outcome for stage, outcome in due for name in stage.tables}
@@ -158,7 +172,9 @@ def run_stages(inputs: Inputs, store: TableStore, wanted: Sequence[str]) -> None
         try:
             for name in ready.keys() & stage.reads:
                 ready[name].result()
-            outcome.set_result(stage.save(inputs, stamped(stage.uses_outlines)))
+            with store_of(stage).transaction() as staged:
+                stage.save(inputs, staged)
+            outcome.set_result(None)
         except BaseException as failure:
             outcome.set_exception(failure)
             raise

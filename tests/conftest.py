@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from furrow.runtime import build_session
+from furrow.sources.inputs import Inputs
 from furrow.sources.store import open_store
 from tests.awkward import awkward_tables, write_tables
 
@@ -72,3 +73,11 @@ def configure(spark):
 def many_partitions(configure):
     """Keep small data in several partitions, as large data would be."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+
+
+@pytest.fixture
+def opened_sources(monkeypatch) -> set[str]:
+    """The names of the source tables that are opened during the test."""
+    opened, stored = set(), Inputs.stored
+    monkeypatch.setattr(Inputs, "stored", lambda self, name: opened.add(name) or stored(self, name))
+    return opened

@@ -11,7 +11,6 @@ import pytest
 
 from furrow import Scope, jobs
 from furrow.errors import SchemaError
-from furrow.sources.inputs import Inputs
 from furrow.sources.schemas import CENSUS_HEADERS
 from furrow.sources.store import open_store
 from furrow.statements import statement
@@ -39,13 +38,6 @@ def study_dir(spark, awkward_dir, tmp_path_factory) -> str:
     return folder
 
 
-@pytest.fixture
-def opened_sources(monkeypatch) -> set[str]:
-    opened, stored = set(), Inputs.stored
-    monkeypatch.setattr(Inputs, "stored", lambda self, name: opened.add(name) or stored(self, name))
-    return opened
-
-
 def published(records: list[dict], path: Path) -> str:
     """Write census rows as a download, and return its text."""
     with path.open("w", newline="", encoding="utf-8") as file:
@@ -150,7 +142,7 @@ def test_downloads_move_the_saved_changes(spark, tmp_path):
         ("SAME", 10, 10, 3, 3, "same"),
         ("UP", 10, 100, 3, 4, "changed"),
     ]
-    unrevised = store.load("unrevised_dollar_facts").toArrow()
+    unrevised = store.load("release_0_dollar_facts").toArrow()
     assert_same_rows(unrevised, stated("dollar_facts", sources))
     finished = store.paths()
     assert rows(jobs.study_revision_refresh(spark, sources, store.root).drop("fips")) == rows(moved)
@@ -161,8 +153,9 @@ def test_a_refresh_keeps_the_saved_study_readable(spark, awkward_dir, study_dir,
     store = open_store(spark, shutil.copytree(study_dir, tmp_path / "study"))
     earlier = store.path("county_changes")
     jobs.study_revision_refresh(spark, awkward_dir, store.root)
-    assert earlier != store.path("county_changes") and earlier in store.in_use()
-    unrevised = store.load("unrevised_county_changes").toArrow()
+    assert earlier != store.path("county_changes")
+    assert store.path("release_0_county_changes") in store.in_use()
+    unrevised = store.load("release_0_county_changes").toArrow()
     assert_same_rows(unrevised, stated("county_changes", awkward_dir))
     revised = open_tables(awkward_dir)
     revised.register("census_raw", stated("revised_extract", awkward_dir))
