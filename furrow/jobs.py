@@ -1,5 +1,6 @@
 """Every job under one roof. Each is called as ``job(spark, input_dir)``."""
 
+from furrow.plans.census.bulk import import_bulk_csv
 from furrow.plans.census.cleaning import census_clean, census_value_parse, data_item_parse
 from furrow.plans.census.downloads import (
     census_csv_import,
@@ -44,6 +45,7 @@ from furrow.plans.lookups.indicators import (
     indicator_year_series,
     state_total_row_check,
 )
+from furrow.plans.maps.areas import dissolved_map_outlines
 from furrow.plans.maps.layers import (
     commodity_value_maps,
     factor_maps,
@@ -57,7 +59,13 @@ from furrow.plans.maps.neighbourhoods import (
     same_class_regions,
     spatial_autocorrelation,
 )
-from furrow.plans.maps.outlines import boundary_projection, county_label_points, county_neighbours
+from furrow.plans.maps.outlines import (
+    boundary_projection,
+    centroid_outline_audit,
+    county_interior_labels,
+    county_label_points,
+    county_neighbours,
+)
 from furrow.plans.models.all_factors import (
     all_factor_regression,
     factor_principal_components,
@@ -87,8 +95,8 @@ from furrow.plans.models.two_factor import (
     state_demographic_models,
     state_holdout_validation,
 )
-from furrow.plans.report import saved_study_report
-from furrow.plans.revisions import study_revision_refresh
+from furrow.plans.report import revised_study_report, saved_study_report
+from furrow.plans.revisions import study_release_history, study_revision_refresh
 from furrow.plans.study import full_study_run
 from furrow.plans.weather.panel import weather_panel
 from furrow.plans.weather.responses import weather_fetch_failures, weather_records
@@ -129,6 +137,7 @@ __all__ = [
     "census_revision_upsert",
     "census_sorted_export",
     "census_value_parse",
+    "centroid_outline_audit",
     "change_correlations",
     "change_scatter_points",
     "change_summary_stats",
@@ -142,6 +151,7 @@ __all__ = [
     "correlation_bootstrap",
     "county_changes",
     "county_commodity_lists",
+    "county_interior_labels",
     "county_label_points",
     "county_name_repair",
     "county_neighbours",
@@ -149,6 +159,7 @@ __all__ = [
     "csv_header_catalog",
     "data_item_parse",
     "demographic_model_tables",
+    "dissolved_map_outlines",
     "distinct_code_lists",
     "district_change_rollup",
     "dollar_duplicates_audit",
@@ -160,6 +171,7 @@ __all__ = [
     "forward_factor_selection",
     "full_study_run",
     "growth_classifier",
+    "import_bulk_csv",
     "import_census_extract",
     "import_lookups",
     "imputation_sensitivity",
@@ -179,6 +191,7 @@ __all__ = [
     "regression_coefficients",
     "regression_term_effects",
     "response_surface",
+    "revised_study_report",
     "robust_change_regression",
     "same_class_regions",
     "saved_study_report",
@@ -196,6 +209,7 @@ __all__ = [
     "stream_station_corrections",
     "stream_value_changes",
     "stream_weather_panel",
+    "study_release_history",
     "study_revision_refresh",
     "suppression_rates",
     "top_correlates",

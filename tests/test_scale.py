@@ -13,13 +13,7 @@ from furrow.sources.payloads import parse_payloads
 from furrow.sources.schemas import SCHEMAS
 from furrow.statements import has_statement
 from tests.awkward import write_tables
-from tests.comparison import assert_same_rows, stated
-
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
-
-
-def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+from tests.comparison import NO_BROADCASTS, assert_same_rows, plan_of, stated
 
 
 def test_the_census_scan_is_pruned_and_filtered(spark, sample_dir, configure):
@@ -81,6 +75,8 @@ def test_jobs_need_neither_broadcasts_nor_cross_joins(
         "full_study_run", "census_loss_audit", "column_catalog", "stream_commodity_totals",
         "same_class_regions", "robust_change_regression", "growth_classifier",
         "factor_principal_components", "county_profile_clusters", "withheld_amount_estimates",
+        "dissolved_map_outlines", "county_interior_labels", "centroid_outline_audit",
+        "study_release_history", "revised_study_report",
     ],
 )
 def test_jobs_cope_with_empty_tables(spark, tmp_path, name):
