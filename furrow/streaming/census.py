@@ -9,6 +9,7 @@ from furrow.functions.descriptors import DOLLAR
 from furrow.functions.numbers import compact_money
 from furrow.operators.changes import rounded_change
 from furrow.operators.filters import complete_cases, filter_members, is_marker, slice_rows
+from furrow.operators.joins import keep_entities_in
 from furrow.plans.census.cleaning import (
     MARKERS,
     NAME_KEY,
@@ -20,13 +21,13 @@ from furrow.plans.census.cleaning import (
 )
 from furrow.plans.census.downloads import checked_lines, split_checked
 from furrow.plans.facts.integration import FACT_KEY
-from furrow.runtime import concurrently, materialize
+from furrow.runtime import concurrently, materialize, materialize_measuring
 from furrow.scope import Scope
 from furrow.sources.inputs import Inputs
 from furrow.sources.schemas import CENSUS_FIELDS
-from furrow.sources.store import open_store
+from furrow.sources.store import TableStore, open_store
 from furrow.streaming.arrivals import catch_up, read_arrivals
-from furrow.streaming.firsts import first_row_changes, thin_out
+from furrow.streaming.firsts import first_row_changes
 from furrow.streaming.tables import StreamTable, latest_per
 
 _READ_COLUMNS = [
@@ -135,19 +136,19 @@ def stream_csv_landing(
     return ledger.finish().drop("received_at")
 
 
-def _contributions(counted: DataFrame, amount: str, sign: int) -> DataFrame:
+def _contributions(counted: DataFrame, sign: int) -> DataFrame:
     """What counted rows add to their totals, or with sign -1 take back.
 
     Amounts are summed as decimals, so taking one back leaves no trace and batch cuts do not matter.
     What a decimal cannot hold is carried in ``remainder``.
     """
-    exact = f"nvl(try_cast({amount} AS decimal(24, 6)), 0)"
+    exact = "nvl(try_cast(amount AS decimal(24, 6)), 0)"
     return counted.selectExpr(
         *_YEAR_COMMODITY,
         f"{sign}L AS county_count",
-        f"{sign} * bigint({amount} IS NOT NULL) AS amount_count",
+        f"{sign} * bigint(amount IS NOT NULL) AS amount_count",
         f"{sign} * {exact} AS exact",
-        f"{sign} * nvl({amount} - double({exact}), 0) AS remainder",
+        f"{sign} * nvl(amount - double({exact}), 0) AS remainder",
     )
 
 
@@ -157,8 +158,8 @@ def stream_commodity_totals(
     """Keep running dollar totals per year and commodity, counting each county's first line once.
 
     Spark's state knows each county's lines that count, and ``counted_figures`` lists them. When an
-    earlier line arrives late, the one that it displaces is taken back out of ``commodity_totals``,
-    so a batch costs only what it holds.
+    earlier line arrives late, the one that it displaces is looked up there and taken back out of
+    ``commodity_totals``. A batch without such lines reads no stored rows.
     """
     inputs, store = Inputs(spark, input_dir), open_store(spark, output_dir)
     counted = StreamTable(store, "counted_figures", _COUNTED, latest_per(FACT_KEY))
@@ -167,9 +168,12 @@ def stream_commodity_totals(
     places = materialize(places.distinct())
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        winners = materialize(batch)
-        taken_back = _contributions(winners.filter("displaces"), "held", -1)
-        changes = _contributions(winners, "amount", 1).unionByName(taken_back)
+        winners, any_late = materialize_measuring(batch, F.bool_or("displaces"))
+        changes = _contributions(winners, 1)
+        if any_late:
+            late = winners.filter("displaces")
+            displaced = keep_entities_in(counted.before(batch_id), FACT_KEY, late)
+            changes = changes.unionByName(_contributions(displaced, -1))
         net = batch.sparkSession.sql(_SUMMED_TOTALS, rows=changes)
         concurrently(
             spark, lambda: counted.write(winners, batch_id), lambda: totals.write(net, batch_id)
@@ -178,9 +182,7 @@ def stream_commodity_totals(
     lines = unsuppressed(_arriving_lines(inputs, store))
     key = [*NAME_KEY, *_YEAR_COMMODITY]
     dollars = complete_cases(slice_rows(lines, "unit", DOLLAR), key)
-    thinned = thin_out(dollars.select(*key, "line_no", "amount"), key, "line_no")
-    placed, county = thinned.join(places, NAME_KEY), ["state_fips", "county_key"]
-    firsts = first_row_changes(placed, county, _YEAR_COMMODITY, "line_no", "amount")
+    firsts = first_row_changes(dollars.join(places, NAME_KEY), FACT_KEY, "line_no", "amount")
     catch_up(firsts, store, totals.name, update)
     counted.finish()
     label = compact_money("total").alias("total_label")

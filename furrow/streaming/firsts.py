@@ -1,64 +1,26 @@
-"""Keeping the first row of each key in Spark's state, and telling what each newcomer displaces."""
+"""Keeping the first row of each key in Spark's state, and telling when a newcomer displaces one."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-
-def thin_out(stream: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
-    """Keep each key's first row of every Arrow batch, so a hot key shrinks before a shuffle."""
-    columns, keys = stream.columns, list(keys)
-    others = [name for name in columns if name not in keys]
-
-    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        even_if_null = pc.ScalarAggregateOptions(skip_nulls=False)
-        for batch in batches:
-            groups = pa.table(batch).sort_by(order_by).group_by(keys, use_threads=False)
-            thinned = groups.aggregate([(name, "first", even_if_null) for name in others])
-            yield from thinned.rename_columns([*keys, *others]).select(columns).to_batches()
-
-    return stream.mapInArrow(firsts, stream.schema)
 
 
 def first_row_changes(
-    stream: DataFrame, group: Sequence[str], keys: Sequence[str], order_by: str, value: str
+    stream: DataFrame, keys: Sequence[str], order_by: str, value: str
 ) -> DataFrame:
-    """Each row that becomes the first of its group and keys, none of which may be null.
+    """Each row that becomes the first of its keys, and whether it ``displaces`` an earlier batch's.
 
-    A row comes with whether it ``displaces`` another, and the value that the other ``held``. A
-    group's first rows are one entry of the state, so a batch reads only the groups that it touches.
+    This is a plain streaming aggregate, so a hot key shrinks before the shuffle and the state stays
+    in the JVM. Batches are told apart by their timestamp, which a batch keeps when it is run again.
     """
-    group, keys = list(group), list(keys)
-    layout = stream.select(
-        *group, *keys, order_by, value, F.lit(True).alias("displaces"), F.col(value).alias("held")
-    ).schema
-
-    def update(name: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        held = {tuple(row[:-2]): tuple(row[-2:]) for row in (state.get[0] if state.exists else ())}
-        firsts = dict(held)
-        for batch in batches:
-            for *key, place, amount in zip(*(batch[c].tolist() for c in [*keys, order_by, value])):
-                if tuple(key) not in firsts or place < firsts[tuple(key)][0]:
-                    firsts[tuple(key)] = place, None if pd.isna(amount) else amount
-        changes = [
-            (*name, *key, *first, key in held, held.get(key, (None, None))[1])
-            for key, first in firsts.items()
-            if first != held.get(key)
-        ]
-        if changes:
-            state.update(([(*key, *first) for key, first in firsts.items()],))
-            yield pd.DataFrame(changes, columns=layout.names)
-
-    entry = stream.select(F.array(F.struct(*keys, order_by, value)).alias("firsts")).schema
-    return (
-        stream.select(*group, *keys, order_by, value)
-        .groupBy(*group)
-        .applyInPandasWithState(update, layout, entry, "update", GroupStateTimeout.NoTimeout)
+    stamped = stream.withColumn("batch", F.unix_micros(F.current_timestamp()))
+    states = stamped.groupBy(*keys).agg(
+        F.min(order_by).alias(order_by),
+        F.min_by(value, order_by).alias(value),
+        F.min_by("batch", order_by).alias("batch"),
+        (F.min("batch") != F.max("batch")).alias("displaces"),
     )
+    return states.filter(F.col("batch") == F.unix_micros(F.current_timestamp())).drop("batch")

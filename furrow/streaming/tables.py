@@ -1,13 +1,16 @@
 """Tables that a stream writes batch by batch, exactly once.
 
 A batch is saved under its number, so a batch that is run again replaces its own earlier attempt.
-It never reads what is stored. Instead the table is published as a view that works out the current
-rows from all batches, and is loaded by its name like any other table.
+The table is published as a view that works out the current rows from its parts, and is loaded by
+its name like any other table.
+
+While the stream runs, its batches are folded into snapshots, along with any earlier snapshots that
+are not much larger. So a view has few parts, and a row is rewritten a logarithmic number of times.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -28,12 +31,18 @@ def latest_per(keys: Sequence[str], order_by: str = "_batch") -> str:
     return f"SELECT * FROM (SELECT *, {rank} AS _rank FROM {{rows}}) WHERE _rank = 1"
 
 
+def _label(part: str) -> tuple[str, int]:
+    """Whether a folder is a ``batch`` or a ``snapshot``, and the last batch in it."""
+    kind, number = part.split("/")[-2].split("-")
+    return kind, int(number)
+
+
 @dataclass(frozen=True)
 class StreamTable:
     """A table to which each batch adds rows, optionally in a sub-folder per value of a column.
 
     ``current`` is the query that gives the table from ``{rows}``: all added rows, with their
-    ``_batch``. It must give the same if earlier rows are replaced by its own result for them.
+    ``_batch``. It must give the same if any run of batches is replaced by its own result for them.
     """
 
     store: TableStore
@@ -49,47 +58,55 @@ class StreamTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a batch, and show them to readers."""
-        self._save(rows, "batch", batch_id)
-        self.publish()
+        earlier = self._folded(self._parts_before(batch_id))
+        self._show([*earlier, self._save(rows, "batch", batch_id)])
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The rows as they were before a batch, even if that batch was already written once."""
+        return self._rows(self._parts_before(batch_id))
 
     def publish(self) -> None:
         """Make the table's name stand for the finished batches, of which there may be none."""
-        query = f"SELECT {', '.join(self.columns)} FROM ({self.current})"
-        snapshot, batches = self._live_parts()
-        schema = StructType.fromDDL(f"{self.layout}, _batch bigint")
-        parts = [*snapshot, *batches.values()]
-        self.store.save_view(self.name, parts, schema, query, self.split_by)
+        self._show(self.store.parts(self.name))
 
     def finish(self) -> DataFrame:
-        """The current rows, once the stream has stopped.
-
-        Batches that have outgrown the last snapshot are first folded into a new one. Rewriting
-        thus costs a bounded multiple of what the batches wrote, however large the table is.
-        """
-        snapshot, batches = self._live_parts()
-        if len(batches) >= SNAPSHOT_EVERY and self._size(batches.values()) >= self._size(snapshot):
-            self._save(self.store.load(self.name), "snapshot", max(batches))
-        self.publish()
-        return self.store.load(self.name)
-
-    def _save(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+        """The current rows, once the stream has stopped."""
+        parts = self._folded(self.store.parts(self.name))
+        self._show(parts)
+        return self._rows(parts)
+
+    @cached_property
+    def _schema(self) -> StructType:
+        return StructType.fromDDL(f"{self.layout}, _batch bigint")
+
+    @property
+    def _query(self) -> str:
+        return f"SELECT {', '.join(self.columns)} FROM ({self.current})"
+
+    def _rows(self, parts: Sequence[str]) -> DataFrame:
+        return self.store.query(self._query, parts, self._schema)
+
+    def _show(self, parts: Sequence[str]) -> None:
+        self.store.save_view(self.name, parts, self._schema, self._query, self.split_by)
+
+    def _parts_before(self, batch_id: int) -> list[str]:
+        return [part for part in self.store.parts(self.name) if _label(part)[1] < batch_id]
+
+    def _folded(self, parts: list[str]) -> list[str]:
+        kept = sum(_label(part)[0] == "snapshot" for part in parts)
+        if len(parts) - kept < SNAPSHOT_EVERY:
+            return parts
+        sizes = [folders.size(self.store.spark, part) for part in parts]
+        while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+            kept -= 1
+        snapshot = self._save(self._rows(parts[kept:]), "snapshot", _label(parts[-1])[1])
+        return [*parts[:kept], snapshot]
+
+    def _save(self, rows: DataFrame, kind: str, batch_id: int) -> str:
         stamped = rows.select(*self.columns, F.lit(batch_id).cast("long").alias("_batch"))
         part = f"{self.name}/{kind}-{batch_id:010d}"
         if self.split_by:
             self.store.split_by_value(stamped, self.split_by, part, few_values=True)
         else:
             self.store.save(stamped, part)
-
-    def _parts(self, kind: str) -> dict[int, str]:
-        found = self.store.paths(f"{self.name}/{kind}-*")
-        return {int(name.rpartition("-")[2]): path for name, path in found.items()}
-
-    def _live_parts(self) -> tuple[list[str], dict[int, str]]:
-        """The last snapshot, if there is one, and the batches after it."""
-        snapshots = self._parts("snapshot")
-        last = max(snapshots, default=-1)
-        batches = {number: path for number, path in self._parts("batch").items() if number > last}
-        return [snapshots[last]] if snapshots else [], batches
-
-    def _size(self, paths: Iterable[str]) -> int:
-        return sum(folders.size(self.store.spark, path) for path in paths)
+        return self.store.path(part)

@@ -11,6 +11,7 @@ from furrow import jobs
 from furrow.errors import SourceChangedError
 from furrow.sources.store import open_store
 from furrow.streaming import arrivals, census, tables, weather
+from furrow.streaming.firsts import first_row_changes
 from furrow.streaming.tables import StreamTable, latest_per
 from tests.awkward import awkward_tables, write_table, write_tables
 from tests.comparison import assert_same_rows, rows, stated
@@ -114,3 +115,26 @@ def test_a_keyed_table_reads_the_same_across_snapshots(frame, store, monkeypatch
     table.write(frame(table.layout, [(1, "c")]), 2)
     assert rows(store.load("t")) == [(1, "c"), (2, "b")]
     assert len(store.in_use()) == 3
+
+
+def test_a_running_stream_folds_its_batches_even_when_they_are_run_again(spark, store, monkeypatch):
+    monkeypatch.setattr(tables, "SNAPSHOT_EVERY", 3)
+    table, most = StreamTable(store, "t", "k bigint, v bigint", latest_per(["k"])), 0
+    table.write(spark.range(50_000).selectExpr("id AS k", "xxhash64(id) AS v"), 0)
+    for batch_id in [1, 2, 3, 3, *range(4, 13), 12]:
+        table.write(spark.sql(f"SELECT {batch_id % 2}L AS k, {batch_id}L AS v"), batch_id)
+        most = max(most, len(store.parts("t")))
+    assert most <= 5 and "snapshot-0000000002" in store.parts("t")[0]
+    assert rows(store.load("t").filter("k < 2")) == [(0, 12), (1, 11)]
+    assert rows(table.before(12).filter("k < 2")) == [(0, 10), (1, 11)]
+    assert store.load("t").count() == 50_000
+
+
+def test_only_rows_that_become_first_are_passed_on(spark, frame, store, tmp_path):
+    layout, passed = "k string, line long, v double", []
+    for batch in [("a", 5, 1.0), ("a", 6, 2.0), ("b", 5, 3.0)], [("a", 4, None), ("b", 9, 4.0)]:
+        frame(layout, batch).write.mode("append").parquet(f"{tmp_path}/in")
+        stream = spark.readStream.schema(layout).parquet(f"{tmp_path}/in")
+        firsts = first_row_changes(stream, ["k"], "line", "v")
+        arrivals.catch_up(firsts, store, "firsts", lambda batch, _: passed.append(rows(batch)))
+    assert passed == [[("a", 5, 1.0, False), ("b", 5, 3.0, False)], [("a", 4, None, True)]]
