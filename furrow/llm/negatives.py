@@ -70,7 +70,8 @@ def mine_hard_negatives(
 
     Rows with a null id, label, vector or component, or with NaN or infinity, take no part. A
     shorter vector goes on with zeros. Rows that share an id count once, and if they differ a hash
-    picks one. Other columns are ignored, and an empty table gives no rows.
+    picks one. Other columns are ignored, and an empty table gives no rows. Vectors so long that a
+    score could exceed 64 bits are an error.
     """
     rows = quantized(embeddings, rules.scale)
     chosen = quantized(embeddings.filter(is_anchor), rules.scale)

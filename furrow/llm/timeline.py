@@ -2,11 +2,12 @@
 
 All that a range of slots needs from its past is the backlog: the blocks released but not yet placed
 at its start. A block that is due after a range ends gets only slots that the blocks due within it
-leave spare. So tasks first count the spare slots between the releases of such blocks. A task streams
-those counts into a table of backlogs, and tasks then fill all ranges independently.
+leave spare. So tasks first count the spare slots between the releases of such blocks. One task
+streams those counts into a table of backlogs, and tasks then fill all ranges independently.
 
 Sources of equal weight and size move together as a cohort. Counts and backlogs have at most one
-entry per cohort, and ``n`` blocks cannot make more than ``sqrt(2 n)`` different sizes.
+entry per cohort, and ``n`` blocks cannot make more than ``sqrt(2 n)`` different sizes. A range's
+blocks stream through its task, which so holds no more than that either.
 """
 
 from __future__ import annotations
@@ -14,7 +15,9 @@ from __future__ import annotations
 import heapq
 import math
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
+from collections import deque
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import batched, chain, starmap
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -53,15 +56,14 @@ _RUN_COLUMNS = (*_Wave._fields, "slot")
 
 
 def _serve(
-    backlog: list[_Wave], arrivals: Sequence[tuple[int, _Wave]], slot: int, stop: int
-) -> list[tuple[_Wave, int]]:
+    backlog: list[_Wave], arrivals: Iterable[tuple[int, _Wave]], slot: int, stop: int
+) -> Iterator[tuple[int, ...]]:
     """The runs of blocks that fill a range, each with its first slot. The rest stay in the heap."""
-    runs = []
-    for until, arrival in [*arrivals, (stop, None)]:
+    for until, arrival in chain(arrivals, [(stop, None)]):
         while backlog and slot < until:
             wave = heapq.heappop(backlog)
             n = min(wave.waiting, until - slot, _RUN_BLOCKS)
-            runs.append((wave._replace(waiting=n), slot))
+            yield *wave._replace(waiting=n), slot
             slot += n
             if n < wave.waiting:
                 rest = wave._replace(member=wave.member + n, waiting=wave.waiting - n)
@@ -69,7 +71,6 @@ def _serve(
         slot = until
         if arrival:
             heapq.heappush(backlog, arrival)
-    return runs
 
 
 class Timeline:
@@ -94,14 +95,14 @@ class Timeline:
 
         return bisect_left(range(self.horizon), part * self.range_waves, key=waves_before)
 
-    def _arrivals(self, start: int, stop: int) -> list[tuple[int, _Wave]]:
-        waves = []
-        for number, cohort in self.cohorts.items():
+    def _arrivals(self, start: int, stop: int) -> Iterator[tuple[int, _Wave]]:
+        def waves(number: int, cohort: Cohort) -> Iterator[tuple[int, _Wave]]:
             for block in range(self._released(cohort, start), self._released(cohort, stop)):
                 release = block * self.period // cohort.share
                 deadline = -(-(block + 1) * self.period // cohort.share)
-                waves.append(_Wave(deadline, number, block, 1, cohort.members, release))
-        return sorted((wave.release, wave) for wave in waves)
+                yield release, _Wave(deadline, number, block, 1, cohort.members, release)
+
+        return heapq.merge(*starmap(waves, self.cohorts.items()))
 
     def count_spare(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per range, its spare slots, and how many precede each wave that outlasts it."""
@@ -125,15 +126,15 @@ class Timeline:
             span = counts.drop_columns(["spare", "lasting"])
             yield span.append_column("backlog", pa.array([backlog], _WAVES))
             lasting = [(before, _Wave(*wave)) for before, *wave in counts["lasting"][0].as_py()]
-            _serve(backlog, lasting, 0, counts["spare"][0].as_py())
+            deque(_serve(backlog, lasting, 0, counts["spare"][0].as_py()), maxlen=0)
 
     def fill(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The runs of blocks that each range holds, given its backlog."""
         for row in (row for batch in batches for row in batch.to_pylist()):
             start, stop, backlog = row["start"], row["stop"], [_Wave(*w) for w in row["backlog"]]
-            if runs := _serve(backlog, self._arrivals(start, stop), start, stop):
-                columns = zip(*((*wave, slot) for wave, slot in runs))
-                yield pa.record_batch(dict(zip(_RUN_COLUMNS, columns)))
+            served = _serve(backlog, self._arrivals(start, stop), start, stop)
+            for runs in batched(served, RANGE_WAVES):
+                yield pa.record_batch(dict(zip(_RUN_COLUMNS, zip(*runs))))
 
 
 def place_blocks(spark: SparkSession, timeline: Timeline) -> DataFrame:
