@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import queue
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -96,15 +98,20 @@ def materialize_counting(df: DataFrame) -> tuple[DataFrame, int]:
     return materialize_measuring(df, F.count("*"))
 
 
-def counting_rows(df: DataFrame, write: Callable[[DataFrame], object]) -> int:
+def counting_rows(df: DataFrame, write: Callable[[DataFrame], Any], patience: float = 300) -> int:
     """Hand a frame to an action that writes it as it is, and count its rows on their way out.
 
     The count is taken in the job's last stage, where Spark accepts each task's share only once
-    however often it is retried.
+    however often it is retried. It arrives as an event, which a flooded application may drop, so
+    after ``patience`` seconds the rows are counted again instead.
     """
-    observation = Observation()
+    observation, arrived = Observation(), queue.SimpleQueue()
     write(df.observe(observation, F.count("*").alias("rows")))
-    return observation.get["rows"]
+    threading.Thread(target=lambda: arrived.put(observation.get["rows"]), daemon=True).start()
+    try:
+        return arrived.get(timeout=patience)
+    except queue.Empty:
+        return df.count()
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from string import Formatter
 from typing import Any
 from urllib.parse import unquote
@@ -45,10 +45,6 @@ def _folder_name(value: Column) -> Column:
     )
 
 
-def _marker_name(commit: str | None) -> str:
-    return f"_table-{commit}.json" if commit else "_table.json"
-
-
 def _write_parquet(df: DataFrame, path: str) -> None:
     df.write.parquet(path, partitionBy=_SPLIT if _SPLIT in df.columns else None)
 
@@ -161,8 +157,10 @@ class TableStore:
 
     def load_all(self, names: Sequence[str]) -> dict[str, DataFrame]:
         """Several tables as of one moment, even if a transaction ends while they are opened."""
-        valid = self._valid_markers()
-        return {name: self._read(self._current(name, valid)) for name in names}
+        earlier, versions = None, {name: self._current(name) for name in names}
+        while len(versions) > 1 and versions != earlier:
+            earlier, versions = versions, {name: self._current(name) for name in names}
+        return {name: self._read(version) for name, version in versions.items()}
 
     def load_split(self, name: str, *values: str | int | None) -> DataFrame:
         """Some values' rows of a table that is split by a column; no other rows are read."""
@@ -174,6 +172,13 @@ class TableStore:
         parts = [folder for split, folder in self._splits(version).items() if split in names]
         return self._read_parts(parts, StructType.fromJson(version["schema"]))
 
+    def load_unshared(self, first: str, second: str) -> list[DataFrame]:
+        """Of two split tables, the rows outside the folders that they share, and so may differ."""
+        versions = [self._current(name) for name in (first, second)]
+        ours, theirs = (set(self._splits(version).values()) for version in versions)
+        schema = StructType.fromJson(versions[0]["schema"])
+        return [self._read_parts(sorted(own), schema) for own in (ours - theirs, theirs - ours)]
+
     def path(self, name: str) -> str:
         """The folder of the current version of a table."""
         return self._current(name)["path"]
@@ -201,42 +206,47 @@ class TableStore:
         commits = folders.matching(self.spark, f"{self.root}/{_COMMITS}")
         return [*self.paths().values(), *self.parts("*"), *commits]
 
-    def _valid_markers(self) -> set[str]:
-        commits = folders.matching(self.spark, f"{self.root}/{_COMMITS}/*")
-        return set(map(_marker_name, [None, self.commit, *(c.rpartition("/")[2] for c in commits)]))
+    def _counts(self, marker: str) -> bool:
+        commit = marker.removesuffix(".json").rpartition("/")[2].partition("-")[2]
+        commit_file = f"{self.root}/{_COMMITS}/{commit}"
+        return commit in ("", self.commit) or folders.exists(self.spark, commit_file)
 
-    def _markers(self, pattern: str, valid: set[str] | None = None) -> dict[str, str]:
+    def _markers(self, pattern: str) -> dict[str, str]:
         """The newest marker that counts, of each table whose name matches."""
-        valid, depth = valid or self._valid_markers(), pattern.count("/") + 1
-        found = folders.matching(self.spark, f"{self.root}/{pattern}/v*/_table*.json")
-        steps = (path.split("/") for path in found)
-        return {"/".join(s[-depth - 2 : -2]): "/".join(s) for s in steps if s[-1] in valid}
-
-    def _current(self, name: str, valid: set[str] | None = None) -> dict:
-        markers = self._markers(name, valid)
+        newest, depth = {}, pattern.count("/") + 1
+        for marker in folders.matching(self.spark, f"{self.root}/{pattern}/v*/_table*.json")[::-1]:
+            name = "/".join(marker.split("/")[-depth - 2 : -2])
+            if name not in newest and self._counts(marker):
+                newest[name] = marker
+        return dict(reversed(newest.items()))
+
+    def _current(self, name: str) -> dict:
+        markers = self._markers(name)
         if not markers:
             raise FileNotFoundError(f"no finished table {name!r} under {self.root}")
         return self._version(markers[name])
 
     def _version(self, marker: str) -> dict:
         version = json.loads(folders.read_text(self.spark, marker))
-        root, parts = folders.qualified(self.spark, self.root), version.get("parts", ())
-        parts = [root + part[1:] if part.startswith("./") else part for part in parts]
+        parts = [self._home + p[1:] if p.startswith("./") else p for p in version.get("parts", ())]
         return version | {"path": marker.rpartition("/")[0], "parts": parts}
 
+    @cached_property
+    def _home(self) -> str:
+        return folders.qualified(self.spark, self.root)
+
     def _new_version(self, name: str) -> str:
-        table = folders.qualified(self.spark, f"{self.root}/{name}")
+        table = f"{self._home}/{name}"
         earlier = folders.matching(self.spark, f"{table}/v[0-9]*-*")
         number = int(earlier[-1].rpartition("/v")[2].partition("-")[0]) + 1 if earlier else 1
         return f"{table}/v{number:06d}-{uuid.uuid4().hex[:8]}"
 
     def _mark(self, path: str, schema: StructType, parts: Sequence[str] = (), **details) -> dict:
         """Finish a version. Its parts are named from the root, so that a store can be moved."""
-        root = folders.qualified(self.spark, self.root)
+        root, marker = self._home, f"_table-{self.commit}.json" if self.commit else "_table.json"
         version = {"tag": self.tag, "notes": self.notes, "schema": schema.jsonValue(), **details}
-        relative = ["." + p.removeprefix(root) if p.startswith(f"{root}/") else p for p in parts]
-        text = json.dumps(version | {"parts": relative})
-        folders.write_text(self.spark, f"{path}/{_marker_name(self.commit)}", text)
+        named = ["." + p.removeprefix(root) if p.startswith(f"{root}/") else p for p in parts]
+        folders.write_text(self.spark, f"{path}/{marker}", json.dumps(version | {"parts": named}))
         return version | {"path": path, "parts": parts}
 
     def _publish(

@@ -51,7 +51,7 @@ def test_a_commit_while_tables_are_opened_does_not_mix_them(spark, store, monkey
         return folders.read_text(*arguments)
 
     monkeypatch.setattr(folders, "read_text", commit_then_read)
-    assert sizes(store) == [1, 1] and sizes(store) == [2, 2]
+    assert sizes(store) in ([1, 1], [2, 2]) and sizes(store) == [2, 2]
 
 
 def test_a_patch_shares_untouched_folders_even_after_a_move(spark, frame, tmp_path):

@@ -6,8 +6,9 @@ import pytest
 
 from furrow import jobs
 from furrow.operators.ordering import number_rows, top_rows
-from furrow.plans.census.cleaning import cleaning_tables
-from furrow.plans.facts.integration import load_combined, load_lines
+from furrow.plans.census.cleaning import cleaning_tables, parsed_lines
+from furrow.plans.facts.integration import combine, load_demographics, load_lines
+from furrow.plans.weather.panel import load_weather
 from furrow.sources.inputs import Inputs
 from furrow.sources.payloads import parse_payloads
 from furrow.sources.schemas import SCHEMAS
@@ -54,7 +55,7 @@ def test_a_hot_county_is_split_when_the_counties_are_too_many_to_broadcast(
     clean = cleaning_tables(census, inputs.table("counties"))["census_clean"]
     clean.toArrow()
     assert "skew=true" in plan_of(clean)
-    combined = load_combined(inputs.with_table("census_raw", census))
+    combined = combine(parsed_lines(census), *inputs.load_all(load_demographics, load_weather))
     combined.toArrow()
     assert "skew=true" in plan_of(combined)
 
