@@ -7,7 +7,7 @@ from pyspark import cloudpickle
 from furrow.scope import Scope
 
 __all__ = ["Scope"]
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 # Task code travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -96,7 +96,7 @@ from furrow.plans.models.two_factor import (
     state_holdout_validation,
 )
 from furrow.plans.report import revised_study_report, saved_study_report
-from furrow.plans.revisions import study_release_history, study_revision_refresh
+from furrow.plans.revisions import fact_revision_log, study_release_history, study_revision_refresh
 from furrow.plans.study import full_study_run
 from furrow.plans.weather.panel import weather_panel
 from furrow.plans.weather.responses import weather_fetch_failures, weather_records
@@ -164,6 +164,7 @@ __all__ = [
     "district_change_rollup",
     "dollar_duplicates_audit",
     "dollar_facts",
+    "fact_revision_log",
     "factor_maps",
     "factor_principal_components",
     "facts_year_columns",

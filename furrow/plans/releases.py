@@ -37,7 +37,13 @@ from furrow.plans.facts.integration import (
     load_demographics,
 )
 from furrow.plans.weather.panel import load_weather
-from furrow.runtime import concurrently, materialize, materialize_counting, materialize_measuring
+from furrow.runtime import (
+    concurrently,
+    materialize,
+    materialize_counting,
+    materialize_measuring,
+    scratch_block,
+)
 from furrow.sources.inputs import Inputs
 from furrow.sources.store import TableStore
 
@@ -215,20 +221,45 @@ def apply_downloads(
             replace(later, store=staged).make_current()
 
 
+def _base_and_downloads(inputs: Inputs, store: TableStore) -> tuple[Release, DataFrame]:
+    listing = partial(list_downloads, inputs.table("census_files"))
+    return tuple(concurrently(inputs.spark, partial(first_release, inputs, store), listing))
+
+
 def refresh_study(inputs: Inputs, store: TableStore) -> Release:
     """Bring the current tables up to date with all downloads, and return release 0.
 
     Only downloads that the current release lacks are applied. If one that it holds has changed or
     gone, all are applied to release 0 instead.
     """
-    base, listing = concurrently(
-        inputs.spark,
-        lambda: first_release(inputs, store),
-        lambda: list_downloads(inputs.table("census_files")),
-    )
+    base, listing = _base_and_downloads(inputs, store)
     if current_downloads(store) != listing_digest(listing):
         current = Release(store, store.notes_of("dollar_facts").get("release", base.name))
         withdrawn = current.load("files").join(listing, ["file_id", "digest"], "left_anti")
         earlier = current if withdrawn.isEmpty() else base
         apply_downloads(inputs, earlier, Release(store, "revised"), listing)
     return base
+
+
+def quarterly_releases(inputs: Inputs, store: TableStore) -> tuple[list[Release], list[int]]:
+    """Save release 0 and one for each UTC quarter with downloads, and make the last one current.
+
+    A release that already holds the right files is left as it is. Returns the releases in order,
+    and the quarters of all but the first, counted from the year 0.
+    """
+    base, listing = _base_and_downloads(inputs, store)
+    day = F.expr("date_from_unix_date(int(floor(unix_seconds(received_at) / 86400)))")
+    quarter = 4 * F.year(day) + F.quarter(day) - 1
+    quarters = sorted(listing.agg(F.collect_set(quarter)).first()[0])
+    releases, everything = [base], listing_digest(listing)
+    # A study that was already refreshed must not go back in time while its history is written.
+    is_behind = current_downloads(store) != everything
+    for last in quarters:
+        release, held = Release.numbered(store, len(releases)), listing.filter(quarter <= last)
+        if release.note("downloads") != listing_digest(held):
+            with scratch_block(inputs.spark):
+                apply_downloads(inputs, releases[-1], release, held, as_current=is_behind)
+        releases.append(release)
+    if store.notes_of("dollar_facts") != {"release": releases[-1].name, "downloads": everything}:
+        releases[-1].make_current()
+    return releases, quarters

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,16 +14,8 @@ from furrow.plans.facts.changes import TARGET
 from furrow.plans.facts.integration import COUNTY_COMMODITY
 from furrow.plans.facts.reports import totals_by_year
 from furrow.plans.maps.schemes import SCHEMES
-from furrow.plans.releases import (
-    Release,
-    apply_downloads,
-    current_downloads,
-    first_release,
-    list_downloads,
-    listing_digest,
-    refresh_study,
-)
-from furrow.runtime import materialize, scratch_block
+from furrow.plans.releases import Release, quarterly_releases, refresh_study
+from furrow.runtime import materialize
 from furrow.scope import Scope
 from furrow.sources.inputs import FACT_SOURCES, Inputs
 from furrow.sources.store import open_store
@@ -63,25 +56,30 @@ def study_revision_refresh(
     return compare_changes(unrevised.load("county_changes"), store.load("county_changes"))
 
 
+def _rewritten(releases: Sequence[Release], table: str) -> list[DataFrame]:
+    """By ``release_no``, the old and the new rows of the states that each release rewrote."""
+    store, names = releases[0].store, [release.table(table) for release in releases]
+    steps = (store.load_unshared(*pair) for pair in pairwise([names[0], *names]))
+    return [stack_named(dict(enumerate(side)), "release_no") for side in zip(*steps)]
+
+
 def _trace(releases: Sequence[Release], scope: Scope) -> DataFrame:
     """Per release and commodity of it or the one before, its sizes, totals and moved changes."""
 
     def stacked(table: str) -> DataFrame:
         return stack_named({n: each.load(table) for n, each in enumerate(releases)}, "release_no")
 
-    def one_later(rows: DataFrame) -> DataFrame:
-        moved = rows.withColumn("release_no", F.col("release_no") + 1)
-        return moved.filter(F.col("release_no") < len(releases))
-
-    key, changes = ["release_no", "commodity"], stacked("county_changes")
+    key = ["release_no", "commodity"]
     facts = stacked("dollar_facts").dropna(subset=["commodity"]).groupBy(*key)
     totals = materialize(facts.agg(F.count("*").alias("fact_rows"), *totals_by_year(scope)))
-    moves = compare_changes(one_later(changes), changes, ["release_no"]).groupBy(*key).agg(
-        F.expr("count_if(effect != 'removed') AS change_rows"),
-        F.expr("count_if(effect != 'same' AND release_no > 0) AS changes_moved"),
-    )
-    traced = totals.join(one_later(totals).select(*key), key, "full").join(moves, key, "left")
-    return traced.fillna(0, ["fact_rows", "change_rows", "changes_moved"])
+    earlier = totals.filter(F.col("release_no") < len(releases) - 1)
+    traced = totals.join(earlier.selectExpr("release_no + 1", "commodity").toDF(*key), key, "full")
+    moves = compare_changes(*_rewritten(releases, "county_changes"), ["release_no"])
+    moved = moves.filter("effect != 'same'")
+    counted = {"change_rows": stacked("county_changes"), "changes_moved": moved}
+    for name, rows in counted.items():
+        traced = traced.join(rows.groupBy(*key).agg(F.count("*").alias(name)), key, "left")
+    return traced.fillna(0, ["fact_rows", *counted])
 
 
 def study_release_history(
@@ -97,23 +95,7 @@ def study_release_history(
     """
     inputs = Inputs(spark, input_dir, scope)
     store = open_store(spark, output_dir, tag=inputs.fingerprint(FACT_SOURCES))
-    listing = list_downloads(inputs.table("census_files"))
-    day = F.expr("date_from_unix_date(int(floor(unix_seconds(received_at) / 86400)))")
-    quarter = 4 * F.year(day) + F.quarter(day) - 1
-    quarters = sorted(listing.agg(F.collect_set(quarter)).first()[0])
-
-    releases, everything = [first_release(inputs, store)], listing_digest(listing)
-    # A study that was already refreshed must not go back in time while its history is written.
-    is_behind = current_downloads(store) != everything
-    for last in quarters:
-        release, held = Release.numbered(store, len(releases)), listing.filter(quarter <= last)
-        if release.note("downloads") != listing_digest(held):
-            with scratch_block(spark):
-                apply_downloads(inputs, releases[-1], release, held, as_current=is_behind)
-        releases.append(release)
-    if store.notes_of("dollar_facts") != {"release": releases[-1].name, "downloads": everything}:
-        releases[-1].make_current()
-
+    releases, quarters = quarterly_releases(inputs, store)
     named = F.get(F.lit(quarters).cast("array<int>"), F.col("release_no") - 1)
     return _trace(releases, scope).select(
         "release_no",
@@ -125,3 +107,28 @@ def study_release_history(
         *(f"total_{year}" for year in scope.years),
         "changes_moved",
     )
+
+
+def fact_revision_log(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, scope: Scope = Scope()
+) -> DataFrame:
+    """List every county figure that a quarterly release added, removed or changed.
+
+    This explains the moves in :func:`study_release_history`, whose releases it uses or publishes.
+    A figure is ``replaced`` if another item now stands for its commodity, as when the first is
+    withheld, and ``revalued`` if only its amount differs. States that a release shares with the one
+    before are not read.
+    """
+    inputs = Inputs(spark, input_dir, scope)
+    store = open_store(spark, output_dir, tag=inputs.fingerprint(FACT_SOURCES))
+    # Inside a struct, a missing commodity equals itself.
+    key = F.struct("release_no", "census_year", *COUNTY_COMMODITY).alias("key")
+    old, new = _rewritten(quarterly_releases(inputs, store)[0], "dollar_facts")
+    figure = F.struct("subject", "amount")
+    old, new = old.select(key, figure.alias("old")), new.select(key, figure.alias("new"))
+    return old.join(new, "key", "full").filter("NOT old <=> new").selectExpr(
+        "key.*",
+        """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'
+            WHEN old.subject <=> new.subject THEN 'revalued' ELSE 'replaced' END AS effect""",
+        *(f"{age}.{c} AS {age}_{c}" for c in ("subject", "amount") for age in ("old", "new")),
+    )

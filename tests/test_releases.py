@@ -119,6 +119,22 @@ def test_the_history_traces_every_commodity(history, sources):
     assert (1, "ONLY 2012", 2020, 1, 0, 0, None, None, 0) in history[2]
 
 
+def test_replaying_the_log_leads_from_each_rebuild_to_the_next(spark, history, sources):
+    def figures(before: str) -> dict:
+        facts = rebuilt("dollar_facts", sources, before).to_pylist()
+        return {tuple(f.values())[:3]: (f["subject"], f["amount"]) for f in facts}
+
+    log, state = rows(jobs.fact_revision_log(spark, sources, history[0].root)), None
+    for number, (before, *_) in enumerate(RELEASES):
+        for _, *key, effect, was, now, old, new in (row for row in log if row[0] == number):
+            assert state.pop(tuple(key), None) == (None if effect == "added" else (was, old))
+            assert (effect == "revalued") == (was == now and old != new)
+            if effect != "removed":
+                state[tuple(key)] = now, new
+        assert (state := state or figures(before)) == figures(before)
+    assert {row[4] for row in log} >= {"added", "removed", "revalued"}
+
+
 def test_a_stopped_release_shows_nothing_and_a_rerun_keeps_the_finished_ones(history):
     store, stopped, _ = history
     assert not any(name.startswith("release_2") for name in stopped)
