@@ -61,12 +61,15 @@ def configure(spark):
 
     def change(settings: dict[str, object]) -> None:
         for key, value in settings.items():
-            earlier.setdefault(key, spark.conf.get(key))
+            earlier.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
     for key, value in earlier.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
