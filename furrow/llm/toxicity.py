@@ -34,6 +34,8 @@ _CUE_DOCUMENTS = 3
 _CUE_PURITY = 0.8
 # About the chance that one search takes any ordinary word for a cue.
 _FALSE_CUE_CHANCE = 0.01
+# A common cue is counted in this many shares, so that it does not load one task.
+_WORD_SHARES = 16
 _USES = "uses array<struct<word long, context long>>"
 # A word that stands before fewer toxic tokens than this would only be memorised with them.
 _CONTEXT_TOKENS = 5
@@ -106,7 +108,9 @@ def _independent_hits(uses: DataFrame) -> DataFrame:
     """The ``hits`` of each ``word`` that several texts use, counting a shared context once."""
     firsts = uses.groupBy("word", "clean", "context").agg(F.min("name").alias("name"))
     counts = (F.count("*").alias("hits"), F.count_distinct("name").alias("texts"))
-    return firsts.groupBy("word", "clean").agg(*counts).filter(F.col("texts") >= _CUE_DOCUMENTS)
+    shares = firsts.groupBy("word", "clean", F.pmod("name", _WORD_SHARES)).agg(*counts)
+    totals = shares.groupBy("word", "clean").agg(*(F.sum(n).alias(n) for n in ("hits", "texts")))
+    return totals.filter(F.col("texts") >= _CUE_DOCUMENTS)
 
 
 def _find_cues(labelled: DataFrame) -> DataFrame:
