@@ -12,7 +12,7 @@ the repaired conversation has so far, or else :data:`START` or :data:`END`.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 from math import inf
 from typing import NamedTuple
@@ -52,29 +52,29 @@ def _align(
 ) -> tuple[float, str]:
     """The cost and audit of the best path on the diagonals ``turns - initials`` in the band."""
     n, m = len(roles), len(target)
-    to_go = {(n, m): 0}
-
-    def moves(i: int, j: int) -> Iterator[tuple[float, str]]:
-        if i < n:
-            yield deletes[i] + to_go.get((i + 1, j), inf), "D"
-        # What is inserted after a page's last turn belongs to the next page.
-        if j < m and target[j] != "s" and (i < n or closing):
-            yield costs.insert + to_go.get((i, j + 1), inf), "I"
-        if i < n and j < m and roles[i] == target[j]:
-            yield to_go.get((i + 1, j + 1), inf), "K"
-        elif i < n and j < m and target[j] != "s":
-            yield costs.rerole + to_go.get((i + 1, j + 1), inf), "R"
-
-    for i in range(n, -1, -1):
+    # No edit makes a system turn.
+    inserts = [inf if initial == "s" else costs.insert for initial in target]
+    reroles = [inf if initial == "s" else costs.rerole for initial in target]
+    # What is inserted after a page's last turn belongs to the next page, if there is one.
+    to_go = [sum(inserts[j:]) if closing or j == m else inf for j in range(m + 1)]
+    edits = [["I"] * (m + 1) for _ in range(n + 1)]
+    for i in reversed(range(n)):
+        below, to_go = to_go, [inf] * (m + 1)
         for j in range(min(m, i - band.start), max(-1, i - band.stop), -1):
-            if (i, j) != (n, m):
-                to_go[i, j] = min(moves(i, j), default=(inf,))[0]
+            cost, edit = deletes[i] + below[j], "D"
+            if j < m:
+                if (inserting := inserts[j] + to_go[j + 1]) < cost:
+                    cost, edit = inserting, "I"
+                fits = roles[i] == target[j]
+                if (using := below[j + 1] + (0 if fits else reroles[j])) < cost:
+                    cost, edit = using, "K" if fits else "R"
+            to_go[j], edits[i][j] = cost, edit
 
     audit, i, j = [], 0, 0
-    while (i, j) != (n, m) and to_go[0, 0] < inf:
-        audit.append(min(moves(i, j))[1])
+    while (i, j) != (n, m) and to_go[0] < inf:
+        audit.append(edits[i][j])
         i, j = i + (audit[-1] != "I"), j + (audit[-1] != "D")
-    return to_go[0, 0], "".join(audit)
+    return to_go[0], "".join(audit)
 
 
 def _with_doomed(audit: str, shape: str) -> str:

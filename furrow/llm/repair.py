@@ -35,7 +35,7 @@ from furrow.llm.columns import let, whole_text
 from furrow.llm.paging import PAGE, split_into_pages
 from furrow.operators.columns import computed_once
 from furrow.operators.joins import join_salted
-from furrow.runtime import materialize, materialize_measuring
+from furrow.runtime import materialize, materialize_measuring, shuffle_width
 
 # Turns in a page, and pages under a node of the tree. The size has no effect on the repair.
 PAGE_TURNS = 32
@@ -183,7 +183,8 @@ def repair_conversations(
         long = materialize(_diagnosed(_with_echoes(long)))
         ends = F.expr("page = 0"), F.expr("page = n_pages - 1")
         ways = _per_page(partial(crossings, costs=costs), _CROSSINGS, "shape", *ends)
-        states = _settle_states(long.select(*PAGE, ways.alias("crossings")), max(page_turns, 2))
+        shapes = long.select(*PAGE, "shape").repartition(shuffle_width(turns.sparkSession), *PAGE)
+        states = _settle_states(shapes.withColumn("crossings", ways), max(page_turns, 2))
         pages = pages.unionByName(long.join(materialize(states), ["key", "page"]))
 
     script = _per_page(partial(_script, costs=costs), _SCRIPT, "shape", "states")
