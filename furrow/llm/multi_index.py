@@ -75,8 +75,7 @@ def _codebook(half: np.ndarray, codes: int) -> tuple[np.ndarray, np.ndarray, np.
 
 
 def _index_page(rows: pa.Table, codes: int) -> pa.Table:
-    rows = rows.sort_by([("id", "ascending"), ("version", "ascending")])
-    rows = rows.take(np.unique(rows["id"].to_numpy(), return_index=True)[1])
+    rows = rows.sort_by("id")
     lists = rows["vector"].combine_chunks()
     vectors = _matrix(lists, 2 * max((pc.max(lists.value_lengths()).as_py() + 1) // 2, 1))
     halves = np.hsplit(vectors.astype(float), 2)
@@ -204,10 +203,9 @@ class MultiIndex:
 
     @classmethod
     def build(cls, rows: DataFrame, page_rows: int = PAGE_ROWS, codes: int = CODES) -> MultiIndex:
-        """Index every row of ``id``, text ``label``, whole-number ``vector`` and ``version``.
+        """Index every row of a distinct ``id``, a text ``label`` and a whole-number ``vector``.
 
-        Of rows with one id, the least version counts. A page's codebooks are fitted on all its
-        rows, so nothing is sampled.
+        A page's codebooks are fitted on all its rows, so nothing is sampled.
         """
         n_pages = rows.count() // page_rows + 1
         dealt = rows.withColumn("page", F.pmod(F.xxhash64("id"), F.lit(n_pages)))

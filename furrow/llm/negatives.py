@@ -44,8 +44,11 @@ def quantized(embeddings: DataFrame, scale: int) -> DataFrame:
         F.col("embedding").cast("array<double>").alias("vector"),
     )
     usable = rows.dropna().filter(F.forall("vector", lambda x: finite(x).isNotNull()))
-    whole = usable.withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale)))
-    return whole.withColumn("version", F.xxhash64("label", "vector"))
+    return usable.withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale)))
+
+
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    return first_rows(rows, ["id"], [F.xxhash64("label", "vector")])
 
 
 def _window(rules: MiningRules) -> Column:
@@ -75,10 +78,12 @@ def mine_hard_negatives(
     """
     rows = quantized(embeddings, rules.scale)
     chosen = quantized(embeddings.filter(is_anchor), rules.scale)
+    if not embeddings.groupBy("vec_id").count().filter("count > 1").isEmpty():
+        rows = materialize(_one_per_id(rows))
     index, anchors = concurrently(
         embeddings.sparkSession,
         lambda: MultiIndex.build(rows, rules.page_rows, rules.codes),
-        lambda: materialize(first_rows(chosen, ["id"], ["version"])),
+        lambda: materialize(_one_per_id(chosen)),
     )
 
     any_score = F.array(F.struct("id", F.lit(-(2**63)), F.lit(2**63 - 1)))
