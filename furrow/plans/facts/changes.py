@@ -25,7 +25,7 @@ from furrow.plans.weather.panel import load_weather
 from furrow.runtime import concurrently
 from furrow.scope import Scope
 from furrow.sources.inputs import Inputs, Loader
-from furrow.sources.store import open_store
+from furrow.sources.store import TableStore, open_store, publishing
 
 TARGET = "value_change"
 # The measures that may explain a change in value. Their order breaks ties between them.
@@ -104,14 +104,15 @@ def facts_year_columns(
     measures = ["amount", "unemployment", "pop_density", *WEATHER]
     inputs = Inputs(spark, input_dir, scope)
     facts = load_facts(inputs, [*COUNTY_COMMODITY, "census_year", *measures])
-    facts, store = facts.dropna(subset=["commodity"]), open_store(spark, output_dir)
+    facts = facts.dropna(subset=["commodity"])
 
-    def saved_half(year: int) -> DataFrame:
+    def saved_half(store: TableStore, year: int) -> DataFrame:
         half = suffix_measures(facts, measures, "census_year", year)
         saved = store.save_bucketed(half, f"facts_{year}", COUNTY_COMMODITY)
         return saved.withColumn(f"in_{year}", F.lit(True))
 
-    base, current = concurrently(spark, *(partial(saved_half, year) for year in scope.years))
+    with publishing(spark, output_dir) as store:
+        base, current = concurrently(spark, *(partial(saved_half, store, y) for y in scope.years))
     return base.join(current, COUNTY_COMMODITY, "full").selectExpr(
         *COUNTY_COMMODITY,
         *(f"in_{year} IS NOT NULL AS in_{year}" for year in scope.years),

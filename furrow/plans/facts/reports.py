@@ -18,7 +18,7 @@ from furrow.plans.facts.direct import load_facts
 from furrow.runtime import concurrently, materialize
 from furrow.scope import Scope
 from furrow.sources.inputs import Inputs
-from furrow.sources.store import TableStore, open_store
+from furrow.sources.store import TableStore, publishing
 from furrow.sources.views import projection_view
 
 _AMOUNTS = ["census_year", "commodity", "amount"]
@@ -73,7 +73,8 @@ def commodity_change_report(
     Saves ``commodity_change_report`` and ``commodity_totals_<year>``.
     """
     facts = load_facts(Inputs(spark, input_dir, scope), _AMOUNTS)
-    return save_change_report(facts, scope, open_store(spark, output_dir))
+    with publishing(spark, output_dir) as store:
+        return save_change_report(facts, scope, store)
 
 
 def commodity_change_breakdown(

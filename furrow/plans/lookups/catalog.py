@@ -15,7 +15,7 @@ from furrow.runtime import concurrently
 from furrow.sources.csv_files import read_csv
 from furrow.sources.inputs import Inputs, without_nan
 from furrow.sources.schemas import INDICATORS, SCHEMAS
-from furrow.sources.store import open_store
+from furrow.sources.store import TableStore, publishing
 
 PUBLISHED_YEARS = range(2010, 2019)
 LOOKUP_SCHEMAS = {"counties": SCHEMAS["counties"]} | {
@@ -39,13 +39,13 @@ def import_lookups(
     counts and sums per column of the saved tables, as read back. For ``multi_line``, see
     :func:`furrow.sources.csv_files.read_csv`.
     """
-    store = open_store(spark, output_dir)
 
-    def load(name: str) -> DataFrame:
+    def load(store: TableStore, name: str) -> DataFrame:
         download = read_csv(spark, f"{input_dir}/{name}.csv", schemas[name], multi_line)
         return profiles.value_checksums(store.save(without_nan(tidy_texts(download)), name))
 
-    checksums = concurrently(spark, *(partial(load, name) for name in schemas))
+    with publishing(spark, output_dir) as store:
+        checksums = concurrently(spark, *(partial(load, store, name) for name in schemas))
     return stack_named(dict(zip(schemas, checksums)), "table_name")
 
 

@@ -24,7 +24,7 @@ from furrow.plans.maps.schemes import COLOURS, SCHEMES
 from furrow.runtime import concurrently, materialize
 from furrow.scope import Scope
 from furrow.sources.inputs import Inputs
-from furrow.sources.store import TableStore, open_store
+from furrow.sources.store import TableStore, publishing
 
 # A county's factors are the same for all its commodities, so they are mapped from a common one.
 MAPPED_COMMODITY = "FEED"
@@ -99,11 +99,12 @@ def commodity_value_maps(
 
     Saves ``commodity_value_maps`` by commodity, ``county_outlines`` and ``county_labels``.
     """
-    inputs, store = Inputs(spark, input_dir, scope), open_store(spark, output_dir)
-    changes, _ = concurrently(
-        spark, lambda: load_value_changes(inputs), lambda: save_base_map(inputs, store)
-    )
-    return save_value_maps(changes, inputs.table("county_vertices"), store)
+    inputs = Inputs(spark, input_dir, scope)
+    with publishing(spark, output_dir) as store:
+        changes, _ = concurrently(
+            spark, lambda: load_value_changes(inputs), lambda: save_base_map(inputs, store)
+        )
+        return save_value_maps(changes, inputs.table("county_vertices"), store)
 
 
 def factor_maps(
@@ -120,7 +121,8 @@ def factor_maps(
     """
     inputs = Inputs(spark, input_dir, scope)
     changes = load_changes(inputs, ["commodity", "fips", *FACTORS], commodity)
-    return save_factor_maps(changes, inputs.table("county_vertices"), open_store(spark, output_dir))
+    with publishing(spark, output_dir) as store:
+        return save_factor_maps(changes, inputs.table("county_vertices"), store)
 
 
 def map_legend_counts(spark: SparkSession, input_dir: str, *, scope: Scope = Scope()) -> DataFrame:

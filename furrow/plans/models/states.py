@@ -13,27 +13,18 @@ from furrow.plans.weather.panel import filled_panel, load_observed_weather
 from furrow.runtime import materialize
 from furrow.scope import Scope
 from furrow.sources.inputs import Inputs
-from furrow.sources.store import open_store
+from furrow.sources.store import TableStore, publishing
 
 STATE_COMMODITY = ["state_fips", "commodity"]
 
 
-def per_state_study(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, scope: Scope = Scope()
-) -> DataFrame:
-    """Study all states in one run, each with its own weather medians, predictors and models.
-
-    Saves ``state_weather_panels`` and ``state_county_changes`` with a folder per state, and
-    ``state_correlations``, ``state_models`` and the report.
-    """
-    store = open_store(spark, output_dir)
-
+def _save_state_studies(inputs: Inputs, store: TableStore) -> DataFrame:
     def weather(inputs: Inputs) -> DataFrame:
         states = inputs.table("counties").select("fips", "state_fips")
         panel = filled_panel(load_observed_weather(inputs).join(states, "fips"), ["state_fips"])
         return store.split_by_value(panel, "state_fips", "state_weather_panels").drop("state_fips")
 
-    changes = load_changes(Inputs(spark, input_dir, scope), CHANGE_COLUMNS, weather=weather)
+    changes = load_changes(inputs, CHANGE_COLUMNS, weather=weather)
     changes = store.split_by_value(changes, "state_fips", "state_county_changes")
     matrix = store.save(correlation_matrix(changes, CHANGES, STATE_COMMODITY), "state_correlations")
     models = materialize(fit_models(model_rows(changes, matrix, STATE_COMMODITY), STATE_COMMODITY))
@@ -44,6 +35,18 @@ def per_state_study(
     return store.save_all(tables)["per_state_study"]
 
 
+def per_state_study(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, scope: Scope = Scope()
+) -> DataFrame:
+    """Study all states in one run, each with its own weather medians, predictors and models.
+
+    Saves ``state_weather_panels`` and ``state_county_changes`` with a folder per state, and
+    ``state_correlations``, ``state_models`` and the report.
+    """
+    with publishing(spark, output_dir) as store:
+        return _save_state_studies(Inputs(spark, input_dir, scope), store)
+
+
 def demographic_model_tables(
     spark: SparkSession, input_dir: str, *, scope: Scope = Scope()
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from furrow.plans.facts.changes import CHANGES, FACTORS, TARGET, load_changes
 from furrow.runtime import materialize, materialize_measuring
 from furrow.scope import Scope
 from furrow.sources.inputs import Inputs
-from furrow.sources.store import TableStore, open_store
+from furrow.sources.store import TableStore, open_store, publishing
 
 COMMODITY = ["commodity"]
 PREDICTORS = ["predictor_1", "predictor_2"]
@@ -113,7 +113,8 @@ def commodity_driver_report(
     report, ``change_correlations`` and ``commodity_models``.
     """
     changes = load_changes(Inputs(spark, input_dir, scope))
-    return save_model_report(changes, open_store(spark, output_dir))
+    with publishing(spark, output_dir) as store:
+        return save_model_report(changes, store)
 
 
 def regression_coefficients(

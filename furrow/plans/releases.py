@@ -21,7 +21,7 @@ from furrow.functions.numbers import parse_number
 from furrow.functions.text import fold_key
 from furrow.operators.columns import project, tidy_texts
 from furrow.operators.filters import filter_members
-from furrow.operators.joins import join_on_keys, keep_entities_in
+from furrow.operators.joins import join_on_keys, keep_entities_in, missing_entities
 from furrow.operators.ordering import dedup_first, first_rows, number_rows
 from furrow.plans.census.cleaning import NAME_KEY, county_places, parsed_lines, unsuppressed
 from furrow.plans.census.downloads import CELL_KEY, checked_lines, split_checked
@@ -174,7 +174,8 @@ def _revised(lines: DataFrame, latest: DataFrame, last_line: int) -> DataFrame:
     revisions = latest.select("cell", F.struct("value_text").alias("revision"))
     value = F.expr("IF(revision IS NULL, value_text, revision.value_text)")
     updated = lines.join(revisions, "cell", "left").withColumn("value_text", value)
-    inserted = number_rows(latest.join(lines, "cell", "left_anti"), [*_ORIGIN[1:], _STATE])
+    unknown = missing_entities(latest, keep_entities_in(lines, ["cell"], latest), ["cell"])
+    inserted = number_rows(materialize(unknown), [*_ORIGIN[1:], _STATE])
     appended = inserted.selectExpr(f"row_no + {last_line} AS line_no", *_LINE)
     return updated.select("line_no", *_LINE).unionByName(appended)
 

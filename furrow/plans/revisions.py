@@ -17,8 +17,7 @@ from furrow.plans.maps.schemes import SCHEMES
 from furrow.plans.releases import Release, quarterly_releases, refresh_study
 from furrow.runtime import materialize
 from furrow.scope import Scope
-from furrow.sources.inputs import FACT_SOURCES, Inputs
-from furrow.sources.store import open_store
+from furrow.sources.inputs import Inputs
 
 
 def compare_changes(old: DataFrame, new: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -51,7 +50,7 @@ def study_revision_refresh(
     and the ``effect``: ``added``, ``removed``, ``changed`` or ``same``.
     """
     inputs = Inputs(spark, input_dir, scope)
-    store = open_store(spark, output_dir, tag=inputs.fingerprint(FACT_SOURCES))
+    store = inputs.study_store(output_dir)
     unrevised = refresh_study(inputs, store)
     return compare_changes(unrevised.load("county_changes"), store.load("county_changes"))
 
@@ -94,7 +93,7 @@ def study_release_history(
     change came, went or differs since the release before.
     """
     inputs = Inputs(spark, input_dir, scope)
-    store = open_store(spark, output_dir, tag=inputs.fingerprint(FACT_SOURCES))
+    store = inputs.study_store(output_dir)
     releases, quarters = quarterly_releases(inputs, store)
     named = F.get(F.lit(quarters).cast("array<int>"), F.col("release_no") - 1)
     return _trace(releases, scope).select(
@@ -120,7 +119,7 @@ def fact_revision_log(
     before are not read.
     """
     inputs = Inputs(spark, input_dir, scope)
-    store = open_store(spark, output_dir, tag=inputs.fingerprint(FACT_SOURCES))
+    store = inputs.study_store(output_dir)
     # Inside a struct, a missing commodity equals itself.
     key = F.struct("release_no", "census_year", *COUNTY_COMMODITY).alias("key")
     old, new = _rewritten(quarterly_releases(inputs, store)[0], "dollar_facts")

@@ -21,7 +21,7 @@ from furrow.runtime import concurrently, materialize, materialize_counting
 from furrow.scope import Scope
 from furrow.sources.inputs import Inputs
 from furrow.sources.payloads import ingest_by_key, latest_usable
-from furrow.sources.store import TableStore, open_store
+from furrow.sources.store import TableStore, publishing
 
 
 def _census_year_means(answers: DataFrame, scope: Scope) -> DataFrame:
@@ -92,4 +92,5 @@ def weather_panel(
 
     Saves ``weather_panel`` as CSV, sorted by year and county, and ``weather_failures``.
     """
-    return save_weather_panel(Inputs(spark, input_dir, scope), open_store(spark, output_dir))
+    with publishing(spark, output_dir) as store:
+        return save_weather_panel(Inputs(spark, input_dir, scope), store)

@@ -22,7 +22,7 @@ from furrow.operators.joins import keep_entities_in
 from furrow.runtime import concurrently, spread
 from furrow.scope import Scope
 from furrow.sources.schemas import declared_columns
-from furrow.sources.store import open_store
+from furrow.sources.store import TableStore, open_store
 
 # The tables that the facts and their changes are made from.
 FACT_SOURCES = [
@@ -62,11 +62,15 @@ class Inputs:
         imported = open_store(self.spark, self.folder).paths(name)
         return imported.get(name, f"{self.folder}/{name}.parquet")
 
+    def study_store(self, folder: str | None) -> TableStore:
+        """The store of a study, tagged with the scope and the sources of its facts."""
+        return open_store(self.spark, folder, self.fingerprint(FACT_SOURCES))
+
     def saved(self, name: str) -> DataFrame | None:
         """The fact or change table of the scope's saved study, if it has one that is up to date."""
         if self.scope.saved_in is None:
             return None
-        store = open_store(self.spark, self.scope.saved_in, self.fingerprint(FACT_SOURCES))
+        store = self.study_store(self.scope.saved_in)
         return store.load(name) if store.has(name) else None
 
     def stored(self, name: str) -> DataFrame:

@@ -15,7 +15,7 @@ import json
 import operator
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field, replace
 from functools import cached_property, partial, reduce
 from string import Formatter
@@ -290,3 +290,8 @@ class TableStore:
 def open_store(spark: SparkSession, output_dir: str | None, tag: str = "") -> TableStore:
     """The store in a job's output folder, or a temporary one on shared storage if it has none."""
     return TableStore(spark, str(output_dir or scratch_path(spark)).rstrip("/"), tag)
+
+
+def publishing(spark: SparkSession, output_dir: str | None) -> AbstractContextManager[TableStore]:
+    """A transaction on a job's store, so that all tables of the job are replaced in one step."""
+    return open_store(spark, output_dir).transaction()

@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 
 from furrow import Scope, folders, jobs
+from furrow.errors import SchemaError
 from furrow.plans.facts.changes import change_table
 from furrow.sources.store import TableStore, open_store
 from tests.comparison import NO_BROADCASTS, assert_same_rows, plan_of, rows, stated
@@ -33,6 +34,16 @@ def test_a_stop_between_two_tables_leaves_both_old(spark, store, monkeypatch, ma
     assert sizes(store) == [3, 3]
 
 
+def test_one_bad_lookup_file_leaves_all_lookups_as_they_were(spark, tmp_path):
+    store, schemas = open_store(spark, tmp_path / "out"), dict.fromkeys("ab", "n int")
+    store.save_all({"a": spark.range(1), "b": spark.range(1)})
+    (tmp_path / "a.csv").write_text("n\n1\n2\n")
+    (tmp_path / "b.csv").write_text("other\n1\n2\n")
+    with pytest.raises(SchemaError):
+        jobs.import_lookups(spark, str(tmp_path), store.root, schemas=schemas)
+    assert sizes(store) == [1, 1]
+
+
 def test_a_transaction_is_seen_only_by_itself_until_it_ends(spark, store):
     store.save_all({"a": spark.range(1), "b": spark.range(1)})
     with store.transaction() as staged:
