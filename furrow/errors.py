@@ -11,3 +11,7 @@ class DataCheckError(RuntimeError):
 
 class SourceChangedError(RuntimeError):
     """A source was replaced after a stream had begun to read it."""
+
+
+class WriteConflictError(RuntimeError):
+    """Another job got to one of a transaction's tables first. Nothing changed, so run it again."""

@@ -73,6 +73,21 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+def decide(spark: SparkSession, path: str, outcome: str) -> bool:
+    """Make ``<path>/<outcome>`` exist unless ``path`` holds another outcome; tell if it does now.
+
+    Renaming a folder never replaces one that has content, so only the first of any number of
+    callers has its way. That needs a file system whose renames are atomic.
+    """
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        write_text(spark, f"{draft}/{outcome}", "")
+        if not system.rename(_locate(spark, draft)[1], location) and not system.exists(location):
+            raise OSError(f"could not create {path}")
+    return exists(spark, f"{path}/{outcome}")
+
+
 def _create(spark: SparkSession, parent: str):
     path = f"{parent}/furrow-{uuid.uuid4().hex}"
     system, location = _locate(spark, path)

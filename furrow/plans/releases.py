@@ -231,14 +231,16 @@ def refresh_study(inputs: Inputs, store: TableStore) -> Release:
     """Bring the current tables up to date with all downloads, and return release 0.
 
     Only downloads that the current release lacks are applied. If one that it holds has changed or
-    gone, all are applied to release 0 instead.
+    gone, all are applied to release 0 instead. If another job changes the current tables in the
+    meantime, the refresh fails and leaves them as that job made them.
     """
     base, listing = _base_and_downloads(inputs, store)
-    if current_downloads(store) != listing_digest(listing):
-        current = Release(store, store.notes_of("dollar_facts").get("release", base.name))
-        withdrawn = current.load("files").join(listing, ["file_id", "digest"], "left_anti")
-        earlier = current if withdrawn.isEmpty() else base
-        apply_downloads(inputs, earlier, Release(store, "revised"), listing)
+    with store.transaction() as staged:
+        if current_downloads(staged) != listing_digest(listing):
+            current = Release(staged, staged.notes_of("dollar_facts").get("release", base.name))
+            withdrawn = current.load("files").join(listing, ["file_id", "digest"], "left_anti")
+            earlier = current if withdrawn.isEmpty() else Release(staged, base.name)
+            apply_downloads(inputs, earlier, Release(staged, "revised"), listing)
     return base
 
 

@@ -3,8 +3,8 @@
 Each save writes a new folder, ``<root>/<name>/v<number>-<id>``, and then marks it as finished. The
 table is its newest finished version. A stopped or failed save therefore leaves the earlier table
 in place, and a table can be rewritten from itself. The markers of a transaction count only once
-its one file under ``<root>/_commits`` exists. One job at a time should write to a table. Nothing is
-ever deleted here; superseded versions are left to the retention rules of the storage.
+its one entry under ``<root>/_commits`` says that it is committed. Nothing is ever deleted here;
+superseded versions are left to the retention rules of the storage.
 
 A version may also name folders that were written earlier, and a query over them.
 """
@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field, replace
 from functools import cached_property, partial, reduce
+from itertools import starmap
 from string import Formatter
 from typing import Any
 from urllib.parse import unquote
@@ -27,11 +28,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from furrow import folders
+from furrow.errors import WriteConflictError
 from furrow.runtime import concurrently, counting_rows, scratch_path, shuffle_width
 from furrow.sources.buckets import read_buckets, write_buckets
 from furrow.sources.csv_files import read_written_csv, write_csv
 
 _COMMITS = "_commits"
+_COMMITTED, _ABANDONED = "committed", "abandoned"
 _SPLIT = "split_value"
 _NULL_SPLIT = "__HIVE_DEFAULT_PARTITION__"
 
@@ -49,6 +52,20 @@ def _write_parquet(df: DataFrame, path: str) -> None:
     df.write.parquet(path, partitionBy=_SPLIT if _SPLIT in df.columns else None)
 
 
+def _commit_of(marker: str) -> str:
+    """The id of the transaction that wrote a marker; empty for a save on its own."""
+    return marker.removesuffix(".json").rpartition("/")[2].partition("-")[2]
+
+
+@dataclass
+class _Transaction:
+    """The tables that it has ``written``, and each table's marker when it was first ``seen``."""
+
+    id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    seen: dict[str, str] = field(default_factory=dict)
+    written: set[str] = field(default_factory=set)
+
+
 @dataclass(frozen=True)
 class TableStore:
     """The tables under ``root``.
@@ -62,20 +79,25 @@ class TableStore:
     tag: str = ""
     notes: Mapping[str, Any] = field(default_factory=dict)
     counts_rows: bool = False
-    commit: str | None = None
+    pending: _Transaction | None = None
 
     @contextmanager
     def transaction(self) -> Iterator[TableStore]:
         """A store whose saves all take effect in one step when the block ends, or else not at all.
 
         Until then, only that store sees them. A transaction inside another is part of it.
+
+        If another job replaces a table between the moment that this store first reads or writes
+        it and the block's end, saving that table ends in :class:`WriteConflictError`. There are no
+        locks, so a job that was stopped holds up no other.
         """
-        if self.commit:
+        if self.pending:
             yield self
             return
-        staged = replace(self, commit=uuid.uuid4().hex)
+        staged = replace(self, pending=_Transaction())
         yield staged
-        folders.write_text(self.spark, f"{self.root}/{_COMMITS}/{staged.commit}", "")
+        if staged.pending.written:
+            staged._commit()
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
         """Create or replace a Parquet table, and return it as read back."""
@@ -206,18 +228,46 @@ class TableStore:
         commits = folders.matching(self.spark, f"{self.root}/{_COMMITS}")
         return [*self.paths().values(), *self.parts("*"), *commits]
 
+    def _decide(self, commit: str, outcome: str) -> bool:
+        return folders.decide(self.spark, f"{self.root}/{_COMMITS}/{commit}", outcome)
+
+    def _commit(self) -> None:
+        """Declare the unfinished rivals for this transaction's tables abandoned, and then commit.
+
+        Each writes its markers before it looks for others, so of two rivals at least one sees the
+        other. An outcome is decided only once, so they cannot both commit.
+        """
+        own = self.pending
+        rivals = [
+            marker
+            for name in own.written
+            for marker in self._all_markers(name)
+            if marker > own.seen[name] and _commit_of(marker) != own.id
+        ]
+        outcomes = dict.fromkeys(map(_commit_of, rivals), _ABANDONED) | {own.id: _COMMITTED}
+        if any(map(self._counts, rivals)) or not all(starmap(self._decide, outcomes.items())):
+            names = ", ".join(sorted(own.written))
+            raise WriteConflictError(f"another job also wrote one of {names} under {self.root}")
+
     def _counts(self, marker: str) -> bool:
-        commit = marker.removesuffix(".json").rpartition("/")[2].partition("-")[2]
-        commit_file = f"{self.root}/{_COMMITS}/{commit}"
-        return commit in ("", self.commit) or folders.exists(self.spark, commit_file)
+        commit = _commit_of(marker)
+        if not commit or (self.pending and commit == self.pending.id):
+            return True
+        return folders.exists(self.spark, f"{self.root}/{_COMMITS}/{commit}/{_COMMITTED}")
+
+    def _all_markers(self, pattern: str) -> list[str]:
+        return folders.matching(self.spark, f"{self.root}/{pattern}/v*/_table*.json")
 
     def _markers(self, pattern: str) -> dict[str, str]:
         """The newest marker that counts, of each table whose name matches."""
         newest, depth = {}, pattern.count("/") + 1
-        for marker in folders.matching(self.spark, f"{self.root}/{pattern}/v*/_table*.json")[::-1]:
+        for marker in reversed(self._all_markers(pattern)):
             name = "/".join(marker.split("/")[-depth - 2 : -2])
             if name not in newest and self._counts(marker):
                 newest[name] = marker
+        if self.pending:
+            for name in newest or [pattern]:
+                self.pending.seen.setdefault(name, newest.get(name, ""))
         return dict(reversed(newest.items()))
 
     def _current(self, name: str) -> dict:
@@ -236,6 +286,9 @@ class TableStore:
         return folders.qualified(self.spark, self.root)
 
     def _new_version(self, name: str) -> str:
+        if self.pending:
+            self._markers(name)
+            self.pending.written.add(name)
         table = f"{self._home}/{name}"
         earlier = folders.matching(self.spark, f"{table}/v[0-9]*-*")
         number = int(earlier[-1].rpartition("/v")[2].partition("-")[0]) + 1 if earlier else 1
@@ -243,7 +296,8 @@ class TableStore:
 
     def _mark(self, path: str, schema: StructType, parts: Sequence[str] = (), **details) -> dict:
         """Finish a version. Its parts are named from the root, so that a store can be moved."""
-        root, marker = self._home, f"_table-{self.commit}.json" if self.commit else "_table.json"
+        root = self._home
+        marker = f"_table-{self.pending.id}.json" if self.pending else "_table.json"
         version = {"tag": self.tag, "notes": self.notes, "schema": schema.jsonValue(), **details}
         named = ["." + p.removeprefix(root) if p.startswith(f"{root}/") else p for p in parts]
         folders.write_text(self.spark, f"{path}/{marker}", json.dumps(version | {"parts": named}))
