@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.text import tidy
@@ -14,26 +14,32 @@ from furrow.sources.csv_records import CsvRecords, fields_of
 from furrow.sources.schemas import CENSUS_HEADERS
 from furrow.sources.store import open_store
 
+# From about this size on, a record is judged from its parts. That has no effect on the report.
+LONG_BYTES = 1 << 22
+
 # A record with this field, in any case, is a header.
 _HEADER_SIGN = CENSUS_HEADERS["data_item"].lower()
 # The year is not judged here, so it stays text.
 _COLUMNS = ["year_text" if name == "census_year" else name for name in CENSUS_HEADERS]
 
 
-def checked_records(records: DataFrame) -> DataFrame:
-    """Give each ``record_no`` and ``text`` a ``status``, ``field_count`` and the 21 census fields.
+def _as_names(fields: Column) -> Column:
+    return F.transform(fields, lambda name: F.lower(F.trim(name)))
 
-    A record is a ``header``, or ``ok`` if it has as many fields as the nearest header before it,
-    or else ``bad``. Only ok records have fields, and only bad ones keep their ``raw_text``.
-    """
+
+def _with_layouts(records: DataFrame) -> DataFrame:
+    """Give headers their ``own_layout``, and every record the ``layout`` of the nearest one."""
     text = F.col("text")
     may_be_header = F.lower(F.replace(text, F.lit('"'))).contains(_HEADER_SIGN)
-    names = F.when(may_be_header, F.transform(fields_of(text), lambda name: F.lower(F.trim(name))))
+    names = F.when(may_be_header, _as_names(fields_of(text)))
     layout = F.when(F.array_contains("names", _HEADER_SIGN), header_layout(F.col("names")))
     named = computed_once(records.select("record_no", "text"), "names", names)
     marked = named.select("record_no", "text", layout.alias("own_layout"))
-    governed = carry_forward(marked, "own_layout", "record_no", "layout")
+    return carry_forward(marked, "own_layout", "record_no", "layout")
 
+
+def _judged(governed: DataFrame) -> DataFrame:
+    text = F.col("text")
     status = """CASE WHEN own_layout IS NOT NULL THEN 'header'
         WHEN size(fields) = layout.width THEN 'ok' ELSE 'bad' END"""
     places = (F.col("layout.positions")[index] for index in range(len(_COLUMNS)))
@@ -51,18 +57,52 @@ def checked_records(records: DataFrame) -> DataFrame:
     )
 
 
+def checked_records(files: CsvRecords, long_bytes: int = LONG_BYTES) -> tuple[DataFrame, DataFrame]:
+    """Each record's ``status``, ``field_count`` and 21 census fields, and the text of bad ones.
+
+    A record is a ``header``, or ``ok`` if it has as many fields as the nearest header before it,
+    or else ``bad``. Only ok records have fields. A quote left open can make one record of the rest
+    of the file, so a long record's fields are counted part by part, and it is put together only if
+    it is not bad. A bad record's ``raw_text`` has one row, or if it is long one per ``part_no``.
+    """
+
+    def stored(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+        records = materialize(records)
+        texts = records.selectExpr("record_no", "raw_text", "1L AS part_no")
+        return records.drop("raw_text"), texts.dropna()
+
+    long = files.long_records(long_bytes)
+    if long.isEmpty():
+        return stored(_judged(_with_layouts(files.records())))
+
+    parts = files.parts(materialize(long))
+    counted = parts.groupBy("record_no").agg(
+        F.sum(F.size("fields")).cast("int").alias("field_count"),
+        F.bool_or(F.array_contains(_as_names(F.col("fields")), _HEADER_SIGN)).alias("is_header"),
+    )
+    counted = materialize(counted.filter("NOT is_header"))
+    stubs = counted.selectExpr("record_no", "string(NULL) AS text")
+    governed = _with_layouts(files.records(counted).select(*stubs.columns).union(stubs))
+    misfits = governed.join(counted, "record_no").filter("NOT field_count <=> layout.width")
+    bad = materialize(misfits.selectExpr("record_no", "'bad' AS status", "field_count"))
+    others = _judged(_with_layouts(files.records(bad)))
+    records, texts = stored(others.unionByName(bad, allowMissingColumns=True))
+    in_parts = parts.join(bad, "record_no", "left_semi").select("record_no", "text", "part_no")
+    return records, texts.union(in_parts)
+
+
 def import_bulk_csv(spark: SparkSession, download: str, output_dir: str | None = None) -> DataFrame:
     """Import a large, imperfect CSV file in parallel and in order, and report on every record.
 
     Records may span lines and hold stray quotes, and a new header may change the columns anywhere.
     ``bulk_imported`` and, for bad records with their number and text, ``bulk_quarantine`` are
-    replaced in one step.
+    replaced in one step. A bad record of several megabytes is quarantined in numbered parts.
     """
-    records = materialize(checked_records(CsvRecords.read(spark, download).records()))
+    records, quarantine = checked_records(CsvRecords.read(spark, download))
     open_store(spark, output_dir).save_all(
         {
             "bulk_imported": records.filter("status = 'ok'").select("record_no", *_COLUMNS),
-            "bulk_quarantine": records.filter("status = 'bad'").select("record_no", "raw_text"),
+            "bulk_quarantine": quarantine,
         }
     )
     return records.select("record_no", "status", "field_count", "year_text", *REPORTED_FIELDS[1:])
