@@ -37,6 +37,7 @@ from furrow.plans.facts.reports import (
     district_change_rollup,
     state_commodity_ranking,
 )
+from furrow.plans.facts.restatement import census_weather_restatement
 from furrow.plans.facts.units import distinct_code_lists, unit_tables_split
 from furrow.plans.lookups.catalog import column_catalog, import_lookups
 from furrow.plans.lookups.indicators import (
@@ -137,6 +138,7 @@ __all__ = [
     "census_revision_upsert",
     "census_sorted_export",
     "census_value_parse",
+    "census_weather_restatement",
     "centroid_outline_audit",
     "change_correlations",
     "change_scatter_points",
