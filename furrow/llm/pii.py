@@ -30,6 +30,8 @@ from furrow.llm.columns import (
 )
 
 _SPANS = "array<struct<kind string, start long, end long, score double>>"
+# The check letters of Spanish identity numbers, by remainder.
+_SPANISH_LETTERS = "TRWAGMYFPDXBNJZSQVHLCKE"
 
 
 def _digits(value: Column) -> Column:
@@ -62,6 +64,30 @@ def passes_mod_97(value: Column) -> Column:
     return F.aggregate(numbers, F.lit(0), append) == 1
 
 
+def passes_mod_11_10(value: Column) -> Column:
+    """The hybrid check of ISO 7064, which German tax numbers end in."""
+
+    def absorb(product: Column, digit: Column) -> Column:
+        return 2 * ((product + digit + 9) % 10 + 1) % 11
+
+    return F.aggregate(_digits(value), F.lit(10), absorb) == 2
+
+
+def _has_spanish_letter(value: Column) -> Column:
+    """An identity number's letter follows from it mod 23. A leading X, Y or Z is 0, 1 or 2."""
+    number = F.left(F.translate(value, "XYZ-", "012"), F.lit(8)).cast("int")
+    return F.substr(F.lit(_SPANISH_LETTERS), number % 23 + 1, F.lit(1)) == F.right(value, F.lit(1))
+
+
+def _has_french_key(value: Column) -> Column:
+    """A social security number's key fills it up to a multiple of 97. Corsica is 19 and 18."""
+    digits = F.replace(value, F.lit(" "))
+    for department, number in ("2A", "19"), ("2B", "18"):
+        digits = F.replace(digits, F.lit(department), F.lit(number))
+    body, key = F.left(digits, F.lit(13)).cast("long"), F.right(digits, F.lit(2)).cast("long")
+    return key == 97 - body % 97
+
+
 def _is_card(value: Column) -> Column:
     return _has_digits(13, 19)(value) & passes_luhn(value)
 
@@ -70,6 +96,13 @@ def _is_address(value: Column) -> Column:
     return F.forall(F.split(value, r"\."), lambda part: part.cast("double") <= 255)
 
 
+def _is_long_address(value: Column) -> Column:
+    """Eight groups, or three to seven and one ``::``. Fewer are more often code than an address."""
+    groups, gaps = (F.regexp_count(value, F.lit(part)) for part in ("[^:]+", "::"))
+    complete = F.when(gaps == 0, groups == 8).otherwise((gaps == 1) & groups.between(3, 7))
+    return complete & ~value.rlike("[^:]{5}")
+
+
 def _is_routing_number(value: Column) -> Column:
     weighed = F.transform(_digits(value), lambda digit, place: digit * F.lit([3, 7, 1])[place % 3])
     return (total(weighed) % 10 == 0) & (value != "0" * 9)
@@ -119,6 +152,7 @@ _ACCOUNTS = "|".join(
     f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
     for length, countries in _ACCOUNT_LENGTHS.items()
 )
+_HOST_WORDS = ("address", "client", "host", "ip", "login")
 _PHONE_WORDS = ("call", "fax", "mobile", "phone", "tel", "telefon", "teléfono", "téléphone")
 _SERIAL_WORDS = ("invoice", "isbn", "order", "serial", "sku", "tracking")
 
@@ -142,7 +176,7 @@ CERTAIN = (
         r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
         0.75,
         _is_address,
-        supports=("address", "client", "host", "ip", "login"),
+        supports=_HOST_WORDS,
         doubts=("build", "release", "section", "version"),
     ),
     Recognizer(
@@ -190,6 +224,39 @@ RECOGNIZERS = (
         _PHONE_WORDS,
         _SERIAL_WORDS,
     ),
+    Recognizer(
+        "ipv6",
+        r"(?<!\w|[0-9A-Fa-f:]:)[0-9A-Fa-f]++(?:::?[0-9A-Fa-f]++){2,}+(?!\w|::)",
+        0.55,
+        _is_long_address,
+        supports=_HOST_WORDS,
+        doubts=("checksum", "fingerprint", "serial"),
+        sign=":[0-9A-Fa-f]{0,4}:",
+    ),
+    Recognizer(
+        "spanish_id",
+        _alone("(?:[0-9]|[XYZ]-?)[0-9]{7}-?[A-Z]"),
+        0.4,
+        _has_spanish_letter,
+        supports=("dni", "documento", "identidad", "nie", "nif"),
+        doubts=_SERIAL_WORDS,
+    ),
+    Recognizer(
+        "french_ssn",
+        _alone("[12](?: ?[0-9]{2}){2} ?(?:[0-9]{2}|2[AB])(?: ?[0-9]{3}){2} ?[0-9]{2}"),
+        0.55,
+        _has_french_key,
+        supports=("insee", "nir", "sécurité sociale", "vitale"),
+        doubts=_SERIAL_WORDS,
+    ),
+    Recognizer(
+        "german_tax_id",
+        _alone("[1-9][0-9](?: ?[0-9]{3}){3}"),
+        0.3,
+        passes_mod_11_10,
+        supports=("identifikationsnummer", "idnr", "steuer", "steueridentifikationsnummer"),
+        doubts=_SERIAL_WORDS,
+    ),
 )
 
 

@@ -1,7 +1,9 @@
 """Personal data against plain patterns. Every address and number is made up for the tests."""
 
+import ipaddress
 import random
 import re
+import string
 
 from pyspark.sql import functions as F
 
@@ -67,6 +69,39 @@ def test_only_the_right_check_digits_confirm_an_account(frame):
     assert any(found)
 
 
+def test_each_national_number_has_exactly_one_check_value(frame):
+    cases = [
+        ("spanish_id", "DNI", "12345678", "Z", string.ascii_uppercase),
+        ("spanish_id", "NIE", "Y-1234567-", "X", string.ascii_uppercase),
+        ("german_tax_id", "Steuer-ID", "86 095 742 71", "9", string.digits),
+        ("french_ssn", "", "2 69 05 49 588 157 ", 97 - 2690549588157 % 97, range(10, 100)),
+        ("french_ssn", "", "180012B123456", 97 - 1800118123456 % 97, range(10, 100)),
+    ]
+    expected = {
+        f"{word} {body}{end}.": [(kind, f"{body}{end}")] * (end == right)
+        for kind, word, body, right, ends in cases
+        for end in [right, *ends]
+    }
+    expected |= dict.fromkeys(["12345678Z", "86095742719", "order 269054958815780"], [])
+    for spans, wanted in zip(found_in(frame, list(expected)), expected.values()):
+        assert [span[:2] for span in spans if span[0] != "card"] == wanted
+
+
+def test_long_addresses_are_those_that_python_accepts(frame):
+    def is_address(text: str) -> bool:
+        try:
+            ipaddress.IPv6Address(text)
+        except ValueError:
+            return False
+        return True
+
+    draw, groups = random.Random(5), [*[":0", ":db8", ":FE80"] * 4, ":12345", "::1", "::a", ":::2"]
+    texts = ["2001" + "".join(draw.choices(groups, k=draw.randint(2, 9))) for _ in range(600)]
+    found = found_in(frame, [f"from {text}: refused" for text in texts])
+    assert found == [[("ipv6", text, 0.55)] * is_address(text) for text in texts] and any(found)
+    assert not any(found_in(frame, ["at 12:30:45", "a[1::2]", "std::bad::face", "a:" * 100_000]))
+
+
 def test_nearby_words_move_the_score(frame):
     cases = {
         "4111111111111111": [("card", "4111111111111111", 0.8)],
