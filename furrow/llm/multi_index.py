@@ -4,11 +4,13 @@ Vectors are cut into two halves with a codebook each, and a pair of codes is a c
 Lempitsky, 2012). No half under a code scores more than the code's centre plus its radius times the
 length of the query's half. A multi-sequence heap yields the cells by the sum of those two bounds.
 A window is certified once that sum falls below its floor or its k-th best score, and a query stops
-when all its windows are. So the codebooks decide only how soon that happens, never the result.
+when all its windows are. It also passes over cells whose lower bound is above all its ceilings. So
+the codebooks decide only how much is scored, never the result.
 
 Rows are dealt by a hash of their id into pages, each with an index of its own, so neither a
 dominant label nor a crowd of equal vectors loads one task. Blocks of queries meet the pages in a
-join, and the pages' answers are merged by rank.
+join, and the pages' answers are merged by rank. Pages are searched in passes of growing size, and
+each pass raises the floors for the next. So later pages are certified early and return few hits.
 """
 
 from __future__ import annotations
@@ -37,10 +39,13 @@ BLOCK_QUERIES = 4_096
 CODES = 16
 
 _FITTING_PASSES = 8
+# The first pass of a search covers this many pages, and each further one multiplies them by it.
+_PASS_GROWTH = 8
 # Queries walk the cells side by side in groups of this many, so cells are scored as matrices.
 _WALKERS = 256
 # Bounds are raised by this share of the largest possible score, which covers their rounding.
 _SLACK = 1e-9
+_WINDOWS = "array<struct<id long, low long, high long>>"
 _HITS = "query_id long, window_id long, id long, score long"
 
 
@@ -105,27 +110,32 @@ def multi_sequence(first: np.ndarray, second: np.ndarray) -> Iterator[tuple[floa
 
 
 class _Windows:
-    """The best ``k`` hits so far in each window of some queries, and the score that can enter."""
+    """The best ``k`` hits so far in each window of some queries, and the score that can enter.
+
+    A window may name, as a fourth field, the last id that can enter with exactly its floor.
+    """
 
     def __init__(self, windows: pa.ListArray, ids: np.ndarray, k: int) -> None:
         counts = windows.value_lengths().to_numpy()
         used = np.arange(counts.max()) < counts[:, None]
         limits = np.iinfo(np.int64)
-        self.names, self.bars, self.ceilings = (
-            np.full(used.shape, unused) for unused in (0, limits.max, limits.min)
-        )
-        self.names[used], self.bars[used], self.ceilings[used] = windows.flatten().flatten()
+        fields = [np.full(used.shape, unused) for unused in (0, limits.max, limits.min, limits.max)]
+        for field, given in zip(fields, windows.flatten().flatten()):
+            field[used] = given
+        self.names, self.bars, self.ceilings, self._last_ids = fields
         self.hits, self._ids, self._k = np.empty((4, 0), np.int64), ids, k
 
     def offer(self, query: np.ndarray, row: np.ndarray, score: np.ndarray) -> None:
-        fits = (self.bars[query] <= score[:, None]) & (score[:, None] <= self.ceilings[query])
-        at, window = np.nonzero(fits)
+        bars = self.bars[query] + (self._ids[row, None] > self._last_ids[query])
+        at, window = np.nonzero((bars <= score[:, None]) & (score[:, None] <= self.ceilings[query]))
         hits = np.hstack([self.hits, [query[at], window, row[at], score[at]]])
         slots = hits[0] * self.bars.shape[1] + hits[1]
         order = np.lexsort((self._ids[hits[2]], -hits[3], slots))
         hits, slots = hits[:, order], slots[order]
         ranks = np.arange(len(slots)) - np.searchsorted(slots, slots) + 1
-        self.bars.flat[slots[ranks == self._k]] = hits[3, ranks == self._k]
+        last = ranks == self._k
+        self.bars.flat[slots[last]] = hits[3, last]
+        self._last_ids.flat[slots[last]] = self._ids[hits[2, last]]
         self.hits = hits[:, ranks <= self._k]
 
 
@@ -155,7 +165,9 @@ def search_page(
     largest = lengths * (np.linalg.norm(page.centres, axis=2) + page.radii).max()
     if (reach := largest.sum(axis=0).max()) >= 2**63:
         raise OverflowError("scores may not fit in 64 bits; use a smaller scale")
-    bounds = halves @ page.centres.mT + lengths * page.radii[:, None] + _SLACK * largest
+    middles, margins = halves @ page.centres.mT, lengths * page.radii[:, None] + _SLACK * largest
+    first, second = middles - margins
+    least_in_cell = (first[:, :, None] + second[:, None, :]).reshape(len(queries), -1)
     # Doubles multiply much faster, and are exact on whole numbers of this size.
     vectors = vectors.astype(float if reach < 2**52 else np.int64)
 
@@ -163,12 +175,15 @@ def search_page(
     own_labels = pc.index_in(queries.field("label"), coded.dictionary).fill_null(-1).to_numpy()
     row_labels = coded.indices.to_numpy()
     windows, scored = _Windows(queries.field("windows"), page.ids, k), 0
-    for wave in _visits(bounds, windows):
+    ceilings = windows.ceilings.max(axis=1)
+    for wave in _visits(middles + margins, windows):
         bars, offers = windows.bars.min(axis=1), [np.empty((3, 0), np.int64)]
         for cell, visitors in wave.items():
             visitors, (start, stop) = np.array(visitors), page.starts[cell : cell + 2]
+            visitors = visitors[least_in_cell[visitors, cell] <= ceilings[visitors]]
             scores = vectors[visitors] @ page.vectors[start:stop].T.astype(vectors.dtype)
-            who, row = np.nonzero(scores >= bars[visitors, None])
+            inside = (bars[visitors, None] <= scores) & (scores <= ceilings[visitors, None])
+            who, row = np.nonzero(inside)
             offers.append([visitors[who], start + row, scores[who, row].astype(np.int64)])
             scored += scores.size
         query, row, _ = offers = np.hstack(offers)
@@ -194,6 +209,21 @@ def _search_task(batches: Iterator[pa.RecordBatch], k: int, same_label: bool) ->
                 yield pa.record_batch(hits, names)
 
 
+def _with_raised_floors(queries: DataFrame, last_hits: DataFrame) -> DataFrame:
+    """Start each full window at the score of its last hit, where a smaller id may still win."""
+
+    def raised(window: Column) -> Column:
+        last = F.try_element_at("last_hits", window["id"])
+        narrowed = window.withField("low", F.coalesce(last["score"], window["low"]))
+        return narrowed.withField("last_id", F.coalesce(last["id"], F.lit(2**63 - 1)))
+
+    by_window = F.map_from_entries(F.collect_list(F.struct("window_id", F.struct("score", "id"))))
+    joined = queries.join(
+        last_hits.groupBy("query_id").agg(by_window).toDF("id", "last_hits"), "id", "left"
+    )
+    return joined.withColumn("windows", F.transform("windows", raised)).drop("last_hits")
+
+
 @dataclass(frozen=True)
 class MultiIndex:
     """A stored table of ``n_pages`` indexed pages."""
@@ -222,18 +252,36 @@ class MultiIndex:
         and a ceiling, which are inclusive. The result has ``query_id``, ``window_id``, the row's
         ``id``, its ``score`` and its ``rank``: higher scores first, and then smaller ids.
         """
-        queries, n_queries = materialize_counting(queries.filter(F.size("windows") > 0))
+        named = queries.withColumn("windows", F.col("windows").cast(_WINDOWS))
+        queries, n_queries = materialize_counting(named.filter(F.size("windows") > 0))
         n_blocks = n_queries // block_queries + 1
+        hits_in = partial(self._hits, n_blocks=n_blocks, k=k, same_label=same_label)
+
+        def ranked(hits: DataFrame) -> DataFrame:
+            return top_rows(hits, k, ["-score", "id"], ["query_id", "window_id"], "rank")
+
+        pages = range(min(_PASS_GROWTH, self.n_pages))
+        best = ranked(hits_in(queries, pages))
+        while pages := range(pages.stop, min(pages.stop * _PASS_GROWTH, self.n_pages)):
+            best = materialize(best)
+            narrowed = _with_raised_floors(queries, best.filter(F.col("rank") == k))
+            best = ranked(best.drop("rank").unionByName(hits_in(narrowed, pages)))
+        return best
+
+    def _hits(
+        self, queries: DataFrame, pages: range, n_blocks: int, k: int, same_label: bool
+    ) -> DataFrame:
+        """The first ``k`` rows in each window on each of some pages."""
         blocks = queries.groupBy(F.pmod(F.xxhash64("id"), F.lit(n_blocks)).alias("block")).agg(
             F.collect_list(F.struct("id", "label", "vector", "windows")).alias("queries")
         )
-        tasks = min(4 * self.n_pages * n_blocks, 16 * shuffle_width(queries.sparkSession))
+        tasks = min(4 * len(pages) * n_blocks, 16 * shuffle_width(queries.sparkSession))
 
-        def once_per(side: DataFrame, other: str, count: int) -> DataFrame:
-            copies = side.withColumn(other, F.expr(f"explode(sequence(0L, {count - 1}))"))
-            return copies.repartition(tasks, "page", "block")
+        def once_per(side: DataFrame, other: str, numbers: range) -> DataFrame:
+            number = F.expr(f"explode(sequence({numbers[0]}L, {numbers[-1]}))")
+            return side.withColumn(other, number).repartition(tasks, "page", "block")
 
-        pages = once_per(self.pages, "block", n_blocks).hint("merge")
-        meetings = pages.join(once_per(blocks, "page", self.n_pages), ["page", "block"])
-        hits = meetings.mapInArrow(partial(_search_task, k=k, same_label=same_label), _HITS)
-        return top_rows(hits, k, ["-score", "id"], ["query_id", "window_id"], "rank")
+        searched = self.pages.filter(F.col("page").between(pages[0], pages[-1]))
+        searched = once_per(searched, "block", range(n_blocks)).hint("merge")
+        meetings = searched.join(once_per(blocks, "page", pages), ["page", "block"])
+        return meetings.mapInArrow(partial(_search_task, k=k, same_label=same_label), _HITS)

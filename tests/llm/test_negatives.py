@@ -7,8 +7,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from furrow.llm import multi_index
 from furrow.llm.multi_index import MultiIndex, multi_sequence, read_page, search_page
 from furrow.llm.negatives import MiningRules, mine_hard_negatives, quantized
+from furrow.runtime import materialize
 from tests.comparison import rows
 
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
@@ -80,6 +82,44 @@ def test_certified_windows_spare_most_rows_of_clustered_data(frame):
     assert len(hits[0]) == 50 * 5 and scored < 50 * 4000 / 2
 
 
+def test_a_crowd_of_copies_above_the_ceiling_is_not_scored(frame):
+    crowd = [(n, [9.0] * 7, n % 4) for n in range(1000, 3000)]
+    indexed = quantized(frame(EMBEDDINGS, clustered(1000, 0.05) + crowd), 256)
+    (stored,) = MultiIndex.build(indexed).pages.collect()
+    windows = F.expr(f"array(struct(id, 0L AS low, {6 * (9 * 256) ** 2}L AS high))")
+    asked = indexed.filter("id = 1000").withColumn("windows", windows).toArrow()
+    page, queries = read_page(stored["index"]), asked.to_struct_array().combine_chunks()
+    hits, scored = search_page(page, pa.array(stored.labels), queries, 3, False)
+    assert len(hits[0]) == 3 and scored <= 1000
+
+
+def test_later_passes_return_few_hits_and_the_same_best_rows(frame, monkeypatch):
+    embeddings = clustered(1200, 0.6)
+    embeddings += [(2000 + n, [3 * x for x in embeddings[0][1]], n % 4) for n in range(60)]
+    indexed, passes, hits_of = quantized(frame(EMBEDDINGS, embeddings), 256), [], MultiIndex._hits
+
+    def recorded(*arguments, **options):
+        passes.append(materialize(hits_of(*arguments, **options)))
+        return passes[-1]
+
+    monkeypatch.setattr(multi_index, "_PASS_GROWTH", 2)
+    monkeypatch.setattr(MultiIndex, "_hits", recorded)
+    windows = F.expr("array(struct(0, -1000000000, 1000000000))")
+    asked = indexed.filter("id < 20").withColumn("windows", windows)
+    found = MultiIndex.build(indexed, page_rows=160).search(asked, 3, False)
+
+    known = indexed.collect()
+    expected = [
+        (query.id, rank, row_id)
+        for query in known[:20]
+        for others in [(row for row in known if row.label != query.label)]
+        for scored in [sorted((-np.dot(query.vector, row.vector), row.id) for row in others)]
+        for rank, (_, row_id) in enumerate(scored[:3], 1)
+    ]
+    assert rows(found.select("query_id", "rank", "id")) == expected
+    assert len(passes) == 3 and passes[2].count() < passes[0].count() == 2 * 20 * 3
+
+
 @pytest.mark.parametrize("embeddings", [[], [(0, None, 1)], [(0, [1.0], 1)], [(1, [], 1)]])
 def test_tables_without_pairs_give_no_triples(frame, embeddings):
     assert mine_hard_negatives(frame(EMBEDDINGS, embeddings), F.col("vec_id") == 0).count() == 0
