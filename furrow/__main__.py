@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from furrow import jobs
 from furrow.runtime import build_session
 from furrow.scope import Scope
+from furrow.sources.csv_dialect import CsvDialect
 from furrow.sources.store import open_store
 
 
@@ -38,6 +39,10 @@ def _parser() -> argparse.ArgumentParser:
         "--weather-cohort", action="store_true", help="keep only counties with base-year weather"
     )
     parser.add_argument("--show", type=int, default=20, help="how many rows to print")
+    files = parser.add_argument_group("how the files of an import are written")
+    files.add_argument("--delimiter", default=CsvDialect.delimiter, help="a character, or 'tab'")
+    files.add_argument("--encoding", default=CsvDialect.encoding, help="utf-8 or a code page")
+    files.add_argument("--title-records", type=int, default=0, help="records before each header")
     return parser
 
 
@@ -51,11 +56,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     accepted = inspect.signature(job).parameters
     if scope != Scope() and "scope" not in accepted:
         parser.error(f"{args.job} always covers all years and states")
+    try:
+        delimiter = "\t" if args.delimiter == "tab" else args.delimiter
+        dialect = CsvDialect(delimiter, args.encoding, title_records=args.title_records)
+    except (ValueError, LookupError) as mistake:
+        parser.error(str(mistake))
+    if dialect != CsvDialect() and "dialect" not in accepted:
+        parser.error(f"{args.job} imports no CSV files")
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("furrow").setLevel(logging.INFO)
     spark = build_session(f"furrow {args.job}")
-    options = {"output_dir": args.output, "scope": scope}
+    options = {"output_dir": args.output, "scope": scope, "dialect": dialect}
     result = job(spark, args.input, **{name: options[name] for name in options if name in accepted})
     if args.output and "output_dir" not in accepted:
         result = open_store(spark, args.output).save(result, args.job)

@@ -10,6 +10,7 @@ from furrow.operators.columns import computed_once
 from furrow.operators.scans import carry_forward
 from furrow.plans.census.downloads import REPORTED_FIELDS, header_layout
 from furrow.runtime import materialize
+from furrow.sources.csv_dialect import CsvDialect
 from furrow.sources.csv_records import CsvRecords, fields_of
 from furrow.sources.schemas import CENSUS_HEADERS
 from furrow.sources.store import open_store
@@ -27,25 +28,24 @@ def _as_names(fields: Column) -> Column:
     return F.transform(fields, lambda name: F.lower(F.trim(name)))
 
 
-def _with_layouts(records: DataFrame) -> DataFrame:
+def _with_layouts(records: DataFrame, fields: Column) -> DataFrame:
     """Give headers their ``own_layout``, and every record the ``layout`` of the nearest one."""
-    text = F.col("text")
-    may_be_header = F.lower(F.replace(text, F.lit('"'))).contains(_HEADER_SIGN)
-    names = F.when(may_be_header, _as_names(fields_of(text)))
+    may_be_header = F.lower(F.replace("text", F.lit('"'))).contains(_HEADER_SIGN)
+    names = F.when(may_be_header, _as_names(fields))
     layout = F.when(F.array_contains("names", _HEADER_SIGN), header_layout(F.col("names")))
     named = computed_once(records.select("record_no", "text"), "names", names)
     marked = named.select("record_no", "text", layout.alias("own_layout"))
     return carry_forward(marked, "own_layout", "record_no", "layout")
 
 
-def _judged(governed: DataFrame) -> DataFrame:
+def _judged(records: DataFrame, fields: Column) -> DataFrame:
     text = F.col("text")
     status = """CASE WHEN own_layout IS NOT NULL THEN 'header'
         WHEN size(fields) = layout.width THEN 'ok' ELSE 'bad' END"""
     places = (F.col("layout.positions")[index] for index in range(len(_COLUMNS)))
     values = (F.when(F.col("status") == "ok", tidy(F.get("fields", place))) for place in places)
     return (
-        computed_once(governed, "fields", fields_of(text))
+        computed_once(_with_layouts(records, fields), "fields", fields)
         .withColumn("status", F.expr(status))
         .select(
             "record_no",
@@ -71,9 +71,9 @@ def checked_records(files: CsvRecords, long_bytes: int = LONG_BYTES) -> tuple[Da
         texts = records.selectExpr("record_no", "raw_text", "1L AS part_no")
         return records.drop("raw_text"), texts.dropna()
 
-    long = files.long_records(long_bytes)
+    long, fields = files.long_records(long_bytes), fields_of(F.col("text"), files.delimiter)
     if long.isEmpty():
-        return stored(_judged(_with_layouts(files.records())))
+        return stored(_judged(files.records(), fields))
 
     parts = files.parts(materialize(long))
     counted = parts.groupBy("record_no").agg(
@@ -82,23 +82,29 @@ def checked_records(files: CsvRecords, long_bytes: int = LONG_BYTES) -> tuple[Da
     )
     counted = materialize(counted.filter("NOT is_header"))
     stubs = counted.selectExpr("record_no", "string(NULL) AS text")
-    governed = _with_layouts(files.records(counted).select(*stubs.columns).union(stubs))
+    governed = _with_layouts(files.records(counted).select(*stubs.columns).union(stubs), fields)
     misfits = governed.join(counted, "record_no").filter("NOT field_count <=> layout.width")
     bad = materialize(misfits.selectExpr("record_no", "'bad' AS status", "field_count"))
-    others = _judged(_with_layouts(files.records(bad)))
+    others = _judged(files.records(bad), fields)
     records, texts = stored(others.unionByName(bad, allowMissingColumns=True))
     in_parts = parts.join(bad, "record_no", "left_semi").select("record_no", "text", "part_no")
     return records, texts.union(in_parts)
 
 
-def import_bulk_csv(spark: SparkSession, download: str, output_dir: str | None = None) -> DataFrame:
+def import_bulk_csv(
+    spark: SparkSession,
+    download: str,
+    output_dir: str | None = None,
+    *,
+    dialect: CsvDialect = CsvDialect(),
+) -> DataFrame:
     """Import a large, imperfect CSV file in parallel and in order, and report on every record.
 
     Records may span lines and hold stray quotes, and a new header may change the columns anywhere.
     ``bulk_imported`` and, for bad records with their number and text, ``bulk_quarantine`` are
     replaced in one step. A bad record of several megabytes is quarantined in numbered parts.
     """
-    records, quarantine = checked_records(CsvRecords.read(spark, download))
+    records, quarantine = checked_records(CsvRecords.read(spark, download, dialect))
     open_store(spark, output_dir).save_all(
         {
             "bulk_imported": records.filter("status = 'ok'").select("record_no", *_COLUMNS),

@@ -12,6 +12,7 @@ from furrow.operators import profiles
 from furrow.operators.columns import tidy_texts
 from furrow.operators.reshape import stack_named
 from furrow.runtime import concurrently
+from furrow.sources.csv_dialect import CsvDialect
 from furrow.sources.csv_files import read_csv
 from furrow.sources.inputs import Inputs, without_nan
 from furrow.sources.schemas import INDICATORS, SCHEMAS
@@ -31,6 +32,7 @@ def import_lookups(
     *,
     schemas: Mapping[str, StructType | str] = LOOKUP_SCHEMAS,
     multi_line: bool = True,
+    dialect: CsvDialect = CsvDialect(),
 ) -> DataFrame:
     """Import the county, population and unemployment CSV files, and verify what was loaded.
 
@@ -41,7 +43,8 @@ def import_lookups(
     """
 
     def load(store: TableStore, name: str) -> DataFrame:
-        download = read_csv(spark, f"{input_dir}/{name}.csv", schemas[name], multi_line)
+        path = f"{input_dir}/{name}.csv"
+        download = read_csv(spark, path, schemas[name], multi_line, dialect=dialect)
         return profiles.value_checksums(store.save(without_nan(tidy_texts(download)), name))
 
     with publishing(spark, output_dir) as store:

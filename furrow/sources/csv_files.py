@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from furrow.errors import SchemaError
 from furrow.functions.text import quoted
 from furrow.operators.columns import computed_once, legal_headers, normalize_headers
+from furrow.sources.csv_dialect import CsvDialect
 from furrow.sources.csv_records import CsvRecords, fields_of
 
 # Spark's defaults would escape quotes with a backslash, trim fields and drop microseconds.
@@ -44,15 +45,18 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
     return reader.csv(path, schema=schema, enforceSchema=False)
 
 
-def read_text_rows(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+def read_text_rows(
+    spark: SparkSession, path: str, dialect: CsvDialect = CsvDialect()
+) -> tuple[list[str], DataFrame]:
     """The header that all files share, and their other records.
 
     A record has its ``line_no`` from 1, the time at which its file was ``modified``, and the struct
     ``row`` with its texts under legal names, null where empty. One with another number of fields
     than the header is an error when it is read.
     """
-    files = CsvRecords.read(spark, path)
-    openings = files.first_records().select(fields_of(F.col("text")).alias("names"))
+    files = CsvRecords.read(spark, path, dialect)
+    split = fields_of(F.col("text"), dialect.delimiter)
+    openings = files.first_records().select(split.alias("names"))
     headers = openings.groupBy(F.transform("names", F.lower)).agg(F.min("names")).take(2)
     if len(headers) != 1:
         raise SchemaError(f"the files in {path} do not have one header")
@@ -61,7 +65,7 @@ def read_text_rows(spark: SparkSession, path: str) -> tuple[list[str], DataFrame
     records = files.records().filter("NOT opens_file")
     complaint = F.format_string(f"record %d does not have {len(header)} fields", "record_no")
     fields = F.when(F.size("fields") == len(header), F.col("fields"))
-    parsed = computed_once(records, "fields", fields_of(F.col("text")))
+    parsed = computed_once(records, "fields", split)
     checked = computed_once(parsed, "fields", fields.otherwise(F.raise_error(complaint)))
     names = legal_headers(header)
     texts = (f"nullif(fields[{index}], '') AS {quoted(name)}" for index, name in enumerate(names))
@@ -109,18 +113,22 @@ def read_csv(
     schema: StructType | str | None = None,
     multi_line: bool = True,
     infer_types: bool = True,
+    dialect: CsvDialect = CsvDialect(),
 ) -> DataFrame:
     """Read CSV files; a malformed record, or a header unlike the others, is an error.
 
     With a schema, every file's header must match it. Without one, headers become legal names, and
     the types are inferred from all rows unless ``infer_types`` is off. Large files are split among
     tasks whatever their fields hold; see :mod:`furrow.sources.csv_records`. If no field can hold a
-    line break, turn ``multi_line`` off to read the files in place, without a scratch copy.
+    line break, turn ``multi_line`` off to read the files in place, without a scratch copy. That
+    takes UTF-8 files with commas, and no other ``dialect``.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not multi_line:
+        if dialect != CsvDialect():
+            raise ValueError("files of another dialect cannot be read with multi_line off")
         return _read_lines(spark, path, schema, infer_types)
-    header, rows = read_text_rows(spark, path)
+    header, rows = read_text_rows(spark, path, dialect)
     texts = rows.select("row.*")
     if schema is None:
         return _typed(texts, _inferred(texts)) if infer_types else texts
