@@ -26,7 +26,7 @@ from furrow.runtime import concurrently, materialize
 from furrow.scope import Scope
 from furrow.sources.inputs import Inputs, Loader
 from furrow.sources.schemas import INDICATORS
-from furrow.sources.store import TableStore, open_store
+from furrow.sources.store import TableStore, open_store, publishing
 
 COUNTY_YEAR = ["fips", "census_year"]
 COUNTY_COMMODITY = ["fips", "commodity"]
@@ -139,11 +139,12 @@ def census_combined(
 ) -> DataFrame:
     """Give every cleaned census row its county's population, unemployment and weather.
 
-    Saves ``census_combined``, with the weather taken from the CSV of ``weather_panel``.
+    Saves ``census_combined`` in one step with ``weather_panel``, whose CSV gives it its weather.
     """
-    inputs, store = Inputs(spark, input_dir, scope), open_store(spark, output_dir)
-    combined = load_combined(inputs, weather=partial(save_weather_panel, store=store))
-    return store.save(project(combined, COMBINED_COLUMNS), "census_combined")
+    inputs = Inputs(spark, input_dir, scope)
+    with publishing(spark, output_dir) as store:
+        combined = load_combined(inputs, weather=partial(save_weather_panel, store=store))
+        return store.save(project(combined, COMBINED_COLUMNS), "census_combined")
 
 
 def dollar_facts(

@@ -44,6 +44,24 @@ def test_one_bad_lookup_file_leaves_all_lookups_as_they_were(spark, tmp_path):
     assert sizes(store) == [1, 1]
 
 
+def test_new_weather_is_not_published_without_the_census_that_uses_it(
+    spark, awkward_dir, store, monkeypatch
+):
+    save = TableStore.save
+
+    def stop_at_census(self, df, name):
+        if name == "census_combined":
+            raise InterruptedError
+        return save(self, df, name)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(TableStore, "save", stop_at_census)
+        jobs.census_combined(spark, awkward_dir, store.root)
+    assert not store.paths()
+    jobs.census_combined(spark, awkward_dir, store.root)
+    assert store.paths().keys() >= {"weather_panel", "census_combined"}
+
+
 def test_a_transaction_is_seen_only_by_itself_until_it_ends(spark, store):
     store.save_all({"a": spark.range(1), "b": spark.range(1)})
     with store.transaction() as staged:
