@@ -84,6 +84,7 @@ from furrow.plans.models.exploration import (
     top_correlates,
 )
 from furrow.plans.models.farm_types import county_profile_clusters
+from furrow.plans.models.history import release_model_history
 from furrow.plans.models.states import demographic_model_tables, per_state_study
 from furrow.plans.models.two_factor import (
     commodity_driver_report,
@@ -193,6 +194,7 @@ __all__ = [
     "regression_anova",
     "regression_coefficients",
     "regression_term_effects",
+    "release_model_history",
     "response_surface",
     "revised_study_report",
     "robust_change_regression",

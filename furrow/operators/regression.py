@@ -55,7 +55,7 @@ def all_vary() -> Column:
     return F.expr("forall(zip_with(lows, highs, (low, high) -> low < high), varies -> varies)")
 
 
-def _solve(summary: DataFrame, k: int, max_inflation: float) -> DataFrame:
+def fit_moments(summary: DataFrame, k: int, max_inflation: float = MAX_INFLATION) -> DataFrame:
     """Fit the last variable of a moments table on the ``k`` before it."""
     each = f"sequence(0, {k - 1})"
     independent = F.expr(f"forall(inflations, v -> v BETWEEN 0.5D AND {max_inflation}D)")
@@ -95,7 +95,7 @@ def fit_linear(
     Only ``ok`` models have estimates.
     """
     summary = moments(df, [*predictors, target], by).withColumn("terms", F.lit(list(predictors)))
-    return _solve(summary, len(predictors), max_inflation)
+    return fit_moments(summary, len(predictors), max_inflation)
 
 
 def fitted(models: DataFrame) -> DataFrame:
@@ -226,7 +226,7 @@ def holdout_errors(
     bias = f"intercept + {dot_sql('weights', 'test.means')}"
     baseline = f"test.products[{k}][{k}] / test_rows + pow(test.means[{k}] - means[{k}], 2)"
     return (
-        _solve(training, k, MAX_INFLATION)
+        fit_moments(training, k)
         .selectExpr("*", "array_append(slopes, -1D) AS weights", "test.rows_used AS test_rows")
         .selectExpr(
             *by,

@@ -12,6 +12,7 @@ import pytest
 
 from furrow import Scope, jobs
 from furrow.plans import releases
+from furrow.plans.models import history as model_history
 from furrow.sources.store import TableStore, open_store
 from furrow.statements import statement
 from tests.awkward import awkward_tables, write_tables
@@ -161,6 +162,46 @@ def test_a_rerun_reads_only_the_downloads_and_writes_nothing(
     assert store.paths() == finished and opened_sources == {"census_files"}
 
 
+def movement(was: dict | None, now: dict) -> str:
+    def signs(model: dict) -> dict:
+        slopes = {model[f"predictor_{n}"]: model[f"slope_{n}"] for n in (1, 2)}
+        return {factor: slope and slope / abs(slope) for factor, slope in slopes.items()}
+
+    if was is None or was["status"] != now["status"]:
+        return "status" if was else "new"
+    if signs(was).keys() != signs(now).keys():
+        return "factors"
+    return "holds" if signs(was) == signs(now) else "signs"
+
+
+def test_models_kept_up_from_rewritten_states_equal_those_fitted_anew(
+    spark, history, sources, tmp_path, monkeypatch
+):
+    store = open_store(spark, shutil.copytree(history[0].root, tmp_path / "study"))
+    states_read, summarize = [], model_history.summarize
+
+    def recorded(changes, *arguments):
+        states_read.append({file.split("/")[-2] for file in changes.inputFiles()})
+        return summarize(changes, *arguments)
+
+    monkeypatch.setattr(model_history, "summarize", recorded)
+    models = jobs.release_model_history(spark, sources, store.root).toArrow()
+    expected, earlier = [], {}
+    for number, (before, *_) in enumerate(RELEASES):
+        report = rebuilt("commodity_driver_report", sources, before).to_pylist()
+        for model in report:
+            moved = movement(earlier.get(model["commodity"]), model)
+            expected.append({"release_no": number, **model, "movement": moved})
+        earlier = {model["commodity"]: model for model in report}
+    assert models.column_names == list(expected[0])
+    assert_same_rows(models, pa.Table.from_pylist(expected, models.schema))
+    assert states_read[2:] == [{"split_value=02"}, set()]
+
+    finished = store.paths()
+    jobs.release_model_history(spark, sources, store.root)
+    assert store.paths() == finished and len(states_read) == len(RELEASES)
+
+
 def test_reports_and_jobs_follow_the_revised_tables(
     spark, history, sources, tmp_path, opened_sources
 ):
