@@ -10,6 +10,7 @@ taken and start only where a run starts, so they take linear time and no stack o
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -152,6 +153,12 @@ _ACCOUNTS = "|".join(
     f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
     for length, countries in _ACCOUNT_LENGTHS.items()
 )
+# The issuers' 16-digit numbers in groups of four, and the 15-digit ones in groups of 4, 6 and 5.
+_ISSUED_CARD = (
+    "(?:(?:2[2-7]|35|[4-6][0-9])[0-9]{2}(?:[ -]?[0-9]{4}){3}"
+    "|3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5})"
+)
+_CARD_WORDS = ("amex", "card", "carte", "credit", "karte", "mastercard", "tarjeta", "visa")
 _HOST_WORDS = ("address", "client", "host", "ip", "login")
 _PHONE_WORDS = ("call", "fax", "mobile", "phone", "tel", "telefon", "teléfono", "téléphone")
 _SERIAL_WORDS = ("invoice", "isbn", "order", "serial", "sku", "tracking")
@@ -179,20 +186,22 @@ CERTAIN = (
         supports=_HOST_WORDS,
         doubts=("build", "release", "section", "version"),
     ),
-    Recognizer(
-        "card",
-        r"[0-9](?:[ -]?[0-9]){12,}+",
-        0.8,
-        _is_card,
-        supports=("amex", "card", "carte", "credit", "karte", "mastercard", "tarjeta", "visa"),
-        doubts=_SERIAL_WORDS,
-    ),
+    Recognizer("card", r"[0-9](?:[ -]?[0-9]){12,}+", 0.8, _is_card, _CARD_WORDS, _SERIAL_WORDS),
     Recognizer(
         "phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.75, _has_digits(9, 15), _PHONE_WORDS, _SERIAL_WORDS
     ),
 )
 RECOGNIZERS = (
     *CERTAIN,
+    # Beside its expiry date or another number, a card is part of a run that fails the check.
+    Recognizer(
+        "embedded_card",
+        f"(?=[2-6])(?<![0-9])(?:(?<=[0-9] ){_ISSUED_CARD}(?![0-9])|{_ISSUED_CARD}(?= [0-9]))",
+        0.35,
+        passes_luhn,
+        supports=(*_CARD_WORDS, "cards", "cvc", "cvv", "expires", "expiry"),
+        doubts=_SERIAL_WORDS,
+    ),
     Recognizer(
         "iban",
         rf"(?=[A-Z]{{2}}[0-9])(?<![0-9A-Za-z])(?:{_ACCOUNTS})(?![0-9A-Za-z])",
@@ -337,13 +346,23 @@ def find_pii(docs: DataFrame, rules: PiiRules = PiiRules(), carry: Sequence[str]
     return docs.select(*unshadowed(carry, ["pii"]), pii_spans(F.col("text"), rules).alias("pii"))
 
 
-def _masked(text: Column, spans: Column) -> Column:
+def _pseudonym(value: Column, key: bytes) -> Column:
+    """64 bits of a value's HMAC-SHA256 (RFC 2104), whatever its case and a number's grouping."""
+    ungrouped = F.when(value.contains("@"), value).otherwise(F.translate(value, " ()-", ""))
+    block = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
+    inner, outer = (F.lit(bytes(byte ^ pad for byte in block)) for pad in (0x36, 0x5C))
+    digest = F.unhex(F.sha2(F.concat(inner, F.lower(ungrouped).cast("binary")), 256))
+    return F.left(F.sha2(F.concat(outer, digest), 256), F.lit(16))
+
+
+def _masked(text: Column, spans: Column, key: bytes | None) -> Column:
     """The text with a mask for each stretch that spans cover, named after the first of them."""
 
     def pieces(opening: Column, ends: Column, cut: Cutter) -> Column:
         # With starts and ends each sorted, a stretch opens where all earlier spans have ended.
         def piece(span: Column, place: Column) -> Column:
-            mask = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            tag = [F.lit(":"), _pseudonym(cut(span["start"], span["end"]), key)] if key else []
+            mask = F.concat(F.lit("["), F.upper(span["kind"]), *tag, F.lit("]"))
             gap = ends[place], span["start"]
             return F.when(gap[0] <= gap[1], F.concat(cut(*gap), mask))
 
@@ -351,21 +370,30 @@ def _masked(text: Column, spans: Column) -> Column:
         return F.concat_ws("", F.transform(opening, piece), rest)
 
     def by_start(span: Column, place: Column) -> Column:
-        return F.struct(span["start"].alias("start"), place, span["kind"].alias("kind"))
+        start, *others = (span[name].alias(name) for name in ("start", "end", "kind"))
+        return F.struct(start, place, *others)
 
     starts = F.sort_array(F.transform(spans, by_start))
     ends = F.sort_array(F.array_append(spans["end"], F.lit(0).cast("long")))
     return let(ends, lambda ends: with_cutter(text, lambda cut: pieces(starts, ends, cut)))
 
 
-def redact_pii(docs: DataFrame, rules: PiiRules = PiiRules()) -> DataFrame:
+def redact_pii(
+    docs: DataFrame, rules: PiiRules = PiiRules(), key: bytes | None = None
+) -> DataFrame:
     """All rows and columns, with the personal data in ``text`` replaced by masks like ``[EMAIL]``.
 
     Overlapping spans share one mask. Rows without any stay as they are, null texts included.
+
+    With a ``key``, a mask also carries a pseudonym, as in ``[EMAIL:<16 hex digits>]``. A value has
+    the same one throughout the corpus, without any table of values. The key can be recovered from
+    the query plan, so keep the application's logs as private as the key.
     """
+    if key == b"":
+        raise ValueError("without a secret key, anyone could test guesses against the pseudonyms")
 
     def redacted(spans: Column) -> Column:
-        return F.when(F.size(spans) > 0, _masked(whole_text(), spans)).otherwise(F.col("text"))
+        return F.when(F.size(spans) > 0, _masked(whole_text(), spans, key)).otherwise(F.col("text"))
 
     rows = packed(docs, let(pii_spans(F.col("text"), rules), redacted).alias("text"))
     return rows.select(*(n if n == "text" else F.col("row")[n].alias(n) for n in docs.columns))

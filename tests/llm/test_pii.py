@@ -1,10 +1,12 @@
 """Personal data against plain patterns. Every address and number is made up for the tests."""
 
+import hmac
 import ipaddress
 import random
 import re
 import string
 
+import pytest
 from pyspark.sql import functions as F
 
 from furrow.llm.pii import PiiRules, find_pii, redact_pii
@@ -124,6 +126,38 @@ def test_nearby_words_move_the_score(frame):
     assert strict == [[], [("ip", "1.2.3.4", 0.75)]]
 
 
+def test_a_card_beside_other_numbers_is_found_by_its_check_and_a_word(frame):
+    cases = {
+        form.format(number): [number] * is_card(number)
+        for form in ("card {} 12/27", "visa 2024 {}", "{} 0927 123 is the CVV")
+        for body in ("4111 1111 1111 111", "5500-0000-0000-000", "3782 822463 1000")
+        for number in (body + digit for digit in string.digits)
+    }
+    cases["cards 4111111111111111 5500000000000004"] = ["4111111111111111", "5500000000000004"]
+    cases |= dict.fromkeys(["4111 1111 1111 1111 12", "card order 4111111111111111 12"], [])
+    for spans, wanted in zip(found_in(frame, list(cases)), cases.values()):
+        assert [text for kind, text, _ in spans if kind == "embedded_card"] == wanted
+
+
+@pytest.mark.parametrize("key", [b"made-up key", b"long" * 40])
+def test_a_value_has_one_pseudonym_however_it_is_written(frame, key):
+    def mask(kind: str, value: str) -> str:
+        return f"[{kind}:{hmac.digest(key, value.encode(), 'sha256').hex()[:16]}]"
+
+    ann, other = mask("EMAIL", "a-n@b.co"), mask("EMAIL", "an@b.co")
+    card = mask("CARD", "4111111111111111")
+    cases = {
+        "😀 A-N@b.co to an@b.co, a-n@B.CO": f"😀 {ann} to {other}, {ann}",
+        "4111-1111-1111-1111 or 4111 1111 1111 1111 of a-n@b.co": f"{card} or {card} of {ann}",
+        "": "",
+        None: None,
+    }
+    docs = frame(TEXTS, enumerate(cases))
+    assert rows(redact_pii(docs, key=key)) == list(enumerate(cases.values()))
+    with pytest.raises(ValueError, match="secret key"):
+        redact_pii(docs, key=b"")
+
+
 def test_long_runs_and_many_matches_stay_cheap(frame):
     texts = ["7" * 300_000, "1 " * 200_000, "a" * 300_000 + " @", "a@b" + ".c" * 100_000]
     found = found_in(frame, [*texts, "é a@b.co " * 30_000])
