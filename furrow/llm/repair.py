@@ -35,6 +35,7 @@ from furrow.llm.columns import let, whole_text
 from furrow.llm.paging import PAGE, split_into_pages
 from furrow.operators.columns import computed_once
 from furrow.operators.joins import join_salted
+from furrow.operators.scans import scan_before
 from furrow.runtime import materialize, materialize_measuring, shuffle_width
 
 # Turns in a page, and pages under a node of the tree. The size has no effect on the repair.
@@ -199,9 +200,17 @@ def _surviving() -> Column:
 
 
 def repaired_turns(pages: DataFrame) -> DataFrame:
-    """The turns that a repair leaves. ``turn`` rises through a conversation, with gaps."""
-    placed = pages.select("conv_id", "page", F.posexplode(_surviving()))
-    return placed.selectExpr("conv_id", "shiftleft(page, 32) + pos AS turn", "col.role", "col.text")
+    """The turns that a repair leaves, numbered from 0 through each conversation without gaps.
+
+    Where a conversation has several pages, only their sizes are summed up, in a prefix scan.
+    """
+    pages = pages.withColumns({"key": F.struct("conv_id"), "kept": _surviving()})
+    sizes = materialize(pages.filter("n_pages > 1").selectExpr("key", "page", "size(kept) AS size"))
+    starts = scan_before(sizes, "size", lambda a, b: a + b, F.expr("0L"), ["page"], ["key"])
+    placed = pages.join(materialize(starts), ["key", "page"], "left")
+    return placed.select("conv_id", "before", F.posexplode("kept")).selectExpr(
+        "conv_id", "nvl(before, 0) + pos AS turn", "col.role", "col.text"
+    )
 
 
 def _digest_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -117,6 +117,17 @@ def test_repaired_turns_follow_the_grammar(frame):
     ]
 
 
+def test_repaired_turns_are_numbered_without_gaps_across_pages(frame):
+    turns = frame(TURNS, messy_turns())
+    paged, whole = (repaired_turns(repair_conversations(turns, page_turns=n)) for n in (8, 1000))
+    assert (repaired := rows(paged)) == rows(whole)
+    numbers = defaultdict(list)
+    for conv_id, number, *_ in repaired:
+        numbers[conv_id].append(number)
+    assert all(own == list(range(len(own))) for own in numbers.values())
+    assert max(map(len, numbers.values())) > 8
+
+
 def test_no_turns_give_no_rows_and_free_insertions_are_refused(frame):
     assert summarize_repairs(repair_conversations(frame(TURNS, []))).count() == 0
     with pytest.raises(ValueError, match="insertion"):
