@@ -105,15 +105,17 @@ def _candidates(text: str, lengths: TokenLengths) -> Iterator[_Candidate]:
                     yield from tested(text[start:end], start, end)
 
 
-def _spans(text: str, lengths: TokenLengths, cutoffs: Cutoffs) -> list[_Span]:
-    spans = [
-        _Span(kind, *match.span(1))
+def _spans(text: str, lengths: TokenLengths, cutoffs: Cutoffs, group: int = 0) -> list[_Span]:
+    """The random tokens, and that ``group`` of each known pattern's matches."""
+    matches = [
+        (kind, match)
         for kind, (pattern, least) in _KNOWN.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= least
     ]
+    spans = [_Span(kind, *match.span(group)) for kind, match in matches]
     found = bytearray(len(text))
-    for _, start, end in spans:
+    for start, end in (match.span(1) for _, match in matches):
         found[start:end] = b"\1" * (end - start)
     for encoding, length_class, level, start, end in _candidates(text, lengths):
         if level < cutoffs.get((encoding, length_class), math.inf) and 0 in found[start:end]:
@@ -124,7 +126,7 @@ def _spans(text: str, lengths: TokenLengths, cutoffs: Cutoffs) -> list[_Span]:
 
 def _redacted(text: str, lengths: TokenLengths, cutoffs: Cutoffs, mask: str) -> str | None:
     pieces, done = [], 0
-    for _, start, end in _spans(text, lengths, cutoffs):
+    for _, start, end in _spans(text, lengths, cutoffs, group=1):
         if start >= done:
             pieces += [text[done:start], mask]
         done = max(done, end)
@@ -178,9 +180,10 @@ def find_secrets(
     """Per row, the ``secrets`` in its whole ``text``: ``kind``, ``start`` and exclusive ``end``.
 
     Offsets count code points. Spans are ordered by start, and on a tie as in :data:`KNOWN_KINDS`,
-    which are always reported and may overlap. A random token is added as ``random_<encoding>``
-    unless other spans cover it. Null and empty texts have no secrets, and each repeated row is
-    reported. The texts are read twice and never shuffled.
+    which are always reported and may overlap. Each spans its whole match, so an ``assign`` starts
+    at its keyword. A random token is added as ``random_<encoding>`` unless other secrets cover it.
+    Null and empty texts have no secrets, and each repeated row is reported. The texts are read
+    twice and never shuffled.
     """
     examine = partial(_spans, cutoffs=learn_cutoffs(docs, false_discovery_rate, lengths))
     added = "secrets array<struct<kind string, start int, end int>>"
@@ -196,8 +199,9 @@ def redact_secrets(
 ) -> DataFrame:
     """All rows and columns, with each secret in ``text`` replaced by the mask.
 
-    Overlapping secrets share one mask. If the table has ``length_col``, it gets the length of each
-    changed text. Rows without secrets stay as they are, null texts included.
+    An assignment loses only its value, and overlapping secrets share one mask. If the table has
+    ``length_col``, it gets the length of each changed text. Rows without secrets stay as they are,
+    null texts included.
     """
     cutoffs = learn_cutoffs(docs, false_discovery_rate, lengths)
     redact = _on_suspects(partial(_redacted, cutoffs=cutoffs, mask=mask), lengths, None)

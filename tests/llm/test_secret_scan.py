@@ -36,7 +36,7 @@ ORDERLY = [
 
 def brute_spans(text: str) -> list[tuple]:
     assignments = re.finditer(ASSIGN, text, re.IGNORECASE | re.ASCII)
-    found = [("assign", *m.span(2)) for m in assignments if len(m[2]) > 7]
+    found = [("assign", *m.span()) for m in assignments if len(m[2]) > 7]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) > 15]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) > 31]
     return sorted(found, key=lambda span: span[1])
@@ -64,6 +64,12 @@ def test_known_kinds_match_brute_force(spark, frame, tmp_path):
     assert all(sum(row[column] for row in found) > 10 for column in (1, 2, 3))
 
 
+def test_an_assignment_is_reported_from_its_keyword_but_loses_only_its_value(frame):
+    docs = frame(DOCUMENTS, [document(1, f'😀 Token = "{"ab" * 16}"')])
+    assert find_secrets(docs).first().secrets == [("assign", 2, 43), ("hex", 11, 43)]
+    assert redact_secrets(docs, mask="#").first().text == '😀 Token = "#"'
+
+
 @pytest.mark.parametrize("encoding", ENCODINGS, ids=lambda encoding: encoding.name)
 def test_p_values_of_random_tokens_are_about_uniform(encoding):
     draw = random.Random(1)
