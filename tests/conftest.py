@@ -6,11 +6,13 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from furrow.runtime import build_session
 from furrow.sources.inputs import Inputs
 from furrow.sources.store import open_store
 from tests.awkward import awkward_tables, write_tables
+from tests.comparison import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -84,3 +86,16 @@ def opened_sources(monkeypatch) -> set[str]:
     opened, stored = set(), Inputs.stored
     monkeypatch.setattr(Inputs, "stored", lambda self, name: opened.add(name) or stored(self, name))
     return opened
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """Look up the plans of the frames written as Parquet during the test, by part of the path."""
+    plans, parquet = {}, DataFrameWriter.parquet
+
+    def recorded(writer, path, **options):
+        plans[path] = plan_of(writer._df)
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return lambda part="": [plan for path, plan in plans.items() if part in path]
