@@ -10,6 +10,7 @@ they lie in, and shares all other folders with the release before. Its tables ap
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -23,6 +24,7 @@ from furrow.operators.columns import project, tidy_texts
 from furrow.operators.filters import filter_members
 from furrow.operators.joins import join_on_keys, keep_entities_in, missing_entities
 from furrow.operators.ordering import dedup_first, first_rows, number_rows
+from furrow.operators.slices import SLICE, join_in_slices
 from furrow.plans.census.cleaning import NAME_KEY, county_places, parsed_lines, unsuppressed
 from furrow.plans.census.downloads import CELL_KEY, checked_lines, split_checked
 from furrow.plans.facts.changes import change_table
@@ -38,6 +40,7 @@ from furrow.plans.facts.integration import (
 )
 from furrow.plans.weather.panel import load_weather
 from furrow.runtime import (
+    FILE_ROWS,
     concurrently,
     materialize,
     materialize_counting,
@@ -85,6 +88,14 @@ class Release:
         """What it notes under that key, or ``None`` unless it is finished for this extract."""
         return (self.store.notes_of(self.table("files")) or {}).get(key)
 
+    def counties_revised_since(self, earlier: Release) -> DataFrame:
+        """The state and folded name of each county with a cell from a file that ``earlier`` lacks.
+
+        If this release was made from that one, they agree in all other counties' figures.
+        """
+        cells = self.load("cells").join(earlier.load("files"), "file_id", "left_anti")
+        return cells.select(*_COUNTY).distinct()
+
     def make_current(self) -> None:
         """Let the study's own table names stand for this release's results, all in one step."""
         notes = {"release": self.name, "downloads": self.note("downloads")}
@@ -111,21 +122,25 @@ def listing_digest(listing: DataFrame) -> str:
     return f"{files}:{combined}" if files else ""
 
 
-def _dollar_lines(census: DataFrame, places: DataFrame, inputs: Inputs) -> DataFrame:
+def _dollar_lines(
+    census: DataFrame, places: DataFrame, inputs: Inputs, names: Sequence[str] = NAME_KEY
+) -> DataFrame:
     """The rows that are or may become dollar rows, suppressed ones too, with their state."""
     lines = parsed_lines(tidy_texts(census, ["zip_code", "domain_category"]))
     wanted = filter_members(lines, {"census_year": inputs.scope.years, "unit": [DOLLAR]})
-    return wanted.join(materialize(places.select(*NAME_KEY, _STATE).distinct()), NAME_KEY)
+    return wanted.join(materialize(places.select(*names, _STATE).distinct()), list(names))
 
 
 def _study(lines: DataFrame, conditions: DataFrame, inputs: Inputs) -> dict[str, DataFrame]:
-    """The three results for the counties of some dollar lines."""
+    """The three results for the counties of some stored dollar lines."""
     readable = unsuppressed(lines).withColumn("amount", parse_number("value_text"))
-    combined = join_on_keys(readable, conditions, [_STATE, *NAME_YEAR])
-    dollars = dollar_rows(materialize(project(combined, COMBINED_COLUMNS)))
+    combined = join_in_slices(readable, conditions, [_STATE, *NAME_YEAR], _COUNTY, ["line_no"])
+    dollars = dollar_rows(project(combined, [*COMBINED_COLUMNS, SLICE]))
     kept, displaced = dedup_first(dollars, FACT_KEY, ROW_ORDER)
     facts, duplicates = project(kept, FACT_COLUMNS), project(displaced, COMBINED_COLUMNS)
-    return dict(zip(RESULTS, (facts, duplicates, change_table(facts, inputs.scope))))
+    # A county's rows repeat its conditions, which take next to no space while they stay together.
+    changes = change_table(facts.repartition("fips"), inputs.scope)
+    return dict(zip(RESULTS, (facts, duplicates, changes)))
 
 
 def _save_groundwork(inputs: Inputs, store: TableStore) -> list[DataFrame]:
@@ -133,8 +148,10 @@ def _save_groundwork(inputs: Inputs, store: TableStore) -> list[DataFrame]:
 
     def lines(inputs: Inputs) -> DataFrame:
         places = county_places(inputs.table("counties"))
-        found = _dollar_lines(inputs.table("census_raw"), places, inputs)
-        return store.split_by_value(found.select("line_no", *_LINE), _STATE, "dollar_lines")
+        # The few states are joined without a shuffle. Unlisted counties later meet no conditions.
+        found = _dollar_lines(inputs.table("census_raw"), places, inputs, ["state_key"])
+        rows = found.select("line_no", *_LINE)
+        return store.split_by_value(rows, _STATE, "dollar_lines", few_values=True)
 
     def conditions(inputs: Inputs) -> DataFrame:
         joined = join_on_keys(*inputs.load_all(load_demographics, load_weather), COUNTY_YEAR)
@@ -151,13 +168,13 @@ def first_release(inputs: Inputs, store: TableStore) -> Release:
     release = Release.numbered(store, 0)
     is_studied = all(map(store.has, RESULTS))
     if release.note("downloads") is None:
-        with store.transaction() as staged:
+        with replace(store, file_rows=FILE_ROWS).transaction() as staged:
             lines, conditions = _save_groundwork(inputs, staged)
             reusable = is_studied and not current_downloads(store)
             tables = store.load_all(RESULTS) if reusable else _study(lines, conditions, inputs)
             no_origin = ["timestamp(NULL) AS received_at", "0L AS file_id", "0 AS file_line"]
             tables["cells"] = lines.selectExpr(*_LINE, *no_origin).limit(0)
-            save = partial(staged.split_by_value, col=_STATE)
+            save = partial(staged.split_by_value, col=_STATE, few_values=True)
             saves = (partial(save, tables[table], name=release.table(table)) for table in tables)
             *_, last_line = concurrently(inputs.spark, *saves, lines.agg(F.max("line_no")).first)
             noted = replace(staged, notes={"downloads": "", "last_line": last_line[0] or 0})
@@ -170,11 +187,13 @@ def first_release(inputs: Inputs, store: TableStore) -> Release:
 
 def _revised(lines: DataFrame, latest: DataFrame, last_line: int) -> DataFrame:
     """Give each line its cell's latest value, and append the latest lines of unknown cells."""
-    lines, latest = (rows.withColumn("cell", F.struct(*_CELL)) for rows in (lines, latest))
-    revisions = latest.select("cell", F.struct("value_text").alias("revision"))
+    cell, others = F.struct(*_CELL).alias("cell"), [name for name in _LINE if name not in _CELL]
+    revisions = latest.select(cell, F.struct("value_text").alias("revision"))
     value = F.expr("IF(revision IS NULL, value_text, revision.value_text)")
-    updated = lines.join(revisions, "cell", "left").withColumn("value_text", value)
-    unknown = missing_entities(latest, keep_entities_in(lines, ["cell"], latest), ["cell"])
+    joined = lines.select(cell, "line_no", *others).join(revisions, "cell", "left")
+    updated = materialize(joined.withColumn("value_text", value)).select("*", "cell.*")
+    known = updated.filter("revision IS NOT NULL")
+    unknown = missing_entities(latest.select("*", cell), known, ["cell"])
     inserted = number_rows(materialize(unknown), [*_ORIGIN[1:], _STATE])
     appended = inserted.selectExpr(f"row_no + {last_line} AS line_no", *_LINE)
     return updated.select("line_no", *_LINE).unionByName(appended)
@@ -210,7 +229,7 @@ def apply_downloads(
     reworked = _study(lines, of_counties("county_conditions"), inputs) | {"cells": latest}
 
     notes = {"downloads": listing_digest(listing), "last_line": last_line + cells}
-    with replace(store, notes=notes).transaction() as staged:
+    with replace(store, notes=notes, file_rows=FILE_ROWS).transaction() as staged:
 
         def patch(table: str) -> None:
             rows = of_counties(earlier.table(table), "left_anti").unionByName(reworked[table])
