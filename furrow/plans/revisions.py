@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.classes import bin_ranges
+from furrow.functions.text import fold_key
+from furrow.operators.joins import keep_entities_in
 from furrow.operators.reshape import stack_named
 from furrow.plans.facts.changes import TARGET
 from furrow.plans.facts.integration import COUNTY_COMMODITY
@@ -56,10 +58,14 @@ def study_revision_refresh(
 
 
 def _rewritten(releases: Sequence[Release], table: str) -> list[DataFrame]:
-    """By ``release_no``, the old and the new rows of the states that each release rewrote."""
-    store, names = releases[0].store, [release.table(table) for release in releases]
-    steps = (store.load_unshared(*pair) for pair in pairwise([names[0], *names]))
-    return [stack_named(dict(enumerate(side)), "release_no") for side in zip(*steps)]
+    """By ``release_no``, the old and the new rows of the counties that each release revised."""
+    store, pairs = releases[0].store, list(pairwise([releases[0], *releases]))
+    revised = {n: new.counties_revised_since(old) for n, (old, new) in enumerate(pairs)}
+    counties = materialize(stack_named(revised, "release_no"), compression="zstd")
+    steps = (store.load_unshared(old.table(table), new.table(table)) for old, new in pairs)
+    sides = (stack_named(dict(enumerate(side)), "release_no") for side in zip(*steps))
+    keyed = (side.withColumn("county_key", fold_key("county_name")) for side in sides)
+    return [keep_entities_in(side, counties.columns, counties) for side in keyed]
 
 
 def _trace(releases: Sequence[Release], scope: Scope) -> DataFrame:
@@ -116,7 +122,7 @@ def fact_revision_log(
     This explains the moves in :func:`study_release_history`, whose releases it uses or publishes.
     A figure is ``replaced`` if another item now stands for its commodity, as when the first is
     withheld, and ``revalued`` if only its amount differs. States that a release shares with the one
-    before are not read.
+    before are not read, and only the counties that it revised are compared.
     """
     inputs = Inputs(spark, input_dir, scope)
     store = inputs.study_store(output_dir)

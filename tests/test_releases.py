@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from furrow import Scope, jobs
-from furrow.plans import releases
+from furrow.plans import releases, revisions
 from furrow.plans.models import history as model_history
 from furrow.sources.store import TableStore, open_store
 from furrow.statements import statement
@@ -151,6 +151,13 @@ def test_untouched_states_are_not_rewritten(history):
         assert files[0] & files[1] and files[1] == files[2]
 
 
+def test_releases_are_compared_only_in_their_revised_counties(history):
+    published = [releases.Release.numbered(history[0], n) for n in range(len(RELEASES))]
+    east = revisable_tables()["counties"][40]["fips"]
+    for side in revisions._rewritten(published, "dollar_facts"):
+        assert rows(side.filter("release_no > 1").select("fips").distinct()) == [(east,)]
+
+
 def test_a_rerun_reads_only_the_downloads_and_writes_nothing(
     spark, history, sources, opened_sources, configure
 ):
