@@ -198,3 +198,9 @@ def test_weather_may_fall_back_on_nearby_years_or_keep_to_a_cohort(spark, tmp_pa
     first, second = [(1, 2012, 12), (1, 2017, None)], [(2, 2012, 13), (2, 2017, 16)]
     assert measured(weather_fallback=True) == [*first, *second, (3, 2012, None), (3, 2017, 17)]
     assert measured(weather_cohort=True) == first
+
+
+def test_scatter_points_are_not_shuffled(spark, awkward_dir, written_plans):
+    jobs.saved_study_report(spark, awkward_dir)
+    (plan,) = written_plans("/report_change_scatter_points/")
+    assert "Exchange" not in plan.partition("Expand")[0]
