@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from furrow.functions.text import legal_names, tidy
 from furrow.operators.columns import tidy_texts
 from furrow.operators.joins import join_on_keys
-from furrow.operators.ordering import first_rows
+from furrow.operators.ordering import dedup_first, first_rows
 from furrow.operators.reshape import union_by_name
 from furrow.plans.census.cleaning import NAME_KEY, name_keys
 from furrow.runtime import concurrently, materialize
@@ -157,7 +157,7 @@ def load_extract_cells(census: DataFrame, store: TableStore) -> DataFrame:
     if store.has(CELLS_TABLE):
         return store.load(CELLS_TABLE)
     versions = _cell_versions(census, False, ["loaded_at", "0L", "line_no"])
-    cells = first_rows(versions, CELL_KEY, ["-version"])
+    cells, _ = dedup_first(versions, CELL_KEY, ["-version"], near=NAME_KEY)
     return materialize(cells) if store.paths(CELLS_TABLE) else store.save(cells, CELLS_TABLE)
 
 
@@ -172,18 +172,23 @@ def merge_cells(updates: DataFrame, store: TableStore, cells: DataFrame | None =
     """Update and insert :func:`downloaded_cells` in the current cells, or in others given instead.
 
     Each cell remembers its version, so files may be merged twice or in any order. While the
-    updates are small, the table is rewritten without being shuffled.
+    updates are small, the table is rewritten without being shuffled. While the list of their
+    counties is, only those counties' cells are shuffled.
     """
     cells = store.load(CELLS_TABLE) if cells is None else cells
-    touched = join_on_keys(cells, updates, CELL_KEY, "left_semi", null_safe=True)
-    untouched = join_on_keys(cells, updates, CELL_KEY, "left_anti", null_safe=True)
+    county = F.hash(*NAME_KEY)
+    counties = materialize(updates.select(county.alias("county")).distinct())
+    named = cells.join(counties, county == F.col("county"), "left_semi")
+    others = cells.join(counties, county == F.col("county"), "left_anti")
+    touched = join_on_keys(named, updates, CELL_KEY, "left_semi", null_safe=True)
+    untouched = join_on_keys(named, updates, CELL_KEY, "left_anti", null_safe=True)
     rivals = union_by_name([touched, updates]).groupBy(*CELL_KEY)
     settled = rivals.agg(
         F.max_by("value_text", "version").alias("value_text"),
         F.max("version").alias("version"),
         F.bool_or("in_extract").alias("in_extract"),
     )
-    return store.save(union_by_name([untouched, settled]), CELLS_TABLE)
+    return store.save(union_by_name([others, untouched, settled]), CELLS_TABLE)
 
 
 def census_revision_upsert(

@@ -224,3 +224,10 @@ def test_weather_is_saved_as_sorted_csv_beside_its_failures(spark, awkward_dir,
     failures = stated("weather_fetch_failures", awkward_dir)["fips"].to_pylist()
     assert list(records[0]) == panel.columns and keys == sorted(set(keys))
     assert rows(store.load("weather_failures").select("fips")) == sorted(zip(failures))
+
+
+def test_cells_are_narrowed_to_the_named_counties_for_a_merge(spark, awkward_dir, written_plans):
+    jobs.census_revision_upsert(spark, awkward_dir)
+    first, merged = written_plans(f"/{CELLS_TABLE}/")
+    assert "Partial" not in first
+    assert merged.count("BroadcastHashJoin [hash(state_key") == 3
