@@ -11,7 +11,8 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.operators.columns import project
-from furrow.operators.filters import slice_rows
+from furrow.operators.filters import filter_members, slice_rows
+from furrow.operators.labels import with_coded_labels
 from furrow.operators.ordering import sort_rows
 from furrow.operators.reshape import stack_named
 from furrow.plans.census.cleaning import cleaning_tables
@@ -84,7 +85,11 @@ def _combined(inputs: Inputs, store: TableStore) -> None:
         inputs.scope.years,
     )
     lines, weather = store.load("census_clean"), store.load("weather_panel")
-    combined = combine(lines, demographics, weather, COUNTY_YEAR)
+    combined = with_coded_labels(
+        filter_members(lines, {"census_year": inputs.scope.years}),
+        ["commodity", "subject", "unit"],
+        lambda coded: combine(coded, demographics, weather, COUNTY_YEAR),
+    )
     store.save(project(combined, COMBINED_COLUMNS), "census_combined")
 
 

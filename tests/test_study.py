@@ -110,3 +110,9 @@ def test_the_command_line_saves_and_shows_a_result(spark, awkward_dir, tmp_path,
     assert open_store(spark, tmp_path).load("county_neighbours").count() == 8
     with pytest.raises(SystemExit):
         main(["weather_records", "--input", awkward_dir, "--state", "EQ"])
+
+
+def test_only_coded_lines_of_the_two_years_meet_their_conditions(spark, awkward_dir, written_plans):
+    jobs.full_study_run(spark, awkward_dir)
+    (plan,) = written_plans("/census_combined/")
+    assert "BroadcastHashJoin [_code" in plan and "IN (2012,2017)" in plan
