@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from furrow.runtime import shuffle_width
 
 # Names up to this length are looked up by deletions, and longer ones by pieces.
 SHORT_NAME = 24
+# A task joins about this many lookup keys, which has no effect on results.
+TASK_LOOKUPS = 500_000
 
 
 def _by_deletions(names: DataFrame, col: str, edits: int) -> DataFrame:
@@ -39,21 +42,30 @@ def _by_pieces(names: DataFrame, col: str, edits: int, slack: int) -> DataFrame:
     )
 
 
+def _tasks_for(names: DataFrame, col: str, edits: int) -> int:
+    """Enough tasks for the names' lookups, going by the ways to delete from each."""
+    places = F.least(F.length(col), F.lit(SHORT_NAME + edits)) + edits
+    lookups = names.agg(F.sum(F.pow(places, edits) / math.factorial(edits))).first()[0] or 0
+    return max(math.ceil(lookups / TASK_LOOKUPS), shuffle_width(names.sparkSession))
+
+
 def close_spellings(
     names: DataFrame, known: DataFrame, col: str, by: Sequence[str] = (), max_edits: int = 2
 ) -> DataFrame:
     """Every name with each ``known_name`` of its group that is at most ``max_edits`` away.
 
     Both sides get lookup keys of which close names are sure to share one, so an equi-join finds all
-    matches, and only its rows have their ``edits`` counted.
+    matches, and only its rows have their ``edits`` counted. The tasks grow in number with the keys.
     """
+    tasks = _tasks_for(names.select(col).union(known.select(col)), col, max_edits)
 
     def keyed(df: DataFrame, slack: int) -> DataFrame:
         # A fixed number of partitions keeps Spark from merging them just before rows multiply.
         distinct = df.select(*by, col).distinct().repartition(shuffle_width(df.sparkSession))
         short = distinct.filter(F.length(col) <= SHORT_NAME + slack)
         long = distinct.filter(F.length(col) > SHORT_NAME - slack)
-        return _by_deletions(short, col, max_edits).union(_by_pieces(long, col, max_edits, slack))
+        keys = _by_deletions(short, col, max_edits).union(_by_pieces(long, col, max_edits, slack))
+        return keys.repartition(tasks, *by, "lookup")
 
     edits = F.levenshtein(col, "known_name", max_edits)
     # Spark's size estimates overlook how the keys multiply rows, so neither side may be broadcast.

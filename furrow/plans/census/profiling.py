@@ -63,7 +63,8 @@ def county_name_repair(spark: SparkSession, input_dir: str, *, max_edits: int =
         .groupBy(*NAME_KEY)
         .agg(F.min("fips").alias("fips"), F.count("*").alias("namesakes"))
     )
-    used = parsed_lines(inputs.table("census_raw")).groupBy(*NAME_KEY).count()
+    # Unless the counts are stored, Spark moves the join below them, onto every census row.
+    used = materialize(parsed_lines(inputs.table("census_raw")).groupBy(*NAME_KEY).count())
     unknown = materialize(missing_entities(complete_cases(used, NAME_KEY), listed, NAME_KEY))
     candidates = (
         close_spellings(unknown, listed, "county_key", ["state_key"], max_edits)

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from furrow import jobs
+from furrow.operators import spelling
 from furrow.operators.ordering import number_rows, top_rows
 from furrow.plans.census.cleaning import cleaning_tables, parsed_lines
 from furrow.plans.facts.integration import combine, load_demographics, load_lines
@@ -84,3 +85,16 @@ def test_jobs_cope_with_empty_tables(spark, tmp_path, name):
     folder = write_tables(dict.fromkeys(SCHEMAS, []), tmp_path)
     result = getattr(jobs, name)(spark, folder).toArrow()
     assert_same_rows(result, stated(name, folder) if has_statement(name) else result[:0])
+
+
+def test_county_names_are_counted_before_they_are_looked_up(spark, awkward_dir, written_plans):
+    jobs.county_name_repair(spark, awkward_dir)
+    assert not any("LeftAnti" in plan.partition("partial_count")[2] for plan in written_plans())
+
+
+def test_more_names_are_matched_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "TASK_LOOKUPS", 500)
+    for count in (200, 400):
+        names = spark.range(count).selectExpr("lpad(string(id), 8, 'x') AS name")
+        plan = plan_of(spelling.close_spellings(names, names, "name"))
+        assert re.findall(r"hashpartitioning\(lookup#\w+, (\d+)\)", plan) == [str(count // 5)] * 2
