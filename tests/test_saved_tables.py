@@ -116,3 +116,9 @@ def test_facts_are_not_saved_if_rows_went_missing(spark, awkward_dir, store, mon
     with pytest.raises(DataCheckError):
         integration.save_facts(combined, store)
     assert not store.has("dollar_facts")
+
+
+def test_the_facts_of_a_county_lie_in_one_file(spark, awkward_dir):
+    places = jobs.dollar_facts(spark, awkward_dir).selectExpr("fips", "input_file_name()")
+    found = set(rows(places))
+    assert len(found) == len(dict(found)) > 1
