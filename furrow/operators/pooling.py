@@ -23,12 +23,16 @@ from furrow.operators.regression import all_vary, fit_moments, moments
 def summarize(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataFrame:
     """The :func:`moments` of each group's rows that have the same columns.
 
-    ``present`` has each column's name in its place, or null if those rows lack it.
+    ``present`` has each column's name in its place, or null if those rows lack it. Every task sends
+    a summary of each group that it meets, so there is a task per core, however many files are read.
     """
-    present = F.array(*(F.when(F.col(name).isNotNull(), name) for name in cols))
+    pattern = F.concat(*(F.when(F.isnull(name), "-").otherwise("x") for name in cols))
     filled = (F.coalesce(F.col(name).cast("double"), F.lit(0.0)).alias(name) for name in cols)
-    patterned = df.select(*by, present.alias("present"), *filled)
-    return moments(patterned, cols, [*by, "present"]).drop("rows_used")
+    patterned = df.select(*by, pattern.alias("present"), *filled)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    summaries = moments(patterned.coalesce(cores), cols, [*by, "present"]).drop("rows_used")
+    names = (F.when(F.substring("present", n, 1) == "x", name) for n, name in enumerate(cols, 1))
+    return summaries.withColumn("present", F.array(*names))
 
 
 def _pooled(summaries: DataFrame, size: int) -> DataFrame:
@@ -40,26 +44,31 @@ def _pooled(summaries: DataFrame, size: int) -> DataFrame:
         "IF(forall(found, place -> place >= 0), found, NULL) AS places",
     )
 
-    def picked(figures: str, i: int) -> str:
-        return f"{figures}[places[{i}]]"
+    def picked(figures: str) -> str:
+        return f"transform(places, place -> {figures}[place])"
 
     def product(i: int, j: int) -> str:
-        shifts = (f"({picked('means', side)} - centre[{side}])" for side in (i, j))
-        return f"sum({picked(picked('products', i), j)} + rows_read * {' * '.join(shifts)})"
+        shifts = (f"(means[{side}] - centre[{side}])" for side in (i, j))
+        return f"sum(products[{i}][{j}] + rows_read * {' * '.join(shifts)})"
 
-    used = "sum(IF(places IS NULL, 0, rows_read))"
-    centre = vector_sql(f"try_divide(sum(rows_read * {picked('means', i)}), {used})" for i in each)
     key = ["group", "wanted"]
-    centres = located.groupBy(*key).agg(F.expr(f"{centre} AS centre"))
+    parts = located.selectExpr(
+        *key, "places", "rows_read",
+        *(f"{picked(name)} AS {name}" for name in ("means", "lows", "highs")),
+        f"transform({picked('products')}, entries -> {picked('entries')}) AS products",
+    )
+    used = "sum(IF(places IS NULL, 0, rows_read))"
+    centre = vector_sql(f"try_divide(sum(rows_read * means[{i}]), {used})" for i in each)
+    centres = parts.groupBy(*key).agg(F.expr(f"{centre} AS centre"))
     figures = [
         "sum(rows_read) AS rows_read",
         f"{used} AS rows_used",
         f"{vector_sql(f'max(centre[{i}])' for i in each)} AS means",
-        f"{vector_sql(f'min({picked('lows', i)})' for i in each)} AS lows",
-        f"{vector_sql(f'max({picked('highs', i)})' for i in each)} AS highs",
+        f"{vector_sql(f'min(lows[{i}])' for i in each)} AS lows",
+        f"{vector_sql(f'max(highs[{i}])' for i in each)} AS highs",
         f"{symmetric_sql(size, product)} AS products",
     ]
-    return located.join(centres, key).groupBy(*key).agg(*map(F.expr, figures))
+    return parts.join(centres, key).groupBy(*key).agg(*map(F.expr, figures))
 
 
 @dataclass(frozen=True)

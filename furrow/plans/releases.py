@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.descriptors import DOLLAR
@@ -51,6 +51,8 @@ from furrow.sources.inputs import Inputs
 from furrow.sources.store import TableStore
 
 RESULTS = ("dollar_facts", "dollar_duplicates", "county_changes")
+# The most file ids or county hashes that are broadcast. This has no effect on results.
+BROADCAST_KEYS = 2_000_000
 
 _STATE = "state_fips"
 # Counties of one state and name compete for the same facts, so they are reworked together.
@@ -199,6 +201,15 @@ def _revised(lines: DataFrame, latest: DataFrame, last_line: int) -> DataFrame:
     return updated.select("line_no", *_LINE).unionByName(appended)
 
 
+def _key_list(df: DataFrame, key: Column | str) -> DataFrame:
+    """The stored values of a numeric key, to be broadcast unless there are too many.
+
+    Spark weighs only this list, and would rather shuffle every table that it picks rows from.
+    """
+    keys, count = materialize_counting(df.select(key).distinct())
+    return F.broadcast(keys) if count <= BROADCAST_KEYS else keys
+
+
 def apply_downloads(
     inputs: Inputs, earlier: Release, later: Release, listing: DataFrame, as_current: bool = True
 ) -> None:
@@ -208,19 +219,21 @@ def apply_downloads(
     """
     store = earlier.store
     unseen = listing.join(earlier.load("files"), ["file_id", "digest"], "left_anti")
-    files = keep_entities_in(inputs.table("census_files"), ["file_id"], unseen)
+    file_ids = _key_list(unseen, "file_id")
+    files = keep_entities_in(inputs.table("census_files"), ["file_id"], file_ids)
     records = inputs.in_scope(split_checked(materialize(checked_lines(files)))[0], "census_raw")
     arrived, states = materialize_measuring(
         _dollar_lines(records, store.load("county_conditions"), inputs).select(*_LINE, *_ORIGIN),
         F.collect_set(_STATE),
     )
-    counties = materialize(arrived.select(*_COUNTY).distinct())
+    # A county that happens to share a hash is reworked too, and comes out with the same figures.
+    counties = _key_list(arrived, F.xxhash64(*_COUNTY).alias("county_hash"))
 
     def of_counties(name: str, how: str = "left_semi") -> DataFrame:
         """Of a table's touched states, the rows of the named counties, or else of the others."""
         rows = store.load_split(name, *states)
         key = F.col("county_key") if "county_key" in rows.columns else fold_key("county_name")
-        return rows.withColumn("county_key", key).join(counties, _COUNTY, how).select(*rows.columns)
+        return rows.join(counties, F.xxhash64(_STATE, key) == F.col("county_hash"), how)
 
     rivals = of_counties(earlier.table("cells")).unionByName(arrived)
     latest, cells = materialize_counting(first_rows(rivals, _CELL, [f"-{c}" for c in _ORIGIN]))

@@ -6,7 +6,7 @@ import pytest
 from furrow.operators.correlation import pair_correlations
 from furrow.operators.pooling import Pool, summarize
 from furrow.runtime import materialize
-from tests.comparison import assert_same_rows, rows
+from tests.comparison import assert_same_rows, plan_of, rows
 
 COLUMNS = ["a", "b", "c", "y"]
 POINTS = "kind string, part int, a double, b double, c double, y double"
@@ -57,3 +57,12 @@ def test_each_group_is_fitted_on_the_complete_rows_of_its_own_terms(frame, pool)
 
 def test_an_empty_pool_has_no_groups(pool):
     assert rows(Pool(pool.summaries.limit(0), ["kind"]).correlations([("y", "a")])) == []
+
+
+def test_many_small_parts_are_summarised_by_a_task_per_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    numbers = spark.range(0, 900, numPartitions=3 * cores)
+    df = numbers.selectExpr("id AS a", "nullif(id % 3, 0) AS b")
+    summaries = summarize(df, ["a", "b"], []).selectExpr("present[1]", "rows_read", "means")
+    assert f"Coalesce {cores}" in plan_of(summaries)
+    assert rows(summaries) == [(None, 300, [448.5, 0.0]), ("b", 600, [450.0, 1.5])]

@@ -6,7 +6,8 @@ from collections import Counter
 from furrow import jobs
 from furrow.operators import slices
 from furrow.operators.ordering import dedup_first, first_rows
-from tests.comparison import rows
+from furrow.plans import releases
+from tests.comparison import NO_BROADCASTS, rows
 
 
 def test_a_hot_group_is_cut_up_without_changing_its_rows(frame, monkeypatch, written_plans):
@@ -29,3 +30,16 @@ def test_a_release_writes_its_facts_without_shuffling_them(spark, awkward_dir, w
     for table in ("dollar_lines", "release_0_dollar_facts", "revised_dollar_facts"):
         (plan,) = written_plans(f"/{table}/")
         assert "Exchange hashpartitioning" not in plan
+
+
+def test_carried_rows_stay_in_place_whatever_the_broadcast_threshold(
+    spark, awkward_dir, configure, monkeypatch, written_plans
+):
+    configure(NO_BROADCASTS)
+    moved = rows(jobs.study_revision_refresh(spark, awkward_dir))
+    for table in ("revised_dollar_facts", "revised_dollar_duplicates"):
+        (plan,) = written_plans(f"/{table}/")
+        assert "Exchange hashpartitioning" not in plan
+    monkeypatch.setattr(releases, "BROADCAST_KEYS", 0)
+    assert rows(jobs.study_revision_refresh(spark, awkward_dir)) == moved
+    assert "Broadcast" not in written_plans("/revised_dollar_facts/")[1]
