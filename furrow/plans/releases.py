@@ -153,6 +153,8 @@ def _save_groundwork(inputs: Inputs, store: TableStore) -> list[DataFrame]:
         # The few states are joined without a shuffle. Unlisted counties later meet no conditions.
         found = _dollar_lines(inputs.table("census_raw"), places, inputs, ["state_key"])
         rows = found.select("line_no", *_LINE)
+        # Splitting sorts all that a task reads, and a task's share of the extract is too much.
+        rows = materialize(rows, compression="zstd", maxRecordsPerFile=FILE_ROWS)
         return store.split_by_value(rows, _STATE, "dollar_lines", few_values=True)
 
     def conditions(inputs: Inputs) -> DataFrame:
@@ -195,8 +197,9 @@ def _revised(lines: DataFrame, latest: DataFrame, last_line: int) -> DataFrame:
     joined = lines.select(cell, "line_no", *others).join(revisions, "cell", "left")
     updated = materialize(joined.withColumn("value_text", value)).select("*", "cell.*")
     known = updated.filter("revision IS NOT NULL")
-    unknown = missing_entities(latest.select("*", cell), known, ["cell"])
-    inserted = number_rows(materialize(unknown), [*_ORIGIN[1:], _STATE])
+    unknown = missing_entities(latest.select(cell, *others, *_ORIGIN[1:]), known, ["cell"])
+    unknown = materialize(unknown.select("*", "cell.*").drop("cell"))
+    inserted = number_rows(unknown, [*_ORIGIN[1:], _STATE])
     appended = inserted.selectExpr(f"row_no + {last_line} AS line_no", *_LINE)
     return updated.select("line_no", *_LINE).unionByName(appended)
 

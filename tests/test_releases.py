@@ -8,11 +8,13 @@ from collections import Counter
 from datetime import UTC, datetime
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from furrow import Scope, jobs
 from furrow.plans import releases, revisions
 from furrow.plans.models import history as model_history
+from furrow.sources.inputs import Inputs
 from furrow.sources.store import TableStore, open_store
 from furrow.statements import statement
 from tests.awkward import awkward_tables, write_tables
@@ -269,3 +271,19 @@ def test_a_refreshed_study_stays_revised_and_takes_late_or_withdrawn_files(spark
     for table in ("report_commodity_value_maps", "commodity_value_maps"):
         assert_same_rows(store.load(table).toArrow(), rebuilt("commodity_value_maps", sources))
     assert_rebuilt(store, "release_0_", sources, "2019-01-01")
+
+
+def test_dollar_lines_are_split_by_state_from_files_of_bounded_size(
+    spark, sources, store, monkeypatch
+):
+    sizes, split_by_value = [], TableStore.split_by_value
+
+    def recorded(self, df, col, name, **options):
+        if name == "dollar_lines":
+            sizes.extend(pq.read_metadata(file).num_rows for file in df.inputFiles())
+        return split_by_value(self, df, col, name, **options)
+
+    monkeypatch.setattr(TableStore, "split_by_value", recorded)
+    monkeypatch.setattr(releases, "FILE_ROWS", 100)
+    lines, _ = releases._save_groundwork(Inputs(spark, sources), store)
+    assert max(sizes) == 100 and sum(sizes) == lines.count()
