@@ -21,6 +21,6 @@ def census_sorted_export(
     """
     census, store = Inputs(spark, input_dir).table("census_raw"), open_store(spark, output_dir)
     sort_columns = ["census_year", "state_name", "county_name", "commodity"]
-    exported = store.save_csv(sort_rows(census, STUDY_ORDER), "census_export")
+    exported = store.save_csv(sort_rows(census, STUDY_ORDER, packed=True), "census_export")
     numbered = number_in_file_order(exported.select("line_no", *sort_columns))
     return numbered.select("line_no", "row_no", *sort_columns)
